@@ -133,7 +133,11 @@ def company_profiles(staged_companies: DataFrame) -> DataFrame:
     )
 
 
+def plug_ids(company_data: DataFrame) -> DataFrame:
+    """The ids that have ever been named as the plug. Most funds share one, but some book it under their own."""
+    return company_data.where(F.col("company_name") == PLUG_NAME).select("company_id").dropna().distinct()
+
+
 def real_companies(rows: DataFrame, company_data: DataFrame) -> DataFrame:
-    """The rows whose ``company_id`` is known and has never been named as the plug in ``company_data``."""
-    plugs = company_data.where(F.col("company_name") == PLUG_NAME).select("company_id").distinct()
-    return attach(rows.dropna(subset=["company_id"]), plugs, ["company_id"], "anti")
+    """The rows whose ``company_id`` is known and is not one of the plug's."""
+    return attach(rows.dropna(subset=["company_id"]), plug_ids(company_data), ["company_id"], "anti")

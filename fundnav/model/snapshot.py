@@ -47,12 +47,12 @@ class Snapshot:
     @cached_property
     def holdings(self) -> DataFrame:
         """The current valuation of each fund, company and date."""
-        return current_holdings(self.staged_companies)
+        return current_holdings(self.staged_companies, "company_name")
 
     @cached_property
     def holding_values(self) -> DataFrame:
         """``holdings`` without company names, which is cheaper."""
-        return current_holdings(self.staged_companies, with_names=False)
+        return current_holdings(self.staged_companies)
 
     @cached_property
     def fund_nav(self) -> DataFrame:

@@ -116,14 +116,14 @@ def holding_versions(company_rows: DataFrame, *carry: str, amount: str = "transa
     )
 
 
-def current_holdings(company_rows: DataFrame, with_names: bool = True) -> DataFrame:
+def current_holdings(company_rows: DataFrame, *attributes: str) -> DataFrame:
     """The current valuation of each fund, company and date. A missing company id counts as one company.
 
-    Names only break ties between equal values, so jobs that show none can leave the column unread.
+    The ``attributes``, such as the name, come from the winning row. They only break ties between equal
+    values, so a job that shows none can leave those columns unread.
     """
-    names = ["company_name"] if with_names else []
-    versions = holding_versions(company_rows, "transaction_index", *names)
-    ranking = highest("transaction_index", "company_valuation") + lowest(*names)
+    versions = holding_versions(company_rows, "transaction_index", *attributes)
+    ranking = highest("transaction_index", "company_valuation") + lowest(*attributes)
     return keep_best(versions, HOLDING_DATE, ranking).drop("transaction_index")
 
 

@@ -15,7 +15,14 @@ from fundnav.operators.joins import union_all
 from fundnav.plans.layers import store_models
 from fundnav.quality.checks import pass_or_fail, run_checks
 from fundnav.quality.rows import row_rules, split_by_rules
-from fundnav.quality.suite import dimension_checks, nav_fact_checks, staging_checks, transaction_fact_checks
+from fundnav.quality.suite import (
+    advisory_checks,
+    dimension_checks,
+    nav_fact_checks,
+    staging_checks,
+    transaction_fact_checks,
+)
+from fundnav.reports.reconciliation import reconcile_snapshot
 from fundnav.session import concurrently, materialize
 from fundnav.sources.tables import read_table, stack
 from fundnav.sources.warehouse import Warehouse
@@ -68,6 +75,20 @@ def check_nav_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(tables, nav_fact_checks())
 
 
+def check_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the advisory checks: row counts, types, signs, zero fund sizes, company names and reconciliation."""
+    snapshot = Snapshot(spark, data_dir)
+    tables = {
+        "fund_data": snapshot.fund_data,
+        "company_data": snapshot.company_data,
+        "stg_fund_data": snapshot.staged_funds,
+        "stg_company_data": snapshot.staged_companies,
+        "dim_company": company_dimension(snapshot.staged_companies),
+        "reconciliation": reconcile_snapshot(snapshot),
+    }
+    return run_checks(tables, advisory_checks())
+
+
 def _layer_counts(raw: DataFrame, staged: DataFrame, fact: DataFrame) -> DataFrame:
     """One row of counts per layer, each in columns of its own."""
     amount = F.col("transaction_amount")

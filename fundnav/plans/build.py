@@ -107,3 +107,12 @@ def data_test_run(
     with model_warehouse(spark, data_dir, warehouse_dir, rebuild=False).transaction() as warehouse:
         check_model(warehouse, run_date)
     return warehouse.read(CHECK_RESULTS)
+
+
+def failed_check_offenders(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Run the checks as ``data_test_run`` does, and return the offenders of those that fail."""
+    with model_warehouse(spark, data_dir, warehouse_dir, rebuild=False).transaction() as warehouse:
+        check_model(warehouse, run_date)
+    return warehouse.read(CHECK_OFFENDERS)

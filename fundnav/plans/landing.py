@@ -106,7 +106,7 @@ def files_to_company_nav(
             stg_company_data=stage_companies(landed_rows(warehouse, "company_data")),
         )
         [fund_nav] = store_models(warehouse, fct_fund_nav=fund_nav_fact(roll_forward(current_transactions(staged_funds))))
-        allocated = allocate_fund_nav(current_holdings(staged_companies), fund_nav)
+        allocated = allocate_fund_nav(current_holdings(staged_companies, "company_name"), fund_nav)
         [company_nav] = store_models(warehouse, fct_company_nav_implied=implied_nav_fact(allocated))
     return company_nav.select(
         *HOLDING_DATE,

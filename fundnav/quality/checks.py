@@ -146,6 +146,17 @@ def relationships(table: str, column: str, parent_table: str, parent_column: str
     return RelationshipCheck(table, "relationships", column, (parent_table, parent_column))
 
 
+def equal_row_count(table: str, other_table: str) -> Check:
+    """Fails once, with both counts, if the two tables differ in length."""
+
+    def counts_if_unequal(tables: Tables) -> DataFrame:
+        both = union_all(tables[name].select(F.lit(name == table).alias("is_own")) for name in (table, other_table))
+        counts = both.agg(F.count_if("is_own").alias(table), F.count_if(~F.col("is_own")).alias(other_table))
+        return counts.where(F.col(table) != F.col(other_table))
+
+    return QueryCheck(table, "equal_row_count", ALL_COLUMNS, counts_if_unequal)
+
+
 def pass_or_fail(passed: Column) -> Column:
     return F.when(passed, "pass").otherwise("fail").alias("status")
 

@@ -17,6 +17,12 @@ def count_conflicting_names(company_rows: DataFrame) -> DataFrame:
     return counts.where(F.col("distinct_name_count") > 1)
 
 
+def count_conflicting_ids(company_rows: DataFrame) -> DataFrame:
+    """The names that several ids carry, with ``distinct_id_count``."""
+    names = company_rows.dropna(subset=["company_name"]).groupBy("company_name")
+    return names.agg(F.count_distinct("company_id").alias("distinct_id_count")).where(F.col("distinct_id_count") > 1)
+
+
 def list_conflicting_names(company_rows: DataFrame) -> DataFrame:
     """``count_conflicting_names`` with the names themselves, which are made distinct before they are listed."""
     names = company_rows.select("company_id", "company_name").dropna(subset=["company_name"]).distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fundnav.defaults import STATEMENT_DATE
 from fundnav.domain import (
     CASHFLOW_TYPES,
+    COMMITMENT,
     EARLIEST_DATE,
     FUND_DATE,
     FUND_FIGURE,
@@ -23,7 +24,7 @@ from fundnav.model.company_nav import gross_totals, with_commitments_to_date
 from fundnav.model.dimensions import unambiguous_funds
 from fundnav.model.fund_nav import nav_by_fund_date
 from fundnav.model.snapshot import Snapshot
-from fundnav.model.transactions import is_type, report_calendar
+from fundnav.model.transactions import amount_of, is_type, report_calendar
 from fundnav.operators.joins import attach
 from fundnav.operators.timeline import in_order
 
@@ -65,6 +66,24 @@ def find_unanchored_cashflows(transactions: DataFrame) -> DataFrame:
     )
 
 
+def find_pre_commitment_reports(holdings: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per known fund, the company reports that method 1 values at 0 because nothing was committed by then."""
+    reports = holdings.groupBy(FUND_DATE).agg(F.count("*").alias("holdings"))
+    first_commitment = F.min(F.when(amount_of(COMMITMENT) != 0, F.col("transaction_date")))
+    return (
+        with_commitments_to_date(reports, transactions)
+        .where(F.col("cumulative_commitment_amount") == 0)
+        .groupBy("fund_name")
+        .agg(
+            F.count("*").alias("report_count"),
+            F.sum("holdings").alias("valuation_count"),
+            F.min("report_date").alias("first_report_date"),
+            F.max("report_date").alias("last_report_date"),
+        )
+        .join(transactions.groupBy("fund_name").agg(first_commitment.alias("first_commitment_date")), "fund_name")
+    )
+
+
 def find_mistyped_years(
     holdings: DataFrame, transactions: DataFrame, funds: DataFrame, fund_nav: DataFrame, tolerance: Decimal
 ) -> DataFrame:
@@ -165,6 +184,12 @@ def unanchored_cashflows(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_unanchored_cashflows(Snapshot(spark, data_dir).transactions)
 
 
+def pre_commitment_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the funds that report holdings before any commitment, which points to a late or missing booking."""
+    snapshot = Snapshot(spark, data_dir)
+    return find_pre_commitment_reports(snapshot.holding_values, snapshot.transactions)
+
+
 def mistyped_year_candidates(spark: SparkSession, data_dir: str, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """List the company reports that were probably filed under the wrong year. Nothing is corrected."""
     snapshot = Snapshot(spark, data_dir)

@@ -1,19 +1,23 @@
-"""The 93 checks that the dimensional model has to pass before it is published."""
+"""The 93 checks that the dimensional model has to pass before it is published, and some advisory ones."""
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from fundnav.domain import COMPANY_GRAIN, COMPANY_TYPES, FUND_GRAIN, FUND_STRATEGIES, FUND_TYPES, HOLDING_DATE
 from fundnav.quality.checks import (
     Check,
     QueryCheck,
+    RowCheck,
     accepted_values,
+    equal_row_count,
     not_null,
     relationships,
     unique,
     unique_combination,
 )
-from fundnav.quality.entities import count_conflicting_names
-from fundnav.quality.rows import REQUIRED_COMPANY_COLUMNS, REQUIRED_FUND_COLUMNS, find_invalid_dates
+from fundnav.quality.entities import count_conflicting_ids, count_conflicting_names
+from fundnav.quality.rows import REQUIRED_COMPANY_COLUMNS, REQUIRED_FUND_COLUMNS, find_invalid_dates, has_wrong_sign
 
 # The dimension and column that each foreign key of the facts points at.
 _PARENTS = {
@@ -102,3 +106,19 @@ def nav_fact_checks() -> list[Check]:
 def all_checks(run_date: date | None = None) -> list[Check]:
     """The whole suite. Dates are judged as of ``run_date``, by default today."""
     return staging_checks(run_date) + dimension_checks() + transaction_fact_checks() + nav_fact_checks()
+
+
+def advisory_checks() -> list[Check]:
+    """Checks that block nothing. Besides the model they need the two raw tables and the ``reconciliation``."""
+    funds, companies = "stg_fund_data", "stg_company_data"
+    return [
+        equal_row_count(funds, "fund_data"),
+        equal_row_count(companies, "company_data"),
+        accepted_values(funds, "transaction_type", FUND_TYPES),
+        accepted_values(companies, "transaction_type", COMPANY_TYPES),
+        RowCheck(funds, "sign_convention", "transaction_amount", has_wrong_sign()),
+        RowCheck(funds, "non_zero", "fund_size", F.col("fund_size") == 0),
+        QueryCheck("dim_company", "one_name_per_id", "company_id", lambda t: count_conflicting_names(t["dim_company"])),
+        QueryCheck("dim_company", "one_id_per_name", "company_name", lambda t: count_conflicting_ids(t["dim_company"])),
+        RowCheck("reconciliation", "nav_reconciles", "residual", F.col("status") == "differs"),
+    ]

@@ -6,11 +6,12 @@ Values are scaled to the investor's share fund by fund and only then added, and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundnav.domain import UNKNOWN
+from fundnav.domain import FUND_DATE, UNKNOWN
 from fundnav.functions.dates import is_quarter_end
-from fundnav.functions.money import ratio
+from fundnav.functions.money import TOTAL, pro_rata, ratio, sum_if
 from fundnav.model.company_nav import allocate_fund_nav, scale_by_commitments
-from fundnav.model.dimensions import company_profiles, real_companies, unambiguous_funds
+from fundnav.model.dimensions import company_profiles, plug_ids, real_companies, unambiguous_funds
+from fundnav.model.fund_nav import nav_by_fund_date
 from fundnav.model.snapshot import Snapshot
 from fundnav.operators.joins import attach
 from fundnav.operators.subtotals import with_subtotals
@@ -76,6 +77,21 @@ def roll_up_exposure(company_nav: DataFrame, profiles: DataFrame) -> DataFrame:
     return attach(groups, totals, ["report_date"]).withColumn("share", ratio("exposure", "total")).drop("total")
 
 
+def measure_plugs(holdings: DataFrame, fund_nav: DataFrame, plugs: DataFrame) -> DataFrame:
+    """Per fund report, the part of the gross total that is the plug, and that part of the fund's NAV that day."""
+    marked = attach(holdings, plugs.withColumn("is_plug", F.lit(True)), ["company_id"], "left")
+    reports = marked.groupBy(FUND_DATE).agg(
+        F.sum("company_valuation").cast(TOTAL).alias("total_company_valuation"),
+        sum_if(F.col("is_plug"), "company_valuation").cast(TOTAL).alias("plug_valuation"),
+    )
+    return reports.join(nav_by_fund_date(fund_nav), FUND_DATE, "left").withColumns(
+        {
+            "plug_share": ratio("plug_valuation", "total_company_valuation"),
+            "plug_nav": pro_rata("plug_valuation", "fund_nav", "total_company_valuation"),
+        }
+    )
+
+
 def company_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the investor's exposure to each real company across all funds that hold it.
 
@@ -96,3 +112,9 @@ def exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     company_nav = allocate_fund_nav(snapshot.holding_values, snapshot.fund_nav)
     return roll_up_exposure(company_nav, company_profiles(snapshot.staged_companies))
+
+
+def plug_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each fund sits in its balancing plug, and so is missing from look-through exposure."""
+    snapshot = Snapshot(spark, data_dir)
+    return measure_plugs(snapshot.holding_values, snapshot.fund_nav, plug_ids(snapshot.company_data))

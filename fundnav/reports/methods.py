@@ -108,9 +108,30 @@ def allocate_nearest_nav(holdings: DataFrame, fund_nav: DataFrame, max_days: int
     )
 
 
+def _terms(snapshot: Snapshot, holdings: DataFrame) -> DataFrame:
+    return terms_of_both_methods(holdings, snapshot.transactions, snapshot.funds, snapshot.fund_nav)
+
+
 def _comparison(snapshot: Snapshot, tolerance: Decimal) -> DataFrame:
-    terms = terms_of_both_methods(snapshot.holdings, snapshot.transactions, snapshot.funds, snapshot.fund_nav)
-    return compare_methods(snapshot.holdings, terms, tolerance)
+    return compare_methods(snapshot.holdings, _terms(snapshot, snapshot.holdings), tolerance)
+
+
+def ownership_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per fund and date the ownership percentage of each method, and the points between them.
+
+    Only method 1 is a real stake. Method 2 is a balancing factor, so a gap marks a break, not a trade.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    return _terms(snapshot, snapshot.holding_values).select(
+        *FUND_DATE,
+        "cumulative_commitment_amount",
+        "fund_size",
+        "method_1_ownership_pct",
+        "fund_nav",
+        "total_company_valuation",
+        "method_2_ownership_pct",
+        (F.col("method_2_ownership_pct") - F.col("method_1_ownership_pct")).alias("gap_pct"),
+    )
 
 
 def report_method_comparison(spark: SparkSession, data_dir: str, tolerance: Decimal = TOLERANCE) -> DataFrame:

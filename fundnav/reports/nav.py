@@ -45,7 +45,8 @@ def raw_company_nav(fund_data: DataFrame, company_data: DataFrame) -> DataFrame:
     """Company NAV by implied ownership from unstaged rows, with all four decimals of the amounts."""
     # A product with eight decimals would be rounded, so value and total are counted in ten-thousandths.
     value = (F.col("company_valuation") * _RAW_UNITS).cast(WHOLE)
-    return allocate_fund_nav(current_holdings(company_data), raw_fund_nav(fund_data)).select(
+    holdings = current_holdings(company_data, "company_name")
+    return allocate_fund_nav(holdings, raw_fund_nav(fund_data)).select(
         "fund_name",
         "company_name",
         "report_date",
