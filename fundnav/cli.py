@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from fundnav.jobs import Job, all_jobs
@@ -50,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     job, output, rows_to_show = options.pop("job"), options.pop("output"), options.pop("show")
-    spark = get_session()
+    spark = SparkSession.getActiveSession() or get_session()
     result = job(spark, **options)
     if output:
         result.write.parquet(output)

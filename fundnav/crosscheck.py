@@ -28,3 +28,7 @@ def crosscheck_sql(name: str) -> str:
     """One self-contained statement for the named result."""
     steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _with_inputs(name))
     return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def has_crosscheck(name: str) -> bool:
+    return name in _statements()

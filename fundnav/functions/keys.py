@@ -4,17 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def encode_values(*columns: str) -> Column:
-    """Text that is equal exactly when all the columns are, and never null.
+def surrogate_key(*columns: str) -> Column:
+    """A hash of the natural key, never null. It needs no lookup, so it is the same in every table and run.
 
-    Each value carries its length, so neither a separator inside a name nor a null can make two different
-    rows read the same.
+    Each value is hashed with its length, so neither a separator inside a name nor a null can make two
+    different keys read the same.
     """
-    texts = [F.col(name).cast("string") for name in columns]
-    parts = [F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts]
-    return F.concat(*[F.coalesce(part, F.lit("-")) for part in parts])
-
-
-def surrogate_key(*columns: str) -> Column:
-    """A hash of the natural key. It needs no lookup, so it is the same in every table and run."""
-    return F.md5(encode_values(*columns))
+    parts = [f"coalesce(octet_length(string(`{name}`)) || ':' || string(`{name}`), '-')" for name in columns]
+    return F.md5(F.expr(" || ".join(parts)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fundnav.domain import FUND_DATE, HOLDING_DATE
 from fundnav.functions.dates import utc_date
 from fundnav.functions.money import pro_rata
+from fundnav.functions.nulls import known
 from fundnav.model.company_nav import commitment_terms, commitment_value
 from fundnav.model.dimensions import COMPANY_ATTRIBUTES, FUND_ATTRIBUTES
 from fundnav.model.snapshot import Snapshot
@@ -63,7 +64,7 @@ def with_historic_size(points: DataFrame, fund_history: DataFrame) -> DataFrame:
     sizes = fund_history.groupBy("fund_name", known_from).agg(
         F.max_by("fund_size", "version").alias("historic_fund_size"), F.max("version").alias("version")
     )
-    return latest_as_of(points, sizes, ["fund_name"], "report_date").dropna(subset=["version"]).drop("version")
+    return latest_as_of(points, sizes, ["fund_name"], "report_date").where(known("version")).drop("version")
 
 
 def rescale_with_historic_size(

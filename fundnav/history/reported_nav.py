@@ -10,6 +10,7 @@ from fundnav.defaults import AUDIT_DATES
 from fundnav.domain import FUND_DATE
 from fundnav.functions.dates import utc_date
 from fundnav.functions.money import GRAND_TOTAL
+from fundnav.functions.nulls import known
 from fundnav.model.fund_nav import roll_forward
 from fundnav.model.staging import stage_funds
 from fundnav.model.transactions import current_transactions
@@ -19,7 +20,7 @@ from fundnav.sources.tables import read_table
 
 
 def _nav_of(fund_rows: DataFrame, *scope: str) -> DataFrame:
-    staged = stage_funds(fund_rows, scope).dropna(subset=["fund_name", "transaction_date"])
+    staged = stage_funds(fund_rows, scope).where(known("fund_name", "transaction_date"))
     return roll_forward(current_transactions(staged, *scope), *scope)
 
 
@@ -47,14 +48,14 @@ def find_nav_revisions(fund_data: DataFrame, fund_extracts: DataFrame) -> DataFr
     last_micros = fund_extracts.agg(F.unix_micros(F.max("extracted_at"))).first()[0]
     last_extract = F.timestamp_micros(F.lit(last_micros).cast("long"))
     reported = _nav_of(fund_extracts.where(F.col("extracted_at") == last_extract))
-    current = _nav_of(fund_data.where(F.col("transaction_date") <= utc_date(last_extract)))
     both = reported.select(*FUND_DATE, F.col("nav").alias("reported_nav")).join(
-        current.select(*FUND_DATE, F.col("nav").alias("current_nav")), FUND_DATE, "full"
+        _nav_of(fund_data).select(*FUND_DATE, F.col("nav").alias("current_nav")), FUND_DATE, "full"
     )
     status = F.when(F.isnull("current_nav"), "withdrawn").when(F.isnull("reported_nav"), "added").otherwise("revised")
     return (
         both.withColumn("was_reported", F.count("reported_nav").over(Window.partitionBy("fund_name")) > 0)
-        .where(F.col("was_reported") & ~F.col("reported_nav").eqNullSafe(F.col("current_nav")))
+        .where(F.col("was_reported") & (F.col("report_date") <= utc_date(last_extract)))
+        .where(~F.col("reported_nav").eqNullSafe(F.col("current_nav")))
         .withColumn("difference", (F.col("current_nav") - F.col("reported_nav")).cast(GRAND_TOTAL))
         .withColumn("status", status)
         .drop("was_reported")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fundnav.defaults import FORECAST_FIT_DATE, STATEMENT_DATE
 from fundnav.domain import HOLDING
 from fundnav.functions.dates import is_quarter_end, quarter_number
+from fundnav.functions.nulls import known
 from fundnav.model.dimensions import is_plug
 from fundnav.model.snapshot import Snapshot
 from fundnav.model.transactions import current_holdings
@@ -44,7 +45,7 @@ def growth_examples(holdings: DataFrame) -> DataFrame:
         return F.when(F.abs(change) > _MAX_GROWTH, F.signum(change) * _MAX_GROWTH).otherwise(change)
 
     return (
-        holdings.dropna(subset=["company_id"])
+        holdings.where(known("company_id"))
         .where(is_quarter_end("report_date") & ~is_plug() & (F.col("company_valuation") > 0))
         .withColumn("quarter", quarter_number("report_date"))
         .withColumns({"two_before": value_after(-2), "one_before": value_after(-1), "one_after": value_after(1)})
@@ -77,7 +78,7 @@ def forecast_valuations(holdings: DataFrame, fit_through: date, last_target: dat
     """
     examples = materialize(growth_examples(holdings.where(F.col("report_date") <= F.lit(last_target))))
     is_past = F.col("base_date") < F.lit(fit_through)
-    training = examples.where(F.last_day(F.add_months("base_date", 3)) <= F.lit(fit_through)).dropna(subset=["next_growth"])
+    training = examples.where(F.last_day(F.add_months("base_date", 3)) <= F.lit(fit_through)).where(known("next_growth"))
     wanted = examples.where(~is_past & (F.col("base_date") < F.lit(last_target)))
     if training.isEmpty():
         predicted = wanted.withColumn("prediction", F.lit(0.0))

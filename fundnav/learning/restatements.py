@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundnav.defaults import HOLDOUT_END, HOLDOUT_START
 from fundnav.domain import VALUATION
 from fundnav.functions.dates import is_quarter_end, year_end
+from fundnav.functions.nulls import known
 from fundnav.model.transactions import is_type
 from fundnav.operators.timeline import in_order
 from fundnav.operators.versions import lowest
@@ -37,7 +38,7 @@ def restatement_examples(fund_data: DataFrame, cutoff: date) -> DataFrame:
     first_version = F.min(F.struct(*lowest("transaction_index"), "transaction_amount"))
     valuations = (
         fund_data.where(is_type(VALUATION))
-        .dropna(subset=_VALUATION)
+        .where(known(*_VALUATION))
         .groupBy(_VALUATION)
         .agg(
             (F.min("transaction_index") < F.max("transaction_index")).eqNullSafe(True).alias("was_restated"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundnav.defaults import HOLDOUT_START
+from fundnav.functions.nulls import known
 from fundnav.functions.text import nullify
 from fundnav.model.dimensions import is_plug
 from fundnav.model.snapshot import Snapshot
@@ -21,7 +22,8 @@ def company_features(company_rows: DataFrame) -> DataFrame:
     """Distinct rows of (id, feature): every word of every name of a company, and every fund that holds it."""
     words = F.regexp_extract_all(F.lower(F.coalesce("company_name", F.lit(""))), F.lit(r"\p{L}+"), 0)
     features = F.array_append(words, F.concat(F.lit("held by "), "fund_name"))
-    return company_rows.select(F.col("company_id").alias("id"), F.explode(features).alias("feature")).dropna().distinct()
+    described = company_rows.select(F.col("company_id").alias("id"), F.explode(features).alias("feature"))
+    return described.where(known("feature")).distinct()
 
 
 def impute_sectors(staged_companies: DataFrame, learn_before: date) -> DataFrame:
@@ -30,7 +32,7 @@ def impute_sectors(staged_companies: DataFrame, learn_before: date) -> DataFrame
     Those are the training set. The newer classified companies show how good the predictions are.
     """
     mentions = materialize(
-        staged_companies.dropna(subset=["company_id"])
+        staged_companies.where(known("company_id"))
         .groupBy("company_id", "company_name", "fund_name", "sector")
         .agg(F.min("transaction_date").alias("first_seen"))
     )
@@ -47,7 +49,7 @@ def impute_sectors(staged_companies: DataFrame, learn_before: date) -> DataFrame
     # The null feature gives a company without any name or holder a row to be classified by.
     described = company_features(mentions).unionByName(companies.where(F.isnull("label")).select("id"), True)
     examples = materialize(attach(described, companies.select("id", "label"), ["id"]))
-    predictions = classify(examples.dropna(subset=["label"]), examples.where(F.isnull("label")).drop("label"))
+    predictions = classify(examples.where(known("label")), examples.where(F.isnull("label")).drop("label"))
     return companies.drop("label").join(predictions, "id").select(
         F.col("id").alias("company_id"), "known_sector", F.col("label").alias("predicted_sector")
     )

@@ -13,9 +13,10 @@ from fundnav.domain import COMMITMENT, FUND_DATE, HOLDING_DATE
 from fundnav.functions.dates import date_key
 from fundnav.functions.keys import surrogate_key
 from fundnav.functions.money import TOTAL, pro_rata, ratio
+from fundnav.functions.nulls import known
 from fundnav.model.fund_nav import nav_by_fund_date
 from fundnav.model.transactions import is_type
-from fundnav.operators.joins import attach
+from fundnav.operators.joins import attach, measured
 from fundnav.operators.timeline import total_as_of
 
 
@@ -25,14 +26,14 @@ def with_commitments_to_date(points: DataFrame, transactions: DataFrame) -> Data
     commitments = transactions.where(is_type(COMMITMENT)).select(
         "fund_name", F.col("transaction_date").alias("report_date"), F.col("transaction_amount").alias(total)
     )
-    totals = total_as_of(points, commitments.dropna(), ["fund_name"], "report_date", total)
+    totals = total_as_of(points, commitments.where(known(*FUND_DATE)), ["fund_name"], "report_date", total)
     return totals.withColumn(total, F.col(total).cast(TOTAL))
 
 
 def commitment_terms(holdings: DataFrame, transactions: DataFrame, funds: DataFrame) -> DataFrame:
     """Commitments to date and fund size, per date with holdings and row of ``funds``."""
     dates = with_commitments_to_date(holdings.select(FUND_DATE).distinct(), transactions)
-    return dates.join(funds.select("fund_name", "fund_size"), "fund_name")
+    return measured(dates.join(funds.select("fund_name", "fund_size"), "fund_name"))
 
 
 def commitment_value() -> Column:
@@ -63,7 +64,7 @@ def implied_terms(holdings: DataFrame, fund_nav: DataFrame) -> DataFrame:
     """Fund NAV and gross total, in the same decimal type, on the dates for which a fund has both."""
     total = F.col("total_company_valuation").cast(fund_nav.schema["nav"].dataType)
     terms = gross_totals(holdings).join(nav_by_fund_date(fund_nav), FUND_DATE)
-    return terms.withColumn("total_company_valuation", total)
+    return measured(terms.withColumn("total_company_valuation", total))
 
 
 def implied_value() -> Column:

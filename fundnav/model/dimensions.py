@@ -11,6 +11,7 @@ from fundnav.domain import COMMITMENT, PLUG_NAME, UNKNOWN
 from fundnav.functions.dates import date_key, quarter_end, quarter_label, year_end
 from fundnav.functions.keys import surrogate_key
 from fundnav.functions.money import TOTAL, ratio
+from fundnav.functions.nulls import known
 from fundnav.functions.text import nullify
 from fundnav.model.transactions import amount_of
 from fundnav.operators.joins import attach, union_all
@@ -36,7 +37,7 @@ def is_plug() -> Column:
 
 def fund_variants(staged_funds: DataFrame) -> DataFrame:
     """The distinct attribute sets of each named fund: the rows of its dimension, without the measures."""
-    return staged_funds.dropna(subset=["fund_name"]).select("fund_name", *FUND_ATTRIBUTES).distinct()
+    return staged_funds.where(known("fund_name")).select("fund_name", *FUND_ATTRIBUTES).distinct()
 
 
 def fund_dimension(staged_funds: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def fund_dimension(staged_funds: DataFrame) -> DataFrame:
 
 def company_dimension(staged_companies: DataFrame) -> DataFrame:
     """Companies across all funds, with the number of funds that ever held each, and the plug flagged."""
-    identified = staged_companies.dropna(subset=["company_id"])
+    identified = staged_companies.where(known("company_id"))
     variants = identified.select("company_id", *COMPANY_ATTRIBUTES).distinct()
     activity = identified.groupBy("company_id").agg(
         F.count_distinct("fund_name").alias("holding_fund_count"), *activity_dates()
@@ -125,7 +126,7 @@ def company_profiles(staged_companies: DataFrame) -> DataFrame:
     """One row per company id: its smallest non-empty sector, region and country, and whether it is a plug."""
     categories = ["sector", "region", "country"]
     return (
-        staged_companies.dropna(subset=["company_id"])
+        staged_companies.where(known("company_id"))
         .groupBy("company_id", *categories)
         .agg(F.max(is_plug()).alias("is_plug"))
         .groupBy("company_id")
@@ -135,9 +136,9 @@ def company_profiles(staged_companies: DataFrame) -> DataFrame:
 
 def plug_ids(company_data: DataFrame) -> DataFrame:
     """The ids that have ever been named as the plug. Most funds share one, but some book it under their own."""
-    return company_data.where(F.col("company_name") == PLUG_NAME).select("company_id").dropna().distinct()
+    return company_data.where(F.col("company_name") == PLUG_NAME).select("company_id").where(known("company_id")).distinct()
 
 
 def real_companies(rows: DataFrame, company_data: DataFrame) -> DataFrame:
     """The rows whose ``company_id`` is known and is not one of the plug's."""
-    return attach(rows.dropna(subset=["company_id"]), plug_ids(company_data), ["company_id"], "anti")
+    return attach(rows.where(known("company_id")), plug_ids(company_data), ["company_id"], "anti")

@@ -8,6 +8,7 @@ from fundnav.domain import CASHFLOW_TYPES, FUND_DATE, NAV_TYPES, VALUATION
 from fundnav.functions.dates import date_key
 from fundnav.functions.keys import surrogate_key
 from fundnav.functions.money import TOTAL, or_zero
+from fundnav.functions.nulls import known
 from fundnav.model.transactions import amount_of, is_type
 from fundnav.operators.timeline import up_to
 
@@ -68,4 +69,4 @@ def fund_nav_fact(fund_nav: DataFrame) -> DataFrame:
 
 def nav_by_fund_date(fund_nav: DataFrame) -> DataFrame:
     """The NAV, as ``fund_nav``, wherever fund and date are known. Missing keys never match a holding."""
-    return fund_nav.dropna(subset=FUND_DATE).select(*FUND_DATE, F.col("nav").alias("fund_nav"))
+    return fund_nav.where(known(*FUND_DATE)).select(*FUND_DATE, F.col("nav").alias("fund_nav"))

@@ -22,6 +22,7 @@ from fundnav.domain import (
 )
 from fundnav.functions.keys import surrogate_key
 from fundnav.functions.money import TOTAL, or_zero
+from fundnav.functions.nulls import known
 from fundnav.operators.timeline import in_order
 from fundnav.operators.versions import flag_best, highest, keep_best, lowest
 
@@ -95,9 +96,15 @@ def current_transactions(fund_rows: DataFrame, *scope: str) -> DataFrame:
     return keep_best(versions, [*scope, *FUND_FIGURE], fund_precedence())
 
 
+def complete_figures(transactions: DataFrame, *types: str) -> DataFrame:
+    """The figures of the given types that have a fund, a date and an amount."""
+    columns = [*FUND_FIGURE, "transaction_amount"]
+    return transactions.where(is_type(*types) & known(*columns)).select(columns)
+
+
 def total_commitments(fund_rows: DataFrame) -> DataFrame:
     """``commitment_amount`` per named fund with a commitment row. Missing amounts add nothing."""
-    commitments = fund_rows.where(is_type(COMMITMENT)).dropna(subset=["fund_name"])
+    commitments = fund_rows.where(is_type(COMMITMENT)).where(known("fund_name"))
     total = or_zero(F.sum("transaction_amount")).cast(TOTAL)
     return commitments.groupBy("fund_name").agg(total.alias("commitment_amount"))
 
@@ -112,7 +119,7 @@ def holding_versions(company_rows: DataFrame, *carry: str, amount: str = "transa
             F.col(amount).alias("company_valuation"),
             *carry,
         )
-        .dropna(subset=FUND_DATE)
+        .where(known(*FUND_DATE))
     )
 
 

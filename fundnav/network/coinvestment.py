@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundnav.domain import HOLDING, VALUATION
 from fundnav.functions.money import ratio
+from fundnav.functions.nulls import known
 from fundnav.model.dimensions import real_companies
 from fundnav.model.transactions import is_type
 from fundnav.operators.graph import group_by_shared
@@ -16,7 +17,7 @@ from fundnav.sources.tables import read_table
 
 def portfolios(company_data: DataFrame) -> DataFrame:
     """Each fund and real company that it has ever valued. The plug would link every fund to every other."""
-    held = company_data.where(is_type(VALUATION)).select(HOLDING).dropna().distinct()
+    held = company_data.where(is_type(VALUATION) & known(*HOLDING)).select(HOLDING).distinct()
     return materialize(real_companies(held, company_data))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundnav.defaults import SNAPSHOT_DATE
 from fundnav.domain import EARLIEST_DATE, HOLDING, VALUATION
 from fundnav.functions.dates import quarter_number
+from fundnav.functions.nulls import known
 from fundnav.functions.text import normalise_name, nullify
 from fundnav.model.dimensions import real_companies
 from fundnav.model.transactions import is_type
@@ -35,7 +36,7 @@ def find_predecessors(company_data: DataFrame, through: date) -> DataFrame:
     A fund has no identifier but its name, so that is how a renaming shows in the data.
     """
     valuations = company_data.where(is_type(VALUATION) & F.col("transaction_date").between(EARLIEST_DATE, through))
-    held = valuations.dropna(subset=HOLDING).groupBy(HOLDING).agg(
+    held = valuations.where(known(*HOLDING)).groupBy(HOLDING).agg(
         quarter_number(F.min("transaction_date")).alias("first"), quarter_number(F.max("transaction_date")).alias("last")
     )
     held = real_companies(held, company_data)

@@ -6,6 +6,7 @@ Each pass is written to the shared folder, so plans stay small and a lost execut
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundnav.functions.nulls import known
 from fundnav.operators.joins import attach
 from fundnav.session import materialize
 
@@ -52,9 +53,9 @@ def group_by_shared(links: DataFrame, member: str, shared: str) -> DataFrame:
     Each member is tied only to the smallest member with the same value, so a value that many members share
     gives one edge per member and not one per pair. Null values connect nothing.
     """
-    known = links.dropna(subset=[shared])
-    hubs = known.groupBy(shared).agg(F.min(member).alias("hub"))
-    components = connected_components(attach(known, hubs, [shared]).select(member, "hub"))
+    linking = links.where(known(shared))
+    hubs = linking.groupBy(shared).agg(F.min(member).alias("hub"))
+    components = connected_components(attach(linking, hubs, [shared]).select(member, "hub"))
     return _follow(links.withColumn("component", F.col(member)), "component", components)
 
 

@@ -1,6 +1,5 @@
 """Joins and unions."""
 
-import operator
 from collections.abc import Iterable
 from functools import reduce
 
@@ -19,10 +18,18 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inne
     A null-safe comparison hashes differently from a grouping, which guarantees both shuffles.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()])
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """End a lookup table with a shuffle, at which Spark learns its true size.
+
+    Spark estimates a join at the product of its inputs, so it would not see that a joined lookup is small.
+    """
+    return lookup.hint("rebalance")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundnav.functions.nulls import known
 from fundnav.operators.timeline import in_order, up_to
 
 
 def observations(rows: DataFrame, key: str, attributes: list[str], time: str) -> DataFrame:
     """The attributes of each key, as of ``valid_from``, at each time at which all its rows agree on them."""
-    variants = rows.dropna(subset=[key]).select(key, F.col(time).alias("valid_from"), *attributes).distinct()
+    variants = rows.where(known(key)).select(key, F.col(time).alias("valid_from"), *attributes).distinct()
     seen = variants.groupBy(key, "valid_from").agg(F.count("*").alias("variants"), F.min(F.struct(*attributes)).alias("seen"))
     return seen.where(F.col("variants") == 1).select(key, "valid_from", "seen.*")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundnav.functions.nulls import known
 from fundnav.operators.joins import attach
 from fundnav.operators.timeline import up_to
 from fundnav.operators.versions import highest, keep_best, lowest
@@ -97,7 +98,7 @@ def _matchable(members: DataFrame, rarity: DataFrame) -> DataFrame:
         F.sum("count").over(Window.partitionBy("owner")).alias("size"),
         F.sum("count").over(up_to(["owner"], F.desc_nulls_last("commonness"))).alias("left"),
     )
-    return attach(classed.dropna(subset=["commonness"]), counts, ["owner", "commonness"]).drop("commonness")
+    return attach(classed.where(known("commonness")), counts, ["owner", "commonness"]).drop("commonness")
 
 
 def _distinguishable(matchable: DataFrame) -> DataFrame:

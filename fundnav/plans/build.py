@@ -15,7 +15,7 @@ from fundnav.model.staging import stage_companies, stage_funds
 from fundnav.model.transactions import company_valuation_fact, fund_transaction_fact, holding_versions
 from fundnav.operators.joins import union_all
 from fundnav.plans.layers import MODEL_TABLES, layer_of, read_models, store_models, stored_name
-from fundnav.quality.checks import Check, failed_checks, list_offenders, pass_or_fail, run_checks
+from fundnav.quality.checks import count_offenders, find_offenders, pass_or_fail, run_checks
 from fundnav.quality.suite import all_checks
 from fundnav.session import scratch_dir
 from fundnav.sources.files import Folder
@@ -53,12 +53,11 @@ def build_model(warehouse: Warehouse, fund_data: DataFrame, company_data: DataFr
     store_models(warehouse, fct_company_nav_implied=implied_nav_fact(allocate_fund_nav(holdings, fund_nav)))
 
 
-def check_model(warehouse: Warehouse, run_date: date | None = None) -> list[Check]:
-    """Run the whole suite on the stored tables, store results and offenders, and return the failed checks."""
-    tables, checks = read_models(warehouse), all_checks(run_date)
-    failed = failed_checks(checks, warehouse.replace(CHECK_RESULTS, run_checks(tables, checks)))
-    warehouse.replace(CHECK_OFFENDERS, list_offenders(tables, failed))
-    return failed
+def check_model(warehouse: Warehouse, run_date: date | None = None) -> DataFrame:
+    """Run the whole suite on the stored tables, store its offenders and results, and return the results."""
+    checks = all_checks(run_date)
+    offenders = warehouse.replace(CHECK_OFFENDERS, find_offenders(read_models(warehouse), checks))
+    return warehouse.replace(CHECK_RESULTS, count_offenders(offenders, checks))
 
 
 def model_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None, rebuild: bool) -> Warehouse:
@@ -105,8 +104,7 @@ def data_test_run(
     The model is built first only if it is absent. The offenders go to ``audit/check_offenders``.
     """
     with model_warehouse(spark, data_dir, warehouse_dir, rebuild=False).transaction() as warehouse:
-        check_model(warehouse, run_date)
-    return warehouse.read(CHECK_RESULTS)
+        return check_model(warehouse, run_date)
 
 
 def failed_check_offenders(

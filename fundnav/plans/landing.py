@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundnav.domain import HOLDING_DATE
 from fundnav.functions.dates import utc_date
+from fundnav.functions.nulls import known
 from fundnav.model.company_nav import allocate_fund_nav, implied_nav_fact
 from fundnav.model.fund_nav import fund_nav_fact, roll_forward
 from fundnav.model.staging import stage_companies, stage_funds
@@ -45,7 +46,7 @@ def land_files(warehouse: Warehouse, files: DataFrame, source_table: str, eligib
             *LINEAGE, *SCHEMAS[source_table].names, utc_date("extracted_at").alias("extract_date")
         )
         warehouse.append(f"raw/{source_table}", accepted, partition_by="extract_date")
-        warehouse.append(f"quarantine/{source_table}_lines", lines.dropna(subset=["reason"]).select(REJECT_COLUMNS))
+        warehouse.append(f"quarantine/{source_table}_lines", lines.where(known("reason")).select(REJECT_COLUMNS))
 
 
 def landed_rows(warehouse: Warehouse, source_table: str) -> DataFrame:

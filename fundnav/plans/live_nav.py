@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundnav.domain import COMMITMENT, FUND_DATE, FUND_FIGURE, FUND_GRAIN, HOLDING_DATE, NAV_TYPES
+from fundnav.functions.nulls import known
 from fundnav.model.company_nav import scale_by_commitments
 from fundnav.model.fund_nav import roll_forward
 from fundnav.model.staging import stage_companies, stage_funds
@@ -35,7 +36,7 @@ _VALUATIONS = "live/company_valuations"
 
 
 def _merge_fund_figures(warehouse: Warehouse, name: str, staged: DataFrame, types: list[str]) -> DataFrame:
-    figures = staged.where(is_type(*types)).dropna(subset=FUND_FIGURE).select(*FUND_GRAIN, "transaction_amount", *ARRIVAL)
+    figures = staged.where(is_type(*types)).where(known(*FUND_FIGURE)).select(*FUND_GRAIN, "transaction_amount", *ARRIVAL)
     ranking = highest("transaction_index") + latest_arrival() + highest("transaction_amount")
     return merge_best(warehouse, name, figures, FUND_FIGURE, ranking)
 
@@ -43,7 +44,7 @@ def _merge_fund_figures(warehouse: Warehouse, name: str, staged: DataFrame, type
 def _merge_fund_sizes(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Keep each fund's latest known size, and return the funds that are new or whose size changed."""
     before = warehouse.read(_FUND_SIZES) if _FUND_SIZES in warehouse else None
-    sizes = staged.dropna(subset=["fund_name"]).select("fund_name", "fund_size", *ARRIVAL)
+    sizes = staged.where(known("fund_name")).select("fund_name", "fund_size", *ARRIVAL)
     ranking = [F.isnull("fund_size"), *latest_arrival(), *highest("fund_size")]
     merged = merge_best(warehouse, _FUND_SIZES, sizes, ["fund_name"], ranking)
     sized = ["fund_name", "fund_size"]

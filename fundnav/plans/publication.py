@@ -40,7 +40,8 @@ def publish_extracts(
         is_extract = F.col("extracted_at") == F.timestamp_micros(F.lit(micros))
         with candidate_warehouse(published, extracted_at).transaction() as candidate:
             build_model(candidate, fund_extracts.where(is_extract), company_extracts.where(is_extract))
-            return candidate, len(check_model(candidate, extracted_at.date()))
+            results = check_model(candidate, extracted_at.date())
+        return candidate, results.where(F.col("failures") > 0).count()
 
     pending = _extracts_after(published.progress.get(_LAST_JUDGED), fund_extracts, company_extracts)
     for start in range(0, len(pending), parallel_builds):

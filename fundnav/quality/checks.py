@@ -1,21 +1,24 @@
 """Declarative data checks. A check passes when it has no offenders.
 
-Running every check as its own query would scan a table once per check. So each kind of check also knows how
-to count the offenders of all its instances together, in one scan per table, and only the checks that failed
-are then asked for their offenders.
+Running every check as its own query would scan a table once per check. Instead, each kind of check looks for
+the offenders of all its instances together, in one scan per table and one shuffle for all tables.
 """
 
+import operator
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundnav.functions.keys import encode_values
+from fundnav.functions.nulls import known
 from fundnav.operators.joins import attach, union_all
+from fundnav.session import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -29,21 +32,10 @@ class Check(ABC):
     name: str
     column: str
 
-    @property
-    def identity(self) -> tuple[str, str, str]:
-        return self.table, self.name, self.column
-
-    @abstractmethod
-    def offenders(self, tables: Tables) -> DataFrame:
-        """One row per failure."""
-
     @classmethod
-    def count_failures(cls, tables: Tables, checks: dict[int, "Check"]) -> DataFrame:
-        """Rows of (check, failures) that add up to the number of offenders of each numbered check."""
-        return union_all(
-            check.offenders(tables).select(F.lit(number).alias("check"), F.lit(1).alias("failures"))
-            for number, check in checks.items()
-        )
+    @abstractmethod
+    def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
+        """One row per failure of the numbered checks: the number as ``check``, and the ``offender`` as JSON."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,8 +44,12 @@ class QueryCheck(Check):
 
     query: Callable[[Tables], DataFrame]
 
-    def offenders(self, tables: Tables) -> DataFrame:
-        return self.query(tables)
+    @classmethod
+    def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
+        return union_all(
+            check.query(tables).select(F.lit(number).alias("check"), _as_offender(F.struct("*")))
+            for number, check in checks.items()
+        )
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,13 +58,15 @@ class RowCheck(Check):
 
     fails: Column
 
-    def offenders(self, tables: Tables) -> DataFrame:
-        return tables[self.table].where(self.fails)
-
     @classmethod
-    def count_failures(cls, tables: Tables, checks: dict[int, "RowCheck"]) -> DataFrame:
-        counts = [(check.table, number, F.count_if(check.fails)) for number, check in checks.items()]
-        return _evaluate(tables, counts, "failures")
+    def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
+        def offenders(table: str, conditions: dict[int, Column]) -> DataFrame:
+            failed = F.array_compact(F.array(*[F.when(fails, number) for number, fails in conditions.items()]))
+            rows = tables[table].where(reduce(operator.or_, conditions.values()))
+            return rows.select(F.explode(failed).alias("check"), _as_offender(F.struct("*")))
+
+        by_table = _by_table((check.table, number, check.fails) for number, check in checks.items())
+        return union_all(offenders(table, conditions) for table, conditions in by_table.items())
 
 
 @dataclass(frozen=True, eq=False)
@@ -78,49 +76,56 @@ class UniqueCheck(Check):
     columns: list[str]
     checked: Column
 
-    def offenders(self, tables: Tables) -> DataFrame:
-        sizes = tables[self.table].where(self.checked).groupBy(self.columns).agg(F.count("*").alias("row_count"))
-        return sizes.where(F.col("row_count") > 1)
-
     @classmethod
-    def count_failures(cls, tables: Tables, checks: dict[int, "UniqueCheck"]) -> DataFrame:
-        values = [
-            (check.table, number, F.when(check.checked, encode_values(*check.columns)))
-            for number, check in checks.items()
-        ]
-        sizes = _evaluate(tables, values, "value").dropna().groupBy("check", "value").count()
-        return sizes.where(F.col("count") > 1).select("check", F.lit(1).alias("failures"))
+    def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
+        def value(check: Self) -> Column:
+            return F.when(check.checked, F.array(*[F.col(name).cast("string") for name in check.columns]))
+
+        values = _evaluate(tables, _by_table((check.table, number, value(check)) for number, check in checks.items()))
+        repeats = values.groupBy("check", "value").agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+        return repeats.select("check", _as_offender(F.struct("value", "row_count")))
 
 
 @dataclass(frozen=True, eq=False)
 class RelationshipCheck(Check):
     """Fails for each row whose non-null key is missing from a parent column of the same type."""
 
-    parent: tuple[str, str]
-
-    def offenders(self, tables: Tables) -> DataFrame:
-        parent_table, parent_column = self.parent
-        known = tables[parent_table].select(F.col(parent_column).alias(self.column))
-        return attach(tables[self.table].dropna(subset=[self.column]), known, [self.column], "anti")
+    parent_table: str
+    parent_column: str
 
     @classmethod
-    def count_failures(cls, tables: Tables, checks: dict[int, "RelationshipCheck"]) -> DataFrame:
-        used = [(check.table, number, F.col(check.column).cast("string")) for number, check in checks.items()]
-        known = [(check.parent[0], number, F.col(check.parent[1]).cast("string")) for number, check in checks.items()]
-        # Facts are reduced to their distinct keys before they meet a dimension.
-        keys = _evaluate(tables, used, "value").dropna().groupBy("check", "value").agg(F.count("*").alias("failures"))
-        return keys.join(_evaluate(tables, known, "value"), ["check", "value"], "anti").drop("value")
+    def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
+        """Only distinct keys meet the parents. Whole rows are then fetched for just the orphans, if any."""
+        keys = _by_table((check.table, number, F.col(check.column).cast("string")) for number, check in checks.items())
+        parents = _by_table(
+            (check.parent_table, number, F.col(check.parent_column).cast("string")) for number, check in checks.items()
+        )
+        pair = ["check", "value"]
+        orphans = materialize(_evaluate(tables, keys).distinct().join(_evaluate(tables, parents), pair, "anti"))
+        keyed_rows = [_unpivot(tables[table], columns, row=F.struct("*")) for table, columns in keys.items()]
+        return union_all(attach(rows, orphans, pair, "semi").select("check", _as_offender("row")) for rows in keyed_rows)
+
 
+def _as_offender(row: Column | str) -> Column:
+    return F.to_json(row, {"ignoreNullFields": "false"}).alias("offender")
 
-def _evaluate(tables: Tables, expressions: Iterable[tuple[str, int, Column]], name: str) -> DataFrame:
-    """Evaluate each (table, check number, expression) in one scan per table, as rows of (check, ``name``)."""
-    by_table = defaultdict(list)
+
+def _by_table(expressions: Iterable[tuple[str, int, Column]]) -> dict[str, dict[int, Column]]:
+    by_table = defaultdict(dict)
     for table, number, expression in expressions:
-        by_table[table].append(expression.alias(str(number)))
-    values = union_all(
-        tables[table].select(columns).unpivot([], None, "check", name) for table, columns in by_table.items()
-    )
-    return values.withColumn("check", F.col("check").cast("int"))
+        by_table[table][number] = expression
+    return by_table
+
+
+def _unpivot(rows: DataFrame, expressions: dict[int, Column], **carry: Column) -> DataFrame:
+    """Rows of (check, value): each non-null value that a check's expression takes on a row."""
+    columns = [column.alias(str(name)) for name, column in (carry | expressions).items()]
+    values = rows.select(columns).unpivot(list(carry), None, "check", "value")
+    return values.where(known("value")).withColumn("check", F.col("check").cast("int"))
+
+
+def _evaluate(tables: Tables, by_table: dict[str, dict[int, Column]]) -> DataFrame:
+    return union_all(_unpivot(tables[table], expressions) for table, expressions in by_table.items())
 
 
 def not_null(table: str, column: str) -> Check:
@@ -134,7 +139,7 @@ def accepted_values(table: str, column: str, values: list[str]) -> Check:
 
 def unique(table: str, column: str) -> Check:
     """Nulls pass; ``not_null`` is the check for them."""
-    return UniqueCheck(table, "unique", column, [column], F.isnotnull(column))
+    return UniqueCheck(table, "unique", column, [column], known(column))
 
 
 def unique_combination(table: str, columns: list[str]) -> Check:
@@ -143,7 +148,7 @@ def unique_combination(table: str, columns: list[str]) -> Check:
 
 
 def relationships(table: str, column: str, parent_table: str, parent_column: str) -> Check:
-    return RelationshipCheck(table, "relationships", column, (parent_table, parent_column))
+    return RelationshipCheck(table, "relationships", column, parent_table, parent_column)
 
 
 def equal_row_count(table: str, other_table: str) -> Check:
@@ -161,34 +166,30 @@ def pass_or_fail(passed: Column) -> Column:
     return F.when(passed, "pass").otherwise("fail").alias("status")
 
 
-def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its ``failures`` and ``status``. Every check runs, whatever the others find."""
+def _catalogue(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    listed = [
+        {"check": number, "table_name": check.table, "check_name": check.name, "column_name": check.column}
+        for number, check in enumerate(checks)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(listed))
+
+
+def find_offenders(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """One row per failure of any check, with the offending row or value as JSON text in ``offender``."""
     by_kind = defaultdict(dict)
     for number, check in enumerate(checks):
         by_kind[type(check)][number] = check
-    counts = union_all(kind.count_failures(tables, numbered) for kind, numbered in by_kind.items())
-    totals = counts.groupBy("check").agg(F.sum("failures").alias("failures"))
-    listed = [{"check": number, **dict(zip(CHECK_IDENTITY, check.identity))} for number, check in enumerate(checks)]
-    catalogue = counts.sparkSession.createDataFrame(pa.Table.from_pylist(listed))
-    results = catalogue.join(totals, "check", "left").fillna({"failures": 0})
-    return results.select(*CHECK_IDENTITY, "failures", pass_or_fail(F.col("failures") == 0))
+    found = union_all(kind.find(tables, numbered) for kind, numbered in by_kind.items())
+    return found.join(F.broadcast(_catalogue(found.sparkSession, checks)), "check").select(*CHECK_IDENTITY, "offender")
 
 
-def failed_checks(checks: Sequence[Check], results: DataFrame) -> list[Check]:
-    """The checks that fail according to ``results``, which has one row per check."""
-    failed = {tuple(row) for row in results.where(F.col("failures") > 0).select(CHECK_IDENTITY).collect()}
-    return [check for check in checks if check.identity in failed]
+def count_offenders(offenders: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per check, with the number of its offenders as ``failures``, and its ``status``."""
+    counts = offenders.groupBy(CHECK_IDENTITY).agg(F.count("*").alias("failures"))
+    results = _catalogue(offenders.sparkSession, checks).join(counts, CHECK_IDENTITY, "left").fillna({"failures": 0})
+    return results.select(*CHECK_IDENTITY, "failures", pass_or_fail(F.col("failures") == 0))
 
 
-def list_offenders(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """The offenders of all the checks in one table, each as JSON text in ``offender``."""
-    spark = next(iter(tables.values())).sparkSession
-    nothing = spark.range(0).select([F.lit(None).cast("string").alias(name) for name in (*CHECK_IDENTITY, "offender")])
-    offender = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("offender")
-    parts = [
-        check.offenders(tables).select(
-            *[F.lit(value).alias(name) for name, value in zip(CHECK_IDENTITY, check.identity)], offender
-        )
-        for check in checks
-    ]
-    return union_all([nothing, *parts])
+def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """The outcome of every check. Since the offenders are only counted, Spark never builds their text."""
+    return count_offenders(find_offenders(tables, checks), checks)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundnav.functions.money import TOTAL, or_zero
+from fundnav.functions.nulls import known
 from fundnav.functions.text import lower_ascii
 from fundnav.model.dimensions import COMPANY_ATTRIBUTES, FUND_ATTRIBUTES, activity_dates
 from fundnav.model.snapshot import Snapshot
@@ -19,13 +20,13 @@ def count_conflicting_names(company_rows: DataFrame) -> DataFrame:
 
 def count_conflicting_ids(company_rows: DataFrame) -> DataFrame:
     """The names that several ids carry, with ``distinct_id_count``."""
-    names = company_rows.dropna(subset=["company_name"]).groupBy("company_name")
+    names = company_rows.where(known("company_name")).groupBy("company_name")
     return names.agg(F.count_distinct("company_id").alias("distinct_id_count")).where(F.col("distinct_id_count") > 1)
 
 
 def list_conflicting_names(company_rows: DataFrame) -> DataFrame:
     """``count_conflicting_names`` with the names themselves, which are made distinct before they are listed."""
-    names = company_rows.select("company_id", "company_name").dropna(subset=["company_name"]).distinct()
+    names = company_rows.select("company_id", "company_name").where(known("company_name")).distinct()
     listed = names.groupBy("company_id").agg(
         F.count("*").alias("distinct_name_count"), F.sort_array(F.collect_list("company_name")).alias("company_names")
     )
@@ -38,7 +39,7 @@ def find_attribute_conflicts(rows: DataFrame, entity: str, attributes: list[str]
     ``dissenting_rows`` counts the rows that do not hold the most frequent value: a few suggest a slip, many
     a real change. Rows are reduced to their distinct attribute sets before these are unpivoted.
     """
-    variants = rows.dropna(subset=[entity]).groupBy(entity, *attributes).count()
+    variants = rows.where(known(entity)).groupBy(entity, *attributes).count()
     as_text = variants.withColumns({name: F.col(name).cast("string") for name in attributes})
     return (
         as_text.unpivot([entity, "count"], attributes, "attribute", "value")
@@ -59,19 +60,19 @@ def find_orphan_funds(fund_rows: DataFrame, company_rows: DataFrame) -> DataFram
 
     A known name is suggested if it differs only in outer spaces and ASCII letter case.
     """
-    known = fund_rows.select("fund_name").dropna().distinct()
+    fund_names = fund_rows.select("fund_name").where(known("fund_name")).distinct()
     loose_name = lower_ascii(F.trim("fund_name")).alias("loose_name")
-    suggestions = known.groupBy(loose_name).agg(F.min("fund_name").alias("likely_fund_name"))
+    suggestions = fund_names.groupBy(loose_name).agg(F.min("fund_name").alias("likely_fund_name"))
     holders = company_rows.groupBy("fund_name").agg(
         F.count("*").alias("row_count"), F.count_distinct("company_id").alias("company_count"), *activity_dates()
     )
-    orphans = holders.join(known, "fund_name", "anti").select("*", loose_name)
+    orphans = holders.join(fund_names, "fund_name", "anti").select("*", loose_name)
     return attach(orphans, suggestions, ["loose_name"], "left").drop("loose_name")
 
 
 def find_implausible_ownership(staged_funds: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each size of a fund that, with its current commitments, gives no ownership or 100% and more."""
-    sizes = staged_funds.select("fund_name", "fund_size").dropna(subset=["fund_name"]).distinct()
+    sizes = staged_funds.select("fund_name", "fund_size").where(known("fund_name")).distinct()
     size, committed = F.col("fund_size"), F.col("commitment_amount")
     problem = (
         F.when(size.isNull(), "missing_size")
@@ -83,7 +84,7 @@ def find_implausible_ownership(staged_funds: DataFrame, transactions: DataFrame)
         attach(sizes, total_commitments(transactions), ["fund_name"], "left")
         .withColumn("commitment_amount", or_zero(committed).cast(TOTAL))
         .withColumn("problem", problem)
-        .dropna(subset=["problem"])
+        .where(known("problem"))
     )
 
 

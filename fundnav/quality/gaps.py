@@ -12,7 +12,6 @@ from fundnav.domain import (
     COMMITMENT,
     EARLIEST_DATE,
     FUND_DATE,
-    FUND_FIGURE,
     HOLDING,
     HOLDING_DATE,
     TOLERANCE,
@@ -20,11 +19,12 @@ from fundnav.domain import (
 )
 from fundnav.functions.dates import quarter_end, quarter_number
 from fundnav.functions.money import TOTAL, pro_rata
+from fundnav.functions.nulls import known
 from fundnav.model.company_nav import gross_totals, with_commitments_to_date
 from fundnav.model.dimensions import unambiguous_funds
 from fundnav.model.fund_nav import nav_by_fund_date
 from fundnav.model.snapshot import Snapshot
-from fundnav.model.transactions import amount_of, is_type, report_calendar
+from fundnav.model.transactions import amount_of, complete_figures, is_type, report_calendar
 from fundnav.operators.joins import attach
 from fundnav.operators.timeline import in_order
 
@@ -36,7 +36,7 @@ def find_unvalued_quarters(transactions: DataFrame, last_due: date) -> DataFrame
     """
     valuations = transactions.where(
         is_type(VALUATION) & F.col("transaction_date").between(EARLIEST_DATE, last_due)
-    ).dropna(subset=["fund_name", "transaction_amount"])
+    ).where(known("fund_name", "transaction_amount"))
     valued = valuations.repartition("fund_name").groupBy("fund_name", quarter_end("transaction_date").alias("quarter"))
     next_valued = F.lead("quarter").over(in_order(["fund_name"], "quarter"))
     first, last = "first_missing_quarter_end", "last_missing_quarter_end"
@@ -53,14 +53,13 @@ def find_unvalued_quarters(transactions: DataFrame, last_due: date) -> DataFrame
 
 def find_unanchored_cashflows(transactions: DataFrame) -> DataFrame:
     """The calls and distributions before their fund's first valuation, or of a fund without one."""
-    complete = transactions.select(*FUND_FIGURE, "transaction_amount").dropna()
     first_valuations = (
-        complete.where(is_type(VALUATION))
+        complete_figures(transactions, VALUATION)
         .groupBy("fund_name")
         .agg(F.min("transaction_date").alias("first_valuation_date"))
     )
     return (
-        attach(complete.where(is_type(*CASHFLOW_TYPES)), first_valuations, ["fund_name"], "left")
+        attach(complete_figures(transactions, *CASHFLOW_TYPES), first_valuations, ["fund_name"], "left")
         .withColumn("days_early", F.datediff("first_valuation_date", "transaction_date"))
         .where(F.isnull("days_early") | (F.col("days_early") > 0))
     )
@@ -92,7 +91,7 @@ def find_mistyped_years(
     navs = nav_by_fund_date(fund_nav)
     a_year_away = F.explode(F.array(F.add_months("filed_date", -12), F.add_months("filed_date", 12)))
     candidates = (
-        totals.dropna()
+        totals.where(known("total_company_valuation"))
         .join(navs, FUND_DATE, "anti")
         .withColumnRenamed("report_date", "filed_date")
         .withColumn("report_date", a_year_away)
@@ -122,7 +121,7 @@ def find_omitted_holdings(holdings: DataFrame) -> DataFrame:
     Each pair of successive valuations of a holding is looked up in its fund's report calendar; it matches
     only if exactly one report lies in between.
     """
-    identified = holdings.dropna(subset=["company_id"])
+    identified = holdings.where(known("company_id"))
     following = in_order(HOLDING, "report_date")
     pairs = identified.select(
         *HOLDING,
@@ -132,7 +131,7 @@ def find_omitted_holdings(holdings: DataFrame) -> DataFrame:
         F.lead("company_valuation").over(following).alias("next_valuation"),
     )
     neighbours = ["fund_name", "previous_date", "next_date"]
-    return attach(pairs.dropna(subset=["next_date"]), report_calendar(identified), neighbours).select(
+    return attach(pairs.where(known("next_date")), report_calendar(identified), neighbours).select(
         *HOLDING_DATE, "previous_date", "next_date", "previous_valuation", "next_valuation"
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundnav.domain import COMPANY_FIGURE
 from fundnav.functions.money import ratio
+from fundnav.functions.nulls import known
 from fundnav.operators.joins import attach
 from fundnav.sources.tables import read_stacked
 
@@ -45,7 +46,7 @@ def find_index_anomalies(rows: DataFrame) -> DataFrame:
     index = F.col(_INDEX)
     is_whole = index == F.floor(index)
     expected_versions = F.greatest(F.floor(F.max(index)).cast("long"), F.lit(0))
-    versions = rows.dropna(subset=[_INDEX]).select(*_FIGURE, _INDEX).distinct()
+    versions = rows.where(known(_INDEX)).select(*_FIGURE, _INDEX).distinct()
     figures = versions.groupBy(_FIGURE).agg(
         F.max(index).alias("highest_index"),
         F.count_if(~is_whole).alias("fractional_versions"),
@@ -56,7 +57,7 @@ def find_index_anomalies(rows: DataFrame) -> DataFrame:
 
 def measure_restatements(rows: DataFrame) -> DataFrame:
     """The first and the current amount of each figure with several versions, and the change between them."""
-    versions = rows.dropna(subset=[_INDEX]).groupBy(*_FIGURE, _INDEX).agg(F.max(_AMOUNT).alias(_AMOUNT))
+    versions = rows.where(known(_INDEX)).groupBy(*_FIGURE, _INDEX).agg(F.max(_AMOUNT).alias(_AMOUNT))
     figures = versions.groupBy(_FIGURE).agg(
         F.count("*").alias("version_count"),
         F.min_by(_AMOUNT, _INDEX).alias("first_amount"),

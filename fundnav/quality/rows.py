@@ -1,6 +1,8 @@
 """Rules that a single row can break. None of them needs a shuffle."""
 
+import operator
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +63,7 @@ def row_rules(source_table: str, run_date: date | None = None) -> dict[str, Colu
 
 def split_by_rules(rows: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
     """The rows that break no rule, and the others with all their ``reasons`` in ascending order."""
-    breaks_any = F.greatest(F.lit(False), *rules.values())
+    breaks_any = reduce(operator.or_, rules.values())
     reasons = F.array_compact(F.array(*[F.when(rules[reason], reason) for reason in sorted(rules)]))
     return rows.where(~breaks_any), rows.where(breaks_any).withColumn("reasons", reasons)
 

@@ -12,40 +12,35 @@ from fundnav.domain import (
     COMMITMENT,
     DISTRIBUTION,
     EARLIEST_DATE,
-    FUND_FIGURE,
     FUND_TYPES,
     NAV_TYPES,
     VALUATION,
 )
 from fundnav.functions.dates import quarter_label
 from fundnav.functions.money import GRAND_TOTAL, TOTAL, ratio, sum_if
+from fundnav.functions.nulls import known
 from fundnav.functions.returns import internal_rate_of_return
 from fundnav.model.dimensions import fund_strategies
 from fundnav.model.snapshot import Snapshot
-from fundnav.model.transactions import amount_of, is_type
+from fundnav.model.transactions import amount_of, complete_figures, is_type
 from fundnav.operators.timeline import in_order, up_to
 
 
-def _complete(transactions: DataFrame, types: list[str]) -> DataFrame:
-    """The current figures of the given types that have a fund, a date and an amount."""
-    return transactions.where(is_type(*types)).select(*FUND_FIGURE, "transaction_amount").dropna()
-
-
 def _total_of(transaction_type: str) -> Column:
     return sum_if(is_type(transaction_type), "transaction_amount")
 
 
 def closing_navs(fund_nav: DataFrame, day: date) -> DataFrame:
     """Each named fund's latest ``nav`` on or before the day."""
-    known = fund_nav.where(F.isnotnull("fund_name") & (F.col("report_date") <= F.lit(day)))
-    return known.groupBy("fund_name").agg(F.max_by("nav", "report_date").alias("nav"))
+    so_far = fund_nav.where(known("fund_name") & (F.col("report_date") <= F.lit(day)))
+    return so_far.groupBy("fund_name").agg(F.max_by("nav", "report_date").alias("nav"))
 
 
 def cashflows_by_quarter(transactions: DataFrame, strategies: DataFrame) -> DataFrame:
     """Commitments, calls and distributions per strategy and quarter, and the net flow for the year to date."""
     year_to_date = up_to(["fund_strategy", "year"], "quarter")
     return (
-        _complete(transactions, [COMMITMENT, *CASHFLOW_TYPES])
+        complete_figures(transactions, COMMITMENT, *CASHFLOW_TYPES)
         .join(strategies, "fund_name")
         .groupBy("fund_strategy", F.trunc("transaction_date", "quarter").alias("quarter"))
         .agg(
@@ -74,9 +69,9 @@ def bridge_valuations(transactions: DataFrame) -> DataFrame:
     following = in_order(["fund_name"], "opening_date")
     explained = F.col("opening_valuation") + F.col("calls") + F.col("distributions")
     return (
-        _complete(transactions, NAV_TYPES)
+        complete_figures(transactions, *NAV_TYPES)
         .withColumn("opening_date", F.max(F.when(is_type(VALUATION), F.col("transaction_date"))).over(valuation_first))
-        .dropna(subset=["opening_date"])
+        .where(known("opening_date"))
         .groupBy("fund_name", "opening_date")
         .agg(
             F.max(amount_of(VALUATION)).alias("opening_valuation"),
@@ -85,7 +80,7 @@ def bridge_valuations(transactions: DataFrame) -> DataFrame:
         )
         .withColumn("closing_date", F.lead("opening_date").over(following))
         .withColumn("closing_valuation", F.lead("opening_valuation").over(following))
-        .dropna(subset=["closing_date"])
+        .where(known("closing_date"))
         .select(
             "fund_name",
             "closing_date",
@@ -102,7 +97,7 @@ def bridge_valuations(transactions: DataFrame) -> DataFrame:
 def state_capital_accounts(transactions: DataFrame, fund_nav: DataFrame, day: date) -> DataFrame:
     """Per fund as of the day: committed, paid in, distributed, unfunded, NAV, and total value over paid in."""
     accounts = (
-        _complete(transactions, FUND_TYPES)
+        complete_figures(transactions, *FUND_TYPES)
         .where(F.col("transaction_date") <= F.lit(day))
         .groupBy("fund_name")
         .agg(
@@ -122,7 +117,7 @@ def solve_fund_returns(transactions: DataFrame, fund_nav: DataFrame, day: date)
     Flows are netted per day before they are listed, so a fund's list is no longer than the days since 1990.
     """
     flows = (
-        _complete(transactions, CASHFLOW_TYPES)
+        complete_figures(transactions, *CASHFLOW_TYPES)
         .where(F.col("transaction_date").between(EARLIEST_DATE, day))
         .repartition("fund_name")
         .groupBy("fund_name", F.datediff(F.lit(day), "transaction_date").alias("days"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fundnav.domain import FUND_DATE, UNKNOWN
 from fundnav.functions.dates import is_quarter_end
 from fundnav.functions.money import TOTAL, pro_rata, ratio, sum_if
+from fundnav.functions.nulls import known
 from fundnav.model.company_nav import allocate_fund_nav, scale_by_commitments
 from fundnav.model.dimensions import company_profiles, plug_ids, real_companies, unambiguous_funds
 from fundnav.model.fund_nav import nav_by_fund_date
@@ -67,7 +68,7 @@ def roll_up_exposure(company_nav: DataFrame, profiles: DataFrame) -> DataFrame:
         company_nav.where(is_quarter_end("report_date"))
         .groupBy("report_date", "company_id")
         .agg(F.sum("investor_company_nav").alias("value"))
-        .dropna()
+        .where(known("company_id", "value"))
         .join(profiles.where(~F.col("is_plug")).fillna(UNKNOWN), "company_id")
     )
     measures = [F.sum("value").alias("exposure"), F.count("*").alias("company_count")]

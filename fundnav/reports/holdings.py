@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fundnav.domain import FUND_DATE, HOLDING, HOLDING_DATE, UNKNOWN, VALUATION
 from fundnav.functions.dates import quarter_end
 from fundnav.functions.money import or_zero
+from fundnav.functions.nulls import known
 from fundnav.functions.text import nullify
 from fundnav.model.dimensions import company_profiles, is_plug
 from fundnav.model.snapshot import Snapshot
@@ -34,7 +35,7 @@ def track_holdings(holdings: DataFrame) -> DataFrame:
     A valuation closes the period that ends on its date and opens the next one. It is sent to both, and a
     grouping brings the two ends of a period together, so the holdings are never joined with themselves.
     """
-    valued = holdings.dropna(subset=["company_id", "company_valuation"])
+    valued = holdings.where(known("company_id", "company_valuation"))
     value, nothing = F.col("company_valuation"), F.lit(None)
     names = ["previous_date", "report_date", "opening_value", "closing_value"]
     closes = [F.col("previous_date"), F.col("report_date"), nothing, value]
@@ -43,7 +44,7 @@ def track_holdings(holdings: DataFrame) -> DataFrame:
     return (
         attach(valued, report_calendar(valued), FUND_DATE)
         .select(*HOLDING, F.stack(F.lit(2), *closes, *opens).alias(*names))
-        .dropna(subset=["previous_date", "report_date"])
+        .where(known("previous_date", "report_date"))
         .groupBy(*HOLDING_DATE, "previous_date")
         .agg(F.max("opening_value").alias("opening_value"), F.max("closing_value").alias("closing_value"))
         .withColumns({"value_change": or_zero("closing_value") - or_zero("opening_value"), "movement": movement})
@@ -55,7 +56,7 @@ def estimate_company_counts(staged_companies: DataFrame) -> DataFrame:
 
     The rows are sketched once per year and sector; the subtotals merge those sketches.
     """
-    valuations = staged_companies.where(is_type(VALUATION) & ~is_plug()).dropna(subset=[*HOLDING, "transaction_date"])
+    valuations = staged_companies.where(is_type(VALUATION) & ~is_plug()).where(known(*HOLDING, "transaction_date"))
     sector = F.coalesce(nullify(F.col("sector"), [""]), F.lit(UNKNOWN))
     sketches = valuations.groupBy(F.year("transaction_date").alias("calendar_year"), sector.alias("sector")).agg(
         F.count("*").alias("rows"),
@@ -72,7 +73,7 @@ def estimate_company_counts(staged_companies: DataFrame) -> DataFrame:
 
 def estimate_valuation_quantiles(holdings: DataFrame, profiles: DataFrame) -> DataFrame:
     """``QUANTILES`` of the gross values per sector and quarter, from summaries that each task builds."""
-    valued = holdings.where(~is_plug()).dropna(subset=["company_id", "company_valuation"])
+    valued = holdings.where(~is_plug()).where(known("company_id", "company_valuation"))
     estimates = F.percentile_approx("company_valuation", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         attach(valued, profiles.select("company_id", "sector").fillna(UNKNOWN), ["company_id"])

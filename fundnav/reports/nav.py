@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundnav.defaults import SERIES_START, SNAPSHOT_DATE
 from fundnav.domain import FUND_DATE
 from fundnav.functions.money import GRAND_TOTAL, RAW_TOTAL, WHOLE, pro_rata, sum_if
+from fundnav.functions.nulls import known
 from fundnav.model.company_nav import allocate_fund_nav
 from fundnav.model.dimensions import fund_strategies
 from fundnav.model.fund_nav import roll_forward
@@ -60,7 +61,7 @@ def raw_company_nav(fund_data: DataFrame, company_data: DataFrame) -> DataFrame:
 
 def nav_at_period_ends(fund_nav: DataFrame, first: date, last: date, period: str) -> DataFrame:
     """Each fund's latest NAV row at every ``<period>_end_date``, even after the fund has stopped reporting."""
-    series = fund_nav.dropna(subset=FUND_DATE).select(*FUND_DATE, "valuation_date", "nav")
+    series = fund_nav.where(known(*FUND_DATE)).select(*FUND_DATE, "valuation_date", "nav")
     return carry_forward(series, ["fund_name"], "report_date", first, last, period, f"{period}_end_date")
 
 
@@ -82,7 +83,7 @@ def total_nav_by_strategy(fund_nav: DataFrame, strategies: DataFrame, first: dat
 
 def without_same_day_cashflows(fund_nav: DataFrame) -> DataFrame:
     """The rows of ``roll_forward`` that would change if valuations already held their own day's cashflows."""
-    affected = fund_nav.dropna(subset=FUND_DATE).where(F.col("same_day_cashflow") != 0)
+    affected = fund_nav.where(known(*FUND_DATE)).where(F.col("same_day_cashflow") != 0)
     if_reflected = (F.col("nav") - F.col("same_day_cashflow")).cast(fund_nav.schema["nav"].dataType)
     return affected.select(
         *FUND_DATE, "valuation_date", "same_day_cashflow", "nav", if_reflected.alias("nav_if_reflected")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 from fundnav.functions.csv import count_data_lines, parse_value, split_fields, split_lines, unquote
 from fundnav.operators.joins import attach
 from fundnav.sources.schemas import SCHEMAS
+from fundnav.sources.tables import file_stream
 
 LINEAGE = ["file_name", "line_number", "extracted_at"]
 REJECT_COLUMNS = ["file_name", "line_number", "source_table", "reason", "column_name", "raw_line"]
@@ -27,9 +28,9 @@ def read_landing_folder(spark: SparkSession, landing_dir: str, stream: bool = Fa
     A file's name starts with its table, ``fund_data`` or ``company_data``, and its modification time gives
     its place in the arrival order. A redelivery keeps the name and goes into another subfolder.
     """
-    reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_BINARY_FILE)
+    reader = (file_stream(spark) if stream else spark.read).format("binaryFile").schema(_BINARY_FILE)
     files = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(str(landing_dir))
-    name = F.col("_metadata.file_name")
+    name = F.substring_index("path", "/", -1)
     tie_break = F.pmod(F.xxhash64("path"), F.lit(_IDS_PER_MILLISECOND))
     return files.select(
         (F.unix_millis("modificationTime") * _IDS_PER_MILLISECOND + tie_break).alias("file_id"),

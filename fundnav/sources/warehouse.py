@@ -7,14 +7,17 @@ table. Writing the next manifest is the commit. No file is ever changed or remov
     <root>/_manifests/00000007.json
     <root>/presentation/dim_fund/write=<id>/part-*.parquet
 
-A warehouse takes one writer at a time and any number of readers.
+A warehouse takes one writer at a time and any number of readers. A commit fails if another application has
+committed since its transaction began.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,9 @@ REMOVED = "_removed"
 # Upserts are folded into the table's main folder when this many have piled up.
 MAX_PENDING_UPSERTS = 8
 
+# One lock per root, so that the threads of an application take turns at writing.
+_WRITERS = WeakValueDictionary()
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -52,6 +58,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_dir(spark)
         self._manifests = Folder(spark, f"{self.root}/_manifests")
+        self._writer = _WRITERS.setdefault(self.root, threading.RLock())
         self._in_transaction = False
         self._load()
 
@@ -64,18 +71,19 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator["Warehouse"]:
         """Commit the writes made in the block, unless it raises. Until then only this object sees them."""
-        if self._in_transaction:
-            raise RuntimeError("Transactions cannot be nested.")
-        self._load()
-        before = self._manifest()
-        self._in_transaction = True
-        try:
-            yield self
-            if self._manifest() != before:
-                self._manifests.create_text(f"{self._version + 1:08d}.json", self._manifest())
-        finally:
-            self._in_transaction = False
+        with self._writer:
+            if self._in_transaction:
+                raise RuntimeError("Transactions cannot be nested.")
             self._load()
+            before = self._manifest()
+            self._in_transaction = True
+            try:
+                yield self
+                if self._manifest() != before:
+                    self._manifests.create_text(f"{self._version + 1:08d}.json", self._manifest())
+            finally:
+                self._in_transaction = False
+                self._load()
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those that equal a row of ``matching`` in all of its columns."""

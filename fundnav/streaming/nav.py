@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundnav.domain import HOLDING, TOLERANCE, VALUATION
 from fundnav.functions.dates import utc_date
+from fundnav.functions.nulls import known
 from fundnav.model.staging import stage_companies
 from fundnav.model.transactions import is_type
 from fundnav.operators.versions import highest
@@ -29,7 +30,7 @@ def update_current_holdings(warehouse: Warehouse, company_deliveries: DataFrame)
     valuations = (
         stage_companies(company_deliveries, ARRIVAL)
         .where(is_type(VALUATION) & has_valid_date(utc_date("extracted_at")))
-        .dropna(subset=HOLDING)
+        .where(known(*HOLDING))
         .select(
             *HOLDING,
             "company_name",

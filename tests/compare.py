@@ -67,12 +67,16 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.toArrow())
 
 
-def assert_matches_sql(actual: DataFrame, name: str, data_dir: str | Path) -> None:
+def sql_result(name: str, data_dir: str | Path) -> pa.Table:
     with connect(data_dir) as connection:
-        assert_same_table(actual.toArrow(), connection.sql(crosscheck_sql(name)).to_arrow_table())
+        return connection.sql(crosscheck_sql(name)).to_arrow_table()
+
+
+def assert_matches_sql(actual: DataFrame, name: str, data_dir: str | Path) -> None:
+    assert_same_table(actual.toArrow(), sql_result(name, data_dir))
 
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The columns' values in ascending order, nulls first: plain values for one column, else tuples."""
-    found = [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
+    found = sorted(_rows(rows.select(*columns).toArrow()), key=lambda row: [(v is not None, v) for v in row])
     return [row[0] for row in found] if len(columns) == 1 else found
