@@ -10,9 +10,9 @@ from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from fundnav.jobs import Job, all_jobs
+from fundnav.quality.checks import count_failed
 from fundnav.session import get_session
 
 # How to read an option of each parameter type.
@@ -44,7 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        _add_job(commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description), job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        _add_job(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
@@ -58,4 +59,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = spark.read.schema(result.schema).parquet(output)
     if rows_to_show:
         result.show(rows_to_show, truncate=False)
-    return int("status" in result.columns and not result.where(F.col("status") == "fail").isEmpty())
+    return int("status" in result.columns and count_failed(result) > 0)

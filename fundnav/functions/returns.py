@@ -31,7 +31,8 @@ def bisect(function: Callable[[Column], Column], low: float, high: float) -> Col
         return F.when(F.signum(function(middle)) == sign, upper_half).otherwise(lower_half)
 
     low_sign, high_sign = F.signum(function(F.lit(low))), F.signum(function(F.lit(high)))
-    root = F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), bracket(F.lit(low), F.lit(high), low_sign), halve, midpoint)
+    start = bracket(F.lit(low), F.lit(high), low_sign)
+    root = F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), start, halve, midpoint)
     return F.when(low_sign * high_sign < 0, root)
 
 
@@ -42,8 +43,9 @@ def internal_rate_of_return(flows: Column, closing_value: Column) -> Column:
     """
 
     def value_at(rate: Column) -> Column:
-        return F.aggregate(
-            flows, closing_value, lambda total, flow: total + flow["amount"] * F.pow(1 + rate, flow["days"] / DAYS_PER_YEAR)
-        )
+        def add_compounded(total: Column, flow: Column) -> Column:
+            return total + flow["amount"] * F.pow(1 + rate, flow["days"] / DAYS_PER_YEAR)
+
+        return F.aggregate(flows, closing_value, add_compounded)
 
     return bisect(value_at, LOWEST_RATE, HIGHEST_RATE)

@@ -13,9 +13,9 @@ def nullify(text: Column, placeholders: list[str]) -> Column:
 
 def standardise(text: Column, spellings: dict[str, str], ignore_case: bool) -> Column:
     """Replace each known spelling with its standard form, and keep any other text."""
-    compared = F.upper(text) if ignore_case else text
     for spelling, standard in spellings.items():
-        text = F.when(compared == (spelling.upper() if ignore_case else spelling), standard).otherwise(text)
+        matches = text.rlike(rf"(?i)\A\Q{spelling}\E\z") if ignore_case else text == spelling
+        text = F.when(matches, standard).otherwise(text)
     return text
 
 

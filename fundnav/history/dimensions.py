@@ -72,7 +72,7 @@ def rescale_with_historic_size(
 ) -> DataFrame:
     """Method 1 with the latest and with the historic fund size. ``distortion`` is the former minus the latter."""
     sizes = with_historic_size(holdings.select(FUND_DATE).distinct(), fund_history)
-    terms = attach(commitment_terms(holdings, transactions, funds), sizes, FUND_DATE)
+    terms = commitment_terms(holdings, transactions, funds).join(sizes, FUND_DATE)
     historic_value = pro_rata("company_valuation", "cumulative_commitment_amount", "historic_fund_size")
     rescaled = attach(holdings, terms, FUND_DATE).select(
         *HOLDING_DATE,

@@ -39,8 +39,9 @@ def replay_fund_nav(fund_extracts: DataFrame, as_of_dates: Sequence[date]) -> Da
         .groupBy("as_of_date")
         .agg(F.max("extracted_at").alias("extracted_at"))
     )
-    nav = _nav_of(attach(fund_extracts, chosen, ["extracted_at"], "semi"), "extracted_at")
-    return attach(nav, chosen, ["extracted_at"]).select("as_of_date", *FUND_DATE, "extracted_at", "valuation_date", "nav")
+    used_rows = attach(fund_extracts, chosen, ["extracted_at"], "semi")
+    nav = attach(_nav_of(used_rows, "extracted_at"), chosen, ["extracted_at"])
+    return nav.select("as_of_date", *FUND_DATE, "extracted_at", "valuation_date", "nav")
 
 
 def find_nav_revisions(fund_data: DataFrame, fund_extracts: DataFrame) -> DataFrame:

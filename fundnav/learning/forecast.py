@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundnav.defaults import FORECAST_FIT_DATE, STATEMENT_DATE
 from fundnav.domain import HOLDING
-from fundnav.functions.dates import is_quarter_end, quarter_number
+from fundnav.functions.dates import is_quarter_end, quarter_end, quarter_number
 from fundnav.functions.nulls import known
 from fundnav.model.dimensions import is_plug
 from fundnav.model.snapshot import Snapshot
@@ -77,9 +77,9 @@ def forecast_valuations(holdings: DataFrame, fit_through: date, last_target: dat
     The model sees no valuation after ``fit_through``. With nothing to learn from, it predicts no change.
     """
     examples = materialize(growth_examples(holdings.where(F.col("report_date") <= F.lit(last_target))))
-    is_past = F.col("base_date") < F.lit(fit_through)
-    training = examples.where(F.last_day(F.add_months("base_date", 3)) <= F.lit(fit_through)).where(known("next_growth"))
-    wanted = examples.where(~is_past & (F.col("base_date") < F.lit(last_target)))
+    target_date = quarter_end("base_date", 1)
+    training = examples.where(known("next_growth") & (target_date <= F.lit(fit_through)))
+    wanted = examples.where((F.col("base_date") >= F.lit(fit_through)) & (target_date <= F.lit(last_target)))
     if training.isEmpty():
         predicted = wanted.withColumn("prediction", F.lit(0.0))
     else:

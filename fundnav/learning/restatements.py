@@ -67,7 +67,8 @@ def predict_restatements(fund_data: DataFrame, first: date, last: date) -> DataF
     """
     examples = materialize(restatement_examples(fund_data.where(F.col("transaction_date") <= F.lit(last)), first))
     is_past = F.col("transaction_date") < F.lit(first)
-    counts = materialize(examples.where(is_past).groupBy(*_FEATURES, F.col("was_restated").cast("int").alias("label")).count())
+    label = F.col("was_restated").cast("int").alias("label")
+    counts = materialize(examples.where(is_past).groupBy(*_FEATURES, label).count())
     outcomes = dict(counts.groupBy("label").sum("count").collect())
     wanted = examples.where(~is_past)
     if len(outcomes) < 2:

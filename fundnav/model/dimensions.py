@@ -136,7 +136,7 @@ def company_profiles(staged_companies: DataFrame) -> DataFrame:
 
 def plug_ids(company_data: DataFrame) -> DataFrame:
     """The ids that have ever been named as the plug. Most funds share one, but some book it under their own."""
-    return company_data.where(F.col("company_name") == PLUG_NAME).select("company_id").where(known("company_id")).distinct()
+    return company_data.where(is_plug() & known("company_id")).select("company_id").distinct()
 
 
 def real_companies(rows: DataFrame, company_data: DataFrame) -> DataFrame:

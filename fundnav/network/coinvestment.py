@@ -23,10 +23,9 @@ def portfolios(company_data: DataFrame) -> DataFrame:
 
 def measure_overlap(held: DataFrame) -> DataFrame:
     """Each pair of funds with a company in common, and the common share of their combined portfolio."""
-    sizes = held.groupBy("fund_name").count()
-    pairs = count_shared_items(held.select(HOLDING).toDF("owner", "item")).toDF("fund_a", "fund_b", "shared_companies")
-    for side in "ab":
-        pairs = attach(pairs, sizes.toDF(f"fund_{side}", f"companies_{side}"), [f"fund_{side}"])
+    pairs = count_shared_items(held.select(HOLDING).toDF("owner", "item")).toDF(
+        "fund_a", "fund_b", "shared_companies", "companies_a", "companies_b"
+    )
     combined = F.col("companies_a") + F.col("companies_b") - F.col("shared_companies")
     return pairs.withColumn("overlap", ratio("shared_companies", combined))
 
@@ -36,7 +35,9 @@ def cluster_funds(held: DataFrame) -> DataFrame:
     grouped = materialize(group_by_shared(held, "fund_name", "company_id"))
     funds = grouped.select("fund_name", "component").distinct()
     companies = grouped.groupBy("component").agg(F.count_distinct("company_id").alias("cluster_companies"))
-    clusters = funds.groupBy("component").agg(F.min("fund_name").alias("cluster_name"), F.count("*").alias("cluster_funds"))
+    clusters = funds.groupBy("component").agg(
+        F.min("fund_name").alias("cluster_name"), F.count("*").alias("cluster_funds")
+    )
     return attach(funds, clusters.join(companies, "component"), ["component"]).drop("component")
 
 

@@ -35,11 +35,14 @@ def find_predecessors(company_data: DataFrame, through: date) -> DataFrame:
 
     A fund has no identifier but its name, so that is how a renaming shows in the data.
     """
-    valuations = company_data.where(is_type(VALUATION) & F.col("transaction_date").between(EARLIEST_DATE, through))
-    held = valuations.where(known(*HOLDING)).groupBy(HOLDING).agg(
-        quarter_number(F.min("transaction_date")).alias("first"), quarter_number(F.max("transaction_date")).alias("last")
+    quarter = quarter_number("transaction_date")
+    spans = (
+        company_data.where(is_type(VALUATION) & known(*HOLDING))
+        .where(F.col("transaction_date").between(EARLIEST_DATE, through))
+        .groupBy(HOLDING)
+        .agg(F.min(quarter).alias("first"), F.max(quarter).alias("last"))
     )
-    held = real_companies(held, company_data)
+    held = real_companies(spans, company_data)
     lives = held.groupBy("fund_name").agg(F.min("first").alias("opened"), F.max("last").alias("closed"))
     at_opening, at_closing = F.col("first") == F.col("opened"), F.col("last") == F.col("closed")
     ends = materialize(attach(held, lives, ["fund_name"]).where(at_opening | at_closing))

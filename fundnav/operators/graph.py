@@ -19,8 +19,16 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace each node in ``column`` that was merged into another by that other."""
-    moved = attach(rows, merges.select(F.col("node").alias(column), F.col("component").alias("_into")), [column], "left")
-    return moved.withColumn(column, F.coalesce("_into", column)).drop("_into")
+    targets = merges.select("node", "component").toDF(column, "_into")
+    return attach(rows, targets, [column], "left").withColumn(column, F.coalesce("_into", column)).drop("_into")
+
+
+def _contraction(edges: DataFrame, seed: int) -> DataFrame:
+    """Merge each node into the one with the lowest hash among itself and its neighbours, and on from there."""
+    priorities = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"]
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*priorities).alias("offer"))
+    merges = offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    return _follow(_follow(merges, "component", merges), "component", merges)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,16 +36,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of the same type. A node without a row stands for its own component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into
-    the node with the lowest hash among itself and its neighbours, which shrinks even a long chain by a
-    constant factor. No list of neighbours is ever collected, so a hub is no harder than any other node.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every pass merges neighbours, which
+    shrinks even a long chain by a constant factor. No list of neighbours is ever collected, so a hub is no
+    harder than any other node.
     """
     remaining = materialize(_simple_edges(edges.toDF("a", "b")))
     passes = []
     while not passes or not remaining.isEmpty():
-        priorities = [F.struct(F.xxhash64(F.lit(len(passes)), end).alias("hash"), F.col(end).alias("node")) for end in "ab"]
-        offers = remaining.select(F.explode(F.array("a", "b")).alias("node"), F.least(*priorities).alias("offer"))
-        merges = materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("component")))
+        merges = materialize(_contraction(remaining, seed=len(passes)))
         remaining = materialize(_simple_edges(_follow(_follow(remaining, "a", merges), "b", merges)))
         passes.append(merges)
     # Later passes are smaller, so composing from the last one back keeps each join as small as its pass.
@@ -66,7 +72,7 @@ def trace_to_roots(parents: DataFrame) -> DataFrame:
     """
     reached = materialize(parents.toDF("node", "root").withColumns({"steps": F.lit(1), "jumped": F.lit(True)}))
     while not reached.where("jumped").isEmpty():
-        onward = reached.select(F.col("node").alias("root"), F.col("root").alias("further"), F.col("steps").alias("more"))
+        onward = reached.select("node", "root", "steps").toDF("root", "further", "more")
         reached = materialize(
             attach(reached, onward, ["root"], "left").select(
                 "node",

@@ -8,28 +8,26 @@ from pyspark.sql import functions as F
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join a lookup table to rows that may be heavily skewed. Nulls in keys are equal.
+    """Join a lookup table to many rows that may be heavily skewed. Nulls in keys are equal.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Nothing is forced to be broadcast: Spark does that
-    if the lookup's measured size allows it, and otherwise splits the oversized partitions of ``rows``.
+    to the lookup if its size allows it, and otherwise splits the oversized partitions of ``rows``.
 
     Adaptive execution can split a partition only if both sides of the join come straight from a shuffle. A
     lookup that was just aggregated on the same keys would skip its shuffle and so pin a hot key to one task.
-    A null-safe comparison hashes differently from a grouping, which guarantees both shuffles.
+    A null-safe comparison hashes differently from a grouping, which gives both shuffles, unless one side
+    is itself the result of attaching on the same keys.
     """
+    if how == "inner":
+        # Spark estimates a derived lookup far too high and Parquet rows too low, and would then broadcast the
+        # rows. It cannot do that in a left join, which stays one because this filter reads both sides.
+        joined = attach(rows, lookup.withColumn("_found", F.lit(True)), keys, "left")
+        return joined.where(f"(`{keys[0]}`, _found) <=> (`{keys[0]}`, true)").drop("_found")
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def measured(lookup: DataFrame) -> DataFrame:
-    """End a lookup table with a shuffle, at which Spark learns its true size.
-
-    Spark estimates a join at the product of its inputs, so it would not see that a joined lookup is small.
-    """
-    return lookup.hint("rebalance")
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

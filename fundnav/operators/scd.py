@@ -10,7 +10,9 @@ from fundnav.operators.timeline import in_order, up_to
 def observations(rows: DataFrame, key: str, attributes: list[str], time: str) -> DataFrame:
     """The attributes of each key, as of ``valid_from``, at each time at which all its rows agree on them."""
     variants = rows.where(known(key)).select(key, F.col(time).alias("valid_from"), *attributes).distinct()
-    seen = variants.groupBy(key, "valid_from").agg(F.count("*").alias("variants"), F.min(F.struct(*attributes)).alias("seen"))
+    seen = variants.groupBy(key, "valid_from").agg(
+        F.count("*").alias("variants"), F.min(F.struct(*attributes)).alias("seen")
+    )
     return seen.where(F.col("variants") == 1).select(key, "valid_from", "seen.*")
 
 
@@ -38,7 +40,6 @@ def next_versions(observed: DataFrame, open_rows: DataFrame | None, key: str, at
             }
         )
         .where(~is_stored | F.isnotnull("valid_to"))
-        .select(
-            key, F.col("number").alias("version"), *attributes, "valid_from", "valid_to", F.isnull("valid_to").alias("is_current")
-        )
+        .select(key, F.col("number").alias("version"), *attributes, "valid_from", "valid_to")
+        .withColumn("is_current", F.isnull("valid_to"))
     )

@@ -7,26 +7,27 @@ from fundnav.functions.nulls import known
 from fundnav.operators.joins import attach
 from fundnav.operators.timeline import up_to
 from fundnav.operators.versions import highest, keep_best, lowest
-from fundnav.session import concurrently, materialize
+from fundnav.session import materialize, materialize_all
 
-
-def _fingerprint(*columns: str) -> list[Column]:
-    """Aggregates: a 128-bit hash of a group's distinct values that does not depend on their order."""
-    return [F.bit_xor(F.xxhash64(F.lit(seed), *columns)).alias(f"fingerprint_{seed}") for seed in range(2)]
+_FINGERPRINT = ["fingerprint_0", "fingerprint_1"]
+_AS_MATCH = {"owner": "match", "size": "match_size", "left": "match_left"}
 
 
-_FINGERPRINT = ["fingerprint_0", "fingerprint_1"]
+def _fingerprint(column: str) -> list[Column]:
+    """Aggregates: a 128-bit hash of a group's distinct values that does not depend on their order."""
+    return [F.bit_xor(F.xxhash64(F.lit(seed), column)).alias(name) for seed, name in enumerate(_FINGERPRINT)]
 
 
 def count_shared_items(members: DataFrame, tile_size: int = 256) -> DataFrame:
-    """Rows of (owner_a, owner_b, shared) for the owners with items in common, the smaller owner first.
+    """Rows of (owner_a, owner_b, shared, size_a, size_b) for the sets that overlap, the smaller owner first.
 
     ``members`` holds distinct (owner, item) rows. The result itself has a row for every two owners of an
     item, so the aim is to do little more work than that, and to spread it:
 
     - items with the same owners are handled once, with their number as a weight;
     - the owners of a widely held item are cut into blocks of about ``tile_size``, and each pair of blocks
-      is a join key of its own, so no task works through a whole item.
+      is a join key of its own, so no task works through a whole item;
+    - sizes are added before the pairing, so the pairs are shuffled only once.
     """
     items = members.groupBy("item").agg(F.count("*").alias("owners"), *_fingerprint("owner"))
     distinct_items = (
@@ -35,16 +36,22 @@ def count_shared_items(members: DataFrame, tile_size: int = 256) -> DataFrame:
         .agg(F.min("item").alias("item"), F.count("*").alias("weight"))
         .select("item", "weight", F.ceil(F.col("owners") / tile_size).alias("blocks"))
     )
-    blocked = attach(members, distinct_items, ["item"]).withColumn("block", F.pmod(F.xxhash64("owner"), "blocks"))
-    spread = materialize(blocked).withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    left = spread.select("item", F.col("block").alias("row"), F.col("other_block").alias("column"), "owner", "weight")
-    right = spread.select("item", F.col("other_block").alias("row"), F.col("block").alias("column"), "owner")
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    blocked = (
+        materialize(attach(attach(members, distinct_items, ["item"]), sizes, ["owner"]))
+        .withColumn("own", F.pmod(F.xxhash64("owner"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    )
+    left = blocked.withColumnsRenamed({"own": "block_a", "other": "block_b", "owner": "owner_a", "size": "size_a"})
+    right = blocked.withColumnsRenamed({"own": "block_b", "other": "block_a", "owner": "owner_b", "size": "size_b"})
     # A broadcast would leave each tile with the task that read its left side, so the tiles are shuffled.
-    tiles = left.withColumnRenamed("owner", "owner_a").join(
-        right.withColumnRenamed("owner", "owner_b").hint("merge"), ["item", "row", "column"]
+    tiles = left.join(right.drop("weight").hint("merge"), ["item", "block_a", "block_b"])
+    return (
+        tiles.where(F.col("owner_a") < F.col("owner_b"))
+        .groupBy("owner_a", "owner_b", "size_a", "size_b")
+        .agg(F.sum("weight").alias("shared"))
+        .select("owner_a", "owner_b", "shared", "size_a", "size_b")
     )
-    pairs = tiles.where(F.col("owner_a") < F.col("owner_b"))
-    return pairs.groupBy("owner_a", "owner_b").agg(F.sum("weight").alias("shared"))
 
 
 def best_matches(queries: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -57,26 +64,16 @@ def best_matches(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     - two such similar sets must share an item from the rarer half of each (prefix filtering; Chaudhuri,
       Ganti and Kaushik, 2006), so only those items propose pairs, which are then counted in full.
     """
-    spark = queries.sparkSession
-    pairs_per_item = F.col("queries") * F.col("candidates")
     rarity = materialize(
         queries.groupBy("item")
         .agg(F.count("*").alias("queries"))
         .join(candidates.groupBy("item").agg(F.count("*").alias("candidates")), "item")
-        .select("item", F.floor(F.log2(pairs_per_item)).alias("commonness"))
-    )
-    asked, offered = concurrently(spark, lambda side: materialize(_matchable(side, rarity)), [queries, candidates])
-    offered = _distinguishable(offered).withColumnsRenamed({"owner": "match", "size": "match_size", "left": "match_left"})
-    needed = (F.col("size") + F.col("match_size")) / 3
-    proposed = (
-        asked.where(2 * F.col("left") >= F.col("size"))
-        .join(offered.where(2 * F.col("match_left") >= F.col("match_size")), "item")
-        .where(F.least("left", "match_left") >= needed)
-        .select("owner", "match", needed.alias("needed"))
-        .distinct()
+        .select("item", F.floor(F.log2("queries") + F.log2("candidates")).alias("commonness"))
     )
+    asked, offered = materialize_all(_matchable(queries, rarity), _matchable(candidates, rarity))
+    offered = _distinguishable(offered).withColumnsRenamed(_AS_MATCH)
     counted = (
-        attach(asked.select("owner", "item"), proposed, ["owner"])
+        attach(asked.select("owner", "item"), _propose(asked, offered), ["owner"])
         .join(offered, ["match", "item"], "semi")
         .groupBy("owner", "match", "needed")
         .agg(F.count("*").alias("shared"))
@@ -85,10 +82,30 @@ def best_matches(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     return keep_best(similar, ["owner"], highest("shared") + lowest("match"))
 
 
+def _propose(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """The pairs of sets that share an item and have enough left from there on to reach the overlap ``needed``.
+
+    That depends only on the sizes, so it is decided for each kind of set first. Owners are paired only if
+    their kinds fit.
+    """
+    asked_kind, offered_kind = ["item", "size", "left"], ["item", "match_size", "match_left"]
+    asked_prefixes = asked.where(2 * F.col("left") >= F.col("size"))
+    offered_prefixes = offered.where(2 * F.col("match_left") >= F.col("match_size"))
+    fitting_kinds = (
+        asked_prefixes.select(asked_kind)
+        .distinct()
+        .join(offered_prefixes.select(offered_kind).distinct(), "item")
+        .withColumn("needed", (F.col("size") + F.col("match_size")) / 3)
+        .where(F.least("left", "match_left") >= F.col("needed"))
+    )
+    pairs = attach(asked_prefixes, fitting_kinds, asked_kind).join(offered_prefixes, offered_kind)
+    return pairs.select("owner", "match", "needed").distinct()
+
+
 def _matchable(members: DataFrame, rarity: DataFrame) -> DataFrame:
     """The rows whose item both sides have, with their set's ``size`` and the items ``left`` from there on.
 
-    Items are ordered from rare to common in at most 64 classes, so the window per set is that small.
+    Items are ordered from rare to common in classes that double in frequency, so the window per set is small.
     """
     classed = attach(members, rarity, ["item"], "left")
     classes = classed.groupBy("owner", "commonness").count()

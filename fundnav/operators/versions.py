@@ -7,11 +7,8 @@ A ranking is a list of columns that sort the best row first. Build one by adding
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Hot keys are remembered by hash bucket, which bounds the list at this length.
-_BUCKETS = 65_536
-
-# The number of rows that a key of exactly the hot size is expected to have in the sample.
-_SAMPLED_ROWS = 50
+from fundnav.operators.skew import HOT_ROWS, route_by_heat
+from fundnav.session import materialize, spread
 
 
 def highest(*numbers: Column | str) -> list[Column]:
@@ -38,40 +35,27 @@ def keep_best(rows: DataFrame, keys: list[str], ranking: list[Column]) -> DataFr
 
 
 def flag_best(
-    rows: DataFrame, keys: list[str], ranking: list[Column], flag: str, hot_rows: int = 50_000
+    rows: DataFrame, keys: list[str], ranking: list[Column], flag: str, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """All rows, with ``flag`` true on exactly one per key, even among identical rows.
 
-    Ordinary keys take one window. Keys with about ``hot_rows`` rows or more, found from a sample when this
-    function is called, are ranked in heats instead. The sample only picks the route; both give the same rows.
+    Ordinary keys take one window. A hot key would fill one task there, so it takes another route.
     """
-    hot_buckets = _hot_buckets(rows, keys, hot_rows)
-    if not hot_buckets:
-        return rows.withColumn(flag, _is_first(keys, ranking))
-    is_hot = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).isin(hot_buckets)
-    ordinary = rows.where(~is_hot).withColumn(flag, _is_first(keys, ranking))
-    return ordinary.unionByName(_flag_in_heats(rows.where(is_hot), keys, ranking, flag))
-
-
-def _is_first(keys: list[Column | str], ranking: list[Column]) -> Column:
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking)) == 1
-
-
-def _hot_buckets(rows: DataFrame, keys: list[str], hot_rows: int) -> list[int]:
-    sample = rows.select(keys).sample(fraction=min(1.0, _SAMPLED_ROWS / hot_rows), seed=0)
-    sizes = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hot = sizes.where(F.col("count") >= min(_SAMPLED_ROWS, hot_rows) / 2)
-    return hot.agg(F.collect_set(F.pmod("hash", F.lit(_BUCKETS)))).first()[0]
+    is_first = F.row_number().over(Window.partitionBy(keys).orderBy(ranking)) == 1
+    return route_by_heat(
+        rows,
+        keys,
+        ordinary=lambda ordinary: ordinary.withColumn(flag, is_first),
+        hot=lambda hot: _flag_by_row_id(hot, keys, ranking, flag),
+        hot_rows=hot_rows,
+    )
 
 
-def _flag_in_heats(rows: DataFrame, keys: list[str], ranking: list[Column], flag: str) -> DataFrame:
-    """Each input partition holds a heat per key, and only the heat winners meet in a final.
+def _flag_by_row_id(rows: DataFrame, keys: list[str], ranking: list[Column], flag: str) -> DataFrame:
+    """Number the rows, aggregate to each key's winning number, and join on that, which cannot be skewed.
 
-    A heat is no larger than an input partition and a final no larger than their number. A salt made from
-    the row's content could not promise that, because identical rows would share it.
+    The numbers are stored first, so both sides of the join, and any retried task, see the same ones.
     """
-    heats = rows.withColumn("_heat", F.spark_partition_id())
-    heats = heats.withColumn("_won_heat", _is_first([*keys, "_heat"], ranking))
-    final_or_heat = F.when(~F.col("_won_heat"), F.col("_heat"))
-    won_final = F.col("_won_heat") & _is_first([*keys, final_or_heat], ranking)
-    return heats.withColumn(flag, won_final).drop("_heat", "_won_heat")
+    numbered = materialize(spread(rows).withColumn("_row", F.monotonically_increasing_id()))
+    winners = keep_best(numbered, keys, ranking).select("_row", F.lit(True).alias(flag))
+    return numbered.join(winners, "_row", "left").fillna({flag: False}).drop("_row")

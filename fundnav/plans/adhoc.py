@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundnav.model.snapshot import Snapshot
-from fundnav.plans.layers import MODEL_TABLES, stored_name
+from fundnav.plans.layers import MODEL_TABLES, layer_of, stored_name
 from fundnav.sources.warehouse import Warehouse
 
 # Shows at a glance which country spellings survive staging.
@@ -33,6 +33,19 @@ def create_model_views(warehouse: Warehouse) -> None:
             warehouse.read(stored_name(table)).createOrReplaceTempView(table)
 
 
+def register_in_catalog(warehouse: Warehouse, prefix: str = "") -> None:
+    """Point lasting catalog views, such as ``presentation.dim_fund``, at the model tables as they are now.
+
+    ``prefix`` goes before the schema names, so that several environments can share one catalog. The views
+    switch one by one; only readers of the warehouse itself see all tables change at once.
+    """
+    for table in MODEL_TABLES:
+        if stored_name(table) in warehouse:
+            schema, folder = prefix + layer_of(table), warehouse.folder(stored_name(table))
+            warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{table} AS SELECT * FROM parquet.`{folder}`")
+
+
 def adhoc_sql_over_views(
     spark: SparkSession, data_dir: str, statement: str = ROWS_BY_COUNTRY, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from fundnav.quality.suite import (
     transaction_fact_checks,
 )
 from fundnav.reports.reconciliation import reconcile_snapshot
-from fundnav.session import concurrently, materialize
+from fundnav.session import materialize_all
 from fundnav.sources.tables import read_table, stack
 from fundnav.sources.warehouse import Warehouse
 
@@ -36,9 +36,9 @@ def _dimensions(snapshot: Snapshot) -> dict[str, DataFrame]:
     }
 
 
-def _computed_once(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _computed_once(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Each kind of check scans its tables anew, so tables that are costly to derive are written first."""
-    return dict(zip(tables, concurrently(spark, materialize, tables.values())))
+    return dict(zip(tables, materialize_all(*tables.values())))
 
 
 def check_staging(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
@@ -50,7 +50,7 @@ def check_staging(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_
 
 def check_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 20 checks of the three dimensions, as the raw snapshots would make them."""
-    return run_checks(_computed_once(spark, _dimensions(Snapshot(spark, data_dir))), dimension_checks())
+    return run_checks(_computed_once(_dimensions(Snapshot(spark, data_dir))), dimension_checks())
 
 
 def check_transaction_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,18 +60,18 @@ def check_transaction_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         "fct_fund_transaction": fund_transaction_fact(snapshot.staged_funds),
         "fct_company_valuations": company_valuation_fact(snapshot.staged_companies),
     }
-    return run_checks(_dimensions(snapshot) | _computed_once(spark, facts), transaction_fact_checks())
+    return run_checks(_dimensions(snapshot) | _computed_once(facts), transaction_fact_checks())
 
 
 def check_nav_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 40 checks of the three NAV facts, as the raw snapshots would make them."""
     snapshot = Snapshot(spark, data_dir)
-    holdings, fund_nav = concurrently(spark, materialize, [snapshot.holdings, fund_nav_fact(snapshot.fund_nav)])
+    holdings, fund_nav = materialize_all(snapshot.holdings, fund_nav_fact(snapshot.fund_nav))
     facts = {
         "fct_company_nav": company_nav_fact(scale_by_commitments(holdings, snapshot.transactions, snapshot.funds)),
         "fct_company_nav_implied": implied_nav_fact(allocate_fund_nav(holdings, fund_nav)),
     }
-    tables = _dimensions(snapshot) | {"fct_fund_nav": fund_nav} | _computed_once(spark, facts)
+    tables = _dimensions(snapshot) | {"fct_fund_nav": fund_nav} | _computed_once(facts)
     return run_checks(tables, nav_fact_checks())
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundnav.defaults import SNAPSHOT_DATE
+from fundnav.functions.money import or_zero
 from fundnav.model.company_nav import allocate_fund_nav, company_nav_fact, implied_nav_fact, scale_by_commitments
 from fundnav.model.dimensions import company_dimension, date_dimension, fund_dimension
 from fundnav.model.fund_nav import fund_nav_fact, roll_forward
@@ -15,12 +16,13 @@ from fundnav.model.staging import stage_companies, stage_funds
 from fundnav.model.transactions import company_valuation_fact, fund_transaction_fact, holding_versions
 from fundnav.operators.joins import union_all
 from fundnav.plans.layers import MODEL_TABLES, layer_of, read_models, store_models, stored_name
-from fundnav.quality.checks import count_offenders, find_offenders, pass_or_fail, run_checks
+from fundnav.quality.checks import ChecksFailed, count_failed, count_offenders, find_offenders, pass_or_fail, run_checks
 from fundnav.quality.suite import all_checks
 from fundnav.session import scratch_dir
 from fundnav.sources.files import Folder
 from fundnav.sources.warehouse import Warehouse
 
+BUILD_REPORT = "audit/build_report"
 CHECK_RESULTS = "audit/check_results"
 CHECK_OFFENDERS = "audit/check_offenders"
 
@@ -76,6 +78,23 @@ def model_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return warehouse
 
 
+def summarise_build(tables: dict[str, DataFrame], results: DataFrame) -> DataFrame:
+    """One row per table, even an empty one, with its layer, its row count and the outcome of its checks."""
+    layers = F.create_map(*[F.lit(text) for name in tables for text in (name, layer_of(name))])
+    sizes = union_all(rows.select(F.lit(name).alias("table_name")) for name, rows in tables.items())
+    outcomes = results.groupBy("table_name").agg(
+        F.count("*").alias("checks"), F.count_if(F.col("failures") > 0).alias("failed_checks")
+    )
+    return outcomes.join(sizes.groupBy("table_name").count(), "table_name", "left").select(
+        "table_name",
+        layers[F.col("table_name")].alias("layer"),
+        or_zero("count").alias("row_count"),
+        "checks",
+        "failed_checks",
+        pass_or_fail(F.col("failed_checks") == 0),
+    )
+
+
 def warehouse_build(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -83,28 +102,28 @@ def warehouse_build(
 
     Failed checks block nothing here; ``gated_publication`` is the job that keeps bad data from readers.
     """
-    tables = read_models(model_warehouse(spark, data_dir, warehouse_dir, rebuild=True))
-    sizes = union_all(
-        rows.select(F.lit(name).alias("table_name"), F.lit(layer_of(name)).alias("layer"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    )
-    outcomes = (
-        run_checks(tables, all_checks(run_date))
-        .groupBy("table_name")
-        .agg(F.count("*").alias("checks"), F.count_if(F.col("failures") > 0).alias("failed_checks"))
-    )
-    return sizes.join(outcomes, "table_name").select("*", pass_or_fail(F.col("failed_checks") == 0))
+    with model_warehouse(spark, data_dir, warehouse_dir, rebuild=True).transaction() as warehouse:
+        tables = read_models(warehouse)
+        return warehouse.replace(BUILD_REPORT, summarise_build(tables, run_checks(tables, all_checks(run_date))))
 
 
 def data_test_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = SNAPSHOT_DATE,
+    raise_on_failure: bool = False,
 ) -> DataFrame:
     """Run all 93 checks on the stored model without rebuilding it, and keep the offending rows.
 
-    The model is built first only if it is absent. The offenders go to ``audit/check_offenders``.
+    The model is built first only if it is absent. Results and offenders are stored under ``audit``. After
+    that, ``raise_on_failure`` turns any failed check into a ``ChecksFailed`` error.
     """
     with model_warehouse(spark, data_dir, warehouse_dir, rebuild=False).transaction() as warehouse:
-        return check_model(warehouse, run_date)
+        results = check_model(warehouse, run_date)
+    if raise_on_failure and (failed := count_failed(results)):
+        raise ChecksFailed(f"{failed} checks failed; see {CHECK_OFFENDERS} in {warehouse.root}.")
+    return results
 
 
 def failed_check_offenders(

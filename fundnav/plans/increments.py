@@ -28,11 +28,18 @@ def latest_arrival() -> list[Column]:
     return highest(F.unix_micros("extracted_at"), F.col("record_id").cast("decimal(19,0)"))
 
 
-def split_increments(count: int, *deliveries: DataFrame) -> Iterator[list[DataFrame]]:
-    """Cut the delivery tables into at most ``count`` successive ranges of extract runs."""
+def split_increments(
+    deliveries: list[DataFrame], count: int, first_batch: int | None = None
+) -> Iterator[list[DataFrame]]:
+    """Cut the delivery tables into at most ``count`` successive ranges of extract runs.
+
+    Merging a run again is harmless, but ``first_batch`` saves the work for the runs before it.
+    """
     if count < 1:
         raise ValueError("Deliveries need at least one increment.")
     batches = union_all(rows.select("batch_id") for rows in deliveries)
+    if first_batch is not None:
+        batches = batches.where(F.col("batch_id") >= first_batch)
     first, last = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
     if first is None:
         return

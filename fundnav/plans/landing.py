@@ -12,7 +12,7 @@ from fundnav.model.staging import stage_companies, stage_funds
 from fundnav.model.transactions import current_holdings, current_transactions
 from fundnav.operators.joins import union_all
 from fundnav.plans.layers import store_models
-from fundnav.session import cached, concurrently
+from fundnav.session import concurrently, materialize
 from fundnav.sources.deliveries import (
     LINEAGE,
     REJECT_COLUMNS,
@@ -41,12 +41,12 @@ def land_files(warehouse: Warehouse, files: DataFrame, source_table: str, eligib
     if ledger in warehouse:
         firsts = firsts.join(warehouse.read(ledger), "file_name", "anti")
     new_files = files.join(warehouse.append(ledger, firsts), ["file_name", "file_id"], "semi")
-    with cached(parse_files(new_files, source_table)) as lines:
-        accepted = lines.where(F.isnull("reason")).select(
-            *LINEAGE, *SCHEMAS[source_table].names, utc_date("extracted_at").alias("extract_date")
-        )
-        warehouse.append(f"raw/{source_table}", accepted, partition_by="extract_date")
-        warehouse.append(f"quarantine/{source_table}_lines", lines.where(known("reason")).select(REJECT_COLUMNS))
+    lines = materialize(parse_files(new_files, source_table))
+    accepted = lines.where(F.isnull("reason")).select(
+        *LINEAGE, *SCHEMAS[source_table].names, utc_date("extracted_at").alias("extract_date")
+    )
+    warehouse.append(f"raw/{source_table}", accepted, partition_by="extract_date")
+    warehouse.append(f"quarantine/{source_table}_lines", lines.where(known("reason")).select(REJECT_COLUMNS))
 
 
 def landed_rows(warehouse: Warehouse, source_table: str) -> DataFrame:
@@ -106,7 +106,8 @@ def files_to_company_nav(
             stg_fund_data=stage_funds(landed_rows(warehouse, "fund_data")),
             stg_company_data=stage_companies(landed_rows(warehouse, "company_data")),
         )
-        [fund_nav] = store_models(warehouse, fct_fund_nav=fund_nav_fact(roll_forward(current_transactions(staged_funds))))
+        transactions = current_transactions(staged_funds)
+        [fund_nav] = store_models(warehouse, fct_fund_nav=fund_nav_fact(roll_forward(transactions)))
         allocated = allocate_fund_nav(current_holdings(staged_companies, "company_name"), fund_nav)
         [company_nav] = store_models(warehouse, fct_company_nav_implied=implied_nav_fact(allocated))
     return company_nav.select(

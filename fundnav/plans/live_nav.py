@@ -21,7 +21,7 @@ from fundnav.operators.joins import attach, union_all
 from fundnav.operators.versions import highest
 from fundnav.plans.increments import ARRIVAL, as_delivery, latest_arrival, merge_best, revise, split_increments
 from fundnav.reports.reconciliation import reconcile
-from fundnav.session import concurrently, materialize
+from fundnav.session import materialize, side_by_side
 from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ _VALUATIONS = "live/company_valuations"
 
 
 def _merge_fund_figures(warehouse: Warehouse, name: str, staged: DataFrame, types: list[str]) -> DataFrame:
-    figures = staged.where(is_type(*types)).where(known(*FUND_FIGURE)).select(*FUND_GRAIN, "transaction_amount", *ARRIVAL)
+    figures = staged.where(is_type(*types) & known(*FUND_FIGURE)).select(*FUND_GRAIN, "transaction_amount", *ARRIVAL)
     ranking = highest("transaction_index") + latest_arrival() + highest("transaction_amount")
     return merge_best(warehouse, name, figures, FUND_FIGURE, ranking)
 
@@ -75,14 +75,11 @@ def update_company_nav(warehouse: Warehouse, fund_deliveries: DataFrame, company
     valuations of a fund that is still unknown wait in their table until it appears.
     """
     staged_funds = stage_funds(fund_deliveries, ARRIVAL)
-    recommitted, resized, revalued = concurrently(
+    recommitted, resized, revalued = side_by_side(
         warehouse.spark,
-        lambda merge: merge(),
-        [
-            lambda: _merge_fund_figures(warehouse, _COMMITMENTS, staged_funds, [COMMITMENT]),
-            lambda: _merge_fund_sizes(warehouse, staged_funds),
-            lambda: _merge_valuations(warehouse, stage_companies(company_deliveries, ARRIVAL)),
-        ],
+        lambda: _merge_fund_figures(warehouse, _COMMITMENTS, staged_funds, [COMMITMENT]),
+        lambda: _merge_fund_sizes(warehouse, staged_funds),
+        lambda: _merge_valuations(warehouse, stage_companies(company_deliveries, ARRIVAL)),
     )
     holdings = revalued
     if COMPANY_NAV in warehouse:
@@ -97,13 +94,10 @@ def update_open_breaks(
     warehouse: Warehouse, fund_deliveries: DataFrame, company_deliveries: DataFrame, tolerance: Decimal
 ) -> None:
     """Apply raw deliveries to both NAV tables, then open, revise or withdraw breaks where either changed."""
-    changes = concurrently(
+    changes = side_by_side(
         warehouse.spark,
-        lambda update: update(),
-        [
-            lambda: update_fund_nav(warehouse, fund_deliveries),
-            lambda: update_company_nav(warehouse, fund_deliveries, company_deliveries),
-        ],
+        lambda: update_fund_nav(warehouse, fund_deliveries),
+        lambda: update_company_nav(warehouse, fund_deliveries, company_deliveries),
     )
 
     def breaks(dates: DataFrame | None) -> DataFrame:
@@ -123,7 +117,11 @@ def snapshot_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def incremental_company_nav(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, increments: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    increments: int = 2,
+    first_batch: int | None = None,
 ) -> DataFrame:
     """Keep commitment-based company NAV up to date as valuations, commitments and fund sizes arrive."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -131,7 +129,7 @@ def incremental_company_nav(
         if COMPANY_NAV not in warehouse:
             update_company_nav(warehouse, *snapshot_deliveries(spark, data_dir))
     deltas = [read_table(spark, data_dir, name) for name in ("fund_deltas", "company_deltas")]
-    for deliveries in split_increments(increments, *deltas):
+    for deliveries in split_increments(deltas, increments, first_batch):
         with warehouse.transaction():
             update_company_nav(warehouse, *deliveries)
     return warehouse.read(COMPANY_NAV)

@@ -1,13 +1,13 @@
 """Merging incremental deliveries into the stored transaction facts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundnav.domain import COMPANY_FIGURE, COMPANY_GRAIN, FUND_FIGURE, FUND_GRAIN
 from fundnav.model.staging import stage_companies, stage_funds
-from fundnav.operators.joins import attach
-from fundnav.operators.versions import highest, keep_best, lowest
+from fundnav.operators.versions import flag_best, highest, keep_best, lowest
 from fundnav.plans.increments import ARRIVAL, as_delivery, split_increments
+from fundnav.session import materialize
 from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 
@@ -18,18 +18,16 @@ _INDEX = "transaction_index"
 _LATEST = "is_latest_restatement"
 
 
-def _flag_highest_index(versions: DataFrame, figure: list[str]) -> DataFrame:
-    """Flag the current version. There is one row per index, so a maximum does it and no ranking is needed."""
-    current = versions.groupBy(figure).agg(F.max(_INDEX).alias("current_index"))
-    is_latest = F.col(_INDEX).eqNullSafe(F.col("current_index"))
-    return attach(versions, current, figure).withColumn(_LATEST, is_latest).drop("current_index")
+def start_fact(warehouse: Warehouse, name: str, rows: DataFrame, figure: list[str], tie_break: list[Column]) -> None:
+    """Store the snapshot's best row of each grain, unless the fact already exists.
 
-
-def start_fact(warehouse: Warehouse, name: str, versions: DataFrame, figure: list[str]) -> None:
-    """Store the snapshot's versions, one row per grain, unless the fact already exists."""
+    Flagging comes first, because the shuffle that brings a figure together then serves its grains too.
+    """
     with warehouse.transaction():
         if name not in warehouse:
-            warehouse.replace(name, as_delivery(_flag_highest_index(versions, figure)).withColumn("in_snapshot", F.lit(True)))
+            flagged = flag_best(rows, figure, highest(_INDEX) + tie_break, _LATEST)
+            versions = keep_best(flagged, [*figure, _INDEX], [~F.col(_LATEST), *tie_break])
+            warehouse.replace(name, as_delivery(versions).withColumn("in_snapshot", F.lit(True)))
 
 
 def merge_into_fact(warehouse: Warehouse, name: str, deliveries: DataFrame, figure: list[str]) -> None:
@@ -48,7 +46,7 @@ def merge_into_fact(warehouse: Warehouse, name: str, deliveries: DataFrame, figu
             F.max(F.col("in_snapshot").eqNullSafe(True)).alias("in_snapshot"),
             F.max(_LATEST).alias("was_latest"),
         )
-        merged = _flag_highest_index(versions.select("*", "winner.*"), figure)
+        merged = flag_best(materialize(versions), figure, highest(_INDEX), _LATEST).select("*", "winner.*")
         changed = merged.where(~F.col("was_stored") | (F.col(_LATEST) != F.col("was_latest")))
         warehouse.upsert(name, changed.select(stored.columns), grain)
 
@@ -69,25 +67,33 @@ def _company_versions(rows: DataFrame, *carry: str) -> DataFrame:
 
 
 def merge_fund_transactions(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, increments: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    increments: int = 2,
+    first_batch: int | None = None,
 ) -> DataFrame:
     """Merge the fund deliveries into the stored transaction fact, keeping its restatement flags right."""
     warehouse = Warehouse(spark, warehouse_dir)
     snapshot = _fund_versions(read_table(spark, data_dir, "fund_data"))
-    start_fact(warehouse, FUND_FACT, keep_best(snapshot, FUND_GRAIN, highest("transaction_amount")), FUND_FIGURE)
-    for [deliveries] in split_increments(increments, read_table(spark, data_dir, "fund_deltas")):
+    start_fact(warehouse, FUND_FACT, snapshot, FUND_FIGURE, highest("transaction_amount"))
+    for [deliveries] in split_increments([read_table(spark, data_dir, "fund_deltas")], increments, first_batch):
         merge_into_fact(warehouse, FUND_FACT, _fund_versions(deliveries, *ARRIVAL), FUND_FIGURE)
     return read_fact(warehouse, FUND_FACT)
 
 
 def merge_company_valuations(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, increments: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    increments: int = 2,
+    first_batch: int | None = None,
 ) -> DataFrame:
     """Merge the company deliveries into the stored valuation fact, keeping its restatement flags right."""
     warehouse = Warehouse(spark, warehouse_dir)
     snapshot = _company_versions(read_table(spark, data_dir, "company_data"))
-    ranking = highest("gross_holding_value") + lowest("company_name")
-    start_fact(warehouse, COMPANY_FACT, keep_best(snapshot, COMPANY_GRAIN, ranking), COMPANY_FIGURE)
-    for [deliveries] in split_increments(increments, read_table(spark, data_dir, "company_deltas")):
+    tie_break = highest("gross_holding_value") + lowest("company_name")
+    start_fact(warehouse, COMPANY_FACT, snapshot, COMPANY_FIGURE, tie_break)
+    for [deliveries] in split_increments([read_table(spark, data_dir, "company_deltas")], increments, first_batch):
         merge_into_fact(warehouse, COMPANY_FACT, _company_versions(deliveries, *ARRIVAL), COMPANY_FIGURE)
     return read_fact(warehouse, COMPANY_FACT)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundnav.operators.joins import union_all
 from fundnav.plans.build import build_model, check_model
 from fundnav.plans.layers import MARTS, stored_name
+from fundnav.quality.checks import count_failed
 from fundnav.session import concurrently
 from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
@@ -41,7 +42,7 @@ def publish_extracts(
         with candidate_warehouse(published, extracted_at).transaction() as candidate:
             build_model(candidate, fund_extracts.where(is_extract), company_extracts.where(is_extract))
             results = check_model(candidate, extracted_at.date())
-        return candidate, results.where(F.col("failures") > 0).count()
+        return candidate, count_failed(results)
 
     pending = _extracts_after(published.progress.get(_LAST_JUDGED), fund_extracts, company_extracts)
     for start in range(0, len(pending), parallel_builds):

@@ -26,6 +26,10 @@ CHECK_IDENTITY = ["table_name", "check_name", "column_name"]
 ALL_COLUMNS = "*"
 
 
+class ChecksFailed(Exception):
+    """Data did not pass checks that it had to."""
+
+
 @dataclass(frozen=True, eq=False)
 class Check(ABC):
     table: str
@@ -102,8 +106,12 @@ class RelationshipCheck(Check):
         )
         pair = ["check", "value"]
         orphans = materialize(_evaluate(tables, keys).distinct().join(_evaluate(tables, parents), pair, "anti"))
-        keyed_rows = [_unpivot(tables[table], columns, row=F.struct("*")) for table, columns in keys.items()]
-        return union_all(attach(rows, orphans, pair, "semi").select("check", _as_offender("row")) for rows in keyed_rows)
+
+        def offenders(table: str) -> DataFrame:
+            keyed_rows = _unpivot(tables[table], keys[table], row=F.struct("*"))
+            return attach(keyed_rows, orphans, pair, "semi").select("check", _as_offender("row"))
+
+        return union_all(map(offenders, keys))
 
 
 def _as_offender(row: Column | str) -> Column:
@@ -193,3 +201,8 @@ def count_offenders(offenders: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """The outcome of every check. Since the offenders are only counted, Spark never builds their text."""
     return count_offenders(find_offenders(tables, checks), checks)
+
+
+def count_failed(results: DataFrame) -> int:
+    """The number of rows of a result that have the status ``fail``."""
+    return results.where(F.col("status") == "fail").count()

@@ -41,7 +41,9 @@ def measure_freshness(rows: DataFrame, run_date: date, max_days: int) -> DataFra
     )
 
 
-def source_freshness(spark: SparkSession, data_dir: str, run_date: date = DELIVERY_DATE, max_days: int = 92) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, data_dir: str, run_date: date = DELIVERY_DATE, max_days: int = 92
+) -> DataFrame:
     """Alert when a sender has gone quiet or a quarterly extract was missed."""
     rows = read_stacked(spark, data_dir, "fund_deltas", "company_deltas", "fund_extracts", "company_extracts")
     return measure_freshness(rows.fillna({"source_system": ALL_SENDERS}), run_date, max_days)

@@ -1,7 +1,7 @@
 """What the versions of a figure reveal: ties, lost history and the size of corrections.
 
-The functions take fund and company rows stacked into one table. They use aggregates only, so a figure with
-very many copies or versions is reduced before each shuffle.
+The functions take fund and company rows stacked into one table. They use aggregates and no windows, so a
+figure with very many copies or versions never has to fit in one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from fundnav.domain import COMPANY_FIGURE
 from fundnav.functions.money import ratio
 from fundnav.functions.nulls import known
 from fundnav.operators.joins import attach
+from fundnav.operators.skew import per_key
 from fundnav.sources.tables import read_stacked
 
 _FIGURE = ["source_table", *COMPANY_FIGURE]
@@ -34,37 +35,45 @@ def find_ties(rows: DataFrame) -> DataFrame:
     amounts_differ = ~F.col("min_amount").eqNullSafe(F.col("max_amount"))
     partly_missing = F.col("known_amounts").between(1, F.col("row_count") - 1)
     return (
-        attach(ties, current, _FIGURE)
+        attach(current, ties, _FIGURE)
         .withColumn("is_conflicting", amounts_differ | partly_missing)
         .withColumn("affects_current", F.col(_INDEX).eqNullSafe(F.col("current_index")))
         .drop("known_amounts", "current_index")
     )
 
 
-def find_index_anomalies(rows: DataFrame) -> DataFrame:
-    """The figures with fractional indexes, or with whole numbers missing below their highest index."""
+def summarise_versions(rows: DataFrame) -> DataFrame:
+    """One row per figure about its numbered versions. Of the rows that share an index, the highest amount counts."""
     index = F.col(_INDEX)
     is_whole = index == F.floor(index)
     expected_versions = F.greatest(F.floor(F.max(index)).cast("long"), F.lit(0))
-    versions = rows.where(known(_INDEX)).select(*_FIGURE, _INDEX).distinct()
-    figures = versions.groupBy(_FIGURE).agg(
-        F.max(index).alias("highest_index"),
-        F.count_if(~is_whole).alias("fractional_versions"),
-        (expected_versions - F.count_if(is_whole & (index >= 1))).alias("missing_versions"),
-    )
+
+    def summarise(numbered: DataFrame) -> DataFrame:
+        versions = numbered.groupBy(*_FIGURE, _INDEX).agg(F.max(_AMOUNT).alias(_AMOUNT))
+        return versions.groupBy(_FIGURE).agg(
+            F.count("*").alias("version_count"),
+            F.max(index).alias("highest_index"),
+            F.count_if(~is_whole).alias("fractional_versions"),
+            (expected_versions - F.count_if(is_whole & (index >= 1))).alias("missing_versions"),
+            F.min_by(_AMOUNT, index).alias("first_amount"),
+            F.max_by(_AMOUNT, index).alias("current_amount"),
+        )
+
+    return per_key(rows.where(known(_INDEX)), _FIGURE, summarise)
+
+
+def find_index_anomalies(rows: DataFrame) -> DataFrame:
+    """The figures with fractional indexes, or with whole numbers missing below their highest index."""
+    figures = summarise_versions(rows).select(*_FIGURE, "highest_index", "fractional_versions", "missing_versions")
     return figures.where((F.col("fractional_versions") > 0) | (F.col("missing_versions") > 0))
 
 
 def measure_restatements(rows: DataFrame) -> DataFrame:
     """The first and the current amount of each figure with several versions, and the change between them."""
-    versions = rows.where(known(_INDEX)).groupBy(*_FIGURE, _INDEX).agg(F.max(_AMOUNT).alias(_AMOUNT))
-    figures = versions.groupBy(_FIGURE).agg(
-        F.count("*").alias("version_count"),
-        F.min_by(_AMOUNT, _INDEX).alias("first_amount"),
-        F.max_by(_AMOUNT, _INDEX).alias("current_amount"),
-    )
     return (
-        figures.where(F.col("version_count") > 1)
+        summarise_versions(rows)
+        .select(*_FIGURE, "version_count", "first_amount", "current_amount")
+        .where(F.col("version_count") > 1)
         .withColumn("change_amount", F.col("current_amount") - F.col("first_amount"))
         .withColumn("change_ratio", ratio("change_amount", F.abs("first_amount")))
     )

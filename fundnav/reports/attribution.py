@@ -24,7 +24,7 @@ from fundnav.model.company_nav import gross_totals, scale_by_commitments, with_c
 from fundnav.model.snapshot import Snapshot
 from fundnav.quality.gaps import find_omitted_holdings
 from fundnav.reports.reconciliation import reconcile
-from fundnav.session import concurrently, materialize
+from fundnav.session import materialize, materialize_all
 from fundnav.sources.tables import read_table
 
 CAUSES = ["timing_lag", "valuation_scope", "omitted_holdings", "stale_fund_size", "duplicated_fund", "rounding"]
@@ -44,7 +44,8 @@ def gather_evidence(
     """One row per break, with everything that is known about its fund and date."""
     reconciled = reconcile(fund_nav, scale_by_commitments(holdings, transactions, funds), tolerance)
     breaks = materialize(reconciled.where(F.abs("residual") > tolerance))
-    midway = (F.coalesce("previous_valuation", "next_valuation") + F.coalesce("next_valuation", "previous_valuation")) / 2
+    before, after = "previous_valuation", "next_valuation"
+    midway = (F.coalesce(before, after) + F.coalesce(after, before)) / 2
     omitted = find_omitted_holdings(holdings).groupBy(FUND_DATE).agg(F.round(F.sum(midway)).alias("omitted_value"))
     sizes = funds.groupBy("fund_name").agg(F.max("fund_size").alias("fund_size"), F.count("*").alias("variants"))
     return (
@@ -68,7 +69,8 @@ def _best_fit(target: Column, estimates: list[str]) -> Column:
         parts = [F.col(name) if chosen else F.lit(0).cast(SCALED) for name, chosen in zip(estimates, choice)]
         rest = target - sum(parts)
         named_parts = [part.alias(name) for name, part in zip(estimates, parts)]
-        options.append(F.struct(F.abs(rest).alias("miss"), F.lit(sum(choice)).alias("used"), rest.alias("rest"), *named_parts))
+        ranking = [F.abs(rest).alias("miss"), F.lit(sum(choice)).alias("used")]
+        options.append(F.struct(*ranking, rest.alias("rest"), *named_parts))
     return F.least(*options)
 
 
@@ -119,7 +121,7 @@ def attribute_breaks(evidence: DataFrame, tolerance: Decimal) -> DataFrame:
 def break_cause_attribution(spark: SparkSession, data_dir: str, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Split each reconciliation break among its likely causes."""
     snapshot = Snapshot(spark, data_dir)
-    holdings, fund_nav = concurrently(spark, materialize, [snapshot.holding_values, snapshot.fund_nav])
+    holdings, fund_nav = materialize_all(snapshot.holding_values, snapshot.fund_nav)
     history = fund_versions(read_table(spark, data_dir, "fund_extracts"))
     evidence = gather_evidence(holdings, snapshot.transactions, snapshot.funds, fund_nav, history, tolerance)
     return attribute_breaks(evidence, tolerance)

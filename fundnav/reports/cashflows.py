@@ -24,6 +24,7 @@ from fundnav.model.dimensions import fund_strategies
 from fundnav.model.snapshot import Snapshot
 from fundnav.model.transactions import amount_of, complete_figures, is_type
 from fundnav.operators.timeline import in_order, up_to
+from fundnav.session import spread
 
 
 def _total_of(transaction_type: str) -> Column:
@@ -123,14 +124,15 @@ def solve_fund_returns(transactions: DataFrame, fund_nav: DataFrame, day: date)
         .groupBy("fund_name", F.datediff(F.lit(day), "transaction_date").alias("days"))
         .agg(F.count("*").alias("count"), (-F.sum("transaction_amount")).cast("double").alias("amount"))
         .groupBy("fund_name")
-        .agg(F.sum("count").alias("cashflow_count"), F.sort_array(F.collect_list(F.struct("days", "amount"))).alias("flows"))
+        .agg(
+            F.sum("count").alias("cashflow_count"),
+            F.sort_array(F.collect_list(F.struct("days", "amount"))).alias("flows"),
+        )
     )
     rate = internal_rate_of_return(F.col("flows"), F.col("nav").cast("double"))
-    return (
-        closing_navs(fund_nav, day)
-        .join(flows, "fund_name", "left")
-        .fillna({"cashflow_count": 0})
-        .select("fund_name", "cashflow_count", F.col("nav").alias("closing_nav"), F.round(rate, 10).alias("irr"))
+    funds = closing_navs(fund_nav, day).join(flows, "fund_name", "left").fillna({"cashflow_count": 0})
+    return spread(funds).select(
+        "fund_name", "cashflow_count", F.col("nav").alias("closing_nav"), F.round(rate, 10).alias("irr")
     )
 
 

@@ -3,7 +3,7 @@
 Values are scaled to the investor's share fund by fund and only then added, and never across dates.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundnav.domain import FUND_DATE, UNKNOWN
@@ -17,6 +17,7 @@ from fundnav.model.snapshot import Snapshot
 from fundnav.operators.joins import attach
 from fundnav.operators.subtotals import with_subtotals
 from fundnav.operators.timeline import in_order, up_to
+from fundnav.session import materialize
 
 ROLLUP_LEVELS = {
     "total": [],
@@ -26,6 +27,8 @@ ROLLUP_LEVELS = {
     "sector_region": ["sector", "region"],
 }
 
+_RANKING_BUCKETS = 256
+
 
 def exposure_by_company(company_nav: DataFrame) -> DataFrame:
     """Method 1 NAV per company and date, with the funds behind it and those that could not be scaled."""
@@ -41,13 +44,21 @@ def exposure_by_company(company_nav: DataFrame) -> DataFrame:
 def rank_exposures(exposure: DataFrame, count: int) -> DataFrame:
     """The largest positive exposures at each quarter end, with their share of all positive ones.
 
-    Spark applies the filter on the rank before the shuffle too, so each task sends only its own leaders.
+    A date's companies are ranked in buckets first, and only the leaders of the buckets meet in one task.
+    Each bucket's first row carries its subtotal along, so the exposures are read once.
     """
-    positive = exposure.where(is_quarter_end("report_date") & (F.col("exposure") > 0))
-    totals = positive.groupBy("report_date").agg(F.sum("exposure").alias("total"))
-    rank = F.row_number().over(in_order(["report_date"], F.desc("exposure"), "company_id"))
-    leaders = positive.withColumn("exposure_rank", rank).where(F.col("exposure_rank") <= count)
-    return leaders.join(totals, "report_date").select(
+    largest_first = [F.desc("exposure"), "company_id"]
+    date, bucket = ["report_date"], ["report_date", "bucket"]
+    leaders = (
+        exposure.where(is_quarter_end("report_date") & (F.col("exposure") > 0))
+        .withColumn("bucket", F.pmod(F.xxhash64("company_id"), F.lit(_RANKING_BUCKETS)))
+        .withColumn("bucket_rank", F.row_number().over(in_order(bucket, *largest_first)))
+        .withColumn("subtotal", F.sum("exposure").over(Window.partitionBy(bucket)))
+        .where(F.col("bucket_rank") <= count)
+        .withColumn("exposure_rank", F.row_number().over(in_order(date, *largest_first)))
+        .withColumn("total", F.sum(F.when(F.col("bucket_rank") == 1, F.col("subtotal"))).over(Window.partitionBy(date)))
+    )
+    return leaders.where(F.col("exposure_rank") <= count).select(
         "report_date",
         "exposure_rank",
         "company_id",
@@ -64,17 +75,16 @@ def roll_up_exposure(company_nav: DataFrame, profiles: DataFrame) -> DataFrame:
 
     Funds are summed per company first, so the levels count companies without a distinct count.
     """
-    companies = (
+    values = (
         company_nav.where(is_quarter_end("report_date"))
         .groupBy("report_date", "company_id")
         .agg(F.sum("investor_company_nav").alias("value"))
-        .where(known("company_id", "value"))
-        .join(profiles.where(~F.col("is_plug")).fillna(UNKNOWN), "company_id")
+        .where(known("value"))
     )
+    companies = attach(values, profiles.where(~F.col("is_plug")).fillna(UNKNOWN), ["company_id"])
     measures = [F.sum("value").alias("exposure"), F.count("*").alias("company_count")]
-    groups = with_subtotals(companies, ["report_date"], ROLLUP_LEVELS, measures)
-    total = F.max(F.when(F.col("level") == "total", F.struct("exposure", "company_count")))
-    totals = groups.groupBy("report_date").agg(total["exposure"].alias("total"))
+    groups = materialize(with_subtotals(companies, ["report_date"], ROLLUP_LEVELS, measures))
+    totals = groups.where(F.col("level") == "total").select("report_date", F.col("exposure").alias("total"))
     return attach(groups, totals, ["report_date"]).withColumn("share", ratio("exposure", "total")).drop("total")
 
 
@@ -111,7 +121,7 @@ def top_exposures(spark: SparkSession, data_dir: str, count: int = 10) -> DataFr
 def exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break quarter-end look-through NAV down by sector, region and country, with subtotals."""
     snapshot = Snapshot(spark, data_dir)
-    company_nav = allocate_fund_nav(snapshot.holding_values, snapshot.fund_nav)
+    company_nav = allocate_fund_nav(snapshot.holding_values.where(is_quarter_end("report_date")), snapshot.fund_nav)
     return roll_up_exposure(company_nav, company_profiles(snapshot.staged_companies))
 
 

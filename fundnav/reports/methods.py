@@ -74,10 +74,13 @@ def compare_methods(holdings: DataFrame, terms: DataFrame, tolerance: Decimal =
 
 
 def exceptions_first(comparison: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """Unpaired holdings, then those with a gap, then the rest; each by fund, date and company."""
+    """Unpaired holdings, then those with a gap, then the rest; each by fund, date and company.
+
+    The valuation breaks ties, so that a name shared by very many holdings can be sorted by several tasks.
+    """
     is_unpaired = F.col("comparison").isin(METHOD_1_ONLY, METHOD_2_ONLY)
     urgency = F.when(is_unpaired, 0).when(F.abs(_gap()) > tolerance, 1).otherwise(2)
-    return comparison.orderBy(urgency, *[F.asc_nulls_last(name) for name in (*FUND_DATE, "company_name")])
+    return comparison.orderBy(urgency, *map(F.asc_nulls_last, [*FUND_DATE, "company_name", "company_valuation"]))
 
 
 def summarise_comparison(comparison: DataFrame, totals_date: date) -> DataFrame:

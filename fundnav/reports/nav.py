@@ -99,7 +99,7 @@ def report_company_nav_implied(spark: SparkSession, data_dir: str, display_heade
     """Report company NAV by implied ownership straight from the raw snapshots, by fund, date and company."""
     snapshot = Snapshot(spark, data_dir)
     report = raw_company_nav(snapshot.fund_data, snapshot.company_data)
-    return _for_readers(report, [*FUND_DATE, "company_name"], display_headers)
+    return _for_readers(report, [*FUND_DATE, "company_name", "company_valuation"], display_headers)
 
 
 def month_end_fund_nav(

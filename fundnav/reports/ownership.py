@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from fundnav.domain import COMMITMENT
 from fundnav.functions.money import TOTAL, ratio
-from fundnav.functions.nulls import known
 from fundnav.model.snapshot import Snapshot
-from fundnav.model.transactions import is_type, total_commitments
+from fundnav.model.transactions import complete_figures, total_commitments
 from fundnav.operators.timeline import in_order, up_to
 
 
@@ -31,9 +30,8 @@ def resolve_commitments(staged_funds: DataFrame, transactions: DataFrame) -> Dat
 
 def ownership_periods(staged_funds: DataFrame, transactions: DataFrame) -> DataFrame:
     """One period per current commitment, valid until the next one, with the ownership during it."""
-    commitments = transactions.where(is_type(COMMITMENT)).where(known("fund_name", "transaction_date", "transaction_amount"))
     committed = F.sum("transaction_amount").over(up_to(["fund_name"], "transaction_date"))
-    periods = commitments.select(
+    periods = complete_figures(transactions, COMMITMENT).select(
         "fund_name",
         F.col("transaction_date").alias("valid_from"),
         F.lead("transaction_date").over(in_order(["fund_name"], "transaction_date")).alias("valid_to"),

@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -62,13 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions in a block. Their lineage stays, so lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    return concurrently(tables[0].sparkSession, materialize, tables)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows out to all cores. Spark sizes tasks by bytes, which misjudges rows that are small but costly."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def concurrently(
@@ -78,3 +77,8 @@ def concurrently(
     with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``concurrently`` for actions that differ."""
+    return concurrently(spark, lambda action: action(), actions)

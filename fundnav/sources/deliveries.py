@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fundnav.functions.csv import count_data_lines, parse_value, split_fields, split_lines, unquote
+from fundnav.functions.text import lower_ascii
 from fundnav.operators.joins import attach
 from fundnav.sources.schemas import SCHEMAS
 from fundnav.sources.tables import file_stream
@@ -52,15 +53,20 @@ def verify_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
     Contents are reduced to a line count and a checksum where they are read, before any join.
     """
     measured = files.select(
-        "file_name", "file_id", count_data_lines("content").alias("actual_rows"), F.sha2("content", 256).alias("checksum")
+        "file_name",
+        "file_id",
+        count_data_lines("content").alias("actual_rows"),
+        F.sha2("content", 256).alias("checksum"),
     )
-    entries = manifest.select("file_name", F.col("row_count").alias("declared_rows"), "sha256", F.lit(True).alias("listed"))
-    names = first_deliveries(files).withColumnRenamed("file_id", "first_id").join(entries.distinct(), "file_name", "full")
+    entries = manifest.select(
+        "file_name", F.col("row_count").alias("declared_rows"), "sha256", F.lit(True).alias("listed")
+    ).distinct()
+    names = first_deliveries(files).withColumnRenamed("file_id", "first_id").join(entries, "file_name", "full")
     status = (
         F.when(F.isnull("file_id"), "missing")
         .when(F.isnull("listed"), "unlisted")
         .when(~F.col("declared_rows").eqNullSafe(F.col("actual_rows")), "row_count_mismatch")
-        .when(~F.lower("sha256").eqNullSafe(F.col("checksum")), "checksum_mismatch")
+        .when(~lower_ascii(F.col("sha256")).eqNullSafe(F.col("checksum")), "checksum_mismatch")
         .otherwise("ok")
     )
     delivered, undelivered = attach(measured, names, ["file_name"], "left"), names.where(F.isnull("first_id"))

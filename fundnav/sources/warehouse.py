@@ -14,9 +14,9 @@ committed since its transaction began.
 import json
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +38,14 @@ MAX_PENDING_UPSERTS = 8
 _WRITERS = WeakValueDictionary()
 
 
-@dataclass(frozen=True)
-class _Table:
+class _Table(NamedTuple):
+    """A table's entry in the manifest. The ``upserts`` folders change the rows of ``folders`` by ``key``."""
+
     location: str
     schema: dict
-    folders: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
+    folders: Sequence[str] = ()
+    key: Sequence[str] = ()
+    upserts: Sequence[str] = ()
 
 
 class Warehouse:
@@ -111,8 +112,9 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add ``rows`` to the table, and return just them as stored."""
         table = self._tables.get(name) or _Table(f"{self.root}/{name}", rows.schema.jsonValue())
+        _require_columns(table, rows)
         folder = self._write(table.location, rows, partition_by)
-        self._tables[name] = replace(table, folders=[*table.folders, folder])
+        self._tables[name] = table._replace(folders=[*table.folders, folder])
         return self._scan(table.location, [folder], rows.schema)
 
     def upsert(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
@@ -125,12 +127,24 @@ class Warehouse:
         if name not in self:
             return self.replace(name, rows.where(~F.col(REMOVED)).drop(REMOVED))
         if len(self._tables[name].upserts) >= MAX_PENDING_UPSERTS:
-            self.replace(name, self.read(name))
+            self.compact(name)
         table = self._tables[name]
+        _require_columns(table, rows.drop(REMOVED))
         folder = self._write(table.location, rows.withColumn("_sequence", F.lit(len(table.upserts))))
-        self._tables[name] = replace(table, key=key, upserts=[*table.upserts, folder])
+        self._tables[name] = table._replace(key=key, upserts=[*table.upserts, folder])
         return self._scan(table.location, [folder], StructType.fromJson(table.schema))
 
+    def compact(self, name: str) -> None:
+        """Rewrite the table with its upserts applied, so that readers no longer have to apply them."""
+        self.replace(name, self.read(name))
+
+    def folder(self, name: str) -> str:
+        """The plain Parquet folder that holds a table which was last replaced or compacted, for other tools."""
+        table = self._tables[name]
+        if table.upserts or len(table.folders) > 1:
+            raise ValueError(f"{name} is spread over several folders; compact it first.")
+        return f"{table.location}/{table.folders[0]}"
+
     def adopt(self, other: "Warehouse", name: str) -> None:
         """Serve the current version of another warehouse's table under the same name, without copying it."""
         self._require_transaction()
@@ -144,7 +158,7 @@ class Warehouse:
         self.progress: dict[str, int] = manifest["progress"]
 
     def _manifest(self) -> str:
-        tables = {name: asdict(table) for name, table in self._tables.items()}
+        tables = {name: table._asdict() for name, table in self._tables.items()}
         return json.dumps({"tables": tables, "progress": self.progress}, sort_keys=True)
 
     def _require_transaction(self) -> None:
@@ -167,6 +181,12 @@ class Warehouse:
         return rows if matching is None else attach(rows, matching, matching.columns, "semi")
 
 
+def _require_columns(table: _Table, rows: DataFrame) -> None:
+    stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(table.schema)}
+    if dict(rows.dtypes) != stored:
+        raise ValueError(f"{table.location} has the columns {stored}, not {dict(rows.dtypes)}.")
+
+
 def store_table(rows: DataFrame, name: str, warehouse_dir: str | None) -> DataFrame:
     """Replace a single table, and return it as stored."""
     with Warehouse(rows.sparkSession, warehouse_dir).transaction() as warehouse:

@@ -11,7 +11,7 @@ from fundnav.operators.joins import union_all
 from fundnav.sources.tables import stream_deliveries
 from fundnav.sources.warehouse import Warehouse
 from fundnav.streaming.raw import append_unseen
-from fundnav.streaming.runner import run_stream
+from fundnav.streaming.runner import FILES_PER_BATCH, run_stream
 
 LOAD_COUNTS = "audit/load_counts"
 
@@ -27,7 +27,8 @@ def update_load_counts(warehouse: Warehouse, deliveries: DataFrame, late_after_d
     that a batch adds to them are counted.
     """
     extract_date = utc_date("extracted_at")
-    is_expected = F.when(F.col("source_table") == "fund_deltas", is_type(*FUND_TYPES)).otherwise(is_type(*COMPANY_TYPES))
+    is_fund_row = F.col("source_table") == "fund_deltas"
+    is_expected = F.when(is_fund_row, is_type(*FUND_TYPES)).otherwise(is_type(*COMPANY_TYPES))
     records = deliveries.select(
         "source_table",
         "source_system",
@@ -54,7 +55,7 @@ def stream_load_monitor(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
     late_after_days: int = 92,
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from fundnav.plans.live_nav import FUND_NAV, OPEN_BREAKS, snapshot_deliveries, u
 from fundnav.quality.rows import has_valid_date
 from fundnav.sources.tables import read_table, stream_deliveries, stream_table
 from fundnav.sources.warehouse import Warehouse
-from fundnav.streaming.runner import run_stream
+from fundnav.streaming.runner import FILES_PER_BATCH, run_stream
 
 CURRENT_HOLDINGS = "live/current_holdings"
 
@@ -48,7 +48,7 @@ def stream_current_holdings(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Maintain the newest valuation of every holding from the stream of company deliveries."""
@@ -64,7 +64,7 @@ def stream_fund_nav(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep fund NAV current as transactions and restatements stream in, however far back they reach."""
@@ -79,7 +79,7 @@ def stream_break_alerts(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
     tolerance: Decimal = TOLERANCE,
 ) -> DataFrame:

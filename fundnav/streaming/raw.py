@@ -8,7 +8,7 @@ from fundnav.plans.landing import land_files
 from fundnav.sources.deliveries import read_landing_folder
 from fundnav.sources.tables import stream_table
 from fundnav.sources.warehouse import Warehouse
-from fundnav.streaming.runner import run_stream
+from fundnav.streaming.runner import FILES_PER_BATCH, run_stream
 
 COMPANY_DELIVERIES = "raw/company_deliveries"
 
@@ -39,7 +39,7 @@ def stream_append_raw(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append at-least-once company deliveries to the raw history exactly once."""

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from fundnav.sources.warehouse import Warehouse
 
+# A backlog is worked off in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 1_000
+
 
 def run_stream(
     stream: DataFrame,

@@ -76,7 +76,10 @@ def add_rows(data_dir: str | Path, table: str, rows: list[dict]) -> None:
     typed = [row | {name: Decimal(str(row[name])) for name in decimals if row[name] is not None} for row in rows]
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(typed, schema), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream must never see a half-written file.
+    draft = Path(data_dir, "draft")
+    pq.write_table(pa.Table.from_pylist(typed, schema), draft)
+    draft.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def write_tables(data_dir: Path, **rows: list[dict]) -> str:

@@ -4,11 +4,12 @@ import json
 from collections import Counter
 from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from fundnav.plans import publication
 from fundnav.plans.audits import quarantine_invalid_rows
-from fundnav.plans.build import CHECK_OFFENDERS, data_test_run, warehouse_build
+from fundnav.plans.build import CHECK_OFFENDERS, CHECK_RESULTS, data_test_run, warehouse_build
 from fundnav.plans.layers import MARTS, read_models, stored_name
 from fundnav.plans.publication import candidate_warehouse, gated_publication
 from fundnav.quality import checks
@@ -74,10 +75,13 @@ def test_a_rebuild_replaces_every_table_and_a_test_run_changes_none(spark, small
     for table, rows in built.items():
         assert_matches_sql(rows, table, messy_dir)
 
-    results = data_test_run(spark, "no raw tables are needed", warehouse_dir)
-    assert_matches_sql(results, "data_test_run", messy_dir)
+    with pytest.raises(checks.ChecksFailed):
+        data_test_run(spark, "no raw tables are needed", warehouse_dir, raise_on_failure=True)
     warehouse = Warehouse(spark, warehouse_dir)
-    assert all(set(rows.inputFiles()) == set(built[table].inputFiles()) for table, rows in read_models(warehouse).items())
+    results = warehouse.read(CHECK_RESULTS)
+    assert_matches_sql(results, "data_test_run", messy_dir)
+    for table, rows in read_models(warehouse).items():
+        assert set(rows.inputFiles()) == set(built[table].inputFiles())
     failures = {row[:3]: row[3] for row in values(results, *checks.CHECK_IDENTITY, "failures") if row[3]}
     assert Counter(values(warehouse.read(CHECK_OFFENDERS), *checks.CHECK_IDENTITY)) == failures
 
@@ -111,7 +115,8 @@ def test_readers_keep_the_last_extract_that_passed(spark, tables, warehouse_dir)
     assert run() == first_runs
     published = Warehouse(spark, warehouse_dir)
     assert set(published) == {*map(stored_name, MARTS), publication.PUBLICATION_RUNS}
-    assert values(candidate_warehouse(published, at(3)).read(CHECK_OFFENDERS), "check_name") == ["transaction_date_valid"]
+    offenders = candidate_warehouse(published, at(3)).read(CHECK_OFFENDERS)
+    assert values(offenders, "check_name") == ["transaction_date_valid"]
 
     add_rows(data_dir, "fund_extracts", extract(at(4), *funds, april_call))
     add_rows(data_dir, "company_extracts", extract(at(4), one, two))

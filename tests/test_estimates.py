@@ -23,8 +23,8 @@ def data_dir(request) -> str:
 
 def solve_by_halving(flows: list[tuple[date, Decimal]], closing_nav: Decimal) -> float | None:
     def sign(rate: float) -> int:
-        value = float(closing_nav) - sum(float(paid) * (1 + rate) ** ((CLOSING_DAY - day).days / 365) for day, paid in flows)
-        return (value > 0) - (value < 0)
+        cost = sum(float(paid) * (1 + rate) ** ((CLOSING_DAY - day).days / 365) for day, paid in flows)
+        return (float(closing_nav) > cost) - (float(closing_nav) < cost)
 
     low, high = -0.95, 10.0
     if sign(low) * sign(high) >= 0:
@@ -46,7 +46,8 @@ def test_irr_equals_bisection_in_python(spark, data_dir):
     flows = defaultdict(list)
     for row in sql_result("current_transactions", data_dir).to_pylist():
         day, paid = row["transaction_date"], row["transaction_amount"]
-        if row["transaction_type"] in ("Call", "Distribution") and paid is not None and day and 1990 <= day.year <= 2024:
+        is_cashflow = row["transaction_type"] in ("Call", "Distribution")
+        if is_cashflow and paid is not None and day and 1990 <= day.year <= 2024:
             flows[row["fund_name"]].append((day, paid))
     navs = sorted((row["fund_name"], row["nav"]) for row in sql_result("closing_navs", data_dir).to_pylist())
     expected = [
@@ -59,7 +60,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     groups = defaultdict(list)
     for row in sql_result("stg_company_data", data_dir).to_pylist():
         holding, day = (row["company_id"], row["fund_name"]), row["transaction_date"]
-        if row["transaction_type"] == "Valuation" and row["company_name"] != "Other Assets" and None not in (*holding, day):
+        values_a_company = row["transaction_type"] == "Valuation" and row["company_name"] != "Other Assets"
+        if values_a_company and None not in (*holding, day):
             sector = row["sector"] or "Unknown"
             levels = {"year_sector": (day.year, sector), "year": (day.year, None), "sector": (None, sector)}
             for level, group in {**levels, "total": (None, None)}.items():
@@ -102,14 +104,16 @@ def test_each_planted_cause_is_recognised(spark, tables):
     navs = {"stale_fund_size": 125, "valuation_scope": 93, "rounding": 100.08}
     funds, companies = [], []
     for cause in CAUSES:
-        funds += [fund_row("Commitment", Q1, 100, fund_name=cause), fund_row("Valuation", Q2, navs.get(cause, 100), fund_name=cause)]
-        companies += [company_row(company_id, day, 500, fund_name=cause) for company_id in (2, 3) for day in (Q1, Q2, Q3)]
+        funds.append(fund_row("Commitment", Q1, 100, fund_name=cause))
+        funds.append(fund_row("Valuation", Q2, navs.get(cause, 100), fund_name=cause))
+        companies += [company_row(company, day, 500, fund_name=cause) for company in (2, 3) for day in (Q1, Q2, Q3)]
     funds.append(fund_row("Call", Q2, 11, fund_name="timing_lag"))
     funds.append(fund_row("Commitment", Q3, 0, fund_name="duplicated_fund", country="Peru"))
     companies.remove(company_row(3, Q2, 500, fund_name="omitted_holdings"))
-    earlier_size = extract(at(1, year=2021), fund_row("Commitment", Q1, 100, fund_name="stale_fund_size", fund_size=800))
+    smaller = fund_row("Commitment", Q1, 100, fund_name="stale_fund_size", fund_size=800)
+    data_dir = tables(fund_data=funds, company_data=companies, fund_extracts=extract(at(1, year=2021), smaller))
 
-    rows = break_cause_attribution(spark, tables(fund_data=funds, company_data=companies, fund_extracts=earlier_size)).collect()
+    rows = break_cause_attribution(spark, data_dir).collect()
     assert sorted(row.fund_name for row in rows) == sorted(CAUSES)
     for row in rows:
         assert (row.main_cause, row[row.main_cause]) == (row.fund_name, row.residual)

@@ -43,7 +43,8 @@ def test_pro_rata_rounds_once_half_away_from_zero(spark):
 
 def test_surrogate_keys_tell_lookalikes_apart(spark):
     pairs = [("a-b", "c"), ("a", "b-c"), ("", None), (None, ""), (None, None), ("-", None), ("1:a", ""), ("", "1:a")]
-    keys = values(spark.createDataFrame(pairs * 2, "a string, b string").withColumn("key", surrogate_key("a", "b")), "key")
+    rows = spark.createDataFrame(pairs * 2, "a string, b string")
+    keys = values(rows.withColumn("key", surrogate_key("a", "b")), "key")
     assert None not in keys and len(set(keys)) == len(pairs)
 
 

@@ -38,8 +38,9 @@ def test_a_rerun_loads_only_new_names(spark, tables, warehouse_dir):
     with stopping_after(Warehouse, "append", "raw/fund_data"):
         land_fund_files(spark, data_dir, warehouse_dir)
     for _ in range(2):
-        landed = values(land_fund_files(spark, data_dir, warehouse_dir), "file_name", "line_number", "transaction_amount")
-        assert landed == [("a.csv", 2, 1), ("a.csv", 5, 2), ("c.csv", 2, 5)]
+        landed = land_fund_files(spark, data_dir, warehouse_dir)
+        lineage = values(landed, "file_name", "line_number", "transaction_amount")
+        assert lineage == [("a.csv", 2, 1), ("a.csv", 5, 2), ("c.csv", 2, 5)]
     rejects = rejected_lines(Warehouse(spark, warehouse_dir), "fund_data")
     assert values(rejects, "line_number", "reason", "raw_line") == [(3, "bad_quoting", '"Fund,1000')]
     assert list(Path(warehouse_dir).glob("raw/fund_data/*/extract_date=2022-01-01"))

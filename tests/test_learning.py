@@ -92,7 +92,8 @@ def test_sectors_come_from_training_companies_only(spark, tables):
         company_row(8, new, 1, company_name="Other Assets"),
         company_row(None, new, 1),
     ]
-    found = values(sector_imputation(spark, tables(company_data=rows)), "company_id", "known_sector", "predicted_sector")
+    imputed = sector_imputation(spark, tables(company_data=rows))
+    found = values(imputed, "company_id", "known_sector", "predicted_sector")
     assert found == [(5, "Secret", "Health"), (6, None, "Energy"), (7, None, "Energy")]
 
 
@@ -126,7 +127,8 @@ def test_planted_anomalies_are_labelled_and_their_neighbours_are_not(spark, tabl
     ]
     scored = valuation_anomalies(spark, tables(company_data=rows)).collect()
     assert len(scored) == len(rows) - 1
-    assert sorted((row.company_id, QUARTER_ENDS.index(row.report_date), row.anomaly) for row in scored if row.anomaly) == [
+    labelled = [(row.company_id, QUARTER_ENDS.index(row.report_date), row.anomaly) for row in scored if row.anomaly]
+    assert sorted(labelled) == [
         (2, 3, "unit_slip"),
         (3, 0, "unit_slip"),
         (4, 2, "sign_flip"),

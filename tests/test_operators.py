@@ -11,9 +11,10 @@ import pytest
 from fundnav.operators.graph import group_by_shared, trace_to_roots
 from fundnav.operators.naive_bayes import classify
 from fundnav.operators.sets import best_matches, count_shared_items
+from fundnav.operators.skew import per_key
 from fundnav.operators.timeline import carry_forward, latest_as_of, nearest, total_as_of
 from fundnav.operators.versions import flag_best, highest, keep_best, lowest
-from tests.compare import values
+from tests.compare import assert_same_rows, values
 
 
 def day(number: int) -> date:
@@ -27,7 +28,8 @@ def members(spark, sets: dict[int, set[int]]):
 @pytest.mark.parametrize("hot_rows", [1, 200, 50_000], ids=["all keys hot", "one key hot", "no key hot"])
 def test_exactly_the_best_row_of_each_key_is_flagged(spark, hot_rows):
     rng = random.Random(0)
-    rows = [(rng.choice([None] * 20 + [*range(40)]), rng.choice([None, -1, 2]), rng.choice([None, *"ab"])) for _ in range(900)]
+    choices = [[None] * 20 + [*range(40)], [None, -1, 2], [None, "a", "b"]]
+    rows = [tuple(map(rng.choice, choices)) for _ in range(900)]
     frame = spark.createDataFrame(rows, "key int, version int, name string")
     ranking = highest("version") + lowest("name")
     worst_first = sorted(rows, key=lambda row: (row[1] is None, -(row[1] or 0), row[2] is None, row[2]), reverse=True)
@@ -39,20 +41,32 @@ def test_exactly_the_best_row_of_each_key_is_flagged(spark, hot_rows):
     assert Counter(values(keep_best(frame, ["key"], ranking), *frame.columns)) == best
 
 
+@pytest.mark.parametrize("hot_rows", [1, 200, 50_000], ids=["all keys hot", "one key hot", "no key hot"])
+def test_aggregates_per_key_do_not_depend_on_the_route(spark, hot_rows):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, NULL, id % 40) AS key", "id % 7 AS value")
+
+    def count_values(part):
+        return part.distinct().groupBy("key").count()
+
+    assert_same_rows(per_key(rows, ["key"], count_values, hot_rows), count_values(rows))
+
+
 def test_timeline_lookups_equal_range_joins(spark):
     rng = random.Random(0)
     events = [(key, day(number), number) for key in range(3) for number in sorted(rng.sample(range(60), 9))]
     points = [(key, day(number)) for key in range(4) for number in range(60)]
-    frames = spark.createDataFrame(points, "key int, day date"), spark.createDataFrame(events, "key int, day date, n int")
-    earlier = {point: [n for key, when, n in events if key == point[0] and when <= point[1]] for point in points}
-    close = {point: [(abs((when - point[1]).days), n) for key, when, n in events if key == point[0]] for point in points}
+    point_rows = spark.createDataFrame(points, "key int, day date")
+    event_rows = spark.createDataFrame(events, "key int, day date, n int")
+    offsets = {(key, when): [((then - when).days, n) for k, then, n in events if k == key] for key, when in points}
+    earlier = {point: [n for days, n in offsets[point] if days <= 0] for point in points}
+    close = {point: [(abs(days), n) for days, n in offsets[point] if abs(days) <= 3] for point in points}
 
     def found(operator, *arguments):
-        return values(operator(*frames, ["key"], "day", *arguments), "key", "day", "n")
+        return values(operator(point_rows, event_rows, ["key"], "day", *arguments), "key", "day", "n")
 
     assert found(total_as_of, "n") == [(*point, sum(earlier[point])) for point in points]
     assert found(latest_as_of) == [(*point, max(earlier[point], default=None)) for point in points]
-    assert found(nearest, 3) == [(*point, min(close[point])[1]) for point in points if min(close[point] or [(9,)])[0] <= 3]
+    assert found(nearest, 3) == [(*point, min(close[point])[1]) for point in points if close[point]]
 
 
 def test_carrying_forward_stays_within_bounds_that_are_not_period_ends(spark):
@@ -89,8 +103,9 @@ def test_chains_are_traced_to_their_roots(spark):
 def test_shared_items_are_counted_for_every_pair(spark, tile_size):
     rng = random.Random(0)
     sets = {owner: set(rng.sample(range(60), 5)) | ({100, 101} if owner % 2 else set()) for owner in range(40)}
-    expected = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2) if sets[a] & sets[b]]
-    assert values(count_shared_items(members(spark, sets), tile_size), "owner_a", "owner_b", "shared") == expected
+    pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a]), len(sets[b])) for a, b in combinations(sets, 2)]
+    counted = count_shared_items(members(spark, sets), tile_size)
+    assert values(counted, *counted.columns) == [pair for pair in pairs if pair[2]]
 
 
 def test_best_matches_equal_a_comparison_of_all_pairs(spark):
@@ -105,7 +120,8 @@ def test_best_matches_equal_a_comparison_of_all_pairs(spark):
         similar = [(-len(items & s), match) for match, s in candidates.items() if 2 * len(items & s) >= len(items | s)]
         expected += [(owner, match, -shared) for shared, match in sorted(similar)[:1]]
     assert 50 < len(expected) < 300
-    assert values(best_matches(members(spark, queries), members(spark, candidates)), "owner", "match", "shared") == expected
+    matches = best_matches(members(spark, queries), members(spark, candidates))
+    assert values(matches, "owner", "match", "shared") == expected
 
 
 def test_sparse_naive_bayes_equals_scoring_every_label(spark):
@@ -117,8 +133,8 @@ def test_sparse_naive_bayes_equals_scoring_every_label(spark):
     counts, totals = Counter(row[1:] for row in training), Counter(row[1] for row in training)
 
     def score(label: str, features: list[int]) -> float:
-        lifts = [(counts[feature, label] + priors[label]) / (totals[feature] + 1) / priors[label] for feature in features]
-        return priors[label] * math.prod(lifts)
+        prior = priors[label]
+        return prior * math.prod((counts[f, label] + prior) / (totals[f] + 1) / prior for f in features)
 
     predicted = classify(
         spark.createDataFrame(training, "id int, feature int, label string"),

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from fundnav.model.company_nav import allocate_fund_nav, scale_by_commitments
 from fundnav.model.snapshot import Snapshot
 from fundnav.model.transactions import company_valuation_fact
-from fundnav.reports.exposure import top_exposures
+from fundnav.reports.exposure import rank_exposures
 from fundnav.sources.schemas import SCHEMAS
 from fundnav.sources.tables import table_path
+from tests.compare import values
 from tests.rows import Q1, company_row, fund_row
 
 ROWS = 240_000
@@ -90,5 +91,20 @@ def test_implied_nav_resolves_restatements_once(spark, small_dir, capsys, settin
     assert "ReusedExchange" in plan and plan.count("FileScan") == 2
 
 
-def test_top_exposures_are_cut_before_the_shuffle(spark, small_dir, capsys):
-    assert re.search(r"WindowGroupLimit .* 10, Partial", final_plan(top_exposures(spark, small_dir), capsys))
+def test_leaders_of_crowded_buckets_get_their_share_of_the_whole_date(spark):
+    exposure = spark.range(1, 5001).select(
+        F.lit(Q1).alias("report_date"),
+        F.col("id").alias("company_id"),
+        F.lit("Company").alias("company_name"),
+        F.lit(1).alias("fund_count"),
+        F.least("id", F.lit(4999)).alias("exposure"),
+    )
+    total = sum(range(5001)) - 1
+    expected = [(1, 4999, 4999 / total), (2, 5000, 4999 / total), (3, 4998, 4998 / total)]
+    assert values(rank_exposures(exposure, 3), "exposure_rank", "company_id", "share") == expected
+
+
+def test_holdings_are_never_the_broadcast_side(spark, small_dir, capsys):
+    snapshot = Snapshot(spark, small_dir)
+    plan = final_plan(scale_by_commitments(snapshot.holdings, snapshot.transactions, snapshot.funds), capsys)
+    assert "LeftOuter" in re.search(r"Join .*_lookup_report_date.*", plan)[0]

@@ -50,6 +50,15 @@ def test_writing_needs_a_transaction(spark, warehouse_dir):
         Warehouse(spark, warehouse_dir).replace("layer/a", spark.range(1))
 
 
+def test_rows_with_other_columns_are_refused(spark, warehouse_dir):
+    with Warehouse(spark, warehouse_dir).transaction() as warehouse:
+        warehouse.replace("layer/a", spark.range(1))
+        with pytest.raises(ValueError, match="has the columns"):
+            warehouse.append("layer/a", spark.range(1).toDF("other"))
+        with pytest.raises(ValueError, match="has the columns"):
+            warehouse.upsert("layer/a", spark.range(1).select(F.col("id").cast("string")), ["id"])
+
+
 def test_appends_are_partitioned_and_keep_their_column_order(spark, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
     for start in (0, 2):
@@ -71,8 +80,9 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, warehouse_di
     ]
     warehouse, expected = Warehouse(spark, warehouse_dir), {}
     for step in steps:
+        changes = spark.createDataFrame(step, f"key int, value string, {REMOVED} boolean")
         with warehouse.transaction():
-            warehouse.upsert("live/a", spark.createDataFrame(step, f"key int, value string, {REMOVED} boolean"), ["key"])
+            warehouse.upsert("live/a", changes, ["key"])
         expected |= {key: (value, removed) for key, value, removed in step}
         stored = values(warehouse.read("live/a"), "key", "value")
         assert dict(stored) == {key: value for key, (value, removed) in expected.items() if not removed}

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from fundnav.plans.adhoc import adhoc_sql_over_views
+from fundnav.plans.adhoc import adhoc_sql_over_views, register_in_catalog
 from fundnav.plans.build import warehouse_build
 from fundnav.plans.layers import read_models
 from fundnav.quality.gaps import mistyped_year_candidates
@@ -120,3 +120,9 @@ def test_sql_over_the_stored_model(spark, data_dir, build_report):
         WHERE company_id = 916 AND calendar_quarter_label = '2020-Q4'
     """
     assert values(adhoc_sql_over_views(spark, data_dir, statement, f"{data_dir}/warehouse"), "exposure") == [9_750_000]
+
+
+def test_catalog_views_serve_the_stored_model(spark, data_dir, build_report):
+    register_in_catalog(Warehouse(spark, f"{data_dir}/warehouse"), prefix="example_")
+    assert values(spark.table("example_presentation.fct_fund_nav"), "fund_name", "report_date", "nav") == FUND_NAVS
+    assert spark.table("example_preparation.stg_fund_data").count() == 22
