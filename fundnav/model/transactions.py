@@ -50,7 +50,8 @@ def fund_transaction_fact(staged_funds: DataFrame) -> DataFrame:
     Filter on ``is_latest_restatement`` before summing. ``reported_nav`` is a balance and never adds across
     dates.
     """
-    return flag_best(staged_funds, FUND_FIGURE, fund_precedence(), "is_latest_restatement").select(
+    versions = staged_funds.drop("fund_size", "fund_strategy", "country", "region")
+    return flag_best(versions, FUND_FIGURE, fund_precedence(), "is_latest_restatement").select(
         surrogate_key(*FUND_GRAIN).alias("fund_transaction_key"),
         surrogate_key("fund_name").alias("fund_key"),
         "fund_name",
@@ -71,9 +72,12 @@ def company_valuation_fact(staged_companies: DataFrame) -> DataFrame:
     """Every version of every company valuation, the current one flagged.
 
     Values are gross: the whole stake of the holding fund. They must be scaled to the investor's share
-    before they are added across funds.
+    before they are added across funds. The rows of a fund's report stay together, so that totals per fund
+    and date need almost no shuffle.
     """
-    return flag_best(staged_companies, COMPANY_FIGURE, company_precedence(), "is_latest_restatement").select(
+    versions = staged_companies.drop("sector", "country", "region")
+    report = ["fund_name", "transaction_date"]
+    return flag_best(versions, COMPANY_FIGURE, company_precedence(), "is_latest_restatement", report).select(
         surrogate_key(*COMPANY_GRAIN).alias("company_transaction_key"),
         surrogate_key("fund_name").alias("fund_key"),
         surrogate_key("company_id").alias("company_key"),

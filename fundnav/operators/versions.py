@@ -35,17 +35,24 @@ def keep_best(rows: DataFrame, keys: list[str], ranking: list[Column]) -> DataFr
 
 
 def flag_best(
-    rows: DataFrame, keys: list[str], ranking: list[Column], flag: str, hot_rows: int = HOT_ROWS
+    rows: DataFrame,
+    keys: list[str],
+    ranking: list[Column],
+    flag: str,
+    cluster_by: list[str] | None = None,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """All rows, with ``flag`` true on exactly one per key, even among identical rows.
 
-    Ordinary keys take one window. A hot key would fill one task there, so it takes another route.
+    Ordinary keys take one window. A hot key would fill one task there, so it takes another route. The
+    window's shuffle can go by ``cluster_by``, a part of the keys, to keep together what later steps combine.
     """
+    cluster = cluster_by or keys
     is_first = F.row_number().over(Window.partitionBy(keys).orderBy(ranking)) == 1
     return route_by_heat(
         rows,
-        keys,
-        ordinary=lambda ordinary: ordinary.withColumn(flag, is_first),
+        cluster,
+        ordinary=lambda ordinary: ordinary.repartition(*cluster).withColumn(flag, is_first),
         hot=lambda hot: _flag_by_row_id(hot, keys, ranking, flag),
         hot_rows=hot_rows,
     )

@@ -18,7 +18,7 @@ from fundnav.operators.joins import union_all
 from fundnav.plans.layers import MODEL_TABLES, layer_of, read_models, store_models, stored_name
 from fundnav.quality.checks import ChecksFailed, count_failed, count_offenders, find_offenders, pass_or_fail, run_checks
 from fundnav.quality.suite import all_checks
-from fundnav.session import scratch_dir
+from fundnav.session import scratch_dir, side_by_side
 from fundnav.sources.files import Folder
 from fundnav.sources.warehouse import Warehouse
 
@@ -26,33 +26,50 @@ BUILD_REPORT = "audit/build_report"
 CHECK_RESULTS = "audit/check_results"
 CHECK_OFFENDERS = "audit/check_offenders"
 
+_IS_CURRENT = "is_latest_restatement"
+
+
+def _build_fund_tables(warehouse: Warehouse, fund_data: DataFrame) -> None:
+    [staged] = store_models(warehouse, stg_fund_data=stage_funds(fund_data))
+    versions, _ = store_models(
+        warehouse, fct_fund_transaction=fund_transaction_fact(staged), dim_fund=fund_dimension(staged)
+    )
+    store_models(warehouse, fct_fund_nav=fund_nav_fact(roll_forward(versions.where(_IS_CURRENT))))
+
+
+def _build_company_tables(warehouse: Warehouse, company_data: DataFrame) -> None:
+    [staged] = store_models(warehouse, stg_company_data=stage_companies(company_data))
+    store_models(
+        warehouse, fct_company_valuations=company_valuation_fact(staged), dim_company=company_dimension(staged)
+    )
+
+
+def _build_combined_tables(warehouse: Warehouse) -> None:
+    def stored(table: str) -> DataFrame:
+        return warehouse.read(stored_name(table))
+
+    transactions = stored("fct_fund_transaction").where(_IS_CURRENT)
+    valuations = stored("fct_company_valuations").where(_IS_CURRENT)
+    holdings = holding_versions(valuations, "company_name", amount="gross_holding_value")
+    store_models(
+        warehouse,
+        fct_company_nav=company_nav_fact(scale_by_commitments(holdings, transactions, stored("dim_fund"))),
+        fct_company_nav_implied=implied_nav_fact(allocate_fund_nav(holdings, stored("fct_fund_nav"))),
+        dim_date=date_dimension(stored("stg_fund_data"), stored("stg_company_data")),
+    )
+
 
 def build_model(warehouse: Warehouse, fund_data: DataFrame, company_data: DataFrame) -> None:
     """Replace all ten tables. Each is built from the stored tables before it, so nothing is computed twice.
 
     The NAV facts filter on the stored restatement flags instead of ranking the versions again.
     """
-    staged_funds, staged_companies = store_models(
-        warehouse, stg_fund_data=stage_funds(fund_data), stg_company_data=stage_companies(company_data)
-    )
-    fund_versions, company_versions, funds, _, _ = store_models(
-        warehouse,
-        fct_fund_transaction=fund_transaction_fact(staged_funds),
-        fct_company_valuations=company_valuation_fact(staged_companies),
-        dim_fund=fund_dimension(staged_funds),
-        dim_company=company_dimension(staged_companies),
-        dim_date=date_dimension(staged_funds, staged_companies),
-    )
-    transactions = fund_versions.where("is_latest_restatement")
-    holdings = holding_versions(
-        company_versions.where("is_latest_restatement"), "company_name", amount="gross_holding_value"
-    )
-    fund_nav, _ = store_models(
-        warehouse,
-        fct_fund_nav=fund_nav_fact(roll_forward(transactions)),
-        fct_company_nav=company_nav_fact(scale_by_commitments(holdings, transactions, funds)),
+    side_by_side(
+        warehouse.spark,
+        lambda: _build_fund_tables(warehouse, fund_data),
+        lambda: _build_company_tables(warehouse, company_data),
     )
-    store_models(warehouse, fct_company_nav_implied=implied_nav_fact(allocate_fund_nav(holdings, fund_nav)))
+    _build_combined_tables(warehouse)
 
 
 def check_model(warehouse: Warehouse, run_date: date | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 
 SOURCE_TABLES = ["fund_data", "company_data"]
-FILE_VERDICTS = "audit/file_verdicts"
+FILE_STATUSES = "audit/file_statuses"
 
 
 def land_files(warehouse: Warehouse, files: DataFrame, source_table: str, eligible: DataFrame | None = None) -> None:
@@ -90,15 +90,15 @@ def files_to_company_nav(
 ) -> DataFrame:
     """Run the whole chain from delivered files to implied company NAV: verify, land, stage and build.
 
-    A file that fails verification is held back, with its reason in ``audit/file_verdicts``, so that a sound
+    A file that fails verification is held back, with its reason in ``audit/file_statuses``, so that a sound
     redelivery can take its place. Landing is committed before the build, and a run that stops in between
     does not load anything twice.
     """
     files = _deliveries(spark, data_dir, landing_dir)
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.transaction():
-        verdicts = warehouse.replace(FILE_VERDICTS, verify_manifest(spark, data_dir, landing_dir))
-        sound = verdicts.where(F.col("status") == "ok")
+        statuses = warehouse.replace(FILE_STATUSES, verify_manifest(spark, data_dir, landing_dir))
+        sound = statuses.where(F.col("status") == "ok")
         concurrently(spark, lambda table: land_files(warehouse, files, table, sound), SOURCE_TABLES)
     with warehouse.transaction():
         staged_funds, staged_companies = store_models(

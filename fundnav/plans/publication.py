@@ -16,7 +16,7 @@ from fundnav.sources.warehouse import Warehouse
 PUBLICATION_RUNS = "audit/publication_runs"
 
 # Positions in the warehouse's progress, as microseconds since the epoch.
-_LAST_JUDGED = "last_judged_extract"
+_LAST_TESTED = "last_tested_extract"
 _SERVING = "serving_extract"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -30,7 +30,7 @@ def candidate_warehouse(published: Warehouse, extracted_at: datetime) -> Warehou
 def publish_extracts(
     published: Warehouse, fund_extracts: DataFrame, company_extracts: DataFrame, parallel_builds: int
 ) -> None:
-    """Build and test each extract newer than the last one judged, and publish those that pass, oldest first.
+    """Build and test each extract newer than the last one tested, and publish those that pass, oldest first.
 
     Candidates do not depend on each other, so a backlog is built ``parallel_builds`` at a time. Publishing
     points all eight marts at the candidate's files in one commit, which also records the outcome.
@@ -44,7 +44,7 @@ def publish_extracts(
             results = check_model(candidate, extracted_at.date())
         return candidate, count_failed(results)
 
-    pending = _extracts_after(published.progress.get(_LAST_JUDGED), fund_extracts, company_extracts)
+    pending = _extracts_after(published.progress.get(_LAST_TESTED), fund_extracts, company_extracts)
     for start in range(0, len(pending), parallel_builds):
         wave = pending[start : start + parallel_builds]
         for micros, (candidate, failures) in zip(wave, concurrently(published.spark, build_and_check, wave)):
@@ -53,7 +53,7 @@ def publish_extracts(
                     for table in MARTS:
                         published.adopt(candidate, stored_name(table))
                     published.progress[_SERVING] = micros
-                published.progress[_LAST_JUDGED] = micros
+                published.progress[_LAST_TESTED] = micros
                 published.append(PUBLICATION_RUNS, _outcome(published, micros, failures))
 
 

@@ -104,7 +104,7 @@ def nav_fact_checks() -> list[Check]:
 
 
 def all_checks(run_date: date | None = None) -> list[Check]:
-    """The whole suite. Dates are judged as of ``run_date``, by default today."""
+    """The whole suite. Dates are checked as of ``run_date``, by default today."""
     return staging_checks(run_date) + dimension_checks() + transaction_fact_checks() + nav_fact_checks()
 
 

@@ -66,8 +66,10 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows out to all cores. Spark sizes tasks by bytes, which misjudges rows that are small but costly."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    """Deal the rows out to all cores. Spark sizes tasks by bytes, so it would pack small, costly rows into few."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks)
 
 
 def concurrently(

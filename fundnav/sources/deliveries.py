@@ -83,7 +83,7 @@ def verify_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
 def parse_files(files: DataFrame, source_table: str) -> DataFrame:
     """Each non-empty line after the header of the table's files, typed against its declared schema.
 
-    ``reason`` is null for an accepted line. Lines are judged one by one, so a bad line cannot affect its
+    ``reason`` is null for an accepted line. Lines are parsed one by one, so a bad line cannot affect its
     neighbours, and they are spread over all tasks first, so a very long file does not hold up one task.
     """
     schema = SCHEMAS[source_table]

@@ -11,9 +11,14 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
         self._new_path = self._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
+        self._path = self._new_path(str(path))
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full path, which means the same from any working directory."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         if not self._fs.exists(self._path):
             return []

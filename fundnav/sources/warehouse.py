@@ -21,7 +21,7 @@ from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from fundnav.operators.joins import attach
 from fundnav.operators.versions import highest, keep_best
@@ -34,6 +34,9 @@ REMOVED = "_removed"
 # Upserts are folded into the table's main folder when this many have piled up.
 MAX_PENDING_UPSERTS = 8
 
+_SEQUENCE = "_sequence"
+_UPSERT_FIELDS = [StructField(REMOVED, BooleanType()), StructField(_SEQUENCE, IntegerType())]
+
 # One lock per root, so that the threads of an application take turns at writing.
 _WRITERS = WeakValueDictionary()
 
@@ -43,6 +46,7 @@ class _Table(NamedTuple):
 
     location: str
     schema: dict
+    partition_by: str | None
     folders: Sequence[str] = ()
     key: Sequence[str] = ()
     upserts: Sequence[str] = ()
@@ -57,7 +61,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_dir(spark)
+        self.root = Folder(spark, root or scratch_dir(spark)).uri
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._writer = _WRITERS.setdefault(self.root, threading.RLock())
         self._in_transaction = False
@@ -89,19 +93,18 @@ class Warehouse:
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those that equal a row of ``matching`` in all of its columns."""
         table = self._tables[name]
-        rows = self._scan(table.location, table.folders, StructType.fromJson(table.schema), matching)
+        rows = self._scan(table, table.folders, matching)
         if not table.upserts:
             return rows
-        schema = StructType.fromJson(table.schema).add(REMOVED, "boolean").add("_sequence", "integer")
-        changes = self._scan(table.location, table.upserts, schema, matching)
-        latest = keep_best(changes, table.key, highest("_sequence")) if len(table.upserts) > 1 else changes
+        changes = self._scan(table, table.upserts, matching, _UPSERT_FIELDS)
+        latest = keep_best(changes, table.key, highest(_SEQUENCE)) if len(table.upserts) > 1 else changes
         untouched = attach(rows, changes.select(table.key), table.key, "anti")
         return untouched.unionByName(latest.where(~F.col(REMOVED)).select(rows.columns))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        location = f"{self.root}/{name}"
-        self._tables[name] = _Table(location, rows.schema.jsonValue(), [self._write(location, rows)])
+        table = _Table(f"{self.root}/{name}", rows.schema.jsonValue(), partition_by)
+        self._tables[name] = table._replace(folders=[self._write(table, rows)])
         return self.read(name)
 
     def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -110,12 +113,14 @@ class Warehouse:
         return dict(zip(tables, stored))
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table, and return just them as stored."""
-        table = self._tables.get(name) or _Table(f"{self.root}/{name}", rows.schema.jsonValue())
+        """Add ``rows`` to the table, and return just them as stored. ``partition_by`` applies to a new table."""
+        if name not in self:
+            return self.replace(name, rows, partition_by)
+        table = self._tables[name]
         _require_columns(table, rows)
-        folder = self._write(table.location, rows, partition_by)
+        folder = self._write(table, rows)
         self._tables[name] = table._replace(folders=[*table.folders, folder])
-        return self._scan(table.location, [folder], rows.schema)
+        return self._scan(table, [folder])
 
     def upsert(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Insert, replace or remove one row per key, and return the changes as stored.
@@ -130,13 +135,13 @@ class Warehouse:
             self.compact(name)
         table = self._tables[name]
         _require_columns(table, rows.drop(REMOVED))
-        folder = self._write(table.location, rows.withColumn("_sequence", F.lit(len(table.upserts))))
+        folder = self._write(table, rows.withColumn(_SEQUENCE, F.lit(len(table.upserts))))
         self._tables[name] = table._replace(key=key, upserts=[*table.upserts, folder])
-        return self._scan(table.location, [folder], StructType.fromJson(table.schema))
+        return self._scan(table, [folder])
 
     def compact(self, name: str) -> None:
-        """Rewrite the table with its upserts applied, so that readers no longer have to apply them."""
-        self.replace(name, self.read(name))
+        """Rewrite the table into one folder, so that readers have no upserts to apply and fewer files to list."""
+        self.replace(name, self.read(name), self._tables[name].partition_by)
 
     def folder(self, name: str) -> str:
         """The plain Parquet folder that holds a table which was last replaced or compacted, for other tools."""
@@ -165,19 +170,25 @@ class Warehouse:
         if not self._in_transaction:
             raise RuntimeError("Tables can only be changed inside a transaction.")
 
-    def _write(self, location: str, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, table: _Table, rows: DataFrame) -> str:
         self._require_transaction()
         folder = f"write={uuid.uuid4()}"
-        # Rebalancing gives each partition few files, yet still splits an oversized one among tasks.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.parquet(f"{location}/{folder}")
+        if table.partition_by:
+            # Rebalancing gives each partition few files, yet still splits an oversized one among tasks.
+            rows = rows.hint("rebalance", table.partition_by)
+        rows.write.parquet(f"{table.location}/{folder}", partitionBy=table.partition_by)
         return folder
 
     def _scan(
-        self, location: str, folders: list[str], schema: StructType, matching: DataFrame | None = None
+        self,
+        table: _Table,
+        folders: Sequence[str],
+        matching: DataFrame | None = None,
+        extra_fields: Sequence[StructField] = (),
     ) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", location)
-        rows = reader.parquet(*[f"{location}/{folder}" for folder in folders]).select(schema.names)
+        schema = StructType([*StructType.fromJson(table.schema), *extra_fields])
+        reader = self.spark.read.schema(schema).option("basePath", table.location)
+        rows = reader.parquet(*[f"{table.location}/{folder}" for folder in folders]).select(schema.names)
         return rows if matching is None else attach(rows, matching, matching.columns, "semi")
 
 

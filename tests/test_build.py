@@ -60,7 +60,7 @@ def test_each_kind_of_check_reports_its_offenders(spark):
     ]
 
 
-def test_dates_are_judged_as_of_today_by_default(spark, tables):
+def test_dates_are_checked_as_of_today_by_default(spark, tables):
     today = spark.range(1).select(F.current_date()).first()[0]
     days = [None, date(1989, 12, 31), date(1990, 1, 1), today + timedelta(1), today + timedelta(3)]
     data_dir = tables(fund_data=[fund_row("Call", day, 1) for day in days])

@@ -5,7 +5,7 @@ from pathlib import Path
 
 from fundnav.crosscheck import crosscheck_sql
 from fundnav.plans.archive import archive_extracts
-from fundnav.plans.landing import FILE_VERDICTS, files_to_company_nav, land_fund_files, landed_rows, rejected_lines
+from fundnav.plans.landing import FILE_STATUSES, files_to_company_nav, land_fund_files, landed_rows, rejected_lines
 from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 from fundnav.streaming.raw import land_company_files
@@ -80,8 +80,8 @@ def test_a_sound_redelivery_replaces_a_damaged_file(spark, tables, warehouse_dir
     cut_short = company_file(2, "companies.csv", company_row(2, Q1, 100))
     data_dir = tables(landing_files=[funds, cut_short], landing_manifest=[*map(manifest_entry, [funds, companies])])
     assert files_to_company_nav(spark, data_dir, warehouse_dir).isEmpty()
-    verdicts = Warehouse(spark, warehouse_dir).read(FILE_VERDICTS)
-    assert values(verdicts, "file_id", "status") == [(1, "ok"), (2, "row_count_mismatch")]
+    statuses = Warehouse(spark, warehouse_dir).read(FILE_STATUSES)
+    assert values(statuses, "file_id", "status") == [(1, "ok"), (2, "row_count_mismatch")]
 
     add_rows(data_dir, "landing_files", [companies])
     with stopping_after(Warehouse, "replace", "presentation/fct_fund_nav"):

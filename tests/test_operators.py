@@ -35,7 +35,7 @@ def test_exactly_the_best_row_of_each_key_is_flagged(spark, hot_rows):
     worst_first = sorted(rows, key=lambda row: (row[1] is None, -(row[1] or 0), row[2] is None, row[2]), reverse=True)
     best = Counter({row[0]: row for row in worst_first}.values())
 
-    flagged = values(flag_best(frame, ["key"], ranking, "is_best", hot_rows), *frame.columns, "is_best")
+    flagged = values(flag_best(frame, ["key"], ranking, "is_best", hot_rows=hot_rows), *frame.columns, "is_best")
     assert Counter(row[:3] for row in flagged) == Counter(rows)
     assert Counter(row[:3] for row in flagged if row[3]) == best
     assert Counter(values(keep_best(frame, ["key"], ranking), *frame.columns)) == best

@@ -1,6 +1,5 @@
 """Storage: what readers see before, during and after a change."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -66,7 +65,11 @@ def test_appends_are_partitioned_and_keep_their_column_order(spark, warehouse_di
             rows = spark.range(start, start + 2).select((F.col("id") % 2).alias("parity"), "id")
             assert values(warehouse.append("raw/a", rows, partition_by="parity"), "id") == [start, start + 1]
     assert sorted(map(tuple, warehouse.read("raw/a").collect())) == [(0, 0), (0, 2), (1, 1), (1, 3)]
-    assert len(list(Path(warehouse_dir).glob("raw/a/*/parity=1"))) == 2
+    with pytest.raises(ValueError, match="compact"):
+        warehouse.folder("raw/a")
+    with warehouse.transaction():
+        warehouse.compact("raw/a")
+    assert values(spark.read.parquet(warehouse.folder("raw/a") + "/parity=1"), "id") == [1, 3]
 
 
 def test_upserts_behave_like_a_dictionary_across_compactions(spark, warehouse_dir, monkeypatch):
