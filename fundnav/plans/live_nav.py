@@ -57,6 +57,27 @@ def _merge_valuations(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return merge_best(warehouse, _VALUATIONS, valuations, HOLDING_DATE, ranking)
 
 
+def _merge_holdings_and_terms(
+    warehouse: Warehouse, fund_deliveries: DataFrame, company_deliveries: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Keep the inputs of company NAV. Returns the changed valuations, and the funds whose terms changed.
+
+    The valuations of a fund that is still unknown wait in their table until it appears.
+    """
+    staged_funds = stage_funds(fund_deliveries, ARRIVAL)
+    revalued, *new_terms = side_by_side(
+        warehouse.spark,
+        lambda: _merge_valuations(warehouse, stage_companies(company_deliveries, ARRIVAL)),
+        lambda: _merge_fund_figures(warehouse, _COMMITMENTS, staged_funds, [COMMITMENT]),
+        lambda: _merge_fund_sizes(warehouse, staged_funds),
+    )
+    return revalued, union_all(rows.select("fund_name") for rows in new_terms).distinct()
+
+
+def _scaled(warehouse: Warehouse, holdings: DataFrame) -> DataFrame:
+    return scale_by_commitments(holdings, warehouse.read(_COMMITMENTS), warehouse.read(_FUND_SIZES))
+
+
 def update_fund_nav(warehouse: Warehouse, fund_deliveries: DataFrame) -> DataFrame:
     """Apply raw fund deliveries to ``live/fund_nav``, and return the rows added, revised or removed."""
     changed = _merge_fund_figures(warehouse, _NAV_FIGURES, stage_funds(fund_deliveries, ARRIVAL), NAV_TYPES)
@@ -68,47 +89,40 @@ def update_fund_nav(warehouse: Warehouse, fund_deliveries: DataFrame) -> DataFra
     return revise(warehouse, FUND_NAV, fresh, FUND_DATE, scope=funds)
 
 
-def update_company_nav(warehouse: Warehouse, fund_deliveries: DataFrame, company_deliveries: DataFrame) -> DataFrame:
-    """Apply raw deliveries to ``live/company_nav``, and return the rows that were scaled anew.
+def update_company_nav(warehouse: Warehouse, fund_deliveries: DataFrame, company_deliveries: DataFrame) -> None:
+    """Apply raw deliveries to ``live/company_nav``.
 
-    These are the changed valuations, and all valuations of funds whose size or commitments changed. The
-    valuations of a fund that is still unknown wait in their table until it appears.
+    The changed valuations are scaled anew, and so are all those of funds whose size or commitments changed.
     """
-    staged_funds = stage_funds(fund_deliveries, ARRIVAL)
-    recommitted, resized, revalued = side_by_side(
-        warehouse.spark,
-        lambda: _merge_fund_figures(warehouse, _COMMITMENTS, staged_funds, [COMMITMENT]),
-        lambda: _merge_fund_sizes(warehouse, staged_funds),
-        lambda: _merge_valuations(warehouse, stage_companies(company_deliveries, ARRIVAL)),
-    )
-    holdings = revalued
+    holdings, funds = _merge_holdings_and_terms(warehouse, fund_deliveries, company_deliveries)
     if COMPANY_NAV in warehouse:
-        funds = materialize(union_all(rows.select("fund_name") for rows in (recommitted, resized)).distinct())
-        holdings = attach(revalued, funds, ["fund_name"], "anti").unionByName(warehouse.read(_VALUATIONS, funds))
-    scaled = scale_by_commitments(holdings, warehouse.read(_COMMITMENTS), warehouse.read(_FUND_SIZES))
+        of_other_funds = attach(holdings, funds, ["fund_name"], "anti")
+        holdings = materialize(warehouse.read(_VALUATIONS, matching=funds).unionByName(of_other_funds))
     measures = ["company_valuation", "fund_size", "cumulative_commitment_amount", "investor_company_nav"]
-    return warehouse.upsert(COMPANY_NAV, scaled.select(*HOLDING_DATE, *measures), HOLDING_DATE)
+    warehouse.upsert(COMPANY_NAV, _scaled(warehouse, holdings).select(*HOLDING_DATE, *measures), HOLDING_DATE)
 
 
 def update_open_breaks(
     warehouse: Warehouse, fund_deliveries: DataFrame, company_deliveries: DataFrame, tolerance: Decimal
 ) -> None:
-    """Apply raw deliveries to both NAV tables, then open, revise or withdraw breaks where either changed."""
-    changes = side_by_side(
+    """Apply raw deliveries, then open, revise or withdraw the breaks of the dates on which either side moved."""
+    changed_navs, (revalued, funds) = side_by_side(
         warehouse.spark,
         lambda: update_fund_nav(warehouse, fund_deliveries),
-        lambda: update_company_nav(warehouse, fund_deliveries, company_deliveries),
+        lambda: _merge_holdings_and_terms(warehouse, fund_deliveries, company_deliveries),
     )
 
-    def breaks(dates: DataFrame | None) -> DataFrame:
-        reconciled = reconcile(warehouse.read(FUND_NAV, dates), warehouse.read(COMPANY_NAV, dates), tolerance)
+    def breaks(fund_nav: DataFrame, holdings: DataFrame) -> DataFrame:
+        reconciled = reconcile(fund_nav, _scaled(warehouse, holdings), tolerance)
         return reconciled.where(F.abs("residual") > tolerance).drop("company_rows", "status")
 
     if OPEN_BREAKS not in warehouse:
-        warehouse.replace(OPEN_BREAKS, breaks(None))
-    else:
-        dates = materialize(union_all(rows.select(FUND_DATE) for rows in changes).distinct())
-        revise(warehouse, OPEN_BREAKS, breaks(dates), FUND_DATE, scope=dates)
+        warehouse.replace(OPEN_BREAKS, breaks(warehouse.read(FUND_NAV), warehouse.read(_VALUATIONS)))
+        return
+    moved = [changed_navs, revalued, warehouse.read(FUND_NAV, matching=funds)]
+    dates = materialize(union_all(rows.select(FUND_DATE) for rows in moved).distinct())
+    holdings = materialize(warehouse.read(_VALUATIONS, matching=dates).select(*FUND_DATE, "company_valuation"))
+    revise(warehouse, OPEN_BREAKS, breaks(warehouse.read(FUND_NAV, matching=dates), holdings), FUND_DATE, scope=dates)
 
 
 def snapshot_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -86,7 +86,7 @@ def stream_break_alerts(
     """Keep the open reconciliation breaks current from the fund and company streams together.
 
     Either side of a date may arrive first, by any margin, and a repaired break is withdrawn. The job keeps
-    both live NAV tables itself, so no other job may update them in the same warehouse.
+    the live figures of both sides itself, so no other job may update them in the same warehouse.
     """
     with Warehouse(spark, warehouse_dir).transaction() as warehouse:
         if OPEN_BREAKS not in warehouse:
