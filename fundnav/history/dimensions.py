@@ -14,6 +14,7 @@ from fundnav.model.staging import stage_companies, stage_funds
 from fundnav.operators.joins import attach
 from fundnav.operators.scd import next_versions, observations
 from fundnav.operators.timeline import latest_as_of
+from fundnav.sources.extracts import extract_times, only_extracts
 from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 
@@ -22,29 +23,25 @@ COMPANY_HISTORY = "history/companies"
 
 
 def merge_extracts(warehouse: Warehouse, name: str, staged: DataFrame, key: str, attributes: list[str]) -> None:
-    """Merge staged extracts into a stored history, in one commit. Applying one twice changes nothing.
+    """Merge staged extracts into a stored history. Applying one twice changes nothing.
 
     An extract in which an entity is absent, or contradicts itself, says nothing about it and closes nothing.
     """
-    with warehouse.transaction():
-        open_rows = warehouse.read(name).where("is_current") if name in warehouse else None
-        changes = next_versions(observations(staged, key, attributes, "extracted_at"), open_rows, key, attributes)
-        warehouse.upsert(name, changes, [key, "version"])
+    open_rows = warehouse.read(name).where("is_current") if name in warehouse else None
+    changes = next_versions(observations(staged, key, attributes, "extracted_at"), open_rows, key, attributes)
+    warehouse.upsert(name, changes, [key, "version"])
 
 
 def keep_history(warehouse: Warehouse, name: str, staged: DataFrame, key: str, attributes: list[str]) -> DataFrame:
     """Catch the history up with the earlier extracts that it lacks, merge in the newest, and return it."""
     position = f"merged_through:{name}"
-    if position in warehouse.progress:
-        staged = staged.where(F.col("extracted_at") > F.timestamp_micros(F.lit(warehouse.progress[position])))
-    newest = staged.agg(F.unix_micros(F.max("extracted_at"))).first()[0]
-    is_newest = F.col("extracted_at") == F.timestamp_micros(F.lit(newest).cast("long"))
-    if newest is not None or name not in warehouse:
-        merge_extracts(warehouse, name, staged.where(~is_newest), key, attributes)
-    if newest is not None:
-        merge_extracts(warehouse, name, staged.where(is_newest), key, attributes)
+    pending = extract_times(staged, after=warehouse.progress.get(position))
+    for times in (pending[:-1], pending[-1:]):
         with warehouse.transaction():
-            warehouse.progress[position] = newest
+            if times or name not in warehouse:
+                merge_extracts(warehouse, name, only_extracts(staged, times), key, attributes)
+            if times:
+                warehouse.progress[position] = times[-1]
     return warehouse.read(name)
 
 

@@ -1,4 +1,4 @@
-"""Fund NAV as it was reported at the time, and how today's figures differ from it."""
+"""NAV as it was reported at the time, and how today's figures differ from it."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -11,11 +11,14 @@ from fundnav.domain import FUND_DATE
 from fundnav.functions.dates import utc_date
 from fundnav.functions.money import GRAND_TOTAL
 from fundnav.functions.nulls import known
+from fundnav.model.dimensions import fund_variants
 from fundnav.model.fund_nav import roll_forward
-from fundnav.model.staging import stage_funds
-from fundnav.model.transactions import current_transactions
+from fundnav.model.staging import stage_companies, stage_funds
+from fundnav.model.transactions import current_holdings, current_transactions
 from fundnav.operators.joins import attach
+from fundnav.reports.methods import compare_methods, terms_of_both_methods
 from fundnav.session import materialize
+from fundnav.sources.extracts import extract_times, instant, only_extracts
 from fundnav.sources.tables import read_table
 
 
@@ -24,38 +27,56 @@ def _nav_of(fund_rows: DataFrame, *scope: str) -> DataFrame:
     return roll_forward(current_transactions(staged, *scope), *scope)
 
 
-def replay_fund_nav(fund_extracts: DataFrame, as_of_dates: Sequence[date]) -> DataFrame:
-    """For each date, the NAV from the last extract taken by then, and from that extract alone.
-
-    So rows that it lacks stay deleted and later restatements are unseen. Dates that share an extract share
-    one computation.
-    """
+def last_extracts(extracts: DataFrame, as_of_dates: Sequence[date]) -> DataFrame:
+    """Each ``as_of_date`` with the ``extracted_at`` of the last extract taken by then, if there is one."""
     dates = F.array(*[F.lit(day) for day in as_of_dates]).cast("array<date>")
-    chosen = materialize(
-        fund_extracts.select("extracted_at")
+    return materialize(
+        extracts.select("extracted_at")
         .distinct()
         .withColumn("as_of_date", F.explode(dates))
         .where(utc_date("extracted_at") <= F.col("as_of_date"))
         .groupBy("as_of_date")
         .agg(F.max("extracted_at").alias("extracted_at"))
     )
+
+
+def replay_fund_nav(fund_extracts: DataFrame, as_of_dates: Sequence[date]) -> DataFrame:
+    """For each date, the NAV from the last extract taken by then, and from that extract alone.
+
+    So rows that it lacks stay deleted and later restatements are unseen. Dates that share an extract share
+    one computation.
+    """
+    chosen = last_extracts(fund_extracts, as_of_dates)
     used_rows = attach(fund_extracts, chosen, ["extracted_at"], "semi")
     nav = attach(_nav_of(used_rows, "extracted_at"), chosen, ["extracted_at"])
     return nav.select("as_of_date", *FUND_DATE, "extracted_at", "valuation_date", "nav")
 
 
+def replay_company_nav(fund_extracts: DataFrame, company_extracts: DataFrame, as_of_date: date) -> DataFrame:
+    """The comparison of both ownership methods, from the last fund and company extracts taken by the date."""
+
+    def as_known(extracts: DataFrame) -> DataFrame:
+        return attach(extracts, last_extracts(extracts, [as_of_date]), ["extracted_at"], "semi")
+
+    staged_funds = stage_funds(as_known(fund_extracts))
+    transactions = current_transactions(staged_funds)
+    holdings = current_holdings(stage_companies(as_known(company_extracts)), "company_name")
+    terms = terms_of_both_methods(holdings, transactions, fund_variants(staged_funds), roll_forward(transactions))
+    return compare_methods(holdings, terms)
+
+
 def find_nav_revisions(fund_data: DataFrame, fund_extracts: DataFrame) -> DataFrame:
     """Where the snapshot's NAV differs from the last extract's, for the funds and dates that extract covered."""
-    last_micros = fund_extracts.agg(F.unix_micros(F.max("extracted_at"))).first()[0]
-    last_extract = F.timestamp_micros(F.lit(last_micros).cast("long"))
-    reported = _nav_of(fund_extracts.where(F.col("extracted_at") == last_extract))
+    last_extract = extract_times(fund_extracts)[-1:]
+    reported_through = utc_date(instant(max(last_extract, default=None)))
+    reported = _nav_of(only_extracts(fund_extracts, last_extract))
     both = reported.select(*FUND_DATE, F.col("nav").alias("reported_nav")).join(
         _nav_of(fund_data).select(*FUND_DATE, F.col("nav").alias("current_nav")), FUND_DATE, "full"
     )
     status = F.when(F.isnull("current_nav"), "withdrawn").when(F.isnull("reported_nav"), "added").otherwise("revised")
     return (
         both.withColumn("was_reported", F.count("reported_nav").over(Window.partitionBy("fund_name")) > 0)
-        .where(F.col("was_reported") & (F.col("report_date") <= utc_date(last_extract)))
+        .where(F.col("was_reported") & (F.col("report_date") <= reported_through))
         .where(~F.col("reported_nav").eqNullSafe(F.col("current_nav")))
         .withColumn("difference", (F.col("current_nav") - F.col("reported_nav")).cast(GRAND_TOTAL))
         .withColumn("status", status)
@@ -68,6 +89,12 @@ def nav_as_known_at(spark: SparkSession, data_dir: str, as_of_dates: Sequence[da
     return replay_fund_nav(read_table(spark, data_dir, "fund_extracts"), as_of_dates)
 
 
+def company_nav_as_known_at(spark: SparkSession, data_dir: str, as_of_date: date = AUDIT_DATES[-1]) -> DataFrame:
+    """Reproduce company NAV by both methods as it was reported at a past date, from the retained extracts."""
+    extracts = [read_table(spark, data_dir, name) for name in ("fund_extracts", "company_extracts")]
+    return replay_company_nav(*extracts, as_of_date)
+
+
 def published_nav_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every fund NAV that was added, withdrawn or revised since the last retained extract."""
     return find_nav_revisions(read_table(spark, data_dir, "fund_data"), read_table(spark, data_dir, "fund_extracts"))

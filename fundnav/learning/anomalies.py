@@ -66,7 +66,7 @@ def score_valuations(holdings: DataFrame, threshold: float) -> DataFrame:
     The labels are ``unit_slip``, ``sign_flip``, ``stale_mark``, ``write_off`` and ``unusual_move``.
     """
     value, move, peers = F.col("company_valuation"), F.col("move"), ["sector", "quarter"]
-    valuations = holdings.where(~is_plug()).where(known("company_id", "company_valuation")).drop("company_name")
+    valuations = holdings.where(~is_plug() & known("company_id", "company_valuation")).drop("company_name")
     moves = with_baselines(valuations).withColumns(
         {"move": _log_move(value, "baseline"), "quarter": quarter_number("report_date")}
     )

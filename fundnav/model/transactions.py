@@ -108,7 +108,7 @@ def complete_figures(transactions: DataFrame, *types: str) -> DataFrame:
 
 def total_commitments(fund_rows: DataFrame) -> DataFrame:
     """``commitment_amount`` per named fund with a commitment row. Missing amounts add nothing."""
-    commitments = fund_rows.where(is_type(COMMITMENT)).where(known("fund_name"))
+    commitments = fund_rows.where(is_type(COMMITMENT) & known("fund_name"))
     total = or_zero(F.sum("transaction_amount")).cast(TOTAL)
     return commitments.groupBy("fund_name").agg(total.alias("commitment_amount"))
 

@@ -5,11 +5,11 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundnav.operators.joins import union_all
 from fundnav.plans.build import build_model, check_model
 from fundnav.plans.layers import MARTS, stored_name
 from fundnav.quality.checks import count_failed
 from fundnav.session import concurrently
+from fundnav.sources.extracts import extract_times, instant, only_extracts
 from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 
@@ -38,13 +38,12 @@ def publish_extracts(
 
     def build_and_check(micros: int) -> tuple[Warehouse, int]:
         extracted_at = _EPOCH + timedelta(microseconds=micros)
-        is_extract = F.col("extracted_at") == F.timestamp_micros(F.lit(micros))
         with candidate_warehouse(published, extracted_at).transaction() as candidate:
-            build_model(candidate, fund_extracts.where(is_extract), company_extracts.where(is_extract))
+            build_model(candidate, only_extracts(fund_extracts, [micros]), only_extracts(company_extracts, [micros]))
             results = check_model(candidate, extracted_at.date())
         return candidate, count_failed(results)
 
-    pending = _extracts_after(published.progress.get(_LAST_TESTED), fund_extracts, company_extracts)
+    pending = extract_times(fund_extracts, company_extracts, after=published.progress.get(_LAST_TESTED))
     for start in range(0, len(pending), parallel_builds):
         wave = pending[start : start + parallel_builds]
         for micros, (candidate, failures) in zip(wave, concurrently(published.spark, build_and_check, wave)):
@@ -57,22 +56,14 @@ def publish_extracts(
                 published.append(PUBLICATION_RUNS, _outcome(published, micros, failures))
 
 
-def _extracts_after(micros: int | None, *tables: DataFrame) -> list[int]:
-    """The times of the later extracts, oldest first: one number per scheduled run."""
-    times = union_all(rows.select("extracted_at") for rows in tables)
-    if micros is not None:
-        times = times.where(F.col("extracted_at") > F.timestamp_micros(F.lit(micros)))
-    return sorted(row[0] for row in times.distinct().select(F.unix_micros("extracted_at")).collect())
-
-
 def _outcome(published: Warehouse, micros: int | None, failures: int) -> DataFrame:
     serving = published.progress.get(_SERVING)
     served_rows = None if serving is None else published.read(stored_name("fct_company_nav")).count()
     return published.spark.range(0, 1, numPartitions=1).select(
-        F.timestamp_micros(F.lit(micros).cast("long")).alias("extracted_at"),
+        instant(micros).alias("extracted_at"),
         F.lit(failures).cast("long").alias("failed_checks"),
         F.lit(failures == 0).alias("published"),
-        F.timestamp_micros(F.lit(serving).cast("long")).alias("serving_extracted_at"),
+        instant(serving).alias("serving_extracted_at"),
         F.lit(served_rows).cast("long").alias("serving_company_nav_rows"),
     )
 

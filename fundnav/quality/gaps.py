@@ -24,7 +24,7 @@ from fundnav.model.company_nav import gross_totals, with_commitments_to_date
 from fundnav.model.dimensions import unambiguous_funds
 from fundnav.model.fund_nav import nav_by_fund_date
 from fundnav.model.snapshot import Snapshot
-from fundnav.model.transactions import amount_of, complete_figures, is_type, report_calendar
+from fundnav.model.transactions import amount_of, complete_figures, report_calendar
 from fundnav.operators.joins import attach
 from fundnav.operators.timeline import in_order
 
@@ -34,21 +34,25 @@ def find_unvalued_quarters(transactions: DataFrame, last_due: date) -> DataFrame
 
     A run is read off the valued quarters on either side of it, so no calendar is generated.
     """
-    valuations = transactions.where(
-        is_type(VALUATION) & F.col("transaction_date").between(EARLIEST_DATE, last_due)
-    ).where(known("fund_name", "transaction_amount"))
-    valued = valuations.repartition("fund_name").groupBy("fund_name", quarter_end("transaction_date").alias("quarter"))
-    next_valued = F.lead("quarter").over(in_order(["fund_name"], "quarter"))
     first, last = "first_missing_quarter_end", "last_missing_quarter_end"
-    runs = valued.agg(F.max_by("transaction_amount", "transaction_date").alias("last_valuation")).withColumns(
-        {
-            first: quarter_end("quarter", 1),
-            last: F.coalesce(quarter_end(next_valued, -1), quarter_end(F.lit(last_due))),
-            "is_open": next_valued.isNull(),
-        }
+    next_valued = F.lead("quarter").over(in_order(["fund_name"], "quarter"))
+    return (
+        complete_figures(transactions, VALUATION)
+        .where(F.col("transaction_date").between(EARLIEST_DATE, last_due))
+        .repartition("fund_name")
+        .groupBy("fund_name", quarter_end("transaction_date").alias("quarter"))
+        .agg(F.max_by("transaction_amount", "transaction_date").alias("last_valuation"))
+        .withColumns(
+            {
+                first: quarter_end("quarter", 1),
+                last: F.coalesce(quarter_end(next_valued, -1), quarter_end(F.lit(last_due))),
+                "is_open": next_valued.isNull(),
+            }
+        )
+        .withColumn("quarters_missing", quarter_number(last) - quarter_number(first) + 1)
+        .where(F.col("quarters_missing") > 0)
+        .select("fund_name", first, last, "quarters_missing", "is_open", "last_valuation")
     )
-    length = (quarter_number(last) - quarter_number(first) + 1).alias("quarters_missing")
-    return runs.where(F.col(first) <= F.col(last)).select("fund_name", first, last, length, "is_open", "last_valuation")
 
 
 def find_unanchored_cashflows(transactions: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def estimate_company_counts(staged_companies: DataFrame) -> DataFrame:
 
     The rows are sketched once per year and sector; the subtotals merge those sketches.
     """
-    valuations = staged_companies.where(is_type(VALUATION) & ~is_plug()).where(known(*HOLDING, "transaction_date"))
+    valuations = staged_companies.where(is_type(VALUATION) & ~is_plug() & known(*HOLDING, "transaction_date"))
     sector = F.coalesce(nullify(F.col("sector"), [""]), F.lit(UNKNOWN))
     sketches = valuations.groupBy(F.year("transaction_date").alias("calendar_year"), sector.alias("sector")).agg(
         F.count("*").alias("rows"),
@@ -73,7 +73,7 @@ def estimate_company_counts(staged_companies: DataFrame) -> DataFrame:
 
 def estimate_valuation_quantiles(holdings: DataFrame, profiles: DataFrame) -> DataFrame:
     """``QUANTILES`` of the gross values per sector and quarter, from summaries that each task builds."""
-    valued = holdings.where(~is_plug()).where(known("company_id", "company_valuation"))
+    valued = holdings.where(~is_plug() & known("company_id", "company_valuation"))
     estimates = F.percentile_approx("company_valuation", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         attach(valued, profiles.select("company_id", "sector").fillna(UNKNOWN), ["company_id"])

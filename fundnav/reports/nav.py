@@ -83,7 +83,7 @@ def total_nav_by_strategy(fund_nav: DataFrame, strategies: DataFrame, first: dat
 
 def without_same_day_cashflows(fund_nav: DataFrame) -> DataFrame:
     """The rows of ``roll_forward`` that would change if valuations already held their own day's cashflows."""
-    affected = fund_nav.where(known(*FUND_DATE)).where(F.col("same_day_cashflow") != 0)
+    affected = fund_nav.where(known(*FUND_DATE) & (F.col("same_day_cashflow") != 0))
     if_reflected = (F.col("nav") - F.col("same_day_cashflow")).cast(fund_nav.schema["nav"].dataType)
     return affected.select(
         *FUND_DATE, "valuation_date", "same_day_cashflow", "nav", if_reflected.alias("nav_if_reflected")
