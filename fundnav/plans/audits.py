@@ -37,7 +37,7 @@ def _dimensions(snapshot: Snapshot) -> dict[str, DataFrame]:
 
 
 def _computed_once(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each kind of check scans its tables anew, so tables that are costly to derive are written first."""
+    """The checks scan a table several times, so tables that are costly to derive are written first."""
     return dict(zip(tables, materialize_all(*tables.values())))
 
 

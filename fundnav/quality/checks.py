@@ -1,13 +1,13 @@
 """Declarative data checks. A check passes when it has no offenders.
 
-Running every check as its own query would scan a table once per check. Instead, each kind of check looks for
-the offenders of all its instances together, in one scan per table and one shuffle for all tables.
+Each kind of check looks for the offenders of all its instances together, so that, for example, the many row
+checks of a table share one scan.
 """
 
 import operator
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundnav.functions.money import or_zero
 from fundnav.functions.nulls import known
 from fundnav.operators.joins import attach, union_all
-from fundnav.session import materialize
+from fundnav.session import concurrently, materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -50,10 +51,7 @@ class QueryCheck(Check):
 
     @classmethod
     def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
-        return union_all(
-            check.query(tables).select(F.lit(number).alias("check"), _as_offender(F.struct("*")))
-            for number, check in checks.items()
-        )
+        return union_all(_as_offenders(check.query(tables), F.lit(number)) for number, check in checks.items())
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,76 +62,41 @@ class RowCheck(Check):
 
     @classmethod
     def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
-        def offenders(table: str, conditions: dict[int, Column]) -> DataFrame:
+        def offenders(table: str) -> DataFrame:
+            conditions = {number: check.fails for number, check in checks.items() if check.table == table}
             failed = F.array_compact(F.array(*[F.when(fails, number) for number, fails in conditions.items()]))
-            rows = tables[table].where(reduce(operator.or_, conditions.values()))
-            return rows.select(F.explode(failed).alias("check"), _as_offender(F.struct("*")))
-
-        by_table = _by_table((check.table, number, check.fails) for number, check in checks.items())
-        return union_all(offenders(table, conditions) for table, conditions in by_table.items())
-
-
-@dataclass(frozen=True, eq=False)
-class UniqueCheck(Check):
-    """Fails for each value, or combination of values, that several of the ``checked`` rows hold."""
-
-    columns: list[str]
-    checked: Column
-
-    @classmethod
-    def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
-        def value(check: Self) -> Column:
-            return F.when(check.checked, F.array(*[F.col(name).cast("string") for name in check.columns]))
+            return _as_offenders(tables[table].where(reduce(operator.or_, conditions.values())), F.explode(failed))
 
-        values = _evaluate(tables, _by_table((check.table, number, value(check)) for number, check in checks.items()))
-        repeats = values.groupBy("check", "value").agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
-        return repeats.select("check", _as_offender(F.struct("value", "row_count")))
+        return union_all(map(offenders, dict.fromkeys(check.table for check in checks.values())))
 
 
 @dataclass(frozen=True, eq=False)
 class RelationshipCheck(Check):
-    """Fails for each row whose non-null key is missing from a parent column of the same type."""
+    """Fails for each row whose non-null key is missing from a parent column."""
 
     parent_table: str
     parent_column: str
 
+    def missing_keys(self, tables: Tables) -> DataFrame:
+        used = tables[self.table].select(self.column).where(known(self.column)).distinct()
+        valid = tables[self.parent_table].select(F.col(self.parent_column).alias(self.column))
+        return used.join(valid, self.column, "anti")
+
     @classmethod
     def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
-        """Only distinct keys meet the parents. Whole rows are then fetched for just the orphans, if any."""
-        keys = _by_table((check.table, number, F.col(check.column).cast("string")) for number, check in checks.items())
-        parents = _by_table(
-            (check.parent_table, number, F.col(check.parent_column).cast("string")) for number, check in checks.items()
-        )
-        pair = ["check", "value"]
-        orphans = materialize(_evaluate(tables, keys).distinct().join(_evaluate(tables, parents), pair, "anti"))
-
-        def offenders(table: str) -> DataFrame:
-            keyed_rows = _unpivot(tables[table], keys[table], row=F.struct("*"))
-            return attach(keyed_rows, orphans, pair, "semi").select("check", _as_offender("row"))
-
-        return union_all(map(offenders, keys))
-
+        """Only distinct keys meet the parents. Whole rows are then fetched for just the missing ones, if any."""
+        keys = {number: f"key_{number}" for number in checks}
+        missing = materialize(union_all(checks[number].missing_keys(tables).toDF(keys[number]) for number in checks))
 
-def _as_offender(row: Column | str) -> Column:
-    return F.to_json(row, {"ignoreNullFields": "false"}).alias("offender")
+        def offenders(number: int, check: Self) -> DataFrame:
+            orphans = missing.select(keys[number]).where(known(keys[number])).toDF(check.column)
+            return _as_offenders(attach(tables[check.table], orphans, [check.column], "semi"), F.lit(number))
 
+        return union_all(offenders(number, check) for number, check in checks.items())
 
-def _by_table(expressions: Iterable[tuple[str, int, Column]]) -> dict[str, dict[int, Column]]:
-    by_table = defaultdict(dict)
-    for table, number, expression in expressions:
-        by_table[table][number] = expression
-    return by_table
 
-
-def _unpivot(rows: DataFrame, expressions: dict[int, Column], **carry: Column) -> DataFrame:
-    """Rows of (check, value): each non-null value that a check's expression takes on a row."""
-    columns = [column.alias(str(name)) for name, column in (carry | expressions).items()]
-    values = rows.select(columns).unpivot(list(carry), None, "check", "value")
-    return values.where(known("value")).withColumn("check", F.col("check").cast("int"))
-
-
-def _evaluate(tables: Tables, by_table: dict[str, dict[int, Column]]) -> DataFrame:
-    return union_all(_unpivot(tables[table], expressions) for table, expressions in by_table.items())
+def _as_offenders(rows: DataFrame, check: Column) -> DataFrame:
+    return rows.select(check.alias("check"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("offender"))
 
 
 def not_null(table: str, column: str) -> Check:
@@ -145,14 +108,18 @@ def accepted_values(table: str, column: str, values: list[str]) -> Check:
     return RowCheck(table, "accepted_values", column, ~F.col(column).isin(values))
 
 
+def _repeated(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.groupBy(columns).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+
+
 def unique(table: str, column: str) -> Check:
-    """Nulls pass; ``not_null`` is the check for them."""
-    return UniqueCheck(table, "unique", column, [column], known(column))
+    """Fails for each value that several rows hold. Nulls pass; ``not_null`` is the check for them."""
+    return QueryCheck(table, "unique", column, lambda tables: _repeated(tables[table].where(known(column)), [column]))
 
 
 def unique_combination(table: str, columns: list[str]) -> Check:
-    """The columns are the table's grain. Nulls are equal."""
-    return UniqueCheck(table, "unique_combination", ALL_COLUMNS, columns, F.lit(True))
+    """Fails for each combination of values that several rows hold. Nulls are equal."""
+    return QueryCheck(table, "unique_combination", ALL_COLUMNS, lambda tables: _repeated(tables[table], columns))
 
 
 def relationships(table: str, column: str, parent_table: str, parent_column: str) -> Check:
@@ -182,25 +149,35 @@ def _catalogue(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(listed))
 
 
-def find_offenders(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One row per failure of any check, with the offending row or value as JSON text in ``offender``."""
+def _search(tables: Tables, checks: Sequence[Check], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run the kinds of check side by side, and label what ``keep`` makes of their offenders with its check."""
+    spark = next(iter(tables.values())).sparkSession
     by_kind = defaultdict(dict)
     for number, check in enumerate(checks):
         by_kind[type(check)][number] = check
-    found = union_all(kind.find(tables, numbered) for kind, numbered in by_kind.items())
-    return found.join(F.broadcast(_catalogue(found.sparkSession, checks)), "check").select(*CHECK_IDENTITY, "offender")
+    found = concurrently(spark, lambda kind: materialize(keep(kind.find(tables, by_kind[kind]))), by_kind)
+    return union_all(found).join(F.broadcast(_catalogue(spark, checks)), "check").drop("check")
+
+
+def _outcomes(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    failures = or_zero("count")
+    results = _catalogue(counts.sparkSession, checks).join(counts, CHECK_IDENTITY, "left")
+    return results.select(*CHECK_IDENTITY, failures.alias("failures"), pass_or_fail(failures == 0))
+
+
+def find_offenders(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """One row per failure of any check, with the offending row or value as JSON text in ``offender``."""
+    return _search(tables, checks, lambda found: found).select(*CHECK_IDENTITY, "offender")
 
 
 def count_offenders(offenders: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with the number of its offenders as ``failures``, and its ``status``."""
-    counts = offenders.groupBy(CHECK_IDENTITY).agg(F.count("*").alias("failures"))
-    results = _catalogue(offenders.sparkSession, checks).join(counts, CHECK_IDENTITY, "left").fillna({"failures": 0})
-    return results.select(*CHECK_IDENTITY, "failures", pass_or_fail(F.col("failures") == 0))
+    return _outcomes(offenders.groupBy(CHECK_IDENTITY).count(), checks)
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """The outcome of every check. Since the offenders are only counted, Spark never builds their text."""
-    return count_offenders(find_offenders(tables, checks), checks)
+    """``count_offenders`` without keeping them, so that Spark reads only the checked columns."""
+    return _outcomes(_search(tables, checks, lambda found: found.groupBy("check").count()), checks)
 
 
 def count_failed(results: DataFrame) -> int:

@@ -55,8 +55,8 @@ def test_each_kind_of_check_reports_its_offenders(spark):
         ("not_null", {"id": None, "kind": None}),
         ("not_null", {"id": None, "kind": None}),
         ("relationships", {"id": 7, "kind": "a"}),
-        ("unique", {"value": ["1"], "row_count": 2}),
-        ("unique_combination", {"value": [None, None], "row_count": 2}),
+        ("unique", {"id": 1, "row_count": 2}),
+        ("unique_combination", {"id": None, "kind": None, "row_count": 2}),
     ]
 
 
