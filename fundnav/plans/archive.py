@@ -26,7 +26,8 @@ def archive_new_extracts(warehouse: Warehouse, source_table: str, extracts: Data
         if new_times.isEmpty():
             return False
     new_rows = attach(extracts, warehouse.append(contents, new_times), ["extracted_at"], "semi")
-    warehouse.append(archive, new_rows.withColumn("extract_date", utc_date("extracted_at")), "extract_date")
+    dated = new_rows.withColumn("extract_date", utc_date("extracted_at"))
+    warehouse.append(archive, dated, partition_by="extract_date", compact=False)
     return True
 
 

@@ -2,12 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fundnav.sources.files import Folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,6 +31,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCOPED_SCRATCH: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Without ``master``, spark-submit decides."""
@@ -50,13 +60,25 @@ def scratch_dir(spark: SparkSession, name: str | None = None) -> str:
     return f"{shared_dir(spark)}/fundnav/{spark.sparkContext.applicationId}/{name or uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Put what the block materializes into a new folder, and remove that folder when the block ends."""
+    folder = scratch_dir(spark)
+    outer = _SCOPED_SCRATCH.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPED_SCRATCH.reset(outer)
+        Folder(spark, folder).remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells the optimizer the
     true size of the rows, so it broadcasts them only if they really are small.
     """
-    path = scratch_dir(rows.sparkSession)
+    path = f"{scope}/{uuid.uuid4().hex}" if (scope := _SCOPED_SCRATCH.get()) else scratch_dir(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -65,6 +87,24 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, materialize, tables)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the intermediates that it made on the way."""
+    outside = copy_context()
+    with temporary_intermediates(spark):
+        return outside.run(materialize, compute())
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).where(F.lit(False))
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few rows of bookkeeping as a DataFrame. They go through Arrow, so that executors need no Python for them."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows out to all cores. Spark sizes tasks by bytes, so it would pack small, costly rows into few."""
     spark = rows.sparkSession
@@ -72,12 +112,21 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
+@contextmanager
+def job_pool(spark: SparkSession, width: int) -> Iterator[Callable[..., Future]]:
+    """A function that starts an action with its arguments in another thread, under the caller's settings."""
+    with ThreadPoolExecutor(width) as pool:
+        yield lambda action, *arguments: pool.submit(
+            copy_context().run, inheritable_thread_target(spark)(action), *arguments
+        )
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 8
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
-    with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with job_pool(spark, width) as start:
+        futures = [start(action, item) for item in items]
         return [future.result() for future in futures]
 
 

@@ -19,6 +19,13 @@ class Folder:
         """The full path, which means the same from any working directory."""
         return self._fs.makeQualified(self._path).toString()
 
+    def __contains__(self, name: str) -> bool:
+        return self._fs.exists(self._new_path(self._path, name))
+
+    def remove(self) -> None:
+        """Remove the folder with all in it. This is only for one that the caller has just made under a new name."""
+        self._fs.delete(self._path, True)
+
     def names(self) -> list[str]:
         if not self._fs.exists(self._path):
             return []

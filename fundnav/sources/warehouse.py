@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder deletes it first, so a job that stops halfway leaves readers with nothing. Here
 Spark writes every change to a new folder instead, and a small manifest lists the folders that make up each
-table. Writing the next manifest is the commit. No file is ever changed or removed.
+table. Writing the next manifest is the commit. No committed file is ever changed or removed.
 
     <root>/_manifests/00000007.json
     <root>/presentation/dim_fund/write=<id>/part-*.parquet
@@ -14,26 +14,31 @@ committed since its transaction began.
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from weakref import WeakValueDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from fundnav.operators.joins import attach
 from fundnav.operators.versions import highest, keep_best
-from fundnav.session import concurrently, scratch_dir
+from fundnav.session import concurrently, no_rows, scratch_dir
 from fundnav.sources.files import Folder
 
 # In an upsert, a true value in this column removes the row's key from the table.
 REMOVED = "_removed"
 
-# Upserts are folded into the table's main folder when this many have piled up.
+# Upserts are folded into the main folder of their table, or of its part, when this many have piled up there.
 MAX_PENDING_UPSERTS = 8
 
+# This many folders of appended rows are combined into one.
+APPENDS_PER_FOLDER = 32
+
+_PART = "_part"
 _SEQUENCE = "_sequence"
 _UPSERT_FIELDS = [StructField(REMOVED, BooleanType()), StructField(_SEQUENCE, IntegerType())]
 
@@ -41,22 +46,42 @@ _UPSERT_FIELDS = [StructField(REMOVED, BooleanType()), StructField(_SEQUENCE, In
 _WRITERS = WeakValueDictionary()
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:08d}.json"
+
+
+def _part_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
 class _Table(NamedTuple):
     """A table's entry in the manifest. The ``upserts`` folders change the rows of ``folders`` by ``key``."""
 
     location: str
     schema: dict
     partition_by: str | None
+    split_by: str | None
     folders: Sequence[str] = ()
     key: Sequence[str] = ()
     upserts: Sequence[str] = ()
+    writes: int = 1
+
+    @property
+    def part(self) -> Column:
+        return F.coalesce(F.expr(self.split_by).cast("int"), F.lit(0))
+
+    def only(self, parts: set[str]) -> "_Table":
+        return self._replace(
+            folders=[folder for folder in self.folders if _part_of(folder) in parts],
+            upserts=[folder for folder in self.upserts if _part_of(folder) in parts],
+        )
 
 
 class Warehouse:
     """The tables under ``root``, or under a new folder in the cluster's shared folder if none is given.
 
-    Table names are ``<layer>/<table>``. ``progress`` holds the positions that jobs resume from; it is
-    committed with the tables.
+    Table names are ``<layer>/<table>``. ``progress`` holds, as JSON values, what jobs need in order to resume;
+    it is committed with the tables.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -65,6 +90,8 @@ class Warehouse:
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._writer = _WRITERS.setdefault(self.root, threading.RLock())
         self._in_transaction = False
+        versions = [name.removesuffix(".json") for name in self._manifests.names() if name.endswith(".json")]
+        self._version = max(map(int, versions), default=0)
         self._load()
 
     def __contains__(self, name: str) -> bool:
@@ -85,26 +112,32 @@ class Warehouse:
             try:
                 yield self
                 if self._manifest() != before:
-                    self._manifests.create_text(f"{self._version + 1:08d}.json", self._manifest())
+                    self._manifests.create_text(_manifest_name(self._version + 1), self._manifest())
             finally:
                 self._in_transaction = False
                 self._load()
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that equal a row of ``matching`` in all of its columns."""
+        """The table's rows, or only those that equal a row of ``matching`` in all of its columns.
+
+        Of a table that is split into parts, only the parts of the matching rows are read.
+        """
         table = self._tables[name]
-        rows = self._scan(table, table.folders, matching)
-        if not table.upserts:
-            return rows
-        changes = self._scan(table, table.upserts, matching, _UPSERT_FIELDS)
-        latest = keep_best(changes, table.key, highest(_SEQUENCE)) if len(table.upserts) > 1 else changes
-        untouched = attach(rows, changes.select(table.key), table.key, "anti")
-        return untouched.unionByName(latest.where(~F.col(REMOVED)).select(rows.columns))
+        if matching is not None and table.split_by:
+            table = table.only({f"{_PART}={part}" for part in matching.agg(F.collect_set(table.part)).first()[0]})
+        return self._current_rows(table, matching)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        table = _Table(f"{self.root}/{name}", rows.schema.jsonValue(), partition_by)
-        self._tables[name] = table._replace(folders=[self._write(table, rows)])
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, split_by: str | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        ``partition_by`` is a column that readers filter on. For a table that takes upserts, ``split_by`` is an integer
+        SQL expression of its key instead, with a few thousand values at most. Each is a part that is read and
+        compacted on its own.
+        """
+        table = _Table(f"{self.root}/{name}", rows.schema.jsonValue(), partition_by, split_by)
+        self._tables[name] = table._replace(folders=self._write(table, rows))
         return self.read(name)
 
     def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -112,42 +145,56 @@ class Warehouse:
         stored = concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
         return dict(zip(tables, stored))
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table, and return just them as stored. ``partition_by`` applies to a new table."""
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None, compact: bool = True) -> DataFrame:
+        """Add ``rows`` to the table, and return just them as stored. ``partition_by`` applies to a new table.
+
+        With ``compact``, folders that hold equally many appends are combined, like the digits of a counter. So the
+        number of folders, and of copies made of a row, grows only with the logarithm of the number of appends.
+        """
         if name not in self:
             return self.replace(name, rows, partition_by)
         table = self._tables[name]
         _require_columns(table, rows)
-        folder = self._write(table, rows)
-        self._tables[name] = table._replace(folders=[*table.folders, folder])
-        return self._scan(table, [folder])
-
-    def upsert(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        if added := self._write(table, rows, keep_empty=False):
+            folders, appends = [*table.folders, *added], table.writes + 1
+            while compact and appends % APPENDS_PER_FOLDER == 0:
+                folders[-APPENDS_PER_FOLDER:] = self._write(table, self._scan(table, folders[-APPENDS_PER_FOLDER:]))
+                appends //= APPENDS_PER_FOLDER
+            self._tables[name] = table._replace(folders=folders, writes=table.writes + 1)
+        return self._scan(table, added)
+
+    def upsert(self, name: str, rows: DataFrame, key: list[str], split_by: str | None = None) -> DataFrame:
         """Insert, replace or remove one row per key, and return the changes as stored.
 
-        Only the changed rows are written, so the cost of writing follows the increment, not the table.
+        Only the changed rows are written, so the cost of writing follows the increment, not the table. ``split_by``
+        applies to a new table.
         """
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         if name not in self:
-            return self.replace(name, rows.where(~F.col(REMOVED)).drop(REMOVED))
-        if len(self._tables[name].upserts) >= MAX_PENDING_UPSERTS:
-            self.compact(name)
+            return self.replace(name, rows.where(~F.col(REMOVED)).drop(REMOVED), split_by=split_by)
+        pending = Counter(map(_part_of, self._tables[name].upserts))
+        if crowded := {part for part, count in pending.items() if count >= MAX_PENDING_UPSERTS}:
+            self.compact(name, crowded)
         table = self._tables[name]
         _require_columns(table, rows.drop(REMOVED))
-        folder = self._write(table, rows.withColumn(_SEQUENCE, F.lit(len(table.upserts))))
-        self._tables[name] = table._replace(key=key, upserts=[*table.upserts, folder])
-        return self._scan(table, [folder])
+        if added := self._write(table, rows.withColumn(_SEQUENCE, F.lit(table.writes)), keep_empty=False):
+            self._tables[name] = table._replace(key=key, upserts=[*table.upserts, *added], writes=table.writes + 1)
+        return self._scan(table, added)
 
-    def compact(self, name: str) -> None:
-        """Rewrite the table into one folder, so that readers have no upserts to apply and fewer files to list."""
-        self.replace(name, self.read(name), self._tables[name].partition_by)
+    def compact(self, name: str, parts: set[str] | None = None) -> None:
+        """Rewrite the table, or some parts of it, so that readers have no upserts to apply and fewer files to list."""
+        table = self._tables[name]
+        all_parts = set(map(_part_of, [*table.folders, *table.upserts]))
+        rewritten = self._write(table, self._current_rows(table.only(parts or all_parts)))
+        others = table.only(all_parts - (parts or all_parts))
+        self._tables[name] = others._replace(folders=[*others.folders, *rewritten])
 
     def folder(self, name: str) -> str:
         """The plain Parquet folder that holds a table which was last replaced or compacted, for other tools."""
         table = self._tables[name]
-        if table.upserts or len(table.folders) > 1:
-            raise ValueError(f"{name} is spread over several folders; compact it first.")
+        if table.upserts or len(table.folders) != 1:
+            raise ValueError(f"{name} is not in one folder; compact it, or replace it without parts.")
         return f"{table.location}/{table.folders[0]}"
 
     def adopt(self, other: "Warehouse", name: str) -> None:
@@ -155,12 +202,17 @@ class Warehouse:
         self._require_transaction()
         self._tables[name] = other._tables[name]
 
+    def withdraw(self, name: str) -> None:
+        """Stop serving a table. Its files stay."""
+        self._require_transaction()
+        del self._tables[name]
+
     def _load(self) -> None:
-        latest = max((name for name in self._manifests.names() if name.endswith(".json")), default=None)
-        manifest = json.loads(self._manifests.read_text(latest)) if latest else {"tables": {}, "progress": {}}
-        self._version = int(latest.removesuffix(".json")) if latest else 0
-        self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
-        self.progress: dict[str, int] = manifest["progress"]
+        while _manifest_name(self._version + 1) in self._manifests:
+            self._version += 1
+        manifest = json.loads(self._manifests.read_text(_manifest_name(self._version))) if self._version else {}
+        self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
+        self.progress: dict[str, Any] = manifest.get("progress", {})
 
     def _manifest(self) -> str:
         tables = {name: table._asdict() for name, table in self._tables.items()}
@@ -170,14 +222,34 @@ class Warehouse:
         if not self._in_transaction:
             raise RuntimeError("Tables can only be changed inside a transaction.")
 
-    def _write(self, table: _Table, rows: DataFrame) -> str:
+    def _write(self, table: _Table, rows: DataFrame, keep_empty: bool = True) -> list[str]:
+        """Write the rows to a new folder, and return that or the folders of its parts."""
         self._require_transaction()
-        folder = f"write={uuid.uuid4()}"
-        if table.partition_by:
+        folder, column = f"write={uuid.uuid4()}", table.partition_by
+        if table.split_by:
+            rows, column = rows.withColumn(_PART, table.part), _PART
+        if column:
             # Rebalancing gives each partition few files, yet still splits an oversized one among tasks.
-            rows = rows.hint("rebalance", table.partition_by)
-        rows.write.parquet(f"{table.location}/{folder}", partitionBy=table.partition_by)
-        return folder
+            rows = rows.hint("rebalance", column)
+        written = Folder(self.spark, f"{table.location}/{folder}")
+        rows.write.parquet(written.uri, partitionBy=column)
+        if table.split_by:
+            folders = [f"{folder}/{name}" for name in written.names() if name.startswith(f"{_PART}=")]
+        else:
+            folders = [folder] if keep_empty or not self._scan(table, [folder]).isEmpty() else []
+        if not folders:
+            written.remove()
+        return folders
+
+    def _current_rows(self, table: _Table, matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(table, table.folders, matching)
+        if not table.upserts:
+            return rows
+        changes = self._scan(table, table.upserts, matching, _UPSERT_FIELDS)
+        is_one_write = len({folder.partition("/")[0] for folder in table.upserts}) == 1
+        latest = changes if is_one_write else keep_best(changes, table.key, highest(_SEQUENCE))
+        untouched = attach(rows, changes.select(table.key), table.key, "anti")
+        return untouched.unionByName(latest.where(~F.col(REMOVED)).select(rows.columns))
 
     def _scan(
         self,
@@ -187,6 +259,8 @@ class Warehouse:
         extra_fields: Sequence[StructField] = (),
     ) -> DataFrame:
         schema = StructType([*StructType.fromJson(table.schema), *extra_fields])
+        if not folders:
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", table.location)
         rows = reader.parquet(*[f"{table.location}/{folder}" for folder in folders]).select(schema.names)
         return rows if matching is None else attach(rows, matching, matching.columns, "semi")

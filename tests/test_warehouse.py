@@ -1,5 +1,6 @@
 """Storage: what readers see before, during and after a change."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -72,7 +73,29 @@ def test_appends_are_partitioned_and_keep_their_column_order(spark, warehouse_di
     assert values(spark.read.parquet(warehouse.folder("raw/a") + "/parity=1"), "id") == [1, 3]
 
 
-def test_upserts_behave_like_a_dictionary_across_compactions(spark, warehouse_dir, monkeypatch):
+def test_many_appends_leave_few_folders(spark, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(storage, "APPENDS_PER_FOLDER", 2)
+    warehouse, folder_counts = Warehouse(spark, warehouse_dir), []
+    for number in range(5):
+        with warehouse.transaction():
+            assert values(warehouse.append("raw/a", spark.range(number, number + 1)), "id") == [number]
+            warehouse.append("raw/a", spark.range(0))
+        folder_counts.append(len({Path(file).parent for file in warehouse.read("raw/a").inputFiles()}))
+    assert folder_counts == [1, 1, 2, 1, 2] and values(warehouse.read("raw/a"), "id") == [0, 1, 2, 3, 4]
+
+
+def test_only_the_part_with_many_upserts_is_rewritten(spark, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PENDING_UPSERTS", 1)
+    with Warehouse(spark, warehouse_dir).transaction() as warehouse:
+        first = set(warehouse.upsert("live/a", spark.range(4), ["id"], split_by="id % 2").inputFiles())
+        for odd in (5, 7):
+            warehouse.upsert("live/a", spark.range(odd, odd + 1), ["id"])
+    assert values(warehouse.read("live/a"), "id") == [0, 1, 2, 3, 5, 7]
+    assert {Path(file).parent.name for file in first & set(warehouse.read("live/a").inputFiles())} == {"_part=0"}
+
+
+@pytest.mark.parametrize("split_by", [None, "key % 2"])
+def test_upserts_behave_like_a_dictionary_across_compactions(spark, warehouse_dir, monkeypatch, split_by):
     monkeypatch.setattr(storage, "MAX_PENDING_UPSERTS", 2)
     steps = [
         [(1, "a", False), (None, "b", False), (9, "never", True)],
@@ -85,7 +108,7 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, warehouse_di
     for step in steps:
         changes = spark.createDataFrame(step, f"key int, value string, {REMOVED} boolean")
         with warehouse.transaction():
-            warehouse.upsert("live/a", changes, ["key"])
+            warehouse.upsert("live/a", changes, ["key"], split_by)
         expected |= {key: (value, removed) for key, value, removed in step}
         stored = values(warehouse.read("live/a"), "key", "value")
         assert dict(stored) == {key: value for key, (value, removed) in expected.items() if not removed}
