@@ -1,20 +1,32 @@
 """Building blocks for tables that are kept up to date from incremental deliveries.
 
-Every step reads only the stored rows that an increment touches and writes only those that change. The
-outcome depends on which deliveries have arrived, not on their order, their grouping or any replays.
+The tables are split into parts by quarter or by fund. A step reads only the parts that its increment touches, and
+writes only the rows that change. The outcome depends on which deliveries have arrived, not on their order, their
+grouping or any replays.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundnav.operators.joins import union_all
 from fundnav.operators.versions import highest, keep_best
+from fundnav.session import temporary_intermediates
+from fundnav.sources.ledger import Ledger, run_sizes
 from fundnav.sources.warehouse import REMOVED, Warehouse
 
 ARRIVAL = ["extracted_at", "record_id"]
 
+BY_QUARTER = "year(transaction_date) * 10 + quarter(transaction_date)"
+
+# The setting for the number of parts of a table that is split by fund. A table keeps the number that it began with.
+FUND_BUCKETS = "spark.fundnav.fundBuckets"
+
+
+def by_fund(spark: SparkSession) -> str:
+    return f"pmod(xxhash64(fund_name), {int(spark.conf.get(FUND_BUCKETS, '8'))})"
+
 
 def as_delivery(snapshot_rows: DataFrame) -> DataFrame:
     """Snapshot rows as deliveries without an arrival, so that every real delivery is later."""
@@ -28,30 +40,40 @@ def latest_arrival() -> list[Column]:
     return highest(F.unix_micros("extracted_at"), F.col("record_id").cast("decimal(19,0)"))
 
 
-def split_increments(
-    deliveries: list[DataFrame], count: int, first_batch: int | None = None
-) -> Iterator[list[DataFrame]]:
-    """Cut the delivery tables into at most ``count`` successive ranges of extract runs.
+def apply_increments(
+    warehouse: Warehouse,
+    name: str,
+    deliveries: list[DataFrame],
+    apply: Callable[..., object],
+    count: int,
+    first_batch: int | None = None,
+) -> None:
+    """Apply the extract runs that the table ``name`` lacks in whole or in part, in at most ``count`` commits.
 
-    Merging a run again is harmless, but ``first_batch`` saves the work for the runs before it.
+    ``apply`` gets an increment's rows of each delivery table. Runs before ``first_batch`` are not looked at.
     """
     if count < 1:
         raise ValueError("Deliveries need at least one increment.")
-    batches = union_all(rows.select("batch_id") for rows in deliveries)
+    batch = F.col("batch_id")
     if first_batch is not None:
-        batches = batches.where(F.col("batch_id") >= first_batch)
-    first, last = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
-    if first is None:
-        return
-    step = (last - first) // count + 1
-    for start in range(first, last + 1, step):
-        yield [rows.where(F.col("batch_id").between(start, min(start + step - 1, last))) for rows in deliveries]
-
-
-def merge_best(warehouse: Warehouse, name: str, rows: DataFrame, key: list[str], ranking: list[Column]) -> DataFrame:
+        deliveries = [rows.where(batch >= first_batch) for rows in deliveries]
+    ledger, sizes = Ledger(warehouse, name), run_sizes(deliveries, batch)
+    pending = ledger.pending(sizes)
+    step = max(math.ceil(len(pending) / count), 1)
+    for start in range(0, len(pending), step):
+        runs = pending[start : start + step]
+        with temporary_intermediates(warehouse.spark), warehouse.transaction():
+            apply(*[rows.where(batch.isin(runs)) for rows in deliveries])
+            for run in runs:
+                ledger.record(run, sizes[run])
+
+
+def merge_best(
+    warehouse: Warehouse, name: str, rows: DataFrame, key: list[str], ranking: list[Column], split_by: str
+) -> DataFrame:
     """Keep in the table the best row ever offered for each key, and return the rows that this changed."""
     if name not in warehouse:
-        return warehouse.upsert(name, keep_best(rows, key, ranking), key)
+        return warehouse.upsert(name, keep_best(rows, key, ranking), key, split_by)
     stored = warehouse.read(name, matching=rows.select(key).distinct())
     contenders = stored.withColumn("_is_new", F.lit(False)).unionByName(rows.withColumn("_is_new", F.lit(True)))
     # The flag is the last column, so it only breaks the tie between a stored row and its replay.

@@ -7,8 +7,9 @@ builds its tables in full.
 """
 
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundnav.domain import COMMITMENT, FUND_DATE, FUND_FIGURE, FUND_GRAIN, HOLDING_DATE, NAV_TYPES
@@ -19,7 +20,7 @@ from fundnav.model.staging import stage_companies, stage_funds
 from fundnav.model.transactions import holding_versions, is_type
 from fundnav.operators.joins import attach, union_all
 from fundnav.operators.versions import highest
-from fundnav.plans.increments import ARRIVAL, as_delivery, latest_arrival, merge_best, revise, split_increments
+from fundnav.plans.increments import ARRIVAL, apply_increments, as_delivery, by_fund, latest_arrival, merge_best, revise
 from fundnav.reports.reconciliation import reconcile
 from fundnav.session import materialize, side_by_side
 from fundnav.sources.tables import read_table
@@ -29,64 +30,83 @@ FUND_NAV = "live/fund_nav"
 COMPANY_NAV = "live/company_nav"
 OPEN_BREAKS = "live/open_breaks"
 
-_NAV_FIGURES = "live/nav_figures"
-_COMMITMENTS = "live/commitments"
-_FUND_SIZES = "live/fund_sizes"
-_VALUATIONS = "live/company_valuations"
 
+def _funds_of(*tables: DataFrame) -> DataFrame:
+    return union_all(rows.select("fund_name") for rows in tables).distinct()
 
-def _merge_fund_figures(warehouse: Warehouse, name: str, staged: DataFrame, types: list[str]) -> DataFrame:
-    figures = staged.where(is_type(*types) & known(*FUND_FIGURE)).select(*FUND_GRAIN, "transaction_amount", *ARRIVAL)
-    ranking = highest("transaction_index") + latest_arrival() + highest("transaction_amount")
-    return merge_best(warehouse, name, figures, FUND_FIGURE, ranking)
 
+class _Figures:
+    """The current figures behind one live table.
 
-def _merge_fund_sizes(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Keep each fund's latest known size, and return the funds that are new or whose size changed."""
-    before = warehouse.read(_FUND_SIZES) if _FUND_SIZES in warehouse else None
-    sizes = staged.where(known("fund_name")).select("fund_name", "fund_size", *ARRIVAL)
-    ranking = [F.isnull("fund_size"), *latest_arrival(), *highest("fund_size")]
-    merged = merge_best(warehouse, _FUND_SIZES, sizes, ["fund_name"], ranking)
-    sized = ["fund_name", "fund_size"]
-    return merged if before is None else attach(merged, before.select(sized), sized, "anti")
-
-
-def _merge_valuations(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    valuations = holding_versions(staged, "transaction_index", *ARRIVAL)
-    ranking = highest("transaction_index") + latest_arrival() + highest("company_valuation")
-    return merge_best(warehouse, _VALUATIONS, valuations, HOLDING_DATE, ranking)
-
-
-def _merge_holdings_and_terms(
-    warehouse: Warehouse, fund_deliveries: DataFrame, company_deliveries: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Keep the inputs of company NAV. Returns the changed valuations, and the funds whose terms changed.
-
-    The valuations of a fund that is still unknown wait in their table until it appears.
+    A merge reports each change only once. So every live table has figures of its own, and the jobs of one
+    warehouse cannot take changes away from each other.
     """
-    staged_funds = stage_funds(fund_deliveries, ARRIVAL)
-    revalued, *new_terms = side_by_side(
-        warehouse.spark,
-        lambda: _merge_valuations(warehouse, stage_companies(company_deliveries, ARRIVAL)),
-        lambda: _merge_fund_figures(warehouse, _COMMITMENTS, staged_funds, [COMMITMENT]),
-        lambda: _merge_fund_sizes(warehouse, staged_funds),
-    )
-    return revalued, union_all(rows.select("fund_name") for rows in new_terms).distinct()
-
 
-def _scaled(warehouse: Warehouse, holdings: DataFrame) -> DataFrame:
-    return scale_by_commitments(holdings, warehouse.read(_COMMITMENTS), warehouse.read(_FUND_SIZES))
+    def __init__(self, warehouse: Warehouse, live_table: str):
+        self._warehouse = warehouse
+        self._nav_figures = f"{live_table}_state/nav_figures"
+        self._commitments = f"{live_table}_state/commitments"
+        self._fund_sizes = f"{live_table}_state/fund_sizes"
+        self._valuations = f"{live_table}_state/company_valuations"
+
+    def valuations(self, matching: DataFrame) -> DataFrame:
+        return self._warehouse.read(self._valuations, matching)
+
+    def scaled(self, holdings: DataFrame) -> DataFrame:
+        terms = [self._warehouse.read(name, _funds_of(holdings)) for name in (self._commitments, self._fund_sizes)]
+        return scale_by_commitments(holdings, *terms)
+
+    def update_fund_nav(self, name: str, fund_deliveries: DataFrame) -> DataFrame:
+        """Keep fund NAV in the table ``name``, and return the rows added, revised or removed."""
+        warehouse, columns = self._warehouse, [*FUND_DATE, "valuation_date", "valuation_amount", "nav"]
+        changed = self._merge_fund_figures(self._nav_figures, stage_funds(fund_deliveries, ARRIVAL), NAV_TYPES)
+        if name not in warehouse:
+            return warehouse.replace(name, roll_forward(changed).select(columns), split_by=by_fund(warehouse.spark))
+        fresh = roll_forward(warehouse.read(self._nav_figures, matching=_funds_of(changed))).select(columns)
+        return revise(warehouse, name, fresh, FUND_DATE, scope=_funds_of(changed))
+
+    def merge_holdings_and_terms(
+        self, fund_deliveries: DataFrame, company_deliveries: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Keep the inputs of company NAV. Returns the changed valuations, and the funds whose terms changed.
+
+        The valuations of a fund that is still unknown wait in their table until it appears.
+        """
+        staged_funds = stage_funds(fund_deliveries, ARRIVAL)
+        revalued, *new_terms = side_by_side(
+            self._warehouse.spark,
+            lambda: self._merge_valuations(stage_companies(company_deliveries, ARRIVAL)),
+            lambda: self._merge_fund_figures(self._commitments, staged_funds, [COMMITMENT]),
+            lambda: self._merge_fund_sizes(staged_funds),
+        )
+        return revalued, _funds_of(*new_terms)
+
+    def _merge(self, name: str, rows: DataFrame, key: list[str], ranking: list[Column]) -> DataFrame:
+        return merge_best(self._warehouse, name, rows, key, ranking, by_fund(self._warehouse.spark))
+
+    def _merge_fund_figures(self, name: str, staged: DataFrame, types: list[str]) -> DataFrame:
+        figures = staged.where(is_type(*types) & known(*FUND_FIGURE))
+        ranking = highest("transaction_index") + latest_arrival() + highest("transaction_amount")
+        return self._merge(name, figures.select(*FUND_GRAIN, "transaction_amount", *ARRIVAL), FUND_FIGURE, ranking)
+
+    def _merge_fund_sizes(self, staged: DataFrame) -> DataFrame:
+        """Keep each fund's latest known size, and return the funds that are new or whose size changed."""
+        name, sized = self._fund_sizes, ["fund_name", "fund_size"]
+        sizes = staged.where(known("fund_name")).select(*sized, *ARRIVAL)
+        before = self._warehouse.read(name, _funds_of(sizes)) if name in self._warehouse else None
+        ranking = [F.isnull("fund_size"), *latest_arrival(), *highest("fund_size")]
+        merged = self._merge(name, sizes, ["fund_name"], ranking)
+        return merged if before is None else attach(merged, before.select(sized), sized, "anti")
+
+    def _merge_valuations(self, staged: DataFrame) -> DataFrame:
+        valuations = holding_versions(staged, "transaction_index", *ARRIVAL)
+        ranking = highest("transaction_index") + latest_arrival() + highest("company_valuation")
+        return self._merge(self._valuations, valuations, HOLDING_DATE, ranking)
 
 
 def update_fund_nav(warehouse: Warehouse, fund_deliveries: DataFrame) -> DataFrame:
     """Apply raw fund deliveries to ``live/fund_nav``, and return the rows added, revised or removed."""
-    changed = _merge_fund_figures(warehouse, _NAV_FIGURES, stage_funds(fund_deliveries, ARRIVAL), NAV_TYPES)
-    columns = [*FUND_DATE, "valuation_date", "valuation_amount", "nav"]
-    if FUND_NAV not in warehouse:
-        return warehouse.replace(FUND_NAV, roll_forward(changed).select(columns))
-    funds = changed.select("fund_name").distinct()
-    fresh = roll_forward(warehouse.read(_NAV_FIGURES, matching=funds)).select(columns)
-    return revise(warehouse, FUND_NAV, fresh, FUND_DATE, scope=funds)
+    return _Figures(warehouse, FUND_NAV).update_fund_nav(FUND_NAV, fund_deliveries)
 
 
 def update_company_nav(warehouse: Warehouse, fund_deliveries: DataFrame, company_deliveries: DataFrame) -> None:
@@ -94,35 +114,38 @@ def update_company_nav(warehouse: Warehouse, fund_deliveries: DataFrame, company
 
     The changed valuations are scaled anew, and so are all those of funds whose size or commitments changed.
     """
-    holdings, funds = _merge_holdings_and_terms(warehouse, fund_deliveries, company_deliveries)
+    figures = _Figures(warehouse, COMPANY_NAV)
+    holdings, funds = figures.merge_holdings_and_terms(fund_deliveries, company_deliveries)
     if COMPANY_NAV in warehouse:
-        of_other_funds = attach(holdings, funds, ["fund_name"], "anti")
-        holdings = materialize(warehouse.read(_VALUATIONS, matching=funds).unionByName(of_other_funds))
+        funds = materialize(funds)
+        holdings = materialize(figures.valuations(funds).unionByName(attach(holdings, funds, ["fund_name"], "anti")))
     measures = ["company_valuation", "fund_size", "cumulative_commitment_amount", "investor_company_nav"]
-    warehouse.upsert(COMPANY_NAV, _scaled(warehouse, holdings).select(*HOLDING_DATE, *measures), HOLDING_DATE)
+    scaled = figures.scaled(holdings).select(*HOLDING_DATE, *measures)
+    warehouse.upsert(COMPANY_NAV, scaled, HOLDING_DATE, by_fund(warehouse.spark))
 
 
 def update_open_breaks(
     warehouse: Warehouse, fund_deliveries: DataFrame, company_deliveries: DataFrame, tolerance: Decimal
 ) -> None:
     """Apply raw deliveries, then open, revise or withdraw the breaks of the dates on which either side moved."""
+    figures, own_nav = _Figures(warehouse, OPEN_BREAKS), f"{OPEN_BREAKS}_state/fund_nav"
     changed_navs, (revalued, funds) = side_by_side(
         warehouse.spark,
-        lambda: update_fund_nav(warehouse, fund_deliveries),
-        lambda: _merge_holdings_and_terms(warehouse, fund_deliveries, company_deliveries),
+        lambda: figures.update_fund_nav(own_nav, fund_deliveries),
+        lambda: figures.merge_holdings_and_terms(fund_deliveries, company_deliveries),
     )
 
     def breaks(fund_nav: DataFrame, holdings: DataFrame) -> DataFrame:
-        reconciled = reconcile(fund_nav, _scaled(warehouse, holdings), tolerance)
+        reconciled = reconcile(fund_nav, figures.scaled(holdings), tolerance)
         return reconciled.where(F.abs("residual") > tolerance).drop("company_rows", "status")
 
     if OPEN_BREAKS not in warehouse:
-        warehouse.replace(OPEN_BREAKS, breaks(warehouse.read(FUND_NAV), warehouse.read(_VALUATIONS)))
+        warehouse.replace(OPEN_BREAKS, breaks(changed_navs, revalued), split_by=by_fund(warehouse.spark))
         return
-    moved = [changed_navs, revalued, warehouse.read(FUND_NAV, matching=funds)]
+    moved = [changed_navs, revalued, warehouse.read(own_nav, matching=materialize(funds))]
     dates = materialize(union_all(rows.select(FUND_DATE) for rows in moved).distinct())
-    holdings = materialize(warehouse.read(_VALUATIONS, matching=dates).select(*FUND_DATE, "company_valuation"))
-    revise(warehouse, OPEN_BREAKS, breaks(warehouse.read(FUND_NAV, matching=dates), holdings), FUND_DATE, scope=dates)
+    holdings = materialize(figures.valuations(dates).select(*FUND_DATE, "company_valuation"))
+    revise(warehouse, OPEN_BREAKS, breaks(warehouse.read(own_nav, matching=dates), holdings), FUND_DATE, scope=dates)
 
 
 def snapshot_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -143,7 +166,5 @@ def incremental_company_nav(
         if COMPANY_NAV not in warehouse:
             update_company_nav(warehouse, *snapshot_deliveries(spark, data_dir))
     deltas = [read_table(spark, data_dir, name) for name in ("fund_deltas", "company_deltas")]
-    for deliveries in split_increments(deltas, increments, first_batch):
-        with warehouse.transaction():
-            update_company_nav(warehouse, *deliveries)
+    apply_increments(warehouse, COMPANY_NAV, deltas, partial(update_company_nav, warehouse), increments, first_batch)
     return warehouse.read(COMPANY_NAV)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundnav.domain import COMPANY_FIGURE, COMPANY_GRAIN, FUND_FIGURE, FUND_GRAIN
 from fundnav.model.staging import stage_companies, stage_funds
 from fundnav.operators.versions import flag_best, highest, keep_best, lowest
-from fundnav.plans.increments import ARRIVAL, as_delivery, split_increments
+from fundnav.plans.increments import ARRIVAL, BY_QUARTER, apply_increments, as_delivery
 from fundnav.session import materialize
 from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
@@ -27,28 +27,27 @@ def start_fact(warehouse: Warehouse, name: str, rows: DataFrame, figure: list[st
         if name not in warehouse:
             flagged = flag_best(rows, figure, highest(_INDEX) + tie_break, _LATEST)
             versions = keep_best(flagged, [*figure, _INDEX], [~F.col(_LATEST), *tie_break])
-            warehouse.replace(name, as_delivery(versions).withColumn("in_snapshot", F.lit(True)))
+            warehouse.replace(name, as_delivery(versions).withColumn("in_snapshot", F.lit(True)), split_by=BY_QUARTER)
 
 
 def merge_into_fact(warehouse: Warehouse, name: str, deliveries: DataFrame, figure: list[str]) -> None:
-    """Insert or replace the delivered versions, and move the flags of their figures, in one commit.
+    """Insert or replace the delivered versions, and move the flags of their figures.
 
     The latest arrival wins a grain. The stored row keeps its arrival, so an increment that is repeated or
     comes out of order displaces nothing newer.
     """
     grain = [*figure, _INDEX]
     values = [column for column in deliveries.columns if column not in (*grain, *ARRIVAL)]
-    with warehouse.transaction():
-        stored = warehouse.read(name, matching=deliveries.select(figure).distinct())
-        contenders = stored.unionByName(deliveries, allowMissingColumns=True)
-        versions = contenders.groupBy(grain).agg(
-            F.max(F.struct(*ARRIVAL, F.isnotnull(_LATEST).alias("was_stored"), *values)).alias("winner"),
-            F.max(F.col("in_snapshot").eqNullSafe(True)).alias("in_snapshot"),
-            F.max(_LATEST).alias("was_latest"),
-        )
-        merged = flag_best(materialize(versions), figure, highest(_INDEX), _LATEST).select("*", "winner.*")
-        changed = merged.where(~F.col("was_stored") | (F.col(_LATEST) != F.col("was_latest")))
-        warehouse.upsert(name, changed.select(stored.columns), grain)
+    stored = warehouse.read(name, matching=deliveries.select(figure).distinct())
+    contenders = stored.unionByName(deliveries, allowMissingColumns=True)
+    versions = contenders.groupBy(grain).agg(
+        F.max(F.struct(*ARRIVAL, F.isnotnull(_LATEST).alias("was_stored"), *values)).alias("winner"),
+        F.max(F.col("in_snapshot").eqNullSafe(True)).alias("in_snapshot"),
+        F.max(_LATEST).alias("was_latest"),
+    )
+    merged = flag_best(materialize(versions), figure, highest(_INDEX), _LATEST).select("*", "winner.*")
+    changed = merged.where(~F.col("was_stored") | (F.col(_LATEST) != F.col("was_latest")))
+    warehouse.upsert(name, changed.select(stored.columns), grain)
 
 
 def read_fact(warehouse: Warehouse, name: str) -> DataFrame:
@@ -77,8 +76,12 @@ def merge_fund_transactions(
     warehouse = Warehouse(spark, warehouse_dir)
     snapshot = _fund_versions(read_table(spark, data_dir, "fund_data"))
     start_fact(warehouse, FUND_FACT, snapshot, FUND_FIGURE, highest("transaction_amount"))
-    for [deliveries] in split_increments([read_table(spark, data_dir, "fund_deltas")], increments, first_batch):
+
+    def merge(deliveries: DataFrame) -> None:
         merge_into_fact(warehouse, FUND_FACT, _fund_versions(deliveries, *ARRIVAL), FUND_FIGURE)
+
+    deltas = [read_table(spark, data_dir, "fund_deltas")]
+    apply_increments(warehouse, FUND_FACT, deltas, merge, increments, first_batch)
     return read_fact(warehouse, FUND_FACT)
 
 
@@ -94,6 +97,10 @@ def merge_company_valuations(
     snapshot = _company_versions(read_table(spark, data_dir, "company_data"))
     tie_break = highest("gross_holding_value") + lowest("company_name")
     start_fact(warehouse, COMPANY_FACT, snapshot, COMPANY_FIGURE, tie_break)
-    for [deliveries] in split_increments([read_table(spark, data_dir, "company_deltas")], increments, first_batch):
+
+    def merge(deliveries: DataFrame) -> None:
         merge_into_fact(warehouse, COMPANY_FACT, _company_versions(deliveries, *ARRIVAL), COMPANY_FIGURE)
+
+    deltas = [read_table(spark, data_dir, "company_deltas")]
+    apply_increments(warehouse, COMPANY_FACT, deltas, merge, increments, first_batch)
     return read_fact(warehouse, COMPANY_FACT)

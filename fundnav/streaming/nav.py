@@ -11,7 +11,7 @@ from fundnav.functions.nulls import known
 from fundnav.model.staging import stage_companies
 from fundnav.model.transactions import is_type
 from fundnav.operators.versions import highest
-from fundnav.plans.increments import ARRIVAL, as_delivery, latest_arrival, merge_best
+from fundnav.plans.increments import ARRIVAL, as_delivery, by_fund, latest_arrival, merge_best
 from fundnav.plans.live_nav import FUND_NAV, OPEN_BREAKS, snapshot_deliveries, update_fund_nav, update_open_breaks
 from fundnav.quality.rows import has_valid_date
 from fundnav.sources.tables import read_table, stream_deliveries, stream_table
@@ -41,7 +41,7 @@ def update_current_holdings(warehouse: Warehouse, company_deliveries: DataFrame)
         )
     )
     ranking = highest(F.unix_date("valuation_date"), "transaction_index") + latest_arrival()
-    merge_best(warehouse, CURRENT_HOLDINGS, valuations, HOLDING, ranking)
+    merge_best(warehouse, CURRENT_HOLDINGS, valuations, HOLDING, ranking, by_fund(warehouse.spark))
 
 
 def stream_current_holdings(
@@ -85,8 +85,7 @@ def stream_break_alerts(
 ) -> DataFrame:
     """Keep the open reconciliation breaks current from the fund and company streams together.
 
-    Either side of a date may arrive first, by any margin, and a repaired break is withdrawn. The job keeps
-    the live figures of both sides itself, so no other job may update them in the same warehouse.
+    Either side of a date may arrive first, by any margin, and a repaired break is withdrawn.
     """
     with Warehouse(spark, warehouse_dir).transaction() as warehouse:
         if OPEN_BREAKS not in warehouse:

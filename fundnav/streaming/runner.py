@@ -3,8 +3,8 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from fundnav.session import no_rows, temporary_intermediates
 from fundnav.sources.warehouse import Warehouse
 
 # A backlog is worked off in batches of this many files, so that a stop loses little work.
@@ -29,7 +29,7 @@ def run_stream(
     position = f"stream:{target}"
 
     def commit(batch: DataFrame, number: int) -> None:
-        with warehouse.transaction():
+        with temporary_intermediates(warehouse.spark), warehouse.transaction():
             if number > warehouse.progress.get(position, -1):
                 apply_batch(batch)
                 warehouse.progress[position] = number
@@ -43,11 +43,5 @@ def run_stream(
         query.stop()
     with warehouse.transaction():
         if target not in warehouse:
-            apply_batch(_no_rows(stream))
+            apply_batch(no_rows(warehouse.spark, stream.schema))
     return warehouse.read(target)
-
-
-def _no_rows(stream: DataFrame) -> DataFrame:
-    """An empty batch, which creates the tables of a stream that has not received any file yet."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
-    return stream.sparkSession.range(0).select(nulls)
