@@ -29,32 +29,41 @@ SOURCE_TABLES = ["fund_data", "company_data"]
 FILE_STATUSES = "audit/file_statuses"
 
 
-def land_files(warehouse: Warehouse, files: DataFrame, source_table: str, eligible: DataFrame | None = None) -> None:
+def _table_name(source_table: str, verified: bool) -> str:
+    return f"verified_{source_table}" if verified else source_table
+
+
+def land_files(warehouse: Warehouse, files: DataFrame, source_table: str, verified: DataFrame | None = None) -> None:
     """Append the lines of the table's new files to ``raw/<table>`` or ``quarantine/<table>_lines``.
 
     The first delivery of a name settles that name for good, and ``raw/<table>_files`` remembers it. All three
-    tables change in the caller's transaction, so a file is loaded once however often the job stops. If
-    ``eligible`` lists deliveries, only those are considered.
+    tables change in the caller's transaction, so a file is loaded once however often the job stops.
+
+    If ``verified`` lists the sound deliveries, only those are considered. They go to tables of their own, named
+    ``verified_<table>``, which a load without verification can neither add to nor block.
     """
-    ledger = f"raw/{source_table}_files"
-    firsts = first_deliveries(files if eligible is None else eligible)
+    name = _table_name(source_table, verified is not None)
+    ledger = f"raw/{name}_files"
+    firsts = first_deliveries(files if verified is None else verified)
     if ledger in warehouse:
         firsts = firsts.join(warehouse.read(ledger), "file_name", "anti")
-    new_files = files.join(warehouse.append(ledger, firsts), ["file_name", "file_id"], "semi")
-    lines = materialize(parse_files(new_files, source_table))
+    new_files = warehouse.append(ledger, firsts)
+    if f"raw/{name}" in warehouse and new_files.isEmpty():
+        return
+    lines = materialize(parse_files(files.join(new_files, ["file_name", "file_id"], "semi"), source_table))
     accepted = lines.where(F.isnull("reason")).select(
         *LINEAGE, *SCHEMAS[source_table].names, utc_date("extracted_at").alias("extract_date")
     )
-    warehouse.append(f"raw/{source_table}", accepted, partition_by="extract_date")
-    warehouse.append(f"quarantine/{source_table}_lines", lines.where(known("reason")).select(REJECT_COLUMNS))
+    warehouse.append(f"raw/{name}", accepted, partition_by="extract_date")
+    warehouse.append(f"quarantine/{name}_lines", lines.where(known("reason")).select(REJECT_COLUMNS))
 
 
-def landed_rows(warehouse: Warehouse, source_table: str) -> DataFrame:
-    return warehouse.read(f"raw/{source_table}").drop("extract_date")
+def landed_rows(warehouse: Warehouse, source_table: str, verified: bool = False) -> DataFrame:
+    return warehouse.read(f"raw/{_table_name(source_table, verified)}").drop("extract_date")
 
 
-def rejected_lines(warehouse: Warehouse, source_table: str) -> DataFrame:
-    return warehouse.read(f"quarantine/{source_table}_lines")
+def rejected_lines(warehouse: Warehouse, source_table: str, verified: bool = False) -> DataFrame:
+    return warehouse.read(f"quarantine/{_table_name(source_table, verified)}_lines")
 
 
 def _deliveries(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
@@ -103,8 +112,8 @@ def files_to_company_nav(
     with warehouse.transaction():
         staged_funds, staged_companies = store_models(
             warehouse,
-            stg_fund_data=stage_funds(landed_rows(warehouse, "fund_data")),
-            stg_company_data=stage_companies(landed_rows(warehouse, "company_data")),
+            stg_fund_data=stage_funds(landed_rows(warehouse, "fund_data", verified=True)),
+            stg_company_data=stage_companies(landed_rows(warehouse, "company_data", verified=True)),
         )
         transactions = current_transactions(staged_funds)
         [fund_nav] = store_models(warehouse, fct_fund_nav=fund_nav_fact(roll_forward(transactions)))

@@ -88,7 +88,7 @@ def test_a_sound_redelivery_replaces_a_damaged_file(spark, tables, warehouse_dir
         files_to_company_nav(spark, data_dir, warehouse_dir)
     nav = files_to_company_nav(spark, data_dir, warehouse_dir)
     assert values(nav, "company_id", "investor_company_nav") == [(2, 10), (3, 20)]
-    assert landed_rows(Warehouse(spark, warehouse_dir), "company_data").count() == 2
+    assert landed_rows(Warehouse(spark, warehouse_dir), "company_data", verified=True).count() == 2
 
 
 def test_the_chain_from_files_equals_its_steps_in_sql(spark, messy_dir):
