@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundnav.functions.nulls import known
-from fundnav.operators.joins import attach
+from fundnav.operators.joins import attach, union_all
 from fundnav.operators.timeline import up_to
 from fundnav.operators.versions import highest, keep_best, lowest
 from fundnav.session import materialize, materialize_all
 
 _FINGERPRINT = ["fingerprint_0", "fingerprint_1"]
-_AS_MATCH = {"owner": "match", "size": "match_size", "left": "match_left"}
+
+# An item is common if it would propose 2 to the power of this many pairs, or more.
+_COMMON = 8
 
 
 def _fingerprint(column: str) -> list[Column]:
@@ -54,15 +56,21 @@ def count_shared_items(members: DataFrame, tile_size: int = 256) -> DataFrame:
     )
 
 
-def best_matches(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+def best_matches(queries: DataFrame, candidates: DataFrame, tile_size: int = 256) -> DataFrame:
     """For each query set, the candidate that shares most items among those sharing half their union or more.
 
     Both inputs hold distinct (owner, item) rows. Returns (owner, match, shared); the smallest candidate wins
-    a tie. The result is exact, yet a common item does not pair up all the sets that hold it:
+    a tie. The result is exact. Items are ordered from rare to common, and three rules keep the common ones
+    from pairing up all the sets that hold them:
 
-    - candidates that no query can tell apart are reduced to the smallest of them;
     - two such similar sets must share an item from the rarer half of each (prefix filtering; Chaudhuri,
-      Ganti and Kaushik, 2006), so only those items propose pairs, which are then counted in full.
+      Ganti and Kaushik, 2006), so only those items propose pairs, which are then counted in full;
+    - of the candidates that have the same size and the same items from some item on, that item proposes only
+      the smallest, since the others can beat it only through a rarer item, which then proposes them;
+    - rare items go first, and a common one proposes nothing if too few are left to reach the best match so far.
+
+    What stays quadratic is many sets that differ only in which common items they combine. Those pairs are formed
+    in tiles of about ``tile_size`` queries.
     """
     rarity = materialize(
         queries.groupBy("item")
@@ -71,55 +79,65 @@ def best_matches(queries: DataFrame, candidates: DataFrame) -> DataFrame:
         .select("item", F.floor(F.log2("queries") + F.log2("candidates")).alias("commonness"))
     )
     asked, offered = materialize_all(_matchable(queries, rarity), _matchable(candidates, rarity))
-    offered = _distinguishable(offered).withColumnsRenamed(_AS_MATCH)
-    counted = (
-        attach(asked.select("owner", "item"), _propose(asked, offered), ["owner"])
-        .join(offered, ["match", "item"], "semi")
-        .groupBy("owner", "match", "needed")
-        .agg(F.count("*").alias("shared"))
-    )
-    similar = counted.where(F.col("shared") >= F.col("needed")).drop("needed")
-    return keep_best(similar, ["owner"], highest("shared") + lowest("match"))
-
-
-def _propose(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    prefixes = asked.where(2 * F.col("left") >= F.col("size"))
+
+    def best_through(items: DataFrame, *earlier: DataFrame) -> DataFrame:
+        counted = (
+            attach(asked.select("owner", "item"), _propose(items, offered, tile_size), ["owner"])
+            .join(offered.select(F.col("owner").alias("match"), "item"), ["match", "item"], "semi")
+            .groupBy("owner", "match", "needed")
+            .agg(F.count("*").alias("shared"))
+        )
+        similar = counted.where(F.col("shared") >= F.col("needed")).drop("needed")
+        return keep_best(union_all([similar, *earlier]), ["owner"], highest("shared") + lowest("match"))
+
+    is_common = F.col("commonness") >= _COMMON
+    best = best_through(prefixes.where(~is_common).withColumn("shared", F.lit(0)))
+    if prefixes.where(is_common).isEmpty():
+        return best
+    best = materialize(best)
+    return best_through(attach(prefixes.where(is_common), best.drop("match"), ["owner"], "left"), best)
+
+
+def _propose(asked: DataFrame, offered: DataFrame, tile_size: int) -> DataFrame:
     """The pairs of sets that share an item and have enough left from there on to reach the overlap ``needed``.
 
-    That depends only on the sizes, so it is decided for each kind of set first. Owners are paired only if
-    their kinds fit.
+    That depends only on the sizes and on what a query's best match so far ``shared``, so it is decided for each
+    kind of set first. Owners are paired only if their kinds fit.
     """
-    asked_kind, offered_kind = ["item", "size", "left"], ["item", "match_size", "match_left"]
-    asked_prefixes = asked.where(2 * F.col("left") >= F.col("size"))
-    offered_prefixes = offered.where(2 * F.col("match_left") >= F.col("match_size"))
+    asked_kind, offered_kind = ["item", "size", "left", "shared"], ["item", "match_size", "match_left"]
+    smallest = (
+        offered.where(2 * F.col("left") >= F.col("size"))
+        .groupBy("item", F.col("size").alias("match_size"), F.col("left").alias("match_left"), *_FINGERPRINT)
+        .agg(F.min("owner").alias("match"))
+        .drop(*_FINGERPRINT)
+    )
     fitting_kinds = (
-        asked_prefixes.select(asked_kind)
-        .distinct()
-        .join(offered_prefixes.select(offered_kind).distinct(), "item")
-        .withColumn("needed", (F.col("size") + F.col("match_size")) / 3)
+        asked.groupBy(asked_kind)
+        .agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+        .join(smallest.select(offered_kind).distinct(), "item")
+        .withColumn("needed", F.greatest((F.col("size") + F.col("match_size")) / 3, "shared"))
         .where(F.least("left", "match_left") >= F.col("needed"))
     )
-    pairs = attach(asked_prefixes, fitting_kinds, asked_kind).join(offered_prefixes, offered_kind)
-    return pairs.select("owner", "match", "needed").distinct()
+    seeking = attach(asked, fitting_kinds, asked_kind).withColumn("tile", F.pmod(F.xxhash64("owner"), "tiles"))
+    seeking = materialize(seeking.select("owner", "needed", *offered_kind, "tile"))
+    sought = attach(smallest, seeking.select(*offered_kind, "tile").distinct(), offered_kind)
+    return seeking.join(sought.hint("merge"), [*offered_kind, "tile"]).select("owner", "match", "needed").distinct()
 
 
 def _matchable(members: DataFrame, rarity: DataFrame) -> DataFrame:
-    """The rows whose item both sides have, with their set's ``size`` and the items ``left`` from there on.
+    """The rows whose item both sides have, with their set's ``size``, the items ``left`` and those items' fingerprint.
 
     Items are ordered from rare to common in classes that double in frequency, so the window per set is small.
     """
     classed = attach(members, rarity, ["item"], "left")
-    classes = classed.groupBy("owner", "commonness").count()
+    classes = classed.groupBy("owner", "commonness").agg(F.count("*").alias("count"), *_fingerprint("item"))
+    from_here_on = up_to(["owner"], F.desc_nulls_last("commonness"))
     counts = classes.select(
         "owner",
         "commonness",
         F.sum("count").over(Window.partitionBy("owner")).alias("size"),
-        F.sum("count").over(up_to(["owner"], F.desc_nulls_last("commonness"))).alias("left"),
+        F.sum("count").over(from_here_on).alias("left"),
+        *[F.bit_xor(name).over(from_here_on).alias(name) for name in _FINGERPRINT],
     )
-    return attach(classed.where(known("commonness")), counts, ["owner", "commonness"]).drop("commonness")
-
-
-def _distinguishable(matchable: DataFrame) -> DataFrame:
-    """Of the sets with the same size and the same matchable items, only the smallest owner's rows."""
-    sets = matchable.groupBy("owner", "size").agg(*_fingerprint("item"))
-    smallest = sets.groupBy("size", *_FINGERPRINT).agg(F.min("owner").alias("owner"))
-    return attach(matchable, smallest.select("owner"), ["owner"], "semi")
+    return attach(classed.where(known("commonness")), counts, ["owner", "commonness"])
