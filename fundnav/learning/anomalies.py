@@ -1,7 +1,8 @@
 """Scoring valuations by how unusual they are for their own history and their peers.
 
 A valuation is compared with a baseline from its own holding, and that move with the moves of its sector in
-the same quarter. The score counts standard deviations of those peer moves.
+the same quarter. The score counts standard deviations of those peer moves. A mark that has not moved at
+all is scored by how rarely its peers repeat theirs.
 """
 
 import math
@@ -25,11 +26,11 @@ _ORDINARY_MOVE = math.log(2)
 # A value has to be this many powers of ten off, give or take an ordinary move, to be a unit slip.
 _SLIP_DIGITS = 2
 
-# A mark is stale once it has been repeated this often.
-_STALE_REPEATS = 2
+# A mark is stale if its peers would repeat theirs as often in a row with this chance at most.
+_STALE_CHANCE = 0.1
 
-# Each peer group is blended with this many typical moves, so that a small group has a usable spread.
-_PRIOR_MOVES, _PRIOR_SPREAD = 10, 0.1
+# Each peer group is blended with this many typical moves, so that a small group has usable statistics.
+_PRIOR_MOVES, _PRIOR_SPREAD, _PRIOR_REPEAT_RATE = 10, 0.1, 0.01
 
 
 def _log_move(value: Column | str, baseline: Column | str) -> Column:
@@ -40,18 +41,21 @@ def _log_move(value: Column | str, baseline: Column | str) -> Column:
 def with_baselines(valuations: DataFrame) -> DataFrame:
     """Add ``baseline``, the holding's previous value, and ``repeats``, how often in a row it has not changed.
 
-    A value far from the median of the five reports around it is a spike, and that median stands in for it as
-    a baseline. Otherwise the sound report after a slip would look as odd as the slip.
+    A value far from the median of the up to four other reports around it is a spike, and that median stands in for
+    it as a baseline. Otherwise the sound report after a slip would look as odd as the slip. Of two middle values
+    the nearer one counts, and a single other report outvotes nothing.
     """
     by_date, value = in_order(HOLDING, "report_date"), F.col("company_valuation")
-    around = F.sort_array(F.collect_list(value).over(by_date.rowsBetween(-2, 2)))
+    around = F.sort_array(F.array_compact(F.array(*[F.lead(value, step).over(by_date) for step in (-2, -1, 1, 2)])))
+    low, high = (F.get("around", F.shiftright(F.size("around") - shift, 1)) for shift in (1, 0))
+    nearer_middle = F.when(F.abs(value - low) <= F.abs(value - high), low).otherwise(high)
     is_spike = (value != 0) & ~ratio(value, "median").between(math.exp(-_ORDINARY_MOVE), math.exp(_ORDINARY_MOVE))
     stand_in = F.when(is_spike, F.col("median"))
     position = F.row_number().over(by_date)
     is_remarked = ~value.eqNullSafe(F.lag(value).over(by_date))
     return (
         valuations.withColumns({"around": around, "position": position, "remarked_at": F.when(is_remarked, position)})
-        .withColumn("median", F.get("around", F.shiftright(F.size("around"), 1)))
+        .withColumn("median", F.when(F.size("around") > 1, nearer_middle))
         .select(
             *valuations.columns,
             F.coalesce(F.lag(F.coalesce(stand_in, value)).over(by_date), stand_in).alias("baseline"),
@@ -70,31 +74,35 @@ def score_valuations(holdings: DataFrame, threshold: float) -> DataFrame:
     moves = with_baselines(valuations).withColumns(
         {"move": _log_move(value, "baseline"), "quarter": quarter_number("report_date")}
     )
+    is_repeat = (value != 0) & (F.col("repeats") > 0)
     ordinary = F.when(F.abs(move) <= _ORDINARY_MOVE, move)
     weight = F.count(ordinary) / (F.count(ordinary) + _PRIOR_MOVES)
     yardsticks = moves.groupBy(peers).agg(
         (weight * F.coalesce(F.avg(ordinary), F.lit(0))).alias("peer_move"),
         F.sqrt(weight * F.coalesce(F.var_pop(ordinary), F.lit(0)) + (1 - weight) * _PRIOR_SPREAD**2).alias("spread"),
+        F.count("baseline").alias("peer_count"),
+        F.count_if(is_repeat).alias("peer_repeats"),
     )
+    others_repeating = F.col("peer_repeats") - 1 + _PRIOR_MOVES * _PRIOR_REPEAT_RATE
+    repeat_rate = others_repeating / (F.col("peer_count") - 1 + _PRIOR_MOVES)
 
     digits = F.round(move / math.log(10))
     is_slip = (F.abs(digits) >= _SLIP_DIGITS) & (F.abs(move - digits * math.log(10)) <= _ORDINARY_MOVE)
     is_flip = F.signum(value) * F.signum("baseline") < 0
-    is_stale = (value != 0) & (F.col("repeats") >= _STALE_REPEATS)
     is_write_off = (value == 0) & (F.col("baseline") != 0)
     score = F.greatest(
         F.lit(0.0),
         F.abs(move - F.col("peer_move")) / F.col("spread"),
         # A flip moves the value by twice its size, which the ratio of the sizes does not show.
         F.when(is_flip, F.greatest(2 / F.col("spread"), F.lit(threshold))),
-        F.when(value != 0, threshold * F.col("repeats") / _STALE_REPEATS),
+        F.when(is_repeat, threshold * F.col("repeats") * F.log(repeat_rate) / math.log(_STALE_CHANCE)),
         F.when(is_write_off, threshold),
     )
     label = (
         F.when(F.col("anomaly_score") < threshold, None)
         .when(is_slip, "unit_slip")
         .when(is_flip, "sign_flip")
-        .when(is_stale, "stale_mark")
+        .when(is_repeat, "stale_mark")
         .when(is_write_off, "write_off")
         .otherwise("unusual_move")
     )

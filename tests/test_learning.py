@@ -119,6 +119,8 @@ def test_planted_anomalies_are_labelled_and_their_neighbours_are_not(spark, tabl
         6: {4: 0, 5: 0},
         7: {5: steady[5] * 4},
         8: {3: None},
+        9: {4: steady[3]},
+        10: {1: steady[1] * 1000, **dict.fromkeys(range(2, 6))},
     }
     rows = [
         company_row(company_id, day, planted.get(company_id, {}).get(quarter, steady[quarter]))
@@ -126,13 +128,21 @@ def test_planted_anomalies_are_labelled_and_their_neighbours_are_not(spark, tabl
         for quarter, day in enumerate(QUARTER_ENDS[:6])
     ]
     scored = valuation_anomalies(spark, tables(company_data=rows)).collect()
-    assert len(scored) == len(rows) - 1
+    assert len(scored) == len(rows) - 5
     labelled = [(row.company_id, QUARTER_ENDS.index(row.report_date), row.anomaly) for row in scored if row.anomaly]
     assert sorted(labelled) == [
         (2, 3, "unit_slip"),
         (3, 0, "unit_slip"),
         (4, 2, "sign_flip"),
+        (5, 2, "stale_mark"),
         (5, 3, "stale_mark"),
         (6, 4, "write_off"),
         (7, 5, "unusual_move"),
+        (9, 4, "stale_mark"),
+        (10, 1, "unit_slip"),
     ]
+
+
+def test_a_repeated_mark_is_not_stale_where_most_peers_repeat_theirs(spark, tables):
+    rows = [company_row(company_id, day, 100) for company_id in range(2, 40) for day in QUARTER_ENDS[:3]]
+    assert values(valuation_anomalies(spark, tables(company_data=rows)), "anomaly") == [None] * len(rows)
