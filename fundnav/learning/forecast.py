@@ -7,7 +7,7 @@ log growth is regressed on the last two, with a drift per sector.
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from fundnav.session import materialize
 _MAX_GROWTH = 0.5
 
 _TRENDS = ["last_growth", "earlier_growth"]
-_FEATURE_SLOTS = 256
+_SECTOR_SLOTS = 256
 
 
 def growth_examples(holdings: DataFrame) -> DataFrame:
@@ -66,9 +66,10 @@ def growth_examples(holdings: DataFrame) -> DataFrame:
 
 def fit_growth_model(training: DataFrame) -> PipelineModel:
     """Fit by the normal equations: one pass, whose result has a fixed size however many sectors there are."""
-    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=[*_TRENDS, "is_new", "sector"], outputCol="features")
+    hasher = FeatureHasher(numFeatures=_SECTOR_SLOTS, inputCols=["sector"], outputCol="sector_slots")
+    assembler = VectorAssembler(inputCols=[*_TRENDS, "is_new", "sector_slots"], outputCol="features")
     regression = LinearRegression(labelCol="next_growth", solver="normal", regParam=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(training)
+    return Pipeline(stages=[hasher, assembler, regression]).fit(training)
 
 
 def forecast_valuations(holdings: DataFrame, fit_through: date, last_target: date) -> DataFrame:
