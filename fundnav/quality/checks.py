@@ -1,31 +1,32 @@
 """Declarative data checks. A check passes when it has no offenders.
 
-Each kind of check looks for the offenders of all its instances together, so that, for example, the many row
-checks of a table share one scan.
+Each kind of check looks for the offenders of all its instances together, so a table that passes is
+scanned three times at most: for its rows, for its foreign keys and for repeats.
 """
 
 import operator
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundnav.functions.money import or_zero
 from fundnav.functions.nulls import known
 from fundnav.operators.joins import attach, union_all
-from fundnav.session import concurrently, materialize
+from fundnav.session import concurrently, materialize, small_table
 
 Tables = Mapping[str, DataFrame]
 
 CHECK_IDENTITY = ["table_name", "check_name", "column_name"]
 ALL_COLUMNS = "*"
 
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 class ChecksFailed(Exception):
     """Data did not pass checks that it had to."""
@@ -42,6 +43,11 @@ class Check(ABC):
     def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
         """One row per failure of the numbered checks: the number as ``check``, and the ``offender`` as JSON."""
 
+    @classmethod
+    def count(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
+        """The ``count`` of failures of each ``check`` that has any."""
+        return cls.find(tables, checks).groupBy("check").count()
+
 
 @dataclass(frozen=True, eq=False)
 class QueryCheck(Check):
@@ -62,41 +68,118 @@ class RowCheck(Check):
 
     @classmethod
     def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
-        def offenders(table: str) -> DataFrame:
-            conditions = {number: check.fails for number, check in checks.items() if check.table == table}
-            failed = F.array_compact(F.array(*[F.when(fails, number) for number, fails in conditions.items()]))
-            return _as_offenders(tables[table].where(reduce(operator.or_, conditions.values())), F.explode(failed))
+        def offenders(rows: DataFrame, own: dict[int, Self]) -> DataFrame:
+            failed = F.array_compact(F.array(*[F.when(check.fails, number) for number, check in own.items()]))
+            fails_any = reduce(operator.or_, [check.fails for check in own.values()])
+            return _as_offenders(rows.where(fails_any), F.explode(failed))
 
-        return union_all(map(offenders, dict.fromkeys(check.table for check in checks.values())))
+        return _per_table(tables, checks, offenders)
 
 
 @dataclass(frozen=True, eq=False)
 class RelationshipCheck(Check):
-    """Fails for each row whose non-null key is missing from a parent column."""
+    """Fails for each row whose non-null key is missing from a parent column of the same type."""
 
     parent_table: str
     parent_column: str
 
-    def missing_keys(self, tables: Tables) -> DataFrame:
-        used = tables[self.table].select(self.column).where(known(self.column)).distinct()
-        valid = tables[self.parent_table].select(F.col(self.parent_column).alias(self.column))
-        return used.join(valid, self.column, "anti")
+    @classmethod
+    def count(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
+        return cls._missing_keys(tables, checks).groupBy("check").agg(F.sum("count").alias("count"))
 
     @classmethod
     def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
-        """Only distinct keys meet the parents. Whole rows are then fetched for just the missing ones, if any."""
-        keys = {number: f"key_{number}" for number in checks}
-        missing = materialize(union_all(checks[number].missing_keys(tables).toDF(keys[number]) for number in checks))
+        """Whole rows are fetched only for the checks that fail."""
+        missing = materialize(cls._missing_keys(tables, checks).drop("count"))
+
+        def offenders(rows: DataFrame, own: dict[int, Self]) -> DataFrame:
+            keyed = rows.select(F.struct("*").alias("row"), cls._keys(own))
+            return attach(keyed, missing, ["check", "key"], "semi").select("check", _json(F.col("row")))
+
+        return _per_table(tables, _named_in(missing, checks), offenders)
+
+    @staticmethod
+    def _keys(checks: dict[int, Check]) -> Column:
+        return _per_check(checks, "key", lambda check: f"string(`{check.column}`)")
+
+    @classmethod
+    def _missing_keys(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
+        """One scan counts all foreign keys of a table, and only those counts meet the parents."""
 
-        def offenders(number: int, check: Self) -> DataFrame:
-            orphans = missing.select(keys[number]).where(known(keys[number])).toDF(check.column)
-            return _as_offenders(attach(tables[check.table], orphans, [check.column], "semi"), F.lit(number))
+        def used_keys(rows: DataFrame, own: dict[int, Self]) -> DataFrame:
+            columns = sorted({check.column for check in own.values()})
+            return rows.groupingSets([[column] for column in columns], *columns).count().select(cls._keys(own), "count")
+
+        parents = {number: replace(c, table=c.parent_table, column=c.parent_column) for number, c in checks.items()}
+        valid = _per_table(tables, parents, lambda rows, own: rows.select(cls._keys(own)))
+        return _per_table(tables, checks, used_keys).where(known("key")).join(valid, ["check", "key"], "anti")
+
+
+@dataclass(frozen=True, eq=False)
+class UniquenessCheck(Check):
+    """Fails for each combination of values that several rows hold."""
+
+    columns: Sequence[str]
+    nulls_pass: bool
+
+    def hash_sql(self) -> str:
+        hashed = f"xxhash64({', '.join(f'`{column}`' for column in self.columns)})"
+        return f"if(`{self.column}` IS NULL, NULL, {hashed})" if self.nulls_pass else hashed
+
+    @classmethod
+    def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
+        """One scan of a table shuffles a hash per row and check. Only where one repeats are the values compared."""
+        hashes = _per_table(tables, checks, lambda rows, own: rows.select(_per_check(own, "hash", cls.hash_sql)))
+        suspects = materialize(_repeated(hashes.where(known("hash"))).drop("count"))
 
-        return union_all(offenders(number, check) for number, check in checks.items())
+        def suspect_values(rows: DataFrame, own: dict[int, Self]) -> DataFrame:
+            hashed = rows.select(F.struct("*").alias("row"), _per_check(own, "hash", cls.hash_sql))
+            values = [
+                F.when(F.col("check") == number, _json(F.struct(*[f"row.`{column}`" for column in check.columns])))
+                for number, check in own.items()
+            ]
+            suspected = attach(hashed, suspects, ["check", "hash"], "semi")
+            return suspected.select("check", F.coalesce(*values).alias("offender"))
+
+        repeats = _repeated(_per_table(tables, _named_in(suspects, checks), suspect_values))
+        with_count = F.regexp_replace("offender", "}$", F.format_string(',"row_count":%d}', "count"))
+        return repeats.select("check", with_count.alias("offender"))
+
+
+def _per_table(tables: Tables, checks: dict[int, Check], search: Callable[[DataFrame, dict], DataFrame]) -> DataFrame:
+    """Stack what ``search`` makes of each table and its own checks; no offenders if there are no checks."""
+    by_table = defaultdict(dict)
+    for number, check in checks.items():
+        by_table[check.table][number] = check
+    if not by_table:
+        return small_table(_session_of(tables), [], "check int, offender string")
+    return union_all(search(tables[table], own) for table, own in by_table.items())
+
+
+def _per_check(checks: dict[int, Check], name: str, sql: Callable[[Check], str]) -> Column:
+    """A generator of one row per check: its number as ``check``, and its expression as ``name``."""
+    pairs = ", ".join(f"{number}, {sql(check)}" for number, check in checks.items())
+    return F.expr(f"stack({len(checks)}, {pairs}) AS (`check`, `{name}`)")
+
+
+def _named_in(rows: DataFrame, checks: dict[int, Check]) -> dict[int, Check]:
+    return {number: checks[number] for number in sorted(rows.agg(F.collect_set("check")).first()[0])}
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(rows.columns).count().where(F.col("count") > 1)
+
+
+def _session_of(tables: Tables) -> SparkSession:
+    return next(iter(tables.values())).sparkSession
+
+
+def _json(row: Column) -> Column:
+    return F.to_json(row, _JSON_OPTIONS).alias("offender")
 
 
 def _as_offenders(rows: DataFrame, check: Column) -> DataFrame:
-    return rows.select(check.alias("check"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("offender"))
+    return rows.select(check.alias("check"), _json(F.struct("*")))
 
 
 def not_null(table: str, column: str) -> Check:
@@ -108,18 +191,14 @@ def accepted_values(table: str, column: str, values: list[str]) -> Check:
     return RowCheck(table, "accepted_values", column, ~F.col(column).isin(values))
 
 
-def _repeated(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.groupBy(columns).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
-
-
 def unique(table: str, column: str) -> Check:
     """Fails for each value that several rows hold. Nulls pass; ``not_null`` is the check for them."""
-    return QueryCheck(table, "unique", column, lambda tables: _repeated(tables[table].where(known(column)), [column]))
+    return UniquenessCheck(table, "unique", column, [column], nulls_pass=True)
 
 
 def unique_combination(table: str, columns: list[str]) -> Check:
     """Fails for each combination of values that several rows hold. Nulls are equal."""
-    return QueryCheck(table, "unique_combination", ALL_COLUMNS, lambda tables: _repeated(tables[table], columns))
+    return UniquenessCheck(table, "unique_combination", ALL_COLUMNS, columns, nulls_pass=False)
 
 
 def relationships(table: str, column: str, parent_table: str, parent_column: str) -> Check:
@@ -142,21 +221,21 @@ def pass_or_fail(passed: Column) -> Column:
 
 
 def _catalogue(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
-    listed = [
-        {"check": number, "table_name": check.table, "check_name": check.name, "column_name": check.column}
-        for number, check in enumerate(checks)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(listed))
+    listed = [(number, check.table, check.name, check.column) for number, check in enumerate(checks)]
+    return small_table(spark, listed, "check int, table_name string, check_name string, column_name string")
 
 
-def _search(tables: Tables, checks: Sequence[Check], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run the kinds of check side by side, and label what ``keep`` makes of their offenders with its check."""
-    spark = next(iter(tables.values())).sparkSession
-    by_kind = defaultdict(dict)
+def _search(tables: Tables, checks: Sequence[Check], keep_offenders: bool) -> DataFrame:
+    """Run the kinds of check side by side, and label their offenders, or only their counts, with the check."""
+    spark, by_kind = _session_of(tables), defaultdict(dict)
     for number, check in enumerate(checks):
         by_kind[type(check)][number] = check
-    found = concurrently(spark, lambda kind: materialize(keep(kind.find(tables, by_kind[kind]))), by_kind)
-    return union_all(found).join(F.broadcast(_catalogue(spark, checks)), "check").drop("check")
+
+    def search(kind: type[Check]) -> DataFrame:
+        return materialize((kind.find if keep_offenders else kind.count)(tables, by_kind[kind]))
+
+    found = union_all(concurrently(spark, search, by_kind))
+    return found.join(F.broadcast(_catalogue(spark, checks)), "check").drop("check")
 
 
 def _outcomes(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -167,7 +246,7 @@ def _outcomes(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def find_offenders(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per failure of any check, with the offending row or value as JSON text in ``offender``."""
-    return _search(tables, checks, lambda found: found).select(*CHECK_IDENTITY, "offender")
+    return _search(tables, checks, keep_offenders=True).select(*CHECK_IDENTITY, "offender")
 
 
 def count_offenders(offenders: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -177,7 +256,7 @@ def count_offenders(offenders: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """``count_offenders`` without keeping them, so that Spark reads only the checked columns."""
-    return _outcomes(_search(tables, checks, lambda found: found.groupBy("check").count()), checks)
+    return _outcomes(_search(tables, checks, keep_offenders=False), checks)
 
 
 def count_failed(results: DataFrame) -> int:
