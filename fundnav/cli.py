@@ -1,6 +1,7 @@
 """The command line: ``python -m fundnav <job> <data_dir> [options]``.
 
-A job's options are its keyword parameters. The exit status is 1 if the result reports a failed check.
+A job's options are its keyword parameters. The exit status is 1 if the result reports a failed check, if a
+job that lists offenders finds any, or if the newest extract was kept from being published.
 """
 
 import argparse
@@ -9,10 +10,14 @@ from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fundnav.jobs import Job, all_jobs
+from fundnav.plans.build import failed_check_offenders
+from fundnav.plans.publication import gated_publication, newest_is_blocked
 from fundnav.quality.checks import count_failed
+from fundnav.quality.entities import assert_duplicate_companies
+from fundnav.quality.rows import assert_transaction_date_valid, sign_convention_check
 from fundnav.session import get_session
 
 # How to read an option of each parameter type.
@@ -25,9 +30,21 @@ _OPTION_TYPES = {
     float: {"type": float},
     Decimal: {"type": Decimal},
     date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
 }
 
+# The tests that pass when their result is empty.
+_ASSERTIONS = {assert_duplicate_companies, assert_transaction_date_valid, sign_convention_check, failed_check_offenders}
+
+
+def _has_failed(job: Job, result: DataFrame) -> bool:
+    if job in _ASSERTIONS:
+        return not result.isEmpty()
+    if job is gated_publication:
+        return newest_is_blocked(result)
+    return "status" in result.columns and count_failed(result) > 0
+
 
 def _add_job(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
@@ -59,4 +76,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = spark.read.schema(result.schema).parquet(output)
     if rows_to_show:
         result.show(rows_to_show, truncate=False)
-    return int("status" in result.columns and count_failed(result) > 0)
+    return int(_has_failed(job, result))

@@ -17,6 +17,9 @@ DELIVERY_DATE = date(2026, 6, 30)
 # Past dates whose published figures must stay reproducible.
 AUDIT_DATES = (date(2023, 3, 31), date(2023, 12, 31), date(2024, 3, 31), date(2024, 9, 30))
 
+# Past dates whose scheduled quality runs a backfill makes.
+QUALITY_RUN_DATES = (date(2024, 3, 31), date(2024, 6, 30))
+
 # The learnt models are fitted up to these dates, so that what follows is a fair test of them.
 FORECAST_FIT_DATE = date(2023, 12, 31)
 HOLDOUT_START = date(2023, 1, 1)

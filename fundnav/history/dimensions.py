@@ -11,10 +11,14 @@ from fundnav.model.company_nav import commitment_terms, commitment_value
 from fundnav.model.dimensions import COMPANY_ATTRIBUTES, FUND_ATTRIBUTES
 from fundnav.model.snapshot import Snapshot
 from fundnav.model.staging import stage_companies, stage_funds
+from fundnav.model.transactions import current_holdings
 from fundnav.operators.joins import attach
 from fundnav.operators.scd import next_versions, observations
 from fundnav.operators.timeline import latest_as_of
-from fundnav.sources.extracts import extract_times, only_extracts
+from fundnav.plans.increments import revise
+from fundnav.session import materialize
+from fundnav.sources.extracts import extract_sizes, extract_times, only_extracts
+from fundnav.sources.ledger import Ledger
 from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 
@@ -23,25 +27,40 @@ COMPANY_HISTORY = "history/companies"
 
 
 def merge_extracts(warehouse: Warehouse, name: str, staged: DataFrame, key: str, attributes: list[str]) -> None:
-    """Merge staged extracts into a stored history. Applying one twice changes nothing.
+    """Merge the staged extracts that a stored history lacks, in whole or in part. Applying one twice changes nothing.
+
+    Extracts that are later than all merged ones only extend the open rows. For the entities in any other, the history
+    is made anew, so every merged extract must then be among ``staged``.
 
     An extract in which an entity is absent, or contradicts itself, says nothing about it and closes nothing.
     """
-    open_rows = warehouse.read(name).where("is_current") if name in warehouse else None
-    changes = next_versions(observations(staged, key, attributes, "extracted_at"), open_rows, key, attributes)
-    warehouse.upsert(name, changes, [key, "version"])
+
+    def versions(rows: DataFrame, open_rows: DataFrame | None = None) -> DataFrame:
+        return next_versions(observations(rows, key, attributes, "extracted_at"), open_rows, key, attributes)
+
+    ledger, sizes, row_key = Ledger(warehouse, name), extract_sizes(staged), [key, "version"]
+    merged, pending = ledger.entries(), ledger.pending(sizes)
+    if name not in warehouse:
+        warehouse.replace(name, versions(staged))
+    elif pending and all(time < pending[0] for time in merged):
+        open_rows = warehouse.read(name).where("is_current")
+        warehouse.upsert(name, versions(only_extracts(staged, pending), open_rows), row_key)
+    elif pending:
+        if not merged.keys() <= sizes.keys():
+            raise ValueError(f"A late extract cannot be merged into {name} without the extracts merged before.")
+        entities = only_extracts(staged, pending).select(key).distinct()
+        revise(warehouse, name, versions(attach(staged, entities, [key], "semi")), row_key, scope=entities)
+    for time in pending:
+        ledger.record(time, sizes[time])
 
 
 def keep_history(warehouse: Warehouse, name: str, staged: DataFrame, key: str, attributes: list[str]) -> DataFrame:
-    """Catch the history up with the earlier extracts that it lacks, merge in the newest, and return it."""
-    position = f"merged_through:{name}"
-    pending = extract_times(staged, after=warehouse.progress.get(position))
-    for times in (pending[:-1], pending[-1:]):
-        with warehouse.transaction():
-            if times or name not in warehouse:
-                merge_extracts(warehouse, name, only_extracts(staged, times), key, attributes)
-            if times:
-                warehouse.progress[position] = times[-1]
+    """Start the history from the earlier extracts if there is none, merge in what it lacks, and return it."""
+    with warehouse.transaction():
+        if name not in warehouse:
+            merge_extracts(warehouse, name, only_extracts(staged, extract_times(staged)[:-1]), key, attributes)
+    with warehouse.transaction():
+        merge_extracts(warehouse, name, staged, key, attributes)
     return warehouse.read(name)
 
 
@@ -96,5 +115,6 @@ def company_history_scd2(spark: SparkSession, data_dir: str, warehouse_dir: str
 def company_nav_historic_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far today's fund size distorts past company NAV, using the size known at each date."""
     snapshot = Snapshot(spark, data_dir)
-    history = fund_versions(read_table(spark, data_dir, "fund_extracts"))
-    return rescale_with_historic_size(snapshot.holding_values, snapshot.transactions, snapshot.funds, history)
+    history = materialize(fund_versions(read_table(spark, data_dir, "fund_extracts")))
+    with_history = attach(snapshot.staged_companies, history.select("fund_name"), ["fund_name"], "semi")
+    return rescale_with_historic_size(current_holdings(with_history), snapshot.transactions, snapshot.funds, history)

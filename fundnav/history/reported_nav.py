@@ -15,10 +15,8 @@ from fundnav.model.dimensions import fund_variants
 from fundnav.model.fund_nav import roll_forward
 from fundnav.model.staging import stage_companies, stage_funds
 from fundnav.model.transactions import current_holdings, current_transactions
-from fundnav.operators.joins import attach
 from fundnav.reports.methods import compare_methods, terms_of_both_methods
-from fundnav.session import materialize
-from fundnav.sources.extracts import extract_times, instant, only_extracts
+from fundnav.sources.extracts import extract_times, instant, last_extract_by, only_extracts
 from fundnav.sources.tables import read_table
 
 
@@ -27,36 +25,25 @@ def _nav_of(fund_rows: DataFrame, *scope: str) -> DataFrame:
     return roll_forward(current_transactions(staged, *scope), *scope)
 
 
-def last_extracts(extracts: DataFrame, as_of_dates: Sequence[date]) -> DataFrame:
-    """Each ``as_of_date`` with the ``extracted_at`` of the last extract taken by then, if there is one."""
-    dates = F.array(*[F.lit(day) for day in as_of_dates]).cast("array<date>")
-    return materialize(
-        extracts.select("extracted_at")
-        .distinct()
-        .withColumn("as_of_date", F.explode(dates))
-        .where(utc_date("extracted_at") <= F.col("as_of_date"))
-        .groupBy("as_of_date")
-        .agg(F.max("extracted_at").alias("extracted_at"))
-    )
-
-
 def replay_fund_nav(fund_extracts: DataFrame, as_of_dates: Sequence[date]) -> DataFrame:
     """For each date, the NAV from the last extract taken by then, and from that extract alone.
 
     So rows that it lacks stay deleted and later restatements are unseen. Dates that share an extract share
     one computation.
     """
-    chosen = last_extracts(fund_extracts, as_of_dates)
-    used_rows = attach(fund_extracts, chosen, ["extracted_at"], "semi")
-    nav = attach(_nav_of(used_rows, "extracted_at"), chosen, ["extracted_at"])
-    return nav.select("as_of_date", *FUND_DATE, "extracted_at", "valuation_date", "nav")
+    times = extract_times(fund_extracts)
+    chosen = {day: last_extract_by(times, day) for day in as_of_dates}
+    served_dates = F.array(*[F.when(F.col("extracted_at") == instant(time), day) for day, time in chosen.items()])
+    as_of_date = F.explode(F.array_compact(served_dates.cast("array<date>"))).alias("as_of_date")
+    nav = _nav_of(only_extracts(fund_extracts, chosen.values()), "extracted_at")
+    return nav.select(as_of_date, *FUND_DATE, "extracted_at", "valuation_date", "nav")
 
 
 def replay_company_nav(fund_extracts: DataFrame, company_extracts: DataFrame, as_of_date: date) -> DataFrame:
     """The comparison of both ownership methods, from the last fund and company extracts taken by the date."""
 
     def as_known(extracts: DataFrame) -> DataFrame:
-        return attach(extracts, last_extracts(extracts, [as_of_date]), ["extracted_at"], "semi")
+        return only_extracts(extracts, [last_extract_by(extract_times(extracts), as_of_date)])
 
     staged_funds = stage_funds(as_known(fund_extracts))
     transactions = current_transactions(staged_funds)

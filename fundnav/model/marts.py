@@ -1,0 +1,42 @@
+"""The model's building blocks as reports need them, taken from tables that are already built."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fundnav.model.dimensions import unambiguous_funds
+from fundnav.model.recipes import holdings_of
+from fundnav.model.snapshot import Snapshot
+from fundnav.operators.joins import attach
+from fundnav.plans.layers import MARTS, stored_name
+from fundnav.sources.warehouse import Warehouse
+
+
+class Marts:
+    """The counterpart of ``Snapshot`` that reads no raw table and resolves no restatement."""
+
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        self.companies = tables["dim_company"]
+        self.holding_values = holdings_of(tables["fct_company_valuations"]).drop("company_name")
+        self.fund_nav = tables["fct_fund_nav"]
+        self.company_nav_values = tables["fct_company_nav"]
+        self.implied_nav_values = tables["fct_company_nav_implied"]
+        funds = unambiguous_funds(tables["dim_fund"])
+        self.unambiguous_company_nav = attach(self.company_nav_values, funds, ["fund_name"], "semi")
+
+    @classmethod
+    def stored_in(cls, warehouse: Warehouse) -> "Marts":
+        """All of one version, whatever is committed to the warehouse afterwards."""
+        return cls({table: warehouse.read(stored_name(table)) for table in MARTS})
+
+
+Model = Snapshot | Marts
+
+
+def report_source(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Model:
+    """The marts of the warehouse if it has them all, or else the raw snapshots."""
+    if warehouse_dir:
+        warehouse = Warehouse(spark, warehouse_dir)
+        if all(stored_name(table) in warehouse for table in MARTS):
+            return Marts.stored_in(warehouse)
+    return Snapshot(spark, data_dir)

@@ -4,7 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundnav.model.dimensions import fund_variants
+from fundnav.model.company_nav import allocate_fund_nav, scale_by_commitments
+from fundnav.model.dimensions import fund_variants, unambiguous_funds
 from fundnav.model.fund_nav import roll_forward
 from fundnav.model.staging import stage_companies, stage_funds
 from fundnav.model.transactions import current_holdings, current_transactions
@@ -39,6 +40,11 @@ class Snapshot:
         """One row per row of the fund dimension."""
         return fund_variants(self.staged_funds)
 
+    @cached_property
+    def companies(self) -> DataFrame:
+        """At least one row per row of the company dimension."""
+        return self.staged_companies
+
     @cached_property
     def transactions(self) -> DataFrame:
         """The current version of each fund figure."""
@@ -57,3 +63,18 @@ class Snapshot:
     @cached_property
     def fund_nav(self) -> DataFrame:
         return roll_forward(self.transactions)
+
+    @cached_property
+    def unambiguous_company_nav(self) -> DataFrame:
+        """Method 1 without the funds that have conflicting attributes, whose values it would repeat."""
+        return scale_by_commitments(self.holdings, self.transactions, unambiguous_funds(self.funds))
+
+    @cached_property
+    def company_nav_values(self) -> DataFrame:
+        """Method 1, without company names."""
+        return scale_by_commitments(self.holding_values, self.transactions, self.funds)
+
+    @cached_property
+    def implied_nav_values(self) -> DataFrame:
+        """Method 2, without company names."""
+        return allocate_fund_nav(self.holding_values, self.fund_nav)

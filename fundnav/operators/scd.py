@@ -1,6 +1,6 @@
 """Type 2 slowly changing dimensions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundnav.functions.nulls import known
@@ -19,19 +19,16 @@ def observations(rows: DataFrame, key: str, attributes: list[str], time: str) ->
 def next_versions(observed: DataFrame, open_rows: DataFrame | None, key: str, attributes: list[str]) -> DataFrame:
     """The history rows that new observations add or close, given the rows that are open so far.
 
-    An observation opens a version if it differs from the one before. One that is no later than the open row
-    has been applied already and is ignored. A key has one row per observation, so its window is small.
+    An observation opens a version if it differs from the one before. All must be later than those
+    that the open rows were made from. A key has one row per observation, so its window is small.
     """
     timeline = observed.withColumn("version", F.lit(None).cast("int"))
     if open_rows is not None:
         timeline = timeline.unionByName(open_rows.select(timeline.columns))
     by_time, so_far = in_order([key], "valid_from"), up_to([key], "valid_from")
     is_stored, state = F.isnotnull("version"), F.struct(*attributes)
-    open_since = F.max(F.when(is_stored, F.col("valid_from"))).over(Window.partitionBy(key))
     return (
-        timeline.withColumn("open_since", open_since)
-        .where(is_stored | F.isnull("open_since") | (F.col("valid_from") > F.col("open_since")))
-        .withColumn("is_change", ~state.eqNullSafe(F.lag(state).over(by_time)))
+        timeline.withColumn("is_change", ~state.eqNullSafe(F.lag(state).over(by_time)))
         .where("is_change")
         .withColumns(
             {

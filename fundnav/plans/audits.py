@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundnav.defaults import SNAPSHOT_DATE
 from fundnav.model.company_nav import allocate_fund_nav, company_nav_fact, implied_nav_fact, scale_by_commitments
 from fundnav.model.dimensions import company_dimension, date_dimension, fund_dimension
 from fundnav.model.fund_nav import fund_nav_fact
+from fundnav.model.marts import report_source
 from fundnav.model.snapshot import Snapshot
 from fundnav.model.transactions import company_valuation_fact, fund_transaction_fact
 from fundnav.operators.joins import union_all
-from fundnav.plans.layers import store_models
+from fundnav.plans.build import build_tables
+from fundnav.plans.layers import STAGING_TABLES, store_models, stored_name
 from fundnav.quality.checks import pass_or_fail, run_checks
 from fundnav.quality.rows import row_rules, split_by_rules
 from fundnav.quality.suite import (
@@ -22,7 +23,7 @@ from fundnav.quality.suite import (
     staging_checks,
     transaction_fact_checks,
 )
-from fundnav.reports.reconciliation import reconcile_snapshot
+from fundnav.reports.reconciliation import reconciliation_of
 from fundnav.session import materialize_all
 from fundnav.sources.tables import read_table, stack
 from fundnav.sources.warehouse import Warehouse
@@ -41,7 +42,7 @@ def _computed_once(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return dict(zip(tables, materialize_all(*tables.values())))
 
 
-def check_staging(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def check_staging(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Run the 10 checks of the staging layer on the raw snapshots, before anything is built."""
     snapshot = Snapshot(spark, data_dir)
     tables = {"stg_fund_data": snapshot.staged_funds, "stg_company_data": snapshot.staged_companies}
@@ -75,17 +76,18 @@ def check_nav_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(tables, nav_fact_checks())
 
 
-def check_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the advisory checks: row counts, types, signs, zero fund sizes, company names and reconciliation."""
-    snapshot = Snapshot(spark, data_dir)
-    tables = {
-        "fund_data": snapshot.fund_data,
-        "company_data": snapshot.company_data,
-        "stg_fund_data": snapshot.staged_funds,
-        "stg_company_data": snapshot.staged_companies,
-        "dim_company": company_dimension(snapshot.staged_companies),
-        "reconciliation": reconcile_snapshot(snapshot),
-    }
+def check_advisories(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the advisory checks: row counts, types, signs, zero fund sizes, company names and reconciliation.
+
+    They test the staging tables as the warehouse has them. Those are stored first only if they are absent.
+    """
+    tables = {name: read_table(spark, data_dir, name) for name in ("fund_data", "company_data")}
+    with Warehouse(spark, warehouse_dir).transaction() as warehouse:
+        if absent := [table for table in STAGING_TABLES if stored_name(table) not in warehouse]:
+            build_tables(warehouse, absent, tables.get)
+    tables |= {table: warehouse.read(stored_name(table)) for table in STAGING_TABLES}
+    tables["dim_company"] = company_dimension(tables["stg_company_data"])
+    tables["reconciliation"] = reconciliation_of(report_source(spark, data_dir, warehouse_dir))
     return run_checks(tables, advisory_checks())
 
 
@@ -127,7 +129,7 @@ def row_count_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 
 def quarantine_invalid_rows(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Set aside the raw rows that break a row-level rule, with every reason, and pass on the rest.
 

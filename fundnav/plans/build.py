@@ -1,75 +1,56 @@
-"""The full build of the dimensional model, and the test run on the stored tables."""
+"""Building the dimensional model in whole or in part, and testing it. Dates are tested as of today by default."""
 
 import hashlib
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundnav.defaults import SNAPSHOT_DATE
 from fundnav.functions.money import or_zero
-from fundnav.model.company_nav import allocate_fund_nav, company_nav_fact, implied_nav_fact, scale_by_commitments
-from fundnav.model.dimensions import company_dimension, date_dimension, fund_dimension
-from fundnav.model.fund_nav import fund_nav_fact, roll_forward
-from fundnav.model.snapshot import Snapshot
-from fundnav.model.staging import stage_companies, stage_funds
-from fundnav.model.transactions import company_valuation_fact, fund_transaction_fact, holding_versions
+from fundnav.model.recipes import RECIPES, with_dependants
 from fundnav.operators.joins import union_all
-from fundnav.plans.layers import MODEL_TABLES, layer_of, read_models, store_models, stored_name
+from fundnav.plans.layers import MODEL_TABLES, layer_of, read_models, register_in_catalog, stored_name
 from fundnav.quality.checks import ChecksFailed, count_failed, count_offenders, find_offenders, pass_or_fail, run_checks
 from fundnav.quality.suite import all_checks
-from fundnav.session import scratch_dir, side_by_side
+from fundnav.session import job_pool, scratch_dir, small_table, temporary_intermediates
 from fundnav.sources.files import Folder
+from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 
 BUILD_REPORT = "audit/build_report"
 CHECK_RESULTS = "audit/check_results"
 CHECK_OFFENDERS = "audit/check_offenders"
 
-_IS_CURRENT = "is_latest_restatement"
 
+def build_tables(warehouse: Warehouse, tables: Sequence[str], read_raw: Callable[[str], DataFrame]) -> None:
+    """Replace the tables, which are listed parents first. Each is started as soon as its parents are stored.
 
-def _build_fund_tables(warehouse: Warehouse, fund_data: DataFrame) -> None:
-    [staged] = store_models(warehouse, stg_fund_data=stage_funds(fund_data))
-    versions, _ = store_models(
-        warehouse, fct_fund_transaction=fund_transaction_fact(staged), dim_fund=fund_dimension(staged)
-    )
-    store_models(warehouse, fct_fund_nav=fund_nav_fact(roll_forward(versions.where(_IS_CURRENT))))
-
-
-def _build_company_tables(warehouse: Warehouse, company_data: DataFrame) -> None:
-    [staged] = store_models(warehouse, stg_company_data=stage_companies(company_data))
-    store_models(
-        warehouse, fct_company_valuations=company_valuation_fact(staged), dim_company=company_dimension(staged)
-    )
+    A raw table is read only if its staging table is among them.
+    """
+    builds: dict[str, Future] = {}
 
+    def parent(name: str) -> DataFrame:
+        if name in builds:
+            return builds[name].result()
+        return warehouse.read(stored_name(name)) if name in RECIPES else read_raw(name)
 
-def _build_combined_tables(warehouse: Warehouse) -> None:
-    def stored(table: str) -> DataFrame:
-        return warehouse.read(stored_name(table))
+    def build(table: str) -> DataFrame:
+        parents, make = RECIPES[table]
+        return warehouse.replace(stored_name(table), make(*map(parent, parents)))
 
-    transactions = stored("fct_fund_transaction").where(_IS_CURRENT)
-    valuations = stored("fct_company_valuations").where(_IS_CURRENT)
-    holdings = holding_versions(valuations, "company_name", amount="gross_holding_value")
-    store_models(
-        warehouse,
-        fct_company_nav=company_nav_fact(scale_by_commitments(holdings, transactions, stored("dim_fund"))),
-        fct_company_nav_implied=implied_nav_fact(allocate_fund_nav(holdings, stored("fct_fund_nav"))),
-        dim_date=date_dimension(stored("stg_fund_data"), stored("stg_company_data")),
-    )
+    with job_pool(warehouse.spark, len(tables)) as start:
+        for table in tables:
+            builds[table] = start(build, table)
+    for finished in builds.values():
+        finished.result()
 
 
 def build_model(warehouse: Warehouse, fund_data: DataFrame, company_data: DataFrame) -> None:
-    """Replace all ten tables. Each is built from the stored tables before it, so nothing is computed twice.
-
-    The NAV facts filter on the stored restatement flags instead of ranking the versions again.
-    """
-    side_by_side(
-        warehouse.spark,
-        lambda: _build_fund_tables(warehouse, fund_data),
-        lambda: _build_company_tables(warehouse, company_data),
-    )
-    _build_combined_tables(warehouse)
+    """Replace all ten tables. Each is built from the stored tables before it, so nothing is computed twice."""
+    build_tables(warehouse, MODEL_TABLES, {"fund_data": fund_data, "company_data": company_data}.get)
 
 
 def check_model(warehouse: Warehouse, run_date: date | None = None) -> DataFrame:
@@ -90,19 +71,23 @@ def model_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
         warehouse_dir = scratch_dir(spark, hashlib.sha256(f"{data_dir} {changed}".encode()).hexdigest())
     with Warehouse(spark, warehouse_dir).transaction() as warehouse:
         if rebuild or any(stored_name(table) not in warehouse for table in MODEL_TABLES):
-            snapshot = Snapshot(spark, data_dir)
-            build_model(warehouse, snapshot.fund_data, snapshot.company_data)
+            build_tables(warehouse, MODEL_TABLES, partial(read_table, spark, data_dir))
     return warehouse
 
 
+def _row_counts(tables: dict[str, DataFrame], name: str) -> DataFrame:
+    """The rows of each table that has any, in the column ``name``."""
+    rows = union_all(rows.select(F.lit(table).alias("table_name")) for table, rows in tables.items())
+    return rows.groupBy("table_name").agg(F.count("*").alias(name))
+
+
 def summarise_build(tables: dict[str, DataFrame], results: DataFrame) -> DataFrame:
     """One row per table, even an empty one, with its layer, its row count and the outcome of its checks."""
     layers = F.create_map(*[F.lit(text) for name in tables for text in (name, layer_of(name))])
-    sizes = union_all(rows.select(F.lit(name).alias("table_name")) for name, rows in tables.items())
     outcomes = results.groupBy("table_name").agg(
         F.count("*").alias("checks"), F.count_if(F.col("failures") > 0).alias("failed_checks")
     )
-    return outcomes.join(sizes.groupBy("table_name").count(), "table_name", "left").select(
+    return outcomes.join(_row_counts(tables, "count"), "table_name", "left").select(
         "table_name",
         layers[F.col("table_name")].alias("layer"),
         or_zero("count").alias("row_count"),
@@ -113,22 +98,46 @@ def summarise_build(tables: dict[str, DataFrame], results: DataFrame) -> DataFra
 
 
 def warehouse_build(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date | None = None,
+    register_views: bool = False,
 ) -> DataFrame:
     """Rebuild all ten tables, test them, and report row counts and failed checks per table.
 
     Failed checks block nothing here; ``gated_publication`` is the job that keeps bad data from readers.
+    ``register_views`` makes the tables reachable by name in the catalog.
     """
-    with model_warehouse(spark, data_dir, warehouse_dir, rebuild=True).transaction() as warehouse:
+    warehouse = model_warehouse(spark, data_dir, warehouse_dir, rebuild=True)
+    if register_views:
+        register_in_catalog(warehouse)
+    with temporary_intermediates(spark), warehouse.transaction():
         tables = read_models(warehouse)
         return warehouse.replace(BUILD_REPORT, summarise_build(tables, run_checks(tables, all_checks(run_date))))
 
 
+def selective_rebuild(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, table: str = "stg_fund_data"
+) -> DataFrame:
+    """Rebuild one table and all that depend on it from their stored parents, in one commit, and touch no other.
+
+    The model is built first only if it is absent. Returns each table's number of rows before and after.
+    """
+    affected = with_dependants(table)
+    with model_warehouse(spark, data_dir, warehouse_dir, rebuild=False).transaction() as warehouse:
+        before = _row_counts(read_models(warehouse), "rows_before")
+        build_tables(warehouse, affected, partial(read_table, spark, data_dir))
+    after = _row_counts(read_models(warehouse), "rows_after")
+    names = small_table(spark, [(name, name in affected) for name in RECIPES], "table_name string, rebuilt boolean")
+    return names.join(before, "table_name", "left").join(after, "table_name", "left").fillna(0)
+
+
 def data_test_run(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     raise_on_failure: bool = False,
 ) -> DataFrame:
     """Run all 93 checks on the stored model without rebuilding it, and keep the offending rows.
@@ -136,7 +145,8 @@ def data_test_run(
     The model is built first only if it is absent. Results and offenders are stored under ``audit``. After
     that, ``raise_on_failure`` turns any failed check into a ``ChecksFailed`` error.
     """
-    with model_warehouse(spark, data_dir, warehouse_dir, rebuild=False).transaction() as warehouse:
+    warehouse = model_warehouse(spark, data_dir, warehouse_dir, rebuild=False)
+    with temporary_intermediates(spark), warehouse.transaction():
         results = check_model(warehouse, run_date)
     if raise_on_failure and (failed := count_failed(results)):
         raise ChecksFailed(f"{failed} checks failed; see {CHECK_OFFENDERS} in {warehouse.root}.")
@@ -144,9 +154,10 @@ def data_test_run(
 
 
 def failed_check_offenders(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Run the checks as ``data_test_run`` does, and return the offenders of those that fail."""
-    with model_warehouse(spark, data_dir, warehouse_dir, rebuild=False).transaction() as warehouse:
+    warehouse = model_warehouse(spark, data_dir, warehouse_dir, rebuild=False)
+    with temporary_intermediates(spark), warehouse.transaction():
         check_model(warehouse, run_date)
     return warehouse.read(CHECK_OFFENDERS)

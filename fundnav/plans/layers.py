@@ -1,6 +1,6 @@
 """Where the tables of the dimensional model are stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fundnav.sources.warehouse import Warehouse
 
@@ -33,3 +33,20 @@ def store_models(warehouse: Warehouse, **tables: DataFrame) -> list[DataFrame]:
 
 def read_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {table: warehouse.read(stored_name(table)) for table in MODEL_TABLES}
+
+
+def create_catalog_view(spark: SparkSession, schema: str, name: str, folder: str) -> None:
+    """Point a lasting view at a Parquet folder, creating its schema if need be."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS SELECT * FROM parquet.`{folder}`")
+
+
+def register_in_catalog(warehouse: Warehouse, prefix: str = "") -> None:
+    """Point catalog views, such as ``presentation.dim_fund``, at the model tables as they are now.
+
+    ``prefix`` goes before the schema names, so that several environments can share one catalog. The views
+    switch one by one; only readers of the warehouse itself see all tables change at once.
+    """
+    for table in MODEL_TABLES:
+        if stored_name(table) in warehouse:
+            create_catalog_view(warehouse.spark, prefix + layer_of(table), table, warehouse.folder(stored_name(table)))

@@ -1,25 +1,24 @@
 """Write, audit, publish: readers see an extract only once it has passed every check."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundnav.plans.build import build_model, check_model
-from fundnav.plans.layers import MARTS, stored_name
+from fundnav.plans.layers import MARTS, register_in_catalog, stored_name
 from fundnav.quality.checks import count_failed
-from fundnav.session import concurrently
-from fundnav.sources.extracts import extract_times, instant, only_extracts
+from fundnav.session import concurrently, small_table, temporary_intermediates
+from fundnav.sources.extracts import extract_sizes, only_extracts, utc_time
+from fundnav.sources.ledger import Ledger
 from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 
 PUBLICATION_RUNS = "audit/publication_runs"
 
-# Positions in the warehouse's progress, as microseconds since the epoch.
-_LAST_TESTED = "last_tested_extract"
-_SERVING = "serving_extract"
-
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_OUTCOME = (
+    "extracted_at timestamp, failed_checks long, published boolean, "
+    "serving_extracted_at timestamp, serving_company_nav_rows long"
+)
 
 
 def candidate_warehouse(published: Warehouse, extracted_at: datetime) -> Warehouse:
@@ -27,57 +26,88 @@ def candidate_warehouse(published: Warehouse, extracted_at: datetime) -> Warehou
     return Warehouse(published.spark, f"{published.root}/candidates/{extracted_at.astimezone(UTC):%Y%m%dT%H%M%S.%f}")
 
 
+def served_extract(published: Warehouse) -> int | None:
+    """The time of the newest extract that has passed, which is the one that readers see."""
+    tested = Ledger(published, PUBLICATION_RUNS).entries()
+    return max((time for time, outcome in tested.items() if not outcome["failures"]), default=None)
+
+
+def require_gated_marts(published: Warehouse) -> None:
+    """Refuse marts that another job has built in this warehouse since the gate last published."""
+    if not all(published.folder(stored_name(table)).startswith(f"{published.root}/candidates/") for table in MARTS):
+        raise ValueError(f"The marts of {published.root} were replaced without passing the gate.")
+
+
 def publish_extracts(
     published: Warehouse, fund_extracts: DataFrame, company_extracts: DataFrame, parallel_builds: int
 ) -> None:
-    """Build and test each extract newer than the last one tested, and publish those that pass, oldest first.
+    """Build and test each extract that is new or has gained rows, and serve the newest one that passes.
+
+    So a late extract is tested but displaces no newer one. If the served extract fails once the rest of it has
+    arrived, readers go back to the last one that passed, as if it had arrived whole.
 
     Candidates do not depend on each other, so a backlog is built ``parallel_builds`` at a time. Publishing
-    points all eight marts at the candidate's files in one commit, which also records the outcome.
+    points all eight marts at the candidate's files in one commit, which also records the outcomes.
     """
 
-    def build_and_check(micros: int) -> tuple[Warehouse, int]:
-        extracted_at = _EPOCH + timedelta(microseconds=micros)
-        with candidate_warehouse(published, extracted_at).transaction() as candidate:
-            build_model(candidate, only_extracts(fund_extracts, [micros]), only_extracts(company_extracts, [micros]))
-            results = check_model(candidate, extracted_at.date())
-        return candidate, count_failed(results)
+    def build_and_check(time: int) -> dict[str, int]:
+        candidate = candidate_warehouse(published, utc_time(time))
+        with temporary_intermediates(published.spark), candidate.transaction():
+            build_model(candidate, only_extracts(fund_extracts, [time]), only_extracts(company_extracts, [time]))
+            results = check_model(candidate, utc_time(time).date())
+        return {"failures": count_failed(results), "nav_rows": candidate.read(stored_name("fct_company_nav")).count()}
 
-    pending = extract_times(fund_extracts, company_extracts, after=published.progress.get(_LAST_TESTED))
+    ledger, sizes = Ledger(published, PUBLICATION_RUNS), extract_sizes(fund_extracts, company_extracts)
+    pending = ledger.pending(sizes)
     for start in range(0, len(pending), parallel_builds):
         wave = pending[start : start + parallel_builds]
-        for micros, (candidate, failures) in zip(wave, concurrently(published.spark, build_and_check, wave)):
-            with published.transaction():
-                if not failures:
-                    for table in MARTS:
-                        published.adopt(candidate, stored_name(table))
-                    published.progress[_SERVING] = micros
-                published.progress[_LAST_TESTED] = micros
-                published.append(PUBLICATION_RUNS, _outcome(published, micros, failures))
-
-
-def _outcome(published: Warehouse, micros: int | None, failures: int) -> DataFrame:
-    serving = published.progress.get(_SERVING)
-    served_rows = None if serving is None else published.read(stored_name("fct_company_nav")).count()
-    return published.spark.range(0, 1, numPartitions=1).select(
-        instant(micros).alias("extracted_at"),
-        F.lit(failures).cast("long").alias("failed_checks"),
-        F.lit(failures == 0).alias("published"),
-        instant(serving).alias("serving_extracted_at"),
-        F.lit(served_rows).cast("long").alias("serving_company_nav_rows"),
-    )
+        outcomes = concurrently(published.spark, build_and_check, wave)
+        with published.transaction():
+            served_before = served_extract(published)
+            for time, outcome in zip(wave, outcomes):
+                ledger.record(time, sizes[time], **outcome)
+            if (served := served_extract(published)) != served_before or served in wave:
+                _serve(published, served)
+            published.replace(PUBLICATION_RUNS, _outcomes(published))
+
+
+def _serve(published: Warehouse, time: int | None) -> None:
+    candidate = None if time is None else candidate_warehouse(published, utc_time(time))
+    for name in map(stored_name, MARTS):
+        if candidate is None:
+            published.withdraw(name)
+        else:
+            published.adopt(candidate, name)
+
+
+def _outcomes(published: Warehouse) -> DataFrame:
+    rows, serving = [], (None, None)
+    for time, outcome in Ledger(published, PUBLICATION_RUNS).entries().items():
+        if not outcome["failures"]:
+            serving = utc_time(time), outcome["nav_rows"]
+        rows.append((utc_time(time), outcome["failures"], not outcome["failures"], *serving))
+    return small_table(published.spark, rows, _OUTCOME)
+
+
+def newest_is_blocked(outcomes: DataFrame) -> bool:
+    return outcomes.selectExpr("max_by(published, extracted_at)").first()[0] is False
 
 
 def gated_publication(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, parallel_builds: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    parallel_builds: int = 6,
+    register_views: bool = False,
 ) -> DataFrame:
     """Publish each full extract only if it passes all 93 checks, so readers keep the last good version.
 
-    Returns the outcome of every run so far, with the version that readers saw after it.
+    Returns the outcome of every extract so far, with the newest one up to it that passed. ``register_views`` makes
+    the served marts reachable by name in the catalog.
     """
     published = Warehouse(spark, warehouse_dir)
     extracts = [read_table(spark, data_dir, name) for name in ("fund_extracts", "company_extracts")]
     publish_extracts(published, *extracts, parallel_builds)
-    if PUBLICATION_RUNS not in published:
-        return _outcome(published, None, 0).where(F.lit(False))
-    return published.read(PUBLICATION_RUNS)
+    if register_views:
+        register_in_catalog(published)
+    return published.read(PUBLICATION_RUNS) if PUBLICATION_RUNS in published else _outcomes(published)

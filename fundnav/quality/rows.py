@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundnav.defaults import SNAPSHOT_DATE
 from fundnav.domain import CALL, COMMITMENT, COMPANY_TYPES, DISTRIBUTION, EARLIEST_DATE, FUND_GRAIN, FUND_TYPES
 from fundnav.model.snapshot import Snapshot
 from fundnav.model.transactions import is_type
@@ -68,8 +67,8 @@ def split_by_rules(rows: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame
     return rows.where(~breaks_any), rows.where(breaks_any).withColumn("reasons", reasons)
 
 
-def assert_transaction_date_valid(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
-    """List the transaction dates that are missing, far in the past or in the future."""
+def assert_transaction_date_valid(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    """List the transaction dates that are missing, far in the past or after ``run_date``, by default today."""
     snapshot = Snapshot(spark, data_dir)
     return find_invalid_dates(snapshot.fund_data, snapshot.company_data, run_date)
 

@@ -1,6 +1,7 @@
 """Look-through exposure: what the investor holds of each company, sector and region across all funds.
 
 Values are scaled to the investor's share fund by fund and only then added, and never across dates.
+The jobs read the marts of their warehouse if it has them, and otherwise the raw snapshots.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,10 +11,9 @@ from fundnav.domain import FUND_DATE, UNKNOWN
 from fundnav.functions.dates import is_quarter_end
 from fundnav.functions.money import TOTAL, pro_rata, ratio, sum_if
 from fundnav.functions.nulls import known
-from fundnav.model.company_nav import allocate_fund_nav, scale_by_commitments
-from fundnav.model.dimensions import company_profiles, plug_ids, real_companies, unambiguous_funds
+from fundnav.model.dimensions import company_profiles, plug_ids, real_companies
 from fundnav.model.fund_nav import nav_by_fund_date
-from fundnav.model.snapshot import Snapshot
+from fundnav.model.marts import Model, report_source
 from fundnav.operators.joins import attach
 from fundnav.operators.subtotals import with_subtotals
 from fundnav.operators.timeline import in_order, up_to
@@ -103,29 +103,30 @@ def measure_plugs(holdings: DataFrame, fund_nav: DataFrame, plugs: DataFrame) ->
     )
 
 
-def company_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_of(model: Model) -> DataFrame:
+    return real_companies(exposure_by_company(model.unambiguous_company_nav), model.companies)
+
+
+def company_exposure(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give the investor's exposure to each real company across all funds that hold it.
 
     Funds with conflicting attributes are left out, because their values would count twice.
     """
-    snapshot = Snapshot(spark, data_dir)
-    company_nav = scale_by_commitments(snapshot.holdings, snapshot.transactions, unambiguous_funds(snapshot.funds))
-    return real_companies(exposure_by_company(company_nav), snapshot.company_data)
+    return exposure_of(report_source(spark, data_dir, warehouse_dir))
 
 
-def top_exposures(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_exposures(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, count: int = 10) -> DataFrame:
     """Rank the largest single-company exposures at each quarter end, with their share of the portfolio."""
-    return rank_exposures(company_exposure(spark, data_dir), count)
+    return rank_exposures(company_exposure(spark, data_dir, warehouse_dir), count)
 
 
-def exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Break quarter-end look-through NAV down by sector, region and country, with subtotals."""
-    snapshot = Snapshot(spark, data_dir)
-    company_nav = allocate_fund_nav(snapshot.holding_values.where(is_quarter_end("report_date")), snapshot.fund_nav)
-    return roll_up_exposure(company_nav, company_profiles(snapshot.staged_companies))
+    model = report_source(spark, data_dir, warehouse_dir)
+    return roll_up_exposure(model.implied_nav_values, company_profiles(model.companies))
 
 
-def plug_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def plug_exposure(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show how much of each fund sits in its balancing plug, and so is missing from look-through exposure."""
-    snapshot = Snapshot(spark, data_dir)
-    return measure_plugs(snapshot.holding_values, snapshot.fund_nav, plug_ids(snapshot.company_data))
+    model = report_source(spark, data_dir, warehouse_dir)
+    return measure_plugs(model.holding_values, model.fund_nav, plug_ids(model.companies))

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from fundnav.defaults import STATEMENT_DATE
 from fundnav.domain import FUND_DATE, HOLDING_DATE, TOLERANCE
-from fundnav.functions.money import GRAND_TOTAL, divide
-from fundnav.model.company_nav import commitment_terms, commitment_value, gross_totals, implied_terms, implied_value
+from fundnav.functions.money import GRAND_TOTAL, TOTAL, divide
+from fundnav.model.company_nav import commitment_value, gross_totals, implied_value, with_commitments_to_date
 from fundnav.model.fund_nav import nav_by_fund_date
+from fundnav.model.marts import Marts, Model, report_source
 from fundnav.model.snapshot import Snapshot
+from fundnav.model.transactions import current_holdings, holding_versions
 from fundnav.operators.joins import attach
 from fundnav.operators.timeline import nearest
+from fundnav.session import materialize
 
 # The labels of the method comparison.
 METHOD_1_ONLY = "method 1 only - no fund NAV on this date"
@@ -31,12 +34,8 @@ def _gap() -> Column:
     return F.col("method_2_nav") - F.col("method_1_nav")
 
 
-def terms_of_both_methods(
-    holdings: DataFrame, transactions: DataFrame, funds: DataFrame, fund_nav: DataFrame
-) -> DataFrame:
-    """Per fund and date, the terms and ownership percentage of each method that covers it."""
-    method_1 = commitment_terms(holdings, transactions, funds)
-    return method_1.join(implied_terms(holdings, fund_nav), FUND_DATE, "full").withColumns(
+def _with_percentages(terms: DataFrame) -> DataFrame:
+    return terms.withColumns(
         {
             "method_1_ownership_pct": _percentage("cumulative_commitment_amount", "fund_size"),
             "method_2_ownership_pct": _percentage("fund_nav", "total_company_valuation"),
@@ -44,21 +43,58 @@ def terms_of_both_methods(
     )
 
 
+def terms_of_both_methods(
+    holdings: DataFrame, transactions: DataFrame, funds: DataFrame, fund_nav: DataFrame
+) -> DataFrame:
+    """Per fund and date, the terms and ownership percentage of each method that covers it.
+
+    One aggregate of the holdings serves both methods.
+    """
+    has_fund, has_nav = F.col("has_fund"), F.isnotnull("fund_nav")
+    reports = (
+        with_commitments_to_date(gross_totals(holdings), transactions)
+        .join(funds.select("fund_name", "fund_size", F.lit(True).alias("has_fund")), "fund_name", "left")
+        .join(nav_by_fund_date(fund_nav), FUND_DATE, "left")
+        .where(has_fund | has_nav)
+    )
+    covered = {
+        "cumulative_commitment_amount": F.when(has_fund, F.col("cumulative_commitment_amount")),
+        "total_company_valuation": F.when(has_nav, F.col("total_company_valuation").cast(TOTAL)),
+    }
+    return _with_percentages(reports.withColumns(covered).drop("has_fund"))
+
+
 def compare_methods(holdings: DataFrame, terms: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Each holding valued by both methods. ``difference`` is method 2 minus method 1.
 
     The methods are paired per fund and date in ``terms``, so the holdings are joined once, and never with
     themselves.
     """
+    values = {"method_1_nav": commitment_value(), "method_2_nav": implied_value()}
+    return _labelled(attach(holdings, terms, FUND_DATE).withColumns(values), tolerance)
+
+
+def compare_facts(company_nav: DataFrame, implied_nav: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """``compare_methods`` for the two NAV facts, once they are built."""
+    shown = ["fund_name", "company_name", "report_date", "company_valuation"]
+
+    def side(fact: DataFrame, method: str, *terms: str) -> DataFrame:
+        nav = F.col("investor_company_nav").alias(f"{method}_nav")
+        return fact.select("company_nav_key", F.struct(*shown).alias(method), nav, *terms)
+
+    method_1 = side(company_nav, "method_1", "cumulative_commitment_amount", "fund_size")
+    method_2 = side(implied_nav, "method_2", "fund_nav", "total_company_valuation")
+    paired = method_1.join(method_2, "company_nav_key", "full").withColumn("shown", F.coalesce("method_1", "method_2"))
+    return _labelled(_with_percentages(paired.select("*", "shown.*")), tolerance)
+
+
+def _labelled(valued: DataFrame, tolerance: Decimal) -> DataFrame:
     comparison = (
         F.when(F.isnull("fund_nav"), METHOD_1_ONLY)
         .when(F.isnull("cumulative_commitment_amount"), METHOD_2_ONLY)
         .when(F.abs(_gap()) <= tolerance, AGREES)
         .otherwise(DIFFERS)
     )
-    valued = attach(holdings, terms, FUND_DATE).withColumns(
-        {"method_1_nav": commitment_value(), "method_2_nav": implied_value()}
-    )
     return valued.select(
         "fund_name",
         "company_name",
@@ -102,11 +138,18 @@ def summarise_comparison(comparison: DataFrame, totals_date: date) -> DataFrame:
     )
 
 
-def allocate_nearest_nav(holdings: DataFrame, fund_nav: DataFrame, max_days: int) -> DataFrame:
-    """Method 2 for the reports that have no fund NAV on their own date, but one at most ``max_days`` away."""
+def allocate_nearest_nav(staged_companies: DataFrame, fund_nav: DataFrame, max_days: int) -> DataFrame:
+    """Method 2 for the reports that have no fund NAV on their own date, but one at most ``max_days`` away.
+
+    Such reports are few, so they are picked by their dates before any restatement is resolved.
+    """
     navs = nav_by_fund_date(fund_nav).withColumn("nav_date", F.col("report_date"))
-    terms = nearest(gross_totals(holdings), navs, ["fund_name"], "report_date", max_days)
-    return attach(holdings, terms.where(F.col("nav_date") != F.col("report_date")), FUND_DATE).select(
+    reports = holding_versions(staged_companies).select(FUND_DATE).distinct()
+    near = nearest(reports, navs, ["fund_name"], "report_date", max_days)
+    lagged = materialize(near.where(F.col("nav_date") != F.col("report_date")))
+    dates = lagged.select("fund_name", F.col("report_date").alias("transaction_date"))
+    holdings = materialize(current_holdings(attach(staged_companies, dates, dates.columns, "semi")))
+    return attach(holdings, gross_totals(holdings).join(lagged, FUND_DATE), FUND_DATE).select(
         *HOLDING_DATE, "nav_date", "fund_nav", "company_valuation", implied_value().alias("investor_company_nav")
     )
 
@@ -115,8 +158,10 @@ def _terms(snapshot: Snapshot, holdings: DataFrame) -> DataFrame:
     return terms_of_both_methods(holdings, snapshot.transactions, snapshot.funds, snapshot.fund_nav)
 
 
-def _comparison(snapshot: Snapshot, tolerance: Decimal) -> DataFrame:
-    return compare_methods(snapshot.holdings, _terms(snapshot, snapshot.holdings), tolerance)
+def comparison_of(model: Model, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    if isinstance(model, Marts):
+        return compare_facts(model.company_nav_values, model.implied_nav_values, tolerance)
+    return compare_methods(model.holdings, _terms(model, model.holdings), tolerance)
 
 
 def ownership_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,19 +182,28 @@ def ownership_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def report_method_comparison(spark: SparkSession, data_dir: str, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """Compare the two ownership methods holding by holding, exceptions first."""
-    return exceptions_first(_comparison(Snapshot(spark, data_dir), tolerance), tolerance)
+def report_method_comparison(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, tolerance: Decimal = TOLERANCE
+) -> DataFrame:
+    """Compare the two ownership methods holding by holding, exceptions first.
+
+    It reads the marts of the warehouse if that has them, and otherwise the raw snapshots.
+    """
+    return exceptions_first(comparison_of(report_source(spark, data_dir, warehouse_dir), tolerance), tolerance)
 
 
 def method_comparison_summary(
-    spark: SparkSession, data_dir: str, totals_date: date = STATEMENT_DATE, tolerance: Decimal = TOLERANCE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    totals_date: date = STATEMENT_DATE,
+    tolerance: Decimal = TOLERANCE,
 ) -> DataFrame:
     """Summarise how far the two ownership methods agree across the portfolio."""
-    return summarise_comparison(_comparison(Snapshot(spark, data_dir), tolerance), totals_date)
+    return summarise_comparison(comparison_of(report_source(spark, data_dir, warehouse_dir), tolerance), totals_date)
 
 
 def company_nav_lagged(spark: SparkSession, data_dir: str, max_days: int = 7) -> DataFrame:
     """Extend implied company NAV to the holdings that the exact-date rule drops, using the nearest fund NAV."""
     snapshot = Snapshot(spark, data_dir)
-    return allocate_nearest_nav(snapshot.holding_values, snapshot.fund_nav, max_days)
+    return allocate_nearest_nav(snapshot.staged_companies, snapshot.fund_nav, max_days)

@@ -1,6 +1,7 @@
 """Does a fund's NAV equal the sum of its commitment-scaled holdings, and what happens when it does not?
 
 A reconciliation has one row per fund and date, so the windows over a fund here are bounded by the calendar.
+The jobs read the marts of their warehouse if it has them, and otherwise the raw snapshots.
 """
 
 from decimal import Decimal
@@ -10,9 +11,8 @@ from pyspark.sql import functions as F
 
 from fundnav.domain import FUND_DATE, TOLERANCE
 from fundnav.functions.money import SCALED
-from fundnav.model.company_nav import scale_by_commitments
 from fundnav.model.fund_nav import nav_by_fund_date
-from fundnav.model.snapshot import Snapshot
+from fundnav.model.marts import Model, report_source
 from fundnav.operators.timeline import in_order, up_to
 from fundnav.sources.warehouse import store_table
 
@@ -88,26 +88,28 @@ def group_breaks(reconciliation: DataFrame, tolerance: Decimal = TOLERANCE) -> D
     )
 
 
-def reconcile_snapshot(snapshot: Snapshot, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    company_nav = scale_by_commitments(snapshot.holding_values, snapshot.transactions, snapshot.funds)
-    return reconcile(snapshot.fund_nav, company_nav, tolerance)
+def reconciliation_of(model: Model, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    return reconcile(model.fund_nav, model.company_nav_values, tolerance)
 
 
 def reconcile_nav(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
     """Reconcile each fund's NAV with its commitment-scaled company values, and store the residuals."""
-    return store_table(reconcile_snapshot(Snapshot(spark, data_dir), tolerance), "audit/reconciliation", warehouse_dir)
+    reconciliation = reconciliation_of(report_source(spark, data_dir, warehouse_dir), tolerance)
+    return store_table(reconciliation, "audit/reconciliation", warehouse_dir)
 
 
 def residual_trend(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
     """Store each fund's residual over time, so that a widening break shows before it is large."""
-    trend = track_residuals(reconcile_snapshot(Snapshot(spark, data_dir), tolerance), tolerance)
+    trend = track_residuals(reconciliation_of(report_source(spark, data_dir, warehouse_dir), tolerance), tolerance)
     return store_table(trend, "audit/residual_trend", warehouse_dir)
 
 
-def break_episodes(spark: SparkSession, data_dir: str, tolerance: Decimal = TOLERANCE) -> DataFrame:
+def break_episodes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, tolerance: Decimal = TOLERANCE
+) -> DataFrame:
     """Group reconciliation breaks into incidents, with their length, worst residual and resolution."""
-    return group_breaks(reconcile_snapshot(Snapshot(spark, data_dir), tolerance), tolerance)
+    return group_breaks(reconciliation_of(report_source(spark, data_dir, warehouse_dir), tolerance), tolerance)

@@ -3,26 +3,37 @@
 Times are handled as microseconds since the epoch, which no time zone can shift on the way through Python.
 """
 
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundnav.operators.joins import union_all
+from fundnav.sources.ledger import run_sizes
 
 
 def instant(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
-def extract_times(*tables: DataFrame, after: int | None = None) -> list[int]:
-    """The times of the tables' extracts, oldest first: one number per scheduled run."""
-    times = union_all(rows.select("extracted_at") for rows in tables)
-    if after is not None:
-        times = times.where(F.col("extracted_at") > instant(after))
-    return sorted(row[0] for row in times.distinct().select(F.unix_micros("extracted_at")).collect())
+def utc_time(micros: int) -> datetime:
+    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros)
+
+
+def extract_sizes(*tables: DataFrame) -> dict[int, list[int]]:
+    """For the time of each extract, oldest first, its number of rows in each table."""
+    return run_sizes(tables, F.unix_micros("extracted_at"))
+
+
+def extract_times(*tables: DataFrame) -> list[int]:
+    return list(extract_sizes(*tables))
+
+
+def last_extract_by(times: Iterable[int], day: date) -> int | None:
+    """The last of the times whose UTC date is ``day`` or earlier."""
+    return max((time for time in times if utc_time(time).date() <= day), default=None)
 
 
-def only_extracts(rows: DataFrame, times: list[int]) -> DataFrame:
-    """The rows of a run of successive extracts. The filter reaches the scan, so the others can be skipped."""
-    if not times:
-        return rows.where(F.lit(False))
-    return rows.where(F.col("extracted_at").between(instant(times[0]), instant(times[-1])))
+def only_extracts(rows: DataFrame, times: Iterable[int | None]) -> DataFrame:
+    """The rows of the given extracts. The filter reaches the scan, so the others can be skipped."""
+    return rows.where(F.col("extracted_at").isin([instant(time) for time in times if time is not None]))

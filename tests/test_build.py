@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from fundnav.defaults import SNAPSHOT_DATE
 from fundnav.plans import publication
 from fundnav.plans.audits import quarantine_invalid_rows
 from fundnav.plans.build import CHECK_OFFENDERS, CHECK_RESULTS, data_test_run, warehouse_build
@@ -60,6 +61,12 @@ def test_each_kind_of_check_reports_its_offenders(spark):
     ]
 
 
+def test_equal_hashes_alone_make_no_repeat(spark):
+    # Spark's hash skips nulls, so these two rows have the same one.
+    table = spark.createDataFrame([(1, None), (None, 1)], "a int, b int")
+    assert checks.find_offenders({"table": table}, [checks.unique_combination("table", ["a", "b"])]).isEmpty()
+
+
 def test_dates_are_checked_as_of_today_by_default(spark, tables):
     today = spark.range(1).select(F.current_date()).first()[0]
     days = [None, date(1989, 12, 31), date(1990, 1, 1), today + timedelta(1), today + timedelta(3)]
@@ -76,7 +83,7 @@ def test_a_rebuild_replaces_every_table_and_a_test_run_changes_none(spark, small
         assert_matches_sql(rows, table, messy_dir)
 
     with pytest.raises(checks.ChecksFailed):
-        data_test_run(spark, "no raw tables are needed", warehouse_dir, raise_on_failure=True)
+        data_test_run(spark, "no raw tables are needed", warehouse_dir, SNAPSHOT_DATE, raise_on_failure=True)
     warehouse = Warehouse(spark, warehouse_dir)
     results = warehouse.read(CHECK_RESULTS)
     assert_matches_sql(results, "data_test_run", messy_dir)

@@ -1,11 +1,13 @@
 """The command line."""
 
-from datetime import date
+from datetime import date, timedelta
+
+import pytest
 
 from fundnav.cli import build_parser, main
 from fundnav.jobs import all_jobs
 from tests.compare import values
-from tests.rows import Q1, Q4, fund_row
+from tests.rows import Q1, Q4, company_row, fund_row
 
 
 def test_every_job_is_a_command():
@@ -28,3 +30,12 @@ def test_the_exit_status_tells_whether_a_check_failed(spark, tables):
     data_dir = tables(fund_data=[fund_row("Valuation", Q4, 7)])
     assert main(["check_staging", data_dir, "--show", "0", "--run-date", "2021-12-30"]) == 0
     assert main(["check_staging", data_dir, "--show", "0", "--run-date", "2021-12-29"]) == 1
+
+
+@pytest.mark.parametrize("job", ["assert_duplicate_companies", "assert_transaction_date_valid", "sign_convention_check"])
+def test_a_test_that_lists_offenders_fails_the_command_as_of_today(spark, tables, job):
+    yesterday, next_week = date.today() - timedelta(1), date.today() + timedelta(7)
+    sound = tables(fund_data=[fund_row("Call", yesterday, 7)], company_data=[company_row(2, yesterday, 1)])
+    companies = [company_row(2, Q1, 1), company_row(2, Q1, 1, company_name="Another")]
+    faulty = tables(fund_data=[fund_row("Call", next_week, -7)], company_data=companies)
+    assert [main([job, data_dir, "--show", "0"]) for data_dir in (sound, faulty)] == [0, 1]

@@ -1,15 +1,25 @@
 """Every job against its SQL statement: on the sample tables, on very messy ones and on empty ones."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fundnav.crosscheck import has_crosscheck
+from fundnav.defaults import SNAPSHOT_DATE
 from fundnav.jobs import all_jobs
 from tests.compare import assert_same_table, sql_result
 
 JOBS = all_jobs()
 
+# The rows of these jobs follow the state of a warehouse and not the size of their input, so they have own tests.
+WAREHOUSE_JOBS = {"selective_rebuild", "scheduled_quality_run", "quality_backfill", "published_reports"}
+
+
+def as_of_snapshot(job: str) -> dict:
+    """The statements check dates as of the day of the snapshots."""
+    return {"run_date": SNAPSHOT_DATE} if "run_date" in inspect.signature(JOBS[job]).parameters else {}
+
 
 @pytest.fixture(scope="module", params=["small_dir", "messy_dir", "empty_dir"])
 def data_dir(request) -> str:
@@ -20,8 +30,12 @@ def data_dir(request) -> str:
 def results(request, spark, data_dir):
     """The selected jobs, started side by side, because one job on so few rows leaves most cores idle."""
     selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+
+    def run(job: str):
+        return JOBS[job](spark, data_dir, **as_of_snapshot(job)).toArrow()
+
     pool = ThreadPoolExecutor(5)
-    yield {job: pool.submit(lambda run: run(spark, data_dir).toArrow(), JOBS[job]) for job in dict.fromkeys(selected)}
+    yield {job: pool.submit(run, job) for job in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -30,6 +44,6 @@ def test_job_matches_its_sql(job, results, data_dir):
     assert_same_table(results[job].result(), sql_result(job, data_dir))
 
 
-@pytest.mark.parametrize("job", [job for job in JOBS if not has_crosscheck(job)])
+@pytest.mark.parametrize("job", [job for job in JOBS if not has_crosscheck(job) and job not in WAREHOUSE_JOBS])
 def test_job_without_sql_has_rows_exactly_if_its_input_has(job, results, data_dir, empty_dir):
     assert (results[job].result().num_rows == 0) == (data_dir == empty_dir)

@@ -7,9 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from fundnav.plans.adhoc import adhoc_sql_over_views, register_in_catalog
+from fundnav.plans.adhoc import adhoc_sql_over_views
 from fundnav.plans.build import warehouse_build
-from fundnav.plans.layers import read_models
+from fundnav.plans.layers import read_models, register_in_catalog
 from fundnav.quality.gaps import mistyped_year_candidates
 from fundnav.reports.methods import METHOD_1_ONLY, ownership_by_method, report_method_comparison
 from fundnav.reports.nav import report_company_nav_implied, report_fund_nav
