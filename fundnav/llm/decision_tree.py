@@ -18,32 +18,36 @@ class Split(NamedTuple):
 Tree = Split | bool
 
 
-def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
+def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The least Gini impurity that a threshold on these values leaves, and that threshold."""
     order = np.argsort(values)
     values, hits, rows = values[order], np.cumsum(labels[order])[:-1], np.arange(1, len(values))
     sides = [(hits, rows), (labels.sum() - hits, len(values) - rows)]
     impurity = sum(true * (size - true) / size for true, size in sides)
-    impurity[(values[:-1] == values[1:]) | (np.minimum(rows, len(values) - rows) < min_leaf)] = np.inf
+    impurity[values[:-1] == values[1:]] = np.inf
     best = impurity.argmin()
     return float(impurity[best]), float(values[best : best + 2].mean())
 
 
-def fit_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int, min_leaf: int) -> Tree:
-    """Fit boolean labels. Of equally good features the first is taken, and a tied leaf says false."""
-    majority = bool(2 * labels.sum() > len(labels))
-    if depth == 0 or labels.all() or not labels.any():
-        return majority
-    cuts = {name: _best_cut(values, labels, min_leaf) for name, values in features.items()}
-    feature = min(cuts, key=lambda name: cuts[name][0])
-    impurity, threshold = cuts[feature]
-    if impurity == np.inf:
-        return majority
-    low, high = (
-        fit_tree({name: values[side] for name, values in features.items()}, labels[side], depth - 1, min_leaf)
-        for side in (features[feature] <= threshold, features[feature] > threshold)
-    )
-    return low if low == high else Split(feature, threshold, low, high)
+def fit_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int, split_cost: float) -> Tree:
+    """Fit boolean labels. A split stays only if it saves more than ``split_cost`` errors.
+
+    Of equally good features the first is taken, and a tied leaf says false.
+    """
+
+    def grow(rows: np.ndarray, levels: int) -> tuple[Tree, float]:
+        hits = int(labels[rows].sum())
+        leaf = 2 * hits > len(rows), min(hits, len(rows) - hits)
+        if levels == 0 or leaf[1] <= split_cost:
+            return leaf
+        cuts = {name: _best_cut(values[rows], labels[rows]) for name, values in features.items()}
+        feature = min(cuts, key=lambda name: cuts[name][0])
+        is_low = features[feature][rows] <= cuts[feature][1]
+        (low, low_cost), (high, high_cost) = grow(rows[is_low], levels - 1), grow(rows[~is_low], levels - 1)
+        split = Split(feature, cuts[feature][1], low, high), low_cost + high_cost + split_cost
+        return min(leaf, split, key=lambda option: option[1])
+
+    return grow(np.arange(len(labels)), depth)[0]
 
 
 def predict(tree: Tree, features: Mapping[str, Column]) -> Column:

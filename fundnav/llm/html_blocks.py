@@ -1,24 +1,27 @@
-"""Flatten a web page into its blocks of text, with what the markup says about where each one stands."""
+"""Flatten a web page into its visible blocks of text.
+
+The standard library's parser raises on some broken markup and takes quadratic time on unterminated tags, and a crawl
+holds both. The patterns here accept anything in one pass: what is left unterminated runs to the end of the page.
+"""
 
 import re
 from collections import Counter
-from enum import IntEnum
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
-
-class Region(IntEnum):
-    FURNITURE = 0  # in an element that is marked as a menu, advert, comment or the like
-    OUTSIDE = 1  # the page marks its content, and elsewhere
-    UNMARKED = 2
-    CONTENT = 3  # in the main element, or one that is named like it
-    ARTICLE = 4
-
-
-BLOCK_TYPE = "struct<text: string, tag: string, words: int, link_density: double, region: int, parent_share: double>"
+_PIECE = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\b[^>]*+>?|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>?
+    | <[!?/][^>]*+>?
+    | (?P<text>.[^<]*+)""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set("audio button canvas iframe noscript object select svg template video".split())
 _BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
@@ -29,143 +32,96 @@ _BLOCKS = set(
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(["dd", "dt"], {"dd", "dt"}) | dict.fromkeys(["td", "th"], {"td", "th", "tr"})
 
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
-_FURNITURE_NAMES = re.compile(
-    r"\b(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|copyright|"
-    r"dialog|foot(?:er)?|masthead|menu\w*|modal|nav(?:bar|igation)?|newsletter|notice|pagination|popup|promo\w*|"
-    r"related|repl(?:y|ies)|search|shar(?:e|ing)|side(?:bar)?|social|sponsor\w*|subscribe|toolbar|widget)\b"
-)
-_CONTENT_NAMES = re.compile(r"\b(?:article|content|entry|main|post|story)\b")
-_HEADER_NAMES = re.compile(r"\bheader\b")
-
-# Class names such as has-sidebar or category-social describe an element's surroundings or topic, not the element.
-_DESCRIPTIONS = re.compile(r"\b(?:has|no|with|category|tag)-\S+")
 
-
-class _Element(NamedTuple):
-    """An open element. ``block`` is the depth of the innermost block element, and ``serial`` tells siblings apart."""
+class Element(NamedTuple):
+    """Elements are numbered in page order, from 0 for the page itself. ``block`` is the innermost block element."""
 
     tag: str = ""
-    serial: int = 0
+    names: str = ""
+    parent: int = 0
     block: int = 0
-    region: Region = Region.UNMARKED
-    in_form: bool = False
     in_link: bool = False
     unseen: bool = False
 
 
-class _Block(NamedTuple):
+class Block(NamedTuple):
     words: list[str]
     linked_words: int
-    tag: str
-    region: Region
-    parent: int
-
-
-def _marked_region(tag: str, attributes: dict[str, str | None], around: Region) -> Region | None:
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
-    if names:
-        names = _DESCRIPTIONS.sub("", re.sub(r"[_\d]|(?<=[a-z])(?=[A-Z])", "-", names).lower())
-    if tag in ("html", "body"):
-        return None
-    if tag == "main" or attributes.get("role") == "main":
-        return max(around, Region.CONTENT)
-    if around == Region.FURNITURE or tag in _FURNITURE_TAGS or _FURNITURE_NAMES.search(names):
-        return Region.FURNITURE
-    if tag == "header" or _HEADER_NAMES.search(names):
-        return None if around >= Region.CONTENT else Region.FURNITURE
-    if tag == "article":
-        return Region.ARTICLE
-    return max(around, Region.CONTENT) if _CONTENT_NAMES.search(names) else None
-
-
-class _Flattener(HTMLParser):
+    element: int
+
+
+class _Flattener:
     def __init__(self):
-        super().__init__()
-        self.blocks: list[_Block] = []
-        self._stack, self._open, self._serial = [_Element()], Counter(), 0
+        self.elements, self.blocks = [Element()], []
+        self._stack, self._open_tags = [0], Counter()
         self._pieces, self._linked_words = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and not self._stack[-1].unseen:
+    @property
+    def _innermost(self) -> Element:
+        return self.elements[self._stack[-1]]
+
+    def start_tag(self, tag: str, attributes: str) -> None:
+        if tag in _BLOCKS and not self._innermost.unseen:
             self._end_block()
-        while tag in _ENDED_BY.get(self._stack[self._stack[-1].block].tag, ()):
-            self.handle_endtag(self._stack[self._stack[-1].block].tag)
+        while tag in _ENDED_BY.get(around := self.elements[self._innermost.block].tag, ()):
+            self.end_tag(around)
         if tag == "br":
-            self.handle_data(" ")
-        if tag not in _VOID:
-            self._stack.append(self._child(tag, dict(attrs)))
-            self._open[tag] += 1
+            self.add_text(" ")
+        if tag not in _VOID and not (tag in _UNSEEN and attributes.endswith("/")):
+            self._open(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         closed = None
-        while self._open[tag] and closed != tag:
+        while self._open_tags[tag] and closed != tag:
             closed = self._close_innermost()
 
-    def handle_data(self, data: str) -> None:
-        if not self._stack[-1].unseen:
-            self._pieces.append(data)
-            self._linked_words += len(data.split()) if self._stack[-1].in_link else 0
+    def add_text(self, text: str) -> None:
+        if not self._innermost.unseen:
+            self._pieces.append(text)
+            self._linked_words += len(text.split()) if self._innermost.in_link else 0
 
     def close(self) -> None:
-        super().close()
         while len(self._stack) > 1:
             self._close_innermost()
         self._end_block()
 
-    def _end_block(self) -> None:
-        if words := "".join(self._pieces).split():
-            depth = self._stack[-1].block
-            element, parent = self._stack[depth], self._stack[max(depth - 1, 0)]
-            region = Region.FURNITURE if element.in_form else element.region
-            self.blocks.append(_Block(words, min(self._linked_words, len(words)), element.tag, region, parent.serial))
-        self._pieces, self._linked_words = [], 0
+    def _open(self, tag: str, attributes: dict[str, str]) -> None:
+        outer, number = self._innermost, len(self.elements)
+        is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+        element = Element(
+            tag,
+            names=" ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop")))),
+            parent=self._stack[-1],
+            block=number if tag in _BLOCKS else outer.block,
+            in_link=outer.in_link or (tag == "a" and "href" in attributes),
+            unseen=outer.unseen or tag in _UNSEEN or is_hidden,
+        )
+        self.elements.append(element)
+        self._stack.append(number)
+        self._open_tags[tag] += 1
 
     def _close_innermost(self) -> str:
-        element = self._stack[-1]
+        element = self._innermost
         if element.tag in _BLOCKS and not element.unseen:
             self._end_block()
-        self._open[self._stack.pop().tag] -= 1
+        self._stack.pop()
+        self._open_tags[element.tag] -= 1
         return element.tag
 
-    def _child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        outer = self._stack[-1]
-        marked = _marked_region(tag, attributes, outer.region)
-        is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-        self._serial += 1
-        return _Element(
-            tag,
-            self._serial,
-            block=len(self._stack) if tag in _BLOCKS else outer.block,
-            region=outer.region if marked is None else marked,
-            # Some sites put the whole page into a form, so content that is marked as such leaves it.
-            in_form=tag == "form" or (outer.in_form and marked is None),
-            in_link=outer.in_link or (tag == "a" and "href" in attributes),
-            unseen=outer.unseen or tag in _UNSEEN or is_hidden,
-        )
-
+    def _end_block(self) -> None:
+        if words := "".join(self._pieces).split():
+            self.blocks.append(Block(words, min(self._linked_words, len(words)), self._innermost.block))
+        self._pieces, self._linked_words = [], 0
 
-def text_blocks(html: str) -> list[tuple]:
-    """The visible blocks of a page in order, as values of ``BLOCK_TYPE``.
 
-    ``parent_share`` is how much of the page's prose has the same parent element as the block.
-    """
+def flatten(html: str) -> tuple[list[Element], list[Block]]:
     flattener = _Flattener()
-    flattener.feed(html)
+    for piece in _PIECE.finditer(html):
+        if piece["text"]:
+            flattener.add_text(unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", piece["text"])))
+        elif piece["end"]:
+            flattener.end_tag(piece["tag"].lower())
+        elif piece["tag"]:
+            flattener.start_tag(piece["tag"].lower(), piece["attributes"])
     flattener.close()
-    prose = Counter()
-    for block in flattener.blocks:
-        prose[block.parent] += len(block.words) - block.linked_words if block.region != Region.FURNITURE else 0
-    best = max((block.region for block in flattener.blocks if block.linked_words < len(block.words)), default=0)
-    all_prose = max(prose.total(), 1)
-    return [
-        (
-            " ".join(words),
-            tag,
-            len(words),
-            linked_words / len(words),
-            Region.OUTSIDE if Region.FURNITURE < region < best else region,
-            prose[parent] / all_prose,
-        )
-        for words, linked_words, tag, region, parent in flattener.blocks
-    ]
+    return flattener.elements, flattener.blocks

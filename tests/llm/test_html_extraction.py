@@ -14,19 +14,25 @@ from tests.llm.corpus import sample_table
 FIRST = "The orchard had its best harvest in ten years, and the press ran from morning until well after dark."
 SECOND = "Most of the juice was sold at the gate within a week, although a few barrels were kept for the winter fair."
 STORY, TEXT = f"<h1>Apples</h1><p>{FIRST}<p>Yes.<p>{SECOND}</p>", f"Apples\n\n{FIRST}\n\nYes.\n\n{SECOND}"
+PEARS = f"Pears\n\n{FIRST}\n\n{SECOND}"
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/shop'>Our farm shop</a></ul>"
 CHATTER = "<p>" + "I would like to add a rather long remark of my own here. " * 6 + "</p>"
 
 PAGES = {
     "semantic": (f"<header>Farm</header><nav>{MENU}</nav><article>{STORY}</article><aside>{CHATTER}</aside>", TEXT),
     "comments inside": (f"<article>{STORY}<div id=readerComments><article>{CHATTER}</article></div></article>", TEXT),
-    "class names": (f"<div class=top-nav>Farm</div><div class=story>{STORY}</div><div class=ad_1>{CHATTER}</div>", TEXT),
-    "no names": (f"<div>{MENU}</div><div><div>Buy one, get two</div></div><div>{STORY}</div><div>Est. 1920</div>", TEXT),
+    "names": (f"<div class=top-nav>Farm</div><div class=story>{STORY}</div><div class=ad_1>{CHATTER}</div>", TEXT),
+    "no names": (f"<div>{MENU}</div><div><div>Buy two for one</div></div><div>{STORY}</div><div>Est. 1920</div>", TEXT),
+    "no layout": (f"<p>Farm{MENU}<h1>Pears</h1><p>{FIRST}<p>{SECOND}<h3>More</h3>{MENU}<p>Est. 1920", PEARS),
+    "named wrapper": (f"<div class=sidebar-left><div class=post>{STORY}</div><aside>{CHATTER}</aside></div>", TEXT),
+    "nested parts": (f"<article><h1>Pears</h1><blockquote><p>{FIRST}</blockquote><ul><li>{SECOND}</ul>", PEARS),
     "all in a form": (f"<form>Search<main>{STORY}</main></form><form>{CHATTER}</form>", TEXT),
     "article header": (f"<article><header><h1>Pears</h1></header><p>{FIRST}</article>", f"Pears\n\n{FIRST}"),
     "unclosed advert": ("<article><p class=ad>Buy now<p><b>One<br><p>Two</span></div>", "One\n\nTwo"),
     "unseen": ("<article>a<script>'</p>'</script><style>p{}</style><!-- <p>x --><i hidden><p>y</p></i>b", "ab"),
-    "references": ("<article><p> &lt;b&gt; &amp;amp;\n\t&eacute;&#x1F642; 1 < 2<br>x<i>y</i> ", "<b> &amp; é🙂 1 < 2 xy"),
+    "references": ("<article><p> &lt;b&gt; &amp;amp;\n\t&eacute;&#x1F642; 1 < 2<br>x", "<b> &amp; é🙂 1 < 2 x"),
+    "inline markup": ("<article>un<i>believ</i>able ", "unbelievable"),
+    "broken": (f"<![x[ y ]]><?z><ARTICLE title='>'><svg/>a&#{'9' * 5_000};" + "<a b=\"" * 50_000, "a\ufffd"),
     "plain text": (FIRST, FIRST),
     "only a menu": (MENU, ""),
     "empty": ("", ""),
@@ -49,7 +55,7 @@ def test_held_out_layouts_give_their_main_text(extracted, name):
 
 def test_a_tree_learns_a_rule_of_two_features():
     words, links = np.array([1.0, 2, 8, 9, 8, 9, 1, 3]), np.array([0.0, 0, 0, 0, 1, 1, 0, 0])
-    tree = fit_tree({"words": words, "links": links}, (words > 5) & (links == 0), depth=3, min_leaf=1)
+    tree = fit_tree({"words": words, "links": links}, (words > 5) & (links == 0), depth=3, split_cost=0)
     assert tree == Split("words", 5.5, False, Split("links", 0.5, True, False))
 
 
@@ -57,7 +63,7 @@ def test_own_examples_can_teach_a_rule_about_neighbours(spark):
     page = "<p>a b<p><a href=x>c d</a><p>{0} f<p>g h<p><a href=x>i j</a><p>{0} l<p>m n"
     examples = spark.createDataFrame([(page.format("e"), "e f\n\ne l"), (None, None)], "html string, text string")
     pages = spark.createDataFrame([("<p>y y" + page.format("z"),)], "html string")
-    assert extract_main_text(pages, fit_block_classifier(examples)).first().text == "z f\n\nz l"
+    assert extract_main_text(pages, fit_block_classifier(examples, split_cost=0)).first().text == "z f\n\nz l"
 
 
 def test_the_job_returns_the_article_of_each_sample_page(spark, medium_dir):
