@@ -4,6 +4,7 @@ A stretch is a run of successive windows of one document, some twenty on average
 more than all the sorting, so the stretches of a batch that go to the same task travel as one compressed parcel.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -16,7 +17,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from fundnav.llm.arrays import bounded_slices, group_offsets, offsets_of, ranges, scramble
-from fundnav.llm.frames import rebatch
 
 # ``start`` is the place of the first window in its document. ``size`` counts the bytes that travel with the
 # stretch: none once all its windows are known to be repeats.
@@ -27,6 +27,7 @@ STRETCH = np.dtype(
 _PARCELS = "task int, heads binary, data binary"
 _SHARDS_PER_TASK = 32
 _STEP_BYTES = 1 << 20
+_RELAY_BYTES = 32 << 20
 
 
 class Stretches(NamedTuple):
@@ -43,7 +44,11 @@ class Stretches(NamedTuple):
         """The same stretches with a copy of just their bytes, in their order."""
         sizes = self.heads["size"]
         parts = [self.data[ranges(self.at[part], sizes[part])] for part in bounded_slices(sizes, _STEP_BYTES)]
-        return Stretches(self.heads, np.concatenate([self.data[:0], *parts]), offsets_of(sizes)[:-1])
+        return laid_out(self.heads, b"".join(parts))
+
+    def followed_by(self, other: "Stretches") -> "Stretches":
+        heads, data = np.concatenate([self.heads, other.heads]), np.concatenate([self.data, other.data])
+        return Stretches(heads, data, np.concatenate([self.at, other.at + len(self.data)])).compacted()
 
     def grouped(self, keys: np.ndarray) -> Iterator[tuple[int, "Stretches"]]:
         order = np.argsort(keys, kind="stable")
@@ -51,22 +56,30 @@ class Stretches(NamedTuple):
             yield int(keys[order[start]]), self.take(order[start:stop])
 
 
-def open_parcels(batches: Iterable[pa.RecordBatch]) -> Stretches:
+def laid_out(heads: np.ndarray, data: bytes | np.ndarray = b"") -> Stretches:
+    """The stretches whose bytes follow each other in ``data``."""
+    return Stretches(heads, np.frombuffer(data, np.uint8), offsets_of(heads["size"])[:-1])
+
+
+def open_parcels(batches: Iterable[pa.RecordBatch], load_bytes: float = math.inf) -> Iterator[Stretches]:
+    """The contents of the parcels, in loads of about ``load_bytes``."""
     heads, data = bytearray(), bytearray()
     for batch in batches:
         for planes, text in zip(batch["heads"], batch["data"]):
+            if len(heads) + len(data) >= load_bytes:
+                yield laid_out(np.frombuffer(heads, STRETCH), data)
+                heads, data = bytearray(), bytearray()
             planes = np.frombuffer(zstandard.decompress(planes.as_py()), np.uint8)
             heads += planes.reshape(STRETCH.itemsize, -1).T.tobytes()
             data += zstandard.decompress(text.as_py())
-    records = np.frombuffer(heads, STRETCH)
-    return Stretches(records, np.frombuffer(data, np.uint8), offsets_of(records["size"])[:-1])
+    yield laid_out(np.frombuffer(heads, STRETCH), data)
 
 
 Producer = Callable[[Iterator[pa.RecordBatch]], Iterator[Stretches]]
 
 
 def _relay(batches: Iterator[pa.RecordBatch]) -> Iterator[Stretches]:
-    return (open_parcels([batch]) for batch in rebatch(batches, "data", 8 * _STEP_BYTES))
+    return open_parcels(batches, _RELAY_BYTES)
 
 
 @dataclass(frozen=True)

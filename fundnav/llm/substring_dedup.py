@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fundnav.llm.arrays import bounded_slices, changes, group_offsets, owners, ranges, struct_lists, to_bytes
 from fundnav.llm.frames import ROW, look_up, named, pack, parallelism, rebatch, text_of, unpack, with_batch_results
-from fundnav.llm.stretches import STRETCH, Exchange, Stretches, open_parcels
+from fundnav.llm.stretches import STRETCH, Exchange, Stretches, laid_out, open_parcels
 from fundnav.llm.suffix_array import common_prefixes, sort_suffixes
 
 _ANCHOR_BYTES = 12
@@ -31,6 +31,9 @@ _BATCH_BYTES = 4 << 20
 _CACHE_BYTES = 1 << 16
 _HOT_WINDOWS_PER_SORT = 1 << 18
 
+# Stretches overlap, so with their records they take some five times the bytes of their text. This leaves room.
+_LOAD_PER_TEXT_BYTE = 8
+
 # An anchor is hot if it has this share of a task's windows in a sample of so many bytes for each task.
 _HOT_SHARE = 1 / 8
 _SAMPLE_BYTES_PER_TASK = 1 << 15
@@ -108,6 +111,7 @@ class _Search:
     length: int
     exchange: Exchange
     hot_anchors: Broadcast
+    load_bytes: int
 
     def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Stretches]:
         for batch in rebatch(batches, "piece", _BATCH_BYTES):
@@ -120,18 +124,21 @@ class _Search:
                 yield from self._scatter(stretches.take(hot[part]).compacted())
 
     def sort(self, parcels: Iterator[pa.RecordBatch]) -> Iterator[Stretches]:
-        arrived = open_parcels(parcels)
-        is_settled = arrived.heads["size"] == 0
-        repeats = [arrived.heads[is_settled]]
-        for number, shard in arrived.grouped(np.where(is_settled, -1, arrived.heads["shard"])):
-            if number >= 0:
+        """A task's parcels are normally one load. If not, only a window's earliest copies meet the next load."""
+        searched: dict[int, tuple[Stretches, np.ndarray]] = {}
+        for load in open_parcels(parcels, self.load_bytes):
+            is_settled = load.heads["size"] == 0
+            repeats, unsettled = [load.heads[is_settled]], load.take(np.flatnonzero(~is_settled))
+            for number, shard in unsettled.grouped(unsettled.heads["shard"]):
                 shard = shard.compacted()
-                repeats.append(self._settled(shard, _repeated_windows(shard, self.length)).heads)
-        heads = np.concatenate(repeats)
-        yield Stretches(heads, arrived.data[:0], np.zeros(len(heads), np.int64))
+                if number in searched:
+                    shard = self._others(*searched[number]).followed_by(shard)
+                searched[number] = shard, _repeated_windows(shard, self.length)
+                repeats.append(self._settled(*searched[number]).heads)
+            yield laid_out(np.concatenate(repeats))
 
     def merge(self, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heads = open_parcels(parcels).heads
+        [(heads, _, _)] = open_parcels(parcels)
         heads = heads[np.lexsort([heads["start"], heads["variant"], heads["doc"]])]
         starts, stops = heads["start"], heads["start"] + heads["windows"] + (self.length - 1)
         opens_doc = changes(heads["doc"], heads["variant"])
@@ -146,15 +153,18 @@ class _Search:
         repeats.heads["shard"] = self.exchange.shard_of(repeats.heads["doc"] ^ repeats.heads["variant"])
         return repeats
 
+    def _others(self, stretches: Stretches, repeated: np.ndarray, *keys: np.ndarray) -> Stretches:
+        """The windows that are not at the ``repeated`` places, cut also where a key of their place changes."""
+        places = np.setdiff1d(ranges(stretches.at, stretches.heads["windows"]), repeated, assume_unique=True)
+        others = _narrowed(stretches, places, *(key[places] for key in keys))
+        others.heads["size"] = others.heads["windows"] + (self.length - 1)
+        return others
+
     def _scatter(self, hot: Stretches) -> Iterator[Stretches]:
-        repeated = _repeated_windows(hot, self.length)
-        yield self._settled(hot, repeated)
-        places = np.setdiff1d(ranges(hot.at, hot.heads["windows"]), repeated, assume_unique=True)
-        hashes = _hashes(hot.data, self.length)
-        rest = _narrowed(hot, places, hashes[places])
-        rest.heads["shard"] = self.exchange.shard_of(hashes[rest.at])
-        rest.heads["size"] = rest.heads["windows"] + (self.length - 1)
-        yield rest
+        repeated, hashes = _repeated_windows(hot, self.length), _hashes(hot.data, self.length)
+        others = self._others(hot, repeated, hashes)
+        others.heads["shard"] = self.exchange.shard_of(hashes[others.at])
+        yield from (self._settled(hot, repeated), others)
 
 
 def _pieces(texts: DataFrame, length: int, piece_bytes: int) -> DataFrame:
@@ -223,8 +233,10 @@ def remove_repeated_passages(
 
     exchange = Exchange(max(parallelism(spark), math.ceil(total_bytes / task_bytes)), fan_out)
     pieces = _pieces(texts, length, min(task_bytes, _BATCH_BYTES))
+    if most_rows > 1:
+        pieces = pieces.distinct()
     hot_anchors = spark.sparkContext.broadcast(_hot_anchors(pieces, length, total_bytes, exchange.tasks))
-    search = _Search(length, exchange, hot_anchors)
+    search = _Search(length, exchange, hot_anchors, _LOAD_PER_TEXT_BYTE * task_bytes)
     # In a fixed order, a retried task settles the same hot windows before the shuffle as its first attempt did.
     shards = exchange.deal(pieces.sortWithinPartitions("doc", "variant", "start"), search.cut)
     spans = exchange.deal(shards, search.sort).mapInArrow(search.merge, _SPANS)

@@ -56,13 +56,13 @@ def test_two_stage_sorting_equals_plain_sorting(runs, copies, depth, rng):
 
 
 def test_a_worked_example(spark):
-    rows = [(1, "abcdef"), (2, "xxabcdeyy"), (3, "cdeyy-xxab"), (4, "ef"), (5, "efxx"), (6, "qrstqrst"), (7, "abcdqrst")]
+    rows = enumerate(["abcdef", "xxabcdeyy", "cdeyy-xxab", "ef", "efxx", "qrstqrst", "abcdqrst"], 1)
     cut = {row.doc_id: row for row in remove_repeated_passages(documents(spark, rows), length=4).collect()}
     assert [cut[doc].kept_bytes for doc in range(1, 8)] == [b"abcdef", b"xxyy", b"-", b"ef", b"efxx", b"qrstqrst", b""]
     assert cut[7].removed_spans == [(0, 8)]
 
 
-@pytest.mark.parametrize("options", [{}, {"task_bytes": 20_000, "fan_out": 4}], ids=["direct", "relayed"])
+@pytest.mark.parametrize("options", [{}, {"task_bytes": 9_000, "fan_out": 6}], ids=["direct", "relayed in loads"])
 def test_odd_rows_and_hot_passages_are_cut_like_brute_force(spark, options):
     rng = random.Random(1)
     line, long = prose(rng, 15), prose(rng, 9_000)
