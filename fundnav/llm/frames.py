@@ -58,7 +58,7 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def rebatch(batches: Iterable[pa.RecordBatch], column: str | int, size: int) -> Iterator[pa.RecordBatch]:
+def rebatch(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``size`` bytes or list elements in each, or a single row."""
     for batch in batches:
         values = batch.column(column)
@@ -72,14 +72,16 @@ def with_batch_results(
 ) -> DataFrame:
     """Add the columns, declared in ``results``, that ``function`` computes from batches of the column ``source``."""
     added = StructType.fromDDL(results)
-    types = to_arrow_schema(added).types
-    kept = [place for place, name in enumerate(rows.columns) if name.lower() not in added.names]
-    schema = StructType([*(rows.schema[place] for place in kept), *added])
-    names = schema.names
+    kept = [name for name in rows.columns if name.lower() not in added.names]
+    # PySpark takes a dot in a column's name for a field access, so columns go by number on their way through Python.
+    numbers = {name: str(number) for number, name in enumerate(dict.fromkeys([*kept, source]))}
+    inputs = rows.select([named(name).alias(number) for name, number in numbers.items()])
+    schema = StructType([*inputs.schema[: len(kept)], *added]).toNullable()
+    names, types = schema.names, to_arrow_schema(added).types
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches, source, batch_size):
-            computed = [pa.array(values, kind) for values, kind in zip(function(batch.column(source)), types)]
-            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, *computed], names)
+        for batch in rebatch(batches, numbers[source], batch_size):
+            computed = [pa.array(values, kind) for values, kind in zip(function(batch[numbers[source]]), types)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *computed], names)
 
-    return rows.mapInArrow(extend, schema.toNullable())
+    return inputs.mapInArrow(extend, schema).toDF(*kept, *added.names)

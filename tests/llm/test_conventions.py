@@ -18,7 +18,8 @@ from fundnav.llm.pii import pseudonymize
 from fundnav.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import plan_of
 
-COLUMNS = "doc_id int, text string, lang string, source string, html string, vec_id int, embedding array<float>, label int"
+COLUMNS = "doc_id int, text string, lang string, source string, html string"
+COLUMNS += ", vec_id int, embedding array<float>, label int"
 ROW = (1, "some words " * 9, "aa", "web", "<p>some words", 1, [1.0, 2.0], 3)
 WORKING_NAMES = "row id ID2 doc hash node cell key range content values blocks weight _found _lookup_hash a.b".split()
 

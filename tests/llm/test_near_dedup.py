@@ -25,7 +25,8 @@ def brute_force(rows: list[tuple], size: int, percent: int) -> Counter:
     ids, sets = [row[0] for row in rows], [shingle_set(row[1], size) for row in rows]
     pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(rows)), 2))
     links = [(a, b) for a, b, both in pairs if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)]
-    return Counter((doc, len(own), least, doc == least) for doc, own, least in zip(ids, sets, smallest_linked(ids, links)))
+    found = zip(ids, sets, smallest_linked(ids, links))
+    return Counter((doc, len(own), least, doc == least) for doc, own, least in found)
 
 
 def marked(spark, rows, size, percent, **options) -> Counter:
@@ -55,8 +56,8 @@ def compared_rows(monkeypatch):
 
 def test_minima_and_maxima_both_estimate_the_similarity():
     scheme = MinMaxHash(1, Fraction(4, 5), band_rows=6, miss_rate=1e-6)
-    pairs = [[" ".join(f"{pair}-{word}" for word in range(start, start + 90)) for start in (0, 10)] for pair in range(500)]
-    texts = pa.array([text for pair in pairs for text in pair])
+    words = [[f"{pair}-{word}" for word in range(100)] for pair in range(500)]
+    texts = pa.array([" ".join(part) for own in words for part in (own[:90], own[10:])])
     signatures = scheme.signatures(Shingles(texts, 1))
     minima, maxima = (signatures[:, ::2] == signatures[:, 1::2]).reshape(2, -1).mean(axis=1)
     assert minima == pytest.approx(0.8, abs=0.01) and maxima == pytest.approx(0.8, abs=0.01)
