@@ -19,9 +19,9 @@ from fundnav.llm.crf import Chains, Crf, fit_crf
 from fundnav.llm.frames import literal_map, named, with_batch_results
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
-_LETTER = r"\p{L}"
 _LONGEST_GRAM, _LONGEST_AFFIX = 3, 4
 _HASH_BITS = 18
 _LEXICON_WORDS_PER_LANGUAGE = 200
@@ -40,7 +40,7 @@ def _words(texts: pa.Array) -> Words:
     """The lower-cased runs of ASCII letters and non-ASCII characters that hold a letter."""
     ids, offsets, vocabulary = split_words(texts, _SEPARATORS)
     vocabulary = pc.utf8_lower(valid_utf8(vocabulary))
-    has_letter = pc.match_substring_regex(vocabulary, _LETTER).to_numpy(zero_copy_only=False)[ids]
+    has_letter = pc.match_substring_regex(vocabulary, LETTER).to_numpy(zero_copy_only=False)[ids]
     return Words(ids[has_letter], offsets_of(has_letter)[offsets], vocabulary)
 
 
@@ -95,17 +95,18 @@ class LanguageModel(NamedTuple):
         ]
 
 
-def _sample_passages(examples: DataFrame, per_language: int, max_languages: int) -> list[tuple[str, str]]:
-    """Up to so many distinct (passage, lang) of each language, from about as many documents, in a random order."""
+def _sample_passages(examples: DataFrame, count: int, max_languages: int) -> list[tuple[str, str]]:
+    """Distinct (passage, lang) in a random order, equally many of each language and from about as many documents."""
     documents = dict(examples.groupBy("lang").count().orderBy("lang").limit(max_languages + 1).collect())
     if len(documents) > max_languages:
         raise ValueError(f"The labels name more than {max_languages} languages.")
     if not documents:
         return []
+    per_language = max(count // len(documents), 1)
     draw = F.pmod(F.xxhash64("id", "text"), literal_map(documents)[F.col("lang")])
     pieces = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0))
     passages = examples.where(draw < per_language).select(pieces.alias("passage"), "lang")
-    ordered = passages.where(F.col("passage").rlike(_LETTER)).distinct().withColumn("order", F.xxhash64("passage"))
+    ordered = passages.where(F.col("passage").rlike(LETTER)).distinct().withColumn("order", F.xxhash64("passage"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "passage"))
     chosen = ordered.withColumn("place", place).where(F.col("place") <= per_language)
     return [(passage, lang) for _, passage, lang in sorted(chosen.select("order", "passage", "lang").collect())]
@@ -116,17 +117,17 @@ def fit_language_model(
     id_column: str = "doc_id",
     text_column: str = "text",
     lang_column: str = "lang",
-    passages_per_language: int = 500,
+    sample_passages: int = 2_000,
     max_languages: int = 200,
 ) -> LanguageModel:
-    """Fit the model on at most ``passages_per_language`` passages, of up to 200 characters, for each language.
+    """Fit the model on at most ``sample_passages`` passages of up to 200 characters, shared equally by the languages.
 
     The passages come from anywhere in documents that are drawn by a hash of id and text. Rows without a label or
     without a letter teach nothing. More than ``max_languages`` different labels are an error.
     """
     examples = labelled.select(named(id_column), named(text_column), named(lang_column)).toDF("id", "text", "lang")
-    examples = examples.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    sample = _sample_passages(examples, passages_per_language, max_languages)
+    examples = examples.where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
+    sample = _sample_passages(examples, sample_passages, max_languages)
     words = _words(pa.array([passage for passage, _ in sample], pa.string()))
     if not len(words.ids):
         return LanguageModel([], words.vocabulary, None)
