@@ -4,6 +4,8 @@ Each stage takes all that the one before kept. All but the last return just the
 input column is dropped. An empty input gives an empty output.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from fundnav.llm.bpe import decode, encode
 from fundnav.llm.exact_dedup import mark_exact_copies
 from fundnav.llm.frames import text_of
 from fundnav.llm.jobs import SOURCE_WEIGHTS, load_vocabulary, read_corpus_table
-from fundnav.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from fundnav.llm.language_id import LETTER, UNDETERMINED, fit_language_model, identify_languages
 from fundnav.llm.mixing import plan_mix, take_mix
 from fundnav.llm.near_dedup import mark_near_copies
-from fundnav.session import materialize
+from fundnav.session import materialize_result
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -25,10 +27,13 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter or a leading language, by a model of the input's own labels.
 
-    The others pass unchanged, labelled or not. If no document has a label, no language is known and all go.
+    The others pass unchanged, labelled or not. Without any label nothing can be judged, and all with a letter pass.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
-    judged = identify_languages(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    judged = identify_languages(docs, model)
     accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return accepted.select(DOCUMENT_COLUMNS)
 
@@ -76,5 +81,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read back."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
