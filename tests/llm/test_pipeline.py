@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
+from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, keep_known_languages, run
 from fundnav.session import materialize
 from tests.compare import values
 from tests.llm.corpus import documents, prose, words_of
@@ -35,6 +35,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert values(tokens, "doc_id", "round_trip") == [(doc, True) for doc in values(mixed, "doc_id")]
 
 
+def test_a_corpus_without_labels_is_not_thrown_away(spark):
+    docs = documents(spark, [(1, "some words"), (2, "123"), (3, None)])
+    assert values(keep_known_languages(spark, docs, "unused"), "doc_id") == [1]
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_the_whole_pipeline_runs_on_a_folder(spark, small_dir, tmp_path, is_empty):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
