@@ -32,7 +32,9 @@ def test_the_exit_status_tells_whether_a_check_failed(spark, tables):
     assert main(["check_staging", data_dir, "--show", "0", "--run-date", "2021-12-29"]) == 1
 
 
-@pytest.mark.parametrize("job", ["assert_duplicate_companies", "assert_transaction_date_valid", "sign_convention_check"])
+@pytest.mark.parametrize(
+    "job", ["assert_duplicate_companies", "assert_transaction_date_valid", "sign_convention_check"]
+)
 def test_a_test_that_lists_offenders_fails_the_command_as_of_today(spark, tables, job):
     yesterday, next_week = date.today() - timedelta(1), date.today() + timedelta(7)
     sound = tables(fund_data=[fund_row("Call", yesterday, 7)], company_data=[company_row(2, yesterday, 1)])

@@ -212,8 +212,8 @@ def test_a_size_applies_from_the_day_of_its_extract(spark, tables):
     sizes = {at(5, year=2021): 300, at(6, 30, 23, 2021): 1000, at(9, year=2021): 0}
     data_dir = tables(
         fund_extracts=[commitment | {"extracted_at": time, "fund_size": size} for time, size in sizes.items()],
-        fund_data=[commitment, *of_fund("No history", commitment)],
-        company_data=[*[company_row(2, day, 50) for day in (Q1, Q2, Q3)], *of_fund("No history", company_row(2, Q1, 1))],
+        fund_data=[commitment, *of_fund("Unseen", commitment)],
+        company_data=[*[company_row(2, day, 50) for day in (Q1, Q2, Q3)], *of_fund("Unseen", company_row(2, Q1, 1))],
     )
     assert rows_of(company_nav_historic_size(spark, data_dir)) == [
         ("Fund", 2, Q1, 1000, 300, 5, Decimal("16.666667"), Decimal("-11.666667")),

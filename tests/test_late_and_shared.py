@@ -71,8 +71,8 @@ def test_a_history_takes_in_late_and_split_extracts(spark, tables, warehouse_dir
         history(tables(**{table: located(2, None)}))
 
     add_rows(data_dir, table, located(2, None))
-    there_and_back = [(1, "Spain", at(1), at(2), False), (2, None, at(2), at(3), False), (3, "Spain", at(3), None, True)]
-    assert history(data_dir) == there_and_back
+    moved_back = [(1, "Spain", at(1), at(2), False), (2, None, at(2), at(3), False), (3, "Spain", at(3), None, True)]
+    assert history(data_dir) == moved_back
 
     # The rest of February contradicts its first part, so that extract now says nothing.
     add_rows(data_dir, table, located(2, "Italy"))
