@@ -56,18 +56,18 @@ def _add_job(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument(option, default=parameter.default, help="default: %(default)s", **how)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fundnav", description="Fund portfolio analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_job(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, rows_to_show = options.pop("job"), options.pop("output"), options.pop("show")
     spark = SparkSession.getActiveSession() or get_session()
     result = job(spark, **options)

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,18 @@ def _is_job(function: Callable) -> bool:
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
+    }
+
+
 def all_jobs() -> dict[str, Job]:
     """Every job by name, package by package."""
     jobs = {}
     for package in (importlib.import_module(f"fundnav.{name}") for name in JOB_PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
