@@ -1,6 +1,7 @@
 """What holds for all operators: empty tables, rows of nulls, repeated rows and columns with clashing names."""
 
 import re
+import runpy
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +68,10 @@ def test_every_row_comes_back_with_its_other_columns(spark, name):
 def test_native_operators_run_no_python(spark, small_dir, name):
     result = OPERATORS[name][0](spark.read.parquet(f"{small_dir}/documents.parquet"))
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
+
+
+def test_a_job_runs_from_the_command_line(spark, small_dir, monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["fundnav.llm", "license_findings", small_dir, "--show", "1"])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("fundnav.llm")
+    assert "base_labels" in capsys.readouterr().out
