@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from fundnav.llm.frames import look_up, named, pack, rebatch, unpack
 from fundnav.llm.linking import in_tiles, map_tiles, merge_components, slice_of, with_component_id
 from fundnav.llm.subspaces import BLOCK, Grid, rescaled, rotated
-from fundnav.session import materialize
+from fundnav.session import materialize, materialize_result
 
 _SPACE = ["label", "length"]
 
@@ -98,6 +98,22 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes[linked], "root": nodes[root[linked]], "links": links[linked]})
 
 
+def _link_distinct(rows: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
+    """Each distinct label and vector with its ``copies``, the rows it ``links`` besides, and its ``component_id``."""
+    distinct = rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    numbers = {"length": F.size("vector"), "node": F.monotonically_increasing_id()}
+    points = materialize(distinct.where(F.isnotnull("vector")).withColumns(numbers))
+
+    tiles = _tiles(materialize(_with_cells(points, threshold, slice_rows)), slice_rows)
+    schema = "node long, root long, links long"
+    found = materialize(map_tiles(tiles, [*_SPACE, "cell"], lambda tile: _link_tile(tile, threshold), schema))
+
+    nodes = merge_components(points.select("node", "id", F.col("node").alias("component")), found.drop("links"))
+    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+    verdicts = look_up(with_component_id(materialize(nodes)), degrees, ["node"]).select("node", "component_id", "links")
+    return look_up(points.drop("id"), verdicts, ["node"])
+
+
 def mark_near_vectors(
     vectors: DataFrame,
     threshold: float = 0.98,
@@ -121,20 +137,10 @@ def mark_near_vectors(
     label, vector = named(label_column) if label_column else F.lit("all"), named(vector_column)
     usable = F.when(F.isnotnull(label) & _has_direction(vector), vector)
     rows = pack(vectors, id=named(id_column), label=label, vector=usable)
-    distinct = rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    numbers = {"length": F.size("vector"), "node": F.monotonically_increasing_id()}
-    points = materialize(distinct.where(F.isnotnull("vector")).withColumns(numbers))
-
-    tiles = _tiles(materialize(_with_cells(points, threshold, slice_rows)), slice_rows)
-    schema = "node long, root long, links long"
-    found = materialize(map_tiles(tiles, [*_SPACE, "cell"], lambda tile: _link_tile(tile, threshold), schema))
-
-    nodes = merge_components(points.select("node", "id", F.col("node").alias("component")), found.drop("links"))
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    verdicts = look_up(with_component_id(materialize(nodes)), degrees, ["node"]).select("node", "component_id", "links")
+    verdicts = materialize_result(vectors.sparkSession, lambda: _link_distinct(rows, threshold, slice_rows))
     component_id = F.coalesce("component_id", "id")
     return unpack(
-        look_up(rows, look_up(points.drop("id"), verdicts, ["node"]), ["label", "vector"]),
+        look_up(rows, verdicts, ["label", "vector"]),
         n_links=F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1),
         component_id=component_id,
         kept=component_id.eqNullSafe(F.col("id")),

@@ -18,12 +18,20 @@ from pyspark.sql import functions as F
 from fundnav.llm.frames import ROW, look_up, named, pack, text_of, unpack, with_batch_results
 from fundnav.llm.linking import in_tiles, map_tiles, merge_components, slice_of, with_component_id
 from fundnav.llm.minhash import MinMaxHash
-from fundnav.session import materialize
+from fundnav.session import materialize, materialize_result
 
 # A shorter text counts as this many bytes, which bounds the number of texts in a slice as well as their size.
 _LEAST_WEIGHT = 4096
 
 
+def _distinct_texts(rows: DataFrame, scheme: MinMaxHash) -> DataFrame:
+    """A numbered ``node`` for each distinct text, with its smallest id and its sketch but without the text."""
+    weighed = rows.drop(ROW).withColumn("weight", F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT)))
+    sketches = with_batch_results(weighed, "text", scheme.sketch, "n_shingles long, bands array<long>")
+    distinct = sketches.groupBy("digest", "weight", "n_shingles", "bands").agg(F.min("id").alias("id"))
+    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+
 def _cell_members(nodes: DataFrame) -> DataFrame:
     """Rows of (cell, node, weight). A cell is named after its first text, which has no row here."""
     banded = nodes.select("node", "weight", F.explode("bands").alias("band"))
@@ -84,7 +92,8 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, scheme: MinMaxHash) ->
     return map_tiles(filled, ["cell"], lambda tile: scheme.link(tile), "a long, b long")
 
 
-def _components(nodes: DataFrame, rows: DataFrame, scheme: MinMaxHash, slice_bytes: int) -> DataFrame:
+def _components(rows: DataFrame, scheme: MinMaxHash, slice_bytes: int) -> DataFrame:
+    nodes = _distinct_texts(rows, scheme)
     members = materialize(_cell_members(nodes))
     cells = materialize(members.groupBy("cell").agg(_slice_count(F.sum("weight"), slice_bytes).alias("slices")))
     candidates = look_up(members.select("node").union(cells.select("cell")).distinct(), nodes, ["node"])
@@ -129,13 +138,7 @@ def mark_near_copies(
     scheme = MinMaxHash(shingle_words, Fraction(threshold).limit_denominator(), band_rows, miss_rate)
     text = text_of(text_column)
     rows = pack(docs, id=named(id_column), text=text, digest=F.unhex(F.sha2(text, 256)))
-
-    weighed = rows.drop(ROW).withColumn("weight", F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT)))
-    sketches = with_batch_results(weighed, "text", scheme.sketch, "n_shingles long, bands array<long>")
-    distinct = sketches.groupBy("digest", "weight", "n_shingles", "bands").agg(F.min("id").alias("id"))
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-
-    groups = with_component_id(_components(nodes, rows, scheme, slice_bytes))
+    groups = materialize_result(docs.sparkSession, lambda: with_component_id(_components(rows, scheme, slice_bytes)))
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
     return unpack(
         look_up(rows, groups.select("digest", "n_shingles", "component_id"), ["digest"]),
