@@ -15,7 +15,7 @@ from fundnav.operators.joins import union_all
 from fundnav.plans.layers import MODEL_TABLES, layer_of, read_models, register_in_catalog, stored_name
 from fundnav.quality.checks import ChecksFailed, count_failed, count_offenders, find_offenders, pass_or_fail, run_checks
 from fundnav.quality.suite import all_checks
-from fundnav.session import job_pool, scratch_dir, small_table, temporary_intermediates
+from fundnav.session import job_pool, materialize, scratch_dir, side_by_side, small_table, temporary_intermediates
 from fundnav.sources.files import Folder
 from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
@@ -81,13 +81,13 @@ def _row_counts(tables: dict[str, DataFrame], name: str) -> DataFrame:
     return rows.groupBy("table_name").agg(F.count("*").alias(name))
 
 
-def summarise_build(tables: dict[str, DataFrame], results: DataFrame) -> DataFrame:
+def summarise_build(row_counts: DataFrame, results: DataFrame) -> DataFrame:
     """One row per table, even an empty one, with its layer, its row count and the outcome of its checks."""
-    layers = F.create_map(*[F.lit(text) for name in tables for text in (name, layer_of(name))])
+    layers = F.create_map(*[F.lit(text) for name in MODEL_TABLES for text in (name, layer_of(name))])
     outcomes = results.groupBy("table_name").agg(
         F.count("*").alias("checks"), F.count_if(F.col("failures") > 0).alias("failed_checks")
     )
-    return outcomes.join(_row_counts(tables, "count"), "table_name", "left").select(
+    return outcomes.join(row_counts, "table_name", "left").select(
         "table_name",
         layers[F.col("table_name")].alias("layer"),
         or_zero("count").alias("row_count"),
@@ -114,7 +114,10 @@ def warehouse_build(
         register_in_catalog(warehouse)
     with temporary_intermediates(spark), warehouse.transaction():
         tables = read_models(warehouse)
-        return warehouse.replace(BUILD_REPORT, summarise_build(tables, run_checks(tables, all_checks(run_date))))
+        row_counts, results = side_by_side(
+            spark, lambda: materialize(_row_counts(tables, "count")), lambda: run_checks(tables, all_checks(run_date))
+        )
+        return warehouse.replace(BUILD_REPORT, summarise_build(row_counts, results))
 
 
 def selective_rebuild(

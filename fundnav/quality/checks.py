@@ -7,24 +7,26 @@ scanned three times at most: for its rows, for its foreign keys and for repeats.
 import operator
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import chain
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundnav.functions.money import or_zero
 from fundnav.functions.nulls import known
 from fundnav.operators.joins import attach, union_all
-from fundnav.session import concurrently, materialize, small_table
+from fundnav.session import Result, concurrently, materialize, small_table
 
 Tables = Mapping[str, DataFrame]
 
 CHECK_IDENTITY = ["table_name", "check_name", "column_name"]
 ALL_COLUMNS = "*"
 
+_CHECK = "_check"
+_IDENTITY = ", ".join(f"{name} string" for name in CHECK_IDENTITY)
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -38,15 +40,19 @@ class Check(ABC):
     name: str
     column: str
 
+    @property
+    def identity(self) -> tuple[str, str, str]:
+        return self.table, self.name, self.column
+
     @classmethod
     @abstractmethod
     def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
-        """One row per failure of the numbered checks: the number as ``check``, and the ``offender`` as JSON."""
+        """One row per failure of the numbered checks: the number as ``_check``, and the ``offender`` as JSON."""
 
     @classmethod
     def count(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
-        """The ``count`` of failures of each ``check`` that has any."""
-        return cls.find(tables, checks).groupBy("check").count()
+        """The ``count`` of failures of each ``_check`` that has any."""
+        return cls.find(tables, checks).groupBy(_CHECK).count()
 
 
 @dataclass(frozen=True, eq=False)
@@ -85,7 +91,7 @@ class RelationshipCheck(Check):
 
     @classmethod
     def count(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
-        return cls._missing_keys(tables, checks).groupBy("check").agg(F.sum("count").alias("count"))
+        return cls._missing_keys(tables, checks).groupBy(_CHECK).agg(F.sum("count").alias("count"))
 
     @classmethod
     def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
@@ -93,14 +99,14 @@ class RelationshipCheck(Check):
         missing = materialize(cls._missing_keys(tables, checks).drop("count"))
 
         def offenders(rows: DataFrame, own: dict[int, Self]) -> DataFrame:
-            keyed = rows.select(F.struct("*").alias("row"), cls._keys(own))
-            return attach(keyed, missing, ["check", "key"], "semi").select("check", _json(F.col("row")))
+            orphans = attach(rows.select("*", cls._keys(own)), missing, missing.columns, "semi")
+            return orphans.select(_CHECK, _json(rows.columns))
 
         return _per_table(tables, _named_in(missing, checks), offenders)
 
     @staticmethod
     def _keys(checks: dict[int, Check]) -> Column:
-        return _per_check(checks, "key", lambda check: f"string(`{check.column}`)")
+        return _per_check(checks, "_key", lambda check: f"string(`{check.column}`)")
 
     @classmethod
     def _missing_keys(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
@@ -112,7 +118,7 @@ class RelationshipCheck(Check):
 
         parents = {number: replace(c, table=c.parent_table, column=c.parent_column) for number, c in checks.items()}
         valid = _per_table(tables, parents, lambda rows, own: rows.select(cls._keys(own)))
-        return _per_table(tables, checks, used_keys).where(known("key")).join(valid, ["check", "key"], "anti")
+        return _per_table(tables, checks, used_keys).where(known("_key")).join(valid, [_CHECK, "_key"], "anti")
 
 
 @dataclass(frozen=True, eq=False)
@@ -122,28 +128,28 @@ class UniquenessCheck(Check):
     columns: Sequence[str]
     nulls_pass: bool
 
-    def hash_sql(self) -> str:
-        hashed = f"xxhash64({', '.join(f'`{column}`' for column in self.columns)})"
-        return f"if(`{self.column}` IS NULL, NULL, {hashed})" if self.nulls_pass else hashed
+    @staticmethod
+    def _hashes(checks: dict[int, "UniquenessCheck"]) -> Column:
+        def sql(check: UniquenessCheck) -> str:
+            hashed = f"xxhash64({_quoted(check.columns)})"
+            return f"if(`{check.column}` IS NULL, NULL, {hashed})" if check.nulls_pass else hashed
+
+        return _per_check(checks, "_hash", sql)
 
     @classmethod
     def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
         """One scan of a table shuffles a hash per row and check. Only where one repeats are the values compared."""
-        hashes = _per_table(tables, checks, lambda rows, own: rows.select(_per_check(own, "hash", cls.hash_sql)))
-        suspects = materialize(_repeated(hashes.where(known("hash"))).drop("count"))
+        hashes = _per_table(tables, checks, lambda rows, own: rows.select(cls._hashes(own)))
+        suspects = materialize(_repeated(hashes.where(known("_hash"))).drop("count"))
 
         def suspect_values(rows: DataFrame, own: dict[int, Self]) -> DataFrame:
-            hashed = rows.select(F.struct("*").alias("row"), _per_check(own, "hash", cls.hash_sql))
-            values = [
-                F.when(F.col("check") == number, _json(F.struct(*[f"row.`{column}`" for column in check.columns])))
-                for number, check in own.items()
-            ]
-            suspected = attach(hashed, suspects, ["check", "hash"], "semi")
-            return suspected.select("check", F.coalesce(*values).alias("offender"))
+            suspected = attach(rows.select("*", cls._hashes(own)), suspects, suspects.columns, "semi")
+            values = [F.when(F.col(_CHECK) == number, _json(check.columns)) for number, check in own.items()]
+            return suspected.select(_CHECK, F.coalesce(*values).alias("offender"))
 
         repeats = _repeated(_per_table(tables, _named_in(suspects, checks), suspect_values))
         with_count = F.regexp_replace("offender", "}$", F.format_string(',"row_count":%d}', "count"))
-        return repeats.select("check", with_count.alias("offender"))
+        return repeats.select(_CHECK, with_count.alias("offender"))
 
 
 def _per_table(tables: Tables, checks: dict[int, Check], search: Callable[[DataFrame, dict], DataFrame]) -> DataFrame:
@@ -152,18 +158,18 @@ def _per_table(tables: Tables, checks: dict[int, Check], search: Callable[[DataF
     for number, check in checks.items():
         by_table[check.table][number] = check
     if not by_table:
-        return small_table(_session_of(tables), [], "check int, offender string")
+        return small_table(_session_of(tables), [], f"{_CHECK} int, offender string")
     return union_all(search(tables[table], own) for table, own in by_table.items())
 
 
 def _per_check(checks: dict[int, Check], name: str, sql: Callable[[Check], str]) -> Column:
-    """A generator of one row per check: its number as ``check``, and its expression as ``name``."""
+    """A generator of one row per check: its number as ``_check``, and its expression as ``name``."""
     pairs = ", ".join(f"{number}, {sql(check)}" for number, check in checks.items())
-    return F.expr(f"stack({len(checks)}, {pairs}) AS (`check`, `{name}`)")
+    return F.expr(f"stack({len(checks)}, {pairs}) AS ({_CHECK}, `{name}`)")
 
 
 def _named_in(rows: DataFrame, checks: dict[int, Check]) -> dict[int, Check]:
-    return {number: checks[number] for number in sorted(rows.agg(F.collect_set("check")).first()[0])}
+    return {number: checks[number] for number in sorted(rows.agg(F.collect_set(_CHECK)).first()[0])}
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
@@ -174,12 +180,16 @@ def _session_of(tables: Tables) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 
 
-def _json(row: Column) -> Column:
-    return F.to_json(row, _JSON_OPTIONS).alias("offender")
+def _quoted(columns: Sequence[str]) -> str:
+    return ", ".join(f"`{column}`" for column in columns)
+
+
+def _json(columns: Sequence[str]) -> Column:
+    return F.to_json(F.expr(f"struct({_quoted(columns)})"), _JSON_OPTIONS).alias("offender")
 
 
 def _as_offenders(rows: DataFrame, check: Column) -> DataFrame:
-    return rows.select(check.alias("check"), _json(F.struct("*")))
+    return rows.select(check.alias(_CHECK), _json(rows.columns))
 
 
 def not_null(table: str, column: str) -> Check:
@@ -220,43 +230,37 @@ def pass_or_fail(passed: Column) -> Column:
     return F.when(passed, "pass").otherwise("fail").alias("status")
 
 
-def _catalogue(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
-    listed = [(number, check.table, check.name, check.column) for number, check in enumerate(checks)]
-    return small_table(spark, listed, "check int, table_name string, check_name string, column_name string")
-
-
-def _search(tables: Tables, checks: Sequence[Check], keep_offenders: bool) -> DataFrame:
-    """Run the kinds of check side by side, and label their offenders, or only their counts, with the check."""
-    spark, by_kind = _session_of(tables), defaultdict(dict)
+def _per_kind(tables: Tables, checks: Sequence[Check], search: Callable[[type[Check], dict], Result]) -> list[Result]:
+    """Number the checks, and give each kind its own ones, side by side."""
+    by_kind = defaultdict(dict)
     for number, check in enumerate(checks):
         by_kind[type(check)][number] = check
-
-    def search(kind: type[Check]) -> DataFrame:
-        return materialize((kind.find if keep_offenders else kind.count)(tables, by_kind[kind]))
-
-    found = union_all(concurrently(spark, search, by_kind))
-    return found.join(F.broadcast(_catalogue(spark, checks)), "check").drop("check")
+    return concurrently(_session_of(tables), lambda kind: search(kind, by_kind[kind]), by_kind)
 
 
-def _outcomes(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    failures = or_zero("count")
-    results = _catalogue(counts.sparkSession, checks).join(counts, CHECK_IDENTITY, "left")
-    return results.select(*CHECK_IDENTITY, failures.alias("failures"), pass_or_fail(failures == 0))
+def _outcomes(spark: SparkSession, failures: Iterable[tuple[Check, int]]) -> DataFrame:
+    results = small_table(spark, [(*check.identity, count) for check, count in failures], f"{_IDENTITY}, failures long")
+    return results.select("*", pass_or_fail(F.col("failures") == 0))
 
 
 def find_offenders(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per failure of any check, with the offending row or value as JSON text in ``offender``."""
-    return _search(tables, checks, keep_offenders=True).select(*CHECK_IDENTITY, "offender")
+    found = union_all(_per_kind(tables, checks, lambda kind, own: materialize(kind.find(tables, own))))
+    listed = [(number, *check.identity) for number, check in enumerate(checks)]
+    catalogue = small_table(found.sparkSession, listed, f"{_CHECK} int, {_IDENTITY}")
+    return found.join(F.broadcast(catalogue), _CHECK).select(*CHECK_IDENTITY, "offender")
 
 
 def count_offenders(offenders: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with the number of its offenders as ``failures``, and its ``status``."""
-    return _outcomes(offenders.groupBy(CHECK_IDENTITY).count(), checks)
+    counts = {row[:-1]: row[-1] for row in offenders.groupBy(CHECK_IDENTITY).count().collect()}
+    return _outcomes(offenders.sparkSession, [(check, counts.get(check.identity, 0)) for check in checks])
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """``count_offenders`` without keeping them, so that Spark reads only the checked columns."""
-    return _outcomes(_search(tables, checks, keep_offenders=False), checks)
+    counts = dict(chain(*_per_kind(tables, checks, lambda kind, own: kind.count(tables, own).collect())))
+    return _outcomes(_session_of(tables), [(check, counts.get(number, 0)) for number, check in enumerate(checks)])
 
 
 def count_failed(results: DataFrame) -> int:

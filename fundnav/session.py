@@ -23,6 +23,7 @@ Result = TypeVar("Result")
 # Results do not depend on these settings; they only help speed and the handling of skew.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
