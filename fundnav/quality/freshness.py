@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundnav.defaults import DELIVERY_DATE
 from fundnav.functions.dates import utc_date
 from fundnav.operators.timeline import in_order
 from fundnav.sources.tables import read_stacked
@@ -41,9 +40,7 @@ def measure_freshness(rows: DataFrame, run_date: date, max_days: int) -> DataFra
     )
 
 
-def source_freshness(
-    spark: SparkSession, data_dir: str, run_date: date = DELIVERY_DATE, max_days: int = 92
-) -> DataFrame:
-    """Alert when a sender has gone quiet or a quarterly extract was missed."""
+def source_freshness(spark: SparkSession, data_dir: str, run_date: date | None = None, max_days: int = 92) -> DataFrame:
+    """Alert when a sender has gone quiet or a quarterly extract was missed, as of ``run_date`` or else today."""
     rows = read_stacked(spark, data_dir, "fund_deltas", "company_deltas", "fund_extracts", "company_extracts")
-    return measure_freshness(rows.fillna({"source_system": ALL_SENDERS}), run_date, max_days)
+    return measure_freshness(rows.fillna({"source_system": ALL_SENDERS}), run_date or date.today(), max_days)

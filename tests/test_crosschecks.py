@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fundnav.crosscheck import has_crosscheck
-from fundnav.defaults import SNAPSHOT_DATE
+from fundnav.defaults import DELIVERY_DATE, SNAPSHOT_DATE
 from fundnav.jobs import all_jobs
 from tests.compare import assert_same_table, sql_result
 
@@ -16,9 +16,10 @@ JOBS = all_jobs()
 WAREHOUSE_JOBS = {"selective_rebuild", "scheduled_quality_run", "quality_backfill", "published_reports"}
 
 
-def as_of_snapshot(job: str) -> dict:
-    """The statements check dates as of the day of the snapshots."""
-    return {"run_date": SNAPSHOT_DATE} if "run_date" in inspect.signature(JOBS[job]).parameters else {}
+def run_date_of(job: str) -> dict:
+    """The statements check dates as of the day of the snapshots, and freshness as of the last delivery."""
+    run_date = DELIVERY_DATE if job == "source_freshness" else SNAPSHOT_DATE
+    return {"run_date": run_date} if "run_date" in inspect.signature(JOBS[job]).parameters else {}
 
 
 @pytest.fixture(scope="module", params=["small_dir", "messy_dir", "empty_dir"])
@@ -32,7 +33,7 @@ def results(request, spark, data_dir):
     selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
 
     def run(job: str):
-        return JOBS[job](spark, data_dir, **as_of_snapshot(job)).toArrow()
+        return JOBS[job](spark, data_dir, **run_date_of(job)).toArrow()
 
     pool = ThreadPoolExecutor(5)
     yield {job: pool.submit(run, job) for job in dict.fromkeys(selected)}
