@@ -167,3 +167,13 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     Null and unknown ids are skipped, and bytes that form no character become U+FFFD.
     """
     return with_batch_results(rows, ids_column, lambda id_lists: [vocabulary.decode(id_lists)], "decoded string")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in one step, so that a task needs one Python worker instead of two."""
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        id_lists = vocabulary.encode(texts)
+        return [id_lists, vocabulary.decode(id_lists)]
+
+    return with_batch_results(docs, text_column, both, "token_ids array<int>, decoded string")

@@ -6,7 +6,7 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundnav.llm.bpe import Vocabulary, decode, encode
+from fundnav.llm.bpe import Vocabulary, round_trip
 from fundnav.llm.embedding_dedup import mark_near_vectors
 from fundnav.llm.exact_dedup import mark_exact_copies, without_white_space
 from fundnav.llm.frames import text_of
@@ -70,8 +70,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode each document, and report digests of its ids and of the text that comes back."""
-    vocabulary = load_vocabulary(tokenizer_path)
-    return decode(encode(_documents(spark, data_dir), vocabulary).drop("text"), vocabulary).select(
+    return round_trip(_documents(spark, data_dir), load_vocabulary(tokenizer_path)).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
