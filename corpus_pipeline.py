@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundnav.llm.bpe import decode, encode
+from fundnav.llm.bpe import round_trip
 from fundnav.llm.exact_dedup import mark_exact_copies
 from fundnav.llm.frames import text_of
 from fundnav.llm.jobs import SOURCE_WEIGHTS, load_vocabulary, read_corpus_table
@@ -57,8 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row's text into token ids, and tell whether they decode to it again. A null text has none."""
-    vocabulary = load_vocabulary()
-    return decode(encode(docs.select(DOCUMENT_COLUMNS), vocabulary), vocabulary).select(
+    return round_trip(docs.select(DOCUMENT_COLUMNS), load_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
