@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fundnav.model.company_nav import allocate_fund_nav, company_nav_fact, implied_nav_fact, scale_by_commitments
 from fundnav.model.dimensions import company_dimension, date_dimension, fund_dimension
 from fundnav.model.fund_nav import fund_nav_fact
-from fundnav.model.marts import report_source
 from fundnav.model.snapshot import Snapshot
 from fundnav.model.transactions import company_valuation_fact, fund_transaction_fact
 from fundnav.operators.joins import union_all
@@ -23,6 +22,7 @@ from fundnav.quality.suite import (
     staging_checks,
     transaction_fact_checks,
 )
+from fundnav.reports.marts import report_source
 from fundnav.reports.reconciliation import reconciliation_of
 from fundnav.session import materialize_all
 from fundnav.sources.tables import read_table, stack

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from fundnav.defaults import QUALITY_RUN_DATES
 from fundnav.domain import FUND_DATE
-from fundnav.model.marts import Marts
 from fundnav.model.staging import stage_funds
 from fundnav.plans.build import build_model, check_model
 from fundnav.plans.increments import revise
 from fundnav.quality.checks import count_failed
 from fundnav.quality.entities import list_conflicting_names
 from fundnav.quality.rows import find_invalid_dates, find_wrong_signs
+from fundnav.reports.marts import Marts
 from fundnav.reports.reconciliation import reconciliation_of
 from fundnav.session import concurrently, small_table, temporary_intermediates
 from fundnav.sources.extracts import extract_times, last_extract_by, only_extracts, utc_time

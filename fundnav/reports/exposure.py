@@ -13,10 +13,10 @@ from fundnav.functions.money import TOTAL, pro_rata, ratio, sum_if
 from fundnav.functions.nulls import known
 from fundnav.model.dimensions import company_profiles, plug_ids, real_companies
 from fundnav.model.fund_nav import nav_by_fund_date
-from fundnav.model.marts import Model, report_source
 from fundnav.operators.joins import attach
 from fundnav.operators.subtotals import with_subtotals
 from fundnav.operators.timeline import in_order, up_to
+from fundnav.reports.marts import Model, report_source
 from fundnav.session import materialize
 
 ROLLUP_LEVELS = {

@@ -11,11 +11,11 @@ from fundnav.domain import FUND_DATE, HOLDING_DATE, TOLERANCE
 from fundnav.functions.money import GRAND_TOTAL, TOTAL, divide
 from fundnav.model.company_nav import commitment_value, gross_totals, implied_value, with_commitments_to_date
 from fundnav.model.fund_nav import nav_by_fund_date
-from fundnav.model.marts import Marts, Model, report_source
 from fundnav.model.snapshot import Snapshot
 from fundnav.model.transactions import current_holdings, holding_versions
 from fundnav.operators.joins import attach
 from fundnav.operators.timeline import nearest
+from fundnav.reports.marts import Marts, Model, report_source
 from fundnav.session import materialize
 
 # The labels of the method comparison.

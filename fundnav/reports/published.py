@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundnav.model.marts import Marts
 from fundnav.model.recipes import unstored_model
 from fundnav.operators.joins import union_all
 from fundnav.plans.publication import PUBLICATION_RUNS, gated_publication, require_gated_marts, served_extract
 from fundnav.reports.exposure import exposure_of
+from fundnav.reports.marts import Marts
 from fundnav.reports.methods import DIFFERS, comparison_of, exceptions_first
 from fundnav.reports.reconciliation import reconciliation_of
 from fundnav.session import no_rows

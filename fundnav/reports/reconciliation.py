@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from fundnav.domain import FUND_DATE, TOLERANCE
 from fundnav.functions.money import SCALED
 from fundnav.model.fund_nav import nav_by_fund_date
-from fundnav.model.marts import Model, report_source
 from fundnav.operators.timeline import in_order, up_to
+from fundnav.reports.marts import Model, report_source
 from fundnav.sources.warehouse import store_table
 
 
