@@ -24,8 +24,12 @@ def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 
 def _contraction(edges: DataFrame, seed: int) -> DataFrame:
-    """Merge each node into the one with the lowest hash among itself and its neighbours, and on from there."""
-    priorities = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"]
+    """Merge each node into the one with the lowest hash among itself and its neighbours, and on from there.
+
+    The first pass goes by the nodes' own order instead, which settles a star around its smallest node at once.
+    """
+    hashes = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in "ab"}
+    priorities = [F.struct(hashes[end].alias("hash"), F.col(end).alias("node")) for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*priorities).alias("offer"))
     merges = offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
     return _follow(_follow(merges, "component", merges), "component", merges)
