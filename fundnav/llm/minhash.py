@@ -95,15 +95,15 @@ class MinMaxHash:
 
     def shingle_hashes(self, texts: pa.Array) -> list:
         shingles = Shingles(texts, self.shingle_words)
-        return [pa.ListArray.from_arrays(shingles.offsets, shingles.hashes().view(np.int64))]
+        return [[np.unique(own) for own in np.split(shingles.hashes().view(np.int64), shingles.offsets[1:-1])]]
 
     def link(self, tile: pa.Table) -> pa.Table:
-        """Just enough links (a, b) to join the components of a tile whose texts share a band and are similar."""
+        """Join the components of a tile whose texts share a band and are similar, each to the smallest of them."""
         shingle, text = Shingles(tile["text"].combine_chunks(), self.shingle_words).incidence()
         sizes, bits = np.bincount(text), _shared_bits(shingle, text, len(tile))
         bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        component, slices = tile["component"].to_numpy().copy(), tile["slice"].to_numpy()
-        waiting, links = slices == tile["high"][0].as_py(), []
+        before, slices = tile["component"].to_numpy(), tile["slice"].to_numpy()
+        component, waiting = before.copy(), slices == tile["high"][0].as_py()
         for row in np.flatnonzero(slices == tile["low"][0].as_py()):
             waiting[row] = False
             others = np.flatnonzero(waiting & (component != component[row]))
@@ -112,6 +112,6 @@ class MinMaxHash:
                 common = np.bitwise_count(bits[others] & bits[row]).sum(axis=1, dtype=np.int64)
                 union = sizes[others] + sizes[row] - common
                 similar = others[common * self.threshold.denominator >= union * self.threshold.numerator]
-                links += [(component[row], other) for other in set(component[similar])]
-                component[np.isin(component, component[similar])] = component[row]
-        return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))
+                joined = component[np.append(similar, row)]
+                component[np.isin(component, joined)] = joined.min()
+        return pa.table({"a": before[before != component], "b": component[before != component]})

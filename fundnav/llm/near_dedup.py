@@ -51,39 +51,50 @@ def _first_tiles(members: DataFrame, cells: DataFrame) -> DataFrame:
     return in_tiles(dealt.union(firsts).withColumn("component", F.col("node")), F.array("slice"))
 
 
+def _private_shingles(texts: DataFrame, scheme: MinMaxHash) -> DataFrame:
+    """For each component, how many shingles all of its texts have and no other text has, as ``private``."""
+    hashed = with_batch_results(texts, "text", scheme.shingle_hashes, "shingles array<long>")
+    # The component's own number is such a shingle, so the most holders that any has are all its texts.
+    shingles = hashed.select("component", F.explode(F.array_append("shingles", F.col("component"))).alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(
+        F.min("component").alias("component"), F.max("component").alias("last"), F.count("*").alias("holders")
+    )
+    by_holders = holders.where(F.col("component") == F.col("last")).groupBy("component", "holders").count()
+    return by_holders.groupBy("component").agg((F.max_by("count", "holders") - 1).alias("private"))
+
+
 def _undecided(members: DataFrame, texts: DataFrame, scheme: MinMaxHash) -> DataFrame:
     """The members of cells that may still be similar to a member in another component.
 
-    A text has no more shingles in common with any of those than it shares with other components at all. That, and
-    the smallest set of its cell, bound the similarity that it can reach.
+    With those, a text shares none of its component's private shingles. That, and the smallest set of its cell, bound
+    the similarity that it can reach.
     """
-    cells = members.groupBy("cell").agg(
-        (F.min("component") < F.max("component")).alias("is_mixed"), F.min("n_shingles").alias("smallest")
-    )
-    mixed = materialize(look_up(members, cells, ["cell"]).where("is_mixed"))
-    involved = look_up(mixed.select("node", "component").distinct(), texts.select("node", "text"), ["node"])
-    hashed = with_batch_results(involved, "text", scheme.shingle_hashes, "shingles array<long>")
-    shingles = materialize(hashed.drop("text")).select("node", "component", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_common"))
-    counted = look_up(shingles.drop("component"), spread.where("is_common"), ["shingle"])
-    overlaps = counted.groupBy("node").agg(F.count("is_common").alias("common"))
-    union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("common"), F.lit(0))
-    may_link = F.col("common") * scheme.threshold.denominator >= union * scheme.threshold.numerator
-    return look_up(mixed, overlaps, ["node"]).where(may_link).select("cell", "node", "component", "weight")
-
-
-def _remaining_tiles(members: DataFrame, slice_bytes: int) -> DataFrame:
-    """Tiles in which any two members of a cell meet, unless both are in its largest component."""
+    involved = look_up(members.select("node", "component").distinct(), texts.drop("bands"), ["node"])
+    smallest = members.groupBy("cell").agg(F.min("n_shingles").alias("smallest"))
+    bounded = look_up(look_up(members, smallest, ["cell"]), _private_shingles(involved, scheme), ["component"])
+    common = F.col("n_shingles") - F.col("private")
+    union = F.col("n_shingles") + F.greatest(F.col("smallest") - common, F.lit(0))
+    may_link = common * scheme.threshold.denominator >= union * scheme.threshold.numerator
+    return bounded.where(may_link).select("cell", "node", "component", "weight")
+
+
+def _mixed_cells(members: DataFrame, slice_bytes: int) -> DataFrame:
+    """The cells with several components: the largest as ``main``, and the slices that it and the strays need."""
     parts = members.groupBy("cell", "component").agg(F.sum("weight").alias("weight"))
     cells = parts.groupBy("cell").agg(
         F.max(F.struct("weight", "component"))["component"].alias("main"),
         _slice_count(F.max("weight"), slice_bytes).alias("main_slices"),
         _slice_count(F.sum("weight") - F.max("weight"), slice_bytes).alias("stray_slices"),
     )
+    return cells.where(F.col("stray_slices") > 0)
+
+
+def _remaining_tiles(members: DataFrame, mixed_cells: DataFrame) -> DataFrame:
+    """Tiles in which any two members of a cell meet, unless both are in its largest component."""
     in_main, main_slices, stray_slices = F.expr("component = main"), F.col("main_slices"), F.col("stray_slices")
     own = F.when(in_main, stray_slices + slice_of(main_slices)).otherwise(slice_of(stray_slices))
     last_partner = F.when(in_main, stray_slices).otherwise(stray_slices + main_slices) - 1
-    sliced = look_up(members, cells, ["cell"]).where(stray_slices > 0).withColumn("slice", own)
+    sliced = look_up(members, mixed_cells, ["cell"], "inner").withColumn("slice", own)
     return in_tiles(sliced, F.sequence(F.lit(0), last_partner))
 
 
@@ -106,10 +117,11 @@ def _components(rows: DataFrame, scheme: MinMaxHash, slice_bytes: int) -> DataFr
     if large.isEmpty():
         return nodes
     in_large = look_up(look_up(members, large, ["cell"], "inner"), nodes.drop("digest", "id"), ["node"])
-    tiles = materialize(_remaining_tiles(materialize(_undecided(materialize(in_large), texts, scheme)), slice_bytes))
-    if tiles.isEmpty():
+    undecided = materialize(_undecided(materialize(in_large), texts, scheme))
+    mixed_cells = _mixed_cells(undecided, slice_bytes)
+    if mixed_cells.isEmpty():
         return nodes
-    links = materialize(_confirmed_links(tiles, texts, scheme))
+    links = materialize(_confirmed_links(_remaining_tiles(undecided, mixed_cells), texts, scheme))
     return nodes if links.isEmpty() else materialize(merge_components(nodes, links))
 
 

@@ -6,6 +6,7 @@ from itertools import combinations
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fundnav.crosscheck import crosscheck_sql
 from fundnav.llm import near_dedup
@@ -91,11 +92,25 @@ def test_no_link_is_lost_between_the_slices_of_a_cell(spark, compared_rows):
     assert len(compared_rows) == 2
 
 
+def test_pairs_that_share_only_one_crowded_bucket_are_found(spark, monkeypatch):
+    def one_cell(nodes):
+        first = nodes.agg(F.min("node")).first()[0]
+        return nodes.where(F.col("node") > first).select(F.lit(first).cast("long").alias("cell"), "node", "weight")
+
+    monkeypatch.setattr(near_dedup, "_cell_members", one_cell)
+    rng = random.Random(15)
+    bases = [prose(rng, 100) for _ in range(12)]
+    rows = list(enumerate(edited(rng, base, rng.randint(0, 2)) for base in bases * 3 + bases[:1] * 10))
+    assert marked(spark, rows, 5, 80, slice_bytes=30_000) == brute_force(rows, 5, 80)
+
+
 def test_large_groups_and_shared_boilerplate_take_linear_work(spark, compared_rows):
     rng = random.Random(6)
     base, boilerplate = prose(rng, 300), prose(rng, 70)
-    texts = [edited(rng, base, 1) for _ in range(1_000)] + [f"{boilerplate} {prose(rng, 30)}" for _ in range(1_000)]
-    found = marked(spark, enumerate(texts + ["one and the same"] * 1_000), 5, 80, slice_bytes=200_000)
+    pages = [f"{boilerplate} {prose(rng, 30)}" for _ in range(1_000)]
+    texts = [edited(rng, base, 1) for _ in range(1_000)] + pages
+    twins = [f"{page} again" for page in pages[:300]]
+    found = marked(spark, enumerate(texts + ["one and the same"] * 1_000 + twins), 5, 80, slice_bytes=200_000)
     assert sorted(doc for doc, _, _, kept in found if kept) == [0, *range(1_000, 2_001)]
     assert len(compared_rows) == 1 and compared_rows[0] < 10 * len(texts)
 
