@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundnav.llm.bpe import Vocabulary, round_trip
 from fundnav.llm.embedding_dedup import mark_near_vectors
 from fundnav.llm.exact_dedup import mark_exact_copies, without_white_space
-from fundnav.llm.frames import text_of
+from fundnav.llm.frames import read_corpus_table, text_of
 from fundnav.llm.html_extraction import bundled_examples, extract_main_text, fit_block_classifier
 from fundnav.llm.language_id import fit_language_model, identify_languages
 from fundnav.llm.license_templates import MENTIONS
@@ -18,7 +18,6 @@ from fundnav.llm.mixing import plan_mix
 from fundnav.llm.near_dedup import mark_near_copies
 from fundnav.llm.pii import pseudonymize
 from fundnav.llm.substring_dedup import remove_repeated_passages
-from fundnav.sources.tables import table_path
 
 # The weights of the sources in code point order, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -28,10 +27,6 @@ KEY_SETTING = "spark.fundnav.pseudonym.secret"
 _DEMONSTRATION_KEY = "demonstration only"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """The tokenizer at ``path``, or else the 50k byte-level one in the folder that ``TOKENIZER_DIR`` names."""
     return Vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
