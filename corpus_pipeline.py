@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fundnav.llm.bpe import round_trip
 from fundnav.llm.exact_dedup import mark_exact_copies
-from fundnav.llm.frames import text_of
-from fundnav.llm.jobs import SOURCE_WEIGHTS, load_vocabulary, read_corpus_table
+from fundnav.llm.frames import read_corpus_table, text_of
+from fundnav.llm.jobs import SOURCE_WEIGHTS, load_vocabulary
 from fundnav.llm.language_id import LETTER, UNDETERMINED, fit_language_model, identify_languages
 from fundnav.llm.mixing import plan_mix, take_mix
 from fundnav.llm.near_dedup import mark_near_copies
