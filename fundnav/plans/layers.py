@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundnav.session import gather
 from fundnav.sources.warehouse import Warehouse
 
 STAGING_TABLES = ["stg_fund_data", "stg_company_data"]
@@ -32,7 +33,8 @@ def store_models(warehouse: Warehouse, **tables: DataFrame) -> list[DataFrame]:
 
 
 def read_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {table: warehouse.read(stored_name(table)) for table in MODEL_TABLES}
+    """The ten stored tables, for a job that scans them all at once."""
+    return {table: gather(warehouse.read(stored_name(table))) for table in MODEL_TABLES}
 
 
 def create_catalog_view(spark: SparkSession, schema: str, name: str, folder: str) -> None:

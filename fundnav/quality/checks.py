@@ -245,7 +245,7 @@ def _outcomes(spark: SparkSession, failures: Iterable[tuple[Check, int]]) -> Dat
 
 def find_offenders(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per failure of any check, with the offending row or value as JSON text in ``offender``."""
-    found = union_all(_per_kind(tables, checks, lambda kind, own: materialize(kind.find(tables, own))))
+    found = union_all(_per_kind(tables, checks, lambda kind, own: kind.find(tables, own)))
     listed = [(number, *check.identity) for number, check in enumerate(checks)]
     catalogue = small_table(found.sparkSession, listed, f"{_CHECK} int, {_IDENTITY}")
     return found.join(F.broadcast(catalogue), _CHECK).select(*CHECK_IDENTITY, "offender")

@@ -113,6 +113,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
+def gather(stored: DataFrame, task_bytes: int = 8 << 20) -> DataFrame:
+    """Read a small stored table in few tasks. Spark would deal it out to all cores, for little but their start-up."""
+    tasks = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() // task_bytes + 1
+    return stored.coalesce(tasks) if tasks < stored.sparkSession.sparkContext.defaultParallelism else stored
+
+
 @contextmanager
 def job_pool(spark: SparkSession, width: int) -> Iterator[Callable[..., Future]]:
     """A function that starts an action with its arguments in another thread, under the caller's settings."""

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from fundnav.history.reported_nav import company_nav_as_known_at, nav_as_known_at
 from fundnav.operators import sets
@@ -16,7 +17,7 @@ from fundnav.plans.live_nav import incremental_company_nav
 from fundnav.plans.merge import merge_fund_transactions
 from fundnav.quality.checks import find_offenders
 from fundnav.quality.suite import all_checks
-from fundnav.session import scratch_dir
+from fundnav.session import gather, materialize, scratch_dir
 from fundnav.sources.warehouse import Warehouse
 from fundnav.streaming.nav import stream_break_alerts
 from tests.compare import assert_matches_sql, values
@@ -85,10 +86,16 @@ def test_a_fact_that_passes_is_scanned_three_times(spark, tables, warehouse_dir,
         write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", counting)
-    assert find_offenders(model, all_checks()).isEmpty()
+    assert materialize(find_offenders(model, all_checks())).isEmpty()
     assert list(scans.values()) == [3] * 5
 
 
+def test_only_a_small_table_is_read_in_fewer_tasks(spark):
+    stored = materialize(spark.range(1_000, numPartitions=8))
+    assert values(gather(stored).select(F.spark_partition_id().alias("task")), "task") == [0] * 1_000
+    assert gather(stored, task_bytes=1) is stored
+
+
 def test_items_that_every_set_holds_propose_a_linear_number_of_pairs(spark, monkeypatch):
     proposed, propose = Counter(), sets._propose
 
