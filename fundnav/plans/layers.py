@@ -43,12 +43,24 @@ def create_catalog_view(spark: SparkSession, schema: str, name: str, folder: str
     spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS SELECT * FROM parquet.`{folder}`")
 
 
+def _drop_own_view(warehouse: Warehouse, schema: str, name: str) -> None:
+    """Drop a view if it points into the warehouse. One that another warehouse registered stays."""
+    spark, view = warehouse.spark, f"`{schema}`.`{name}`"
+    if spark.catalog.tableExists(view):
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {view}").collect()
+        if any(row.col_name == "View Text" and f"`{warehouse.root}/" in row.data_type for row in details):
+            spark.sql(f"DROP VIEW {view}")
+
+
 def register_in_catalog(warehouse: Warehouse, prefix: str = "") -> None:
     """Point catalog views, such as ``presentation.dim_fund``, at the model tables as they are now.
 
     ``prefix`` goes before the schema names, so that several environments can share one catalog. The views
-    switch one by one; only readers of the warehouse itself see all tables change at once.
+    switch one by one; only readers of the warehouse itself see all tables change at once. A table that the
+    warehouse has withdrawn loses its view.
     """
     for table in MODEL_TABLES:
         if stored_name(table) in warehouse:
             create_catalog_view(warehouse.spark, prefix + layer_of(table), table, warehouse.folder(stored_name(table)))
+        else:
+            _drop_own_view(warehouse, prefix + layer_of(table), table)

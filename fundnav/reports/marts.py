@@ -9,6 +9,8 @@ from fundnav.model.recipes import holdings_of
 from fundnav.model.snapshot import Snapshot
 from fundnav.operators.joins import attach
 from fundnav.plans.layers import MARTS, stored_name
+from fundnav.plans.publication import PUBLICATION_RUNS
+from fundnav.quality.checks import ChecksFailed
 from fundnav.sources.warehouse import Warehouse
 
 
@@ -34,9 +36,14 @@ Model = Snapshot | Marts
 
 
 def report_source(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Model:
-    """The marts of the warehouse if it has them all, or else the raw snapshots."""
+    """The marts of the warehouse if it has them all, or else the raw snapshots.
+
+    A gated warehouse in which no extract has passed is an error, since the raw rows would bypass its checks.
+    """
     if warehouse_dir:
         warehouse = Warehouse(spark, warehouse_dir)
         if all(stored_name(table) in warehouse for table in MARTS):
             return Marts.stored_in(warehouse)
+        if PUBLICATION_RUNS in warehouse:
+            raise ChecksFailed(f"No extract has passed its checks; see {PUBLICATION_RUNS} in {warehouse.root}.")
     return Snapshot(spark, data_dir)
