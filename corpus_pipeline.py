@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter by language, remove copies and near copies, mix the sources, tokenize.
 
 Each stage takes all that the one before kept. All but the last return just the columns of ``documents``, so any other
-input column is dropped. An empty input gives an empty output.
+input column is dropped, whatever its name. Texts of any length are read whole. An empty input gives an empty output.
 """
 
 from functools import partial
@@ -27,7 +27,8 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter or a leading language, by a model of the input's own labels.
 
-    The others pass unchanged, labelled or not. Without any label nothing can be judged, and all with a letter pass.
+    So null and empty texts go. The others pass unchanged, even if they are repeated or have no id or label. Without
+    any label nothing can be judged, and all with a letter pass.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     model = fit_language_model(docs)
@@ -39,24 +40,39 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of those whose texts are equal apart from white space. A null text is empty."""
+    """Keep one row of those whose texts are equal apart from white space.
+
+    That is the longest, then the one with the smallest id, a null id last. One copy of a repeated row stays, and one
+    of all rows whose text is null or empty.
+    """
     return mark_exact_copies(docs.select(DOCUMENT_COLUMNS)).where("kept").select(DOCUMENT_COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of their five-word shingles, and texts without words."""
+    """Keep the smallest id of each group linked by 80% of their five-word shingles.
+
+    A text that is null or has no words is in no group and stays. A null id stays only if its group has no other. Rows
+    with the same id count as one document, so it is for the stage before to remove repeated rows.
+    """
     marked = mark_near_copies(docs.select(DOCUMENT_COLUMNS), shingle_words=5, threshold=0.8)
     return marked.where("kept").select(DOCUMENT_COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, drop or cut documents until each source has its share of the words. A repeat keeps its id."""
+    """Repeat, drop or cut documents until each source has its share of the words. A repeat keeps its id.
+
+    A text that is null or has no words goes. Null is a source of its own. Repeated rows, and rows without an id, count
+    like any other.
+    """
     mixed = take_mix(plan_mix(docs.select(DOCUMENT_COLUMNS), SOURCE_WEIGHTS))
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row's text into token ids, and tell whether they decode to it again. A null text has none."""
+    """Turn each row's text into token ids, and tell whether they decode to it again.
+
+    Every row gives one, a repeated one too. A null or empty text has no ids, and nulls in other columns stay.
+    """
     return round_trip(docs.select(DOCUMENT_COLUMNS), load_vocabulary()).select(
         "doc_id",
         "lang",
