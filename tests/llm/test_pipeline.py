@@ -35,6 +35,40 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert values(tokens, "doc_id", "round_trip") == [(doc, True) for doc in values(mixed, "doc_id")]
 
 
+@pytest.fixture
+def on_odd_rows(spark):
+    """A function that runs one stage on a repeated row, a tie, a very long text, empty texts and nulls."""
+    rng = random.Random(15)
+    short, other, long = (prose(rng, words) for words in (40, 40, 30_000))
+    rows = [(1, short, "aa", "a")] * 2 + [(2, short), (3, long, "aa", "a"), (None, other, "aa", "a")]
+    docs = documents(spark, [*rows, (4, "", "aa", "a"), (5, None), (None, None)])
+    return lambda stage: dict(STAGES)[stage](spark, docs, "unused")
+
+
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        ("language_id", [None, 1, 1, 2, 3]),
+        ("exact_dedup", [None, 1, 3, 4]),
+        ("near_dedup", [None, None, 1, 1, 3, 4, 5]),
+    ],
+)
+def test_what_a_filtering_stage_keeps_of_odd_rows(on_odd_rows, stage, kept):
+    assert values(on_odd_rows(stage), "doc_id") == kept
+
+
+def test_the_mix_takes_a_null_source_and_no_empty_text(on_odd_rows):
+    mixed = on_odd_rows("mix_sources").collect()
+    assert [row.doc_id for row in mixed if row.source is None] == [2, 2, 2]
+    assert all(row.text for row in mixed) and sum(len(words_of(row.text)) for row in mixed) == 30_160
+
+
+def test_every_odd_row_is_tokenized(on_odd_rows):
+    tokens = on_odd_rows("tokenize")
+    assert values(tokens, "round_trip") == [True] * 8
+    assert values(tokens.where("n_tokens = 0"), "doc_id") == [None, 4, 5]
+
+
 def test_a_corpus_without_labels_is_not_thrown_away(spark):
     docs = documents(spark, [(1, "some words"), (2, "123"), (3, None)])
     assert values(keep_known_languages(spark, docs, "unused"), "doc_id") == [1]
