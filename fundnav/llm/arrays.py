@@ -10,6 +10,10 @@ WHITE_SPACE = b" \t\n\v\f\r"
 
 _ALL_BYTES = bytes(range(256))
 
+# Arrow's layout for a view into a buffer. A value of up to 12 bytes is laid out differently.
+_VIEW = np.dtype([("length", "i4"), ("prefix", "V4"), ("buffer", "i4"), ("offset", "i4")])
+_SHORTEST_VIEW = 13
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each piece starts when pieces of these lengths are laid end to end, and where the last one ends."""
@@ -74,6 +78,18 @@ def from_bytes(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def gather_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bytes of all the ranges, which may overlap. Where views can name them, they are copied range by range."""
+    starts, lengths = starts[lengths > 0], lengths[lengths > 0]
+    if not len(starts) or lengths.min() < _SHORTEST_VIEW or len(data) > np.iinfo(np.int32).max:
+        return data[ranges(starts, lengths)]
+    views = np.zeros(len(starts), _VIEW)
+    views["length"], views["offset"] = lengths, starts
+    views["prefix"] = np.ndarray(len(data) - 3, "V4", data, strides=(1,))[starts]
+    buffers = [None, pa.py_buffer(views.view(np.uint8)), pa.py_buffer(data)]
+    return to_bytes(pa.Array.from_buffers(pa.binary_view(), len(views), buffers))[0]
+
+
 def valid_utf8(values: pa.Array) -> pa.Array:
     """The values as strings, with U+FFFD for bytes that form no character. A null counts as empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

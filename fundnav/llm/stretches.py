@@ -16,7 +16,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from fundnav.llm.arrays import bounded_slices, group_offsets, offsets_of, ranges, scramble
+from fundnav.llm.arrays import bounded_slices, gather_bytes, group_offsets, offsets_of, scramble
 
 # ``start`` is the place of the first window in its document. ``size`` counts the bytes that travel with the
 # stretch: none once all its windows are known to be repeats.
@@ -43,7 +43,7 @@ class Stretches(NamedTuple):
     def compacted(self) -> "Stretches":
         """The same stretches with a copy of just their bytes, in their order."""
         sizes = self.heads["size"]
-        parts = [self.data[ranges(self.at[part], sizes[part])] for part in bounded_slices(sizes, _STEP_BYTES)]
+        parts = [gather_bytes(self.data, self.at[part], sizes[part]) for part in bounded_slices(sizes, _STEP_BYTES)]
         return laid_out(self.heads, b"".join(parts))
 
     def followed_by(self, other: "Stretches") -> "Stretches":
@@ -70,7 +70,7 @@ def open_parcels(batches: Iterable[pa.RecordBatch], load_bytes: float = math.inf
                 yield laid_out(np.frombuffer(heads, STRETCH), data)
                 heads, data = bytearray(), bytearray()
             planes = np.frombuffer(zstandard.decompress(planes.as_py()), np.uint8)
-            heads += planes.reshape(STRETCH.itemsize, -1).T.tobytes()
+            heads += planes.reshape(STRETCH.itemsize, -1).T.copy().data
             data += zstandard.decompress(text.as_py())
     yield laid_out(np.frombuffer(heads, STRETCH), data)
 
@@ -114,7 +114,7 @@ class Exchange:
                     first = group * group_size
                     task = pa.array([first + sender % min(group_size, self.tasks - first)], pa.int32())
                     # Most bytes of a record equal those of its neighbours, so they compress best plane by plane.
-                    planes = parcel.heads.view(np.uint8).reshape(-1, STRETCH.itemsize).T.tobytes()
+                    planes = parcel.heads.view(np.uint8).reshape(-1, STRETCH.itemsize).T.ravel()
                     contents = {"heads": [compress(planes)], "data": [compress(parcel.compacted().data)]}
                     yield pa.record_batch({"task": task, **contents})
 

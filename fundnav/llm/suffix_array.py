@@ -61,7 +61,10 @@ def _sort_directly(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nda
 
 def _induce(text: np.ndarray, sorted_smaller: np.ndarray, larger: np.ndarray, repeats: np.ndarray) -> np.ndarray:
     """Scan the buckets upwards. Each suffix appends its predecessor, if that is marked ``larger``, to its bucket."""
-    bounds = np.searchsorted(text[sorted_smaller], np.arange(257))
+    bounds = np.searchsorted(text.take(sorted_smaller), np.arange(257, dtype=np.uint16))
+    # The later bucket that each suffix sends its predecessor to. Bucket 0 is later than none, so 0 means no move.
+    targets = np.zeros_like(text)
+    targets[1:] = text[:-1] * (larger[:-1] & (text[:-1] > text[1:]))
     waiting = [[] for _ in range(256)]
     order = [sorted_smaller[:0]]
     for byte in range(256):
@@ -69,19 +72,20 @@ def _induce(text: np.ndarray, sorted_smaller: np.ndarray, larger: np.ndarray, re
         if waiting[byte]:
             arrived = np.concatenate(waiting[byte])
             # A run of this byte feeds its own bucket: first the last but one byte of every run, and so on.
-            ends = arrived[repeats[arrived] > 0]
+            ends = arrived.compress(repeats.take(arrived) > 0)
             steps = ranges(np.ones_like(ends), repeats[ends])
             within_runs = (np.repeat(ends, repeats[ends]) - steps)[np.argsort(steps, kind="stable")]
             bucket = np.concatenate([arrived, within_runs, bucket])
         if not len(bucket):
             continue
         order.append(bucket)
-        before = bucket - 1
-        before = before.compress(larger[before] & (text[before] > byte))
-        before = before[np.argsort(text[before], kind="stable")]
-        offsets = group_offsets(text[before])
-        for target, (start, stop) in zip(text[before[offsets[:-1]]].tolist(), pairwise(offsets.tolist())):
-            waiting[target].append(before[start:stop])
+        moves = targets.take(bucket)
+        by_target = np.argsort(moves, kind="stable")
+        moves, before = moves.take(by_target), bucket.take(by_target) - 1
+        offsets = group_offsets(moves)
+        for target, (start, stop) in zip(moves[offsets[:-1]].tolist(), pairwise(offsets.tolist())):
+            if target:
+                waiting[target].append(before[start:stop])
     return np.concatenate(order)
 
 
@@ -98,7 +102,7 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarra
         needed[successors] = True
         successors = successors[~smaller[successors] & ~needed[successors + 1]] + 1
     order = _induce(text, _sort_directly(text, np.flatnonzero(needed & smaller), depth), needed & ~smaller, repeats)
-    return order.compress(wanted[order])
+    return order.compress(wanted.take(order))
 
 
 def _equal_bytes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -109,13 +113,13 @@ def _equal_bytes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """How many bytes, up to ``depth``, each suffix in ``order`` shares with the one before it."""
-    words = _strings(_padded(data, depth), "<u8")
+    words = _strings(_padded(data, depth), "<u8").copy()
     shared = np.zeros(len(order), np.int32)
-    heads = words[order]
+    heads = words.take(order)
     shared[1:] = _equal_bytes(heads[:-1], heads[1:])
     pairs = np.flatnonzero(shared == 8)
     for done in range(8, depth, 8):
-        more = _equal_bytes(words[done:][order[pairs - 1]], words[done:][order[pairs]])
+        more = _equal_bytes(words[done:].take(order.take(pairs - 1)), words[done:].take(order.take(pairs)))
         shared[pairs] = np.int32(done) + more
         pairs = pairs.compress(more == 8)
     return np.minimum(shared, depth)

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fundnav.llm.arrays import gather_bytes
 from fundnav.llm.jobs import repeated_passages
 from fundnav.llm.substring_dedup import remove_repeated_passages
 from fundnav.llm.suffix_array import common_prefixes, sort_suffixes
@@ -55,6 +56,13 @@ def test_two_stage_sorting_equals_plain_sorting(runs, copies, depth, rng):
     assert common_prefixes(data, order, depth).tolist() == shared
 
 
+@pytest.mark.parametrize("lengths", [[], [0, 0], [12, 40, 1], [13, 0, 60, 13]])
+def test_overlapping_ranges_are_gathered_like_slices(lengths):
+    text, starts = bytes(range(100)), [87, 5, 40, 41][: len(lengths)]
+    gathered = gather_bytes(np.frombuffer(text, np.uint8), np.array(starts, np.int64), np.array(lengths, np.int32))
+    assert gathered.tobytes() == b"".join(text[start : start + length] for start, length in zip(starts, lengths))
+
+
 def test_a_worked_example(spark):
     rows = enumerate(["abcdef", "xxabcdeyy", "cdeyy-xxab", "ef", "efxx", "qrstqrst", "abcdqrst"], 1)
     cut = {row.doc_id: row for row in remove_repeated_passages(documents(spark, rows), length=4).collect()}
