@@ -99,6 +99,11 @@ def valid_utf8(values: pa.Array) -> pa.Array:
         return pa.array([value.decode(errors="replace") for value in values.to_pylist()])
 
 
+def concatenated(lists: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """One list for each piece: the lists between its offsets, end to end."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
 def struct_lists(offsets: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
     """A list of structs for each piece."""
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
@@ -112,8 +117,8 @@ class Words(NamedTuple):
     vocabulary: pa.Array
 
 
-def split_words(texts: pa.Array, separators: bytes) -> Words:
-    """Split texts at runs of the given ASCII characters, with A-Z lower-cased."""
+def split_words(texts: pa.Array, separators: bytes, keep_case: bool = False) -> Words:
+    """Split texts at runs of the given ASCII characters, with A-Z lower-cased unless ``keep_case`` is set."""
     data, offsets = to_bytes(texts)
     raw = data.tobytes()
     inside = np.frombuffer(raw.translate(bytes(byte not in separators for byte in _ALL_BYTES)), bool)
@@ -121,6 +126,6 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[offsets] = False
     first, last = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    letters = raw.translate(_ALL_BYTES.lower(), separators)
+    letters = raw.translate(None if keep_case else _ALL_BYTES.lower(), separators)
     words = from_bytes(letters, offsets_of(last - first + 1)).dictionary_encode()
     return Words(words.indices.to_numpy(), np.searchsorted(first, offsets), words.dictionary)

@@ -5,34 +5,21 @@ like the start of a word. A batch is cut at all of them, each distinct fragment
 the fragments' ids are concatenated. Neither direction shuffles.
 """
 
-import heapq
 import json
 import re
-from itertools import count, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fundnav.llm.arrays import from_bytes, offsets_of, ranges, to_bytes, valid_utf8
+from fundnav.llm.arrays import concatenated, from_bytes, offsets_of, ranges, to_bytes, valid_utf8
 from fundnav.llm.frames import with_batch_results
+from fundnav.llm.merges import Merges, byte_alphabet
 from fundnav.llm.pretokenizer import word_starts
-
-# Fragments up to this many bytes are merged side by side, one merge each per round. Longer ones take a heap.
-_SHORT = 48
-
-# The symbol between two fragments, and in the place of one that was merged into its left neighbour.
-_GAP = -1
-_NO_MERGE = -1
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """The byte that each character of a token stands for: printable ones for themselves, the rest from U+0100 on."""
-    spare = count(256)
-    return {chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)): byte for byte in range(256)}
+from fundnav.llm.word_bpe import WordVocabulary
 
 
 def _require_plain_byte_level(spec: dict) -> None:
@@ -54,18 +41,15 @@ class Vocabulary:
     def __init__(self, path: str):
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(spec)
-        ids, alphabet = spec["model"]["vocab"], _byte_alphabet()
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
+        ids, alphabet = spec["model"]["vocab"], byte_alphabet()
         tokens = {number: bytes(alphabet[char] for char in token) for token, number in ids.items()}
 
-        self._byte_ids = np.array([ids[char] for char in alphabet])
-        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], dtype=np.int64)
-        self._merged = np.array([ids[left + right] for left, right in merges], np.int64)
         self._joinable = np.zeros((256, 256), bool)
         for pair in {pair for token in tokens.values() for pair in pairwise(token)}:
             self._joinable[pair] = True
 
         self._special_ids = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
+        self._merges = Merges(spec["model"], self._special_ids)
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         tokens |= {number: token for token, number in self._special_ids.items()}
@@ -75,8 +59,8 @@ class Vocabulary:
         data, offsets = to_bytes(valid_utf8(texts))
         cuts = self.certain_cuts(data, offsets)
         fragments = from_bytes(data, cuts).dictionary_encode()
-        encoded = self._encode_fragments(fragments.dictionary).take(fragments.indices)
-        return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, offsets)), encoded.values)
+        encoded = self._merges.encode(fragments.dictionary).take(fragments.indices)
+        return concatenated(encoded, np.searchsorted(cuts, offsets))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids, blank = id_lists.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
@@ -95,65 +79,8 @@ class Vocabulary:
         cuts[ranges(starts + 1, stops - starts - 1)] = False
         return np.flatnonzero(cuts)
 
-    def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
-        data, offsets = to_bytes(fragments)
-        symbols = np.insert(self._byte_ids[data], offsets, _GAP)
-        gaps = offsets + np.arange(len(offsets))
-        starts, lengths = gaps[:-1] + 1, np.diff(offsets)
-        for token, number in self._special_ids.items():
-            if (place := fragments.index(token).as_py()) >= 0:
-                symbols[starts[place] : gaps[place + 1]] = [number] + [_GAP] * (len(token) - 1)
-        is_short = lengths <= _SHORT
-        self._merge_short(symbols, starts[is_short], lengths[is_short])
-        for place in np.flatnonzero(~is_short):
-            fragment = symbols[gaps[place] : gaps[place + 1] + 1]
-            fragment[:] = self._merge_long(fragment.tolist())
-        places = np.flatnonzero(symbols != _GAP)
-        return pa.ListArray.from_arrays(np.searchsorted(places, gaps), symbols[places].astype(np.int32))
-
-    def _merge_short(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
-        """Apply each fragment's best merge, the leftmost of lowest rank, until none has any left."""
-        after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
-
-        def offers_at(places: np.ndarray) -> np.ndarray:
-            """Rank and place in one number. As it is unsigned, having no merge comes last."""
-            ranks = self._pairs.get_indexer(symbols[places] << 32 | symbols[after[places]])
-            return (ranks << 32 | places).view(np.uint64)
-
-        offers = offers_at(np.arange(len(symbols) - 1))
-        while len(starts):
-            best = np.minimum.reduceat(offers[ranges(starts, lengths)], offsets_of(lengths)[:-1]).view(np.int64)
-            merging = np.flatnonzero(best >> 32 != _NO_MERGE)
-            starts, lengths, best = starts[merging], lengths[merging], best[merging]
-            left = best & 0xFFFFFFFF
-            right = after[left]
-            symbols[left], symbols[right], offers[right] = self._merged[best >> 32], _GAP, np.iinfo(np.uint64).max
-            after[left], before[after[right]] = after[right], left
-            offers[left], offers[before[left]] = offers_at(left), offers_at(before[left])
-
-    def _merge_long(self, symbols: list[int]) -> list[int]:
-        """The same for one fragment between two gaps, in n log n steps."""
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        offers = []
-
-        def offer(place: int) -> None:
-            if (pair := symbols[place] << 32 | symbols[after[place]]) in self._pairs:
-                heapq.heappush(offers, (self._pairs.get_loc(pair), place, pair))
-
-        for place in range(len(symbols) - 1):
-            offer(place)
-        while offers:
-            rank, left, pair = heapq.heappop(offers)
-            right = after[left]
-            if pair == symbols[left] << 32 | symbols[right]:
-                symbols[left], symbols[right] = int(self._merged[rank]), _GAP
-                after[left], before[after[right]] = after[right], left
-                offer(before[left])
-                offer(left)
-        return symbols
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+
+def encode(docs: DataFrame, vocabulary: Vocabulary | WordVocabulary, text_column: str = "text") -> DataFrame:
     """Add ``token_ids``, for the whole text. A null or empty text has none.
 
     A special token that is spelt out in a text becomes its id; none is added. Every row stands on its own.

@@ -1,20 +1,18 @@
-r"""Where byte-level BPE starts a new word, for all characters of a batch at once.
-
-The rules here equal the pattern of the byte-level pre-tokenizer:
-
-    's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
-"""
+"""Where BPE tokenizers start a new word, for all characters of a batch at once."""
 
 import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
 
 from fundnav.llm.arrays import changes
 
+# The words of a tokenizer that drops white space and takes digits one by one.
+SPACELESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 # One letter, one number and one other character. Whatever joins none of them is white space.
 _PROBES = "a0!"
-_WHITE_SPACE = len(_PROBES)
+_NUMBER, _WHITE_SPACE = _PROBES.index("0"), len(_PROBES)
 
 
 def _kinds(points: np.ndarray) -> np.ndarray:
@@ -29,13 +27,30 @@ def _kinds(points: np.ndarray) -> np.ndarray:
     return kinds[points]
 
 
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of the characters of UTF-8 ``data``, and their code points."""
+    places = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    return places, np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+
+
+def _set_contractions_apart(starts: np.ndarray, points: np.ndarray, at_border: np.ndarray) -> None:
+    apostrophes = np.flatnonzero((points == ord("'")) & starts[:-1])
+    for ending in _CONTRACTIONS:
+        found = apostrophes
+        for step, letter in enumerate(ending, 1):
+            found = found[~at_border[found + step]]
+            found = found[points[found + step] == ord(letter)]
+        starts[found + 1], starts[found + 1 + len(ending)] = False, True
+
+
 def word_starts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """For each byte of UTF-8 ``data`` and for its end, whether a word starts there.
+    r"""For each byte of UTF-8 ``data`` and for its end, whether a word of the byte-level pre-tokenizer starts there:
+
+        's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
 
     ``borders`` is a mask of the same length. It marks where separate texts begin and where the last one ends.
     """
-    places = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    places, points = _characters(data)
     kinds, at_border = _kinds(points), borders[places]
     starts = np.append(changes(kinds), True)
 
@@ -45,15 +60,18 @@ def word_starts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
     starts[leading] = True
     starts[leading + 1] = points[leading] != ord(" ")
     starts |= at_border
-
-    apostrophes = np.flatnonzero((points == ord("'")) & starts[:-1])
-    for ending in _CONTRACTIONS:
-        found = apostrophes
-        for step, letter in enumerate(ending, 1):
-            found = found[~at_border[found + step]]
-            found = found[points[found + step] == ord(letter)]
-        starts[found + 1], starts[found + 1 + len(ending)] = False, True
+    _set_contractions_apart(starts, points, at_border)
 
     by_byte = np.zeros(len(borders), bool)
     by_byte[places] = starts
     return by_byte
+
+
+def spaceless_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The offsets of the matches of ``SPACELESS_PATTERN`` in texts without white space that lie at ``offsets``."""
+    places, points = _characters(data)
+    kinds, at_border = _kinds(points), np.zeros(len(places), bool)
+    at_border[np.searchsorted(places, offsets)] = True
+    starts = np.append(changes(kinds) | (kinds == _NUMBER), True) | at_border
+    _set_contractions_apart(starts, points, at_border)
+    return places[starts]
