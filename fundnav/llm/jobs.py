@@ -2,22 +2,30 @@
 
 import os
 import warnings
+import zlib
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundnav.llm.bpe import Vocabulary, round_trip
+from fundnav.llm.bpe import Vocabulary, encode, round_trip
 from fundnav.llm.embedding_dedup import mark_near_vectors
 from fundnav.llm.exact_dedup import mark_exact_copies, without_white_space
-from fundnav.llm.frames import read_corpus_table, text_of
+from fundnav.llm.frames import NON_SPACE, read_corpus_table, text_of, with_batch_results
 from fundnav.llm.html_extraction import bundled_examples, extract_main_text, fit_block_classifier
 from fundnav.llm.language_id import fit_language_model, identify_languages
 from fundnav.llm.license_templates import MENTIONS
 from fundnav.llm.licenses import scan_licenses
 from fundnav.llm.mixing import plan_mix
 from fundnav.llm.near_dedup import mark_near_copies
+from fundnav.llm.packing import assign_sequences, cut_into_pieces
+from fundnav.llm.periodic_runs import find_periodic_runs
 from fundnav.llm.pii import pseudonymize
 from fundnav.llm.substring_dedup import remove_repeated_passages
+from fundnav.llm.whitening import fit_whitening, identity_error, is_finite, whiten
+from fundnav.llm.word_bpe import WordVocabulary
+from fundnav.session import side_by_side
 
 # The weights of the sources in code point order, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -32,6 +40,11 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def load_word_vocabulary(path: str | None = None) -> WordVocabulary:
+    """The tokenizer at ``path``, or else the 49k word-level one in the folder that ``TOKENIZER_DIR`` names."""
+    return WordVocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more)
 
@@ -130,3 +143,75 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         _count("findings").alias("n_replaced"),
         _listed(F.col("findings.kind")).alias("kinds"),
     )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, components: int | None = None) -> DataFrame:
+    """Whiten every embedding onto the leading principal components of all of them."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return whiten(vectors, fit_whitening(vectors, components)).drop("embedding")
+
+
+def _exact_deviation(vectors: DataFrame, count: int) -> Column:
+    """The squared distance of an integer vector from the mean, times the squared count; null if no long holds it."""
+    entries = vectors.select(F.posexplode("embedding"))
+    sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
+    scaled = F.transform("embedding", lambda entry: F.try_multiply(entry.cast("long"), F.lit(count)))
+    gaps = F.zip_with(scaled, F.lit(sums).cast("array<long>"), F.try_subtract)
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
+def whitening_report(vectors: DataFrame, components: int) -> DataFrame:
+    """Whiten quantized embeddings, and report each entry with the share of its component and the error of the whole."""
+    model = fit_whitening(vectors, components)
+    usable = vectors.where(is_finite("embedding") & (F.size("embedding") == len(model.mean)))
+    deviation, error = side_by_side(
+        vectors.sparkSession,
+        lambda: _exact_deviation(usable, model.count),
+        lambda: identity_error(whiten(vectors, model), model),
+    )
+    whitened = whiten(vectors.withColumn("deviation", deviation), model)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Count each document's periodic runs, describe the longest, and report digests of all and of the words kept."""
+    ranked = F.transform("runs", lambda run: F.struct(-run["length"], run["start"], run["period"], run.alias("run")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    kept_words = F.regexp_extract_all("collapsed", F.lit(f"{NON_SPACE}+"), 0)
+    found = find_periodic_runs(docs.select("doc_id", F.col("text").alias("collapsed")), text_column="collapsed")
+    return found.withColumn("longest", F.array_min(ranked)["run"]).select(
+        "doc_id",
+        _count("runs").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.array_join(kept_words, " "), 256).alias("collapsed_sha256"),
+    )
+
+
+def looping_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the stretches of twelve words or more in which a document repeats itself."""
+    return run_report(_documents(spark, data_dir))
+
+
+def _checksums(id_lists: pa.Array) -> list[list[int]]:
+    ids = id_lists.values.to_numpy().astype("<i4", copy=False)
+    return [[zlib.crc32(ids[start:stop]) for start, stop in pairwise(id_lists.offsets.to_pylist())]]
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, capacity: int = 4096, end_id: int = 1, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Pack all documents into as few training sequences as best fit can, and report where each piece goes."""
+    texts = _documents(spark, data_dir).withColumnRenamed("text", "token_ids")
+    tokenized = encode(texts, load_word_vocabulary(tokenizer_path), text_column="token_ids")
+    pieces = cut_into_pieces(tokenized, capacity, end_id).withColumnRenamed("token_ids", "ids_crc32")
+    return assign_sequences(with_batch_results(pieces, "ids_crc32", _checksums, "ids_crc32 long"), capacity)

@@ -10,19 +10,23 @@ from fundnav.llm.bpe import decode, encode
 from fundnav.llm.embedding_dedup import mark_near_vectors
 from fundnav.llm.exact_dedup import mark_exact_copies
 from fundnav.llm.html_extraction import extract_main_text
-from fundnav.llm.jobs import load_vocabulary
+from fundnav.llm.jobs import load_vocabulary, load_word_vocabulary
 from fundnav.llm.language_id import fit_language_model, identify_languages
 from fundnav.llm.licenses import scan_licenses
 from fundnav.llm.mixing import plan_mix
 from fundnav.llm.near_dedup import mark_near_copies
+from fundnav.llm.packing import assign_sequences, cut_into_pieces
+from fundnav.llm.periodic_runs import find_periodic_runs
 from fundnav.llm.pii import pseudonymize
 from fundnav.llm.substring_dedup import remove_repeated_passages
+from fundnav.llm.whitening import fit_whitening, whiten
 from tests.llm.corpus import plan_of
 
 COLUMNS = "doc_id int, text string, lang string, source string, html string"
 COLUMNS += ", vec_id int, embedding array<float>, label int"
 ROW = (1, "some words " * 9, "aa", "web", "<p>some words", 1, [1.0, 2.0], 3)
 WORKING_NAMES = "row id ID2 doc hash node cell key range content values blocks weight _found _lookup_hash a.b".split()
+WORKING_NAMES += ["ids", "vector", "row_id", "turn", "place", "_chunk"]
 
 
 def round_trip(rows):
@@ -30,6 +34,10 @@ def round_trip(rows):
     return decode(encode(rows, vocabulary), vocabulary)
 
 
+def packed(rows):
+    return assign_sequences(cut_into_pieces(encode(rows, load_word_vocabulary()), 64, end_id=1), 64)
+
+
 # Each operator with the columns that it adds.
 OPERATORS = {
     "substrings": (remove_repeated_passages, ["kept_bytes", "removed_spans"]),
@@ -42,6 +50,9 @@ OPERATORS = {
     "html": (lambda rows: extract_main_text(rows, classifier=True), ["text"]),
     "vectors": (mark_near_vectors, ["n_links", "component_id", "kept"]),
     "pii": (lambda rows: pseudonymize(rows, "made-up key"), ["pseudonymized", "findings"]),
+    "whitening": (lambda rows: whiten(rows, fit_whitening(rows)), ["whitened"]),
+    "runs": (find_periodic_runs, ["runs", "collapsed"]),
+    "packing": (packed, ["piece", "start", "length", "token_ids", "sequence_id", "offset"]),
 }
 
 
