@@ -77,9 +77,7 @@ def fit_crf(chains: Chains, labels: np.ndarray, shape: tuple[int, int], rounds:
 
     This is resilient propagation: each weight has its own step, which grows while its slope keeps its sign.
     """
-    used, features = np.unique(chains.features, return_inverse=True)
-    chains = chains._replace(features=features)
-    model = Crf(np.zeros((shape[0], len(used))), np.zeros((shape[0], shape[0])))
+    model = Crf(np.zeros(shape), np.zeros((shape[0], shape[0])))
     steps, headings = [np.full_like(values, 0.05) for values in model], [np.zeros_like(values) for values in model]
     for _ in range(rounds):
         for values, slope, step, heading in zip(model, model.gradient(chains, labels), steps, headings):
@@ -88,6 +86,4 @@ def fit_crf(chains: Chains, labels: np.ndarray, shape: tuple[int, int], rounds:
             step *= np.where(overshot, 0.5, np.where(heading == 0, 1, 1.2))
             heading[:] = np.where(overshot, 0, uphill)
             values += step * heading
-    weights = np.zeros(shape, np.float32)
-    weights[:, used] = model.weights
-    return Crf(weights, model.transitions)
+    return Crf(model.weights.astype(np.float32), model.transitions)

@@ -60,24 +60,30 @@ def _spelling_features(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.nd
             yield word[at], (grams[at] + np.uint32(kind)) * mixer >> 32 - _HASH_BITS
 
 
-def _chains(words: Words, lexicon: pa.Array) -> Chains:
-    entries = pc.index_in(words.vocabulary, lexicon).fill_null(len(lexicon)).to_numpy()
-    pairs = [(np.arange(len(entries)), entries + (1 << _HASH_BITS)), *_spelling_features(words.vocabulary)]
-    return Chains(words.ids, words.offsets, *(np.concatenate(parts, dtype=np.int64) for parts in zip(*pairs)))
+def _features(vocabulary: pa.Array, lexicon: pa.Array) -> list[np.ndarray]:
+    """Two arrays that pair each word with each of its features."""
+    entries = pc.index_in(vocabulary, lexicon).fill_null(len(lexicon)).to_numpy()
+    pairs = [(np.arange(len(entries)), entries + (1 << _HASH_BITS)), *_spelling_features(vocabulary)]
+    return [np.concatenate(parts, dtype=np.int64) for parts in zip(*pairs)]
 
 
 class LanguageModel(NamedTuple):
-    """Its size is bounded by the number of languages: one megabyte for each."""
+    """Only the features that the sample holds have weights. ``columns`` gives their places, and 0 for all others."""
 
     languages: list[str]
     lexicon: pa.Array
-    crf: Crf | None
+    columns: np.ndarray | None = None
+    crf: Crf | None = None
+
+    def chains(self, words: Words) -> Chains:
+        holders, features = _features(words.vocabulary, self.lexicon)
+        return Chains(words.ids, words.offsets, holders, self.columns[features])
 
     def label(self, texts: pa.Array) -> list:
         words = _words(texts)
         if not self.languages or not len(words.ids):
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)]
-        marginals, _ = self.crf.forward_backward(_chains(words, self.lexicon))
+        marginals, _ = self.crf.forward_backward(self.chains(words))
         text, lengths = owners(words.offsets), pc.utf8_length(words.vocabulary).to_numpy()[words.ids]
         characters = np.array([np.bincount(text, row * lengths, len(texts)) for row in marginals])
         names, labels = pa.array([*self.languages, UNDETERMINED]), marginals.argmax(axis=0)
@@ -95,14 +101,12 @@ class LanguageModel(NamedTuple):
         ]
 
 
-def _sample_passages(examples: DataFrame, count: int, max_languages: int) -> list[tuple[str, str]]:
+def _sample_passages(examples: DataFrame, count: int) -> list[tuple[str, str]]:
     """Distinct (passage, lang) in a random order, equally many of each language and from about as many documents."""
-    documents = dict(examples.groupBy("lang").count().orderBy("lang").limit(max_languages + 1).collect())
-    if len(documents) > max_languages:
-        raise ValueError(f"The labels name more than {max_languages} languages.")
+    documents = dict(examples.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(count).collect())
     if not documents:
         return []
-    per_language = max(count // len(documents), 1)
+    per_language = count // len(documents)
     draw = F.pmod(F.xxhash64("id", "text"), literal_map(documents)[F.col("lang")])
     pieces = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0))
     passages = examples.where(draw < per_language).select(pieces.alias("passage"), "lang")
@@ -118,26 +122,28 @@ def fit_language_model(
     text_column: str = "text",
     lang_column: str = "lang",
     sample_passages: int = 2_000,
-    max_languages: int = 200,
 ) -> LanguageModel:
     """Fit the model on at most ``sample_passages`` passages of up to 200 characters, shared equally by the languages.
 
     The passages come from anywhere in documents that are drawn by a hash of id and text. Rows without a label or
-    without a letter teach nothing. More than ``max_languages`` different labels are an error.
+    without a letter teach nothing. There may be any number of languages. Should they outnumber even the passages,
+    the sample is one passage each of those with the most documents. An empty table gives a model without languages.
     """
     examples = labelled.select(named(id_column), named(text_column), named(lang_column)).toDF("id", "text", "lang")
     examples = examples.where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
-    sample = _sample_passages(examples, sample_passages, max_languages)
+    sample = _sample_passages(examples, sample_passages)
     words = _words(pa.array([passage for passage, _ in sample], pa.string()))
     if not len(words.ids):
-        return LanguageModel([], words.vocabulary, None)
+        return LanguageModel([], words.vocabulary)
     languages = sorted({lang for _, lang in sample})
     labels = np.array([languages.index(lang) for _, lang in sample])[owners(words.offsets)]
     frequent_first = np.argsort(-np.bincount(words.ids), kind="stable")
     lexicon = words.vocabulary.take(frequent_first[: _LEXICON_WORDS_PER_LANGUAGE * len(languages)]).unique()
     spliced = words._replace(offsets=np.append(words.offsets[:-1:_PASSAGES_PER_CHAIN], len(words.ids)))
-    shape = len(languages), (1 << _HASH_BITS) + len(lexicon) + 1
-    return LanguageModel(languages, lexicon, fit_crf(_chains(spliced, lexicon), labels, shape))
+    seen, columns = np.unique(_features(words.vocabulary, lexicon)[1]), np.zeros(2**_HASH_BITS + len(lexicon) + 1, int)
+    columns[seen] = np.arange(len(seen)) + 1
+    model = LanguageModel(languages, lexicon, columns)
+    return model._replace(crf=fit_crf(model.chains(spliced), labels, (len(languages), len(seen) + 1)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -147,7 +153,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     a tie, and the score is that share. ``lang_runs`` lists the runs of words that got the same label.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model had no examples.
-    Every row stands on its own, a repeated one too.
+    A very long text is one chain, and takes memory for its words times the languages. Every row stands on its own, a
+    repeated one too, and an empty table gives no rows.
     """
     batch_bytes = _BATCH_BYTES_TIMES_LANGUAGES // max(len(model.languages), 4)
     return with_batch_results(docs, text_column, model.label, _RESULTS, batch_bytes)
