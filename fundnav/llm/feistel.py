@@ -13,25 +13,45 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def keyed_number(*parts: Column) -> Column:
+    """The first 60 bits of the SHA-256 of the parts."""
+    return F.conv(F.substring(F.sha2(F.concat_ws("|", *parts), 256), 1, 15), 16, 10).cast("long")
+
+
 def permute(digits: Column, radices: Column, secret: Column) -> Column:
     """Other digits for ``digits``, each below its radix. For one ``secret``, no two inputs give the same output.
 
-    This is an alternating Feistel network whose halves are the even and the odd places. A round adds to each digit
-    of one half, modulo its radix, a SHA-256 of the secret, the round, the other half and the digit's place.
+    This is an alternating Feistel network whose halves are the even and the odd places. A round takes the SHA-256 of
+    the secret, the round and one half. It adds to each digit of the other half, modulo its radix, a hash of that digest
+    and the digit's place. So the time is linear in the number of digits.
     """
 
     def run(radices: Column, secret: Column) -> Column:
         def one_round(state: Column, number: Column) -> Column:
             resting = F.filter(state, lambda _, place: (place + number) % 2 == 1).cast("array<string>")
 
-            def shifted(digit: Column, place: Column) -> Column:
-                digest = F.sha2(F.concat_ws("|", secret, number, resting, place), 256)
-                shift = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
-                return F.when((place + number) % 2 == 0, (digit + shift) % radices[place]).otherwise(digit)
+            def shifted(digest: Column, digit: Column, place: Column) -> Column:
+                moved = (digit + keyed_number(digest, place)) % radices[place]
+                return F.when((place + number) % 2 == 0, moved).otherwise(digit)
 
-            return F.transform(state, shifted)
+            round_key = F.sha2(F.concat_ws("|", secret, number, resting), 256)
+            return let(round_key, lambda digest: F.transform(state, lambda digit, place: shifted(digest, digit, place)))
 
         return F.aggregate(F.sequence(F.lit(0), F.lit(_ROUNDS - 1)), digits.cast("array<long>"), one_round)
 
     bound = F.struct(radices.alias("radices"), secret.alias("secret"))
     return let(bound, lambda inputs: run(inputs["radices"], inputs["secret"]))
+
+
+def permute_among(
+    digits: Column, radices: Column, secret: Column, is_valid: Callable[[Column], Column], invalid: int
+) -> Column:
+    """``permute`` among the valid numbers only, given that at most so many are ``invalid``.
+
+    This is cycle walking (Black and Rogaway, 2002): the permutation is applied until it gives a valid number again.
+    """
+
+    def step(state: Column, taken: Column) -> Column:
+        return F.when((taken > 0) & is_valid(state), state).otherwise(permute(state, radices, secret))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(invalid)), digits.cast("array<long>"), step)

@@ -1,7 +1,6 @@
 """Each corpus operator as a job over a data folder, reported in columns that are easy to compare between runs."""
 
 import os
-import warnings
 import zlib
 from itertools import pairwise
 
@@ -32,7 +31,6 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 # Spark hides the value of a setting whose name holds the word "secret".
 KEY_SETTING = "spark.fundnav.pseudonym.secret"
-_DEMONSTRATION_KEY = "demonstration only"
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
@@ -132,12 +130,14 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_near_vectors(vectors, 0.98).select("vec_id", "n_links", F.col("component_id").cast("long"), "kept")
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each document with pseudonyms for its personal data, under the key in the setting ``KEY_SETTING``."""
-    key = spark.conf.get(KEY_SETTING, None)
-    if not key:
-        warnings.warn(f"{KEY_SETTING} is not set, so anyone can reverse these pseudonyms.", stacklevel=2)
-    return pseudonymize(_documents(spark, data_dir), key or _DEMONSTRATION_KEY).select(
+def pseudonymized_documents(spark: SparkSession, data_dir: str, fallback_key: str | None = None) -> DataFrame:
+    """Return each document with pseudonyms for its personal data, under the key in the setting ``KEY_SETTING``.
+
+    Without that setting or a ``fallback_key`` the job refuses to run.
+    """
+    if not (key := spark.conf.get(KEY_SETTING, None) or fallback_key):
+        raise ValueError(f"Set {KEY_SETTING} to the key for the pseudonyms.")
+    return pseudonymize(_documents(spark, data_dir), key).select(
         "doc_id",
         F.col("pseudonymized").alias("text"),
         _count("findings").alias("n_replaced"),

@@ -1,25 +1,58 @@
 """Replace personal data by format-preserving pseudonyms. It is one projection: no shuffle, and no Python."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundnav.llm.feistel import let
 from fundnav.llm.frames import named, pack, unpack
-from fundnav.llm.pii_formats import KINDS, Kind, find_all, refill
+from fundnav.llm.pii_formats import ANY_MARK, KINDS, MARKS, Kind, find_all, refill
 
 # Every kind holds one of these characters, so a text without them is not searched.
 _HINT = "[0-9@]"
 
+# Follows a character that looks like a mark but was in the text already.
+_ESCAPE = "\ufdd0"
 
-def _finding(value: Column, key: str, kinds: Sequence[Kind]) -> Column:
-    """The first kind that the value is valid as, with its pseudonym; null if there is none."""
+# A value with a checksum, and enough of what follows to tell that it ends, lies within this many characters.
+_CHECKED_LENGTH = 72
+
+
+def _any_of(patterns: Iterable[str]) -> str:
+    return "|".join(dict.fromkeys(patterns)) or "(?!)"
+
+
+def _marked(text: Column, checked: Sequence[Kind]) -> Column:
+    """The text with its kind's mark before each value whose checksum holds. Candidates may overlap."""
+    start = rf"(?={_any_of(kind.pattern for kind in checked)})(?=(.{{1,{_CHECKED_LENGTH}}}))."
+
+    def first_character(ahead: Column) -> Column:
+        values = [F.regexp_substr(ahead, F.lit(f"^(?:{kind.pattern})")) for kind in checked]
+        marks = [F.when(kind.checksum(value), mark) for kind, value, mark in zip(checked, values, MARKS)]
+        return F.concat(F.coalesce(*marks, F.lit("")), F.substring(ahead, 1, 1))
 
-    def attempt(kind: Kind) -> Column:
-        pseudonym = F.when(value.rlike(f"^(?:{kind.pattern})$"), kind.pseudonym(value, F.lit(f"{key}|{kind.name}|")))
-        return F.struct(F.lit(kind.name).alias("kind"), pseudonym.alias("pseudonym"))
+    def with_marks(escaped: Column) -> Column:
+        starts = F.transform(F.regexp_extract_all(escaped, F.lit(start), 1), first_character)
+        return let(starts, lambda found: F.when(F.size(found) > 0, refill(escaped, start, found)).otherwise(escaped))
 
-    return F.get(F.filter(F.array(*map(attempt, kinds)), lambda found: F.isnotnull(found["pseudonym"])), 0)
+    return let(F.regexp_replace(text, ANY_MARK, f"$0{_ESCAPE}"), with_marks)
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, f"{ANY_MARK}(?!{_ESCAPE})|(?<={ANY_MARK}){_ESCAPE}", "")
+
+
+def _finding(value: Column, key: str, kinds: Sequence[Kind]) -> Column:
+    """The first kind that the value is valid as, with its pseudonym; null if there is none."""
+    layouts, attempts = defaultdict(list), []
+    for kind in kinds:
+        layouts[kind.name, kind.pseudonym].append(kind.pattern)
+    for (name, replace), patterns in layouts.items():
+        pseudonym = F.when(value.rlike(f"^(?:{_any_of(patterns)})$"), replace(value, F.lit(f"{key}|{name}|")))
+        attempts.append(F.struct(F.lit(name).alias("kind"), pseudonym.alias("pseudonym")))
+    return F.get(F.filter(F.array(*attempts), lambda found: F.isnotnull(found["pseudonym"])), 0)
 
 
 def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, text_column: str = "text") -> DataFrame:
@@ -27,20 +60,25 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, text_
 
     Each valid value is replaced by another valid one of the same kind and layout, through a Feistel permutation
     under ``key``. Equal values get equal pseudonyms, in every document and every run with that key. A value that
-    fails validation, such as 30 February or the address 300.1.1.1, stays as it is.
+    fails validation, such as 30 February or the address 300.1.1.1, stays as it is. Within a run of digit groups, every
+    span that could be a card or an IBAN is validated, so a year or an amount beside one is not mistaken for part of it.
 
     Whoever has the key can undo the permutation, and it appears in the query plan: protect event logs like the key.
-    A null text stays null and has no findings. Every row stands on its own, a repeated one too.
+    A null text stays null and has no findings. Texts and values of any length are handled whole, in linear time. Every
+    row stands on its own, a repeated one too, and an empty table gives no rows.
     """
     if not key or not kinds:
         raise ValueError("Pseudonyms need a key and at least one kind of value.")
-    pattern, text = "|".join(dict.fromkeys(kind.pattern for kind in kinds)), F.col("text")
-    rows = pack(docs, text=named(text_column))
-    rows = rows.withColumn("values", F.when(text.rlike(_HINT), find_all(text, pattern)).otherwise(F.array()))
+    checked, text = [kind for kind in kinds if kind.checksum], F.col("text")
+    marks = dict(zip(checked, MARKS))
+    pattern = _any_of(f"{marks.get(kind, '')}(?:{kind.pattern})" for kind in kinds)
+    rows = pack(docs, text=named(text_column)).withColumn("marked", F.when(text.rlike(_HINT), _marked(text, checked)))
+    rows = rows.withColumn("values", F.coalesce(F.transform(find_all(F.col("marked"), pattern), _unmarked), F.array()))
     rows = rows.withColumn("findings", F.transform("values", lambda value: _finding(value, key, kinds)))
     replacements = F.zip_with("findings", "values", lambda found, value: F.coalesce(found["pseudonym"], value))
+    replaced = _unmarked(refill(F.col("marked"), pattern, replacements))
     return unpack(
         rows,
-        pseudonymized=F.when(F.size("values") > 0, refill(text, pattern, replacements)).otherwise(text),
+        pseudonymized=F.when(F.size("values") > 0, replaced).otherwise(text),
         findings=F.filter("findings", F.isnotnull),
     )

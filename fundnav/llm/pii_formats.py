@@ -2,21 +2,30 @@
 
 import string
 from collections.abc import Callable
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fundnav.llm.feistel import let, permute
+from fundnav.llm.feistel import keyed_number, let, permute
+from fundnav.llm.pii_dates import DATE_PATTERN, date_pseudonym
+
+# While a text is searched, one of these noncharacters stands before each value whose checksum holds.
+MARKS = "".join(map(chr, range(0xFDD1, 0xFDF0)))
+ANY_MARK = f"[{MARKS[0]}-{MARKS[-1]}]"
 
 
 class Kind(NamedTuple):
-    """``pseudonym(value, secret)`` replaces a match of ``pattern``. It is null if the value fails validation."""
+    """``pseudonym(value, secret)`` replaces a match of ``pattern``. It is null if the value fails validation.
+
+    A kind with a ``checksum`` is tried at every place, even within other matches. Where the checksum holds, the value
+    takes precedence over any match from further left, unless the pattern of that allows for ``ANY_MARK`` there.
+    """
 
     name: str
     pattern: str
     pseudonym: Callable[[Column, Column], Column]
+    checksum: Callable[[Column], Column] | None = None
 
 
 def find_all(text: Column, pattern: str) -> Column:
@@ -54,13 +63,17 @@ def _long_number(value: Column, secret: Column) -> Column:
     return let(F.concat(first, middle), with_check_digit)
 
 
+def _passes_luhn(value: Column) -> Column:
+    return _luhn_residue(value) == 0
+
+
 def _card(value: Column, secret: Column) -> Column:
-    return F.when(_luhn_residue(value) == 0, _long_number(value, secret))
+    return F.when(_passes_luhn(value), _long_number(value, secret))
 
 
 def _account(value: Column, secret: Column) -> Column:
     """A number of a card's length that fails the Luhn check, such as an account or a mistyped card."""
-    return F.when(_luhn_residue(value) != 0, _long_number(value, secret))
+    return F.when(~_passes_luhn(value), _long_number(value, secret))
 
 
 def _mod_97(text: Column) -> Column:
@@ -68,6 +81,10 @@ def _mod_97(text: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda rest, number: F.concat(rest, number).cast("int") % 97)
 
 
+def _passes_mod_97(value: Column) -> Column:
+    return _mod_97(F.concat(F.substr(value, F.lit(5)), F.substring(value, 1, 4))) == 1
+
+
 def _iban(value: Column, secret: Column) -> Column:
     """Keeps the country and any letters, and gets new check digits."""
     country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
@@ -75,8 +92,8 @@ def _iban(value: Column, secret: Column) -> Column:
     def with_check_digits(other: Column) -> Column:
         return F.format_string("%s%02d%s", country, 98 - _mod_97(F.concat(other, country, F.lit("00"))), other)
 
-    is_valid = _mod_97(F.concat(account, F.substring(value, 1, 4))) == 1
-    return F.when(is_valid, let(_permute_digits(account, F.concat(secret, country)), with_check_digits))
+    other = _permute_digits(account, F.concat(secret, country))
+    return F.when(_passes_mod_97(value), let(other, with_check_digits))
 
 
 def _ssn(value: Column, secret: Column) -> Column:
@@ -91,10 +108,27 @@ def _ssn(value: Column, secret: Column) -> Column:
     return F.when(is_valid, let(permute(digits, F.lit([898, 99, 9999]), secret), written))
 
 
+# The digits of the shortest phone number, beyond those that are kept.
+_PHONE_CORE = 6
+
+
 def _phone(value: Column, secret: Column) -> Column:
-    """Keeps a leading 1 for North America, or else the two digits after a plus sign."""
+    """Keeps a leading 1 for North America, or else the two digits after a plus sign.
+
+    In many countries nothing tells where a number ends. So each digit beyond the core depends only on those before it,
+    and a number gets its own pseudonym even if the figure that follows it is taken for a part of it.
+    """
     prefix = F.regexp_extract(value, r"^(?:\+[2-9]\D*\d|\+1|1(?=(?:\D*\d){10}))?", 0)
-    return F.concat(prefix, let(F.substr(value, F.length(prefix) + 1), lambda rest: _permute_digits(rest, secret)))
+    rest = F.substr(value, F.length(prefix) + 1)
+
+    def permuted(digits: Column) -> Column:
+        def shifted(digit: Column, place: Column) -> Column:
+            return (digit + keyed_number(secret, F.slice(digits, 1, place).cast("array<string>"))) % 10
+
+        core = permute(F.slice(digits, 1, _PHONE_CORE), F.lit([10] * _PHONE_CORE), secret)
+        return F.concat(core, F.slice(F.transform(digits, shifted), _PHONE_CORE + 1, F.size(digits)))
+
+    return F.concat(prefix, refill(rest, r"\d", let(_digits(rest), permuted)))
 
 
 def _ipv4(value: Column, secret: Column) -> Column:
@@ -110,45 +144,6 @@ def _ipv4(value: Column, secret: Column) -> Column:
     return let(F.split(value, r"\.").cast("array<int>"), permuted)
 
 
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-
-# A date is read by the first layout that gives a day of the calendar.
-_DATE_LAYOUTS = {
-    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
-    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
-    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
-    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
-    "dd/MM/yyyy": r"\d\d/\d\d/\d{4}",
-    "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
-    "d/M/yyyy": r"\d\d?/\d\d?/\d{4}",
-    "d MMMM yyyy": rf"\d\d? {_MONTH} \d{{4}}",
-    "MMMM d, yyyy": rf"{_MONTH} \d\d?, \d{{4}}",
-}
-
-# These two centuries have 73,049 days, which is 4,297 times 17.
-_FIRST_DAY, _LAST_DAY, _DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), [4297, 17]
-
-
-def _date(value: Column, secret: Column) -> Column:
-    """A day becomes the same other day in every layout."""
-    readings = [
-        F.when(value.rlike(f"^{pattern}$"), F.try_to_date(value, layout)) for layout, pattern in _DATE_LAYOUTS.items()
-    ]
-
-    def permuted(days: Column) -> Column:
-        day, radix = F.get(F.filter(days, F.isnotnull), 0), _DAY_RADICES[1]
-        number = F.datediff(day, F.lit(_FIRST_DAY))
-
-        def written(new: Column) -> Column:
-            other = F.date_add(F.lit(_FIRST_DAY), (new[0] * radix + new[1]).cast("int"))
-            return F.array(*[F.date_format(other, layout) for layout in _DATE_LAYOUTS])[F.array_position(days, day) - 1]
-
-        new = permute(F.array(F.floor(number / radix), number % radix), F.lit(_DAY_RADICES), secret)
-        return F.when(day.between(_FIRST_DAY, _LAST_DAY), let(new, written))
-
-    return let(F.array(*readings), permuted)
-
-
 def _email(value: Column, secret: Column) -> Column:
     """Keeps the domain, the punctuation and the case. Letters beyond ASCII become letters of A-Z too."""
     mailbox, domain, symbol = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1), r"[\p{L}\p{N}]"
@@ -179,19 +174,63 @@ def _whole(pattern: str, not_before: str = r"\p{Alnum}|\.\d") -> str:
     return rf"(?<!\p{{Alnum}})(?<!\d\.)(?:{pattern})(?!{not_before})"
 
 
-_LONG_NUMBER = _whole(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}")
-_PHONE = _whole(r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ ()-]{0,2}\d){7,14}")
-_MAILBOX_CHAR = r"[\p{L}\p{N}._%+-]"
+# The length of an IBAN in each country that has them (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+# The calling codes that are usually followed by this many digits.
+_CALLING_CODES = {8: "45 47 65 852", 9: "27 31 33 34 40 41 48 61 351 380 420 421", 10: "1 7 30 44 52 90 91", 11: "86"}
+
+
+def _by_length(prefixes: dict[int, str], rest: Callable[[int], str]) -> str:
+    return "|".join(f"(?:{'|'.join(listed.split())}){rest(length)}" for length, listed in prefixes.items())
+
+
+_GAP = f"[ -]{ANY_MARK}?"
+_LISTED_IBAN = _by_length(_IBAN_COUNTRIES, lambda length: rf"\d\d(?:(?:{_GAP})?[A-Z\d]){{{length - 4}}}")
+_OTHER_IBAN = rf"\w{{4}}(?:[A-Z\d]{{11,30}}|(?:{_GAP}[A-Z\d]{{4}}){{3,7}}(?: \d{{1,3}})?)"
+
+# Grouped digits are tried as a card if they begin as the payment schemes' numbers do, and do not end another value.
+_CARD_START = r"(?=2[2-7]|[3-6])(?!(?<=\d[-/])\d{4} )\d{4}"
+_FOUR_GROUPS = rf"(?:{_GAP}\d{{4}}){{3}}"
+_LONG_NUMBER = _whole(r"\d{13,19}|(?!(?:19|20)\d\d )\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})")
+
+_NEXT_DIGIT = r"(?:[ ()-]{0,2}\d)"
+_AMERICAN_PHONE = r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![-/]\d\d[-/]\d)"
+_LISTED_PHONE = _by_length(_CALLING_CODES, lambda length: f"{_NEXT_DIGIT}{{{length}}}")
+
+_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_MAILBOX_CHAR = rf"[\p{{L}}\p{{N}}._%+\-{ANY_MARK}]"
 
 # Where several kinds fit a value, the first one that validates it is taken.
 KINDS = (
-    Kind("email", rf"(?<!{_MAILBOX_CHAR}){_MAILBOX_CHAR}{{1,128}}+@(?:[\p{{L}}\d-]{{1,63}}\.){{1,8}}\p{{L}}+", _email),
-    Kind("hex_key", _whole(r"\p{XDigit}{32,128}+"), _hex_key),
-    Kind("iban", _whole(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"), _iban),
+    Kind("email", rf"(?<!{_MAILBOX_CHAR}){_MAILBOX_CHAR}++@[\p{{L}}\d-][\p{{L}}\d.-]*\.\p{{L}}+", _email),
+    Kind("hex_key", _whole(r"\p{XDigit}{32,}+"), _hex_key),
+    Kind("iban", _whole(rf"(?=[A-Z]{{2}}\d\d)(?:{_LISTED_IBAN}|{_OTHER_IBAN})"), _iban, _passes_mod_97),
+    Kind("card", _whole(rf"{_CARD_START}(?:{_FOUR_GROUPS}|[ -]\d{{6}}{_GAP}\d{{4,5}})"), _card, _passes_luhn),
+    Kind("card", _whole(rf"{_CARD_START}{_FOUR_GROUPS}[ -]\d{{3}}"), _card, _passes_luhn),
     Kind("card", _LONG_NUMBER, _card),
     Kind("account", _LONG_NUMBER, _account),
     Kind("ssn", _whole(r"\d{3}-\d\d-\d{4}"), _ssn),
-    Kind("ipv4", _whole(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
-    Kind("phone", _PHONE, _phone),
-    Kind("date", _whole("|".join(dict.fromkeys(_DATE_LAYOUTS.values())), not_before=r"\.?\d"), _date),
+    Kind("ipv4", _whole(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ipv4),
+    Kind("phone", _whole(rf"{_AMERICAN_PHONE}|\+(?:{_LISTED_PHONE}|[1-9]{_NEXT_DIGIT}{{7,14}})"), _phone),
+    Kind("date", _whole(DATE_PATTERN, not_before=r"\.?\d"), date_pseudonym),
 )

@@ -1,9 +1,9 @@
 """Every key, number, address and date here is made up for the tests."""
 
-import hashlib
 import ipaddress
+import random
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
@@ -13,22 +13,24 @@ from fundnav.llm.feistel import permute
 from fundnav.llm.jobs import KEY_SETTING, pseudonymized_documents
 from fundnav.llm.pii import pseudonymize
 from tests.llm.corpus import ODD_TEXTS, documents, sample_table
+from tests.llm.plain_pii import DATE_FORMS, feistel, passes_luhn, plain_pseudonymize, with_check_digits, with_luhn_digit
 
 DATES = {"2021-03-17": "%Y-%m-%d", "17.03.2021": "%d.%m.%Y", "03/17/2021": "%m/%d/%Y", "17/03/2021": "%d/%m/%Y"}
 SPELT_DATES = {"March 17, 2021": "%B %d, %Y", "17 March 2021": "%d %B %Y", "3/17/2021": "%m/%d/%Y"}
 VALUES = {
-    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
+    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "6011 0009 9013 9420 007"],
     "account": ["4111111111111112"],
-    "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"],
+    "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"],
     "ssn": ["123-45-6789", "899-99-9999", "001-01-0001"],
     "ipv4": ["192.0.2.17", "255.255.255.255"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958"],
-    "email": ["jo.doe7@example.com", "JO.DOE7@EXAMPLE.COM", "zoë@example.org"],
-    "hex_key": ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2],
-    "date": [*DATES, *SPELT_DATES],
+    "email": ["jo.doe7@example.com", "JO.DOE7@EXAMPLE.COM", "zoë@example.org", "jo" * 99 + "@" + "a." * 12 + "org"],
+    "hex_key": ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "0123456789abcdef" * 16, "a1" * 10_000],
+    "date": [*DATES, *SPELT_DATES, "1899-12-31", "0001-01-01", "9999-12-31", "2000-02-29"],
 }
-INVALID = ["2021-02-30", "1899-12-31", "300.1.1.1", "1.2.3.4.5", "666-12-3456", "123-00-4567", "GB00WEST12345698765432"]
+INVALID = ["2021-02-30", "0000-12-31", "300.1.1.1", "1.2.3.4.5", "666-12-3456", "123-00-4567", "GB00WEST12345698765432"]
 CLEAN = [*ODD_TEXTS, *INVALID, "version 2.0", "3.14159265358979", "a@b", "7" * 100_000, "a" * 100_000 + "@ 1"]
+CLEAN += ["2021 2022 2023 2024", "\ufdd1GB00WEST12345698765432"]
 LONG = "filler " * 100_000 + "123-45-6789 192.0.2.17, then 123-45-6789."
 
 
@@ -40,17 +42,17 @@ def layout(text: str) -> str:
     return re.sub(r"\w", "x", text)
 
 
-def passes_luhn(number: str) -> bool:
-    return sum(sum(divmod(int(digit) * (1 + i % 2), 10)) for i, digit in enumerate(digits(number)[::-1])) % 10 == 0
+def any_value(rng: random.Random) -> str:
+    def filled(layout: str) -> str:
+        return re.sub("#", lambda _: str(rng.randrange(10)), layout)
 
-
-def unpermute(state: list[int], radices: list[int], secret: str) -> list[int]:
-    for number in reversed(range(10)):
-        resting = state[1 - number % 2 :: 2]
-        for place in range(number % 2, len(state), 2):
-            digest = hashlib.sha256("|".join(map(str, [secret, number, *resting, place])).encode()).hexdigest()
-            state[place] = (state[place] - int(digest[:15], 16)) % radices[place]
-    return state
+    ibans = ["BE #### #### ####", "NO #### #### ###", "DE #### #### #### #### ##", "GB WEST #### #### #### ##"]
+    ibans += ["ES #### #### #### #### ####", "MT MALT #### #### #### MTLC AST0 01S", "DE##################"]
+    cards = ["4### #### #### ###", "52##-####-####-###", "37## ###### ####", "4##############"]
+    others = ["4##-#1-##1#", "1##.#.1#.24#", "+1 (2##) ###-####", "(3##) ###-####", "+44 20 7### ####", "+447#########"]
+    account, day = filled(rng.choice(ibans)), date(1700, 1, 1) + timedelta(rng.randrange(200_000))
+    values = [with_check_digits(account[:2], account[2:]), with_luhn_digit(filled(rng.choice(cards)))]
+    return rng.choice([*values, filled(rng.choice(others)), day.strftime(rng.choice(DATE_FORMS))])
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +73,7 @@ def test_the_network_is_a_permutation_that_its_secret_undoes(spark):
     permuted = table.select([permute(table.number, F.lit(radices), F.lit(secret)) for secret in ("one", "other")])
     one, other = zip(*permuted.collect())
     assert sorted(one) == sorted(other) == numbers and sum(a == b for a, b in zip(one, other)) < 10
-    assert [unpermute(number, radices, "one") for number in one] == numbers
+    assert [feistel(number, radices, "one", sign=-1) for number in one] == numbers
 
 
 @pytest.mark.parametrize("kind", VALUES)
@@ -100,6 +102,31 @@ def test_equal_values_stay_linked_across_layouts_and_documents(results, new):
     assert results[LONG].pseudonymized == re.sub(r"123-45-6789|192\.0\.2\.17", lambda found: new[found[0]], LONG)
 
 
+def test_values_beside_years_amounts_and_capitals_are_replaced_like_in_plain_python(spark):
+    rng, texts, planted = random.Random(7), [], []
+    for _ in range(300):
+        planted.append([any_value(rng) for _ in range(3)])
+        beside = [[rng.randint(1950, 2030), rng.randint(2, 999), "EUR", "IBAN", "2 BANK", "\ufdd2"] for _ in range(6)]
+        before, after = (map(rng.choice, side) for side in (beside[:3], beside[3:]))
+        texts.append(" and ".join(f"{left} {value} {right}" for left, value, right in zip(before, planted[-1], after)))
+    rows = pseudonymize(documents(spark, enumerate(texts)), "test key").toArrow().sort_by("doc_id")
+    for text, values, found in zip(texts, planted, rows["pseudonymized"].to_pylist()):
+        assert found == plain_pseudonymize(text, "test key") and not any(value in found for value in values)
+        for value in values:
+            text = text.replace(value, plain_pseudonymize(value, "test key"))
+        assert found == text
+
+
+def test_dates_are_permuted_one_to_one_and_alike_in_every_layout(spark):
+    days = [date(2019, 1, 1) + timedelta(number) for number in range(1_500)]
+    layouts = {"{:%Y-%m-%d}": "%Y-%m-%d", "{:%d/%m/%Y}": "%d/%m/%Y", "{0.month}/{0.day}/{0.year}": "%m/%d/%Y"}
+    texts = [" ".join(map(layout.format, days)) for layout in layouts] + ["+49 30 901820", "+49 30 901820 24 hours"]
+    *written, alone, followed = (row[-2] for row in pseudonymize(documents(spark, enumerate(texts)), "key").collect())
+    others = [[datetime.strptime(day, form) for day in text.split()] for text, form in zip(written, layouts.values())]
+    assert others[0] == others[1] == others[2] and len(set(others[0])) == len(days)
+    assert followed.startswith(alone) and alone != texts[-2]
+
+
 def test_invalid_values_and_clean_texts_stay(results):
     assert all((results[text].pseudonymized, results[text].findings) == (text, []) for text in CLEAN)
 
@@ -113,5 +140,6 @@ def test_the_job_leaves_no_sample_value_and_no_other_change(spark, medium_dir):
         row, personal = found[doc["doc_id"]], re.findall(value, doc["text"])
         assert row.n_replaced == len(personal) and not any(old in row.text for old in personal)
         assert re.sub(value, "", row.text) == re.sub(value, "", doc["text"])
-    with pytest.warns(UserWarning, match=KEY_SETTING):
-        assert set(pseudonymized_documents(spark, medium_dir).collect()) != set(found.values())
+    assert set(pseudonymized_documents(spark, medium_dir, fallback_key="other key").collect()) != set(found.values())
+    with pytest.raises(ValueError, match=KEY_SETTING):
+        pseudonymized_documents(spark, medium_dir)
