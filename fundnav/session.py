@@ -32,6 +32,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Lacking statistics, the optimizer assumes a size of about the largest long, which is far beyond this.
+_NO_ESTIMATE = 1 << 56
+
 _SCOPED_SCRATCH: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -113,9 +116,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of rows that come from files, or 0 if it has none."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if size < _NO_ESTIMATE else 0
+
+
 def gather(stored: DataFrame, task_bytes: int = 8 << 20) -> DataFrame:
     """Read a small stored table in few tasks. Spark would deal it out to all cores, for little but their start-up."""
-    tasks = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() // task_bytes + 1
+    tasks = stored_bytes(stored) // task_bytes + 1
     return stored.coalesce(tasks) if tasks < stored.sparkSession.sparkContext.defaultParallelism else stored
 
 

@@ -8,14 +8,14 @@ table. Writing the next manifest is the commit. No committed file is ever change
     <root>/presentation/dim_fund/write=<id>/part-*.parquet
 
 A warehouse takes one writer at a time and any number of readers. A commit fails if another application has
-committed since its transaction began.
+committed since its transaction began. A job can claim tables, after which no other job can change them.
 """
 
 import json
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 from weakref import WeakValueDictionary
@@ -38,6 +38,12 @@ MAX_PENDING_UPSERTS = 8
 # This many folders of appended rows are combined into one.
 APPENDS_PER_FOLDER = 32
 
+# Parquet skips the pages whose range of values a filter rules out. Sorted tables get pages that make that worthwhile.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "128"}
+
+# The files of a sorted table repeat their part in this column, so that one filter can name other values for each part.
+OWN_PART = "_own_part"
+
 _PART = "_part"
 _SEQUENCE = "_sequence"
 _UPSERT_FIELDS = [StructField(REMOVED, BooleanType()), StructField(_SEQUENCE, IntegerType())]
@@ -46,6 +52,10 @@ _UPSERT_FIELDS = [StructField(REMOVED, BooleanType()), StructField(_SEQUENCE, In
 _WRITERS = WeakValueDictionary()
 
 
+class TableClaimed(ValueError):
+    """A job tried to change a table that belongs to another."""
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:08d}.json"
 
@@ -54,6 +64,17 @@ def _part_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+class Selection(NamedTuple):
+    """Some keys of a table: the ``parts`` that hold them, and a function that narrows a scan down to them.
+
+    A ``condition`` on the column that the table is sorted by, and on ``OWN_PART``, lets the scan skip most pages.
+    """
+
+    parts: Collection[int] | None = None
+    narrow: Callable[[DataFrame], DataFrame] | None = None
+    condition: Column | None = None
+
+
 class _Table(NamedTuple):
     """A table's entry in the manifest. The ``upserts`` folders change the rows of ``folders`` by ``key``."""
 
@@ -61,6 +82,7 @@ class _Table(NamedTuple):
     schema: dict
     partition_by: str | None
     split_by: str | None
+    sort_by: str | None = None
     folders: Sequence[str] = ()
     key: Sequence[str] = ()
     upserts: Sequence[str] = ()
@@ -89,7 +111,7 @@ class Warehouse:
         self.root = Folder(spark, root or scratch_dir(spark)).uri
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._writer = _WRITERS.setdefault(self.root, threading.RLock())
-        self._in_transaction = False
+        self._in_transaction, self._job = False, None
         versions = [name.removesuffix(".json") for name in self._manifests.names() if name.endswith(".json")]
         self._version = max(map(int, versions), default=0)
         self._load()
@@ -101,61 +123,101 @@ class Warehouse:
         return iter(sorted(self._tables))
 
     @contextmanager
-    def transaction(self) -> Iterator["Warehouse"]:
-        """Commit the writes made in the block, unless it raises. Until then only this object sees them."""
+    def transaction(self, job: str | None = None) -> Iterator["Warehouse"]:
+        """Commit the writes made in the block, unless it raises. Until then only this object sees them.
+
+        ``job`` names the writer, if it is to claim tables or change those that it has claimed.
+        """
         with self._writer:
             if self._in_transaction:
                 raise RuntimeError("Transactions cannot be nested.")
             self._load()
-            before = self._manifest()
-            self._in_transaction = True
+            before, tables = self._manifest(), dict(self._tables)
+            self._in_transaction, self._job = True, job
             try:
                 yield self
+                self.require_writable(*(name for name in self.owners if self._tables.get(name) != tables.get(name)))
                 if self._manifest() != before:
                     self._manifests.create_text(_manifest_name(self._version + 1), self._manifest())
             finally:
-                self._in_transaction = False
+                self._in_transaction, self._job = False, None
                 self._load()
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that equal a row of ``matching`` in all of its columns.
+    def claim(self, *names: str) -> None:
+        """Reserve these names for the transaction's job, whether or not they are tables yet."""
+        self.require_writable(*names)
+        self.owners |= dict.fromkeys(names, self._job)
+
+    def require_writable(self, *names: str) -> None:
+        """Every change checks this before it writes. A job with several steps can ask for all of them up front."""
+        if not self._in_transaction:
+            raise RuntimeError("Tables can only be changed inside a transaction.")
+        for name in names:
+            if self.owners.get(name) not in (None, self._job):
+                raise TableClaimed(f"Only {self.owners[name]} may change {name} in {self.root}; use another warehouse.")
+
+    def read(self, name: str, matching: DataFrame | Selection | None = None) -> DataFrame:
+        """The table's rows, or only the selected ones, or those that equal a row of ``matching`` in all its columns.
 
-        Of a table that is split into parts, only the parts of the matching rows are read.
+        Of a table that is split into parts, only the parts of those rows are read.
         """
-        table = self._tables[name]
-        if matching is not None and table.split_by:
-            table = table.only({f"{_PART}={part}" for part in matching.agg(F.collect_set(table.part)).first()[0]})
-        return self._current_rows(table, matching)
+        return self._current_rows(*self._select(name, matching))
+
+    def read_versions(self, name: str, matching: DataFrame | Selection) -> DataFrame:
+        """Like ``read``, but in one plain scan that may also give rows which upserts have replaced or removed."""
+        table, selection = self._select(name, matching)
+        return self._scan(table, [*table.folders, *table.upserts], selection)
+
+    def part_of(self, name: str) -> Column:
+        """The part of a split table that a row belongs in."""
+        return self._tables[name].part
+
+    def read_partitions(self, name: str, values: Iterable) -> DataFrame:
+        """The rows whose ``partition_by`` column has one of the values. No other partition is even listed."""
+        table, values = self._tables[name], set(values)
+        location = Folder(self.spark, table.location)
+        wanted = [f"{folder}/{table.partition_by}={value}" for folder in table.folders for value in values]
+        return self._scan(table, [folder for folder in wanted if folder in location])
 
     def replace(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, split_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        split_by: str | None = None,
+        sort_by: str | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
 
         ``partition_by`` is a column that readers filter on. For a table that takes upserts, ``split_by`` is an integer
         SQL expression of its key instead, with a few thousand values at most. Each is a part that is read and
-        compacted on its own.
+        compacted on its own. If the parts are also sorted by a column, a filter on that reads only little of them.
         """
-        table = _Table(f"{self.root}/{name}", rows.schema.jsonValue(), partition_by, split_by)
+        self.require_writable(name)
+        table = _Table(f"{self.root}/{name}", rows.schema.jsonValue(), partition_by, split_by, sort_by)
         self._tables[name] = table._replace(folders=self._write(table, rows))
         return self.read(name)
 
     def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables that do not depend on each other, side by side."""
+        self.require_writable(*tables)
         stored = concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
         return dict(zip(tables, stored))
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None, compact: bool = True) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, compact: bool = True, shuffle: bool = True
+    ) -> DataFrame:
         """Add ``rows`` to the table, and return just them as stored. ``partition_by`` applies to a new table.
 
         With ``compact``, folders that hold equally many appends are combined, like the digits of a counter. So the
         number of folders, and of copies made of a row, grows only with the logarithm of the number of appends.
+        Turn ``shuffle`` off if each task holds rows of few partitions anyway.
         """
-        if name not in self:
-            return self.replace(name, rows, partition_by)
-        table = self._tables[name]
+        self.require_writable(name)
+        empty = _Table(f"{self.root}/{name}", rows.schema.jsonValue(), partition_by, None, writes=0)
+        table = self._tables.setdefault(name, empty)
         _require_columns(table, rows)
-        if added := self._write(table, rows, keep_empty=False):
+        if added := self._write(table, rows, keep_empty=False, shuffle=shuffle):
             folders, appends = [*table.folders, *added], table.writes + 1
             while compact and appends % APPENDS_PER_FOLDER == 0:
                 folders[-APPENDS_PER_FOLDER:] = self._write(table, self._scan(table, folders[-APPENDS_PER_FOLDER:]))
@@ -169,6 +231,7 @@ class Warehouse:
         Only the changed rows are written, so the cost of writing follows the increment, not the table. ``split_by``
         applies to a new table.
         """
+        self.require_writable(name)
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         if name not in self:
@@ -184,6 +247,7 @@ class Warehouse:
 
     def compact(self, name: str, parts: set[str] | None = None) -> None:
         """Rewrite the table, or some parts of it, so that readers have no upserts to apply and fewer files to list."""
+        self.require_writable(name)
         table = self._tables[name]
         all_parts = set(map(_part_of, [*table.folders, *table.upserts]))
         rewritten = self._write(table, self._current_rows(table.only(parts or all_parts)))
@@ -199,13 +263,13 @@ class Warehouse:
 
     def adopt(self, other: "Warehouse", name: str) -> None:
         """Serve the current version of another warehouse's table under the same name, without copying it."""
-        self._require_transaction()
+        self.require_writable(name)
         self._tables[name] = other._tables[name]
 
     def withdraw(self, name: str) -> None:
-        """Stop serving a table. Its files stay."""
-        self._require_transaction()
-        del self._tables[name]
+        """Stop serving a table, if it is served. Its files stay."""
+        self.require_writable(name)
+        self._tables.pop(name, None)
 
     def _load(self) -> None:
         while _manifest_name(self._version + 1) in self._manifests:
@@ -213,26 +277,24 @@ class Warehouse:
         manifest = json.loads(self._manifests.read_text(_manifest_name(self._version))) if self._version else {}
         self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
         self.progress: dict[str, Any] = manifest.get("progress", {})
+        self.owners: dict[str, str] = manifest.get("owners", {})
 
     def _manifest(self) -> str:
         tables = {name: table._asdict() for name, table in self._tables.items()}
-        return json.dumps({"tables": tables, "progress": self.progress}, sort_keys=True)
-
-    def _require_transaction(self) -> None:
-        if not self._in_transaction:
-            raise RuntimeError("Tables can only be changed inside a transaction.")
+        return json.dumps({"tables": tables, "progress": self.progress, "owners": self.owners}, sort_keys=True)
 
-    def _write(self, table: _Table, rows: DataFrame, keep_empty: bool = True) -> list[str]:
+    def _write(self, table: _Table, rows: DataFrame, keep_empty: bool = True, shuffle: bool = True) -> list[str]:
         """Write the rows to a new folder, and return that or the folders of its parts."""
-        self._require_transaction()
         folder, column = f"write={uuid.uuid4()}", table.partition_by
         if table.split_by:
             rows, column = rows.withColumn(_PART, table.part), _PART
-        if column:
+        if column and shuffle:
             # Rebalancing gives each partition few files, yet still splits an oversized one among tasks.
             rows = rows.hint("rebalance", column)
         written = Folder(self.spark, f"{table.location}/{folder}")
-        rows.write.parquet(written.uri, partitionBy=column)
+        if table.sort_by:
+            rows = rows.withColumn(OWN_PART, F.col(_PART)).sortWithinPartitions(_PART, table.sort_by)
+        rows.write.options(**_SMALL_PAGES if table.sort_by else {}).parquet(written.uri, partitionBy=column)
         if table.split_by:
             folders = [f"{folder}/{name}" for name in written.names() if name.startswith(f"{_PART}=")]
         else:
@@ -241,11 +303,22 @@ class Warehouse:
             written.remove()
         return folders
 
-    def _current_rows(self, table: _Table, matching: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(table, table.folders, matching)
+    def _select(self, name: str, matching: DataFrame | Selection | None) -> tuple[_Table, Selection]:
+        table = self._tables[name]
+        if isinstance(matching, DataFrame):
+            parts = matching.agg(F.collect_set(table.part)).first()[0] if table.split_by else None
+            selection = Selection(parts, lambda rows: attach(rows, matching, matching.columns, "semi"))
+        else:
+            selection = matching or Selection()
+        if selection.parts is not None:
+            table = table.only({f"{_PART}={part}" for part in selection.parts})
+        return table, selection
+
+    def _current_rows(self, table: _Table, selection: Selection = Selection()) -> DataFrame:
+        rows = self._scan(table, table.folders, selection)
         if not table.upserts:
             return rows
-        changes = self._scan(table, table.upserts, matching, _UPSERT_FIELDS)
+        changes = self._scan(table, table.upserts, selection, _UPSERT_FIELDS)
         is_one_write = len({folder.partition("/")[0] for folder in table.upserts}) == 1
         latest = changes if is_one_write else keep_best(changes, table.key, highest(_SEQUENCE))
         untouched = attach(rows, changes.select(table.key), table.key, "anti")
@@ -255,15 +328,16 @@ class Warehouse:
         self,
         table: _Table,
         folders: Sequence[str],
-        matching: DataFrame | None = None,
+        selection: Selection = Selection(),
         extra_fields: Sequence[StructField] = (),
     ) -> DataFrame:
         schema = StructType([*StructType.fromJson(table.schema), *extra_fields])
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", table.location)
-        rows = reader.parquet(*[f"{table.location}/{folder}" for folder in folders]).select(schema.names)
-        return rows if matching is None else attach(rows, matching, matching.columns, "semi")
+        reader = self.spark.read.schema(StructType([*schema, StructField(OWN_PART, IntegerType())]))
+        rows = reader.option("basePath", table.location).parquet(*[f"{table.location}/{folder}" for folder in folders])
+        rows = (rows if selection.condition is None else rows.where(selection.condition)).select(schema.names)
+        return selection.narrow(rows) if selection.narrow else rows
 
 
 def _require_columns(table: _Table, rows: DataFrame) -> None:
