@@ -1,31 +1,82 @@
 """Building blocks for tables that are kept up to date from incremental deliveries.
 
-The tables are split into parts by quarter or by fund. A step reads only the parts that its increment touches, and
-writes only the rows that change. The outcome depends on which deliveries have arrived, not on their order, their
-grouping or any replays.
+The tables are split into parts by quarter or by fund. A step reads only the parts that its increment touches, within
+those only the pages of its funds if they are few, and writes only the rows that change. The outcome depends on which
+deliveries have arrived, not on their order, their grouping or any replays.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundnav.operators.joins import attach
 from fundnav.operators.versions import highest, keep_best
-from fundnav.session import temporary_intermediates
+from fundnav.session import stored_bytes, temporary_intermediates
 from fundnav.sources.ledger import Ledger, run_sizes
-from fundnav.sources.warehouse import REMOVED, Warehouse
+from fundnav.sources.warehouse import OWN_PART, REMOVED, Selection, Warehouse
 
 ARRIVAL = ["extracted_at", "record_id"]
 
 BY_QUARTER = "year(transaction_date) * 10 + quarter(transaction_date)"
 
-# The setting for the number of parts of a table that is split by fund. A table keeps the number that it began with.
+# The columns that ``contest`` adds.
+IS_NEW, BEFORE = "_is_new", "_before"
+
+# A table that is split by fund gets a part for this much of its first input, unless this setting gives their number.
+BYTES_PER_PART = 128 << 20
 FUND_BUCKETS = "spark.fundnav.fundBuckets"
+_FEWEST_PARTS, _MOST_PARTS = 8, 4096
+
+# Up to this many funds are named in a scan's filter. A larger increment reads the parts that it touches in full.
+MAX_LISTED_FUNDS = 256
+
+# For a longer list than this, Parquet only rules out the pages outside the range from its first to its last value.
+_VALUES_PER_LIST = 10
+
+
+def by_fund(*inputs: DataFrame) -> dict[str, str]:
+    """The layout, as options of ``Warehouse.replace``, for tables that start from these rows and are read by fund."""
+    needed = min(max(math.ceil(sum(map(stored_bytes, inputs)) / BYTES_PER_PART), _FEWEST_PARTS), _MOST_PARTS)
+    parts = int(inputs[0].sparkSession.conf.get(FUND_BUCKETS, str(needed)))
+    return {"split_by": f"pmod(xxhash64(fund_name), {parts})", "sort_by": "fund_name"}
+
+
+def _any(conditions: list[Column]) -> Column:
+    """Their disjunction as a balanced tree, which no number of them makes too deep to evaluate."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any(conditions[::2]) | _any(conditions[1::2])
+
+
+class TouchedFunds:
+    """The funds of an increment, worked out once for all its reads of tables that are split alike into ``part``."""
 
+    def __init__(self, deliveries: DataFrame, part: Column):
+        funds = deliveries.select("fund_name").distinct().select("fund_name", part.alias("part"))
+        listed = funds.limit(MAX_LISTED_FUNDS + 1).collect()
+        # A name that is not valid UTF-8 does not survive the way through Python, and so cannot be listed.
+        if len(listed) > MAX_LISTED_FUNDS or any("\N{REPLACEMENT CHARACTER}" in name for name, _ in listed):
+            self._funds = Selection(deliveries.agg(F.collect_set(part)).first()[0])
+            return
+        names = defaultdict(list)
+        for name, number in listed:
+            names[number].append(name)
+        conditions = [
+            (F.col(OWN_PART) == number) & F.col("fund_name").isin(own[start : start + _VALUES_PER_LIST])
+            for number, own in names.items()
+            for start in range(0, len(own), _VALUES_PER_LIST)
+        ]
+        self._funds = Selection(names, condition=_any(conditions))
 
-def by_fund(spark: SparkSession) -> str:
-    return f"pmod(xxhash64(fund_name), {int(spark.conf.get(FUND_BUCKETS, '8'))})"
+    def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Selection:
+        """The rows that ``narrow`` keeps, all of which must belong to these funds."""
+        return self._funds._replace(narrow=narrow)
+
+    def matching(self, keys: DataFrame) -> Selection:
+        return self.narrowed(lambda rows: attach(rows, keys, keys.columns, "semi"))
 
 
 def as_delivery(snapshot_rows: DataFrame) -> DataFrame:
@@ -41,22 +92,15 @@ def latest_arrival() -> list[Column]:
 
 
 def apply_increments(
-    warehouse: Warehouse,
-    name: str,
-    deliveries: list[DataFrame],
-    apply: Callable[..., object],
-    count: int,
-    first_batch: int | None = None,
+    warehouse: Warehouse, name: str, deliveries: list[DataFrame], apply: Callable[..., object], count: int
 ) -> None:
     """Apply the extract runs that the table ``name`` lacks in whole or in part, in at most ``count`` commits.
 
-    ``apply`` gets an increment's rows of each delivery table. Runs before ``first_batch`` are not looked at.
+    ``apply`` gets an increment's rows of each delivery table.
     """
     if count < 1:
         raise ValueError("Deliveries need at least one increment.")
     batch = F.col("batch_id")
-    if first_batch is not None:
-        deliveries = [rows.where(batch >= first_batch) for rows in deliveries]
     ledger, sizes = Ledger(warehouse, name), run_sizes(deliveries, batch)
     pending = ledger.pending(sizes)
     step = max(math.ceil(len(pending) / count), 1)
@@ -68,20 +112,37 @@ def apply_increments(
                 ledger.record(run, sizes[run])
 
 
-def merge_best(
-    warehouse: Warehouse, name: str, rows: DataFrame, key: list[str], ranking: list[Column], split_by: str
-) -> DataFrame:
-    """Keep in the table the best row ever offered for each key, and return the rows that this changed."""
+def contest(stored: DataFrame, rows: DataFrame, key: list[str], ranking: list[Column]) -> DataFrame:
+    """The best of the stored and the offered rows of each key. A stored row wins against its own replay.
+
+    ``IS_NEW`` tells whether an offered row won, and ``BEFORE`` holds the best stored row if there was one. Since a
+    replaced row can never win again, ``stored`` may include those.
+    """
+    payload = [name for name in rows.columns if name not in key]
+    contenders = stored.withColumn(IS_NEW, F.lit(False)).unionByName(rows.withColumn(IS_NEW, F.lit(True)))
+    ranked = F.struct(*[term.alias(f"_term_{position}") for position, term in enumerate(ranking)], *payload, IS_NEW)
+    if_stored = F.when(~F.col(IS_NEW), ranked)
+    best = contenders.groupBy(key).agg(F.min(ranked).alias("_best"), F.min(if_stored).alias(BEFORE))
+    return best.select(*[name if name in key else f"_best.{name}" for name in [*rows.columns, IS_NEW]], BEFORE)
+
+
+def store_winners(warehouse: Warehouse, name: str, winners: DataFrame, key: list[str]) -> None:
+    """Upsert the offered rows that won a ``contest``. The columns from ``IS_NEW`` on are not stored."""
+    warehouse.upsert(name, winners.where(IS_NEW).select(winners.columns[: winners.columns.index(IS_NEW)]), key)
+
+
+def merge_best(warehouse: Warehouse, name: str, rows: DataFrame, key: list[str], ranking: list[Column]) -> None:
+    """Keep in a table by fund the best row ever offered for each key."""
     if name not in warehouse:
-        return warehouse.upsert(name, keep_best(rows, key, ranking), key, split_by)
-    stored = warehouse.read(name, matching=rows.select(key).distinct())
-    contenders = stored.withColumn("_is_new", F.lit(False)).unionByName(rows.withColumn("_is_new", F.lit(True)))
-    # The flag is the last column, so it only breaks the tie between a stored row and its replay.
-    winners = keep_best(contenders, key, ranking)
-    return warehouse.upsert(name, winners.where("_is_new").drop("_is_new"), key)
+        warehouse.replace(name, keep_best(rows, key, ranking), **by_fund(rows))
+        return
+    offered = TouchedFunds(rows, warehouse.part_of(name)).matching(rows.select(key).distinct())
+    store_winners(warehouse, name, contest(warehouse.read_versions(name, offered), rows, key, ranking), key)
 
 
-def revise(warehouse: Warehouse, name: str, fresh: DataFrame, key: list[str], scope: DataFrame) -> DataFrame:
+def revise(
+    warehouse: Warehouse, name: str, fresh: DataFrame, key: list[str], scope: DataFrame | Selection
+) -> DataFrame:
     """Make the rows that match ``scope`` equal ``fresh``, and return those added, changed or removed."""
     stored = warehouse.read(name, matching=scope)
     both = stored.withColumn(REMOVED, F.lit(True)).unionByName(fresh.withColumn(REMOVED, F.lit(False)))

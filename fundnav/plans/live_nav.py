@@ -2,12 +2,14 @@
 
 One late restatement changes all later NAVs of its fund, and one new size changes all its company values, so
 no watermark is safe. The current figures are kept in tables instead, and each increment recomputes just the
-funds and holdings whose figures it changed. The first call of each function, with the snapshot's rows,
+funds and dates that its changes reach. The first call of each function, with the snapshot's rows,
 builds its tables in full.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,134 +20,149 @@ from fundnav.model.company_nav import scale_by_commitments
 from fundnav.model.fund_nav import roll_forward
 from fundnav.model.staging import stage_companies, stage_funds
 from fundnav.model.transactions import holding_versions, is_type
-from fundnav.operators.joins import attach, union_all
-from fundnav.operators.versions import highest
-from fundnav.plans.increments import ARRIVAL, apply_increments, as_delivery, by_fund, latest_arrival, merge_best, revise
+from fundnav.operators.joins import union_all
+from fundnav.operators.versions import highest, keep_best
+from fundnav.plans.increments import (
+    ARRIVAL,
+    BEFORE,
+    TouchedFunds,
+    apply_increments,
+    as_delivery,
+    by_fund,
+    contest,
+    latest_arrival,
+    revise,
+    store_winners,
+)
 from fundnav.reports.reconciliation import reconcile
-from fundnav.session import materialize, side_by_side
+from fundnav.session import concurrently, materialize, side_by_side
 from fundnav.sources.tables import read_table
-from fundnav.sources.warehouse import Warehouse
+from fundnav.sources.warehouse import Selection, Warehouse
 
 FUND_NAV = "live/fund_nav"
 COMPANY_NAV = "live/company_nav"
 OPEN_BREAKS = "live/open_breaks"
 
 
-def _funds_of(*tables: DataFrame) -> DataFrame:
-    return union_all(rows.select("fund_name") for rows in tables).distinct()
+class _Offer(NamedTuple):
+    """Delivered rows for one table of state, which keeps the best of each key."""
 
+    state: str
+    rows: DataFrame
+    key: list[str]
+    ranking: list[Column]
 
-class _Figures:
-    """The current figures behind one live table.
 
-    A merge reports each change only once. So every live table has figures of its own, and the jobs of one
-    warehouse cannot take changes away from each other.
+def _fund_figures(fund_deliveries: DataFrame, types: list[str], with_sizes: bool) -> _Offer:
+    """The figures of those types. A fund's latest known size counts as one more, without a type or a date."""
+    staged = stage_funds(fund_deliveries, ARRIVAL).where(known("fund_name"))
+    figures = staged.where(is_type(*types) & known(*FUND_FIGURE)).select(*FUND_GRAIN, "transaction_amount", *ARRIVAL)
+    sizes = staged.where(F.lit(with_sizes)).select("fund_name", "fund_size", *ARRIVAL)
+    ranking = [*highest("transaction_index"), F.isnull("fund_size"), *latest_arrival()]
+    ranking += highest("transaction_amount", "fund_size")
+    return _Offer("fund_figures", union_all([figures, sizes]), FUND_FIGURE, ranking)
+
+
+def _valuations(company_deliveries: DataFrame) -> _Offer:
+    """The valuations of a fund that is still unknown wait in their table until it appears."""
+    valuations = holding_versions(stage_companies(company_deliveries, ARRIVAL), "transaction_index", *ARRIVAL)
+    ranking = highest("transaction_index") + latest_arrival() + highest("company_valuation")
+    return _Offer("company_valuations", valuations, HOLDING_DATE, ranking)
+
+
+def _scaled(figures: DataFrame, valuations: DataFrame) -> DataFrame:
+    return scale_by_commitments(valuations, figures, figures.where(F.isnull("transaction_type")))
+
+
+def _start(warehouse: Warehouse, name: str, offers: list[_Offer], compute: Callable[..., DataFrame]) -> None:
+    layout = by_fund(*[offer.rows for offer in offers])
+
+    def store(offer: _Offer) -> DataFrame:
+        return warehouse.replace(offer.state, keep_best(offer.rows, offer.key, offer.ranking), **layout)
+
+    warehouse.replace(name, compute(*concurrently(warehouse.spark, store, offers)), **layout)
+
+
+def _delivered_dates(offers: list[_Offer]) -> DataFrame:
+    """Each fund that has deliveries, with the dates of its delivered valuations and null for its own figures."""
+    undated = offers[0].rows.select("fund_name", F.lit(None).cast("date").alias("report_date"))
+    return materialize(union_all([undated, *[offer.rows.select(FUND_DATE) for offer in offers[1:]]]).distinct())
+
+
+def _outdated(rows: DataFrame, delivered: DataFrame, moved_figures: DataFrame) -> DataFrame:
+    """A valuation outdates its own date, a fund figure all dates from its own on, and a size all dates."""
+    single = delivered.where(known("report_date")).select(*FUND_DATE, F.lit(False))
+    causes = single.union(moved_figures.select("fund_name", "transaction_date", F.lit(True)))
+    reaches = F.expr("fund_name = fund AND (day IS NULL OR report_date = day OR onwards AND report_date > day)")
+    return rows.join(causes.toDF("fund", "day", "onwards"), reaches, "semi")
+
+
+def _advance(
+    warehouse: Warehouse, name: str, key: list[str], offers: list[_Offer], compute: Callable[..., DataFrame]
+) -> None:
+    def winners(offer: _Offer, among: Selection) -> DataFrame:
+        return contest(warehouse.read_versions(offer.state, among), offer.rows, offer.key, offer.ranking)
+
+    delivered = _delivered_dates(offers)
+    touched = TouchedFunds(delivered, warehouse.part_of(name))
+    value, value_before = (F.struct(f"{row}transaction_amount", f"{row}fund_size") for row in ("", f"{BEFORE}."))
+    figures = winners(offers[0], touched.matching(delivered.select("fund_name")))
+    figures = materialize(figures.withColumn("has_moved", F.isnull(BEFORE) | (value != value_before)).drop(BEFORE))
+
+    outdated = touched.narrowed(lambda rows: _outdated(rows, delivered, figures.where("has_moved")))
+    state = [figures, *[materialize(winners(offer, outdated).drop(BEFORE)) for offer in offers[1:]]]
+    side_by_side(
+        warehouse.spark,
+        lambda: revise(warehouse, name, outdated.narrow(compute(*state)), key, outdated),
+        *[partial(store_winners, warehouse, offer.state, rows, offer.key) for offer, rows in zip(offers, state)],
+    )
+
+
+def _maintain(
+    warehouse: Warehouse, name: str, key: list[str], offers: list[_Offer], compute: Callable[..., DataFrame]
+) -> None:
+    """Keep the table ``name`` equal to ``compute`` of the current fund figures and, if offered, company valuations.
+
+    Every live table has state of its own, so that the jobs of one warehouse cannot take changes from each other.
     """
+    offers = [offer._replace(state=f"{name}_state/{offer.state}") for offer in offers]
+    if name in warehouse:
+        _advance(warehouse, name, key, offers, compute)
+    else:
+        _start(warehouse, name, offers, compute)
 
-    def __init__(self, warehouse: Warehouse, live_table: str):
-        self._warehouse = warehouse
-        self._nav_figures = f"{live_table}_state/nav_figures"
-        self._commitments = f"{live_table}_state/commitments"
-        self._fund_sizes = f"{live_table}_state/fund_sizes"
-        self._valuations = f"{live_table}_state/company_valuations"
-
-    def valuations(self, matching: DataFrame) -> DataFrame:
-        return self._warehouse.read(self._valuations, matching)
-
-    def scaled(self, holdings: DataFrame) -> DataFrame:
-        terms = [self._warehouse.read(name, _funds_of(holdings)) for name in (self._commitments, self._fund_sizes)]
-        return scale_by_commitments(holdings, *terms)
-
-    def update_fund_nav(self, name: str, fund_deliveries: DataFrame) -> DataFrame:
-        """Keep fund NAV in the table ``name``, and return the rows added, revised or removed."""
-        warehouse, columns = self._warehouse, [*FUND_DATE, "valuation_date", "valuation_amount", "nav"]
-        changed = self._merge_fund_figures(self._nav_figures, stage_funds(fund_deliveries, ARRIVAL), NAV_TYPES)
-        if name not in warehouse:
-            return warehouse.replace(name, roll_forward(changed).select(columns), split_by=by_fund(warehouse.spark))
-        fresh = roll_forward(warehouse.read(self._nav_figures, matching=_funds_of(changed))).select(columns)
-        return revise(warehouse, name, fresh, FUND_DATE, scope=_funds_of(changed))
-
-    def merge_holdings_and_terms(
-        self, fund_deliveries: DataFrame, company_deliveries: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """Keep the inputs of company NAV. Returns the changed valuations, and the funds whose terms changed.
-
-        The valuations of a fund that is still unknown wait in their table until it appears.
-        """
-        staged_funds = stage_funds(fund_deliveries, ARRIVAL)
-        revalued, *new_terms = side_by_side(
-            self._warehouse.spark,
-            lambda: self._merge_valuations(stage_companies(company_deliveries, ARRIVAL)),
-            lambda: self._merge_fund_figures(self._commitments, staged_funds, [COMMITMENT]),
-            lambda: self._merge_fund_sizes(staged_funds),
-        )
-        return revalued, _funds_of(*new_terms)
-
-    def _merge(self, name: str, rows: DataFrame, key: list[str], ranking: list[Column]) -> DataFrame:
-        return merge_best(self._warehouse, name, rows, key, ranking, by_fund(self._warehouse.spark))
-
-    def _merge_fund_figures(self, name: str, staged: DataFrame, types: list[str]) -> DataFrame:
-        figures = staged.where(is_type(*types) & known(*FUND_FIGURE))
-        ranking = highest("transaction_index") + latest_arrival() + highest("transaction_amount")
-        return self._merge(name, figures.select(*FUND_GRAIN, "transaction_amount", *ARRIVAL), FUND_FIGURE, ranking)
-
-    def _merge_fund_sizes(self, staged: DataFrame) -> DataFrame:
-        """Keep each fund's latest known size, and return the funds that are new or whose size changed."""
-        name, sized = self._fund_sizes, ["fund_name", "fund_size"]
-        sizes = staged.where(known("fund_name")).select(*sized, *ARRIVAL)
-        before = self._warehouse.read(name, _funds_of(sizes)) if name in self._warehouse else None
-        ranking = [F.isnull("fund_size"), *latest_arrival(), *highest("fund_size")]
-        merged = self._merge(name, sizes, ["fund_name"], ranking)
-        return merged if before is None else attach(merged, before.select(sized), sized, "anti")
-
-    def _merge_valuations(self, staged: DataFrame) -> DataFrame:
-        valuations = holding_versions(staged, "transaction_index", *ARRIVAL)
-        ranking = highest("transaction_index") + latest_arrival() + highest("company_valuation")
-        return self._merge(self._valuations, valuations, HOLDING_DATE, ranking)
-
-
-def update_fund_nav(warehouse: Warehouse, fund_deliveries: DataFrame) -> DataFrame:
-    """Apply raw fund deliveries to ``live/fund_nav``, and return the rows added, revised or removed."""
-    return _Figures(warehouse, FUND_NAV).update_fund_nav(FUND_NAV, fund_deliveries)
+
+def update_fund_nav(warehouse: Warehouse, fund_deliveries: DataFrame) -> None:
+    """Apply raw fund deliveries to ``live/fund_nav``, in which that adds, revises or removes rows."""
+
+    def fund_nav(figures: DataFrame) -> DataFrame:
+        return roll_forward(figures).select(*FUND_DATE, "valuation_date", "valuation_amount", "nav")
+
+    _maintain(warehouse, FUND_NAV, FUND_DATE, [_fund_figures(fund_deliveries, NAV_TYPES, with_sizes=False)], fund_nav)
 
 
 def update_company_nav(warehouse: Warehouse, fund_deliveries: DataFrame, company_deliveries: DataFrame) -> None:
-    """Apply raw deliveries to ``live/company_nav``.
+    """Apply raw deliveries to ``live/company_nav``."""
 
-    The changed valuations are scaled anew, and so are all those of funds whose size or commitments changed.
-    """
-    figures = _Figures(warehouse, COMPANY_NAV)
-    holdings, funds = figures.merge_holdings_and_terms(fund_deliveries, company_deliveries)
-    if COMPANY_NAV in warehouse:
-        funds = materialize(funds)
-        holdings = materialize(figures.valuations(funds).unionByName(attach(holdings, funds, ["fund_name"], "anti")))
-    measures = ["company_valuation", "fund_size", "cumulative_commitment_amount", "investor_company_nav"]
-    scaled = figures.scaled(holdings).select(*HOLDING_DATE, *measures)
-    warehouse.upsert(COMPANY_NAV, scaled, HOLDING_DATE, by_fund(warehouse.spark))
+    def company_nav(figures: DataFrame, valuations: DataFrame) -> DataFrame:
+        measures = ["company_valuation", "fund_size", "cumulative_commitment_amount", "investor_company_nav"]
+        return _scaled(figures, valuations).select(*HOLDING_DATE, *measures)
+
+    offers = [_fund_figures(fund_deliveries, [COMMITMENT], with_sizes=True), _valuations(company_deliveries)]
+    _maintain(warehouse, COMPANY_NAV, HOLDING_DATE, offers, company_nav)
 
 
 def update_open_breaks(
     warehouse: Warehouse, fund_deliveries: DataFrame, company_deliveries: DataFrame, tolerance: Decimal
 ) -> None:
     """Apply raw deliveries, then open, revise or withdraw the breaks of the dates on which either side moved."""
-    figures, own_nav = _Figures(warehouse, OPEN_BREAKS), f"{OPEN_BREAKS}_state/fund_nav"
-    changed_navs, (revalued, funds) = side_by_side(
-        warehouse.spark,
-        lambda: figures.update_fund_nav(own_nav, fund_deliveries),
-        lambda: figures.merge_holdings_and_terms(fund_deliveries, company_deliveries),
-    )
 
-    def breaks(fund_nav: DataFrame, holdings: DataFrame) -> DataFrame:
-        reconciled = reconcile(fund_nav, figures.scaled(holdings), tolerance)
+    def breaks(figures: DataFrame, valuations: DataFrame) -> DataFrame:
+        reconciled = reconcile(roll_forward(figures), _scaled(figures, valuations), tolerance)
         return reconciled.where(F.abs("residual") > tolerance).drop("company_rows", "status")
 
-    if OPEN_BREAKS not in warehouse:
-        warehouse.replace(OPEN_BREAKS, breaks(changed_navs, revalued), split_by=by_fund(warehouse.spark))
-        return
-    moved = [changed_navs, revalued, warehouse.read(own_nav, matching=materialize(funds))]
-    dates = materialize(union_all(rows.select(FUND_DATE) for rows in moved).distinct())
-    holdings = materialize(figures.valuations(dates).select(*FUND_DATE, "company_valuation"))
-    revise(warehouse, OPEN_BREAKS, breaks(warehouse.read(own_nav, matching=dates), holdings), FUND_DATE, scope=dates)
+    figures = _fund_figures(fund_deliveries, [COMMITMENT, *NAV_TYPES], with_sizes=True)
+    _maintain(warehouse, OPEN_BREAKS, FUND_DATE, [figures, _valuations(company_deliveries)], breaks)
 
 
 def snapshot_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -154,11 +171,7 @@ def snapshot_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def incremental_company_nav(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    increments: int = 2,
-    first_batch: int | None = None,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, increments: int = 2
 ) -> DataFrame:
     """Keep commitment-based company NAV up to date as valuations, commitments and fund sizes arrive."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -166,5 +179,5 @@ def incremental_company_nav(
         if COMPANY_NAV not in warehouse:
             update_company_nav(warehouse, *snapshot_deliveries(spark, data_dir))
     deltas = [read_table(spark, data_dir, name) for name in ("fund_deltas", "company_deltas")]
-    apply_increments(warehouse, COMPANY_NAV, deltas, partial(update_company_nav, warehouse), increments, first_batch)
+    apply_increments(warehouse, COMPANY_NAV, deltas, partial(update_company_nav, warehouse), increments)
     return warehouse.read(COMPANY_NAV)

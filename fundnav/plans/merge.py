@@ -66,11 +66,7 @@ def _company_versions(rows: DataFrame, *carry: str) -> DataFrame:
 
 
 def merge_fund_transactions(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    increments: int = 2,
-    first_batch: int | None = None,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, increments: int = 2
 ) -> DataFrame:
     """Merge the fund deliveries into the stored transaction fact, keeping its restatement flags right."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -81,16 +77,12 @@ def merge_fund_transactions(
         merge_into_fact(warehouse, FUND_FACT, _fund_versions(deliveries, *ARRIVAL), FUND_FIGURE)
 
     deltas = [read_table(spark, data_dir, "fund_deltas")]
-    apply_increments(warehouse, FUND_FACT, deltas, merge, increments, first_batch)
+    apply_increments(warehouse, FUND_FACT, deltas, merge, increments)
     return read_fact(warehouse, FUND_FACT)
 
 
 def merge_company_valuations(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    increments: int = 2,
-    first_batch: int | None = None,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, increments: int = 2
 ) -> DataFrame:
     """Merge the company deliveries into the stored valuation fact, keeping its restatement flags right."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -102,5 +94,5 @@ def merge_company_valuations(
         merge_into_fact(warehouse, COMPANY_FACT, _company_versions(deliveries, *ARRIVAL), COMPANY_FIGURE)
 
     deltas = [read_table(spark, data_dir, "company_deltas")]
-    apply_increments(warehouse, COMPANY_FACT, deltas, merge, increments, first_batch)
+    apply_increments(warehouse, COMPANY_FACT, deltas, merge, increments)
     return read_fact(warehouse, COMPANY_FACT)

@@ -18,6 +18,10 @@ def at(month: int, day: int = 1, hour: int = 2, year: int = 2022) -> datetime:
     return datetime(year, month, day, hour, tzinfo=UTC)
 
 
+def micros(time: datetime) -> int:
+    return int(time.timestamp()) * 1_000_000
+
+
 def _transaction(transaction_type, day, amount, index) -> dict:
     return {
         "fund_name": "Fund",
@@ -69,16 +73,20 @@ def manifest_entry(file: dict, **others) -> dict:
     return file | {"row_count": len(lines), "sha256": hashlib.sha256(file["content"].encode()).hexdigest()} | others
 
 
-def add_rows(data_dir: str | Path, table: str, rows: list[dict]) -> None:
-    """Add one Parquet file with the rows to the table's folder."""
+def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     schema = to_arrow_schema(SCHEMAS[table])
     decimals = [field.name for field in schema if pa.types.is_decimal(field.type)]
     typed = [row | {name: Decimal(str(row[name])) for name in decimals if row[name] is not None} for row in rows]
+    return pa.Table.from_pylist(typed, schema)
+
+
+def add_rows(data_dir: str | Path, table: str, rows: list[dict]) -> None:
+    """Add one Parquet file with the rows to the table's folder."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(exist_ok=True)
     # A running stream must never see a half-written file.
     draft = Path(data_dir, "draft")
-    pq.write_table(pa.Table.from_pylist(typed, schema), draft)
+    pq.write_table(arrow_table(table, rows), draft)
     draft.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 

@@ -5,11 +5,12 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from fundnav.history.reported_nav import company_nav_as_known_at, nav_as_known_at
 from fundnav.operators import sets
+from fundnav.plans import increments
 from fundnav.plans.build import model_warehouse
 from fundnav.plans.landing import land_fund_files
 from fundnav.plans.layers import read_models
@@ -17,10 +18,12 @@ from fundnav.plans.live_nav import incremental_company_nav
 from fundnav.plans.merge import merge_fund_transactions
 from fundnav.quality.checks import find_offenders
 from fundnav.quality.suite import all_checks
-from fundnav.session import gather, materialize, scratch_dir
+from fundnav.session import gather, materialize, scratch_dir, stored_bytes
+from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
-from fundnav.streaming.nav import stream_break_alerts
+from fundnav.streaming.nav import stream_break_alerts, stream_current_holdings, stream_fund_nav
 from tests.compare import assert_matches_sql, values
+from tests.measure import recorded_scans
 from tests.rows import Q1, Q2, Q3, Q4, add_rows, company_row, delivered, fund_row
 from tests.worked_example import COMPANY_ROWS, FUND_ROWS
 
@@ -61,6 +64,58 @@ def test_one_delivery_reads_one_part_and_leaves_no_intermediates(spark, tables,
     assert (contents(warehouse_dir), parts) == (stored, set())
 
 
+@pytest.fixture(scope="module")
+def many_funds(spark) -> DataFrame:
+    """5,000 funds with 48 monthly valuations each, of the fund and of its one company."""
+    return spark.range(5_000 * 48).selectExpr(
+        "id AS record_id",
+        "1L AS batch_id",
+        "timestamp'2022-01-01 00:00:00Z' AS extracted_at",
+        "concat('Fund ', id % 5000) AS fund_name",
+        "cast(1000 AS decimal(18, 2)) AS fund_size",
+        "id AS company_id",
+        "'Valuation' AS transaction_type",
+        "cast(1 AS decimal(10, 6)) AS transaction_index",
+        "last_day(add_months(date'2018-01-01', int(id div 5000))) AS transaction_date",
+        "cast(id % 97 AS decimal(18, 4)) AS transaction_amount",
+        *[f"'any' AS {name}" for name in ("source_system", "company_name", "sector", "country", "region")],
+    )
+
+
+@pytest.mark.parametrize(
+    "job", [incremental_company_nav, stream_break_alerts, stream_fund_nav, stream_current_holdings]
+)
+def test_a_delivery_for_50_of_5000_funds_reads_little_of_the_state(spark, tables, warehouse_dir, many_funds, job):
+    data_dir = tables()
+    for name in ["company_deltas"] if job is stream_current_holdings else ["fund_data", "company_data"]:
+        many_funds.write.mode("append").parquet(f"{data_dir}/{name}.parquet")
+    job(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    state_rows = sum(warehouse.read(name).count() for name in warehouse)
+
+    funds = [{"fund_name": f"Fund {number}"} for number in range(0, 5_000, 100)]
+    fund_rows = [fund_row(kind, Q1, 100, **fund) for fund in funds for kind in ("Commitment", "Call")]
+    for name, rows in {"fund_deltas": fund_rows, "company_deltas": [company_row(7, Q2, 5, **f) for f in funds]}.items():
+        add_rows(data_dir, name, [delivered(row, -number, batch_id=2) for number, row in enumerate(rows, 1)])
+    with recorded_scans(spark) as scans:
+        updated = job(spark, data_dir, warehouse_dir)
+    assert 50 * 48 < sum(scan.rows for scan in scans) < state_rows / 10
+    assert_matches_sql(updated, job.__name__, data_dir)
+
+
+def test_the_number_of_parts_follows_the_size_of_the_input(spark, small_dir, monkeypatch):
+    rows = read_table(spark, small_dir, "company_data")
+    assert increments.by_fund(rows)["split_by"].endswith(" 8)")
+    monkeypatch.setattr(increments, "BYTES_PER_PART", stored_bytes(rows) / 49.9)
+    assert increments.by_fund(rows, rows)["split_by"].endswith(" 100)")
+    assert increments.by_fund(spark.createDataFrame([("Fund",)], "fund_name string"))["split_by"].endswith(" 8)")
+
+
+def test_an_increment_with_too_many_funds_to_list_gives_the_same_rows(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(increments, "MAX_LISTED_FUNDS", 1)
+    assert_matches_sql(incremental_company_nav(spark, messy_dir), "incremental_company_nav", messy_dir)
+
+
 def test_loading_the_same_files_again_adds_nothing(spark, messy_dir, warehouse_dir):
     land_fund_files(spark, messy_dir, warehouse_dir)
     stored = contents(warehouse_dir)
