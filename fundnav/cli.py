@@ -1,7 +1,7 @@
-"""The command line: ``python -m fundnav <job> <data_dir> [options]``.
+"""The command line: ``python -m fundnav <job> <location> [options]``.
 
-A job's options are its keyword parameters. The exit status is 1 if the result reports a failed check, if a
-job that lists offenders finds any, or if the newest extract was kept from being published.
+The location is the data folder for most jobs, and their options are their keyword parameters. The exit status is 1 if
+a check fails, if a job that lists offenders finds any, or if a delivered file or the newest extract is held back.
 """
 
 import argparse
@@ -12,8 +12,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundnav.jobs import Job, all_jobs
+from fundnav.jobs import LOCATIONS, Job, all_jobs
 from fundnav.plans.build import failed_check_offenders
+from fundnav.plans.parquet_landing import any_held_back, land_parquet_deliveries, publish_deliveries
 from fundnav.plans.publication import gated_publication, newest_is_blocked
 from fundnav.quality.checks import count_failed
 from fundnav.quality.entities import assert_duplicate_companies
@@ -41,17 +42,20 @@ _ASSERTIONS = {assert_duplicate_companies, assert_transaction_date_valid, sign_c
 def _has_failed(job: Job, result: DataFrame) -> bool:
     if job in _ASSERTIONS:
         return not result.isEmpty()
-    if job is gated_publication:
+    if job is land_parquet_deliveries:
+        return any_held_back(result)
+    if job in (gated_publication, publish_deliveries):
         return newest_is_blocked(result)
     return "status" in result.columns and count_failed(result) > 0
 
 
 def _add_job(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
-    command.add_argument("data_dir", help="the folder that holds the input tables")
+    _, location, *parameters = inspect.signature(job).parameters.values()
+    command.add_argument(location.name, help=LOCATIONS[location.name])
     command.add_argument("--output", help="write the result as Parquet to this new folder")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+    for parameter in parameters:
         option, how = "--" + parameter.name.replace("_", "-"), _OPTION_TYPES[parameter.annotation]
         command.add_argument(option, default=parameter.default, help="default: %(default)s", **how)
 

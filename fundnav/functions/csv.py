@@ -26,6 +26,11 @@ def split_lines(content: Column | str) -> Column:
     return F.split(F.replace(F.concat(content, F.lit("\n")), F.lit("\r\n"), F.lit("\n")), "\n")
 
 
+def without_return(line: Column) -> Column:
+    """The line without one trailing carriage return."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def count_data_lines(content: Column | str) -> Column:
     """The number of non-empty lines after the header."""
     # The prefix makes the header non-empty, so that it always counts as exactly one line.

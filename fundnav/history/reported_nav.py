@@ -1,4 +1,7 @@
-"""NAV as it was reported at the time, and how today's figures differ from it."""
+"""NAV as it was reported at the time, and how today's figures differ from it.
+
+Given a ``warehouse_dir`` that has archived or landed the extracts, the jobs open only the dates that they need there.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -15,8 +18,9 @@ from fundnav.model.dimensions import fund_variants
 from fundnav.model.fund_nav import roll_forward
 from fundnav.model.staging import stage_companies, stage_funds
 from fundnav.model.transactions import current_holdings, current_transactions
+from fundnav.plans.archive import update_archive
 from fundnav.reports.methods import compare_methods, terms_of_both_methods
-from fundnav.sources.extracts import extract_times, instant, last_extract_by, only_extracts
+from fundnav.sources.extracts import EXTRACT_TABLES, Extracts, instant, last_extract_by, open_extracts
 from fundnav.sources.tables import read_table
 
 
@@ -25,25 +29,24 @@ def _nav_of(fund_rows: DataFrame, *scope: str) -> DataFrame:
     return roll_forward(current_transactions(staged, *scope), *scope)
 
 
-def replay_fund_nav(fund_extracts: DataFrame, as_of_dates: Sequence[date]) -> DataFrame:
+def replay_fund_nav(fund_extracts: Extracts, as_of_dates: Sequence[date]) -> DataFrame:
     """For each date, the NAV from the last extract taken by then, and from that extract alone.
 
     So rows that it lacks stay deleted and later restatements are unseen. Dates that share an extract share
     one computation.
     """
-    times = extract_times(fund_extracts)
-    chosen = {day: last_extract_by(times, day) for day in as_of_dates}
+    chosen = {day: last_extract_by(fund_extracts.sizes, day) for day in as_of_dates}
     served_dates = F.array(*[F.when(F.col("extracted_at") == instant(time), day) for day, time in chosen.items()])
     as_of_date = F.explode(F.array_compact(served_dates.cast("array<date>"))).alias("as_of_date")
-    nav = _nav_of(only_extracts(fund_extracts, chosen.values()), "extracted_at")
+    nav = _nav_of(fund_extracts.rows(*chosen.values()), "extracted_at")
     return nav.select(as_of_date, *FUND_DATE, "extracted_at", "valuation_date", "nav")
 
 
-def replay_company_nav(fund_extracts: DataFrame, company_extracts: DataFrame, as_of_date: date) -> DataFrame:
+def replay_company_nav(fund_extracts: Extracts, company_extracts: Extracts, as_of_date: date) -> DataFrame:
     """The comparison of both ownership methods, from the last fund and company extracts taken by the date."""
 
-    def as_known(extracts: DataFrame) -> DataFrame:
-        return only_extracts(extracts, [last_extract_by(extract_times(extracts), as_of_date)])
+    def as_known(extracts: Extracts) -> DataFrame:
+        return extracts.rows(last_extract_by(extracts.sizes, as_of_date))
 
     staged_funds = stage_funds(as_known(fund_extracts))
     transactions = current_transactions(staged_funds)
@@ -52,11 +55,11 @@ def replay_company_nav(fund_extracts: DataFrame, company_extracts: DataFrame, as
     return compare_methods(holdings, terms)
 
 
-def find_nav_revisions(fund_data: DataFrame, fund_extracts: DataFrame) -> DataFrame:
+def find_nav_revisions(fund_data: DataFrame, fund_extracts: Extracts) -> DataFrame:
     """Where the snapshot's NAV differs from the last extract's, for the funds and dates that extract covered."""
-    last_extract = extract_times(fund_extracts)[-1:]
-    reported_through = utc_date(instant(max(last_extract, default=None)))
-    reported = _nav_of(only_extracts(fund_extracts, last_extract))
+    last_extract = max(fund_extracts.sizes, default=None)
+    reported_through = utc_date(instant(last_extract))
+    reported = _nav_of(fund_extracts.rows(last_extract))
     both = reported.select(*FUND_DATE, F.col("nav").alias("reported_nav")).join(
         _nav_of(fund_data).select(*FUND_DATE, F.col("nav").alias("current_nav")), FUND_DATE, "full"
     )
@@ -71,17 +74,29 @@ def find_nav_revisions(fund_data: DataFrame, fund_extracts: DataFrame) -> DataFr
     )
 
 
-def nav_as_known_at(spark: SparkSession, data_dir: str, as_of_dates: Sequence[date] = AUDIT_DATES) -> DataFrame:
+def nav_as_known_at(
+    spark: SparkSession, data_dir: str, as_of_dates: Sequence[date] = AUDIT_DATES, warehouse_dir: str | None = None
+) -> DataFrame:
     """Reproduce fund NAV as it was reported at past dates, from the retained extracts."""
-    return replay_fund_nav(read_table(spark, data_dir, "fund_extracts"), as_of_dates)
+    return replay_fund_nav(open_extracts(spark, data_dir, "fund_extracts", warehouse_dir), as_of_dates)
+
+
+def archived_nav_as_known_at(
+    spark: SparkSession, data_dir: str, as_of_dates: Sequence[date] = AUDIT_DATES, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Archive the new extracts, and reproduce past fund NAV from the archive, which outlasts the sender's files."""
+    return nav_as_known_at(spark, data_dir, as_of_dates, update_archive(spark, data_dir, warehouse_dir).root)
 
 
-def company_nav_as_known_at(spark: SparkSession, data_dir: str, as_of_date: date = AUDIT_DATES[-1]) -> DataFrame:
+def company_nav_as_known_at(
+    spark: SparkSession, data_dir: str, as_of_date: date = AUDIT_DATES[-1], warehouse_dir: str | None = None
+) -> DataFrame:
     """Reproduce company NAV by both methods as it was reported at a past date, from the retained extracts."""
-    extracts = [read_table(spark, data_dir, name) for name in ("fund_extracts", "company_extracts")]
+    extracts = [open_extracts(spark, data_dir, table, warehouse_dir) for table in EXTRACT_TABLES]
     return replay_company_nav(*extracts, as_of_date)
 
 
-def published_nav_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_nav_revisions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List every fund NAV that was added, withdrawn or revised since the last retained extract."""
-    return find_nav_revisions(read_table(spark, data_dir, "fund_data"), read_table(spark, data_dir, "fund_extracts"))
+    extracts = open_extracts(spark, data_dir, "fund_extracts", warehouse_dir)
+    return find_nav_revisions(read_table(spark, data_dir, "fund_data"), extracts)

@@ -1,4 +1,4 @@
-"""Finding the jobs: the public functions that take a session and a data folder and return a DataFrame."""
+"""Finding the jobs: the public functions that take a session and a location and return a DataFrame."""
 
 import importlib
 import inspect
@@ -12,10 +12,19 @@ Job = Callable[..., DataFrame]
 
 JOB_PACKAGES = ["plans", "quality", "reports", "history", "network", "learning", "streaming"]
 
+# What a job works on, by the name of its second parameter.
+LOCATIONS = {
+    "data_dir": "the folder that holds the input tables",
+    "landing_dir": "the folder that holds the delivered files",
+    "csv_file": "the delivered file",
+    "warehouse_dir": "the folder of an existing warehouse",
+}
+
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
-    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    starts = [["spark", location] for location in LOCATIONS]
+    return list(signature.parameters)[:2] in starts and signature.return_annotation is DataFrame
 
 
 def jobs_in(module: ModuleType) -> dict[str, Job]:

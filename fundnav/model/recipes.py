@@ -64,6 +64,11 @@ def with_dependants(table: str) -> list[str]:
     return affected
 
 
+def raw_sources(table: str) -> set[str]:
+    """The raw tables that a table is made from, directly or not."""
+    return {raw for parent in RECIPES[table].parents for raw in raw_sources(parent)} if table in RECIPES else {table}
+
+
 def unstored_model(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The ten tables as plans over the two raw ones."""
     tables = dict(raw)

@@ -3,31 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundnav.functions.dates import utc_date
 from fundnav.functions.money import or_zero
-from fundnav.operators.joins import attach
-from fundnav.session import concurrently
-from fundnav.sources.tables import read_table, stack
+from fundnav.operators.joins import attach, union_all
+from fundnav.operators.numbering import number_within
+from fundnav.session import concurrently, materialize, temporary_intermediates
+from fundnav.sources.extracts import ARCHIVED, EXTRACT_TABLES, extract_times, only_extracts, retain, utc_time
+from fundnav.sources.files import Folder
+from fundnav.sources.listing import list_files, read_files
+from fundnav.sources.schemas import SCHEMAS
+from fundnav.sources.tables import stack, table_path
 from fundnav.sources.warehouse import Warehouse
 
-EXTRACT_TABLES = ["fund_extracts", "company_extracts"]
+_FILE = ["file_name", "size", "modified_at"]
 
+# Copies of one row are counted off within stretches of a file that hold 2 to this power of rows.
+_STRETCH_BITS = 20
 
-def archive_new_extracts(warehouse: Warehouse, source_table: str, extracts: DataFrame) -> bool:
-    """Append the extracts that ``archive/<table>`` lacks, unchanged and partitioned by extract date.
 
-    A list of the archived extracts is committed with them, so offering one again neither scans the archive
-    nor writes to it. Returns whether anything was written.
+def _rows_of(files: DataFrame, source_table: str, location: str) -> DataFrame:
+    # A table's folder may hold columns in the names of its subfolders, which Spark reads relative to a base path.
+    base = {} if Folder(files.sparkSession, location).is_file() else {"basePath": location}
+    rows = read_files(files, "parquet", SCHEMAS[source_table], **base)
+    named = attach(rows, files.select("path", "file_name"), ["path"], "left")
+    return named.select(*SCHEMAS[source_table].names, "file_name", (F.col("row_id") + 1).alias("row_number"))
+
+
+def _without_moved_rows(new: DataFrame, unchanged: DataFrame, archived: DataFrame, columns: list[str]) -> DataFrame:
+    """The new rows, less one copy for each archived row that no unchanged file accounts for."""
+    signed = union_all([archived.withColumn("sign", F.lit(1)), unchanged.withColumn("sign", F.lit(-1))])
+    moved = signed.groupBy(columns).agg(F.sum("sign").alias("moved")).where("moved > 0")
+    stretch = F.struct("file_name", F.shiftright("row_number", _STRETCH_BITS))
+    copies = number_within(new, columns, stretch, "row_number", "copy")
+    return attach(copies, moved, columns, "left").where(F.col("copy") > or_zero("moved"))
+
+
+def archive_new_files(warehouse: Warehouse, source_table: str, location: str) -> bool:
+    """Append the rows of the files at ``location`` that ``archive/<table>`` has not seen, and tell if there were any.
+
+    The archive remembers files, not extracts, so a piece that comes later is appended like any other. Normally only the
+    new files are read. But once a known file is gone or changed, its rows may turn up again in a new one. The extracts
+    concerned are then compared row by row, so that rewriting, renaming or compacting files adds only what is new.
     """
-    archive, contents = f"archive/{source_table}", f"archive/{source_table}_contents"
-    new_times = extracts.select("extracted_at").distinct()
-    if contents in warehouse:
-        new_times = attach(new_times, warehouse.read(contents), ["extracted_at"], "anti")
-        if new_times.isEmpty():
-            return False
-    new_rows = attach(extracts, warehouse.append(contents, new_times), ["extracted_at"], "semi")
-    dated = new_rows.withColumn("extract_date", utc_date("extracted_at"))
-    warehouse.append(archive, dated, partition_by="extract_date", compact=False)
+    archive, ledger = f"{ARCHIVED}/{source_table}", f"{ARCHIVED}/{source_table}_files"
+    files = materialize(list_files(warehouse.spark, location))
+    known = warehouse.read(ledger) if ledger in warehouse else files.limit(0)
+    unseen = files.join(known, _FILE, "anti")
+    if archive in warehouse and unseen.isEmpty():
+        return False
+    rows = _rows_of(warehouse.append(ledger, unseen), source_table, location)
+    if archive in warehouse and not known.join(files, _FILE, "anti").isEmpty():
+        times = extract_times(rows)
+        unchanged = only_extracts(_rows_of(files.join(known, _FILE, "semi"), source_table, location), times)
+        archived = only_extracts(warehouse.read_partitions(archive, [utc_time(time).date() for time in times]), times)
+        rows = _without_moved_rows(rows, unchanged, archived, SCHEMAS[source_table].names)
+    retain(warehouse, ARCHIVED, source_table, rows, shuffle=True)
     return True
 
 
@@ -40,8 +69,8 @@ def control_totals(archived: DataFrame) -> DataFrame:
     )
 
 
-def archive_extracts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Retain every full extract once, and report control totals from the archive as read back.
+def update_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    """The warehouse, with all extracts of the data folder in its archive.
 
     The extracts are offered again until nothing is added, which confirms that the archive holds them all and
     catches any that arrived while it was being written.
@@ -49,10 +78,16 @@ def archive_extracts(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     warehouse = Warehouse(spark, warehouse_dir)
 
     def offer(table: str) -> bool:
-        return archive_new_extracts(warehouse, table, read_table(spark, data_dir, table))
+        return archive_new_files(warehouse, table, table_path(data_dir, table))
 
     added = True
     while added:
-        with warehouse.transaction():
+        with temporary_intermediates(spark), warehouse.transaction():
             added = any(concurrently(spark, offer, EXTRACT_TABLES))
-    return control_totals(stack({table: warehouse.read(f"archive/{table}") for table in EXTRACT_TABLES}))
+    return warehouse
+
+
+def archive_extracts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Retain every full extract once, with each row's file and position, and report control totals as read back."""
+    warehouse = update_archive(spark, data_dir, warehouse_dir)
+    return control_totals(stack({table: warehouse.read(f"{ARCHIVED}/{table}") for table in EXTRACT_TABLES}))

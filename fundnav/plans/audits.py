@@ -11,8 +11,10 @@ from fundnav.model.fund_nav import fund_nav_fact
 from fundnav.model.snapshot import Snapshot
 from fundnav.model.transactions import company_valuation_fact, fund_transaction_fact
 from fundnav.operators.joins import union_all
-from fundnav.plans.build import build_tables
-from fundnav.plans.layers import STAGING_TABLES, store_models, stored_name
+from fundnav.plans.build import absent_tables, build_tables
+from fundnav.plans.layers import STAGING_TABLES, stored_name
+from fundnav.plans.lineage import RawTables
+from fundnav.plans.served import is_gated, require_published
 from fundnav.quality.checks import pass_or_fail, run_checks
 from fundnav.quality.rows import row_rules, split_by_rules
 from fundnav.quality.suite import (
@@ -25,6 +27,8 @@ from fundnav.quality.suite import (
 from fundnav.reports.marts import report_source
 from fundnav.reports.reconciliation import reconciliation_of
 from fundnav.session import materialize_all
+from fundnav.sources.deliveries import SOURCE_TABLES
+from fundnav.sources.extracts import EXTRACT_TABLES, open_extracts
 from fundnav.sources.tables import read_table, stack
 from fundnav.sources.warehouse import Warehouse
 
@@ -79,13 +83,17 @@ def check_nav_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_advisories(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the advisory checks: row counts, types, signs, zero fund sizes, company names and reconciliation.
 
-    They test the staging tables as the warehouse has them. Those are stored first only if they are absent.
+    They test the staging tables as the warehouse has them. Those are stored first only if they are absent. In a gated
+    warehouse, the served extract stands for the raw snapshots.
     """
-    tables = {name: read_table(spark, data_dir, name) for name in ("fund_data", "company_data")}
     with Warehouse(spark, warehouse_dir).transaction() as warehouse:
-        if absent := [table for table in STAGING_TABLES if stored_name(table) not in warehouse]:
-            build_tables(warehouse, absent, tables.get)
-    tables |= {table: warehouse.read(stored_name(table)) for table in STAGING_TABLES}
+        if is_gated(warehouse):
+            served = require_published(warehouse)
+            raw = [open_extracts(spark, data_dir, table, warehouse_dir).rows(served) for table in EXTRACT_TABLES]
+        else:
+            raw = [read_table(spark, data_dir, table) for table in SOURCE_TABLES]
+            build_tables(warehouse, absent_tables(warehouse, STAGING_TABLES), RawTables.in_folder(spark, data_dir))
+    tables = dict(zip(SOURCE_TABLES, raw)) | {table: warehouse.read(stored_name(table)) for table in STAGING_TABLES}
     tables["dim_company"] = company_dimension(tables["stg_company_data"])
     tables["reconciliation"] = reconciliation_of(report_source(spark, data_dir, warehouse_dir))
     return run_checks(tables, advisory_checks())
@@ -107,15 +115,10 @@ def _layer_counts(raw: DataFrame, staged: DataFrame, fact: DataFrame) -> DataFra
 def row_count_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Prove that the stored staging tables and transaction facts hold every raw row; count rounded amounts."""
     snapshot = Snapshot(spark, data_dir)
+    tables = [*STAGING_TABLES, "fct_fund_transaction", "fct_company_valuations"]
     with Warehouse(spark, warehouse_dir).transaction() as warehouse:
-        staged_funds, staged_companies = store_models(
-            warehouse, stg_fund_data=snapshot.staged_funds, stg_company_data=snapshot.staged_companies
-        )
-        fund_fact, company_fact = store_models(
-            warehouse,
-            fct_fund_transaction=fund_transaction_fact(staged_funds),
-            fct_company_valuations=company_valuation_fact(staged_companies),
-        )
+        build_tables(warehouse, tables, RawTables.in_folder(spark, data_dir))
+    staged_funds, staged_companies, fund_fact, company_fact = map(warehouse.read, map(stored_name, tables))
     counts = stack(
         {
             "fund_data": _layer_counts(snapshot.fund_data, staged_funds, fund_fact),

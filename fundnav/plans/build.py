@@ -1,10 +1,9 @@
 """Building the dimensional model in whole or in part, and testing it. Dates are tested as of today by default."""
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import Future
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,36 +11,44 @@ from pyspark.sql import functions as F
 from fundnav.functions.money import or_zero
 from fundnav.model.recipes import RECIPES, with_dependants
 from fundnav.operators.joins import union_all
-from fundnav.plans.layers import MODEL_TABLES, layer_of, read_models, register_in_catalog, stored_name
+from fundnav.plans.layers import MODEL_TABLES, layer_of, read_models, stored_name
+from fundnav.plans.lineage import Origin, RawTables, origin_of, record_origin
+from fundnav.plans.served import is_gated, require_published
+from fundnav.plans.views import register_in_catalog
 from fundnav.quality.checks import ChecksFailed, count_failed, count_offenders, find_offenders, pass_or_fail, run_checks
 from fundnav.quality.suite import all_checks
 from fundnav.session import job_pool, materialize, scratch_dir, side_by_side, small_table, temporary_intermediates
-from fundnav.sources.files import Folder
-from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 
 BUILD_REPORT = "audit/build_report"
 CHECK_RESULTS = "audit/check_results"
 CHECK_OFFENDERS = "audit/check_offenders"
 
+_REBUILT = "table_name string, rebuilt boolean"
 
-def build_tables(warehouse: Warehouse, tables: Sequence[str], read_raw: Callable[[str], DataFrame]) -> None:
+
+def build_tables(warehouse: Warehouse, tables: Sequence[str], raw: RawTables) -> None:
     """Replace the tables, which are listed parents first. Each is started as soon as its parents are stored.
 
     A raw table is read only if its staging table is among them.
     """
+    warehouse.require_writable(*map(stored_name, tables))
     builds: dict[str, Future] = {}
 
-    def parent(name: str) -> DataFrame:
-        if name in builds:
-            return builds[name].result()
-        return warehouse.read(stored_name(name)) if name in RECIPES else read_raw(name)
+    def parent(name: str) -> tuple[Origin, DataFrame]:
+        if name not in RECIPES:
+            return raw.origin_for(name), raw.read(name)
+        rows = builds[name].result() if name in builds else warehouse.read(stored_name(name))
+        return origin_of(warehouse, name), rows
 
     def build(table: str) -> DataFrame:
         parents, make = RECIPES[table]
-        return warehouse.replace(stored_name(table), make(*map(parent, parents)))
+        origins, inputs = zip(*map(parent, parents))
+        stored = warehouse.replace(stored_name(table), make(*inputs))
+        record_origin(warehouse, table, set().union(*origins))
+        return stored
 
-    with job_pool(warehouse.spark, len(tables)) as start:
+    with job_pool(warehouse.spark, len(RECIPES)) as start:
         for table in tables:
             builds[table] = start(build, table)
     for finished in builds.values():
@@ -50,7 +57,7 @@ def build_tables(warehouse: Warehouse, tables: Sequence[str], read_raw: Callable
 
 def build_model(warehouse: Warehouse, fund_data: DataFrame, company_data: DataFrame) -> None:
     """Replace all ten tables. Each is built from the stored tables before it, so nothing is computed twice."""
-    build_tables(warehouse, MODEL_TABLES, {"fund_data": fund_data, "company_data": company_data}.get)
+    build_tables(warehouse, MODEL_TABLES, RawTables.of({"fund_data": fund_data, "company_data": company_data}, "build"))
 
 
 def check_model(warehouse: Warehouse, run_date: date | None = None) -> DataFrame:
@@ -60,34 +67,41 @@ def check_model(warehouse: Warehouse, run_date: date | None = None) -> DataFrame
     return warehouse.replace(CHECK_RESULTS, count_offenders(offenders, checks))
 
 
+def absent_tables(warehouse: Warehouse, tables: Sequence[str] = MODEL_TABLES) -> list[str]:
+    return [table for table in tables if stored_name(table) not in warehouse]
+
+
 def model_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None, rebuild: bool) -> Warehouse:
-    """The warehouse with the ten tables, which are built if they are absent or ``rebuild`` is set.
+    """The warehouse with the ten tables. Those that are absent are built, or all if ``rebuild`` is set.
 
-    Without ``warehouse_dir``, the jobs of one application share a scratch warehouse per state of the raw
-    snapshots, so that a test run finds what the build before it stored.
+    In a gated warehouse they are the tables that the gate serves, and building any is an error. Without
+    ``warehouse_dir``, the jobs of one application share a scratch warehouse per state of the raw snapshots, so that a
+    test run finds what the build before it stored.
     """
+    raw = RawTables.in_folder(spark, data_dir)
     if warehouse_dir is None:
-        changed = [Folder(spark, data_dir).modified_at(f"{name}.parquet") for name in ("fund_data", "company_data")]
-        warehouse_dir = scratch_dir(spark, hashlib.sha256(f"{data_dir} {changed}".encode()).hexdigest())
+        state = raw.version("fund_data") + raw.version("company_data")
+        warehouse_dir = scratch_dir(spark, hashlib.sha256(state.encode()).hexdigest())
     with Warehouse(spark, warehouse_dir).transaction() as warehouse:
-        if rebuild or any(stored_name(table) not in warehouse for table in MODEL_TABLES):
-            build_tables(warehouse, MODEL_TABLES, partial(read_table, spark, data_dir))
+        if is_gated(warehouse) and not rebuild:
+            require_published(warehouse)
+        build_tables(warehouse, MODEL_TABLES if rebuild else absent_tables(warehouse), raw)
     return warehouse
 
 
-def _row_counts(tables: dict[str, DataFrame], name: str) -> DataFrame:
+def row_counts(tables: dict[str, DataFrame], name: str) -> DataFrame:
     """The rows of each table that has any, in the column ``name``."""
     rows = union_all(rows.select(F.lit(table).alias("table_name")) for table, rows in tables.items())
     return rows.groupBy("table_name").agg(F.count("*").alias(name))
 
 
-def summarise_build(row_counts: DataFrame, results: DataFrame) -> DataFrame:
+def summarise_build(sizes: DataFrame, results: DataFrame) -> DataFrame:
     """One row per table, even an empty one, with its layer, its row count and the outcome of its checks."""
     layers = F.create_map(*[F.lit(text) for name in MODEL_TABLES for text in (name, layer_of(name))])
     outcomes = results.groupBy("table_name").agg(
         F.count("*").alias("checks"), F.count_if(F.col("failures") > 0).alias("failed_checks")
     )
-    return outcomes.join(row_counts, "table_name", "left").select(
+    return outcomes.join(sizes, "table_name", "left").select(
         "table_name",
         layers[F.col("table_name")].alias("layer"),
         or_zero("count").alias("row_count"),
@@ -114,10 +128,21 @@ def warehouse_build(
         register_in_catalog(warehouse)
     with temporary_intermediates(spark), warehouse.transaction():
         tables = read_models(warehouse)
-        row_counts, results = side_by_side(
-            spark, lambda: materialize(_row_counts(tables, "count")), lambda: run_checks(tables, all_checks(run_date))
+        sizes, results = side_by_side(
+            spark, lambda: materialize(row_counts(tables, "count")), lambda: run_checks(tables, all_checks(run_date))
         )
-        return warehouse.replace(BUILD_REPORT, summarise_build(row_counts, results))
+        return warehouse.replace(BUILD_REPORT, summarise_build(sizes, results))
+
+
+def _rebuild(warehouse: Warehouse, tables: Sequence[str], raw: RawTables) -> DataFrame:
+    """Rebuild the tables, and return for all ten whether they were among them and their rows before and after."""
+    names = small_table(warehouse.spark, [(name, name in tables) for name in RECIPES], _REBUILT)
+    if stored := {name: warehouse.read(stored_name(name)) for name in RECIPES if stored_name(name) in warehouse}:
+        names = names.join(row_counts(stored, "rows_before"), "table_name", "left")
+    else:
+        names = names.withColumn("rows_before", F.lit(0).cast("long"))
+    build_tables(warehouse, tables, raw)
+    return names.join(row_counts(read_models(warehouse), "rows_after"), "table_name", "left").fillna(0)
 
 
 def selective_rebuild(
@@ -125,15 +150,24 @@ def selective_rebuild(
 ) -> DataFrame:
     """Rebuild one table and all that depend on it from their stored parents, in one commit, and touch no other.
 
-    The model is built first only if it is absent. Returns each table's number of rows before and after.
+    Tables that are absent are built first. Returns each table's number of rows before and after.
     """
     affected = with_dependants(table)
     with model_warehouse(spark, data_dir, warehouse_dir, rebuild=False).transaction() as warehouse:
-        before = _row_counts(read_models(warehouse), "rows_before")
-        build_tables(warehouse, affected, partial(read_table, spark, data_dir))
-    after = _row_counts(read_models(warehouse), "rows_after")
-    names = small_table(spark, [(name, name in affected) for name in RECIPES], "table_name string, rebuilt boolean")
-    return names.join(before, "table_name", "left").join(after, "table_name", "left").fillna(0)
+        return _rebuild(warehouse, affected, RawTables.in_folder(spark, data_dir))
+
+
+def refresh_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild exactly the tables that are absent or were not made from the current snapshots, in one commit.
+
+    So a new fund snapshot leaves the company tables alone, a run without new input writes nothing, and a warehouse
+    whose tables come from different input is aligned again. Returns each table's number of rows before and after.
+    """
+    raw = RawTables.in_folder(spark, data_dir)
+    with Warehouse(spark, warehouse_dir).transaction() as warehouse:
+        absent = absent_tables(warehouse)
+        stale = [table for table in RECIPES if table in absent or origin_of(warehouse, table) != raw.origin_for(table)]
+        return _rebuild(warehouse, stale, raw)
 
 
 def data_test_run(
@@ -145,8 +179,8 @@ def data_test_run(
 ) -> DataFrame:
     """Run all 93 checks on the stored model without rebuilding it, and keep the offending rows.
 
-    The model is built first only if it is absent. Results and offenders are stored under ``audit``. After
-    that, ``raise_on_failure`` turns any failed check into a ``ChecksFailed`` error.
+    Only tables that are absent are built first; in a gated warehouse it tests those that are served. Results and
+    offenders are stored under ``audit``. After that, ``raise_on_failure`` turns any failed check into an error.
     """
     warehouse = model_warehouse(spark, data_dir, warehouse_dir, rebuild=False)
     with temporary_intermediates(spark), warehouse.transaction():

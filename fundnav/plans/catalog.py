@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundnav.plans.build import build_model
-from fundnav.plans.layers import create_catalog_view, register_in_catalog
+from fundnav.plans.views import create_catalog_view, register_in_catalog
 from fundnav.sources.files import Folder
 from fundnav.sources.tables import table_path
 from fundnav.sources.warehouse import Warehouse

@@ -11,21 +11,25 @@ from fundnav.model.fund_nav import fund_nav_fact, roll_forward
 from fundnav.model.staging import stage_companies, stage_funds
 from fundnav.model.transactions import current_holdings, current_transactions
 from fundnav.operators.joins import union_all
-from fundnav.plans.layers import store_models
-from fundnav.session import concurrently, materialize
+from fundnav.plans.layers import STAGING_TABLES, stored_name
+from fundnav.plans.lineage import RawTables, store_models
+from fundnav.session import concurrently, side_by_side, temporary_intermediates
 from fundnav.sources.deliveries import (
     LINEAGE,
     REJECT_COLUMNS,
+    SOURCE_TABLES,
     first_deliveries,
     parse_files,
     read_landing_folder,
+    read_single_file,
+    table_by_header,
     verify_files,
 )
+from fundnav.sources.files import Folder
 from fundnav.sources.schemas import SCHEMAS
 from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 
-SOURCE_TABLES = ["fund_data", "company_data"]
 FILE_STATUSES = "audit/file_statuses"
 
 
@@ -50,12 +54,17 @@ def land_files(warehouse: Warehouse, files: DataFrame, source_table: str, verifi
     new_files = warehouse.append(ledger, firsts)
     if f"raw/{name}" in warehouse and new_files.isEmpty():
         return
-    lines = materialize(parse_files(files.join(new_files, ["file_name", "file_id"], "semi"), source_table))
+    lines = parse_files(files.join(new_files, ["file_name", "file_id"], "semi"), source_table)
     accepted = lines.where(F.isnull("reason")).select(
         *LINEAGE, *SCHEMAS[source_table].names, utc_date("extracted_at").alias("extract_date")
     )
-    warehouse.append(f"raw/{name}", accepted, partition_by="extract_date")
-    warehouse.append(f"quarantine/{name}_lines", lines.where(known("reason")).select(REJECT_COLUMNS))
+    # Lines that were read in splits still lie file by file, and so date by date.
+    is_scattered = "content" in files.columns
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.append(f"raw/{name}", accepted, partition_by="extract_date", shuffle=is_scattered),
+        lambda: warehouse.append(f"quarantine/{name}_lines", lines.where(known("reason")).select(REJECT_COLUMNS)),
+    )
 
 
 def landed_rows(warehouse: Warehouse, source_table: str, verified: bool = False) -> DataFrame:
@@ -79,7 +88,7 @@ def land_fund_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Load the new fund files, from ``landing_files`` or a landing folder, and return the raw table."""
-    with Warehouse(spark, warehouse_dir).transaction() as warehouse:
+    with temporary_intermediates(spark), Warehouse(spark, warehouse_dir).transaction() as warehouse:
         land_files(warehouse, _deliveries(spark, data_dir, landing_dir), "fund_data")
     return landed_rows(warehouse, "fund_data")
 
@@ -89,11 +98,32 @@ def landing_rejects(
 ) -> DataFrame:
     """Load the new files of both tables, and return every line that could not be loaded, with its reason."""
     files = _deliveries(spark, data_dir, landing_dir)
-    with Warehouse(spark, warehouse_dir).transaction() as warehouse:
+    with temporary_intermediates(spark), Warehouse(spark, warehouse_dir).transaction() as warehouse:
         concurrently(spark, lambda table: land_files(warehouse, files, table), SOURCE_TABLES)
     return union_all(rejected_lines(warehouse, table) for table in SOURCE_TABLES)
 
 
+def bulk_load_history(
+    spark: SparkSession, csv_file: str, warehouse_dir: str | None = None, source_table: str | None = None
+) -> DataFrame:
+    """Load one fund or company CSV file of any size, and return its stored rows and rejects with their line numbers.
+
+    The file is read once, in as many splits as Spark chooses, and its header tells its table unless ``source_table``
+    does. It lands like any other delivery: whole or not at all, and only if no file of its name has before.
+    """
+    location = Folder(spark, csv_file)
+    if not location.is_file():
+        raise ValueError(f"{location.uri} is a folder; load its files with land_fund_files or land_company_files.")
+    file = read_single_file(spark, csv_file)
+    if (table := source_table or table_by_header(file)) not in SOURCE_TABLES:
+        raise ValueError(f"A CSV file belongs to {' or '.join(SOURCE_TABLES)}, not to {table}.")
+    with temporary_intermediates(spark), Warehouse(spark, warehouse_dir).transaction() as warehouse:
+        land_files(warehouse, file.withColumn("source_table", F.lit(table)), table)
+    lines = union_all([landed_rows(warehouse, table), rejected_lines(warehouse, table)])
+    own = lines.where(F.col("file_name") == location.uri.rpartition("/")[2])
+    return own.select("line_number", *SCHEMAS[table].names, "reason", "column_name")
+
+
 def files_to_company_nav(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
@@ -105,20 +135,23 @@ def files_to_company_nav(
     """
     files = _deliveries(spark, data_dir, landing_dir)
     warehouse = Warehouse(spark, warehouse_dir)
-    with warehouse.transaction():
+    with temporary_intermediates(spark), warehouse.transaction():
+        warehouse.require_writable(*map(stored_name, [*STAGING_TABLES, "fct_fund_nav", "fct_company_nav_implied"]))
         statuses = warehouse.replace(FILE_STATUSES, verify_manifest(spark, data_dir, landing_dir))
         sound = statuses.where(F.col("status") == "ok")
         concurrently(spark, lambda table: land_files(warehouse, files, table, sound), SOURCE_TABLES)
     with warehouse.transaction():
+        raw = RawTables.of({table: landed_rows(warehouse, table, verified=True) for table in SOURCE_TABLES}, "files")
         staged_funds, staged_companies = store_models(
             warehouse,
-            stg_fund_data=stage_funds(landed_rows(warehouse, "fund_data", verified=True)),
-            stg_company_data=stage_companies(landed_rows(warehouse, "company_data", verified=True)),
+            raw,
+            stg_fund_data=stage_funds(raw.read("fund_data")),
+            stg_company_data=stage_companies(raw.read("company_data")),
         )
         transactions = current_transactions(staged_funds)
-        [fund_nav] = store_models(warehouse, fct_fund_nav=fund_nav_fact(roll_forward(transactions)))
+        [fund_nav] = store_models(warehouse, raw, fct_fund_nav=fund_nav_fact(roll_forward(transactions)))
         allocated = allocate_fund_nav(current_holdings(staged_companies, "company_name"), fund_nav)
-        [company_nav] = store_models(warehouse, fct_company_nav_implied=implied_nav_fact(allocated))
+        [company_nav] = store_models(warehouse, raw, fct_company_nav_implied=implied_nav_fact(allocated))
     return company_nav.select(
         *HOLDING_DATE,
         "company_name",

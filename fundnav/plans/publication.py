@@ -1,19 +1,25 @@
-"""Write, audit, publish: readers see an extract only once it has passed every check."""
+"""Write, audit, publish: readers see an extract only once it has passed every check.
 
-from datetime import UTC, datetime
+The gate claims the model's tables in its warehouse, so no other job can put untested rows in their place.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundnav.plans.build import build_model, check_model
-from fundnav.plans.layers import MARTS, register_in_catalog, stored_name
+from fundnav.plans.build import CHECK_RESULTS, build_model, check_model
+from fundnav.plans.layers import MODEL_TABLES, stored_name
+from fundnav.plans.lineage import origin_of, record_origin
+from fundnav.plans.served import GATE, PUBLICATION_RUNS, candidate_root, served_extract, serves
+from fundnav.plans.views import register_in_catalog
 from fundnav.quality.checks import count_failed
 from fundnav.session import concurrently, small_table, temporary_intermediates
-from fundnav.sources.extracts import extract_sizes, only_extracts, utc_time
+from fundnav.sources.extracts import EXTRACT_TABLES, Extracts, ScannedExtracts, utc_time
 from fundnav.sources.ledger import Ledger
 from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 
-PUBLICATION_RUNS = "audit/publication_runs"
+PARALLEL_BUILDS = 6
 
 _OUTCOME = (
     "extracted_at timestamp, failed_checks long, published boolean, "
@@ -21,48 +27,41 @@ _OUTCOME = (
 )
 
 
-def candidate_warehouse(published: Warehouse, extracted_at: datetime) -> Warehouse:
-    """Where an extract is built and tested. Its check results and offenders stay there, published or not."""
-    return Warehouse(published.spark, f"{published.root}/candidates/{extracted_at.astimezone(UTC):%Y%m%dT%H%M%S.%f}")
-
-
-def served_extract(published: Warehouse) -> int | None:
-    """The time of the newest extract that has passed, which is the one that readers see."""
-    tested = Ledger(published, PUBLICATION_RUNS).entries()
-    return max((time for time, outcome in tested.items() if not outcome["failures"]), default=None)
-
-
-def require_gated_marts(published: Warehouse) -> None:
-    """Refuse marts that another job has built in this warehouse since the gate last published."""
-    if not all(published.folder(stored_name(table)).startswith(f"{published.root}/candidates/") for table in MARTS):
-        raise ValueError(f"The marts of {published.root} were replaced without passing the gate.")
+def candidate_warehouse(published: Warehouse, time: int) -> Warehouse:
+    return Warehouse(published.spark, candidate_root(published, time))
 
 
 def publish_extracts(
-    published: Warehouse, fund_extracts: DataFrame, company_extracts: DataFrame, parallel_builds: int
+    published: Warehouse, funds: Extracts, companies: Extracts, parallel_builds: int, waiting: Collection[int] = ()
 ) -> None:
     """Build and test each extract that is new or has gained rows, and serve the newest one that passes.
 
     So a late extract is tested but displaces no newer one. If the served extract fails once the rest of it has
-    arrived, readers go back to the last one that passed, as if it had arrived whole.
+    arrived, readers go back to the last one that passed, as if it had arrived whole. The ``waiting`` extracts are
+    known to be incomplete, and are left for a later run.
 
     Candidates do not depend on each other, so a backlog is built ``parallel_builds`` at a time. Publishing
-    points all eight marts at the candidate's files in one commit, which also records the outcomes.
+    points all ten tables at the candidate's files in one commit, which also records the outcomes.
     """
 
     def build_and_check(time: int) -> dict[str, int]:
-        candidate = candidate_warehouse(published, utc_time(time))
+        candidate = candidate_warehouse(published, time)
         with temporary_intermediates(published.spark), candidate.transaction():
-            build_model(candidate, only_extracts(fund_extracts, [time]), only_extracts(company_extracts, [time]))
+            build_model(candidate, funds.rows(time), companies.rows(time))
             results = check_model(candidate, utc_time(time).date())
         return {"failures": count_failed(results), "nav_rows": candidate.read(stored_name("fct_company_nav")).count()}
 
-    ledger, sizes = Ledger(published, PUBLICATION_RUNS), extract_sizes(fund_extracts, company_extracts)
+    with published.transaction(GATE):
+        published.claim(*map(stored_name, MODEL_TABLES))
+        _restore(published)
+    sides = concurrently(published.spark, lambda extracts: extracts.sizes, [funds, companies])
+    sizes = {time: [side.get(time, 0) for side in sides] for time in sorted(set().union(*sides).difference(waiting))}
+    ledger = Ledger(published, PUBLICATION_RUNS)
     pending = ledger.pending(sizes)
     for start in range(0, len(pending), parallel_builds):
         wave = pending[start : start + parallel_builds]
         outcomes = concurrently(published.spark, build_and_check, wave)
-        with published.transaction():
+        with published.transaction(GATE):
             served_before = served_extract(published)
             for time, outcome in zip(wave, outcomes):
                 ledger.record(time, sizes[time], **outcome)
@@ -72,12 +71,20 @@ def publish_extracts(
 
 
 def _serve(published: Warehouse, time: int | None) -> None:
-    candidate = None if time is None else candidate_warehouse(published, utc_time(time))
-    for name in map(stored_name, MARTS):
+    candidate = None if time is None else candidate_warehouse(published, time)
+    for table in MODEL_TABLES:
         if candidate is None:
-            published.withdraw(name)
+            published.withdraw(stored_name(table))
         else:
-            published.adopt(candidate, name)
+            published.adopt(candidate, stored_name(table))
+            record_origin(published, table, origin_of(candidate, table))
+
+
+def _restore(published: Warehouse) -> None:
+    """Serve the extract that passed again, if something with the gate's rights has displaced any of its tables."""
+    if (time := served_extract(published)) is not None and not serves(published, time):
+        if not count_failed(candidate_warehouse(published, time).read(CHECK_RESULTS)):
+            _serve(published, time)
 
 
 def _outcomes(published: Warehouse) -> DataFrame:
@@ -93,21 +100,40 @@ def newest_is_blocked(outcomes: DataFrame) -> bool:
     return outcomes.selectExpr("max_by(published, extracted_at)").first()[0] is False
 
 
+def run_gate(
+    published: Warehouse,
+    funds: Extracts,
+    companies: Extracts,
+    parallel_builds: int,
+    register_views: bool,
+    waiting: Collection[int] = (),
+) -> DataFrame:
+    """``publish_extracts``, followed by the catalog views if they are wanted. Returns the outcomes of all runs."""
+    publish_extracts(published, funds, companies, parallel_builds, waiting)
+    if register_views:
+        register_in_catalog(published)
+    return published.read(PUBLICATION_RUNS) if PUBLICATION_RUNS in published else _outcomes(published)
+
+
 def gated_publication(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    parallel_builds: int = 6,
+    parallel_builds: int = PARALLEL_BUILDS,
     register_views: bool = False,
 ) -> DataFrame:
     """Publish each full extract only if it passes all 93 checks, so readers keep the last good version.
 
     Returns the outcome of every extract so far, with the newest one up to it that passed. ``register_views`` makes
-    the served marts reachable by name in the catalog.
+    the served tables reachable by name in the catalog.
     """
+    extracts = [ScannedExtracts(read_table(spark, data_dir, table)) for table in EXTRACT_TABLES]
+    return run_gate(Warehouse(spark, warehouse_dir), *extracts, parallel_builds, register_views)
+
+
+def gated_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    """The warehouse as the gate has left it. The data folder is read only if the gate has not yet tested anything."""
     published = Warehouse(spark, warehouse_dir)
-    extracts = [read_table(spark, data_dir, name) for name in ("fund_extracts", "company_extracts")]
-    publish_extracts(published, *extracts, parallel_builds)
-    if register_views:
-        register_in_catalog(published)
-    return published.read(PUBLICATION_RUNS) if PUBLICATION_RUNS in published else _outcomes(published)
+    if PUBLICATION_RUNS not in published:
+        gated_publication(spark, data_dir, published.root)
+    return Warehouse(spark, published.root)

@@ -8,18 +8,23 @@ from fundnav.model.fund_nav import fund_nav_fact
 from fundnav.model.snapshot import Snapshot
 from fundnav.model.staging import stage_companies
 from fundnav.model.transactions import company_valuation_fact, fund_transaction_fact
-from fundnav.plans.layers import stored_name
-from fundnav.sources.warehouse import store_table
+from fundnav.plans.lineage import RawTables, store_models
+from fundnav.sources.warehouse import Warehouse
+
+
+def _store(table: str, rows: DataFrame, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    with Warehouse(rows.sparkSession, warehouse_dir).transaction() as warehouse:
+        return store_models(warehouse, RawTables.in_folder(rows.sparkSession, data_dir), **{table: rows})[0]
 
 
 def stg_fund_data(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the fund transactions: typed, with standard country names."""
-    return store_table(Snapshot(spark, data_dir).staged_funds, stored_name("stg_fund_data"), warehouse_dir)
+    return _store("stg_fund_data", Snapshot(spark, data_dir).staged_funds, data_dir, warehouse_dir)
 
 
 def stg_company_data(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the company valuations: typed, with standard country names and nulls for placeholders."""
-    return store_table(Snapshot(spark, data_dir).staged_companies, stored_name("stg_company_data"), warehouse_dir)
+    return _store("stg_company_data", Snapshot(spark, data_dir).staged_companies, data_dir, warehouse_dir)
 
 
 def stg_company_data_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,49 +35,49 @@ def stg_company_data_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_fund(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the fund dimension."""
     funds = fund_dimension(Snapshot(spark, data_dir).staged_funds)
-    return store_table(funds, stored_name("dim_fund"), warehouse_dir)
+    return _store("dim_fund", funds, data_dir, warehouse_dir)
 
 
 def dim_company(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the company dimension."""
     companies = company_dimension(Snapshot(spark, data_dir).staged_companies)
-    return store_table(companies, stored_name("dim_company"), warehouse_dir)
+    return _store("dim_company", companies, data_dir, warehouse_dir)
 
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the daily calendar that covers every transaction date."""
     snapshot = Snapshot(spark, data_dir)
     calendar = date_dimension(snapshot.fund_data, snapshot.company_data)
-    return store_table(calendar, stored_name("dim_date"), warehouse_dir)
+    return _store("dim_date", calendar, data_dir, warehouse_dir)
 
 
 def fct_fund_transaction(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the fact of all fund transaction versions."""
     fact = fund_transaction_fact(Snapshot(spark, data_dir).staged_funds)
-    return store_table(fact, stored_name("fct_fund_transaction"), warehouse_dir)
+    return _store("fct_fund_transaction", fact, data_dir, warehouse_dir)
 
 
 def fct_company_valuations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the fact of all gross company valuation versions."""
     fact = company_valuation_fact(Snapshot(spark, data_dir).staged_companies)
-    return store_table(fact, stored_name("fct_company_valuations"), warehouse_dir)
+    return _store("fct_company_valuations", fact, data_dir, warehouse_dir)
 
 
 def fct_fund_nav(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build each fund's NAV over time, rolled forward from its valuations through its cashflows."""
     fact = fund_nav_fact(Snapshot(spark, data_dir).fund_nav)
-    return store_table(fact, stored_name("fct_fund_nav"), warehouse_dir)
+    return _store("fct_fund_nav", fact, data_dir, warehouse_dir)
 
 
 def fct_company_nav(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build company NAV with ownership taken from commitments (method 1)."""
     snapshot = Snapshot(spark, data_dir)
     fact = company_nav_fact(scale_by_commitments(snapshot.holdings, snapshot.transactions, snapshot.funds))
-    return store_table(fact, stored_name("fct_company_nav"), warehouse_dir)
+    return _store("fct_company_nav", fact, data_dir, warehouse_dir)
 
 
 def fct_company_nav_implied(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build company NAV with ownership implied by the fund's NAV (method 2)."""
     snapshot = Snapshot(spark, data_dir)
     fact = implied_nav_fact(allocate_fund_nav(snapshot.holdings, snapshot.fund_nav))
-    return store_table(fact, stored_name("fct_company_nav_implied"), warehouse_dir)
+    return _store("fct_company_nav_implied", fact, data_dir, warehouse_dir)

@@ -9,8 +9,8 @@ from fundnav.model.recipes import holdings_of
 from fundnav.model.snapshot import Snapshot
 from fundnav.operators.joins import attach
 from fundnav.plans.layers import MARTS, stored_name
-from fundnav.plans.publication import PUBLICATION_RUNS
-from fundnav.quality.checks import ChecksFailed
+from fundnav.plans.lineage import require_one_build
+from fundnav.plans.served import is_gated, require_gated_marts
 from fundnav.sources.warehouse import Warehouse
 
 
@@ -28,7 +28,8 @@ class Marts:
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse) -> "Marts":
-        """All of one version, whatever is committed to the warehouse afterwards."""
+        """All of one version, whatever is committed to the warehouse afterwards. Marts of mixed input are refused."""
+        require_one_build(warehouse, MARTS)
         return cls({table: warehouse.read(stored_name(table)) for table in MARTS})
 
 
@@ -42,8 +43,8 @@ def report_source(spark: SparkSession, data_dir: str, warehouse_dir: str | None)
     """
     if warehouse_dir:
         warehouse = Warehouse(spark, warehouse_dir)
+        if is_gated(warehouse):
+            require_gated_marts(warehouse)
         if all(stored_name(table) in warehouse for table in MARTS):
             return Marts.stored_in(warehouse)
-        if PUBLICATION_RUNS in warehouse:
-            raise ChecksFailed(f"No extract has passed its checks; see {PUBLICATION_RUNS} in {warehouse.root}.")
     return Snapshot(spark, data_dir)

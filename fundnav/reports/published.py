@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fundnav.model.recipes import unstored_model
 from fundnav.operators.joins import union_all
-from fundnav.plans.publication import PUBLICATION_RUNS, gated_publication, require_gated_marts, served_extract
+from fundnav.plans.publication import gated_warehouse
+from fundnav.plans.served import require_gated_marts, served_extract
 from fundnav.reports.exposure import exposure_of
 from fundnav.reports.marts import Marts
 from fundnav.reports.methods import DIFFERS, comparison_of, exceptions_first
@@ -59,8 +60,6 @@ def published_reports(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
     The data folder is read only to run ``gated_publication``, if that has never run in the warehouse.
     """
-    published = Warehouse(spark, warehouse_dir)
-    if PUBLICATION_RUNS not in published:
-        gated_publication(spark, data_dir, published.root)
+    published = gated_warehouse(spark, data_dir, warehouse_dir)
     store_reports(published)
     return summarise_reports(published)

@@ -1,45 +1,64 @@
 """Delivered CSV files: finding them, verifying them against the manifest and parsing their lines.
 
-A delivery is one row with the columns of ``landing_files``. Each file is one value, so it must fit in the
-memory of a task; a large extract has to arrive as many files.
+A delivery is one row with a ``file_id``, a ``file_name``, a ``source_table`` and an ``extracted_at``. A row of
+``landing_files`` holds its ``content``. A delivery from a folder has a ``path`` instead and is read in splits, so it
+can be of any size; only a single line has to fit in memory.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fundnav.functions.csv import count_data_lines, parse_value, split_fields, split_lines, unquote
+from fundnav.functions.csv import count_data_lines, parse_value, split_fields, split_lines, unquote, without_return
 from fundnav.functions.text import lower_ascii
 from fundnav.operators.joins import attach
+from fundnav.session import materialize
+from fundnav.sources.listing import file_checksums, list_files, read_lines, with_line_numbers
 from fundnav.sources.schemas import SCHEMAS
-from fundnav.sources.tables import file_stream
 
+SOURCE_TABLES = ["fund_data", "company_data"]
 LINEAGE = ["file_name", "line_number", "extracted_at"]
 REJECT_COLUMNS = ["file_name", "line_number", "source_table", "reason", "column_name", "raw_line"]
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
 # The low digits of a file id tell apart files that arrived in the same millisecond.
 _IDS_PER_MILLISECOND = 1_000_000
 
 
+def _as_deliveries(listing: DataFrame) -> DataFrame:
+    name = F.substring_index("file_name", "/", -1)
+    tie_break = F.pmod(F.xxhash64("path"), F.lit(_IDS_PER_MILLISECOND))
+    return listing.select(
+        (F.unix_millis("modified_at") * _IDS_PER_MILLISECOND + tie_break).alias("file_id"),
+        name.alias("file_name"),
+        F.regexp_extract(name, f"^({'|'.join(SOURCE_TABLES)})", 1).alias("source_table"),
+        F.col("modified_at").alias("extracted_at"),
+        "path",
+        "size",
+    )
+
+
 def read_landing_folder(spark: SparkSession, landing_dir: str, stream: bool = False) -> DataFrame:
     """The CSV files anywhere under a folder, as deliveries.
 
     A file's name starts with its table, ``fund_data`` or ``company_data``, and its modification time gives
     its place in the arrival order. A redelivery keeps the name and goes into another subfolder.
     """
-    reader = (file_stream(spark) if stream else spark.read).format("binaryFile").schema(_BINARY_FILE)
-    files = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(str(landing_dir))
-    name = F.substring_index("path", "/", -1)
-    tie_break = F.pmod(F.xxhash64("path"), F.lit(_IDS_PER_MILLISECOND))
-    return files.select(
-        (F.unix_millis("modificationTime") * _IDS_PER_MILLISECOND + tie_break).alias("file_id"),
-        name.alias("file_name"),
-        F.regexp_extract(name, "^(fund_data|company_data)", 1).alias("source_table"),
-        F.col("modificationTime").alias("extracted_at"),
-        F.col("content").cast("string").alias("content"),
-    )
+    return _as_deliveries(list_files(spark, landing_dir, "*.csv", stream))
+
+
+def read_single_file(spark: SparkSession, csv_file: str) -> DataFrame:
+    """One file of any name as a delivery."""
+    return _as_deliveries(list_files(spark, csv_file))
+
+
+def table_by_header(file: DataFrame) -> str:
+    """The table whose columns the first line of a single file names."""
+    first = read_lines(file).where("split = 0").select(F.substring("value", 1, 1_000)).first()
+    header = first[0].removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r") if first else ""
+    for table in SOURCE_TABLES:
+        if header.replace('"', "").lower().split(",") == SCHEMAS[table].names:
+            return table
+    raise ValueError(f"The header {header!r} names the columns of neither {' nor '.join(SOURCE_TABLES)}.")
 
 
 def first_deliveries(files: DataFrame) -> DataFrame:
@@ -47,17 +66,19 @@ def first_deliveries(files: DataFrame) -> DataFrame:
     return files.groupBy("file_name").agg(F.min("file_id").alias("file_id"))
 
 
-def verify_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The ``status`` of each delivery, and of each manifest entry that was never delivered.
+def _measure(files: DataFrame) -> DataFrame:
+    """Reduce each delivery to its number of non-empty lines after the header and its checksum, where it is read."""
+    if "content" in files.columns:
+        return files.withColumns({"actual_rows": count_data_lines("content"), "checksum": F.sha2("content", 256)})
+    lines = read_lines(files).withColumn("is_filled", ~F.col("value").isin("", "\r"))
+    is_header_filled = F.min_by("is_filled", F.when(F.col("split") == 0, F.col("row_id")))
+    counts = lines.groupBy("path").agg((F.count_if("is_filled") - is_header_filled.cast("int")).alias("actual_rows"))
+    return files.join(counts, "path", "left").join(file_checksums(files), "path", "left").fillna({"actual_rows": 0})
 
-    Contents are reduced to a line count and a checksum where they are read, before any join.
-    """
-    measured = files.select(
-        "file_name",
-        "file_id",
-        count_data_lines("content").alias("actual_rows"),
-        F.sha2("content", 256).alias("checksum"),
-    )
+
+def verify_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The ``status`` of each delivery, and of each manifest entry that was never delivered."""
+    measured = _measure(files).select("file_name", "file_id", "actual_rows", "checksum")
     entries = manifest.select(
         "file_name", F.col("row_count").alias("declared_rows"), "sha256", F.lit(True).alias("listed")
     ).distinct()
@@ -80,20 +101,10 @@ def verify_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def parse_files(files: DataFrame, source_table: str) -> DataFrame:
-    """Each non-empty line after the header of the table's files, typed against its declared schema.
-
-    ``reason`` is null for an accepted line. Lines are parsed one by one, so a bad line cannot affect its
-    neighbours, and they are spread over all tasks first, so a very long file does not hold up one task.
-    """
-    schema = SCHEMAS[source_table]
-    lines = (
-        files.where(F.col("source_table") == source_table)
-        .select("file_name", "extracted_at", F.posexplode(split_lines("content")).alias("position", "raw_line"))
-        .where((F.col("position") > 0) & (F.col("raw_line") != ""))
-        .hint("rebalance")
-        .withColumn("fields", split_fields(F.col("raw_line")))
-    )
+def _parse_lines(lines: DataFrame, source_table: str) -> DataFrame:
+    """Add the typed values of each ``raw_line``, or the ``reason`` why it is rejected. Only then is its text kept."""
+    schema, others = SCHEMAS[source_table], [name for name in lines.columns if name != "raw_line"]
+    lines = lines.withColumn("fields", split_fields(F.col("raw_line")))
     texts = {name: f"{name}_text" for name in schema.names}
     typed = lines.withColumns(
         {texts[name]: unquote(F.get("fields", position)) for position, name in enumerate(schema.names)}
@@ -110,12 +121,29 @@ def parse_files(files: DataFrame, source_table: str) -> DataFrame:
         .when(F.isnotnull("column_name"), "bad_value")
     )
     return typed.withColumn("column_name", F.when(has_all_fields, first_bad)).select(
-        "file_name",
-        (F.col("position") + 1).cast("long").alias("line_number"),
-        "extracted_at",
+        *others,
         *schema.names,
         F.lit(source_table).alias("source_table"),
         reason.alias("reason"),
         "column_name",
         F.when(reason.isNotNull(), F.col("raw_line")).alias("raw_line"),
     )
+
+
+def parse_files(files: DataFrame, source_table: str) -> DataFrame:
+    """Each non-empty line after the header of the table's files, with its lineage, typed and stored.
+
+    ``reason`` is null for an accepted line. Lines are parsed one by one, so a bad line cannot affect its neighbours,
+    and the result does not depend on where a file is split.
+    """
+    files = files.where(F.col("source_table") == source_table)
+    is_data = (F.col("line_number") > 1) & ~F.col("raw_line").eqNullSafe("")
+    if "content" in files.columns:
+        lines = files.select("file_name", "extracted_at", F.posexplode(split_lines("content")).alias("pos", "raw_line"))
+        numbered = lines.withColumn("line_number", F.col("pos").cast("long") + 1).select(*LINEAGE, "raw_line")
+        # The lines are spread over all tasks first, so that a very long content does not hold up one.
+        return materialize(_parse_lines(numbered.where(is_data).hint("rebalance"), source_table))
+    files = materialize(files.select("path", "file_name", "extracted_at"))
+    lines = read_lines(files).select("path", "split", "row_id", without_return(F.col("value")).alias("raw_line"))
+    numbered = with_line_numbers(materialize(_parse_lines(lines, source_table)))
+    return attach(numbered.where(is_data), files, ["path"], "left")

@@ -1,15 +1,27 @@
-"""Picking full extracts by their time.
+"""Retaining full extracts, and picking them by their time.
 
 Times are handled as microseconds since the epoch, which no time zone can shift on the way through Python.
 """
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundnav.sources.ledger import run_sizes
+from fundnav.functions.dates import utc_date
+from fundnav.operators.joins import union_all
+from fundnav.session import no_rows
+from fundnav.sources.ledger import Ledger, run_sizes
+from fundnav.sources.schemas import SCHEMAS
+from fundnav.sources.tables import read_table
+from fundnav.sources.warehouse import Warehouse
+
+EXTRACT_TABLES = ["fund_extracts", "company_extracts"]
+
+# The layers in which a warehouse retains extracts: as copied from a data folder, and as landed from verified files.
+ARCHIVED, LANDED = "archive", "raw"
 
 
 def instant(micros: int | None) -> Column:
@@ -37,3 +49,70 @@ def last_extract_by(times: Iterable[int], day: date) -> int | None:
 def only_extracts(rows: DataFrame, times: Iterable[int | None]) -> DataFrame:
     """The rows of the given extracts. The filter reaches the scan, so the others can be skipped."""
     return rows.where(F.col("extracted_at").isin([instant(time) for time in times if time is not None]))
+
+
+def retain(warehouse: Warehouse, layer: str, table: str, rows: DataFrame, shuffle: bool) -> int:
+    """Append extract rows with their ``file_name`` and ``row_number``, by extract date, and return how many they are.
+
+    No stored row is ever rewritten. The size of each extract is committed with it, so nobody has to scan for a list.
+    """
+    name, columns = f"{layer}/{table}", [*SCHEMAS[table].names, "file_name", "row_number"]
+    dated = rows.select(*columns, utc_date("extracted_at").alias("extract_date"))
+    added = warehouse.append(name, dated, partition_by="extract_date", compact=False, shuffle=shuffle)
+    ledger, counts = Ledger(warehouse, name), dict(added.groupBy(F.unix_micros("extracted_at")).count().collect())
+    earlier = _retained_sizes(warehouse, name)
+    for time in counts.keys() - {None}:
+        ledger.record(time, [earlier.get(time, 0) + counts[time]])
+    return sum(counts.values())
+
+
+def _retained_sizes(warehouse: Warehouse, name: str) -> dict[int, int]:
+    return {time: entry["sizes"][0] for time, entry in Ledger(warehouse, name).entries().items()}
+
+
+class ScannedExtracts:
+    """The extracts among some rows. Listing them scans one column of all history."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+
+    @cached_property
+    def sizes(self) -> dict[int, int]:
+        """The number of rows of each extract, by its time."""
+        return {time: rows for time, [rows] in extract_sizes(self._rows).items()}
+
+    def rows(self, *times: int | None) -> DataFrame:
+        return only_extracts(self._rows, times)
+
+
+class RetainedExtracts:
+    """A warehouse's extracts of one table. Listing them reads no data, and reading one opens only its date's folders.
+
+    An extract that was both archived and landed is taken from the layer that has more of it.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: str):
+        self._warehouse, self._schema = warehouse, SCHEMAS[table]
+        names = [f"{layer}/{table}" for layer in (ARCHIVED, LANDED)]
+        held = sorted((time, rows, name) for name in names for time, rows in _retained_sizes(warehouse, name).items())
+        self.sizes = {time: rows for time, rows, _ in held}
+        self._names = {time: name for time, _, name in held}
+
+    def rows(self, *times: int | None) -> DataFrame:
+        parts = [no_rows(self._warehouse.spark, self._schema)]
+        for time in self._names.keys() & times:
+            same_day = self._warehouse.read_partitions(self._names[time], [utc_time(time).date()])
+            parts.append(only_extracts(same_day, [time]).select(self._schema.names))
+        return union_all(parts)
+
+
+Extracts = ScannedExtracts | RetainedExtracts
+
+
+def open_extracts(spark: SparkSession, data_dir: str, table: str, warehouse_dir: str | None) -> Extracts:
+    """The extracts that the warehouse retains, if it keeps this table at all, or else those of the data folder."""
+    if warehouse_dir:
+        warehouse = Warehouse(spark, warehouse_dir)
+        if any(f"{layer}/{table}" in warehouse for layer in (ARCHIVED, LANDED)):
+            return RetainedExtracts(warehouse, table)
+    return ScannedExtracts(read_table(spark, data_dir, table))

@@ -31,8 +31,12 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def modified_at(self, name: str) -> int:
-        return self._fs.getFileStatus(self._new_path(self._path, name)).getModificationTime()
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
+    def size_and_time(self) -> tuple[int, int]:
+        status = self._fs.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))

@@ -11,7 +11,7 @@ from fundnav.defaults import SNAPSHOT_DATE
 from fundnav.plans import publication
 from fundnav.plans.audits import quarantine_invalid_rows
 from fundnav.plans.build import CHECK_OFFENDERS, CHECK_RESULTS, data_test_run, warehouse_build
-from fundnav.plans.layers import MARTS, read_models, stored_name
+from fundnav.plans.layers import MODEL_TABLES, read_models, stored_name
 from fundnav.plans.publication import candidate_warehouse, gated_publication
 from fundnav.quality import checks
 from fundnav.quality.rows import find_invalid_dates
@@ -19,7 +19,7 @@ from fundnav.quality.suite import all_checks
 from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, values
-from tests.rows import Q1, add_rows, at, company_row, extract, fund_row
+from tests.rows import Q1, add_rows, at, company_row, extract, fund_row, micros
 from tests.stops import stopping_after
 
 
@@ -121,8 +121,8 @@ def test_readers_keep_the_last_extract_that_passed(spark, tables, warehouse_dir)
     first_runs = [(at(1), 1, False, None, None), (at(2), 0, True, at(2), 1), (at(3), 1, False, at(2), 1)]
     assert run() == first_runs
     published = Warehouse(spark, warehouse_dir)
-    assert set(published) == {*map(stored_name, MARTS), publication.PUBLICATION_RUNS}
-    offenders = candidate_warehouse(published, at(3)).read(CHECK_OFFENDERS)
+    assert set(published) == {*map(stored_name, MODEL_TABLES), publication.PUBLICATION_RUNS}
+    offenders = candidate_warehouse(published, micros(at(3))).read(CHECK_OFFENDERS)
     assert values(offenders, "check_name") == ["transaction_date_valid"]
 
     add_rows(data_dir, "fund_extracts", extract(at(4), *funds, april_call))

@@ -10,10 +10,10 @@ from fundnav.defaults import DELIVERY_DATE, SNAPSHOT_DATE
 from fundnav.jobs import all_jobs
 from tests.compare import assert_same_table, sql_result
 
-JOBS = all_jobs()
+JOBS = {name: job for name, job in all_jobs().items() if "data_dir" in inspect.signature(job).parameters}
 
 # The rows of these jobs follow the state of a warehouse and not the size of their input, so they have own tests.
-WAREHOUSE_JOBS = {"selective_rebuild", "scheduled_quality_run", "quality_backfill", "published_reports"}
+STATEFUL = {"selective_rebuild", "refresh_model", "scheduled_quality_run", "quality_backfill", "published_reports"}
 
 
 def run_date_of(job: str) -> dict:
@@ -45,6 +45,6 @@ def test_job_matches_its_sql(job, results, data_dir):
     assert_same_table(results[job].result(), sql_result(job, data_dir))
 
 
-@pytest.mark.parametrize("job", [job for job in JOBS if not has_crosscheck(job) and job not in WAREHOUSE_JOBS])
+@pytest.mark.parametrize("job", [job for job in JOBS if not has_crosscheck(job) and job not in STATEFUL])
 def test_job_without_sql_has_rows_exactly_if_its_input_has(job, results, data_dir, empty_dir):
     assert (results[job].result().num_rows == 0) == (data_dir == empty_dir)

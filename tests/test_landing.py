@@ -118,4 +118,7 @@ def test_archived_extracts_are_never_rewritten_or_half_visible(spark, tables, wa
     assert set(archive().inputFiles()) == first_files
     assert_matches_sql(archive_extracts(spark, data_dir, warehouse_dir), "archive_extracts", data_dir)
     assert set(archive().inputFiles()) > first_files
-    assert_same_rows(archive().drop("extract_date"), read_table(spark, data_dir, "fund_extracts"))
+    offered = read_table(spark, data_dir, "fund_extracts")
+    assert_same_rows(archive().select(offered.columns), offered)
+    lineage = [(f"part-{file}.parquet", row) for file in (0, 1) for row in (1, 2, 3)]
+    assert values(archive(), "file_name", "row_number") == lineage

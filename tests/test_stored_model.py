@@ -9,7 +9,7 @@ from fundnav.model.recipes import with_dependants
 from fundnav.plans.audits import check_advisories
 from fundnav.plans.build import model_warehouse, selective_rebuild
 from fundnav.plans.catalog import catalog_build
-from fundnav.plans.layers import create_catalog_view, read_models, stored_name
+from fundnav.plans.layers import read_models, stored_name
 from fundnav.plans.publication import gated_publication
 from fundnav.plans.schedule import (
     OUTCOME_HISTORY,
@@ -19,6 +19,7 @@ from fundnav.plans.schedule import (
     scheduled_quality_run,
 )
 from fundnav.plans.tables import dim_date
+from fundnav.plans.views import create_catalog_view
 from fundnav.quality.checks import ChecksFailed
 from fundnav.reports.exposure import company_exposure, exposure_rollup, plug_exposure, top_exposures
 from fundnav.reports.methods import method_comparison_summary, report_method_comparison
@@ -74,9 +75,8 @@ def test_published_reports_follow_the_served_version_only(spark, tables, warehou
     gated_publication(spark, data_dir, warehouse_dir)
     assert summary(NO_FOLDER) == [(Q1, at(3), 0, 0, 0, 0, None, 0, None)]
 
-    dim_date(spark, data_dir, warehouse_dir)
     with pytest.raises(ValueError, match="gate"):
-        summary(NO_FOLDER)
+        dim_date(spark, data_dir, warehouse_dir)
 
 
 def test_dependants_come_after_their_parents():
@@ -118,10 +118,10 @@ def test_a_catalog_rebuild_points_every_name_at_the_new_rows(spark, tables, ware
 
 def test_a_withdrawn_extract_reaches_no_reader(spark, tables, warehouse_dir):
     data_dir = tables(fund_extracts=extract(at(1), *FUNDS), company_extracts=extract(at(1), *COMPANIES))
-    create_catalog_view(spark, "preparation", "stg_fund_data", f"{data_dir}/fund_data.parquet")
     gated_publication(spark, data_dir, warehouse_dir, register_views=True)
     assert values(spark.table("presentation.fct_fund_nav"), "nav") == [6, 9]
 
+    create_catalog_view(spark, "preparation", "stg_fund_data", f"{data_dir}/fund_data.parquet")
     add_rows(data_dir, "fund_extracts", extract(at(1), fund_row("Unknown type", Q1, 1)))
     assert values(gated_publication(spark, data_dir, warehouse_dir, register_views=True), "published") == [False]
     assert not spark.catalog.tableExists("presentation.fct_fund_nav")
