@@ -1,4 +1,4 @@
-"""A small classification tree (CART) that predicts as a Spark expression, so it also works inside an array."""
+"""A small classification tree (after Quinlan's C4.5) that predicts as a Spark expression, even inside an array."""
 
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -18,15 +18,22 @@ class Split(NamedTuple):
 Tree = Split | bool
 
 
+def _entropy(part: np.ndarray | int, whole: np.ndarray | int) -> np.ndarray:
+    """The information that it takes to tell, for each of ``whole`` rows, whether it is in the ``part``."""
+    return sum(count * np.log(whole / np.maximum(count, 1)) for count in (part, whole - part))
+
+
 def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The least Gini impurity that a threshold on these values leaves, and that threshold."""
+    """The gain ratio of the most informative threshold on these values, and that threshold."""
     order = np.argsort(values)
-    values, hits, rows = values[order], np.cumsum(labels[order])[:-1], np.arange(1, len(values))
-    sides = [(hits, rows), (labels.sum() - hits, len(values) - rows)]
-    impurity = sum(true * (size - true) / size for true, size in sides)
-    impurity[values[:-1] == values[1:]] = np.inf
-    best = impurity.argmin()
-    return float(impurity[best]), float(values[best : best + 2].mean())
+    values, hits = values[order], np.cumsum(labels[order])
+    if not len(rows := np.flatnonzero(np.diff(values)) + 1):
+        return -1.0, float(values[0])
+    left = _entropy(hits[rows - 1], rows) + _entropy(hits[-1] - hits[rows - 1], len(values) - rows)
+    low = rows[left.argmin()]
+    # Choosing among many thresholds costs information too, which keeps a chance cut from winning.
+    gain = _entropy(hits[-1], len(values)) - left.min() - np.log(len(rows))
+    return float(gain / _entropy(low, len(values))), float(values[low - 1 : low + 1].mean())
 
 
 def fit_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int, split_cost: float) -> Tree:
@@ -41,7 +48,7 @@ def fit_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int,
         if levels == 0 or leaf[1] <= split_cost:
             return leaf
         cuts = {name: _best_cut(values[rows], labels[rows]) for name, values in features.items()}
-        feature = min(cuts, key=lambda name: cuts[name][0])
+        feature = max(cuts, key=lambda name: cuts[name][0])
         is_low = features[feature][rows] <= cuts[feature][1]
         (low, low_cost), (high, high_cost) = grow(rows[is_low], levels - 1), grow(rows[~is_low], levels - 1)
         split = Split(feature, cuts[feature][1], low, high), low_cost + high_cost + split_cost

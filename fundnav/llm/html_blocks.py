@@ -18,7 +18,9 @@ _PIECE = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
+
+# Python refuses to convert thousands of digits. Without leading zeros, the first eight tell if they name a character.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio button canvas iframe noscript object select svg template video".split())
@@ -37,7 +39,8 @@ class Element(NamedTuple):
     """Elements are numbered in page order, from 0 for the page itself. ``block`` is the innermost block element."""
 
     tag: str = ""
-    names: str = ""
+    classes: str = ""
+    id: str = ""
     parent: int = 0
     block: int = 0
     in_link: bool = False
@@ -90,7 +93,8 @@ class _Flattener:
         is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
         element = Element(
             tag,
-            names=" ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop")))),
+            classes=" ".join(filter(None, map(attributes.get, ("class", "role")))),
+            id=attributes.get("id", ""),
             parent=self._stack[-1],
             block=number if tag in _BLOCKS else outer.block,
             in_link=outer.in_link or (tag == "a" and "href" in attributes),
@@ -118,7 +122,7 @@ def flatten(html: str) -> tuple[list[Element], list[Block]]:
     flattener = _Flattener()
     for piece in _PIECE.finditer(html):
         if piece["text"]:
-            flattener.add_text(unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", piece["text"])))
+            flattener.add_text(unescape(_LONG_REFERENCE.sub(r"&#\1", piece["text"])))
         elif piece["end"]:
             flattener.end_tag(piece["tag"].lower())
         elif piece["tag"]:

@@ -1,28 +1,21 @@
 """Extract the main text of web pages by classifying their text blocks (after Kohlschütter et al., 2010).
 
-A decision tree judges each block by the word count and link density of itself and of its two neighbours, and by
-how prominent the markup makes it. Python flattens the page. The neighbours' features, the tree and the joining are
-Spark expressions over each page's array of blocks, so nothing is shuffled.
+One learnt decision tree judges each block by the word count and link density of itself, of the blocks before and after
+it and of its branch of the page, and by a few counts of the tags around it. Python flattens and measures the page. The
+neighbours, the tree and the joining are Spark expressions over each page's array of blocks, so nothing is shuffled.
 """
 
-import re
-from importlib.resources import files
-
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundnav.llm.arrays import valid_utf8
-from fundnav.llm.decision_tree import Split, Tree, fit_tree, predict
+from fundnav.llm.decision_tree import Tree, fit_tree, predict
 from fundnav.llm.frames import named, pack, unpack, with_batch_results
-from fundnav.llm.html_layout import BLOCK_TYPE, text_blocks
+from fundnav.llm.html_examples import MAIN_MARK, marked_pages
+from fundnav.llm.html_layout import BLOCK_TYPE, Measures, text_blocks
 
 _SEPARATOR = "\n\n"
-_LAYOUT_TAG = re.compile(r"<(/?)(?:article|aside|div|footer|header|main|nav|section)\b[^>]*>")
-
-# In the bundled pages, this sign opens each block of the main text.
-_MAIN_MARK = "¶"
 
 
 def _with_blocks(pages: DataFrame) -> DataFrame:
@@ -37,31 +30,29 @@ def _with_blocks(pages: DataFrame) -> DataFrame:
 
 def _features(place: Column) -> dict[str, Column]:
     """The features of the block at ``place``. Beyond either end of the page they are 0."""
-    block, previous, following = (F.get("blocks", place + step) for step in (0, -1, 1))
-    features = {name: block[name] for name in ("is_flat", "prominence", "link_density", "words")}
-    for name in ("link_density", "words"):
-        features |= {f"previous_{name}": previous[name], f"next_{name}": following[name]}
-    return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
+    own, previous, following = (F.get("blocks", place + step)["measures"] for step in (0, -1, 1))
+    features = {}
+    for name in ("words", "link_density"):
+        number = Measures._fields.index(name)
+        features[f"previous_{name}"] = F.zeroifnull(previous[number])
+        features[f"next_{name}"] = F.zeroifnull(following[number])
+    return features | {name: own[number] for number, name in enumerate(Measures._fields)}
 
 
 def bundled_examples(spark: SparkSession) -> DataFrame:
-    """A few hand-labelled pages of common layouts, as rows of (html, text).
-
-    Each comes three times: as written, with nameless divisions for its layout, and with no layout at all. The
-    latter two teach the classifier what to go by when the markup says little or nothing.
-    """
-    pages = files(__package__).joinpath("labelled_pages.html").read_text(encoding="utf-8").split("<!DOCTYPE html>")[1:]
-    pages += [_LAYOUT_TAG.sub(plain, page) for plain in (r"<\1div>", "<hr>") for page in pages]
-    texts = [_SEPARATOR.join(text for text, *_ in text_blocks(page) if text.startswith(_MAIN_MARK)) for page in pages]
-    columns = [[value.replace(_MAIN_MARK, "") for value in values] for values in (pages, texts)]
-    return spark.createDataFrame(pa.table(columns, ["html", "text"]))
+    """Labelled pages of common layouts, with and without telling tags and names, as rows of (html, text)."""
+    marked = spark.createDataFrame(pa.table({"blocks": marked_pages()}))
+    pages = _with_blocks(marked.withColumn("html", F.replace("blocks", F.lit(MAIN_MARK))))
+    main = F.filter(F.col("blocks")["text"], lambda text: text.startswith(MAIN_MARK))
+    return pages.select("html", F.replace(F.array_join(main, _SEPARATOR), F.lit(MAIN_MARK)).alias("text"))
 
 
-def fit_block_classifier(examples: DataFrame, max_blocks: int = 100_000, depth: int = 8, split_cost: float = 2) -> Tree:
+def fit_block_classifier(
+    examples: DataFrame, max_blocks: int = 100_000, depth: int = 24, split_cost: float = 4
+) -> Tree:
     """Fit the tree on rows of (html, text), where ``text`` is the page's main text as it should be extracted.
 
-    At most ``max_blocks`` of their blocks, drawn by a hash, make up the labelled table. The first split is
-    fixed, so that the rules for pages without structure never cut into an article that the markup sets apart.
+    At most ``max_blocks`` of their blocks, drawn by a hash, make up the labelled table.
     """
     pages = _with_blocks(examples.select(F.col("html").alias("blocks"), F.split("text", _SEPARATOR).alias("wanted")))
 
@@ -71,21 +62,17 @@ def fit_block_classifier(examples: DataFrame, max_blocks: int = 100_000, depth:
         return F.struct(F.xxhash64(block, place).alias("draw"), is_main.alias("is_main"), *features)
 
     table = pages.select(F.inline(F.transform("blocks", labelled))).orderBy("draw").limit(max_blocks).toArrow()
-
-    def branch(is_flat: bool) -> Tree:
-        rows = table.filter(pc.field("is_flat") == float(is_flat)) or table
-        features = {name: rows[name].to_numpy() for name in rows.column_names[2:]}
-        return fit_tree(features, rows["is_main"].to_numpy(), depth, split_cost)
-
-    return Split("is_flat", 0.5, branch(False), branch(True))
+    features = {name: table[name].to_numpy().astype(float) for name in table.column_names[2:]}
+    return fit_tree(features, table["is_main"].to_numpy(), depth, split_cost)
 
 
 def extract_main_text(pages: DataFrame, classifier: Tree, html_column: str = "html") -> DataFrame:
     """Add ``text``: the blocks that the classifier keeps, in page order and joined by a blank line.
 
     Character references are decoded, and white space within a block, line breaks included, becomes one space. A
-    null page, or one without main text, gives an empty text. Missing and stray end tags are tolerated. Every row
-    stands on its own, a repeated one too.
+    null page, or one without main text, gives an empty text. Missing and stray end tags are tolerated. A page of any
+    length or depth is read whole, in linear time. Every row stands on its own, a repeated one too, and an empty table
+    gives no rows.
     """
     kept = F.filter("blocks", lambda _, place: predict(classifier, _features(place)))
     return unpack(_with_blocks(pack(pages, blocks=named(html_column))), text=F.array_join(kept["text"], _SEPARATOR))

@@ -1,112 +1,197 @@
-"""What a page's markup says about each block of text, as features for the block classifier."""
+"""Measurements of each block of text and of its surroundings, as features for the block classifier.
+
+Nothing here decides whether a block is kept. The markup says which blocks are neighbours in a wider sense than being
+next to each other: a block's *branch* is the largest element around it that does not hold the page's title.
+"""
 
 import re
-from collections import Counter
-from enum import IntEnum
+from collections.abc import Iterable
+from itertools import accumulate
+from typing import NamedTuple
 
 from fundnav.llm.html_blocks import Block, Element, flatten
 
-BLOCK_TYPE = "struct<text: string, words: int, link_density: double, prominence: double, is_flat: boolean>"
 
+class Measures(NamedTuple):
+    """Prose is the words outside links. Tags and names count only on the way from the block up to its branch."""
+
+    words: float
+    link_density: float
+    heading_level: float
+    is_text_tag: float
+    blocks_since_title: float
+    link_blocks_since_title: float
+    prose_since_title: float
+    blocks_nearer_title: float
+    share_nearer_title: float
+    branch_words: float
+    branch_link_density: float
+    branch_block_words: float
+    branch_prose_share: float
+    boxes: float
+    articles_entered: float
+    articles_left: float
+    articles_shared: float
+    margin_tags: float
+    class_hint: float
+    id_hint: float
+
+
+BLOCK_TYPE = "struct<text: string, measures: array<float>>"
+
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
+_TEXT_TAGS = {"blockquote", "dd", "dt", "figcaption", "li", "p", "pre", "td", "th", *_HEADINGS}
+_BOX_TAGS = {"article", "div", "section"}
+_ARTICLE_TAGS = {"article", "main"}
+_MARGIN_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
+
+# These elements structure a text, and do not set its title apart from the rest of it.
+_PARTS_OF_A_TEXT = {"header", "hgroup", "section"}
+
+# Nor does a box that is the lesser part of its parent and has just this many blocks: a title, a standfirst, a byline.
+_HEAD_BLOCKS = 3
+
+# Words that designers like to name the things around a text with.
+_HINTS = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|foot(?:er)?|menu|nav(?:bar|igation)?|"
+    r"newsletter|notice|promo\w*|related|repl(?:y|ies)|shar(?:e|ing)|sidebar|social|sponsor\w*|subscribe|widget"
+)
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-class _Region(IntEnum):
-    FURNITURE = 0
-    UNMARKED = 1
-    CONTENT = 2
-    ARTICLE = 3
+# A title is judged by the prose of this many blocks after it, up to this many words.
+_LEAD_BLOCKS, _LEAD_WORDS = 6, 40
 
 
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
-_FURNITURE_NAMES = re.compile(
-    r"\b(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|copyright|"
-    r"dialog|foot(?:er)?|form|masthead|menu\w*|modal|nav(?:bar|igation)?|newsletter|notice|pagination|popup|promo\w*|"
-    r"related|repl(?:y|ies)|search|shar(?:e|ing)|side(?:bar)?|social|sponsor\w*|subscribe|toolbar|widget)\b"
-)
-_CONTENT_NAMES = re.compile(r"\b(?:article|content|entry|main|post|story)\b")
-_HEADER_NAMES = re.compile(r"\bheader\b")
+class _Branch(NamedTuple):
+    """An element's branch ``root``, the child of their common ancestor on the ``title_side``, and what lies between."""
 
-# Class names such as has-sidebar or category-social describe an element's surroundings or topic, not the element.
-_DESCRIPTIONS = re.compile(r"\b(?:has|no|with|category|tag)-\S+")
-_NAME_BREAKS = re.compile(r"[_\d]|(?<=[a-z])(?=[A-Z])")
+    root: int
+    title_side: int
+    boxes: int = 0
+    articles: int = 0
+    margin_tags: int = 0
+    class_hint: float = 0.0
+    id_hint: float = 0.0
 
-# These elements structure a text, and do not set it apart from the one around it.
-_PARTS_OF_A_TEXT = {"blockquote", "dl", "figure", "li", "ol", "section", "ul"}
 
-# The container of a page's title counts as if it had this many more words.
-_TITLE_WORDS = 60
+def _hint(names: str) -> float:
+    """The largest share of hinting words in any of the names. A name's last word says most, and counts twice."""
+    parts = [[*own, own[-1]] for own in map(_NAME_PART.findall, names.split()) if own]
+    return max((sum(bool(_HINTS.fullmatch(part.lower())) for part in own) / len(own) for own in parts), default=0)
 
 
-def _totals(elements: list[Element], own: Counter) -> Counter:
-    """For each element, the sum over itself and all elements within it."""
+def _totals(elements: list[Element], blocks: list[Block], values: Iterable[int]) -> list[int]:
+    """For each element, the sum of the values of the blocks within it."""
+    totals = [0] * len(elements)
+    for block, value in zip(blocks, values):
+        totals[block.element] += value
     for number in range(len(elements) - 1, 0, -1):
-        own[elements[number].parent] += own[number]
-    return own
-
-
-def _prose(block: Block) -> int:
-    return len(block.words) - block.linked_words
-
-
-def _regions(elements: list[Element]) -> list[_Region]:
-    """Each element's region. One that is named like furniture but holds the titled content is only a wrapper."""
-    names = [f"{e.tag} {e.names and _DESCRIPTIONS.sub('', _NAME_BREAKS.sub('-', e.names).lower())}" for e in elements]
-    is_content = [bool(_CONTENT_NAMES.search(own)) for own in names]
-    titles = _totals(elements, Counter(number for number, element in enumerate(elements) if element.tag == "h1"))
-    contents = (number for number, e in enumerate(elements) if e.tag == "main" or is_content[number] and titles[number])
-    wraps_content, regions = _totals(elements, Counter(contents)), [_Region.UNMARKED]
-    for number, element in enumerate(elements[1:], 1):
-        around, own = regions[element.parent], names[number]
-        looks_like_furniture = _FURNITURE_NAMES.search(own) or (around < _Region.CONTENT and _HEADER_NAMES.search(own))
-        if around == _Region.FURNITURE or element.tag in ("html", "body"):
-            regions.append(around)
-        elif element.tag in _FURNITURE_TAGS or (looks_like_furniture and not wraps_content[number]):
-            regions.append(_Region.FURNITURE)
-        elif element.tag == "article":
-            regions.append(_Region.ARTICLE)
-        else:
-            regions.append(max(around, _Region.CONTENT) if is_content[number] else around)
-    return regions
-
-
-def _containers(elements: list[Element], blocks: list[Block]) -> list[int]:
-    """For each block, the innermost element that holds others too. Siblings with the same names count as one."""
-    held, containers, namesakes = _totals(elements, Counter(block.element for block in blocks)), [0], {}
-    for number, element in enumerate(elements[1:], 1):
-        if held[number] < 2 or element.tag in _PARTS_OF_A_TEXT or element.block != number:
-            containers.append(containers[element.parent])
-        else:
-            containers.append(namesakes.setdefault((element.parent, element.names or number), number))
-    return [containers[block.element] for block in blocks]
-
-
-def text_blocks(html: str) -> list[tuple]:
-    """The visible blocks of a page in order, as values of ``BLOCK_TYPE``.
-
-    ``prominence`` is 1 in an article element, and 0 in marked furniture or outside the marked content. Otherwise it
-    is the prose of the block's container relative to the page's best, and halfway from there to 1 in marked content.
-    A title counts with the block after it. A container ``is_flat`` if it also holds most of the page's menus.
+        totals[elements[number].parent] += totals[number]
+    return totals
+
+
+def _depths(elements: list[Element], tags: set[str]) -> list[int]:
+    """For each element, how many with one of the tags it is in, itself included."""
+    depths = [0]
+    for element in elements[1:]:
+        depths.append(depths[element.parent] + (element.tag in tags))
+    return depths
+
+
+def _title(levels: list[int], prose: list[int], margins: list[int], articles: list[int]) -> int:
+    """The first top heading with the most prose right after it, or else the first long block.
+
+    One in an article element counts for more, and one in a margin for less.
     """
+    standing = [(1 + 3 * bool(article)) / (1 + 9 * margin) for margin, article in zip(margins, articles)]
+
+    def lead(place: int) -> float:
+        words = 0
+        for later in range(place + 1, min(place + 1 + _LEAD_BLOCKS, len(prose))):
+            if levels[later] and later > place + 1:
+                break
+            words += prose[later] * (margins[later] == margins[place])
+        return min(words, _LEAD_WORDS) * standing[place] / levels[place] ** 2
+
+    weighted = [words * weight for words, weight in zip(prose, standing)]
+    long_enough = max(weighted) / 2
+    first_long = next(place for place, words in enumerate(weighted) if words >= long_enough)
+    headings = (place for place, level in enumerate(levels) if level in (1, 2) and lead(place))
+    return max(headings, key=lead, default=first_long)
+
+
+def _title_sides(elements: list[Element], title: int, blocks_in: list[int], prose_in: list[int]) -> dict[int, int]:
+    """For each element around the title, the largest one within it that groups the title with a text."""
+    sides, number = {0: 0}, title
+    while number:
+        tag, parent = elements[number].tag, elements[number].parent
+        is_head = blocks_in[number] <= _HEAD_BLOCKS and 2 * prose_in[number] < prose_in[parent]
+        groups_text = tag in _ARTICLE_TAGS or not (is_head or tag in _PARTS_OF_A_TEXT)
+        sides[parent], number = number if groups_text else sides.get(number, number), parent
+    return sides
+
+
+def _branches(elements: list[Element], toward_title: dict[int, int]) -> list[_Branch]:
+    branches = []
+    for number, element in enumerate(elements):
+        if number in toward_title:
+            branches.append(_Branch(number, toward_title[number]))
+            continue
+        outer = branches[element.parent]
+        branches.append(
+            _Branch(
+                number if element.parent in toward_title else outer.root,
+                outer.title_side,
+                outer.boxes + (element.tag in _BOX_TAGS),
+                outer.articles + (element.tag in _ARTICLE_TAGS),
+                outer.margin_tags + (element.tag in _MARGIN_TAGS),
+                max(outer.class_hint, _hint(element.classes)) if element.classes else outer.class_hint,
+                max(outer.id_hint, _hint(element.id)) if element.id else outer.id_hint,
+            )
+        )
+    return branches
+
+
+def text_blocks(html: str) -> list[tuple[str, Measures]]:
+    """The visible blocks of a page in order, as values of ``BLOCK_TYPE``."""
     elements, blocks = flatten(html)
-    by_element = _regions(elements)
-    regions, containers = [by_element[block.element] for block in blocks], _containers(elements, blocks)
-    is_title = [elements[block.element].tag == "h1" for block in blocks]
-    for place in range(len(blocks) - 1):
-        if is_title[place] and _Region.FURNITURE < regions[place] <= regions[place + 1]:
-            regions[place], containers[place] = regions[place + 1], containers[place + 1]
-
-    best_region = max([_Region.UNMARKED, *(region for region, block in zip(regions, blocks) if _prose(block))])
-    scores, link_blocks = Counter(), Counter()
-    for block, region, container, titled in zip(blocks, regions, containers, is_title):
-        scores[container] += _prose(block) + titled * _TITLE_WORDS if region == best_region else 0
-        link_blocks[container if region == _Region.UNMARKED else None] += not _prose(block)
-    floor, best_score = (best_region - _Region.UNMARKED) / 2, max([1, *scores.values()])
-    return [
-        (
-            " ".join(block.words),
-            len(block.words),
-            block.linked_words / len(block.words),
-            floor + (1 - floor) * scores[container] / best_score if region == best_region else 0.0,
-            2 * link_blocks[container] > link_blocks.total(),
+    if not blocks:
+        return []
+    words = [len(block.words) for block in blocks]
+    prose = [len(block.words) - block.linked_words for block in blocks]
+    levels = [_HEADINGS.get(elements[block.element].tag, 0) for block in blocks]
+    margins, articles = _depths(elements, _MARGIN_TAGS), _depths(elements, _ARTICLE_TAGS)
+    title = _title(levels, prose, *([depths[block.element] for block in blocks] for depths in (margins, articles)))
+    title_element = blocks[title].element
+    words_in, prose_in, blocks_in = (_totals(elements, blocks, values) for values in (words, prose, [1] * len(blocks)))
+    branches = _branches(elements, _title_sides(elements, title_element, blocks_in, prose_in))
+    prose_to, link_blocks_to = list(accumulate(prose, initial=0)), list(accumulate(not count for count in prose))
+
+    measured, first_places = [], {}
+    for place, block in enumerate(blocks):
+        branch = branches[block.element]
+        shared = articles[block.element] - branch.articles
+        measures = Measures(
+            words=words[place],
+            link_density=1 - prose[place] / words[place],
+            heading_level=levels[place],
+            is_text_tag=float(elements[block.element].tag in _TEXT_TAGS),
+            blocks_since_title=place - title,
+            link_blocks_since_title=link_blocks_to[place] - link_blocks_to[title],
+            prose_since_title=max(prose_to[first_places.setdefault(branch.root, place)] - prose_to[title + 1], 0),
+            blocks_nearer_title=blocks_in[branch.title_side] - blocks_in[title_element],
+            share_nearer_title=(prose_in[branch.title_side] - prose_in[title_element]) / max(prose_in[0], 1),
+            branch_words=words_in[branch.root],
+            branch_link_density=1 - prose_in[branch.root] / words_in[branch.root],
+            branch_block_words=words_in[branch.root] / blocks_in[branch.root],
+            branch_prose_share=prose_in[branch.root] / max(prose_in[0], 1),
+            boxes=branch.boxes,
+            articles_entered=branch.articles,
+            articles_left=articles[elements[title_element].parent] - shared,
+            articles_shared=shared,
+            margin_tags=branch.margin_tags,
+            class_hint=branch.class_hint,
+            id_hint=branch.id_hint,
         )
-        for block, region, container in zip(blocks, regions, containers)
-    ]
+        measured.append((" ".join(block.words), measures))
+    return measured

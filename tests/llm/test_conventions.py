@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundnav.llm.bpe import decode, encode
 from fundnav.llm.embedding_dedup import mark_near_vectors
 from fundnav.llm.exact_dedup import mark_exact_copies
-from fundnav.llm.html_extraction import extract_main_text
+from fundnav.llm.html_extraction import bundled_examples, extract_main_text, fit_block_classifier
 from fundnav.llm.jobs import load_vocabulary, load_word_vocabulary
 from fundnav.llm.language_id import fit_language_model, identify_languages
 from fundnav.llm.licenses import scan_licenses
@@ -34,6 +34,10 @@ def round_trip(rows):
     return decode(encode(rows, vocabulary), vocabulary)
 
 
+def main_text(rows):
+    return extract_main_text(rows, fit_block_classifier(bundled_examples(rows.sparkSession)))
+
+
 def packed(rows):
     return assign_sequences(cut_into_pieces(encode(rows, load_word_vocabulary()), 64, end_id=1), 64)
 
@@ -47,7 +51,7 @@ OPERATORS = {
     "near": (mark_near_copies, ["n_shingles", "component_id", "kept"]),
     "mix": (lambda rows: plan_mix(rows, [1]), ["size", "source_size", "target", "taken"]),
     "language": (lambda rows: identify_languages(rows, fit_language_model(rows)), ["lang_pred", "score", "lang_runs"]),
-    "html": (lambda rows: extract_main_text(rows, classifier=True), ["text"]),
+    "html": (main_text, ["text"]),
     "vectors": (mark_near_vectors, ["n_links", "component_id", "kept"]),
     "pii": (lambda rows: pseudonymize(rows, "made-up key"), ["pseudonymized", "findings"]),
     "whitening": (lambda rows: whiten(rows, fit_whitening(rows)), ["whitened"]),

@@ -2,11 +2,14 @@
 
 import html
 import re
+from itertools import count
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from fundnav.llm.decision_tree import Split, fit_tree
+from fundnav.llm.html_blocks import flatten
 from fundnav.llm.html_extraction import bundled_examples, extract_main_text, fit_block_classifier
 from fundnav.llm.jobs import page_texts
 from tests.llm.corpus import sample_table
@@ -33,6 +36,12 @@ PAGES = {
     "references": ("<article><p> &lt;b&gt; &amp;amp;\n\t&eacute;&#x1F642; 1 < 2<br>x", "<b> &amp; é🙂 1 < 2 x"),
     "inline markup": ("<article>un<i>believ</i>able ", "unbelievable"),
     "broken": (f"<![x[ y ]]><?z><ARTICLE title='>'><svg/>a&#{'9' * 5_000};" + "<a b=\"" * 50_000, "a\ufffd"),
+    "padded reference": (f"<article>&#{'0' * 5_000}65;&#0;", "A\ufffd"),
+    "topical ids": (f"<article><h1>Pears</h1><p>{FIRST}<section id=related-work><p>{SECOND}</section>", PEARS),
+    "open for comments": (f"<article class='post comments-open'><h2>Pears</h2><p>{FIRST}<p>{SECOND}</article>", PEARS),
+    "page builder": (f"<main><h1>Pears</h1><div class=site-widget-container><p>{FIRST}<p>{SECOND}</div></main>", PEARS),
+    "teaser": (f"<div class=content>{STORY}</div><article><h3>Pears</h3><p>3 min read</article>", TEXT),
+    "discussion": (f"<article>{STORY}</article><section id=discussion><article>{CHATTER}</article></section>", TEXT),
     "plain text": (FIRST, FIRST),
     "only a menu": (MENU, ""),
     "empty": ("", ""),
@@ -43,20 +52,49 @@ PAGES = {
 
 
 @pytest.fixture(scope="module")
-def extracted(spark):
+def classifier(spark):
+    return fit_block_classifier(bundled_examples(spark))
+
+
+@pytest.fixture(scope="module")
+def extracted(spark, classifier):
     pages = spark.createDataFrame([(name, page) for name, (page, _) in PAGES.items()], "name string, html string")
-    return dict(extract_main_text(pages, fit_block_classifier(bundled_examples(spark))).drop("html").collect())
+    return dict(extract_main_text(pages, classifier).drop("html").collect())
 
 
 @pytest.mark.parametrize("name", PAGES)
-def test_held_out_layouts_give_their_main_text(extracted, name):
+def test_odd_and_awkward_pages_give_their_main_text(extracted, name):
     assert extracted[name] == PAGES[name][1]
 
 
+@pytest.mark.parametrize("names", [r"\g<0>", ""], ids=["as written", "without names"])
+def test_held_out_layouts_reach_nine_tenths_in_word_precision_and_recall(spark, classifier, names):
+    numbers, written = count(), Path(__file__).with_name("held_out_pages.html").read_text(encoding="utf-8")
+    filled = re.sub(r"\{(\d+)}", lambda size: " ".join(f"w{next(numbers)}" for _ in range(int(size[1]))), written)
+    pages = re.sub(r' (class|id|role)="[^"]*"', names, filled).split("<!DOCTYPE html>")[1:]
+    main = [block.words for page in pages for block in flatten(page)[1] if block.words[0].startswith("¶")]
+    wanted = set(re.findall(r"w\d+", str(main)))
+    table = spark.createDataFrame([(page.replace("¶", ""),) for page in pages], "html string")
+    found = set(re.findall(r"w\d+", " ".join(row.text for row in extract_main_text(table, classifier).collect())))
+    precision, recall = len(found & wanted) / len(found), len(found & wanted) / len(wanted)
+    assert precision >= 0.9 and recall >= 0.9
+
+
+def test_the_sample_pages_are_judged_by_their_blocks_neighbours(spark, small_dir, classifier):
+    def without_neighbours(tree):
+        """The tree that drops every block for which this one would look at a neighbour."""
+        if isinstance(tree, bool) or tree.feature.startswith(("previous", "next")):
+            return tree is True
+        return tree._replace(low=without_neighbours(tree.low), high=without_neighbours(tree.high))
+
+    pages = spark.read.parquet(f"{small_dir}/pages.parquet")
+    assert {row.text for row in extract_main_text(pages, without_neighbours(classifier)).collect()} == {""}
+
+
 def test_a_tree_learns_a_rule_of_two_features():
     words, links = np.array([1.0, 2, 8, 9, 8, 9, 1, 3]), np.array([0.0, 0, 0, 0, 1, 1, 0, 0])
     tree = fit_tree({"words": words, "links": links}, (words > 5) & (links == 0), depth=3, split_cost=0)
-    assert tree == Split("words", 5.5, False, Split("links", 0.5, True, False))
+    assert tree == Split("links", 0.5, Split("words", 5.5, False, True), False)
 
 
 def test_own_examples_can_teach_a_rule_about_neighbours(spark):
