@@ -7,6 +7,7 @@ file is a piece. ``sha256`` is the checksum of the file's bytes.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from fundnav.functions.text import lower_ascii
 from fundnav.operators.joins import attach, union_all
@@ -23,6 +24,17 @@ LANDED_NOW, LANDED_BEFORE = "landed", "already_landed"
 
 _ENTRY = ["source_table", "extracted_at", "declared_rows", "sha256"]
 
+# Spark fills a column that a file lacks with nulls, or with the default that the schema gives. These defaults, by
+# type, are values that no real column holds in every row, so they tell a lacking column from one that is all null.
+_LACKING = {
+    "string": "'(no such column)'",
+    "bigint": "-987654321987654321",
+    "date": "DATE'1600-02-29'",
+    "decimal(10,6)": "-9876.543219",
+    "decimal(18,2)": "-9876543219876543.21",
+    "decimal(18,4)": "-98765432198765.4321",
+}
+
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """A manifest in Parquet or, if its name ends so, in CSV with a header or in JSON lines."""
@@ -37,25 +49,33 @@ def list_deliveries(spark: SparkSession, landing_dir: str, manifest_path: str) -
     return list_files(spark, landing_dir, "*.parquet").where(~is_manifest)
 
 
-def read_deliveries(files: DataFrame, source_table: str, **options: str) -> DataFrame:
+def _read(files: DataFrame, source_table: str, schema: StructType, **options: str) -> DataFrame:
+    own = files.where(F.col("source_table") == source_table)
+    entries = own.select(*FILE_VERSION, "file_name", F.col("extracted_at").alias("listed_at"))
+    rows = attach(read_files(own, "parquet", schema, **options), entries, FILE_VERSION)
+    lineage = {"extracted_at": F.coalesce("extracted_at", "listed_at"), "row_number": F.col("row_id") + 1}
+    return rows.withColumns(lineage).select(*schema.names, "file_name", "row_number")
+
+
+def read_deliveries(files: DataFrame, source_table: str) -> DataFrame:
     """The rows of the table's files against its declared schema, with ``file_name`` and ``row_number`` from 1.
 
     A row without ``extracted_at`` takes that of its manifest entry. A file that has changed since it was listed gives
     no rows.
     """
-    own = files.where(F.col("source_table") == source_table)
-    entries = own.select(*FILE_VERSION, "file_name", F.col("extracted_at").alias("listed_at"))
-    rows = attach(read_files(own, "parquet", SCHEMAS[source_table], **options), entries, FILE_VERSION)
-    lineage = {"extracted_at": F.coalesce("extracted_at", "listed_at"), "row_number": F.col("row_id") + 1}
-    return rows.withColumns(lineage).select(*SCHEMAS[source_table].names, "file_name", "row_number")
+    return _read(files, source_table, SCHEMAS[source_table])
 
 
 def _count_readable(files: DataFrame, source_table: str) -> DataFrame:
     """Decode every value of the files, and count the rows that each yields before anything in it cannot be read."""
-    rows = read_deliveries(files, source_table, ignoreCorruptFiles="true")
+    time, *required = SCHEMAS[source_table]
+    defaults = {field.name: _LACKING[field.dataType.simpleString()] for field in required}
+    marked = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": defaults[f.name]}) for f in required]
+    rows = _read(files, source_table, StructType([time, *marked]), ignoreCorruptFiles="true")
+    if_lacking = [F.expr(f"if(every({name} <=> {default}), '{name}', NULL)") for name, default in defaults.items()]
     return rows.groupBy("file_name").agg(
         F.count("*").alias("actual_rows"),
-        sum(F.count(name) for name in SCHEMAS[source_table].names).alias("filled_values"),
+        F.array_compact(F.array(*if_lacking)).alias("lacking_columns"),
         F.min("extracted_at").alias("first_extracted_at"),
     )
 
@@ -92,8 +112,9 @@ def verify_deliveries(files: DataFrame, manifest: DataFrame, landed: DataFrame)
     )
     after_reading = (
         F.when(~F.col("declared_rows").eqNullSafe(F.col("actual_rows")), "row_count_mismatch")
-        .when(F.col("sha256") == F.col("checksum"), LANDED_NOW)
-        .otherwise("checksum_mismatch")
+        .when(F.isnull("sha256") | ~F.col("sha256").eqNullSafe(F.col("checksum")), "checksum_mismatch")
+        .when(F.size("lacking_columns") > 0, "missing_columns")
+        .otherwise(LANDED_NOW)
     )
     measured = offered.join(counts, "file_name", "left").join(checksums, "path", "left").fillna({"actual_rows": 0})
     return union_all([measured.withColumn("status", after_reading), names.where(F.isnotnull("status"))])

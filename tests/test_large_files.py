@@ -32,7 +32,7 @@ def write(path: Path, content: str | bytes, seconds: int = 0) -> str:
 
 @pytest.fixture(scope="module")
 def history() -> str:
-    """Sound lines among lines that are made up to be damaged, one longer than many splits, and no last line feed."""
+    """Sound lines, some made up to be damaged, one longer than many splits; no last line feed."""
     rng, sound = random.Random(5), [csv_line("company_data", company_row(n, Q1, n, sector="É, 日本")) for n in range(9)]
     damaged = ["", "\r", "\r\r", '"Fund,1', "a\rb", "Fund,1", sound[0].replace("2021", "2O21"), sound[1] + "\r"]
     lines = [*rng.choices(sound + damaged, k=90), sound[2].replace("Company", "Long" * 300), *damaged]

@@ -27,7 +27,7 @@ FUNDS, COMPANIES = "fund_extracts", "company_extracts"
 
 
 def calls(month: int, *amounts: int) -> pa.Table:
-    return arrow_table(FUNDS, extract(at(month), *[fund_row("Call", Q1, amount) for amount in amounts]))
+    return arrow_table(FUNDS, extract(at(month), *[fund_row("Call", Q1, amount, country=None) for amount in amounts]))
 
 
 class Sender:
@@ -70,6 +70,7 @@ def test_each_fault_holds_back_its_own_file_until_a_sound_copy_comes(spark, send
     (sender.folder / "cut.parquet").write_bytes((sender.folder / "cut.parquet").read_bytes()[:-20])
     sender.send("stray.parquet", calls(1, 5, 5), file_name="lost.parquet")
     sender.send("mistyped.parquet", calls(1, 5).set_column(2, "fund_size", pa.array(["large"])))
+    sender.send("narrow.parquet", calls(1, 5).select(["extracted_at", "region"]))
     sender.send("unsigned.parquet", calls(1, 5), sha256=None)
     sender.send("foreign.parquet", calls(1, 5), source_table="orders")
     sender.send("empty.parquet", calls(1))
@@ -77,12 +78,14 @@ def test_each_fault_holds_back_its_own_file_until_a_sound_copy_comes(spark, send
         sender.send("disputed.parquet", calls(1, 5), row_count=row_count)
 
     for_good = {"stray": "unlisted", "mistyped": "row_count_mismatch", "unsigned": "checksum_mismatch"}
-    for_good |= {"foreign": "unknown_table", "disputed": "conflicting_entries"}
+    for_good |= {"foreign": "unknown_table", "disputed": "conflicting_entries", "narrow": "missing_columns"}
     for_now = {"changed": "checksum_mismatch", "longer": "row_count_mismatch", "cut": "row_count_mismatch"}
     for_now |= {"lost": "missing"}
     sound = ["day=1/a+b {é}", "twice"]
     assert statuses() == for_good | for_now | dict.fromkeys([*sound, "empty"], "landed")
     assert stored(spark, warehouse_dir) == [(f"{name}.parquet", row, 5) for name in sound for row in (1, 2)]
+    narrow = Warehouse(spark, warehouse_dir).read(ANNOUNCED_FILES).where("status = 'missing_columns'").first()
+    assert narrow.lacking_columns == calls(1).column_names[1:-1]
 
     for name in for_now:
         sender.write(f"{name}.parquet", calls(1, 5, 5))
