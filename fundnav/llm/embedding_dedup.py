@@ -1,9 +1,11 @@
 """Link nearly parallel vectors by a subspace pigeonhole join, exactly.
 
 Equal vectors are first reduced to one with a count. Each block of the rotated vectors is range-joined on a grid that
-is finer the more vectors a label has, and the candidates are verified on the original vectors. A crowded cell is cut
-into tiles. No pair ever becomes a row: a tile returns, for each vector, its number of links and one link that ties
-it to its component there. A large group of distinct near copies still takes quadratic time to count, over many tasks.
+is finer the more vectors a label has. Only short codes travel to the cells, which return *groups* of vectors that may
+be similar. Only the members of those are fetched in full and verified.
+
+No pair ever becomes a row, and a crowded cell or group is cut into tiles. A tile returns, for each vector, its number
+of links and one link to its component there. A large group of distinct near copies takes quadratic time to count.
 """
 
 import math
@@ -14,18 +16,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fundnav.llm.frames import look_up, named, pack, rebatch, unpack
 from fundnav.llm.linking import in_tiles, map_tiles, merge_components, slice_of, with_component_id
-from fundnav.llm.subspaces import BLOCK, Grid, rescaled, rotated
+from fundnav.llm.subspaces import Grid, close_pairs, rescaled, rotated
+from fundnav.operators.joins import attach
 from fundnav.session import materialize, materialize_result
 
-_SPACE = ["label", "length"]
-
 # The share of a cell's vectors that each side of a further cut keeps; those near the cut go to both.
 _KEPT_BY_CUT = 0.6
 
+# The sixteen bytes of a code travel as two longs.
+_CODE = ["own_block", "next_block"]
+
 _BATCH_COMPONENTS = 1 << 16
 _ROWS_AT_ONCE = 256
 
@@ -39,33 +42,44 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _with_cells(points: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
-    """Add each vector's rotated ``code``, the ``cuts`` of its grid and the ``cells`` that it has to be in."""
-    needed = F.ceil(F.log(slice_rows / 2 / F.count("*")) / math.log(_KEPT_BY_CUT))
-    points = look_up(points, points.groupBy(_SPACE).agg(F.greatest(needed, F.lit(0)).alias("cuts")), _SPACE)
+def _digest() -> Column:
+    """Stands for ``vector`` where rows meet their verdicts, so that the vectors need not be shuffled for that."""
+    # Adding 0 turns -0.0 into 0.0, as grouping does.
+    return F.unhex(F.sha2(F.transform("vector", lambda value: value + 0).cast("string"), 256))
+
+
+def _cell_members(points: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
+    """Each ``node`` with its code in each ``cell`` that it has to be in. A ``space`` is a label and a length."""
+    cuts = F.greatest(F.ceil(F.log(slice_rows / 2 / F.count("*")) / math.log(_KEPT_BY_CUT)), F.lit(0))
+    spaces = materialize(points.groupBy("label", "length").agg(F.min("node").alias("space"), cuts.alias("cuts")))
+    columns = ["node", "space", "cell", *_CODE]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, "vector", _BATCH_COMPONENTS):
             lengths, all_cuts = batch["length"].to_numpy(), batch["cuts"].to_numpy()
             for length, cuts in set(zip(lengths.tolist(), all_cuts.tolist())):
                 alike = batch.filter((lengths == length) & (all_cuts == cuts))
-                codes, rows = rotated(_matrix(alike["vector"])), np.arange(len(alike) + 1)
-                holders, cells = Grid(threshold, codes.shape[1] // BLOCK, cuts).cells_near(codes)
-                alike = alike.append_column("code", pa.ListArray.from_arrays(rows * codes.shape[1], codes.ravel()))
-                yield alike.append_column("cells", pa.ListArray.from_arrays(np.searchsorted(holders, rows), cells))
+                rows, cells, codes = Grid(threshold, cuts).place(rotated(_matrix(alike["vector"])))
+                holders = alike.select(["node", "space"]).take(rows)
+                yield pa.record_batch([*holders.columns, cells, *codes.view(np.int64).T], columns)
 
-    added = StructType.fromDDL("code array<short>, cells array<long>")
-    return points.mapInArrow(place, StructType([*points.schema, *added]).toNullable())
+    in_spaces = attach(points.select("node", "label", "length", "vector"), spaces, ["label", "length"], "left")
+    return in_spaces.drop("label").mapInArrow(place, ", ".join(f"{name} long" for name in columns))
 
 
-def _tiles(points: DataFrame, slice_rows: int) -> DataFrame:
-    """Tiles in which any two vectors of a cell meet once. They are laid out on ids, and the vectors join last."""
-    members = points.select("node", *_SPACE, F.explode("cells").alias("cell"))
-    cells = members.groupBy(*_SPACE, "cell").count().where(F.col("count") > 1)
-    slices = F.ceil(F.col("count") / slice_rows)
-    sliced = look_up(members, cells, [*_SPACE, "cell"], "inner").withColumn("slice", slice_of(slices))
-    tiles = in_tiles(sliced, F.sequence(F.lit(0), slices - 1)).select("node", "cell", "slice", "low", "high")
-    return look_up(tiles, points.drop("cells", "id"), ["node"])
+def _tiles(members: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
+    """Tiles in which any two nodes with the same keys meet once. ``first`` is their smallest, if they need several."""
+    sizes = members.groupBy(keys).agg(F.ceil(F.count("*") / slice_rows).alias("slices"), F.min("node").alias("first"))
+    sized = attach(members, materialize(sizes.where("slices > 1")), keys, "left")
+    slices = F.coalesce("slices", F.lit(1))
+    tiles = in_tiles(sized.withColumn("slice", slice_of(slices)), F.sequence(F.lit(0), slices - 1))
+    return tiles.drop("slices", "partner")
+
+
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the tile's two slices, which may be the same."""
+    slices = tile["slice"].to_numpy()
+    return np.flatnonzero(slices == tile["low"][0].as_py()), np.flatnonzero(slices == tile["high"][0].as_py())
 
 
 def _join_trees(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -77,19 +91,46 @@ def _join_trees(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             root[:] = root[root]
 
 
+def _group_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """The nodes that have a candidate in a tile of a cell, each with the smallest node that candidates lead to.
+
+    Near copies meet in many cells, which mostly give them the same group. The tiles of a crowded cell share one.
+    """
+    tile = tile.sort_by("node")
+    nodes, (lows, highs) = tile["node"].to_numpy(), _sides(tile)
+    codes, root = np.column_stack([tile[name] for name in _CODE]).view(np.int8), np.arange(len(tile))
+    for left, right in close_pairs(codes[lows], codes[highs], threshold):
+        _join_trees(root, lows[left], highs[right])
+    grouped = pa.table({"node": nodes, "group": pc.coalesce(tile["first"], nodes[root])})
+    return grouped.filter(np.bincount(root)[root] > 1)
+
+
+def _met_earlier(holders: np.ndarray, groups: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs of rows share a group, given that row ``holders[i]`` is in ``groups[i]``."""
+    names = np.unique(groups[np.isin(holders, left)])
+
+    def memberships(rows: np.ndarray) -> np.ndarray:
+        matrix, own = np.zeros((len(rows), len(names)), np.float32), np.isin(holders, rows) & np.isin(groups, names)
+        matrix[np.searchsorted(rows, holders[own]), np.searchsorted(names, groups[own])] = 1
+        return matrix
+
+    return memberships(left) @ memberships(right).T > 0
+
+
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    cell, cuts, low, high = (tile[name][0].as_py() for name in ("cell", "cuts", "low", "high"))
-    nodes, copies, slices = (tile[name].to_numpy() for name in ("node", "copies", "slice"))
-    codes, vectors = _matrix(tile["code"]), rescaled(_matrix(tile["vector"]))
-    grid, squares = Grid(threshold, codes.shape[1] // BLOCK, cuts), (vectors * vectors).sum(axis=1)
-    lows, highs = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
-    links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    """Verify the pairs in a tile of a group. A pair counts only in the first group that it shares."""
+    nodes, copies, (lows, highs) = tile["node"].to_numpy(), tile["copies"].to_numpy(), _sides(tile)
+    vectors = rescaled(_matrix(tile["vector"]))
+    holders, groups = pc.list_parent_indices(tile["groups"]).to_numpy(), pc.list_flatten(tile["groups"]).to_numpy()
+    squares, earlier = (vectors * vectors).sum(axis=1), groups < tile["group"][0].as_py()
+    links, root, is_one_slice = np.zeros(len(tile), np.int64), np.arange(len(tile)), tile["low"][0] == tile["high"][0]
     for start in range(0, len(lows), _ROWS_AT_ONCE):
-        left, right = lows[start : start + _ROWS_AT_ONCE], highs[start + 1 :] if low == high else highs
-        rows, columns, pairs = grid.candidates(cell, codes[left], codes[right])
-        left, right = left[rows], right[columns]
-        pairs &= (left[:, None] < right) | (low != high)
-        pairs &= vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right])) >= threshold
+        left, right = lows[start : start + _ROWS_AT_ONCE], highs[start + 1 :] if is_one_slice else highs
+        pairs = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right])) >= threshold
+        if is_one_slice:
+            pairs &= left[:, None] < right
+        if earlier.any():
+            pairs &= ~_met_earlier(holders[earlier], groups[earlier], left, right)
         links[left] += pairs @ copies[right]
         links[right] += copies[left] @ pairs
         rows, columns = np.nonzero(pairs)
@@ -98,20 +139,29 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes[linked], "root": nodes[root[linked]], "links": links[linked]})
 
 
+def _candidate_groups(points: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
+    """Each node that may be similar to another, with its ``groups``: at most one for each cell that it is in."""
+    tiles = _tiles(materialize(_cell_members(points, threshold, slice_rows)), ["space", "cell"], slice_rows)
+    found = map_tiles(tiles, ["space", "cell"], lambda tile: _group_tile(tile, threshold), "node long, group long")
+    return found.groupBy("node").agg(F.collect_set("group").alias("groups"))
+
+
 def _link_distinct(rows: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
     """Each distinct label and vector with its ``copies``, the rows it ``links`` besides, and its ``component_id``."""
     distinct = rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    numbers = {"length": F.size("vector"), "node": F.monotonically_increasing_id()}
-    points = materialize(distinct.where(F.isnotnull("vector")).withColumns(numbers))
+    added = {"length": F.size("vector"), "node": F.monotonically_increasing_id(), "digest": _digest()}
+    points = materialize(distinct.where(F.isnotnull("vector")).withColumns(added))
 
-    tiles = _tiles(materialize(_with_cells(points, threshold, slice_rows)), slice_rows)
+    candidates = materialize_result(rows.sparkSession, lambda: _candidate_groups(points, threshold, slice_rows))
+    tiles = _tiles(candidates.withColumn("group", F.explode("groups")), ["group"], slice_rows)
+    filled = look_up(tiles, points.select("node", "copies", "vector"), ["node"])
     schema = "node long, root long, links long"
-    found = materialize(map_tiles(tiles, [*_SPACE, "cell"], lambda tile: _link_tile(tile, threshold), schema))
+    found = materialize(map_tiles(filled, ["group"], lambda tile: _link_tile(tile, threshold), schema))
 
     nodes = merge_components(points.select("node", "id", F.col("node").alias("component")), found.drop("links"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     verdicts = look_up(with_component_id(materialize(nodes)), degrees, ["node"]).select("node", "component_id", "links")
-    return look_up(points.drop("id"), verdicts, ["node"])
+    return look_up(points.select("node", "label", "digest", "copies"), verdicts, ["node"])
 
 
 def mark_near_vectors(
@@ -130,7 +180,7 @@ def mark_near_vectors(
 
     A row is linked with nothing if its label is null, or its vector is null, empty or zero or has a null or
     non-finite component. Repeated rows are linked with each other like any equal vectors, and repeats of a kept row
-    are kept too. A null id names a component only if it has no other.
+    are kept too. A null id names a component only if it has no other. An empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -140,7 +190,7 @@ def mark_near_vectors(
     verdicts = materialize_result(vectors.sparkSession, lambda: _link_distinct(rows, threshold, slice_rows))
     component_id = F.coalesce("component_id", "id")
     return unpack(
-        look_up(rows, verdicts, ["label", "vector"]),
+        look_up(rows.withColumn("digest", _digest()), verdicts, ["label", "digest"]),
         n_links=F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1),
         component_id=component_id,
         kept=component_id.eqNullSafe(F.col("id")),

@@ -2,12 +2,12 @@
 
 Unit vectors with a cosine of at least t are at most 2 - 2t apart, squared. A rotation keeps that distance and spreads
 it over all coordinates. Cut into equal blocks, two such vectors are within their share of it in at least one block.
-
-Rotated coordinates are rounded to integers, and the budget allows for that. So every task computes the very same
-distances, and all agree on the one place where a pair counts: its first close block, in the cell of its midpoint.
+In some such block they are also within two shares over that block and the next (Qin and Xiao, 2018). Unrelated vectors
+almost never meet both bounds, so sixteen bytes per vector are enough to find the candidates of a cell.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -15,7 +15,10 @@ import numpy as np
 
 BLOCK = 8
 
-_SCALE = np.iinfo(np.int16).max
+# Rotated vectors are scaled so that their coordinates have this root mean square, which suits signed bytes.
+_SPREAD = 32
+
+_ROWS_AT_ONCE = 256
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -25,68 +28,71 @@ def rescaled(vectors: np.ndarray) -> np.ndarray:
 
 
 def rotated(vectors: np.ndarray) -> np.ndarray:
-    """Integer coordinates of the unit vectors, in whole blocks, after fixed random signs and Hartley transforms."""
+    """The directions of the vectors, in whole blocks, after fixed random signs and Hartley transforms."""
     points = rescaled(vectors)
     points = np.pad(points / np.linalg.norm(points, axis=1, keepdims=True), [(0, 0), (0, -points.shape[1] % BLOCK)])
     for signs in np.random.default_rng(0).choice([-1, 1], (3, points.shape[1])):
         spectrum = np.fft.fft(points * signs, norm="ortho")
         points = spectrum.real - spectrum.imag
-    return np.rint(points * _SCALE).astype(np.int16)
+    return points * _SPREAD * math.sqrt(points.shape[1])
+
+
+def _radius(threshold: float, blocks: int) -> float:
+    """The distance that is the share of so many blocks, and a little for rounding errors."""
+    return _SPREAD * math.sqrt((2 - 2 * threshold) * blocks * BLOCK) + 1e-3
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Cuts each of ``blocks`` blocks into cells, by up to ``cuts`` planes that are dealt over its axes.
+    """Cuts each block into cells, by up to ``cuts`` planes that are dealt over its axes.
 
     A cell's number tells its block, and then its interval on each axis.
     """
 
     threshold: float
-    blocks: int
     cuts: int
 
-    @property
-    def radius(self) -> float:
-        return _SCALE * math.sqrt((2 - 2 * self.threshold) / self.blocks) + math.sqrt(BLOCK) + 1
+    def place(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, cells and codes: a row is in each cell within half the radius, where a midpoint with it can lie.
 
-    def cells_near(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (row, cell), by row, of the cells within half the radius: where a midpoint with the row can be."""
-        doubled = 2.0 * codes.reshape(-1, BLOCK)
-        point = np.arange(len(doubled))
-        cell, spent = point % self.blocks, np.zeros(len(doubled))
+        Its code there is the coordinates of the cell's block and of the next one, rounded and clipped to bytes.
+        """
+        blocks, reach = points.shape[1] // BLOCK, _radius(self.threshold, 1) / 2
+        coordinates, point = points.reshape(-1, BLOCK), np.arange(len(points) * blocks)
+        cell, spent = point % blocks, np.zeros(len(point))
         for axis, edges in enumerate(self._edges()):
-            values = doubled[point, axis, None]
+            values = coordinates[point, axis, None]
             distances = spent[:, None] + (values - np.clip(values, edges[:-1], edges[1:])) ** 2
-            kept, interval = np.nonzero(distances <= self.radius**2)
+            kept, interval = np.nonzero(distances <= reach**2)
             point, cell, spent = point[kept], cell[kept] * (len(edges) - 1) + interval, distances[kept, interval]
-        return point // self.blocks, cell
-
-    def candidates(self, cell: int, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The range join in one cell: rows of ``left``, rows of ``right``, and which pairs of them count here."""
-        block, bounds = cell, []
-        for edges in reversed(self._edges()):
-            block, interval = divmod(block, len(edges) - 1)
-            bounds.insert(0, edges[interval : interval + 2])
-        close = self._close(left, right, block)
-        rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-        close, left, right = close[rows][:, columns], left[rows], right[columns]
-        for axis, (low, high) in enumerate(bounds, block * BLOCK):
-            if np.isfinite([low, high]).any():
-                midpoints = np.add.outer(left[:, axis], right[:, axis], dtype=np.float32)
-                close &= (midpoints >= low) & (midpoints < high)
-        for earlier in range(block):
-            close &= ~self._close(left, right, earlier)
-        return rows, columns, close
+        rounded = np.rint(points).clip(-128, 127).astype(np.int8)
+        codes = np.hstack([rounded.reshape(-1, BLOCK), np.roll(rounded, -BLOCK, axis=1).reshape(-1, BLOCK)])
+        return point // blocks, cell, codes[point]
 
     def _edges(self) -> list[np.ndarray]:
-        """For each axis, twice the quantiles of a coordinate. No interval is narrower than the radius."""
-        spread = NormalDist(0, _SCALE / math.sqrt(self.blocks * BLOCK))
-        most = max(int(1 / (spread.pdf(0) * self.radius)), 1)
+        """For each axis, the quantiles of a coordinate. No interval is narrower than the radius."""
+        spread = NormalDist(0, _SPREAD)
+        most = max(int(1 / (spread.pdf(0) * _radius(self.threshold, 1))), 1)
         counts = [min(len(range(axis, self.cuts, BLOCK)) + 1, most) for axis in range(BLOCK)]
-        return [np.rint([-np.inf, *(2 * edge for edge in spread.quantiles(count)), np.inf]) for count in counts]
+        return [np.array([-np.inf, *spread.quantiles(count), np.inf]) for count in counts]
+
 
-    def _close(self, left: np.ndarray, right: np.ndarray, block: int) -> np.ndarray:
-        left, right = (codes[:, block * BLOCK : (block + 1) * BLOCK].astype(np.float64) for codes in (left, right))
-        distances = left @ (-2 * right.T)
-        distances += (right * right).sum(axis=1)
-        return distances <= (math.floor(self.radius**2) - (left * left).sum(axis=1))[:, None]
+def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left * left).sum(axis=1)[:, None] - 2 * left @ right.T + (right * right).sum(axis=1)
+
+
+def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The range join of two sets of codes, as batches of their row numbers, by a sweep along the first axis.
+
+    Rounding adds at most 1 to the distance on each axis, and clipping adds nothing, so no similar pair is lost.
+    """
+    one, two = (_radius(threshold, blocks) + math.sqrt(blocks * BLOCK) for blocks in (1, 2))
+    left_order, right_order = np.argsort(left[:, 0]), np.argsort(right[:, 0])
+    left, right = left[left_order].astype(np.float32), right[right_order].astype(np.float32)
+    for start in range(0, len(left), _ROWS_AT_ONCE):
+        these = left[start : start + _ROWS_AT_ONCE]
+        first, stop = np.searchsorted(right[:, 0], [these[0, 0] - one, these[-1, 0] + one])
+        close = _squared_distances(these[:, :BLOCK], right[first:stop, :BLOCK]) <= one**2
+        hit = np.flatnonzero(close.any(axis=0))
+        rows, columns = np.nonzero(close[:, hit] & (_squared_distances(these, right[first + hit]) <= two**2))
+        yield left_order[start + rows], right_order[first + hit[columns]]

@@ -6,7 +6,7 @@ import pytest
 
 from fundnav.llm.embedding_dedup import mark_near_vectors
 from fundnav.llm.jobs import near_vectors
-from fundnav.llm.subspaces import BLOCK, Grid, rotated
+from fundnav.llm.subspaces import Grid, close_pairs, rotated
 from tests.compare import values
 from tests.llm.corpus import sample_table, smallest_linked
 
@@ -30,18 +30,22 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("length, cuts", [(3, 5), (20, 0), (64, 3), (64, 30), (200, 12)])
-def test_each_similar_pair_is_a_candidate_in_exactly_one_cell(length, cuts):
-    vectors = clusters(np.random.default_rng(length), [10, 4, 2, 1, 1], length)
-    codes = rotated(vectors)
-    grid = Grid(0.98, codes.shape[1] // BLOCK, cuts)
-    holders, cells = grid.cells_near(codes)
-    times = np.zeros((len(codes), len(codes)), int)
+def test_each_similar_pair_is_a_candidate_in_some_cell(length, cuts):
+    vectors = clusters(np.random.default_rng(length), [300, 10, 4, 2, 1, 1], length)
+    holders, cells, codes = Grid(0.98, cuts).place(rotated(vectors))
+    proposed = np.zeros((len(vectors), len(vectors)), bool)
     for cell in np.unique(cells):
-        members = holders[cells == cell]
-        rows, columns, pairs = grid.candidates(cell, codes[members], codes[members])
-        times[np.ix_(members[rows], members[columns])] += pairs
-    assert times.max() == 1 and times[cosines(vectors) >= 0.98].all()
-    assert not times[cosines(vectors) < 0.5].any()
+        members, own = holders[cells == cell], codes[cells == cell]
+        for left, right in close_pairs(own, own, 0.98):
+            proposed[members[left], members[right]] = True
+    assert proposed[cosines(vectors) >= 0.98].all() and not proposed[cosines(vectors) < 0.5].any()
+
+
+def test_a_pair_that_shares_several_groups_counts_once(spark):
+    vectors = clusters(np.random.default_rng(14), [12] * 40 + [3] * 40, 96)
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    found = mark_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert values(found, "vec_id", "n_links", "component_id", "kept") == brute_force(rows)
 
 
 def test_crowded_cells_and_chains_are_linked_like_brute_force(spark):
