@@ -13,9 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-# Relative to the norm of the matrix, a smaller eigenvalue is too close to rounding error to be divided by.
-NEGLIGIBLE = 1e-10
-
 _EIGENVALUES_PER_INTERVAL = 32
 
 # With this many nodes on a half circle, one projection shrinks what lies this many radii away over 2,000 times.
@@ -25,6 +22,11 @@ _MAX_PROJECTIONS = 20
 _EPSILON = np.finfo(float).eps
 
 
+def negligible(size: int) -> float:
+    """In a matrix of this size and a norm of 1, a smaller eigenvalue is too near rounding error to be divided by."""
+    return 64 * max(size, 64) * _EPSILON
+
+
 class Interval(NamedTuple):
     """It holds ``count`` eigenvalues. The subspace has room for all that are ``in_reach`` of the quadrature."""
 
@@ -69,7 +71,7 @@ def cut_spectrum(matrix: np.ndarray, wanted: int) -> Iterator[Interval]:
     no eigenvalue lies near an end, and equal ones are never parted.
     """
     inertia, high, found = Inertia(matrix), 1.5, 0
-    while found < wanted and high > NEGLIGIBLE:
+    while found < wanted and high > negligible(len(matrix)):
         grid = np.geomspace(high, high / 2, 2 * len(matrix) + 2)
         above = inertia.count_above(grid)
         empty = np.flatnonzero(above[:-1] == above[1:])
@@ -89,7 +91,7 @@ def eigenpairs_within(matrix: np.ndarray, interval: Interval) -> tuple[np.ndarra
     # The matrix is real, so the lower half of the circle only adds the conjugates of the upper one.
     nodes = interval.radius * np.exp(1j * np.pi * (np.arange(_NODES) + 0.5) / _NODES)
     shifted, identity = interval.centre * np.eye(size) - matrix, np.eye(size)
-    basis = np.random.default_rng(0).standard_normal((size, interval.in_reach))
+    basis, was_complete = np.random.default_rng(0).standard_normal((size, interval.in_reach)), False
     for _ in range(_MAX_PROJECTIONS):
         projected = sum((node * np.linalg.solve(shifted + node * identity, basis)).real for node in nodes) / _NODES
         basis = np.linalg.qr(projected).Q
@@ -97,8 +99,10 @@ def eigenpairs_within(matrix: np.ndarray, interval: Interval) -> tuple[np.ndarra
         basis = basis @ rotation
         residuals = np.linalg.norm(matrix @ basis - basis * values, axis=0)
         found = (np.abs(values - interval.centre) < interval.radius) & (residuals < 8 * _EPSILON * math.sqrt(size))
-        if found.sum() == interval.count:
+        # Small eigenvalues have small residuals early on, so one more projection follows to polish their vectors.
+        if was_complete and found.sum() == interval.count:
             return values[found], basis[:, found]
+        was_complete |= found.sum() == interval.count
     raise ArithmeticError(f"Found {found.sum()} of the eigenvalues in {interval}.")
 
 

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundnav.llm.feast import NEGLIGIBLE, Inertia, cut_spectrum, eigenpairs_within
+from fundnav.llm.feast import Inertia, cut_spectrum, eigenpairs_within, negligible
 from fundnav.llm.jobs import whitened_vectors, whitening_report
 from fundnav.llm.whitening import fit_whitening, identity_error, whiten
 
@@ -37,7 +37,7 @@ def test_the_intervals_yield_every_leading_eigenpair(spectrum, seed, wanted):
     matrix = with_spectrum(spectrum, seed)
     pairs = [eigenpairs_within(matrix, interval) for interval in cut_spectrum(matrix, wanted)]
     values, vectors = np.concatenate([pair[0] for pair in pairs]), np.hstack([pair[1] for pair in pairs])
-    assert len(values) >= min(wanted, np.sum(spectrum > NEGLIGIBLE))
+    assert len(values) >= min(wanted, np.sum(spectrum > negligible(len(spectrum))))
     assert np.sort(values)[::-1] == pytest.approx(spectrum[: len(values)], abs=1e-14)
     assert np.abs(matrix @ vectors - vectors * values).max() < 1e-13
     assert np.abs(vectors.T @ vectors - np.eye(len(values))).max() < 1e-7
@@ -69,6 +69,14 @@ def test_vectors_far_from_the_origin_are_whitened_like_by_a_dense_solver(spark):
     assert identity_error(whiten(rows, model), model) < 1e-9 < identity_error(whiten(rows.limit(9), model), model)
 
 
+def test_one_huge_outlier_leaves_the_other_components_whitened(spark):
+    vectors = np.random.default_rng(4).standard_normal((300, 16))
+    vectors[0] *= 1e6
+    rows = table(spark, vectors.tolist())
+    model = fit_whitening(rows, components=8)
+    assert len(model.variances) == 8 and identity_error(whiten(rows, model), model) < 1e-4
+
+
 def test_unusable_vectors_get_nulls_and_change_nothing(spark):
     square = [[0.0, 0.0], [4.0, 0.0], [0.0, 2.0], [4.0, 2.0]] * 2
     odd = [None, [], [1.0], [1.0, 2.0, 3.0], [None, 1.0], [math.nan, 1.0], [1.0, -math.inf]]
