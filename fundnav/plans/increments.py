@@ -144,11 +144,10 @@ def revise(
     warehouse: Warehouse, name: str, fresh: DataFrame, key: list[str], scope: DataFrame | Selection
 ) -> DataFrame:
     """Make the rows that match ``scope`` equal ``fresh``, and return those added, changed or removed."""
-    stored = warehouse.read(name, matching=scope)
-    both = stored.withColumn(REMOVED, F.lit(True)).unionByName(fresh.withColumn(REMOVED, F.lit(False)))
     values = F.struct(*[column for column in fresh.columns if column not in key])
-    sides = both.groupBy(key).agg(
-        F.max(F.when(F.col(REMOVED), values)).alias("old"), F.max(F.when(~F.col(REMOVED), values)).alias("new")
+    old, new = (
+        rows.select(F.struct(*key).alias("key"), values.alias(side))
+        for rows, side in [(warehouse.read(name, matching=scope), "old"), (fresh, "new")]
     )
-    changes = sides.where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("values", F.coalesce("new", "old"))
-    return warehouse.upsert(name, changes.select(*key, "values.*", F.isnull("new").alias(REMOVED)), key)
+    changes = old.join(new, "key", "full").where("NOT old <=> new").withColumn("values", F.coalesce("new", "old"))
+    return warehouse.upsert(name, changes.select("key.*", "values.*", F.isnull("new").alias(REMOVED)), key)
