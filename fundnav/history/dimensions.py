@@ -17,9 +17,8 @@ from fundnav.operators.scd import next_versions, observations
 from fundnav.operators.timeline import latest_as_of
 from fundnav.plans.increments import revise
 from fundnav.session import materialize
-from fundnav.sources.extracts import extract_sizes, extract_times, only_extracts
+from fundnav.sources.extracts import extract_sizes, extract_times, only_extracts, read_extracts
 from fundnav.sources.ledger import Ledger
-from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 
 FUND_HISTORY = "history/funds"
@@ -102,19 +101,19 @@ def rescale_with_historic_size(
 
 def fund_history_scd2(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep a type 2 history of each fund's size, strategy and domicile across extracts."""
-    staged = stage_funds(read_table(spark, data_dir, "fund_extracts"), ["extracted_at"])
+    staged = stage_funds(read_extracts(spark, data_dir, "fund_extracts"), ["extracted_at"])
     return keep_history(Warehouse(spark, warehouse_dir), FUND_HISTORY, staged, "fund_name", FUND_ATTRIBUTES)
 
 
 def company_history_scd2(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep a type 2 history of each company's name, sector and location across extracts."""
-    staged = stage_companies(read_table(spark, data_dir, "company_extracts"), ["extracted_at"])
+    staged = stage_companies(read_extracts(spark, data_dir, "company_extracts"), ["extracted_at"])
     return keep_history(Warehouse(spark, warehouse_dir), COMPANY_HISTORY, staged, "company_id", COMPANY_ATTRIBUTES)
 
 
 def company_nav_historic_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far today's fund size distorts past company NAV, using the size known at each date."""
     snapshot = Snapshot(spark, data_dir)
-    history = materialize(fund_versions(read_table(spark, data_dir, "fund_extracts")))
+    history = materialize(fund_versions(read_extracts(spark, data_dir, "fund_extracts")))
     with_history = attach(snapshot.staged_companies, history.select("fund_name"), ["fund_name"], "semi")
     return rescale_with_historic_size(current_holdings(with_history), snapshot.transactions, snapshot.funds, history)

@@ -13,7 +13,8 @@ from fundnav.model.transactions import current_transactions
 from fundnav.operators.joins import attach
 from fundnav.operators.timeline import in_order, up_to
 from fundnav.session import materialize
-from fundnav.sources.tables import read_stacked
+from fundnav.sources.extracts import EXTRACT_TABLES, read_extracts
+from fundnav.sources.tables import stack
 from fundnav.sources.warehouse import store_table
 
 
@@ -88,11 +89,11 @@ def find_silent_changes(extracts: DataFrame) -> DataFrame:
 def bitemporal_fund_transactions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store which figure was current for each fund transaction, and from when to when it was known."""
     extract = ["source_table", "extracted_at"]
-    staged = stage_funds(read_stacked(spark, data_dir, "fund_extracts"), extract)
+    staged = stage_funds(stack({"fund_extracts": read_extracts(spark, data_dir, "fund_extracts")}), extract)
     intervals = knowledge_intervals(current_transactions(staged, *extract))
     return store_table(intervals, "history/fund_transactions", warehouse_dir)
 
 
 def silent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the figures that were altered or removed between full extracts without a new restatement index."""
-    return find_silent_changes(read_stacked(spark, data_dir, "fund_extracts", "company_extracts"))
+    return find_silent_changes(stack({table: read_extracts(spark, data_dir, table) for table in EXTRACT_TABLES}))

@@ -89,7 +89,7 @@ def check_advisories(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     with Warehouse(spark, warehouse_dir).transaction() as warehouse:
         if is_gated(warehouse):
             served = require_published(warehouse)
-            raw = [open_extracts(spark, data_dir, table, warehouse_dir).rows(served) for table in EXTRACT_TABLES]
+            raw = [open_extracts(spark, data_dir, table).rows(served) for table in EXTRACT_TABLES]
         else:
             raw = [read_table(spark, data_dir, table) for table in SOURCE_TABLES]
             build_tables(warehouse, absent_tables(warehouse, STAGING_TABLES), RawTables.in_folder(spark, data_dir))

@@ -14,9 +14,8 @@ from fundnav.plans.served import GATE, PUBLICATION_RUNS, candidate_root, served_
 from fundnav.plans.views import register_in_catalog
 from fundnav.quality.checks import count_failed
 from fundnav.session import concurrently, small_table, temporary_intermediates
-from fundnav.sources.extracts import EXTRACT_TABLES, Extracts, ScannedExtracts, utc_time
+from fundnav.sources.extracts import EXTRACT_TABLES, Extracts, open_extracts, utc_time
 from fundnav.sources.ledger import Ledger
-from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 
 PARALLEL_BUILDS = 6
@@ -127,7 +126,7 @@ def gated_publication(
     Returns the outcome of every extract so far, with the newest one up to it that passed. ``register_views`` makes
     the served tables reachable by name in the catalog.
     """
-    extracts = [ScannedExtracts(read_table(spark, data_dir, table)) for table in EXTRACT_TABLES]
+    extracts = [open_extracts(spark, data_dir, table) for table in EXTRACT_TABLES]
     return run_gate(Warehouse(spark, warehouse_dir), *extracts, parallel_builds, register_views)
 
 

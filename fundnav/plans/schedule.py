@@ -17,8 +17,7 @@ from fundnav.quality.rows import find_invalid_dates, find_wrong_signs
 from fundnav.reports.marts import Marts
 from fundnav.reports.reconciliation import reconciliation_of
 from fundnav.session import concurrently, small_table, temporary_intermediates
-from fundnav.sources.extracts import extract_times, last_extract_by, only_extracts, utc_time
-from fundnav.sources.tables import read_table
+from fundnav.sources.extracts import EXTRACT_TABLES, Extracts, last_extract_by, open_extracts, utc_time
 from fundnav.sources.warehouse import Warehouse
 
 OUTCOME_HISTORY = "audit/quality_runs"
@@ -70,7 +69,7 @@ def _count_findings(
 
 
 def run_quality_tests(
-    history: Warehouse, fund_extracts: DataFrame, company_extracts: DataFrame, run_date: date, tests: Sequence[str]
+    history: Warehouse, fund_extracts: Extracts, company_extracts: Extracts, run_date: date, tests: Sequence[str]
 ) -> None:
     """Run the tests on the last extract taken by ``run_date``, and replace what the history has of them for that date.
 
@@ -78,10 +77,10 @@ def run_quality_tests(
     """
     if unknown := set(tests) - set(SEVERITIES):
         raise ValueError(f"There is no test named {', '.join(unknown)}. The tests are {', '.join(SEVERITIES)}.")
-    time = last_extract_by(extract_times(fund_extracts, company_extracts), run_date)
+    time = last_extract_by([*fund_extracts.sizes, *company_extracts.sizes], run_date)
     extracted_at = None if time is None else utc_time(time)
     is_stale = extracted_at is None or (run_date - extracted_at.date()).days > MAX_AGE_DAYS
-    funds, companies = only_extracts(fund_extracts, [time]), only_extracts(company_extracts, [time])
+    funds, companies = fund_extracts.rows(time), company_extracts.rows(time)
     run = run_warehouse(history, run_date)
     outcomes = [
         (run_date, test, extracted_at, findings, SEVERITIES[test] if findings else "pass")
@@ -106,7 +105,7 @@ def _run_all(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, run_dates: Sequence[date], tests: Sequence[str]
 ) -> DataFrame:
     history = Warehouse(spark, warehouse_dir)
-    extracts = [read_table(spark, data_dir, name) for name in ("fund_extracts", "company_extracts")]
+    extracts = [open_extracts(spark, data_dir, table) for table in EXTRACT_TABLES]
     concurrently(spark, lambda run_date: run_quality_tests(history, *extracts, run_date, tests), set(run_dates), 4)
     outcomes = history.read(OUTCOME_HISTORY).where(F.col("run_date").isin(*run_dates) & F.col("test_name").isin(*tests))
     has_failed = F.bool_or(F.col("status") == "fail").over(Window.partitionBy("run_date"))

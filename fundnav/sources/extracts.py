@@ -3,7 +3,8 @@
 Times are handled as microseconds since the epoch, which no time zone can shift on the way through Python.
 """
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
 
@@ -74,15 +75,15 @@ class ScannedExtracts:
     """The extracts among some rows. Listing them scans one column of all history."""
 
     def __init__(self, rows: DataFrame):
-        self._rows = rows
+        self.all_rows = rows
 
     @cached_property
     def sizes(self) -> dict[int, int]:
         """The number of rows of each extract, by its time."""
-        return {time: rows for time, [rows] in extract_sizes(self._rows).items()}
+        return {time: rows for time, [rows] in extract_sizes(self.all_rows).items()}
 
     def rows(self, *times: int | None) -> DataFrame:
-        return only_extracts(self._rows, times)
+        return only_extracts(self.all_rows, times)
 
 
 class RetainedExtracts:
@@ -98,21 +99,37 @@ class RetainedExtracts:
         self.sizes = {time: rows for time, rows, _ in held}
         self._names = {time: name for time, _, name in held}
 
+    @property
+    def all_rows(self) -> DataFrame:
+        return self._gather(self.sizes, lambda name, _: self._warehouse.read(name))
+
     def rows(self, *times: int | None) -> DataFrame:
-        parts = [no_rows(self._warehouse.spark, self._schema)]
+        return self._gather(times, self._warehouse.read_partitions)
+
+    def _gather(self, times: Iterable[int | None], read: Callable[[str, list[date]], DataFrame]) -> DataFrame:
+        parts, by_name = [no_rows(self._warehouse.spark, self._schema)], defaultdict(list)
         for time in self._names.keys() & times:
-            same_day = self._warehouse.read_partitions(self._names[time], [utc_time(time).date()])
-            parts.append(only_extracts(same_day, [time]).select(self._schema.names))
+            by_name[self._names[time]].append(time)
+        for name, own in by_name.items():
+            same_days = read(name, [utc_time(time).date() for time in own])
+            parts.append(only_extracts(same_days, own).select(self._schema.names))
         return union_all(parts)
 
 
 Extracts = ScannedExtracts | RetainedExtracts
 
 
-def open_extracts(spark: SparkSession, data_dir: str, table: str, warehouse_dir: str | None) -> Extracts:
-    """The extracts that the warehouse retains, if it keeps this table at all, or else those of the data folder."""
-    if warehouse_dir:
-        warehouse = Warehouse(spark, warehouse_dir)
+def open_extracts(spark: SparkSession, data_dir: str, table: str, warehouse_dir: str | None = None) -> Extracts:
+    """The extracts that the warehouse retains, if it keeps this table at all, or else those of the data folder.
+
+    The data folder may itself be a warehouse, so every job on extracts can also work from landed or archived ones.
+    """
+    for root in filter(None, [warehouse_dir, data_dir]):
+        warehouse = Warehouse(spark, root)
         if any(f"{layer}/{table}" in warehouse for layer in (ARCHIVED, LANDED)):
             return RetainedExtracts(warehouse, table)
     return ScannedExtracts(read_table(spark, data_dir, table))
+
+
+def read_extracts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return open_extracts(spark, data_dir, table).all_rows

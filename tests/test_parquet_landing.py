@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from fundnav.cli import main
+from fundnav.history.dimensions import company_history_scd2
 from fundnav.history.reported_nav import company_nav_as_known_at, nav_as_known_at, published_nav_revisions
+from fundnav.history.revisions import bitemporal_fund_transactions, silent_changes
 from fundnav.plans import parquet_landing
 from fundnav.plans.archive import archive_extracts, update_archive
 from fundnav.plans.layers import stored_name
@@ -176,6 +178,8 @@ def test_an_archive_that_gets_its_extracts_in_pieces_equals_a_fresh_one(spark, t
     for name in messy:
         offered = read_table(spark, data_dir, name)
         assert_same_rows(warehouse.read(f"archive/{name}").select(offered.columns), offered)
+    for job in (silent_changes, bitemporal_fund_transactions, company_history_scd2):
+        assert_matches_sql(job(spark, warehouse_dir), job.__name__, data_dir)
 
 
 def test_rewritten_files_add_only_the_rows_that_the_archive_lacks(spark, sender, warehouse_dir):
