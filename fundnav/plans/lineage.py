@@ -51,14 +51,14 @@ class RawTables(NamedTuple):
 
 def record_origin(warehouse: Warehouse, table: str, origin: Origin) -> None:
     """Note the origin of the table as it is now stored. The note is committed with it."""
-    warehouse.progress[f"origin:{table}"] = {"folder": warehouse.folder(stored_name(table)), "raw": sorted(origin)}
+    warehouse.progress[f"origin:{table}"] = {"version": warehouse.version(stored_name(table)), "raw": sorted(origin)}
 
 
 def origin_of(warehouse: Warehouse, table: str) -> Origin:
     """A table that was stored without a note counts as made from raw versions of its own."""
-    folder, note = warehouse.folder(stored_name(table)), warehouse.progress.get(f"origin:{table}", {})
-    if note.get("folder") != folder:
-        return {(name, f"unknown, in {folder}") for name in raw_sources(table)}
+    version, note = warehouse.version(stored_name(table)), warehouse.progress.get(f"origin:{table}", {})
+    if note.get("version") != version:
+        return {(name, f"unknown, in {version}") for name in raw_sources(table)}
     return set(map(tuple, note["raw"]))
 
 

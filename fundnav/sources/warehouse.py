@@ -261,6 +261,11 @@ class Warehouse:
             raise ValueError(f"{name} is not in one folder; compact it, or replace it without parts.")
         return f"{table.location}/{table.folders[0]}"
 
+    def version(self, name: str) -> str:
+        """The table's location and all its folders. It is another text after any write to the table."""
+        table = self._tables[name]
+        return f"{table.location}/{','.join([*table.folders, *table.upserts])}"
+
     def adopt(self, other: "Warehouse", name: str) -> None:
         """Serve the current version of another warehouse's table under the same name, without copying it."""
         self.require_writable(name)

@@ -116,6 +116,11 @@ def test_an_increment_with_too_many_funds_to_list_gives_the_same_rows(spark, mes
     assert_matches_sql(incremental_company_nav(spark, messy_dir), "incremental_company_nav", messy_dir)
 
 
+def test_listed_funds_are_still_found_after_a_compaction(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr("fundnav.sources.warehouse.MAX_PENDING_UPSERTS", 1)
+    assert_matches_sql(incremental_company_nav(spark, messy_dir, increments=3), "incremental_company_nav", messy_dir)
+
+
 def test_loading_the_same_files_again_adds_nothing(spark, messy_dir, warehouse_dir):
     land_fund_files(spark, messy_dir, warehouse_dir)
     stored = contents(warehouse_dir)
