@@ -75,4 +75,5 @@ def extract_main_text(pages: DataFrame, classifier: Tree, html_column: str = "ht
     gives no rows.
     """
     kept = F.filter("blocks", lambda _, place: predict(classifier, _features(place)))
-    return unpack(_with_blocks(pack(pages, blocks=named(html_column))), text=F.array_join(kept["text"], _SEPARATOR))
+    judged = _with_blocks(pack(pages, blocks=named(html_column))).withColumn("kept", kept["text"])
+    return unpack(judged, text=F.array_join("kept", _SEPARATOR))

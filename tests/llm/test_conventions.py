@@ -2,6 +2,7 @@
 
 import re
 import runpy
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ COLUMNS = "doc_id int, text string, lang string, source string, html string"
 COLUMNS += ", vec_id int, embedding array<float>, label int"
 ROW = (1, "some words " * 9, "aa", "web", "<p>some words", 1, [1.0, 2.0], 3)
 WORKING_NAMES = "row id ID2 doc hash node cell key range content values blocks weight _found _lookup_hash a.b".split()
-WORKING_NAMES += ["ids", "vector", "row_id", "turn", "place", "_chunk"]
+WORKING_NAMES += ["ids", "vector", "row_id", "turn", "place", "_chunk", "marked"]
 
 
 def round_trip(rows):
@@ -34,8 +35,9 @@ def round_trip(rows):
     return decode(encode(rows, vocabulary), vocabulary)
 
 
-def main_text(rows):
-    return extract_main_text(rows, fit_block_classifier(bundled_examples(rows.sparkSession)))
+@cache
+def block_classifier(spark):
+    return fit_block_classifier(bundled_examples(spark))
 
 
 def packed(rows):
@@ -51,7 +53,7 @@ OPERATORS = {
     "near": (mark_near_copies, ["n_shingles", "component_id", "kept"]),
     "mix": (lambda rows: plan_mix(rows, [1]), ["size", "source_size", "target", "taken"]),
     "language": (lambda rows: identify_languages(rows, fit_language_model(rows)), ["lang_pred", "score", "lang_runs"]),
-    "html": (main_text, ["text"]),
+    "html": (lambda rows: extract_main_text(rows, block_classifier(rows.sparkSession)), ["text"]),
     "vectors": (mark_near_vectors, ["n_links", "component_id", "kept"]),
     "pii": (lambda rows: pseudonymize(rows, "made-up key"), ["pseudonymized", "findings"]),
     "whitening": (lambda rows: whiten(rows, fit_whitening(rows)), ["whitened"]),
