@@ -23,10 +23,11 @@ def cut_into_pieces(docs: DataFrame, capacity: int, end_id: int | None = None) -
     a repeated one too, and an empty table gives no rows.
     """
     ending = F.lit([] if end_id is None else [end_id]).cast("array<int>")
-    whole = pack(docs.withColumn("start", F.lit(0)), ids=F.coalesce(F.concat("token_ids", ending), ending))
+    whole = pack(docs, ids=F.coalesce(F.concat("token_ids", ending), ending))
     starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(capacity))
     slices = F.transform(starts, lambda start: F.slice("ids", start + 1, capacity))
-    pieces = whole.select(F.col(ROW).dropFields("token_ids").alias(ROW), F.posexplode(slices).alias("piece", "ids"))
+    others = F.col(ROW).withField("token_ids", F.lit(None))
+    pieces = whole.select(others.alias(ROW), F.posexplode(slices).alias("piece", "ids"))
     return unpack(
         pieces,
         piece=F.col("piece"),
