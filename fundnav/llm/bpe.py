@@ -81,9 +81,10 @@ class Vocabulary:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary | WordVocabulary, text_column: str = "text") -> DataFrame:
-    """Add ``token_ids``, for the whole text. A null or empty text has none.
+    """Add ``token_ids``, for the whole text however long. A null or empty text has none.
 
-    A special token that is spelt out in a text becomes its id; none is added. Every row stands on its own.
+    A special token that is spelt out in a text becomes its id; none is added. Every row stands on its own, a repeated
+    one too, and an empty table gives no rows.
     """
     return with_batch_results(docs, text_column, lambda texts: [vocabulary.encode(texts)], "token_ids array<int>")
 

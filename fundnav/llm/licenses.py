@@ -129,7 +129,8 @@ def scan_licenses(
     key phrases stand within ``slack`` words of their places in it. ``word`` is where the first one starts, from 0.
     ``score`` is the share of the template's words, weighted by IDF, found around it, and must reach ``min_score``.
 
-    A null or empty text has no words and no matches. Every row is scanned on its own, a repeated one too.
+    A null or empty text has no words and no matches. A text of any length is scanned whole. Every row stands on its
+    own, a repeated one too, and an empty table gives no rows.
     """
     lexicon = split_words(pa.array([template.text for template in templates]), _SEPARATORS).vocabulary
     idf = _inverse_document_frequencies(docs.select(named(text_column)), lexicon)

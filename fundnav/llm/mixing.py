@@ -70,7 +70,7 @@ def plan_mix(
     The words taken of a source, repeats counted, are exactly its target rounded. Reruns agree.
 
     A null text has no words. Null is a source of its own, the last in order. Repeated rows, and rows without an id,
-    count like any other.
+    count like any other. A text of any length is counted whole, and an empty table gives no rows.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, share, max_epochs) < 0:

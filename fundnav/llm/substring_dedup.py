@@ -218,6 +218,7 @@ def remove_repeated_passages(
 
     Returns each row with, in place of its text, ``kept_bytes`` and the maximal ``removed_spans`` as byte offsets
     (start, stop). Matches are judged on the input and never cross documents. A cut may fall inside a character.
+    A text of any length is judged whole, and an empty table gives no rows.
 
     A null text is empty. Rows with the same integer id remove nothing from each other, and each is judged by its
     own text. A row without an id neither loses nor removes anything. ``task_bytes`` is the amount of text whose

@@ -2,14 +2,16 @@ import random
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import cycle
+from functools import reduce
+from itertools import cycle, islice
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from fundnav.llm.jobs import source_mix
 from fundnav.llm.mixing import plan_mix, take_mix
 from tests.compare import values
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, sample_table, words_of
 
 
 def exact_targets(sizes: dict) -> dict:
@@ -65,6 +67,20 @@ def test_the_mix_holds_exactly_the_planned_words(spark, rows):
     assert set(words) == {"hot", "long", "tiny"}
 
 
+def test_the_job_equals_reading_each_source_round_and_round_up_to_its_budget(spark, medium_dir):
+    def draw(row: dict) -> int:
+        """Spark's hash of the seed, the id and the text, each of which seeds the hash of the next."""
+        parts = [bytes(4), row["doc_id"].to_bytes(8, "little", signed=True), row["text"].encode()]
+        return reduce(lambda seed, part: xxh64_intdigest(part, seed), parts, 42)
+
+    sources, taken = defaultdict(list), Counter()
+    for row in sorted(sample_table(medium_dir, "documents"), key=draw):
+        sources[row["source"]] += [row["doc_id"]] * len(words_of(row["text"]))
+    for source, target in exact_targets({source: len(words) for source, words in sources.items()}).items():
+        taken.update(islice(cycle(sources[source]), int(target + Fraction(1, 2))))
+    assert Counter(dict(values(source_mix(spark, medium_dir), "doc_id", "taken"))) == taken
+
+
 def test_the_job_meets_its_targets_and_shuffles_no_text(spark, medium_dir):
     plan = source_mix(spark, medium_dir)
     assert set(re.findall(r"row#\d+\.(\w+)", plan_of(plan).partition("Exchange")[2])) == {"doc_id", "source"}
