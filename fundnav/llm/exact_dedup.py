@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundnav.llm.bloom import split_by_keys
 from fundnav.llm.frames import ROW, SPACE, look_up, pack, unpack
 from fundnav.session import materialize
 
@@ -27,24 +28,24 @@ def mark_exact_copies(
     """Add ``keep_id``, ``group_size`` and ``kept``: of the rows whose normalised texts are equal, exactly one stays.
 
     That is the one with the most code points in its original text, then with the smallest id, a null id last. A
-    null text is empty. A repeated row counts as often as it occurs, and only one of its copies is kept.
+    null text is empty. A repeated row counts as often as it occurs, and only one of its copies is kept. Texts of any
+    length are compared whole, and an empty table gives no rows.
 
-    Hashes are counted first, so only the texts that share theirs are grouped by their bytes. A hash collision
-    therefore costs a comparison and merges nothing. Both aggregates combine a large group before they shuffle.
+    Hashes are counted first, so only the texts that share theirs are shuffled and grouped by their bytes. A hash
+    collision costs a comparison and merges nothing. Both aggregates combine a large group before they shuffle.
     """
     doc_id, text = F.col(ROW)[id_column], F.coalesce(F.col(ROW)[text_column], F.lit(""))
     hashed = pack(docs).withColumn("hash", content_hash(normalize(text)))
     shared = materialize(hashed.groupBy("hash").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
-    counted = look_up(hashed, shared, ["hash"])
+    doubtful, unique = split_by_keys(hashed, shared, "hash")
+    counted = materialize(look_up(doubtful, shared, ["hash"]).withColumn("serial", F.monotonically_increasing_id()))
 
-    suspects = look_up(hashed, shared.select("hash"), ["hash"], "inner")
-    suspects = materialize(suspects.withColumn("serial", F.monotonically_increasing_id()))
-    suspects = suspects.withColumn("content", normalize(text).cast("binary"))
+    suspects = counted.where(F.isnotnull("holders")).withColumn("content", normalize(text).cast("binary"))
     rank = F.struct(-F.length(text), F.isnull(doc_id), doc_id.alias("id"), "serial")
     groups = suspects.groupBy("hash", "content").agg(F.min(rank).alias("best"), F.count("*").alias("size"))
     copies = look_up(suspects, groups, ["hash", "content"])
 
-    singles = counted.where(F.isnull("holders"))
+    singles = unique.union(counted.where(F.isnull("holders")).select(unique.columns))
     return unpack(singles, keep_id=doc_id, group_size=F.lit(1).cast("long"), kept=F.lit(True)).union(
         unpack(copies, keep_id=F.col("best.id"), group_size=F.col("size"), kept=F.col("serial") == F.col("best.serial"))
     )

@@ -1,12 +1,16 @@
+import hashlib
+from collections import defaultdict
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from fundnav.crosscheck import crosscheck_sql
+from fundnav.llm import bloom
 from fundnav.llm.exact_dedup import mark_exact_copies
 from fundnav.llm.jobs import exact_copies
 from tests.compare import assert_same_table, values
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, sample_table
 
 LONG = "long text " * 100_000
 
@@ -38,6 +42,26 @@ def test_one_row_of_each_text_stays_whatever_the_hash(spark, options):
     assert sorted(values(marked, "doc_id", "keep_id", "group_size", "kept"), key=repr) == sorted(expected, key=repr)
 
 
+def test_the_filter_lets_every_key_through_and_hardly_any_other(spark, monkeypatch):
+    rows, keys = spark.range(100_000), spark.range(0, 100_000, 10)
+    doubtful, rest = (set(values(side, "id")) for side in bloom.split_by_keys(rows, keys, "id"))
+    assert doubtful >= set(range(0, 100_000, 10)) and len(doubtful) < 10_050 and rest == set(range(100_000)) - doubtful
+    monkeypatch.setattr(bloom, "_MAX_KEYS", 9_999)
+    assert [side.count() for side in bloom.split_by_keys(rows, keys, "id")] == [100_000, 0]
+
+
+def test_the_job_equals_brute_force(spark, medium_dir):
+    groups = defaultdict(list)
+    for row in sample_table(medium_dir, "documents"):
+        groups[b"".join(row["text"].encode().split())].append((-len(row["text"]), row["doc_id"]))
+    expected = [
+        (doc_id, min(members)[1], len(members), doc_id == min(members)[1], hashlib.sha256(content).hexdigest())
+        for content, members in groups.items()
+        for _, doc_id in members
+    ]
+    assert sorted(exact_copies(spark, medium_dir).collect()) == sorted(expected) and len(groups) < len(expected)
+
+
 def test_the_job_matches_its_statement(spark, medium_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
