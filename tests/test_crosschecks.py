@@ -13,7 +13,8 @@ from tests.compare import assert_same_table, sql_result
 JOBS = {name: job for name, job in all_jobs().items() if "data_dir" in inspect.signature(job).parameters}
 
 # The rows of these jobs follow the state of a warehouse and not the size of their input, so they have own tests.
-STATEFUL = {"selective_rebuild", "refresh_model", "scheduled_quality_run", "quality_backfill", "published_reports"}
+STATEFUL = {"selective_rebuild", "refresh_model", "scheduled_quality_run", "quality_backfill"}
+STATEFUL |= {"published_reports", "check_published_marts"}
 
 
 def run_date_of(job: str) -> dict:
