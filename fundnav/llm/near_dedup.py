@@ -15,6 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundnav.llm.bloom import split_by_keys
 from fundnav.llm.frames import ROW, look_up, named, pack, text_of, unpack, with_batch_results
 from fundnav.llm.linking import in_tiles, map_tiles, merge_components, slice_of, with_component_id
 from fundnav.llm.minhash import MinMaxHash
@@ -23,12 +24,16 @@ from fundnav.session import materialize, materialize_result
 # A shorter text counts as this many bytes, which bounds the number of texts in a slice as well as their size.
 _LEAST_WEIGHT = 4096
 
+_BAND_ROWS, _MISS_RATE, _SLICE_BYTES = 6, 1e-6, 2 << 20
+
 
 def _distinct_texts(rows: DataFrame, scheme: MinMaxHash) -> DataFrame:
     """A numbered ``node`` for each distinct text, with its smallest id and its sketch but without the text."""
     weighed = rows.drop(ROW).withColumn("weight", F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT)))
     sketches = with_batch_results(weighed, "text", scheme.sketch, "n_shingles long, bands array<long>")
-    distinct = sketches.groupBy("digest", "weight", "n_shingles", "bands").agg(F.min("id").alias("id"))
+    distinct = sketches.groupBy("digest", "weight", "n_shingles", "bands").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies")
+    )
     return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -108,8 +113,9 @@ def _components(rows: DataFrame, scheme: MinMaxHash, slice_bytes: int) -> DataFr
     members = materialize(_cell_members(nodes))
     cells = materialize(members.groupBy("cell").agg(_slice_count(F.sum("weight"), slice_bytes).alias("slices")))
     candidates = look_up(members.select("node").union(cells.select("cell")).distinct(), nodes, ["node"])
-    fetched = look_up(rows.select("digest", "text"), candidates.select("digest", "node", "bands"), ["digest"], "inner")
-    texts = materialize(fetched.select("node", "bands", "text").distinct())
+    candidates = materialize(candidates.select("digest", "node", "bands"))
+    needed, _ = split_by_keys(rows.select("digest", "text"), candidates, "digest")
+    texts = materialize(look_up(needed, candidates, ["digest"], "inner").select("node", "bands", "text").distinct())
 
     links = _confirmed_links(_first_tiles(members, cells), texts, scheme)
     nodes = materialize(merge_components(nodes.drop("bands", "weight").withColumn("component", F.col("node")), links))
@@ -125,15 +131,31 @@ def _components(rows: DataFrame, scheme: MinMaxHash, slice_bytes: int) -> DataFr
     return nodes if links.isEmpty() else materialize(merge_components(nodes, links))
 
 
+def _grouped(
+    docs: DataFrame, scheme: MinMaxHash, id_column: str, text_column: str, slice_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The packed rows with the ``digest`` of their text, and the ``component_id`` of each distinct text."""
+    text = text_of(text_column)
+    rows = pack(docs, id=named(id_column), text=text, digest=F.unhex(F.sha2(text, 256)))
+    groups = materialize_result(docs.sparkSession, lambda: with_component_id(_components(rows, scheme, slice_bytes)))
+    return rows, groups
+
+
+def _scheme(shingle_words: int, threshold: float, band_rows: int, miss_rate: float) -> MinMaxHash:
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
+    return MinMaxHash(shingle_words, Fraction(threshold).limit_denominator(), band_rows, miss_rate)
+
+
 def mark_near_copies(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
-    band_rows: int = 6,
-    miss_rate: float = 1e-6,
-    slice_bytes: int = 2 << 20,
+    band_rows: int = _BAND_ROWS,
+    miss_rate: float = _MISS_RATE,
+    slice_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``kept`` (the row has that id).
 
@@ -143,14 +165,11 @@ def mark_near_copies(
 
     A text with too few words for a shingle has its whole sequence as one. A null text, or one without words, is
     linked with nothing. Rows that share an id are each judged by their own text, so repeats of a kept row are kept
-    too. A null id names a component only if it has no other.
+    too. A null id names a component only if it has no other. A text of any length is shingled whole, and an empty table
+    gives no rows.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
-    scheme = MinMaxHash(shingle_words, Fraction(threshold).limit_denominator(), band_rows, miss_rate)
-    text = text_of(text_column)
-    rows = pack(docs, id=named(id_column), text=text, digest=F.unhex(F.sha2(text, 256)))
-    groups = materialize_result(docs.sparkSession, lambda: with_component_id(_components(rows, scheme, slice_bytes)))
+    scheme = _scheme(shingle_words, threshold, band_rows, miss_rate)
+    rows, groups = _grouped(docs, scheme, id_column, text_column, slice_bytes)
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
     return unpack(
         look_up(rows, groups.select("digest", "n_shingles", "component_id"), ["digest"]),
@@ -158,3 +177,19 @@ def mark_near_copies(
         component_id=component_id,
         kept=component_id.eqNullSafe(F.col("id")),
     )
+
+
+def without_near_copies(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Just the rows that ``mark_near_copies`` keeps, unchanged. Unlike there, a text without copies is not shuffled."""
+    scheme = _scheme(shingle_words, threshold, _BAND_ROWS, _MISS_RATE)
+    rows, groups = _grouped(docs, scheme, id_column, text_column, _SLICE_BYTES)
+    contested = groups.where("n_shingles > 0 AND (copies > 1 OR NOT id <=> component_id)")
+    doubtful, safe = split_by_keys(rows, contested, "digest")
+    judged = look_up(doubtful, contested.select("digest", "copies", "component_id"), ["digest"])
+    return unpack(safe).union(unpack(judged.where("copies IS NULL OR id <=> component_id")))

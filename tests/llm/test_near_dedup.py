@@ -12,7 +12,7 @@ from fundnav.crosscheck import crosscheck_sql
 from fundnav.llm import near_dedup
 from fundnav.llm.jobs import near_copies
 from fundnav.llm.minhash import MinMaxHash, Shingles
-from fundnav.llm.near_dedup import mark_near_copies
+from fundnav.llm.near_dedup import mark_near_copies, without_near_copies
 from tests.compare import assert_same_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_linked, words_of
 
@@ -76,7 +76,11 @@ def test_odd_rows_and_pairs_at_the_threshold_are_grouped_like_brute_force(spark)
     texts += [" ".join(f"chain{word}" for word in range(start, start + 60)) for start in range(0, 120, 3)]
     rows = list(zip(rng.sample(range(1_000), len(texts)), texts))
     rows += [rows[-1], (rows[-2][0], "one two"), (None, "one two"), (None, "alone here"), (None, None)]
-    assert marked(spark, rows, 3, 85) == brute_force(rows, 3, 85)
+    expected = brute_force(rows, 3, 85)
+    assert marked(spark, rows, 3, 85) == expected
+    survivors = without_near_copies(documents(spark, rows), 3, 0.85).collect()
+    kept = Counter((doc, size) for doc, size, _, is_kept in expected.elements() if is_kept)
+    assert Counter((row.doc_id, len(shingle_set(row.text, 3))) for row in survivors) == kept
 
 
 def test_no_link_is_lost_between_the_slices_of_a_cell(spark, compared_rows):
