@@ -15,7 +15,7 @@ from fundnav.llm.frames import read_corpus_table, text_of
 from fundnav.llm.jobs import SOURCE_WEIGHTS, load_vocabulary
 from fundnav.llm.language_id import LETTER, UNDETERMINED, fit_language_model, identify_languages
 from fundnav.llm.mixing import plan_mix, take_mix
-from fundnav.llm.near_dedup import mark_near_copies
+from fundnav.llm.near_dedup import without_near_copies
 from fundnav.session import materialize_result
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -54,8 +54,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     A text that is null or has no words is in no group and stays. A null id stays only if its group has no other. Rows
     with the same id count as one document, so it is for the stage before to remove repeated rows.
     """
-    marked = mark_near_copies(docs.select(DOCUMENT_COLUMNS), shingle_words=5, threshold=0.8)
-    return marked.where("kept").select(DOCUMENT_COLUMNS)
+    return without_near_copies(docs.select(DOCUMENT_COLUMNS), shingle_words=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
