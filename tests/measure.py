@@ -1,9 +1,10 @@
 """Measuring what Spark really reads."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -22,7 +23,8 @@ def recorded_scans(spark: SparkSession) -> Iterator[list[Scan]]:
     yield scans
     context.listenerBus().waitUntilEmpty()
     for number in range(first, context.dagScheduler().nextStageId()):
-        if spark.sparkContext.statusTracker().getStageInfo(number):
+        # Spark may already have forgotten a stage that it skipped.
+        with suppress(Py4JJavaError):
             stage = context.statusStore().lastStageAttempt(number)
             if stage.inputRecords():
                 scans.append(Scan(stage.inputRecords(), stage.numTasks()))
