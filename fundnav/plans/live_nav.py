@@ -25,6 +25,7 @@ from fundnav.operators.versions import highest, keep_best
 from fundnav.plans.increments import (
     ARRIVAL,
     BEFORE,
+    IS_NEW,
     TouchedFunds,
     apply_increments,
     as_delivery,
@@ -109,13 +110,20 @@ def _advance(
     figures = winners(offers[0], touched.matching(delivered.select("fund_name")))
     figures = materialize(figures.withColumn("has_moved", F.isnull(BEFORE) | (value != value_before)).drop(BEFORE))
 
-    outdated = touched.narrowed(lambda rows: _outdated(rows, delivered, figures.where("has_moved")))
+    moved = figures.where("has_moved")
+    outdated = touched.narrowed(lambda rows: _outdated(rows, delivered, moved))
     state = [figures, *[materialize(winners(offer, outdated).drop(BEFORE)) for offer in offers[1:]]]
-    side_by_side(
-        warehouse.spark,
-        lambda: revise(warehouse, name, outdated.narrow(compute(*state)), key, outdated),
-        *[partial(store_winners, warehouse, offer.state, rows, offer.key) for offer, rows in zip(offers, state)],
-    )
+
+    def update() -> None:
+        if key == HOLDING_DATE:
+            # With a row per valuation, the table loses none, and it need not be read to tell which ones change.
+            rescaled = _outdated(state[1].where(~F.col(IS_NEW)), delivered.limit(0), moved)
+            warehouse.upsert(name, compute(figures, state[1].where(IS_NEW).union(rescaled)), key)
+        else:
+            revise(warehouse, name, outdated.narrow(compute(*state)), key, outdated)
+
+    stores = [partial(store_winners, warehouse, offer.state, rows, offer.key) for offer, rows in zip(offers, state)]
+    side_by_side(warehouse.spark, update, *stores)
 
 
 def _maintain(
