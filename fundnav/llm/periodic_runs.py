@@ -5,7 +5,8 @@ earlier lengthens that lag's match; any other ends it, and a diagonal that ends
 
 Opening a diagonal for every earlier occurrence of every word would take quadratic time. But a lag has to match at
 least as many words as it is long. So an earlier occurrence opens its diagonal only once the words before it have
-matched for over half of that, which leaves a linear number of diagonals and loses no run.
+matched for over half of that, which leaves a linear number of diagonals and loses no run. Two long loops of the same
+words would still keep most of those active at once, so a long lag matches the rest of its first period as one phrase.
 """
 
 import re
@@ -32,9 +33,9 @@ _SPACED_WORD = re.compile(r"\s*\S*", re.ASCII)
 
 
 def _repeated_phrases(words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For phrases of 1, 2, 4, ... words: that size, and a name and the place of each occurrence of a repeated one.
+    """For phrases of 1, 2, 4, ... words: that size, the places of the repeated ones, and the name at every place.
 
-    Occurrences are sorted by name and then by place. A phrase can only repeat if both of its halves do.
+    Those places are sorted by name first, and all others have the name 0. A phrase repeats only if both its halves do.
     """
     size, places, phrases = 1, np.arange(len(words)), words
     while len(places):
@@ -43,9 +44,9 @@ def _repeated_phrases(words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.n
         names = owners(groups).astype(np.int64)
         is_repeated = np.diff(groups)[names] > 1
         names, places = names[is_repeated] + 1, places[order[is_repeated]]
-        yield size, names, places
         name_at = np.zeros(len(words), np.int64)
         name_at[places] = names
+        yield size, places, name_at
         places = np.sort(places[name_at[places + size] > 0])
         size, phrases = 2 * size, name_at[places] << 32 | name_at[places + size]
 
@@ -68,15 +69,17 @@ def _earlier_occurrences(keys: np.ndarray, preceding: np.ndarray, lags: range) -
 def _openings(words: np.ndarray, shortest_match: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """From left to right, each place at which diagonals open, with their lags and how far these have matched."""
     found = [np.empty((3, 0), np.int64)]
-    for size, names, places in _repeated_phrases(words):
+    for size, places, name_at in _repeated_phrases(words):
         if 2 * size > shortest_match:
             lags = range(size if size > shortest_match else 1, 2 * size)
-            earlier, later = _earlier_occurrences(names << 32 | places, words[places - 1], lags)
+            earlier, later = _earlier_occurrences(name_at[places] << 32 | places, words[places - 1], lags)
             # A lag that spans several equal gaps is a multiple of a period, and would only trace the same run again.
             spacing = owners(group_offsets(np.diff(places)))
             is_new = (later == earlier + 1) | (spacing[earlier] != spacing[later - 1])
             earlier, later = places[earlier[is_new]], places[later[is_new]]
-            found.append([later + size, later - earlier, np.full_like(later, size)])
+            rest = np.maximum(later - earlier - size, 0) * (size > _STEP_WORDS)
+            goes_on = (name_at[earlier + rest] == name_at[later + rest]) & (name_at[later + rest] > 0)
+            found.append(np.stack([later + size + rest, later - earlier, size + rest])[:, goes_on])
     found = np.concatenate(found, axis=1)
     places, lags, matches = found[:, np.argsort(found[0])]
     for first, stop in pairwise(group_offsets(places)):

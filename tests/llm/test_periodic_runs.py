@@ -1,5 +1,6 @@
 import random
 import time
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -31,12 +32,14 @@ def fibonacci_words(count: int) -> list[str]:
     return longer[:count]
 
 
+@pytest.mark.parametrize("step_words", [1, 256])
 @settings(max_examples=400, deadline=None, database=None)
 @given(texts=st.lists(LOOPS | st.lists(st.sampled_from("ab"), max_size=60), max_size=4), min_words=st.integers(1, 20))
-def test_any_batch_has_the_runs_that_brute_force_finds(texts, min_words):
+def test_any_batch_has_the_runs_that_brute_force_finds(step_words, texts, min_words):
     runs = [plain_runs(words, min_words) for words in texts]
     expected = [(own, kept_words(words, own)) for words, own in zip(texts, runs)]
-    assert found([" ".join(words) for words in texts], min_words) == expected
+    with patch("fundnav.llm.periodic_runs._STEP_WORDS", step_words):
+        assert found([" ".join(words) for words in texts], min_words) == expected
 
 
 @pytest.mark.parametrize("words", [fibonacci_words(700), [*"ab" * 150, *"aab", *"ab" * 200], [*"a" * 300, *"ba" * 300]])
@@ -44,6 +47,13 @@ def test_texts_that_are_rich_in_runs_lose_none(words):
     assert found([" ".join(words)])[0][0] == plain_runs(words)
 
 
+@pytest.mark.parametrize("missing", [0, 1, 150])
+def test_a_long_period_must_repeat_to_its_last_word(missing):
+    period = [f"w{number}" for number in range(700)]
+    words = [*period, *period[: len(period) - missing], "end"]
+    assert found([" ".join(words)])[0][0] == plain_runs(words) == ([] if missing else [(0, 1400, 700)])
+
+
 def test_a_run_needs_twelve_words_and_two_periods_within_one_text():
     seven = "a b c d e f g "
     texts = ["x " * 11, "x " * 12, seven + seven[:-2], seven * 2, "x " * 6, "x " * 6, "x X " * 6]
@@ -60,6 +70,15 @@ def test_long_texts_take_far_less_than_quadratic_time():
     assert twice == ([(0, 200_000, 100_000)], [*passage.split(), "end"])
 
 
+def test_interrupted_loops_take_far_less_than_quadratic_time():
+    started = time.process_time()
+    blocks, slipped = found(["ha " * 300_000 + "ho " + "ha " * 300_000, ("a b " * 50_000 + "a ") * 2])
+    assert time.process_time() - started < 30
+    assert blocks == ([(0, 300_000, 1), (300_001, 300_000, 1)], ["ha", "ho", "ha"])
+    around_the_slip = [(100_001 - period, 2 * period, period) for period in range(7, 100_002, 2)]
+    assert sorted(slipped[0]) == sorted([(0, 100_001, 2), (100_001, 100_001, 2), *around_the_slip])
+
+
 def test_collapsing_keeps_the_layout_and_leaves_odd_texts_alone(spark):
     texts = ["Title\n\n" + "buy it now\n" * 5 + "\tThe end.\n", *ODD_TEXTS]
     rows = find_periodic_runs(documents(spark, enumerate(texts))).toArrow().sort_by("doc_id")
