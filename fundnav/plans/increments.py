@@ -100,14 +100,14 @@ def apply_increments(
     """
     if count < 1:
         raise ValueError("Deliveries need at least one increment.")
-    batch = F.col("batch_id")
-    ledger, sizes = Ledger(warehouse, name), run_sizes(deliveries, batch)
+    ledger, sizes = Ledger(warehouse, name), run_sizes(deliveries, F.col("batch_id"))
     pending = ledger.pending(sizes)
     step = max(math.ceil(len(pending) / count), 1)
     for start in range(0, len(pending), step):
         runs = pending[start : start + step]
+        is_due = F.expr(f"batch_id IN ({', '.join(map(str, runs))})")
         with temporary_intermediates(warehouse.spark), warehouse.transaction():
-            apply(*[rows.where(batch.isin(runs)) for rows in deliveries])
+            apply(*[rows.where(is_due) for rows in deliveries])
             for run in runs:
                 ledger.record(run, sizes[run])
 

@@ -41,6 +41,9 @@ APPENDS_PER_FOLDER = 32
 # Parquet skips the pages whose range of values a filter rules out. Sorted tables get pages that make that worthwhile.
 _SMALL_PAGES = {"parquet.page.row.count.limit": "128"}
 
+# Hashed into as few shuffle partitions as there are parts, a table would leave a third of the tasks without a part.
+_FEWEST_WRITE_PARTITIONS = 200
+
 # The files of a sorted table repeat their part in this column, so that one filter can name other values for each part.
 OWN_PART = "_own_part"
 
@@ -295,7 +298,8 @@ class Warehouse:
             rows, column = rows.withColumn(_PART, table.part), _PART
         if column and shuffle:
             # Rebalancing gives each partition few files, yet still splits an oversized one among tasks.
-            rows = rows.hint("rebalance", column)
+            partitions = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_WRITE_PARTITIONS)
+            rows = rows.hint("rebalance", partitions, column)
         written = Folder(self.spark, f"{table.location}/{folder}")
         if table.sort_by:
             rows = rows.withColumn(OWN_PART, F.col(_PART)).sortWithinPartitions(_PART, table.sort_by)
