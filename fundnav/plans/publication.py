@@ -14,7 +14,7 @@ from fundnav.plans.served import GATE, PUBLICATION_RUNS, candidate_root, served_
 from fundnav.plans.views import register_in_catalog
 from fundnav.quality.checks import count_failed
 from fundnav.session import concurrently, small_table, temporary_intermediates
-from fundnav.sources.extracts import EXTRACT_TABLES, Extracts, open_extracts, utc_time
+from fundnav.sources.extracts import EXTRACT_TABLES, Extracts, extract_contents, open_extracts, utc_time
 from fundnav.sources.ledger import Ledger
 from fundnav.sources.warehouse import Warehouse
 
@@ -33,11 +33,11 @@ def candidate_warehouse(published: Warehouse, time: int) -> Warehouse:
 def publish_extracts(
     published: Warehouse, funds: Extracts, companies: Extracts, parallel_builds: int, waiting: Collection[int] = ()
 ) -> None:
-    """Build and test each extract that is new or has gained rows, and serve the newest one that passes.
+    """Build and test each extract that is new or whose rows have changed, and serve the newest one that passes.
 
-    So a late extract is tested but displaces no newer one. If the served extract fails once the rest of it has
-    arrived, readers go back to the last one that passed, as if it had arrived whole. The ``waiting`` extracts are
-    known to be incomplete, and are left for a later run.
+    So a late extract is tested but displaces no newer one, and a blocked one is tested again once it is corrected. If
+    the served extract fails once the rest of it has arrived, readers go back to the last one that passed, as if it had
+    arrived whole. The ``waiting`` extracts are known to be incomplete, and are left for a later run.
 
     Candidates do not depend on each other, so a backlog is built ``parallel_builds`` at a time. Publishing
     points all ten tables at the candidate's files in one commit, which also records the outcomes.
@@ -53,22 +53,42 @@ def publish_extracts(
     with published.transaction(GATE):
         published.claim(*map(stored_name, MODEL_TABLES))
         _restore(published)
-    sides = concurrently(published.spark, lambda extracts: extracts.sizes, [funds, companies])
-    sizes = {time: [side.get(time, 0) for side in sides] for time in sorted(set().union(*sides).difference(waiting))}
-    ledger = Ledger(published, PUBLICATION_RUNS)
-    pending = ledger.pending(sizes)
+    ledger, untested = Ledger(published, PUBLICATION_RUNS), _untested(published, [funds, companies], waiting)
+    pending = sorted(untested)
     for start in range(0, len(pending), parallel_builds):
         wave = pending[start : start + parallel_builds]
         outcomes = concurrently(published.spark, build_and_check, wave)
         with published.transaction(GATE):
             served_before = served_extract(published)
             for time, outcome in zip(wave, outcomes):
-                ledger.record(time, sizes[time], **outcome)
+                ledger.record(time, **untested[time], **outcome)
             if (served := served_extract(published)) != served_before or served in wave:
                 _serve(published, served)
             published.replace(PUBLICATION_RUNS, _outcomes(published))
 
 
+def _untested(published: Warehouse, sides: list[Extracts], waiting: Collection[int]) -> dict[int, dict[str, list]]:
+    """The extracts whose rows have not been tested as they are now, each with what the ledger knows it by.
+
+    Only extracts with changed files are read in full. One that was just rewritten with the same rows keeps its outcome.
+    """
+    ledger = Ledger(published, PUBLICATION_RUNS)
+    tested, listed = ledger.entries(), concurrently(published.spark, lambda side: side.stamps, sides)
+    stamps = {time: [own.get(time) for own in listed] for time in set().union(*listed).difference(waiting)}
+    rewritten = [time for time in stamps if tested.get(time, {}).get("stamps") != stamps[time]]
+    contents = concurrently(published.spark, lambda side: extract_contents(side.rows(*rewritten)), sides)
+    untested = {}
+    with published.transaction(GATE):
+        for time in rewritten:
+            sizes, checksums = map(list, zip(*[own.get(time, (0, None)) for own in contents]))
+            identity = {"sizes": sizes, "checksums": checksums, "stamps": stamps[time]}
+            if tested.get(time, {}).get("checksums") == checksums:
+                ledger.record(time, **tested[time] | identity)
+            else:
+                untested[time] = identity
+    return untested
+
+
 def _serve(published: Warehouse, time: int | None) -> None:
     candidate = None if time is None else candidate_warehouse(published, time)
     for table in MODEL_TABLES:

@@ -42,6 +42,15 @@ def extract_times(*tables: DataFrame) -> list[int]:
     return list(extract_sizes(*tables))
 
 
+def extract_contents(rows: DataFrame) -> dict[int, tuple[int, str]]:
+    """For the time of each extract, its number of rows and a checksum that depends on neither their order nor files."""
+    columns = [name for name in rows.columns if name != "extracted_at"]
+    # Hashing skips nulls, so without the flags a value could move to a neighbouring column unnoticed.
+    digest = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)")
+    totals = rows.groupBy(F.unix_micros("extracted_at")).agg(F.count("*"), F.sum(digest).cast("string"))
+    return {time: (size, checksum) for time, size, checksum in totals.collect()}
+
+
 def last_extract_by(times: Iterable[int], day: date) -> int | None:
     """The last of the times whose UTC date is ``day`` or earlier."""
     return max((time for time in times if utc_time(time).date() <= day), default=None)
@@ -82,6 +91,13 @@ class ScannedExtracts:
         """The number of rows of each extract, by its time."""
         return {time: rows for time, [rows] in extract_sizes(self.all_rows).items()}
 
+    @cached_property
+    def stamps(self) -> dict[int, int]:
+        """For each extract a number that changes whenever a file with rows of it is added, rewritten or removed."""
+        time, file = F.unix_micros("extracted_at").alias("time"), ["file_size", "file_modification_time"]
+        files = self.all_rows.select(time, *[f"_metadata.{name}" for name in file]).groupBy("time", *file).count()
+        return dict(files.groupBy("time").agg(F.bit_xor(F.xxhash64(*file, "count"))).collect())
+
     def rows(self, *times: int | None) -> DataFrame:
         return only_extracts(self.all_rows, times)
 
@@ -99,6 +115,11 @@ class RetainedExtracts:
         self.sizes = {time: rows for time, rows, _ in held}
         self._names = {time: name for time, _, name in held}
 
+    @property
+    def stamps(self) -> dict[int, int]:
+        """Retained rows are never rewritten, so an extract changes only with its size."""
+        return self.sizes
+
     @property
     def all_rows(self) -> DataFrame:
         return self._gather(self.sizes, lambda name, _: self._warehouse.read(name))
