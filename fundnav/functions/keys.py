@@ -1,4 +1,4 @@
-"""Surrogate keys."""
+"""Surrogate keys and checksums."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,9 @@ def surrogate_key(*columns: str) -> Column:
     """
     parts = [f"coalesce(octet_length(string(`{name}`)) || ':' || string(`{name}`), '-')" for name in columns]
     return F.md5(F.expr(" || ".join(parts)))
+
+
+def rows_checksum(*columns: Column | str) -> Column:
+    """Aggregate: a text that depends on the rows' values and on how often each row occurs, but not on their order."""
+    # Hashing skips nulls, so without the flags a value could move to a neighbouring column unnoticed.
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)")).cast("string")

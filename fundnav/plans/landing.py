@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundnav.domain import HOLDING_DATE
 from fundnav.functions.dates import utc_date
+from fundnav.functions.keys import rows_checksum
 from fundnav.functions.nulls import known
 from fundnav.model.company_nav import allocate_fund_nav, implied_nav_fact
 from fundnav.model.fund_nav import fund_nav_fact, roll_forward
@@ -33,11 +34,15 @@ from fundnav.sources.warehouse import Warehouse
 FILE_STATUSES = "audit/file_statuses"
 
 
+class NameReused(ValueError):
+    """A file has the name of one that was loaded before, but not its lines."""
+
+
 def _table_name(source_table: str, verified: bool) -> str:
     return f"verified_{source_table}" if verified else source_table
 
 
-def land_files(warehouse: Warehouse, files: DataFrame, source_table: str, verified: DataFrame | None = None) -> None:
+def land_files(warehouse: Warehouse, files: DataFrame, source_table: str, verified: DataFrame | None = None) -> bool:
     """Append the lines of the table's new files to ``raw/<table>`` or ``quarantine/<table>_lines``.
 
     The first delivery of a name settles that name for good, and ``raw/<table>_files`` remembers it. All three
@@ -45,6 +50,8 @@ def land_files(warehouse: Warehouse, files: DataFrame, source_table: str, verifi
 
     If ``verified`` lists the sound deliveries, only those are considered. They go to tables of their own, named
     ``verified_<table>``, which a load without verification can neither add to nor block.
+
+    Returns whether any table was created or added to.
     """
     name = _table_name(source_table, verified is not None)
     ledger = f"raw/{name}_files"
@@ -53,7 +60,7 @@ def land_files(warehouse: Warehouse, files: DataFrame, source_table: str, verifi
         firsts = firsts.join(warehouse.read(ledger), "file_name", "anti")
     new_files = warehouse.append(ledger, firsts)
     if f"raw/{name}" in warehouse and new_files.isEmpty():
-        return
+        return False
     lines = parse_files(files.join(new_files, ["file_name", "file_id"], "semi"), source_table)
     accepted = lines.where(F.isnull("reason")).select(
         *LINEAGE, *SCHEMAS[source_table].names, utc_date("extracted_at").alias("extract_date")
@@ -65,6 +72,7 @@ def land_files(warehouse: Warehouse, files: DataFrame, source_table: str, verifi
         lambda: warehouse.append(f"raw/{name}", accepted, partition_by="extract_date", shuffle=is_scattered),
         lambda: warehouse.append(f"quarantine/{name}_lines", lines.where(known("reason")).select(REJECT_COLUMNS)),
     )
+    return True
 
 
 def landed_rows(warehouse: Warehouse, source_table: str, verified: bool = False) -> DataFrame:
@@ -103,13 +111,32 @@ def landing_rejects(
     return union_all(rejected_lines(warehouse, table) for table in SOURCE_TABLES)
 
 
+def _stored_lines(warehouse: Warehouse, source_table: str, file_name: str) -> DataFrame:
+    lines = union_all([landed_rows(warehouse, source_table), rejected_lines(warehouse, source_table)])
+    return lines.where(F.col("file_name") == file_name)
+
+
+def _require_same_lines(warehouse: Warehouse, file: DataFrame, source_table: str, file_name: str) -> None:
+    """Refuse a file that differs from what is stored under its name. The file that was loaded is not read again."""
+    if file.join(warehouse.read(f"raw/{source_table}_files"), ["file_name", "file_id"], "anti").isEmpty():
+        return
+    accepted = [F.when(F.isnull("reason"), F.col(name)) for name in SCHEMAS[source_table].names]
+    stored, offered = (
+        lines.agg(rows_checksum("line_number", "raw_line", *accepted)).first()[0]
+        for lines in (_stored_lines(warehouse, source_table, file_name), parse_files(file, source_table))
+    )
+    if offered != stored:
+        raise NameReused(f"Nothing was loaded: {warehouse.root} holds other lines under the name {file_name}.")
+
+
 def bulk_load_history(
     spark: SparkSession, csv_file: str, warehouse_dir: str | None = None, source_table: str | None = None
 ) -> DataFrame:
     """Load one fund or company CSV file of any size, and return its stored rows and rejects with their line numbers.
 
     The file is read once, in as many splits as Spark chooses, and its header tells its table unless ``source_table``
-    does. It lands like any other delivery: whole or not at all, and only if no file of its name has before.
+    does. It lands like any other delivery: whole or not at all, and only if no file of its name has before. Loading it
+    or a copy of it again adds nothing. A file of that name with other lines is an error, since they would be lost.
     """
     location = Folder(spark, csv_file)
     if not location.is_file():
@@ -117,11 +144,11 @@ def bulk_load_history(
     file = read_single_file(spark, csv_file)
     if (table := source_table or table_by_header(file)) not in SOURCE_TABLES:
         raise ValueError(f"A CSV file belongs to {' or '.join(SOURCE_TABLES)}, not to {table}.")
+    file, name = file.withColumn("source_table", F.lit(table)), location.uri.rpartition("/")[2]
     with temporary_intermediates(spark), Warehouse(spark, warehouse_dir).transaction() as warehouse:
-        land_files(warehouse, file.withColumn("source_table", F.lit(table)), table)
-    lines = union_all([landed_rows(warehouse, table), rejected_lines(warehouse, table)])
-    own = lines.where(F.col("file_name") == location.uri.rpartition("/")[2])
-    return own.select("line_number", *SCHEMAS[table].names, "reason", "column_name")
+        if not land_files(warehouse, file, table):
+            _require_same_lines(warehouse, file, table, name)
+    return _stored_lines(warehouse, table, name).select("line_number", *SCHEMAS[table].names, "reason", "column_name")
 
 
 def files_to_company_nav(

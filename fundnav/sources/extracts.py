@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundnav.functions.dates import utc_date
+from fundnav.functions.keys import rows_checksum
 from fundnav.operators.joins import union_all
 from fundnav.session import no_rows
 from fundnav.sources.ledger import Ledger, run_sizes
@@ -45,9 +46,7 @@ def extract_times(*tables: DataFrame) -> list[int]:
 def extract_contents(rows: DataFrame) -> dict[int, tuple[int, str]]:
     """For the time of each extract, its number of rows and a checksum that depends on neither their order nor files."""
     columns = [name for name in rows.columns if name != "extracted_at"]
-    # Hashing skips nulls, so without the flags a value could move to a neighbouring column unnoticed.
-    digest = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)")
-    totals = rows.groupBy(F.unix_micros("extracted_at")).agg(F.count("*"), F.sum(digest).cast("string"))
+    totals = rows.groupBy(F.unix_micros("extracted_at")).agg(F.count("*"), rows_checksum(*columns))
     return {time: (size, checksum) for time, size, checksum in totals.collect()}
 
 

@@ -9,7 +9,14 @@ from pathlib import Path
 import pytest
 
 from fundnav.cli import main
-from fundnav.plans.landing import bulk_load_history, landed_rows, landing_rejects, rejected_lines, verify_manifest
+from fundnav.plans.landing import (
+    NameReused,
+    bulk_load_history,
+    landed_rows,
+    landing_rejects,
+    rejected_lines,
+    verify_manifest,
+)
 from fundnav.sources import deliveries, listing
 from fundnav.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_table, sql_result, values
@@ -74,6 +81,23 @@ def test_a_stopped_load_shows_nothing_and_a_second_one_adds_nothing(spark, tmp_p
     assert set(Path(warehouse_dir).rglob("*")) == stored
 
 
+def test_a_copy_adds_nothing_and_other_lines_under_its_name_are_refused(spark, tmp_path, warehouse_dir, history):
+    def load(folder: str, content: str):
+        return bulk_load_history(spark, write(tmp_path / folder / "history.csv", content), warehouse_dir).toArrow()
+
+    loaded, stored = load("first", history), set(Path(warehouse_dir).rglob("*"))
+    assert_same_table(load("copy", history), loaded)
+    others = {
+        "longer": f"{history}\n{csv_line('company_data', company_row(9, Q1, 9))}",
+        "other value": history.replace("Company 3", "Company 4"),
+        "other reject": history.replace("2O21", "2o21"),
+    }
+    for folder, content in others.items():
+        with pytest.raises(NameReused, match="history.csv"):
+            load(folder, content)
+    assert set(Path(warehouse_dir).rglob("*")) == stored
+
+
 def test_a_file_needs_a_known_header_unless_its_table_is_named(spark, tmp_path):
     path = write(tmp_path / "history.csv", "a,b\n" + csv_line("fund_data", fund_row("Call", Q1, 1)))
     with pytest.raises(ValueError, match="header 'a,b'"):
