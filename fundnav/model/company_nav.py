@@ -30,6 +30,11 @@ def with_commitments_to_date(points: DataFrame, transactions: DataFrame) -> Data
     return totals.withColumn(total, F.col(total).cast(TOTAL))
 
 
+def with_terms(holdings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each holding with each row of ``terms`` for its fund and date. A fund's successive reports stay together."""
+    return attach(holdings, terms, FUND_DATE, day="report_date")
+
+
 def commitment_terms(holdings: DataFrame, transactions: DataFrame, funds: DataFrame) -> DataFrame:
     """Commitments to date and fund size, per date with holdings and row of ``funds``."""
     dates = with_commitments_to_date(holdings.select(FUND_DATE).distinct(), transactions)
@@ -46,7 +51,7 @@ def scale_by_commitments(holdings: DataFrame, transactions: DataFrame, funds: Da
     Holdings of unknown funds drop out, and those of a fund with several rows in ``funds`` repeat. A valuation
     before the first commitment stays, worth 0 and flagged.
     """
-    return attach(holdings, commitment_terms(holdings, transactions, funds), FUND_DATE).withColumns(
+    return with_terms(holdings, commitment_terms(holdings, transactions, funds)).withColumns(
         {
             "ownership_pct": ratio("cumulative_commitment_amount", "fund_size"),
             "investor_company_nav": commitment_value(),
@@ -76,7 +81,7 @@ def allocate_fund_nav(holdings: DataFrame, fund_nav: DataFrame) -> DataFrame:
 
     Holdings dated on a day without a fund NAV drop out. No rounding remainder is redistributed.
     """
-    return attach(holdings, implied_terms(holdings, fund_nav), FUND_DATE).withColumns(
+    return with_terms(holdings, implied_terms(holdings, fund_nav)).withColumns(
         {"ownership_pct": ratio("fund_nav", "total_company_valuation"), "investor_company_nav": implied_value()}
     )
 

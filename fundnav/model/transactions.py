@@ -51,7 +51,7 @@ def fund_transaction_fact(staged_funds: DataFrame) -> DataFrame:
     dates.
     """
     versions = staged_funds.drop("fund_size", "fund_strategy", "country", "region")
-    return flag_best(versions, FUND_FIGURE, fund_precedence(), "is_latest_restatement").select(
+    return flag_best(versions, FUND_FIGURE, fund_precedence(), "is_latest_restatement", ["fund_name"]).select(
         surrogate_key(*FUND_GRAIN).alias("fund_transaction_key"),
         surrogate_key("fund_name").alias("fund_key"),
         "fund_name",
@@ -72,12 +72,11 @@ def company_valuation_fact(staged_companies: DataFrame) -> DataFrame:
     """Every version of every company valuation, the current one flagged.
 
     Values are gross: the whole stake of the holding fund. They must be scaled to the investor's share
-    before they are added across funds. The rows of a fund's report stay together, so that totals per fund
-    and date need almost no shuffle.
+    before they are added across funds. The rows of a fund stay together, so that totals per fund and date
+    need almost no shuffle, and the names and keys that every report repeats take almost no space.
     """
     versions = staged_companies.drop("sector", "country", "region")
-    report = ["fund_name", "transaction_date"]
-    return flag_best(versions, COMPANY_FIGURE, company_precedence(), "is_latest_restatement", report).select(
+    return flag_best(versions, COMPANY_FIGURE, company_precedence(), "is_latest_restatement", ["fund_name"]).select(
         surrogate_key(*COMPANY_GRAIN).alias("company_transaction_key"),
         surrogate_key("fund_name").alias("fund_key"),
         surrogate_key("company_id").alias("company_key"),

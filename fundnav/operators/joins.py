@@ -6,8 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A join on a ``day`` keeps this many days together. That also bounds the days that a row is compared with.
+_DAYS_TOGETHER = 2048
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", day: str | None = None
+) -> DataFrame:
     """Join a lookup table to many rows that may be heavily skewed. Nulls in keys are equal.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Nothing is forced to be broadcast: Spark does that
@@ -17,17 +22,27 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inne
     lookup that was just aggregated on the same keys would skip its shuffle and so pin a hot key to one task.
     A null-safe comparison hashes differently from a grouping, which gives both shuffles, unless one side
     is itself the result of attaching on the same keys.
+
+    ``day`` names a date among the keys. The shuffle then goes by spans of some years instead of by single days. Rows
+    that repeat their names from one date to the next stay neighbours, and compress far better, also once written.
     """
     if how == "inner":
         # Spark estimates a derived lookup far too high and Parquet rows too low, and would then broadcast the
         # rows. It cannot do that in a left join, which stays one because this filter reads both sides.
-        joined = attach(rows, lookup.withColumn("_found", F.lit(True)), keys, "left")
+        joined = attach(rows, lookup.withColumn("_found", F.lit(True)), keys, "left", day)
         return joined.where(f"(`{keys[0]}`, _found) <=> (`{keys[0]}`, true)").drop("_found")
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    terms = [_same_day(key, alias) if key == day else f"`{key}` <=> `{alias}`" for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(terms))
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def _same_day(left: str, right: str) -> str:
+    """Null-safe equality of two dates, written so that Spark shuffles by their span only."""
+    same_span = " <=> ".join(f"(unix_date(`{name}`) div {_DAYS_TOGETHER})" for name in (left, right))
+    return f"{same_span} AND coalesce(datediff(`{left}`, `{right}`), 0) = 0"
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

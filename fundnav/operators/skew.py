@@ -1,9 +1,10 @@
 """Telling hot keys from ordinary ones, so that only their rows pay for special treatment.
 
-The keys are found from a sample when a function is called. The sample only decides which route a row takes;
-it never changes a result.
+The keys are found from a sample when a function is called. The sample only decides which route a row takes, and
+how many tasks share the rows; it never changes a result.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,10 @@ Transform = Callable[[DataFrame], DataFrame]
 # A key with about this many rows or more is hot.
 HOT_ROWS = 50_000
 
+# A shuffle of ordinary keys gets a task for this many rows. Spark would size tasks by compressed bytes, which for rows
+# that compress well is more than a task can sort or aggregate in memory.
+ROWS_PER_TASK = 500_000
+
 # The number of rows that a key of exactly the hot size is expected to have in the sample.
 _SAMPLED_ROWS = 50
 
@@ -21,18 +26,30 @@ _SAMPLED_ROWS = 50
 _BUCKETS = 65_536
 
 
+def _clustered(rows: DataFrame, keys: list[str], row_count: float) -> DataFrame:
+    if row_count <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    tasks = max(math.ceil(row_count / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
 def route_by_heat(
     rows: DataFrame, keys: list[str], ordinary: Transform, hot: Transform, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
-    """Send all rows of each key through one of two equivalent transforms, and stack the results."""
-    sample = rows.select(keys).sample(fraction=min(1.0, _SAMPLED_ROWS / hot_rows), seed=0)
+    """Send all rows of each key through one of two equivalent transforms, and stack the results.
+
+    ``ordinary`` gets its rows already shuffled by ``keys``, into a number of tasks that grows with the rows.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS / hot_rows)
+    sample = rows.select(keys).sample(fraction=fraction, seed=0)
     sizes = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    heavy = sizes.where(F.col("count") >= min(_SAMPLED_ROWS, hot_rows) / 2)
-    buckets = heavy.agg(F.collect_set(F.pmod("hash", F.lit(_BUCKETS)))).first()[0]
+    hot_bucket = F.when(F.col("count") >= min(_SAMPLED_ROWS, hot_rows) / 2, F.pmod("hash", F.lit(_BUCKETS)))
+    buckets, sampled = sizes.agg(F.collect_set(hot_bucket), F.sum("count")).first()
+    row_count = (sampled or 0) / fraction
     if not buckets:
-        return ordinary(rows)
+        return ordinary(_clustered(rows, keys, row_count))
     is_hot = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).isin(buckets)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    return ordinary(_clustered(rows.where(~is_hot), keys, row_count)).unionByName(hot(rows.where(is_hot)))
 
 
 def per_key(rows: DataFrame, keys: list[str], aggregates: Transform, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -40,4 +57,4 @@ def per_key(rows: DataFrame, keys: list[str], aggregates: Transform, hot_rows: i
 
     Hot keys take the chain as it is, where each step combines their rows before it shuffles them.
     """
-    return route_by_heat(rows, keys, lambda ordinary: aggregates(ordinary.repartition(*keys)), aggregates, hot_rows)
+    return route_by_heat(rows, keys, aggregates, aggregates, hot_rows)

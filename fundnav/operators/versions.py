@@ -46,16 +46,16 @@ def flag_best(
 
     Ordinary keys take one window. A hot key would fill one task there, so it takes another route. The
     window's shuffle can go by ``cluster_by``, a part of the keys, to keep together what later steps combine.
+    A cluster that is hot is shuffled by the whole keys instead.
     """
-    cluster = cluster_by or keys
     is_first = F.row_number().over(Window.partitionBy(keys).orderBy(ranking)) == 1
-    return route_by_heat(
-        rows,
-        cluster,
-        ordinary=lambda ordinary: ordinary.repartition(*cluster).withColumn(flag, is_first),
-        hot=lambda hot: _flag_by_row_id(hot, keys, ranking, flag),
-        hot_rows=hot_rows,
-    )
+
+    def flag_hot(hot: DataFrame) -> DataFrame:
+        if cluster_by:
+            return flag_best(hot, keys, ranking, flag, hot_rows=hot_rows)
+        return _flag_by_row_id(hot, keys, ranking, flag)
+
+    return route_by_heat(rows, cluster_by or keys, lambda own: own.withColumn(flag, is_first), flag_hot, hot_rows)
 
 
 def _flag_by_row_id(rows: DataFrame, keys: list[str], ranking: list[Column], flag: str) -> DataFrame:

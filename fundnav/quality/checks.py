@@ -16,8 +16,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundnav.functions.keys import surrogate_key
 from fundnav.functions.nulls import known
 from fundnav.operators.joins import attach, union_all
+from fundnav.operators.membership import among
 from fundnav.session import Result, concurrently, materialize, small_table
 
 Tables = Mapping[str, DataFrame]
@@ -128,26 +130,33 @@ class UniquenessCheck(Check):
     columns: Sequence[str]
     nulls_pass: bool
 
-    @staticmethod
-    def _hashes(checks: dict[int, "UniquenessCheck"]) -> Column:
-        def sql(check: UniquenessCheck) -> str:
-            hashed = f"xxhash64({_quoted(check.columns)})"
-            return f"if(`{check.column}` IS NULL, NULL, {hashed})" if check.nulls_pass else hashed
-
-        return _per_check(checks, "_hash", sql)
+    @property
+    def _hash(self) -> Column:
+        """A combination hashes as its surrogate key does, so where both are checked, one hash stands for the two."""
+        value = F.col(f"`{self.column}`") if self.nulls_pass else surrogate_key(*self.columns)
+        hashed = F.xxhash64(F.lit(self.table), value)
+        return F.when(value.isNotNull(), hashed) if self.nulls_pass else hashed
 
     @classmethod
     def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
-        """One scan of a table shuffles a hash per row and check. Only where one repeats are the values compared."""
-        hashes = _per_table(tables, checks, lambda rows, own: rows.select(cls._hashes(own)))
-        suspects = materialize(_repeated(hashes.where(known("_hash"))).drop("count"))
+        """One scan of a table shuffles each row's distinct hashes. Only where one repeats are the values compared."""
+
+        def hashes(rows: DataFrame, own: dict[int, Self]) -> DataFrame:
+            distinct = F.array_distinct(F.array(*[check._hash for check in own.values()]))
+            return rows.select(F.lit(min(own)).alias(_CHECK), F.explode(distinct).alias("_hash"))
+
+        suspects = materialize(_repeated(_per_table(tables, checks, hashes).where(known("_hash"))).drop("count"))
+        suspect_tables = {check.table for check in _named_in(suspects, checks).values()}
+        undecided = {number: check for number, check in checks.items() if check.table in suspect_tables}
 
         def suspect_values(rows: DataFrame, own: dict[int, Self]) -> DataFrame:
-            suspected = attach(rows.select("*", cls._hashes(own)), suspects, suspects.columns, "semi")
+            pairs = [column for number, check in own.items() for column in (F.lit(number), check._hash)]
+            hashed = rows.select("*", F.stack(F.lit(len(own)), *pairs).alias(_CHECK, "_hash"))
+            suspected = among(hashed, suspects.select("_hash"))
             values = [F.when(F.col(_CHECK) == number, _json(check.columns)) for number, check in own.items()]
             return suspected.select(_CHECK, F.coalesce(*values).alias("offender"))
 
-        repeats = _repeated(_per_table(tables, _named_in(suspects, checks), suspect_values))
+        repeats = _repeated(_per_table(tables, undecided, suspect_values))
         with_count = F.regexp_replace("offender", "}$", F.format_string(',"row_count":%d}', "count"))
         return repeats.select(_CHECK, with_count.alias("offender"))
 

@@ -32,6 +32,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Parquet options for tables with surrogate keys. Zstandard halves hexadecimal text, which Snappy cannot shorten.
+DENSE_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 # Lacking statistics, the optimizer assumes a size of about the largest long, which is far beyond this.
 _NO_ESTIMATE = 1 << 56
 

@@ -26,7 +26,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from fundnav.operators.joins import attach
 from fundnav.operators.versions import highest, keep_best
-from fundnav.session import concurrently, no_rows, scratch_dir
+from fundnav.session import DENSE_PARQUET, concurrently, no_rows, scratch_dir
 from fundnav.sources.files import Folder
 
 # In an upsert, a true value in this column removes the row's key from the table.
@@ -303,7 +303,7 @@ class Warehouse:
         written = Folder(self.spark, f"{table.location}/{folder}")
         if table.sort_by:
             rows = rows.withColumn(OWN_PART, F.col(_PART)).sortWithinPartitions(_PART, table.sort_by)
-        rows.write.options(**_SMALL_PAGES if table.sort_by else {}).parquet(written.uri, partitionBy=column)
+        rows.write.options(**_SMALL_PAGES if table.sort_by else DENSE_PARQUET).parquet(written.uri, partitionBy=column)
         if table.split_by:
             folders = [f"{folder}/{name}" for name in written.names() if name.startswith(f"{_PART}=")]
         else:

@@ -40,6 +40,13 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def large_tables(settings, monkeypatch):
+    """Makes small tables take the plans of large ones: many shuffle partitions, and no join by broadcast."""
+    settings({"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("fundnav.operators.membership.FEW_KEY_BYTES", 0)
+
+
 def sample_dir(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample folder {name}.", pytrace=False)

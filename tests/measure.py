@@ -1,4 +1,4 @@
-"""Measuring what Spark really reads."""
+"""Measuring what Spark really reads and writes."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
@@ -16,15 +16,22 @@ class Scan(NamedTuple):
 
 
 @contextmanager
-def recorded_scans(spark: SparkSession) -> Iterator[list[Scan]]:
-    """A list that holds, once the block has ended, the stages in it that read any rows from files."""
-    context, scans = spark.sparkContext._jsc.sc(), []
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, once the block has ended, the metrics of the stages in it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
     first = context.dagScheduler().nextStageId()
-    yield scans
+    yield stages
     context.listenerBus().waitUntilEmpty()
     for number in range(first, context.dagScheduler().nextStageId()):
         # Spark may already have forgotten a stage that it skipped.
         with suppress(Py4JJavaError):
-            stage = context.statusStore().lastStageAttempt(number)
-            if stage.inputRecords():
-                scans.append(Scan(stage.inputRecords(), stage.numTasks()))
+            stages.append(context.statusStore().lastStageAttempt(number))
+
+
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[Scan]]:
+    """A list that holds, once the block has ended, the stages in it that read any rows from files."""
+    scans = []
+    with recorded_stages(spark) as stages:
+        yield scans
+    scans.extend(Scan(stage.inputRecords(), stage.numTasks()) for stage in stages if stage.inputRecords())
