@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fundnav.functions.keys import surrogate_key
 from fundnav.functions.nulls import known
-from fundnav.operators.joins import attach, union_all
+from fundnav.operators.joins import union_all
 from fundnav.operators.membership import among
 from fundnav.session import Result, concurrently, materialize, small_table
 
@@ -101,7 +101,7 @@ class RelationshipCheck(Check):
         missing = materialize(cls._missing_keys(tables, checks).drop("count"))
 
         def offenders(rows: DataFrame, own: dict[int, Self]) -> DataFrame:
-            orphans = attach(rows.select("*", cls._keys(own)), missing, missing.columns, "semi")
+            orphans = among(rows.select("*", cls._keys(own)), missing)
             return orphans.select(_CHECK, _json(rows.columns))
 
         return _per_table(tables, _named_in(missing, checks), offenders)
