@@ -16,6 +16,7 @@ DAYS = [date(year, month, 28) for year in range(2015, 2020) for month in (3, 6,
 BYTES_PER_ROW = {
     "data_test_run": 250,
     "failed_check_offenders": 250,
+    "warehouse_build": 250,
 }
 
 
