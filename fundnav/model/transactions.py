@@ -23,6 +23,7 @@ from fundnav.domain import (
 from fundnav.functions.keys import surrogate_key
 from fundnav.functions.money import TOTAL, or_zero
 from fundnav.functions.nulls import known
+from fundnav.operators.skew import per_key
 from fundnav.operators.timeline import in_order
 from fundnav.operators.versions import flag_best, highest, keep_best, lowest
 
@@ -130,11 +131,11 @@ def current_holdings(company_rows: DataFrame, *attributes: str) -> DataFrame:
     """The current valuation of each fund, company and date. A missing company id counts as one company.
 
     The ``attributes``, such as the name, come from the winning row. They only break ties between equal
-    values, so a job that shows none can leave those columns unread.
+    values, so a job that shows none can leave those columns unread. The rows of a fund stay together unless it is hot.
     """
     versions = holding_versions(company_rows, "transaction_index", *attributes)
     ranking = highest("transaction_index", "company_valuation") + lowest(*attributes)
-    return keep_best(versions, HOLDING_DATE, ranking).drop("transaction_index")
+    return per_key(versions, ["fund_name"], lambda own: keep_best(own, HOLDING_DATE, ranking)).drop("transaction_index")
 
 
 def report_calendar(holdings: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from fundnav.quality.suite import (
 )
 from fundnav.reports.marts import report_source
 from fundnav.reports.reconciliation import reconciliation_of
-from fundnav.session import materialize_all
+from fundnav.session import DENSE_PARQUET, materialize_all
 from fundnav.sources.deliveries import SOURCE_TABLES
 from fundnav.sources.extracts import EXTRACT_TABLES, open_extracts
 from fundnav.sources.tables import read_table, stack
@@ -43,7 +43,7 @@ def _dimensions(snapshot: Snapshot) -> dict[str, DataFrame]:
 
 def _computed_once(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The checks scan a table several times, so tables that are costly to derive are written first."""
-    return dict(zip(tables, materialize_all(*tables.values())))
+    return dict(zip(tables, materialize_all(*tables.values(), **DENSE_PARQUET)))
 
 
 def check_staging(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:

@@ -79,19 +79,19 @@ def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
         Folder(spark, folder).remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Write ``rows`` to the shared folder, with the given Parquet options, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells the optimizer the
     true size of the rows, so it broadcasts them only if they really are small.
     """
     path = f"{scope}/{uuid.uuid4().hex}" if (scope := _SCOPED_SCRATCH.get()) else scratch_dir(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_all(*tables: DataFrame) -> list[DataFrame]:
-    return concurrently(tables[0].sparkSession, materialize, tables)
+def materialize_all(*tables: DataFrame, **options: str) -> list[DataFrame]:
+    return concurrently(tables[0].sparkSession, lambda rows: materialize(rows, **options), tables)
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -17,6 +17,7 @@ BYTES_PER_ROW = {
     "data_test_run": 250,
     "failed_check_offenders": 250,
     "warehouse_build": 250,
+    "check_nav_facts": 205,
 }
 
 
