@@ -26,19 +26,26 @@ _SAMPLED_ROWS = 50
 _BUCKETS = 65_536
 
 
-def _clustered(rows: DataFrame, keys: list[str], row_count: float) -> DataFrame:
+def _clustered(rows: DataFrame, keys: list[str], row_count: float, in_ranges: bool) -> DataFrame:
+    shuffle = rows.repartitionByRange if in_ranges else rows.repartition
     if row_count <= ROWS_PER_TASK:
-        return rows.repartition(*keys)
+        return shuffle(*keys)
     tasks = max(math.ceil(row_count / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
+    return shuffle(tasks, *keys)
 
 
 def route_by_heat(
-    rows: DataFrame, keys: list[str], ordinary: Transform, hot: Transform, hot_rows: int = HOT_ROWS
+    rows: DataFrame,
+    keys: list[str],
+    ordinary: Transform,
+    hot: Transform,
+    hot_rows: int = HOT_ROWS,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Send all rows of each key through one of two equivalent transforms, and stack the results.
 
-    ``ordinary`` gets its rows already shuffled by ``keys``, into a number of tasks that grows with the rows.
+    ``ordinary`` gets its rows already shuffled by ``keys``, into a number of tasks that grows with the rows. With
+    ``in_ranges``, each task holds neighbouring keys.
     """
     fraction = min(1.0, _SAMPLED_ROWS / hot_rows)
     sample = rows.select(keys).sample(fraction=fraction, seed=0)
@@ -47,9 +54,9 @@ def route_by_heat(
     buckets, sampled = sizes.agg(F.collect_set(hot_bucket), F.sum("count")).first()
     row_count = (sampled or 0) / fraction
     if not buckets:
-        return ordinary(_clustered(rows, keys, row_count))
+        return ordinary(_clustered(rows, keys, row_count, in_ranges))
     is_hot = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).isin(buckets)
-    return ordinary(_clustered(rows.where(~is_hot), keys, row_count)).unionByName(hot(rows.where(is_hot)))
+    return ordinary(_clustered(rows.where(~is_hot), keys, row_count, in_ranges)).unionByName(hot(rows.where(is_hot)))
 
 
 def per_key(rows: DataFrame, keys: list[str], aggregates: Transform, hot_rows: int = HOT_ROWS) -> DataFrame:

@@ -48,14 +48,21 @@ def flag_best(
     window's shuffle can go by ``cluster_by``, a part of the keys, to keep together what later steps combine.
     A cluster that is hot is shuffled by the whole keys instead.
     """
-    is_first = F.row_number().over(Window.partitionBy(keys).orderBy(ranking)) == 1
+
+    def flag_ordinary(ordinary: DataFrame) -> DataFrame:
+        return flag_in_window(ordinary, keys, ranking, flag)
 
     def flag_hot(hot: DataFrame) -> DataFrame:
         if cluster_by:
             return flag_best(hot, keys, ranking, flag, hot_rows=hot_rows)
         return _flag_by_row_id(hot, keys, ranking, flag)
 
-    return route_by_heat(rows, cluster_by or keys, lambda own: own.withColumn(flag, is_first), flag_hot, hot_rows)
+    return route_by_heat(rows, cluster_by or keys, flag_ordinary, flag_hot, hot_rows)
+
+
+def flag_in_window(rows: DataFrame, keys: list[str], ranking: list[Column], flag: str) -> DataFrame:
+    """``flag_best`` for rows that are known to have no hot key."""
+    return rows.withColumn(flag, F.row_number().over(Window.partitionBy(keys).orderBy(ranking)) == 1)
 
 
 def _flag_by_row_id(rows: DataFrame, keys: list[str], ranking: list[Column], flag: str) -> DataFrame:

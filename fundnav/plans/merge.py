@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fundnav.domain import COMPANY_FIGURE, COMPANY_GRAIN, FUND_FIGURE, FUND_GRAIN
 from fundnav.model.staging import stage_companies, stage_funds
-from fundnav.operators.versions import flag_best, highest, keep_best, lowest
+from fundnav.operators.skew import route_by_heat
+from fundnav.operators.versions import flag_best, flag_in_window, highest, keep_best, lowest
 from fundnav.plans.increments import ARRIVAL, BY_QUARTER, apply_increments, as_delivery
 from fundnav.session import materialize
 from fundnav.sources.tables import read_table
@@ -17,17 +18,36 @@ COMPANY_FACT = "incremental/company_valuations"
 _INDEX = "transaction_index"
 _LATEST = "is_latest_restatement"
 
+# The rows of one report go to the same part, and compress well if they travel together.
+_REPORT = ["transaction_date", "fund_name"]
+
+
+def _report_of(figure: list[str]) -> list[str]:
+    return [name for name in _REPORT if name in figure]
+
 
 def start_fact(warehouse: Warehouse, name: str, rows: DataFrame, figure: list[str], tie_break: list[Column]) -> None:
     """Store the snapshot's best row of each grain, unless the fact already exists.
 
-    Flagging comes first, because the shuffle that brings a figure together then serves its grains too.
+    Flagging comes first, because the shuffle that brings a figure together then serves its grains too. It goes by
+    ranges of dates, so each task holds few quarters and writes them without another shuffle.
     """
+    ranking = highest(_INDEX) + tie_break
+
+    def best_of_grains(flagged: DataFrame) -> DataFrame:
+        return keep_best(flagged, [*figure, _INDEX], [~F.col(_LATEST), *tie_break])
+
     with warehouse.transaction():
         if name not in warehouse:
-            flagged = flag_best(rows, figure, highest(_INDEX) + tie_break, _LATEST)
-            versions = keep_best(flagged, [*figure, _INDEX], [~F.col(_LATEST), *tie_break])
-            warehouse.replace(name, as_delivery(versions).withColumn("in_snapshot", F.lit(True)), split_by=BY_QUARTER)
+            versions = route_by_heat(
+                rows,
+                _report_of(figure),
+                ordinary=lambda own: best_of_grains(flag_in_window(own, figure, ranking, _LATEST)),
+                hot=lambda own: best_of_grains(flag_best(own, figure, ranking, _LATEST)),
+                in_ranges=True,
+            )
+            fact = as_delivery(versions).withColumn("in_snapshot", F.lit(True))
+            warehouse.replace(name, fact, split_by=BY_QUARTER, shuffle=False)
 
 
 def merge_into_fact(warehouse: Warehouse, name: str, deliveries: DataFrame, figure: list[str]) -> None:
@@ -45,7 +65,8 @@ def merge_into_fact(warehouse: Warehouse, name: str, deliveries: DataFrame, figu
         F.max(F.col("in_snapshot").eqNullSafe(True)).alias("in_snapshot"),
         F.max(_LATEST).alias("was_latest"),
     )
-    merged = flag_best(materialize(versions), figure, highest(_INDEX), _LATEST).select("*", "winner.*")
+    flagged = flag_best(materialize(versions), figure, highest(_INDEX), _LATEST, _report_of(figure))
+    merged = flagged.select("*", "winner.*")
     changed = merged.where(~F.col("was_stored") | (F.col(_LATEST) != F.col("was_latest")))
     warehouse.upsert(name, changed.select(stored.columns), grain)
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from fundnav.operators.joins import attach
+from fundnav.operators.membership import among, not_among
 from fundnav.operators.versions import highest, keep_best
 from fundnav.session import DENSE_PARQUET, concurrently, no_rows, scratch_dir
 from fundnav.sources.files import Folder
@@ -189,16 +189,18 @@ class Warehouse:
         partition_by: str | None = None,
         split_by: str | None = None,
         sort_by: str | None = None,
+        shuffle: bool = True,
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
 
         ``partition_by`` is a column that readers filter on. For a table that takes upserts, ``split_by`` is an integer
         SQL expression of its key instead, with a few thousand values at most. Each is a part that is read and
         compacted on its own. If the parts are also sorted by a column, a filter on that reads only little of them.
+        Turn ``shuffle`` off if each task holds rows of few partitions or parts anyway.
         """
         self.require_writable(name)
         table = _Table(f"{self.root}/{name}", rows.schema.jsonValue(), partition_by, split_by, sort_by)
-        self._tables[name] = table._replace(folders=self._write(table, rows))
+        self._tables[name] = table._replace(folders=self._write(table, rows, shuffle=shuffle))
         return self.read(name)
 
     def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -316,7 +318,7 @@ class Warehouse:
         table = self._tables[name]
         if isinstance(matching, DataFrame):
             parts = matching.agg(F.collect_set(table.part)).first()[0] if table.split_by else None
-            selection = Selection(parts, lambda rows: attach(rows, matching, matching.columns, "semi"))
+            selection = Selection(parts, lambda rows: among(rows, matching))
         else:
             selection = matching or Selection()
         if selection.parts is not None:
@@ -330,7 +332,7 @@ class Warehouse:
         changes = self._scan(table, table.upserts, selection, _UPSERT_FIELDS)
         is_one_write = len({folder.partition("/")[0] for folder in table.upserts}) == 1
         latest = changes if is_one_write else keep_best(changes, table.key, highest(_SEQUENCE))
-        untouched = attach(rows, changes.select(table.key), table.key, "anti")
+        untouched = not_among(rows, changes.select(table.key))
         return untouched.unionByName(latest.where(~F.col(REMOVED)).select(rows.columns))
 
     def _scan(

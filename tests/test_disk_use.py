@@ -18,6 +18,7 @@ BYTES_PER_ROW = {
     "failed_check_offenders": 250,
     "warehouse_build": 250,
     "check_nav_facts": 205,
+    "merge_company_valuations": 130,
 }
 
 
