@@ -19,6 +19,7 @@ BYTES_PER_ROW = {
     "warehouse_build": 250,
     "check_nav_facts": 205,
     "merge_company_valuations": 130,
+    "selective_rebuild": 350,
 }
 
 
