@@ -20,6 +20,7 @@ BYTES_PER_ROW = {
     "check_nav_facts": 205,
     "merge_company_valuations": 130,
     "selective_rebuild": 350,
+    "catalog_build": 270,
 }
 
 
