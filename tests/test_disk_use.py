@@ -21,6 +21,7 @@ BYTES_PER_ROW = {
     "merge_company_valuations": 130,
     "selective_rebuild": 350,
     "catalog_build": 270,
+    "refresh_model": 220,
 }
 
 
