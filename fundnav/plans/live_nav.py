@@ -21,6 +21,7 @@ from fundnav.model.fund_nav import roll_forward
 from fundnav.model.staging import stage_companies, stage_funds
 from fundnav.model.transactions import holding_versions, is_type
 from fundnav.operators.joins import union_all
+from fundnav.operators.skew import per_key
 from fundnav.operators.versions import highest, keep_best
 from fundnav.plans.increments import (
     ARRIVAL,
@@ -79,7 +80,8 @@ def _start(warehouse: Warehouse, name: str, offers: list[_Offer], compute: Calla
     layout = by_fund(*[offer.rows for offer in offers])
 
     def store(offer: _Offer) -> DataFrame:
-        return warehouse.replace(offer.state, keep_best(offer.rows, offer.key, offer.ranking), **layout)
+        best = per_key(offer.rows, ["fund_name"], lambda own: keep_best(own, offer.key, offer.ranking))
+        return warehouse.replace(offer.state, best, **layout)
 
     warehouse.replace(name, compute(*concurrently(warehouse.spark, store, offers)), **layout)
 

@@ -22,6 +22,7 @@ BYTES_PER_ROW = {
     "selective_rebuild": 350,
     "catalog_build": 270,
     "refresh_model": 220,
+    "incremental_company_nav": 155,
 }
 
 
