@@ -23,6 +23,7 @@ BYTES_PER_ROW = {
     "catalog_build": 270,
     "refresh_model": 220,
     "incremental_company_nav": 155,
+    "fct_company_nav_implied": 150,
 }
 
 
