@@ -24,6 +24,7 @@ BYTES_PER_ROW = {
     "refresh_model": 220,
     "incremental_company_nav": 155,
     "fct_company_nav_implied": 150,
+    "fct_company_nav": 135,
 }
 
 
