@@ -25,6 +25,7 @@ BYTES_PER_ROW = {
     "incremental_company_nav": 155,
     "fct_company_nav_implied": 150,
     "fct_company_nav": 135,
+    "stream_break_alerts": 114,
 }
 
 
