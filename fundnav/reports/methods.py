@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from fundnav.defaults import STATEMENT_DATE
 from fundnav.domain import FUND_DATE, HOLDING_DATE, TOLERANCE
 from fundnav.functions.money import GRAND_TOTAL, TOTAL, divide
-from fundnav.model.company_nav import commitment_value, gross_totals, implied_value, with_commitments_to_date
+from fundnav.model.company_nav import (
+    commitment_value,
+    gross_totals,
+    implied_value,
+    with_commitments_to_date,
+    with_terms,
+)
 from fundnav.model.fund_nav import nav_by_fund_date
 from fundnav.model.snapshot import Snapshot
 from fundnav.model.transactions import current_holdings, holding_versions
@@ -71,7 +77,7 @@ def compare_methods(holdings: DataFrame, terms: DataFrame, tolerance: Decimal =
     themselves.
     """
     values = {"method_1_nav": commitment_value(), "method_2_nav": implied_value()}
-    return _labelled(attach(holdings, terms, FUND_DATE).withColumns(values), tolerance)
+    return _labelled(with_terms(holdings, terms).withColumns(values), tolerance)
 
 
 def compare_facts(company_nav: DataFrame, implied_nav: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
