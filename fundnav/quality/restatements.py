@@ -1,17 +1,17 @@
 """What the versions of a figure reveal: ties, lost history and the size of corrections.
 
-The functions take fund and company rows stacked into one table. They use aggregates and no windows, so a
-figure with very many copies or versions never has to fit in one task.
+The functions take fund and company rows stacked into one table. A figure with very many copies or versions goes
+through aggregates and no window, so it never has to fit in one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundnav.domain import COMPANY_FIGURE
 from fundnav.functions.money import ratio
 from fundnav.functions.nulls import known
 from fundnav.operators.joins import attach
-from fundnav.operators.skew import per_key
+from fundnav.operators.skew import per_key, route_by_heat
 from fundnav.sources.tables import read_stacked
 
 _FIGURE = ["source_table", *COMPANY_FIGURE]
@@ -19,23 +19,30 @@ _INDEX = "transaction_index"
 _AMOUNT = "transaction_amount"
 
 
+def _claims(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_FIGURE, _INDEX).agg(
+        F.count("*").alias("row_count"),
+        F.min(_AMOUNT).alias("min_amount"),
+        F.max(_AMOUNT).alias("max_amount"),
+        F.count(_AMOUNT).alias("known_amounts"),
+    )
+
+
 def find_ties(rows: DataFrame) -> DataFrame:
     """Each version that several rows claim, whether their amounts conflict, and whether it is current."""
-    ties = (
-        rows.groupBy(*_FIGURE, _INDEX)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(_AMOUNT).alias("min_amount"),
-            F.max(_AMOUNT).alias("max_amount"),
-            F.count(_AMOUNT).alias("known_amounts"),
-        )
-        .where(F.col("row_count") > 1)
-    )
-    current = rows.groupBy(_FIGURE).agg(F.max(_INDEX).alias("current_index"))
+    is_tie = F.col("row_count") > 1
+
+    def by_window(own: DataFrame) -> DataFrame:
+        return _claims(own).withColumn("current_index", F.max(_INDEX).over(Window.partitionBy(_FIGURE))).where(is_tie)
+
+    def by_join(own: DataFrame) -> DataFrame:
+        current = own.groupBy(_FIGURE).agg(F.max(_INDEX).alias("current_index"))
+        return attach(current, _claims(own).where(is_tie), _FIGURE)
+
     amounts_differ = ~F.col("min_amount").eqNullSafe(F.col("max_amount"))
     partly_missing = F.col("known_amounts").between(1, F.col("row_count") - 1)
     return (
-        attach(current, ties, _FIGURE)
+        route_by_heat(rows, _FIGURE, ordinary=by_window, hot=by_join)
         .withColumn("is_conflicting", amounts_differ | partly_missing)
         .withColumn("affects_current", F.col(_INDEX).eqNullSafe(F.col("current_index")))
         .drop("known_amounts", "current_index")

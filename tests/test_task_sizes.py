@@ -35,3 +35,14 @@ def small_tasks(monkeypatch):
 @pytest.mark.parametrize("figures", [10_000, 40_000])
 def test_index_anomalies_are_found_in_tasks_of_bounded_size(spark, figures):
     assert_spread(restatements.find_index_anomalies(versions(spark, 2 * figures, "id div 2", "id % 2 + 2")), figures)
+
+
+def test_ties_are_found_in_tasks_of_bounded_size(spark):
+    assert_spread(restatements.find_ties(versions(spark, 80_000, "id div 2", "1")), 40_000)
+
+
+def test_ties_of_hot_and_ordinary_figures_are_told_alike(spark):
+    ties = restatements.find_ties(versions(spark, 100_004, "if(id < 4, 1, NULL)", "id % 2 + 1"))
+    found = values(ties, "company_id", "transaction_index", "row_count", "affects_current")
+    expected = [(1, 1, 2, False), (1, 2, 2, True), (None, 1, 50_000, False), (None, 2, 50_000, True)]
+    assert Counter(found) == Counter(expected)
