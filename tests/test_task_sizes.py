@@ -46,3 +46,7 @@ def test_ties_of_hot_and_ordinary_figures_are_told_alike(spark):
     found = values(ties, "company_id", "transaction_index", "row_count", "affects_current")
     expected = [(1, 1, 2, False), (1, 2, 2, True), (None, 1, 50_000, False), (None, 2, 50_000, True)]
     assert Counter(found) == Counter(expected)
+
+
+def test_restatements_are_measured_in_tasks_of_bounded_size(spark):
+    assert_spread(restatements.measure_restatements(versions(spark, 80_000, "id div 2", "id % 2 + 1")), 40_000)
