@@ -27,6 +27,7 @@ BYTES_PER_ROW = {
     "fct_company_nav": 135,
     "stream_break_alerts": 114,
     "report_method_comparison": 155,
+    "report_company_nav_implied": 130,
 }
 
 
