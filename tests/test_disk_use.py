@@ -28,6 +28,7 @@ BYTES_PER_ROW = {
     "stream_break_alerts": 114,
     "report_method_comparison": 155,
     "report_company_nav_implied": 130,
+    "break_cause_attribution": 109,
 }
 
 
