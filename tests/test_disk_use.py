@@ -8,7 +8,7 @@ import pytest
 
 from fundnav.jobs import all_jobs
 from tests.measure import recorded_stages
-from tests.rows import company_row, delivered, fund_row, write_tables
+from tests.rows import at, company_row, delivered, extract, fund_row, write_tables
 
 FUNDS, COMPANIES = 100, 15
 DAYS = [date(year, month, 28) for year in range(2015, 2020) for month in (3, 6, 9, 12)]
@@ -29,6 +29,7 @@ BYTES_PER_ROW = {
     "report_method_comparison": 155,
     "report_company_nav_implied": 130,
     "break_cause_attribution": 109,
+    "published_reports": 640,
 }
 
 
@@ -54,6 +55,8 @@ def portfolio_dir(tmp_path_factory) -> str:
         fund_data=[*funds, funds[0] | {"fund_size": 2000}],
         company_data=[*companies, companies[0]],
         company_deltas=[delivered(row, number) for number, row in enumerate(restated)],
+        fund_extracts=extract(at(1), *funds),
+        company_extracts=extract(at(1), *companies),
     )
 
 
