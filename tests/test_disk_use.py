@@ -30,6 +30,7 @@ BYTES_PER_ROW = {
     "report_company_nav_implied": 130,
     "break_cause_attribution": 109,
     "published_reports": 640,
+    "check_published_marts": 270,
 }
 
 
