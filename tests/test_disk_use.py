@@ -31,6 +31,7 @@ BYTES_PER_ROW = {
     "break_cause_attribution": 109,
     "published_reports": 640,
     "check_published_marts": 270,
+    "gated_publication": 250,
 }
 
 
