@@ -8,7 +8,7 @@ import operator
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
 from typing import Self
@@ -112,15 +112,30 @@ class RelationshipCheck(Check):
 
     @classmethod
     def _missing_keys(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
-        """One scan counts all foreign keys of a table, and only those counts meet the parents."""
+        """One scan counts all foreign keys of a table, and in one shuffle those counts meet each parent key once."""
+        children = defaultdict(list)
+        for number, check in checks.items():
+            children[check.parent_table, check.parent_column].append(number)
+        # A parent goes by the number of its first check, and has a counter for each of its checks.
+        places = {number: (own[0], slot) for own in children.values() for slot, number in enumerate(own)}
+        columns = ["_parent", "_slot", "_key"]
 
         def used_keys(rows: DataFrame, own: dict[int, Self]) -> DataFrame:
-            columns = sorted({check.column for check in own.values()})
-            return rows.groupingSets([[column] for column in columns], *columns).count().select(cls._keys(own), "count")
-
-        parents = {number: replace(c, table=c.parent_table, column=c.parent_column) for number, c in checks.items()}
-        valid = _per_table(tables, parents, lambda rows, own: rows.select(cls._keys(own)))
-        return _per_table(tables, checks, used_keys).where(known("_key")).join(valid, [_CHECK, "_key"], "anti")
+            uses = [(*map(F.lit, places[number]), F.expr(f"string(`{check.column}`)")) for number, check in own.items()]
+            return rows.select(F.stack(F.lit(len(own)), *chain(*uses)).alias(*columns))
+
+        valid = [
+            tables[table].selectExpr(str(own[0]), "int(NULL)", f"string(`{column}`)").toDF(*columns)
+            for (table, column), own in children.items()
+        ]
+        keys = union_all([_per_table(tables, checks, used_keys), *valid]).where(known("_key"))
+        counters = [F.count_if(F.col("_slot") == slot) for slot in range(max(map(len, children.values())))]
+        counted = keys.groupBy("_parent", "_key").agg(
+            F.array(*counters).alias("_counts"), F.bool_or(F.isnull("_slot")).alias("_is_valid")
+        )
+        missing = counted.where(~F.col("_is_valid")).select("*", F.posexplode("_counts").alias("_slot", "count"))
+        numbers = F.coalesce(*[F.when(F.col("_parent") == own[0], F.lit(own)) for own in children.values()])
+        return missing.where(F.col("count") > 0).select(F.get(numbers, "_slot").alias(_CHECK), "_key", "count")
 
 
 @dataclass(frozen=True, eq=False)
