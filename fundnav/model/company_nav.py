@@ -3,9 +3,12 @@
 Method 1 takes ownership from commitments, so its total can be reconciled with the fund's NAV. Method 2
 implies ownership from that NAV, so it always adds up and can never reveal a break.
 
-Both first work out their terms per fund and date, which is a small table, and join the holdings once.
+Both first work out their terms per fund and date, which is a small table, and join the holdings once. Holdings that
+come as a ``HoldingScan`` cross a single shuffle, in which their versions are chosen, added up and joined.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +18,16 @@ from fundnav.functions.keys import surrogate_key
 from fundnav.functions.money import TOTAL, pro_rata, ratio
 from fundnav.functions.nulls import known
 from fundnav.model.fund_nav import nav_by_fund_date
-from fundnav.model.transactions import is_type
-from fundnav.operators.joins import attach
+from fundnav.model.transactions import HoldingScan, is_type
+from fundnav.operators.joins import SPAN, attach, join_in_place, with_span
+from fundnav.operators.skew import route_by_heat
 from fundnav.operators.timeline import total_as_of
 
+Holdings = DataFrame | HoldingScan
+_Join = Callable[[DataFrame, DataFrame], DataFrame]
+
+_FUND_SPAN = ["fund_name", SPAN]
+
 
 def with_commitments_to_date(points: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add ``cumulative_commitment_amount``: the fund's current commitments through ``report_date``."""
@@ -35,6 +44,25 @@ def with_terms(holdings: DataFrame, terms: DataFrame) -> DataFrame:
     return attach(holdings, terms, FUND_DATE, day="report_date")
 
 
+def _with_terms_in_place(holdings: DataFrame, terms: DataFrame) -> DataFrame:
+    return join_in_place(holdings, terms, _FUND_SPAN, "report_date")
+
+
+def _join_scan(scan: HoldingScan, terms: DataFrame, order: list[str], in_place: _Join, anywhere: _Join) -> DataFrame:
+    """Gather some years of a fund in one task, choose their versions in this ``order``, and join them ``in_place``.
+
+    Years with too many rows for that take the equivalent join ``anywhere``, which can split them.
+    """
+    keys = [*_FUND_SPAN, *order]
+    return route_by_heat(
+        with_span(scan.rows, "report_date"),
+        _FUND_SPAN,
+        ordinary=lambda own, lookup: in_place(scan.current(own, keys), lookup).drop(SPAN),
+        hot=lambda own, lookup: anywhere(scan.current(own.drop(SPAN), HOLDING_DATE), lookup.drop(SPAN)),
+        lookups=[with_span(terms, "report_date")],
+    )
+
+
 def commitment_terms(holdings: DataFrame, transactions: DataFrame, funds: DataFrame) -> DataFrame:
     """Commitments to date and fund size, per date with holdings and row of ``funds``."""
     dates = with_commitments_to_date(holdings.select(FUND_DATE).distinct(), transactions)
@@ -45,13 +73,18 @@ def commitment_value() -> Column:
     return pro_rata("company_valuation", "cumulative_commitment_amount", "fund_size")
 
 
-def scale_by_commitments(holdings: DataFrame, transactions: DataFrame, funds: DataFrame) -> DataFrame:
+def scale_by_commitments(holdings: Holdings, transactions: DataFrame, funds: DataFrame) -> DataFrame:
     """Method 1: each valuation times the commitments made by its date, over the fund's size.
 
     Holdings of unknown funds drop out, and those of a fund with several rows in ``funds`` repeat. A valuation
     before the first commitment stays, worth 0 and flagged.
     """
-    return with_terms(holdings, commitment_terms(holdings, transactions, funds)).withColumns(
+    if isinstance(holdings, HoldingScan):
+        terms = commitment_terms(holdings.rows, transactions, funds)
+        joined = _join_scan(holdings, terms, ["company_id", "report_date"], _with_terms_in_place, with_terms)
+    else:
+        joined = with_terms(holdings, commitment_terms(holdings, transactions, funds))
+    return joined.withColumns(
         {
             "ownership_pct": ratio("cumulative_commitment_amount", "fund_size"),
             "investor_company_nav": commitment_value(),

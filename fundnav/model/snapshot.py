@@ -8,7 +8,7 @@ from fundnav.model.company_nav import allocate_fund_nav, scale_by_commitments
 from fundnav.model.dimensions import fund_variants, unambiguous_funds
 from fundnav.model.fund_nav import roll_forward
 from fundnav.model.staging import stage_companies, stage_funds
-from fundnav.model.transactions import current_holdings, current_transactions
+from fundnav.model.transactions import HoldingScan, current_holdings, current_transactions, scan_holdings
 from fundnav.sources.tables import read_table
 
 
@@ -60,6 +60,11 @@ class Snapshot:
         """``holdings`` without company names, which is cheaper."""
         return current_holdings(self.staged_companies)
 
+    @cached_property
+    def holding_scan(self) -> HoldingScan:
+        """``holdings`` for the two NAV methods, which choose among the versions in their own shuffle."""
+        return scan_holdings(self.staged_companies, "company_name")
+
     @cached_property
     def fund_nav(self) -> DataFrame:
         return roll_forward(self.transactions)
@@ -67,12 +72,12 @@ class Snapshot:
     @cached_property
     def unambiguous_company_nav(self) -> DataFrame:
         """Method 1 without the funds that have conflicting attributes, whose values it would repeat."""
-        return scale_by_commitments(self.holdings, self.transactions, unambiguous_funds(self.funds))
+        return scale_by_commitments(self.holding_scan, self.transactions, unambiguous_funds(self.funds))
 
     @cached_property
     def company_nav_values(self) -> DataFrame:
         """Method 1, without company names."""
-        return scale_by_commitments(self.holding_values, self.transactions, self.funds)
+        return scale_by_commitments(scan_holdings(self.staged_companies), self.transactions, self.funds)
 
     @cached_property
     def implied_nav_values(self) -> DataFrame:

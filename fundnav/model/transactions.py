@@ -4,6 +4,8 @@ The highest ``transaction_index`` of a figure is its current version. Ties go to
 to the smallest company name, so that no result depends on the order of the rows.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,15 +129,34 @@ def holding_versions(company_rows: DataFrame, *carry: str, amount: str = "transa
     )
 
 
+class HoldingScan(NamedTuple):
+    """Valuations straight from files, so that a step can sample them cheaply and then shuffle them as it needs.
+
+    Without a ``ranking`` of their versions, all are current.
+    """
+
+    rows: DataFrame
+    ranking: list[Column] | None = None
+
+    def current(self, own: DataFrame, keys: list[str]) -> DataFrame:
+        """The current ones of some of the rows, which ``keys`` group by fund, company and date."""
+        return keep_best(own, keys, self.ranking).drop("transaction_index") if self.ranking else own
+
+
+def scan_holdings(company_rows: DataFrame, *attributes: str) -> HoldingScan:
+    """``current_holdings`` with the choice among versions still to be made."""
+    ranking = highest("transaction_index", "company_valuation") + lowest(*attributes)
+    return HoldingScan(holding_versions(company_rows, "transaction_index", *attributes), ranking)
+
+
 def current_holdings(company_rows: DataFrame, *attributes: str) -> DataFrame:
     """The current valuation of each fund, company and date. A missing company id counts as one company.
 
     The ``attributes``, such as the name, come from the winning row. They only break ties between equal
     values, so a job that shows none can leave those columns unread. The rows of a fund stay together unless it is hot.
     """
-    versions = holding_versions(company_rows, "transaction_index", *attributes)
-    ranking = highest("transaction_index", "company_valuation") + lowest(*attributes)
-    return per_key(versions, ["fund_name"], lambda own: keep_best(own, HOLDING_DATE, ranking)).drop("transaction_index")
+    scan = scan_holdings(company_rows, *attributes)
+    return per_key(scan.rows, ["fund_name"], lambda own: scan.current(own, HOLDING_DATE))
 
 
 def report_calendar(holdings: DataFrame) -> DataFrame:

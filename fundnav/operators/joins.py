@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # A join on a ``day`` keeps this many days together. That also bounds the days that a row is compared with.
 _DAYS_TOGETHER = 2048
 
+# The column that ``with_span`` adds.
+SPAN = "_span"
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", day: str | None = None
@@ -16,7 +19,8 @@ def attach(
     """Join a lookup table to many rows that may be heavily skewed. Nulls in keys are equal.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Nothing is forced to be broadcast: Spark does that
-    to the lookup if its size allows it, and otherwise splits the oversized partitions of ``rows``.
+    to the lookup if its size allows it, and otherwise splits the oversized partitions of ``rows``. It does
+    neither if ``how`` is ``full``, where the keys are null for what only the lookup has.
 
     Adaptive execution can split a partition only if both sides of the join come straight from a shuffle. A
     lookup that was just aggregated on the same keys would skip its shuffle and so pin a hot key to one task.
@@ -37,10 +41,29 @@ def attach(
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def _span_of(day: str) -> str:
+    return f"(unix_date(`{day}`) div {_DAYS_TOGETHER})"
+
+
 def _same_day(left: str, right: str) -> str:
     """Null-safe equality of two dates, written so that Spark shuffles by their span only."""
-    same_span = " <=> ".join(f"(unix_date(`{name}`) div {_DAYS_TOGETHER})" for name in (left, right))
-    return f"{same_span} AND coalesce(datediff(`{left}`, `{right}`), 0) = 0"
+    return f"{_span_of(left)} <=> {_span_of(right)} AND coalesce(datediff(`{left}`, `{right}`), 0) = 0"
+
+
+def with_span(rows: DataFrame, day: str) -> DataFrame:
+    """Add ``SPAN``, the number of the span of some years in which ``day`` lies."""
+    return rows.withColumn(SPAN, F.expr(_span_of(day)))
+
+
+def join_in_place(rows: DataFrame, lookup: DataFrame, keys: list[str], day: str) -> DataFrame:
+    """An inner join on ``keys`` and ``day`` of rows that are shuffled by just ``keys``. Only the lookup moves.
+
+    No partition can be split here, so no key may be hot. Nulls match nothing.
+    """
+    aliases = {key: f"_lookup_{key}" for key in (*keys, day)}
+    terms = [*[f"`{key}` = `{aliases[key]}`" for key in keys], f"datediff(`{day}`, `{aliases[day]}`) = 0"]
+    renamed = lookup.withColumnsRenamed(aliases).hint("merge")
+    return rows.join(renamed, F.expr(" AND ".join(terms))).drop(*aliases.values())
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

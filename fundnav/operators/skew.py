@@ -5,7 +5,7 @@ how many tasks share the rows; it never changes a result.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +37,17 @@ def _clustered(rows: DataFrame, keys: list[str], row_count: float, in_ranges: bo
 def route_by_heat(
     rows: DataFrame,
     keys: list[str],
-    ordinary: Transform,
-    hot: Transform,
+    ordinary: Callable[..., DataFrame],
+    hot: Callable[..., DataFrame],
     hot_rows: int = HOT_ROWS,
     in_ranges: bool = False,
+    lookups: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Send all rows of each key through one of two equivalent transforms, and stack the results.
 
     ``ordinary`` gets its rows already shuffled by ``keys``, into a number of tasks that grows with the rows. With
-    ``in_ranges``, each task holds neighbouring keys.
+    ``in_ranges``, each task holds neighbouring keys. After its rows, a transform gets those of each of the ``lookups``
+    that belong to its keys, which must have the same types there.
     """
     fraction = min(1.0, _SAMPLED_ROWS / hot_rows)
     sample = rows.select(keys).sample(fraction=fraction, seed=0)
@@ -54,9 +56,11 @@ def route_by_heat(
     buckets, sampled = sizes.agg(F.collect_set(hot_bucket), F.sum("count")).first()
     row_count = (sampled or 0) / fraction
     if not buckets:
-        return ordinary(_clustered(rows, keys, row_count, in_ranges))
+        return ordinary(_clustered(rows, keys, row_count, in_ranges), *lookups)
     is_hot = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).isin(buckets)
-    return ordinary(_clustered(rows.where(~is_hot), keys, row_count, in_ranges)).unionByName(hot(rows.where(is_hot)))
+    clustered = _clustered(rows.where(~is_hot), keys, row_count, in_ranges)
+    results = ordinary(clustered, *[lookup.where(~is_hot) for lookup in lookups])
+    return results.unionByName(hot(*[table.where(is_hot) for table in (rows, *lookups)]))
 
 
 def per_key(rows: DataFrame, keys: list[str], aggregates: Transform, hot_rows: int = HOT_ROWS) -> DataFrame:

@@ -72,7 +72,7 @@ def fct_fund_nav(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def fct_company_nav(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build company NAV with ownership taken from commitments (method 1)."""
     snapshot = Snapshot(spark, data_dir)
-    fact = company_nav_fact(scale_by_commitments(snapshot.holdings, snapshot.transactions, snapshot.funds))
+    fact = company_nav_fact(scale_by_commitments(snapshot.holding_scan, snapshot.transactions, snapshot.funds))
     return _store("fct_company_nav", fact, data_dir, warehouse_dir)
 
 
