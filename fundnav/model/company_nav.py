@@ -9,7 +9,7 @@ come as a ``HoldingScan`` cross a single shuffle, in which their versions are ch
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundnav.domain import COMMITMENT, FUND_DATE, HOLDING_DATE
@@ -109,12 +109,28 @@ def implied_value() -> Column:
     return pro_rata("company_valuation", "fund_nav", "total_company_valuation")
 
 
-def allocate_fund_nav(holdings: DataFrame, fund_nav: DataFrame) -> DataFrame:
+def _with_implied_terms(holdings: DataFrame, fund_nav: DataFrame) -> DataFrame:
+    return with_terms(holdings, implied_terms(holdings, fund_nav))
+
+
+def _with_implied_terms_in_place(holdings: DataFrame, fund_nav: DataFrame) -> DataFrame:
+    total, report = "total_company_valuation", Window.partitionBy(*_FUND_SPAN, "report_date")
+    summed = holdings.withColumn(total, F.sum("company_valuation").over(report))
+    joined = _with_terms_in_place(summed, with_span(nav_by_fund_date(fund_nav), "report_date"))
+    return joined.withColumn(total, F.col(total).cast(fund_nav.schema["nav"].dataType))
+
+
+def allocate_fund_nav(holdings: Holdings, fund_nav: DataFrame) -> DataFrame:
     """Method 2: the fund's NAV shared out in proportion to the gross valuations of the same day.
 
     Holdings dated on a day without a fund NAV drop out. No rounding remainder is redistributed.
     """
-    return with_terms(holdings, implied_terms(holdings, fund_nav)).withColumns(
+    if isinstance(holdings, HoldingScan):
+        order = ["report_date", "company_id"]
+        joined = _join_scan(holdings, fund_nav, order, _with_implied_terms_in_place, _with_implied_terms)
+    else:
+        joined = _with_implied_terms(holdings, fund_nav)
+    return joined.withColumns(
         {"ownership_pct": ratio("fund_nav", "total_company_valuation"), "investor_company_nav": implied_value()}
     )
 

@@ -82,4 +82,4 @@ class Snapshot:
     @cached_property
     def implied_nav_values(self) -> DataFrame:
         """Method 2, without company names."""
-        return allocate_fund_nav(self.holding_values, self.fund_nav)
+        return allocate_fund_nav(scan_holdings(self.staged_companies), self.fund_nav)

@@ -10,7 +10,7 @@ from fundnav.functions.nulls import known
 from fundnav.model.company_nav import allocate_fund_nav, implied_nav_fact
 from fundnav.model.fund_nav import fund_nav_fact, roll_forward
 from fundnav.model.staging import stage_companies, stage_funds
-from fundnav.model.transactions import current_holdings, current_transactions
+from fundnav.model.transactions import current_transactions, scan_holdings
 from fundnav.operators.joins import union_all
 from fundnav.plans.layers import STAGING_TABLES, stored_name
 from fundnav.plans.lineage import RawTables, store_models
@@ -177,7 +177,7 @@ def files_to_company_nav(
         )
         transactions = current_transactions(staged_funds)
         [fund_nav] = store_models(warehouse, raw, fct_fund_nav=fund_nav_fact(roll_forward(transactions)))
-        allocated = allocate_fund_nav(current_holdings(staged_companies, "company_name"), fund_nav)
+        allocated = allocate_fund_nav(scan_holdings(staged_companies, "company_name"), fund_nav)
         [company_nav] = store_models(warehouse, raw, fct_company_nav_implied=implied_nav_fact(allocated))
     return company_nav.select(
         *HOLDING_DATE,

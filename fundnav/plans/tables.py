@@ -79,5 +79,5 @@ def fct_company_nav(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def fct_company_nav_implied(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build company NAV with ownership implied by the fund's NAV (method 2)."""
     snapshot = Snapshot(spark, data_dir)
-    fact = implied_nav_fact(allocate_fund_nav(snapshot.holdings, snapshot.fund_nav))
+    fact = implied_nav_fact(allocate_fund_nav(snapshot.holding_scan, snapshot.fund_nav))
     return _store("fct_company_nav_implied", fact, data_dir, warehouse_dir)

@@ -46,3 +46,8 @@ def shuffles(spark, even_dir, large_tables):
 def test_commitment_nav_shuffles_the_holdings_once(spark, shuffles, hot_dir):
     assert shuffles("fct_company_nav") == 1
     assert_matches_sql(all_jobs()["fct_company_nav"](spark, hot_dir), "fct_company_nav", hot_dir)
+
+
+def test_implied_nav_shuffles_the_holdings_once(spark, shuffles, hot_dir):
+    assert shuffles("fct_company_nav_implied") == 1
+    assert_matches_sql(all_jobs()["fct_company_nav_implied"](spark, hot_dir), "fct_company_nav_implied", hot_dir)
