@@ -13,7 +13,7 @@ from fundnav.model.company_nav import allocate_fund_nav
 from fundnav.model.dimensions import fund_strategies
 from fundnav.model.fund_nav import roll_forward
 from fundnav.model.snapshot import Snapshot
-from fundnav.model.transactions import current_holdings, current_transactions
+from fundnav.model.transactions import current_transactions, scan_holdings
 from fundnav.operators.timeline import carry_forward
 
 # The column headers under which the two raw NAV reports are shown to readers.
@@ -46,7 +46,7 @@ def raw_company_nav(fund_data: DataFrame, company_data: DataFrame) -> DataFrame:
     """Company NAV by implied ownership from unstaged rows, with all four decimals of the amounts."""
     # A product with eight decimals would be rounded, so value and total are counted in ten-thousandths.
     value = (F.col("company_valuation") * _RAW_UNITS).cast(WHOLE)
-    holdings = current_holdings(company_data, "company_name")
+    holdings = scan_holdings(company_data, "company_name")
     return allocate_fund_nav(holdings, raw_fund_nav(fund_data)).select(
         "fund_name",
         "company_name",

@@ -51,3 +51,7 @@ def test_commitment_nav_shuffles_the_holdings_once(spark, shuffles, hot_dir):
 def test_implied_nav_shuffles_the_holdings_once(spark, shuffles, hot_dir):
     assert shuffles("fct_company_nav_implied") == 1
     assert_matches_sql(all_jobs()["fct_company_nav_implied"](spark, hot_dir), "fct_company_nav_implied", hot_dir)
+
+
+def test_the_implied_report_shuffles_once_more_for_its_order(shuffles):
+    assert shuffles("report_company_nav_implied") == 2
