@@ -9,7 +9,7 @@ from fundnav.model.company_nav import allocate_fund_nav, company_nav_fact, impli
 from fundnav.model.dimensions import company_dimension, date_dimension, fund_dimension
 from fundnav.model.fund_nav import fund_nav_fact, roll_forward
 from fundnav.model.staging import stage_companies, stage_funds
-from fundnav.model.transactions import company_valuation_fact, fund_transaction_fact, holding_versions
+from fundnav.model.transactions import HoldingScan, company_valuation_fact, fund_transaction_fact, holding_versions
 
 
 class Recipe(NamedTuple):
@@ -31,7 +31,8 @@ def _fund_nav(transactions: DataFrame) -> DataFrame:
 
 
 def _company_nav(valuations: DataFrame, transactions: DataFrame, funds: DataFrame) -> DataFrame:
-    return company_nav_fact(scale_by_commitments(holdings_of(valuations), current_versions(transactions), funds))
+    holdings = HoldingScan(holdings_of(valuations))
+    return company_nav_fact(scale_by_commitments(holdings, current_versions(transactions), funds))
 
 
 def _implied_nav(valuations: DataFrame, fund_nav: DataFrame) -> DataFrame:
