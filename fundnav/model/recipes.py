@@ -36,7 +36,7 @@ def _company_nav(valuations: DataFrame, transactions: DataFrame, funds: DataFram
 
 
 def _implied_nav(valuations: DataFrame, fund_nav: DataFrame) -> DataFrame:
-    return implied_nav_fact(allocate_fund_nav(holdings_of(valuations), fund_nav))
+    return implied_nav_fact(allocate_fund_nav(HoldingScan(holdings_of(valuations)), fund_nav))
 
 
 # Every table comes after its parents. Those of the staging tables are the two raw tables.

@@ -13,6 +13,7 @@ from tests.rows import Q1, at, company_row, extract, fund_row
 
 JOBS = [
     "selective_rebuild",
+    "refresh_model",
 ]
 
 
@@ -29,7 +30,7 @@ def test_nav_facts_are_built_in_tasks_of_bounded_size(spark, tables, warehouse_d
         company_extracts=extract(at(1), *company_rows),
     )
     all_jobs()[job](spark, data_dir, warehouse_dir)
-    for table in ("fct_company_nav",):
+    for table in ("fct_company_nav", "fct_company_nav_implied"):
         rows = Warehouse(spark, warehouse_dir).read(stored_name(table))
         sizes = Counter(values(rows.select(F.input_file_name().alias("file")), "file"))
         assert sizes.total() == 20_000 and max(sizes.values()) < 4_000
