@@ -14,6 +14,7 @@ from tests.rows import Q1, at, company_row, extract, fund_row
 JOBS = [
     "selective_rebuild",
     "refresh_model",
+    "gated_publication",
 ]
 
 
