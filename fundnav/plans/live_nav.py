@@ -21,7 +21,7 @@ from fundnav.model.fund_nav import roll_forward
 from fundnav.model.staging import stage_companies, stage_funds
 from fundnav.model.transactions import holding_versions, is_type
 from fundnav.operators.joins import union_all
-from fundnav.operators.skew import per_key
+from fundnav.operators.skew import route_by_heat
 from fundnav.operators.versions import highest, keep_best
 from fundnav.plans.increments import (
     ARRIVAL,
@@ -37,7 +37,7 @@ from fundnav.plans.increments import (
     store_winners,
 )
 from fundnav.reports.reconciliation import reconcile
-from fundnav.session import concurrently, materialize, side_by_side
+from fundnav.session import DENSE_PARQUET, concurrently, materialize, side_by_side
 from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Selection, Warehouse
 
@@ -80,8 +80,14 @@ def _start(warehouse: Warehouse, name: str, offers: list[_Offer], compute: Calla
     layout = by_fund(*[offer.rows for offer in offers])
 
     def store(offer: _Offer) -> DataFrame:
-        best = per_key(offer.rows, ["fund_name"], lambda own: keep_best(own, offer.key, offer.ranking))
-        return warehouse.replace(offer.state, best, **layout)
+        """The versions are chosen in ranges of parts, so that each task can write its rows where they are."""
+
+        def best(own: DataFrame) -> DataFrame:
+            return keep_best(own, ["part", *offer.key], offer.ranking).drop("part")
+
+        rows = offer.rows.withColumn("part", F.expr(layout["split_by"]))
+        state = route_by_heat(rows, ["part", "fund_name"], best, best, in_ranges=True)
+        return warehouse.replace(offer.state, state, **layout, shuffle=False)
 
     warehouse.replace(name, compute(*concurrently(warehouse.spark, store, offers)), **layout)
 
@@ -106,15 +112,18 @@ def _advance(
     def winners(offer: _Offer, among: Selection) -> DataFrame:
         return contest(warehouse.read_versions(offer.state, among), offer.rows, offer.key, offer.ranking)
 
+    def kept(rows: DataFrame) -> DataFrame:
+        return materialize(rows.drop(BEFORE), **DENSE_PARQUET)
+
     delivered = _delivered_dates(offers)
     touched = TouchedFunds(delivered, warehouse.part_of(name))
     value, value_before = (F.struct(f"{row}transaction_amount", f"{row}fund_size") for row in ("", f"{BEFORE}."))
     figures = winners(offers[0], touched.matching(delivered.select("fund_name")))
-    figures = materialize(figures.withColumn("has_moved", F.isnull(BEFORE) | (value != value_before)).drop(BEFORE))
+    figures = kept(figures.withColumn("has_moved", F.isnull(BEFORE) | (value != value_before)))
 
     moved = figures.where("has_moved")
     outdated = touched.narrowed(lambda rows: _outdated(rows, delivered, moved))
-    state = [figures, *[materialize(winners(offer, outdated).drop(BEFORE)) for offer in offers[1:]]]
+    state = [figures, *[kept(winners(offer, outdated)) for offer in offers[1:]]]
 
     def update() -> None:
         if key == HOLDING_DATE:

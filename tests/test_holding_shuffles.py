@@ -55,3 +55,7 @@ def test_implied_nav_shuffles_the_holdings_once(spark, shuffles, hot_dir):
 
 def test_the_implied_report_shuffles_once_more_for_its_order(shuffles):
     assert shuffles("report_company_nav_implied") == 2
+
+
+def test_live_state_is_written_where_its_versions_were_chosen(shuffles):
+    assert shuffles("stream_break_alerts") == 2
