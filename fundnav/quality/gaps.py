@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundnav.defaults import STATEMENT_DATE
@@ -26,7 +26,9 @@ from fundnav.model.fund_nav import nav_by_fund_date
 from fundnav.model.snapshot import Snapshot
 from fundnav.model.transactions import amount_of, complete_figures, report_calendar
 from fundnav.operators.joins import attach
+from fundnav.operators.skew import route_by_heat
 from fundnav.operators.timeline import in_order
+from fundnav.session import DENSE_PARQUET, materialize
 
 
 def find_unvalued_quarters(transactions: DataFrame, last_due: date) -> DataFrame:
@@ -123,17 +125,28 @@ def find_omitted_holdings(holdings: DataFrame) -> DataFrame:
     """The companies that one report of a fund lacks although the reports before and after both list them.
 
     Each pair of successive valuations of a holding is looked up in its fund's report calendar; it matches
-    only if exactly one report lies in between.
+    only if exactly one report lies in between. Unless a fund is hot, its reports are numbered first, and only the pairs
+    that skip a number are shuffled again. The holdings are read several times, so they should come from stored files.
     """
     identified = holdings.where(known("company_id"))
     following = in_order(HOLDING, "report_date")
-    pairs = identified.select(
-        *HOLDING,
-        F.col("report_date").alias("previous_date"),
-        F.lead("report_date").over(following).alias("next_date"),
-        F.col("company_valuation").alias("previous_valuation"),
-        F.lead("company_valuation").over(following).alias("next_valuation"),
-    )
+
+    def successive(own: DataFrame, *more: Column) -> DataFrame:
+        return own.select(
+            *HOLDING,
+            F.col("report_date").alias("previous_date"),
+            F.lead("report_date").over(following).alias("next_date"),
+            F.col("company_valuation").alias("previous_valuation"),
+            F.lead("company_valuation").over(following).alias("next_valuation"),
+            *more,
+        )
+
+    def skipping_one(own: DataFrame) -> DataFrame:
+        numbered = own.withColumn("report", F.dense_rank().over(in_order(["fund_name"], "report_date")))
+        step = F.lead("report").over(following) - F.col("report")
+        return successive(numbered, step.alias("step")).where(F.col("step") == 2).drop("step")
+
+    pairs = route_by_heat(identified, ["fund_name"], ordinary=skipping_one, hot=successive)
     neighbours = ["fund_name", "previous_date", "next_date"]
     return attach(pairs.where(known("next_date")), report_calendar(identified), neighbours).select(
         *HOLDING_DATE, "previous_date", "next_date", "previous_valuation", "next_valuation"
@@ -203,7 +216,7 @@ def mistyped_year_candidates(spark: SparkSession, data_dir: str, tolerance: Deci
 
 def omitted_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the companies left out of a single report, which inflates the implied ownership of the others."""
-    return find_omitted_holdings(Snapshot(spark, data_dir).holding_values)
+    return find_omitted_holdings(materialize(Snapshot(spark, data_dir).holding_values, **DENSE_PARQUET))
 
 
 def holding_row_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from fundnav.model.company_nav import gross_totals, scale_by_commitments, with_c
 from fundnav.model.snapshot import Snapshot
 from fundnav.quality.gaps import find_omitted_holdings
 from fundnav.reports.reconciliation import reconcile
-from fundnav.session import materialize, materialize_all
+from fundnav.session import DENSE_PARQUET, materialize, materialize_all
 from fundnav.sources.tables import read_table
 
 CAUSES = ["timing_lag", "valuation_scope", "omitted_holdings", "stale_fund_size", "duplicated_fund", "rounding"]
@@ -121,7 +121,7 @@ def attribute_breaks(evidence: DataFrame, tolerance: Decimal) -> DataFrame:
 def break_cause_attribution(spark: SparkSession, data_dir: str, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Split each reconciliation break among its likely causes."""
     snapshot = Snapshot(spark, data_dir)
-    holdings, fund_nav = materialize_all(snapshot.holding_values, snapshot.fund_nav)
+    holdings, fund_nav = materialize_all(snapshot.holding_values, snapshot.fund_nav, **DENSE_PARQUET)
     history = fund_versions(read_table(spark, data_dir, "fund_extracts"))
     evidence = gather_evidence(holdings, snapshot.transactions, snapshot.funds, fund_nav, history, tolerance)
     return attribute_breaks(evidence, tolerance)

@@ -59,3 +59,7 @@ def test_the_implied_report_shuffles_once_more_for_its_order(shuffles):
 
 def test_live_state_is_written_where_its_versions_were_chosen(shuffles):
     assert shuffles("stream_break_alerts") == 2
+
+
+def test_only_holdings_that_skip_a_report_are_looked_up_in_the_calendar(shuffles):
+    assert shuffles("break_cause_attribution") == 3
