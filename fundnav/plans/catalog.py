@@ -9,6 +9,7 @@ from fundnav.sources.tables import table_path
 from fundnav.sources.warehouse import Warehouse
 
 # Entities with conflicting attributes have several dimension rows and would count twice, so they are left out.
+# Strategy and sector are looked up per holding, and the calendar is bounded, so the fact crosses one shuffle at most.
 QUARTER_END_NAV_BY_SECTOR = """
 WITH funds AS (
     SELECT fund_key, max(fund_strategy) AS fund_strategy
@@ -16,13 +17,17 @@ WITH funds AS (
 ), companies AS (
     SELECT company_key, max(sector) AS sector
     FROM presentation.dim_company GROUP BY company_key HAVING count(*) = 1 AND NOT bool_or(is_other_assets)
+), holdings AS (
+    SELECT held.fund_key, held.company_key, fund_strategy, sector
+    FROM (SELECT DISTINCT fund_key, company_key FROM presentation.fct_company_nav_implied) AS held
+    JOIN funds ON funds.fund_key <=> held.fund_key
+    JOIN companies ON companies.company_key <=> held.company_key
 )
-SELECT calendar_quarter_label, fund_strategy, sector,
+SELECT /*+ BROADCAST(dim_date) */ calendar_quarter_label, fund_strategy, sector,
        count(*) AS holding_count, sum(investor_company_nav) AS investor_nav
 FROM presentation.fct_company_nav_implied AS nav
 JOIN presentation.dim_date ON date_key = report_date_key AND is_quarter_end
-JOIN funds ON funds.fund_key <=> nav.fund_key
-JOIN companies ON companies.company_key <=> nav.company_key
+JOIN holdings ON holdings.fund_key <=> nav.fund_key AND holdings.company_key <=> nav.company_key
 GROUP BY calendar_quarter_label, fund_strategy, sector
 """
 

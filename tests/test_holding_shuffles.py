@@ -63,3 +63,7 @@ def test_live_state_is_written_where_its_versions_were_chosen(shuffles):
 
 def test_only_holdings_that_skip_a_report_are_looked_up_in_the_calendar(shuffles):
     assert shuffles("break_cause_attribution") == 3
+
+
+def test_the_sector_report_adds_one_shuffle_to_those_of_the_three_facts(shuffles):
+    assert shuffles("catalog_build") == 4
