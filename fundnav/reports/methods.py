@@ -81,16 +81,20 @@ def compare_methods(holdings: DataFrame, terms: DataFrame, tolerance: Decimal =
 
 
 def compare_facts(company_nav: DataFrame, implied_nav: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """``compare_methods`` for the two NAV facts, once they are built."""
+    """``compare_methods`` for the two NAV facts, once they are built.
+
+    They are paired by their natural key, since the surrogate would scatter the names that a holding's rows repeat.
+    """
     shown = ["fund_name", "company_name", "report_date", "company_valuation"]
 
     def side(fact: DataFrame, method: str, *terms: str) -> DataFrame:
         nav = F.col("investor_company_nav").alias(f"{method}_nav")
-        return fact.select("company_nav_key", F.struct(*shown).alias(method), nav, *terms)
+        return fact.select(*HOLDING_DATE, F.struct(*shown).alias(method), nav, *terms)
 
     method_1 = side(company_nav, "method_1", "cumulative_commitment_amount", "fund_size")
     method_2 = side(implied_nav, "method_2", "fund_nav", "total_company_valuation")
-    paired = method_1.join(method_2, "company_nav_key", "full").withColumn("shown", F.coalesce("method_1", "method_2"))
+    joined = attach(method_1, method_2, HOLDING_DATE, "full", day="report_date").drop(*HOLDING_DATE)
+    paired = joined.withColumn("shown", F.coalesce("method_1", "method_2"))
     return _labelled(_with_percentages(paired.select("*", "shown.*")), tolerance)
 
 
