@@ -39,6 +39,9 @@ _HOT_SHARE = 1 / 8
 _SAMPLE_BYTES_PER_TASK = 1 << 15
 _MAX_HOT_ANCHORS = 1 << 20
 
+# The sample's anchors are added up in buckets, one for so many of its bytes.
+_SAMPLE_BYTES_PER_BUCKET = 1 << 20
+
 _SPANS = "doc long, variant long, spans array<struct<start: int, stop: int>>"
 
 
@@ -179,16 +182,38 @@ def _pieces(texts: DataFrame, length: int, piece_bytes: int) -> DataFrame:
     )
 
 
+def _loads(anchors: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct anchors, ascending, and the number of windows that each has."""
+    distinct, which = np.unique(anchors, return_inverse=True)
+    return distinct.astype(np.int64), np.bincount(which, windows).astype(np.int64)
+
+
 def _hot_anchors(pieces: DataFrame, length: int, total_bytes: int, tasks: int) -> np.ndarray:
+    """Each batch of the sample adds up its own windows by anchor, and sends one row for each bucket of anchors."""
+    sampled_bytes = min(total_bytes, tasks * _SAMPLE_BYTES_PER_TASK)
+    buckets = sampled_bytes // _SAMPLE_BYTES_PER_BUCKET + 1
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, "piece", _BATCH_BYTES):
             stretches, anchors = _cut_by_anchor(batch, length)
-            yield pa.record_batch({"anchor": anchors.astype(np.int64), "windows": stretches.heads["windows"].copy()})
-
-    sampled_bytes = min(total_bytes, tasks * _SAMPLE_BYTES_PER_TASK)
-    sample = pieces.sample(sampled_bytes / max(total_bytes, 1), seed=0).mapInArrow(count, "anchor long, windows int")
-    loads = sample.groupBy("anchor").agg(F.sum("windows").alias("load"))
-    hot = loads.where(F.col("load") >= sampled_bytes / tasks * _HOT_SHARE).orderBy(F.desc("load"))
+            anchors, loads = _loads(anchors, stretches.heads["windows"])
+            # Anchors are minima, so only their low bits are even.
+            order = np.argsort(anchors % buckets, kind="stable")
+            numbers = (anchors[order] % buckets).astype(np.int32)
+            offsets = group_offsets(numbers)
+            lists = [pa.ListArray.from_arrays(offsets, values[order]) for values in (anchors, loads)]
+            yield pa.record_batch([numbers[offsets[:-1]], *lists], ["bucket", "anchors", "loads"])
+
+    def keep_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if counts := [[batch[name].flatten().to_numpy() for name in ("anchors", "loads")] for batch in batches]:
+            anchors, loads = _loads(*np.concatenate(counts, axis=1))
+            is_hot = loads >= sampled_bytes / tasks * _HOT_SHARE
+            yield pa.record_batch({"anchor": anchors[is_hot], "load": loads[is_hot]})
+
+    sample = pieces.sample(sampled_bytes / max(total_bytes, 1), seed=0)
+    counts = sample.mapInArrow(count, "bucket int, anchors array<long>, loads array<long>")
+    gathered = counts.repartitionById(buckets, "bucket")
+    hot = gathered.mapInArrow(keep_hot, "anchor long, load long").orderBy(F.desc("load"))
     return np.array(hot.limit(_MAX_HOT_ANCHORS).agg(F.collect_list("anchor")).first()[0], np.uint32)
 
 

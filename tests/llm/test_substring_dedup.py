@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 
 from fundnav.llm.arrays import gather_bytes
 from fundnav.llm.jobs import repeated_passages
-from fundnav.llm.substring_dedup import remove_repeated_passages
+from fundnav.llm.substring_dedup import _anchors, _hot_anchors, remove_repeated_passages
 from fundnav.llm.suffix_array import common_prefixes, sort_suffixes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_table
+from tests.measure import recorded_stages
 
 RUNS = st.lists(st.tuples(st.sampled_from(b"\0\1ab\xff"), st.integers(1, 30)), min_size=1, max_size=20)
 
@@ -90,3 +91,20 @@ def test_the_job_reports_what_brute_force_removes(spark, small_dir):
         for size, (doc, kept, spans) in zip(sizes, brute_force(rows, 50))
     ]
     assert sorted(repeated_passages(spark, small_dir).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("tasks", [50, 200])
+def test_hot_anchors_are_counted_exactly_in_few_rows(spark, tasks):
+    # Made-up random bytes around one shared passage. The sample takes them all.
+    rng = random.Random(2)
+    passage = rng.randbytes(120)
+    texts = [rng.randbytes(500) + passage + rng.randbytes(500) for _ in range(1_000)]
+    total_bytes = sum(map(len, texts))
+    loads = Counter(anchor for text in texts for anchor in _anchors(np.frombuffer(text, np.uint8), 50).tolist())
+    expected = sorted(anchor for anchor, load in loads.items() if load >= total_bytes / tasks / 8)
+    rows = [(doc, 0, 0, text) for doc, text in enumerate(texts)]
+    pieces = spark.createDataFrame(rows, "doc long, variant long, start int, piece binary").coalesce(4)
+    with recorded_stages(spark) as stages:
+        hot = _hot_anchors(pieces, 50, total_bytes, tasks)
+    assert expected and sorted(hot.tolist()) == expected
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
