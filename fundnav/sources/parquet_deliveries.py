@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fundnav.functions.text import lower_ascii
-from fundnav.operators.joins import attach, union_all
+from fundnav.operators.joins import union_all
 from fundnav.session import materialize, side_by_side
 from fundnav.sources.extracts import EXTRACT_TABLES
 from fundnav.sources.files import Folder
@@ -49,12 +49,9 @@ def list_deliveries(spark: SparkSession, landing_dir: str, manifest_path: str) -
     return list_files(spark, landing_dir, "*.parquet").where(~is_manifest)
 
 
-def _read(files: DataFrame, source_table: str, schema: StructType, **options: str) -> DataFrame:
+def _files_of(files: DataFrame, source_table: str) -> DataFrame:
     own = files.where(F.col("source_table") == source_table)
-    entries = own.select(*FILE_VERSION, "file_name", F.col("extracted_at").alias("listed_at"))
-    rows = attach(read_files(own, "parquet", schema, **options), entries, FILE_VERSION)
-    lineage = {"extracted_at": F.coalesce("extracted_at", "listed_at"), "row_number": F.col("row_id") + 1}
-    return rows.withColumns(lineage).select(*schema.names, "file_name", "row_number")
+    return own.select(*FILE_VERSION, "file_name", F.col("extracted_at").alias("listed_at"))
 
 
 def read_deliveries(files: DataFrame, source_table: str) -> DataFrame:
@@ -63,21 +60,32 @@ def read_deliveries(files: DataFrame, source_table: str) -> DataFrame:
     A row without ``extracted_at`` takes that of its manifest entry. A file that has changed since it was listed gives
     no rows.
     """
-    return _read(files, source_table, SCHEMAS[source_table])
+    own, schema = _files_of(files, source_table), SCHEMAS[source_table]
+    # The driver holds the list of a scan's files anyway, so it is never too long to broadcast.
+    rows = read_files(own, "parquet", schema).join(F.broadcast(own), FILE_VERSION)
+    lineage = {"extracted_at": F.coalesce("extracted_at", "listed_at"), "row_number": F.col("row_id") + 1}
+    return rows.withColumns(lineage).select(*schema.names, "file_name", "row_number")
 
 
 def _count_readable(files: DataFrame, source_table: str) -> DataFrame:
-    """Decode every value of the files, and count the rows that each yields before anything in it cannot be read."""
+    """Decode every value of the files, and count the rows that each yields before anything in it cannot be read.
+
+    The rows are added up where they are read, so only one total per file is joined to its entry.
+    """
     time, *required = SCHEMAS[source_table]
     defaults = {field.name: _LACKING[field.dataType.simpleString()] for field in required}
     marked = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": defaults[f.name]}) for f in required]
-    rows = _read(files, source_table, StructType([time, *marked]), ignoreCorruptFiles="true")
+    own = _files_of(files, source_table)
+    rows = read_files(own, "parquet", StructType([time, *marked]), ignoreCorruptFiles="true")
     if_lacking = [F.expr(f"if(every({name} <=> {default}), '{name}', NULL)") for name, default in defaults.items()]
-    return rows.groupBy("file_name").agg(
+    totals = rows.groupBy(FILE_VERSION).agg(
         F.count("*").alias("actual_rows"),
         F.array_compact(F.array(*if_lacking)).alias("lacking_columns"),
-        F.min("extracted_at").alias("first_extracted_at"),
+        F.min("extracted_at").alias("earliest"),
+        F.bool_or(F.isnull("extracted_at")).alias("has_undated_rows"),
     )
+    first = F.least("earliest", F.when(F.col("has_undated_rows"), F.col("listed_at"))).alias("first_extracted_at")
+    return totals.join(own, FILE_VERSION).select("file_name", "actual_rows", "lacking_columns", first)
 
 
 def verify_deliveries(files: DataFrame, manifest: DataFrame, landed: DataFrame) -> DataFrame:

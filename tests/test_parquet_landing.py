@@ -20,7 +20,7 @@ from fundnav.plans.parquet_landing import ANNOUNCED_FILES, land_parquet_deliveri
 from fundnav.sources.tables import read_table
 from fundnav.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, values
-from tests.measure import recorded_scans
+from tests.measure import recorded_scans, recorded_stages
 from tests.messy import messy_tables
 from tests.rows import Q1, Q2, add_rows, arrow_table, at, company_row, extract, fund_row
 from tests.stops import stopping_after
@@ -208,3 +208,15 @@ def test_past_nav_from_a_warehouse_opens_only_the_dates_that_it_needs(spark, tab
     from_folder = company_nav_as_known_at(spark, data_dir, day)
     assert_same_rows(company_nav_as_known_at(spark, "unused", day, warehouse_dir), from_folder)
     assert_matches_sql(published_nav_revisions(spark, data_dir, warehouse_dir), "published_nav_revisions", data_dir)
+
+
+def test_files_are_verified_without_shuffling_their_rows(spark, sender, warehouse_dir, large_tables):
+    undated = arrow_table(FUNDS, extract(None, fund_row("Call", Q1, 1)))
+    sender.send("dated.parquet", calls(3, *range(2_000)), month=2, row_count=1)
+    sender.send("mixed.parquet", pa.concat_tables([calls(3, *range(2_000)), undated]), month=2, row_count=1)
+    with recorded_stages(spark) as stages:
+        land_parquet_deliveries(spark, str(sender.folder), warehouse_dir)
+    files = Warehouse(spark, warehouse_dir).read(ANNOUNCED_FILES)
+    found = sorted(values(files, "file_name", "actual_rows", "first_extracted_at"))
+    assert found == [("dated.parquet", 2_000, at(3)), ("mixed.parquet", 2_001, at(2))]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 200
