@@ -156,8 +156,14 @@ class UniquenessCheck(Check):
     def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
         """One scan of a table shuffles each row's distinct hashes. Only where one repeats are the values compared."""
 
+        def with_hashes(rows: DataFrame, own: dict[int, Self]) -> tuple[DataFrame, list[Column]]:
+            # Spark shares common parts of expressions in a projection, but computes each anew inside a generator.
+            named = {f"_hash_{number}": check._hash for number, check in own.items()}
+            return rows.withColumns(named), [F.col(name) for name in named]
+
         def hashes(rows: DataFrame, own: dict[int, Self]) -> DataFrame:
-            distinct = F.array_distinct(F.array(*[check._hash for check in own.values()]))
+            rows, columns = with_hashes(rows, own)
+            distinct = F.array(*_without_repeats(columns))
             return rows.select(F.lit(min(own)).alias(_CHECK), F.explode(distinct).alias("_hash"))
 
         suspects = materialize(_repeated(_per_table(tables, checks, hashes).where(known("_hash"))).drop("count"))
@@ -165,7 +171,8 @@ class UniquenessCheck(Check):
         undecided = {number: check for number, check in checks.items() if check.table in suspect_tables}
 
         def suspect_values(rows: DataFrame, own: dict[int, Self]) -> DataFrame:
-            pairs = [column for number, check in own.items() for column in (F.lit(number), check._hash)]
+            rows, columns = with_hashes(rows, own)
+            pairs = chain(*zip(map(F.lit, own), columns))
             hashed = rows.select("*", F.stack(F.lit(len(own)), *pairs).alias(_CHECK, "_hash"))
             suspected = among(hashed, suspects.select("_hash"))
             values = [F.when(F.col(_CHECK) == number, _json(check.columns)) for number, check in own.items()]
@@ -196,6 +203,11 @@ def _named_in(rows: DataFrame, checks: dict[int, Check]) -> dict[int, Check]:
     return {number: checks[number] for number in sorted(rows.agg(F.collect_set(_CHECK)).first()[0])}
 
 
+def _without_repeats(columns: list[Column]) -> list[Column]:
+    """The columns, each null in the rows where it equals an earlier one."""
+    return [reduce(F.nullif, columns[:position], column) for position, column in enumerate(columns)]
+
+
 def _repeated(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns).count().where(F.col("count") > 1)
 

@@ -1,6 +1,9 @@
-"""What the data checks shuffle."""
+"""What the data checks shuffle and compute."""
 
-from fundnav.quality.checks import relationships, run_checks
+import re
+
+from fundnav.functions.keys import surrogate_key
+from fundnav.quality.checks import find_offenders, relationships, run_checks, unique, unique_combination
 from fundnav.session import materialize
 from tests.compare import values
 from tests.measure import recorded_stages
@@ -21,3 +24,21 @@ def test_a_parent_is_shuffled_once_for_all_its_foreign_keys(spark, large_tables)
     failures = values(results, "table_name", "column_name", "failures")
     assert failures == [("left", "first", 1), ("left", "second", 2), ("right", "first", 0)]
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 4_100
+
+
+def test_a_pass_for_repeats_formats_the_date_of_a_row_once(spark, settings, monkeypatch, capsys):
+    def date_formats(rows) -> int:
+        rows.explain("codegen")
+        return len(re.findall(r"DateFormatter.*\.format\(", capsys.readouterr().out))
+
+    def count_and_materialize(rows):
+        passes.append(date_formats(rows))
+        return materialize(rows)
+
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr("fundnav.quality.checks.materialize", count_and_materialize)
+    days, passes = spark.range(3).selectExpr("date_from_unix_date(int(id % 2)) AS day"), []
+    tables = {"fact": materialize(days.withColumn("key", surrogate_key("day")))}
+    offenders = find_offenders(tables, [unique("fact", "key"), unique_combination("fact", ["day"])])
+    assert [*passes, date_formats(offenders)] == [1, 1]
+    assert sorted(values(offenders, "check_name")) == ["unique", "unique_combination"]
