@@ -1,5 +1,7 @@
 """Loading delivered CSV files into the append-only raw tables, once each and with lineage."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,12 @@ def _table_name(source_table: str, verified: bool) -> str:
     return f"verified_{source_table}" if verified else source_table
 
 
+def _common_date(files: DataFrame) -> date | None:
+    """The extract date of the files, if they all have the same."""
+    first, last = files.agg(F.min(utc_date("extracted_at")), F.max(utc_date("extracted_at"))).first()
+    return first if first == last else None
+
+
 def land_files(warehouse: Warehouse, files: DataFrame, source_table: str, verified: DataFrame | None = None) -> bool:
     """Append the lines of the table's new files to ``raw/<table>`` or ``quarantine/<table>_lines``.
 
@@ -61,15 +69,17 @@ def land_files(warehouse: Warehouse, files: DataFrame, source_table: str, verifi
     new_files = warehouse.append(ledger, firsts)
     if f"raw/{name}" in warehouse and new_files.isEmpty():
         return False
-    lines = parse_files(files.join(new_files, ["file_name", "file_id"], "semi"), source_table)
+    files = files.join(new_files, ["file_name", "file_id"], "semi")
+    lines = parse_files(files, source_table)
     accepted = lines.where(F.isnull("reason")).select(
         *LINEAGE, *SCHEMAS[source_table].names, utc_date("extracted_at").alias("extract_date")
     )
     # Lines that were read in splits still lie file by file, and so date by date.
     is_scattered = "content" in files.columns
+    day = None if is_scattered else _common_date(files)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.append(f"raw/{name}", accepted, partition_by="extract_date", shuffle=is_scattered),
+        lambda: warehouse.append(f"raw/{name}", accepted, "extract_date", shuffle=is_scattered, partition=day),
         lambda: warehouse.append(f"quarantine/{name}_lines", lines.where(known("reason")).select(REJECT_COLUMNS)),
     )
     return True

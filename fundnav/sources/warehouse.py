@@ -17,6 +17,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from typing import Any, NamedTuple
 from weakref import WeakValueDictionary
 
@@ -210,19 +211,26 @@ class Warehouse:
         return dict(zip(tables, stored))
 
     def append(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, compact: bool = True, shuffle: bool = True
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        compact: bool = True,
+        shuffle: bool = True,
+        partition: date | None = None,
     ) -> DataFrame:
         """Add ``rows`` to the table, and return just them as stored. ``partition_by`` applies to a new table.
 
         With ``compact``, folders that hold equally many appends are combined, like the digits of a counter. So the
         number of folders, and of copies made of a row, grows only with the logarithm of the number of appends.
-        Turn ``shuffle`` off if each task holds rows of few partitions anyway.
+        Turn ``shuffle`` off if each task holds rows of few partitions anyway. If all rows have the same date in
+        ``partition_by``, give it as ``partition``: they then flow to their files without any task sorting them.
         """
         self.require_writable(name)
         empty = _Table(f"{self.root}/{name}", rows.schema.jsonValue(), partition_by, None, writes=0)
         table = self._tables.setdefault(name, empty)
         _require_columns(table, rows)
-        if added := self._write(table, rows, keep_empty=False, shuffle=shuffle):
+        if added := self._write(table, rows, keep_empty=False, shuffle=shuffle, partition=partition):
             folders, appends = [*table.folders, *added], table.writes + 1
             while compact and appends % APPENDS_PER_FOLDER == 0:
                 folders[-APPENDS_PER_FOLDER:] = self._write(table, self._scan(table, folders[-APPENDS_PER_FOLDER:]))
@@ -293,11 +301,20 @@ class Warehouse:
         tables = {name: table._asdict() for name, table in self._tables.items()}
         return json.dumps({"tables": tables, "progress": self.progress, "owners": self.owners}, sort_keys=True)
 
-    def _write(self, table: _Table, rows: DataFrame, keep_empty: bool = True, shuffle: bool = True) -> list[str]:
+    def _write(
+        self,
+        table: _Table,
+        rows: DataFrame,
+        keep_empty: bool = True,
+        shuffle: bool = True,
+        partition: date | None = None,
+    ) -> list[str]:
         """Write the rows to a new folder, and return that or the folders of its parts."""
-        folder, column = f"write={uuid.uuid4()}", table.partition_by
+        folder, column, subfolder = f"write={uuid.uuid4()}", table.partition_by, ""
         if table.split_by:
             rows, column = rows.withColumn(_PART, table.part), _PART
+        elif column and partition:
+            rows, column, subfolder = rows.drop(column), None, f"/{column}={partition}"
         if column and shuffle:
             # Rebalancing gives each partition few files, yet still splits an oversized one among tasks.
             partitions = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_WRITE_PARTITIONS)
@@ -305,7 +322,8 @@ class Warehouse:
         written = Folder(self.spark, f"{table.location}/{folder}")
         if table.sort_by:
             rows = rows.withColumn(OWN_PART, F.col(_PART)).sortWithinPartitions(_PART, table.sort_by)
-        rows.write.options(**_SMALL_PAGES if table.sort_by else DENSE_PARQUET).parquet(written.uri, partitionBy=column)
+        writer = rows.write.options(**_SMALL_PAGES if table.sort_by else DENSE_PARQUET)
+        writer.parquet(written.uri + subfolder, partitionBy=column)
         if table.split_by:
             folders = [f"{folder}/{name}" for name in written.names() if name.startswith(f"{_PART}=")]
         else:

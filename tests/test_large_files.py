@@ -20,7 +20,7 @@ from fundnav.plans.landing import (
 from fundnav.sources import deliveries, listing
 from fundnav.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_table, sql_result, values
-from tests.measure import recorded_scans
+from tests.measure import recorded_scans, recorded_stages
 from tests.messy import messy_tables
 from tests.rows import Q1, at, company_row, csv_line, csv_text, fund_row, landing_file
 from tests.stops import stopping_after
@@ -132,3 +132,26 @@ def test_a_large_file_gets_the_checksum_of_its_bytes(spark, tmp_path, settings,
     settings(split_every(700))
     found = values(listing.file_checksums(listing.list_files(spark, str(tmp_path))), "path", "checksum")
     assert [checksum for _, checksum in found] == [hashlib.sha256(content).hexdigest() for content in contents]
+
+
+def test_the_memory_that_stores_a_file_does_not_grow_with_its_lines(spark, tmp_path):
+    def peak_memory(count: int) -> int:
+        text = csv_text("company_data", *[company_row(n, Q1, n) for n in range(count)])
+        path, root = write(tmp_path / f"{count}.csv", text), str(tmp_path / str(count))
+        with recorded_stages(spark) as stages:
+            bulk_load_history(spark, path, root)
+        stored = Warehouse(spark, root).read_partitions("raw/company_data", [at(1).date()])
+        assert values(stored, "line_number", "extract_date") == [(n + 2, at(1).date()) for n in range(count)]
+        return max(stage.peakExecutionMemory() for stage in stages if stage.outputRecords() >= count)
+
+    assert peak_memory(30_000) == peak_memory(1_000)
+
+
+def test_files_of_one_or_several_days_land_under_their_own_dates(spark, tmp_path, warehouse_dir):
+    for days in ([1, 2], [3]):
+        for day in days:
+            text = csv_text("company_data", company_row(day, Q1, 5))
+            write(tmp_path / "landing" / f"company_data_{day}.csv", text, (day - 1) * 86_400)
+        landing_rejects(spark, str(tmp_path), warehouse_dir, str(tmp_path / "landing"))
+    stored = Warehouse(spark, warehouse_dir).read("raw/company_data")
+    assert sorted(values(stored, "company_id", "extract_date")) == [(day, at(1, day).date()) for day in (1, 2, 3)]
