@@ -15,7 +15,15 @@ from fundnav.plans.layers import MODEL_TABLES, layer_of, read_models, stored_nam
 from fundnav.plans.lineage import Origin, RawTables, origin_of, record_origin
 from fundnav.plans.served import is_gated, require_published
 from fundnav.plans.views import register_in_catalog
-from fundnav.quality.checks import ChecksFailed, count_failed, count_offenders, find_offenders, pass_or_fail, run_checks
+from fundnav.quality.checks import (
+    ChecksFailed,
+    count_failed,
+    count_offenders,
+    counted_tables,
+    find_offenders,
+    pass_or_fail,
+    run_checks,
+)
 from fundnav.quality.suite import all_checks
 from fundnav.session import job_pool, materialize, scratch_dir, side_by_side, small_table, temporary_intermediates
 from fundnav.sources.warehouse import Warehouse
@@ -96,15 +104,20 @@ def row_counts(tables: dict[str, DataFrame], name: str) -> DataFrame:
 
 
 def summarise_build(sizes: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per table, even an empty one, with its layer, its row count and the outcome of its checks."""
+    """One row per table, even an empty one, with its layer, its row count and the outcome of its checks.
+
+    ``sizes`` has the ``count`` of the tables for which the ``results`` give no ``row_count``.
+    """
     layers = F.create_map(*[F.lit(text) for name in MODEL_TABLES for text in (name, layer_of(name))])
     outcomes = results.groupBy("table_name").agg(
-        F.count("*").alias("checks"), F.count_if(F.col("failures") > 0).alias("failed_checks")
+        F.max("row_count").alias("row_count"),
+        F.count("*").alias("checks"),
+        F.count_if(F.col("failures") > 0).alias("failed_checks"),
     )
     return outcomes.join(sizes, "table_name", "left").select(
         "table_name",
         layers[F.col("table_name")].alias("layer"),
-        or_zero("count").alias("row_count"),
+        or_zero(F.coalesce("row_count", "count")).alias("row_count"),
         "checks",
         "failed_checks",
         pass_or_fail(F.col("failed_checks") == 0),
@@ -128,8 +141,12 @@ def warehouse_build(
         register_in_catalog(warehouse)
     with temporary_intermediates(spark), warehouse.transaction():
         tables = read_models(warehouse)
+        checks = all_checks(run_date)
+        uncounted = {table: rows for table, rows in tables.items() if table not in counted_tables(checks)}
         sizes, results = side_by_side(
-            spark, lambda: materialize(row_counts(tables, "count")), lambda: run_checks(tables, all_checks(run_date))
+            spark,
+            lambda: materialize(row_counts(uncounted, "count")),
+            lambda: run_checks(tables, checks, with_row_count=True),
         )
         return warehouse.replace(BUILD_REPORT, summarise_build(sizes, results))
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundnav.functions.keys import surrogate_key
+from fundnav.functions.money import sum_if
 from fundnav.functions.nulls import known
 from fundnav.operators.joins import union_all
 from fundnav.operators.membership import among
@@ -53,8 +54,8 @@ class Check(ABC):
 
     @classmethod
     def count(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
-        """The ``count`` of failures of each ``_check`` that has any."""
-        return cls.find(tables, checks).groupBy(_CHECK).count()
+        """The ``count`` of failures of each ``_check`` that has any, and its table's ``row_count`` if it learns it."""
+        return cls.find(tables, checks).groupBy(_CHECK).count().withColumn("row_count", F.lit(None).cast("long"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -93,7 +94,10 @@ class RelationshipCheck(Check):
 
     @classmethod
     def count(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
-        return cls._missing_keys(tables, checks).groupBy(_CHECK).agg(F.sum("count").alias("count"))
+        """Every row holds a key or a null, so their counts add up to the length of the table."""
+        return cls._key_counts(tables, checks).groupBy(_CHECK).agg(
+            sum_if(F.col("_is_missing"), "count").alias("count"), F.sum("count").alias("row_count")
+        )
 
     @classmethod
     def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
@@ -112,6 +116,10 @@ class RelationshipCheck(Check):
 
     @classmethod
     def _missing_keys(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
+        return cls._key_counts(tables, checks).where("_is_missing").drop("_is_missing")
+
+    @classmethod
+    def _key_counts(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
         """One scan counts all foreign keys of a table, and in one shuffle those counts meet each parent key once."""
         children = defaultdict(list)
         for number, check in checks.items():
@@ -128,14 +136,15 @@ class RelationshipCheck(Check):
             tables[table].selectExpr(str(own[0]), "int(NULL)", f"string(`{column}`)").toDF(*columns)
             for (table, column), own in children.items()
         ]
-        keys = union_all([_per_table(tables, checks, used_keys), *valid]).where(known("_key"))
+        keys = union_all([_per_table(tables, checks, used_keys), *valid])
         counters = [F.count_if(F.col("_slot") == slot) for slot in range(max(map(len, children.values())))]
         counted = keys.groupBy("_parent", "_key").agg(
             F.array(*counters).alias("_counts"), F.bool_or(F.isnull("_slot")).alias("_is_valid")
         )
-        missing = counted.where(~F.col("_is_valid")).select("*", F.posexplode("_counts").alias("_slot", "count"))
+        is_missing = (known("_key") & ~F.col("_is_valid")).alias("_is_missing")
+        used = counted.select("*", F.posexplode("_counts").alias("_slot", "count")).where(F.col("count") > 0)
         numbers = F.coalesce(*[F.when(F.col("_parent") == own[0], F.lit(own)) for own in children.values()])
-        return missing.where(F.col("count") > 0).select(F.get(numbers, "_slot").alias(_CHECK), "_key", "count")
+        return used.select(F.get(numbers, "_slot").alias(_CHECK), "_key", "count", is_missing)
 
 
 @dataclass(frozen=True, eq=False)
@@ -293,10 +302,24 @@ def count_offenders(offenders: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return _outcomes(offenders.sparkSession, [(check, counts.get(check.identity, 0)) for check in checks])
 
 
-def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """``count_offenders`` without keeping them, so that Spark reads only the checked columns."""
-    counts = dict(chain(*_per_kind(tables, checks, lambda kind, own: kind.count(tables, own).collect())))
-    return _outcomes(_session_of(tables), [(check, counts.get(number, 0)) for number, check in enumerate(checks)])
+def counted_tables(checks: Sequence[Check]) -> set[str]:
+    """The tables whose rows ``run_checks`` counts anyway, for their foreign keys."""
+    return {check.table for check in checks if isinstance(check, RelationshipCheck)}
+
+
+def run_checks(tables: Tables, checks: Sequence[Check], with_row_count: bool = False) -> DataFrame:
+    """``count_offenders`` without keeping them, so that Spark reads only the checked columns.
+
+    ``with_row_count`` adds the ``row_count`` of the ``counted_tables``. It is null for the other tables.
+    """
+    found = list(chain(*_per_kind(tables, checks, lambda kind, own: kind.count(tables, own).collect())))
+    counts = {number: count for number, count, _ in found}
+    results = _outcomes(_session_of(tables), [(check, counts.get(number, 0)) for number, check in enumerate(checks)])
+    if not with_row_count:
+        return results
+    sizes = dict.fromkeys(counted_tables(checks), 0) | {checks[number].table: rows for number, _, rows in found if rows}
+    by_table = F.create_map(*map(F.lit, chain(*sizes.items())))
+    return results.withColumn("row_count", by_table.cast("map<string, long>")[F.col("table_name")])
 
 
 def count_failed(results: DataFrame) -> int:
