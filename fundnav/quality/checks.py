@@ -1,7 +1,8 @@
 """Declarative data checks. A check passes when it has no offenders.
 
 Each kind of check looks for the offenders of all its instances together, so a table that passes is
-scanned three times at most: for its rows, for its foreign keys and for repeats.
+scanned three times at most: for its rows, for its foreign keys and for repeats. Orphans are fetched in the scan for
+its rows.
 """
 
 import operator
@@ -21,7 +22,7 @@ from fundnav.functions.money import sum_if
 from fundnav.functions.nulls import known
 from fundnav.operators.joins import union_all
 from fundnav.operators.membership import among
-from fundnav.session import Result, concurrently, materialize, small_table
+from fundnav.session import Result, concurrently, fits_broadcast, materialize, small_table
 
 Tables = Mapping[str, DataFrame]
 
@@ -100,19 +101,40 @@ class RelationshipCheck(Check):
         )
 
     @classmethod
-    def find(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
-        """Whole rows are fetched only for the checks that fail."""
-        missing = materialize(cls._missing_keys(tables, checks).drop("count"))
-
-        def offenders(rows: DataFrame, own: dict[int, Self]) -> DataFrame:
-            orphans = among(rows.select("*", cls._keys(own)), missing)
-            return orphans.select(_CHECK, _json(rows.columns))
-
-        return _per_table(tables, _named_in(missing, checks), offenders)
+    def find(cls, tables: Tables, checks: dict[int, Self | RowCheck]) -> DataFrame:
+        """Whole rows are fetched only for the checks that fail. Row checks of the same tables share that scan.
+
+        A failed row check goes through the lookup as a null key. If the lookup is too large to be broadcast, row checks
+        keep their own scan, so that their offenders are never shuffled.
+        """
+        row_checks = {number: check for number, check in checks.items() if isinstance(check, RowCheck)}
+        if not (key_checks := _without(checks, row_checks)):
+            return RowCheck.find(tables, row_checks)
+        missing = materialize(cls._missing_keys(tables, key_checks).drop("count"))
+        failed = _named_in(missing, key_checks)
+        fetched = {check.table for check in failed.values()}
+        sharing = {number: check for number, check in row_checks.items() if check.table in fetched}
+        null_keys = [(number, None) for number in sharing]
+        wanted = missing.union(small_table(missing.sparkSession, null_keys, f"{_CHECK} int, _key string"))
+        if not fits_broadcast(wanted):
+            sharing, wanted = {}, missing
+
+        def offenders(rows: DataFrame, own: dict[int, Check]) -> DataFrame:
+            return among(cls._keys(rows, own), wanted).select(_CHECK, _json(rows.columns))
+
+        apart = RowCheck.find(tables, _without(row_checks, sharing))
+        return union_all([_per_table(tables, failed | sharing, offenders), apart])
 
     @staticmethod
-    def _keys(checks: dict[int, Check]) -> Column:
-        return _per_check(checks, "_key", lambda check: f"string(`{check.column}`)")
+    def _keys(rows: DataFrame, checks: dict[int, Check]) -> DataFrame:
+        """Each row once per foreign key, with that as ``_key``, and once per row check that it fails."""
+        keys = [
+            F.when(F.col(_CHECK) == number, F.expr(f"string(`{check.column}`)"))
+            for number, check in checks.items()
+            if not isinstance(check, RowCheck)
+        ]
+        numbers = _per_check(checks, lambda check: check.fails if isinstance(check, RowCheck) else known(check.column))
+        return rows.select("*", numbers).withColumn("_key", F.coalesce(*keys))
 
     @classmethod
     def _missing_keys(cls, tables: Tables, checks: dict[int, Self]) -> DataFrame:
@@ -202,10 +224,14 @@ def _per_table(tables: Tables, checks: dict[int, Check], search: Callable[[DataF
     return union_all(search(tables[table], own) for table, own in by_table.items())
 
 
-def _per_check(checks: dict[int, Check], name: str, sql: Callable[[Check], str]) -> Column:
-    """A generator of one row per check: its number as ``_check``, and its expression as ``name``."""
-    pairs = ", ".join(f"{number}, {sql(check)}" for number, check in checks.items())
-    return F.expr(f"stack({len(checks)}, {pairs}) AS ({_CHECK}, `{name}`)")
+def _per_check(checks: dict[int, Check], applies: Callable[[Check], Column]) -> Column:
+    """A generator of one row per check that ``applies``, with its number as ``_check``."""
+    numbers = [F.when(applies(check), number).otherwise(-1) for number, check in checks.items()]
+    return F.explode(F.array_remove(F.array(*numbers), -1)).alias(_CHECK)
+
+
+def _without(checks: dict[int, Check], others: dict[int, Check]) -> dict[int, Check]:
+    return {number: check for number, check in checks.items() if number not in others}
 
 
 def _named_in(rows: DataFrame, checks: dict[int, Check]) -> dict[int, Check]:
@@ -275,11 +301,21 @@ def pass_or_fail(passed: Column) -> Column:
     return F.when(passed, "pass").otherwise("fail").alias("status")
 
 
-def _per_kind(tables: Tables, checks: Sequence[Check], search: Callable[[type[Check], dict], Result]) -> list[Result]:
+def _finder_of(check: Check) -> type[Check]:
+    """The kind that fetches the offenders of a check. Both row and relationship checks have whole rows for those."""
+    return RelationshipCheck if type(check) is RowCheck else type(check)
+
+
+def _per_kind(
+    tables: Tables,
+    checks: Sequence[Check],
+    search: Callable[[type[Check], dict], Result],
+    kind_of: Callable[[Check], type[Check]] = type,
+) -> list[Result]:
     """Number the checks, and give each kind its own ones, side by side."""
     by_kind = defaultdict(dict)
     for number, check in enumerate(checks):
-        by_kind[type(check)][number] = check
+        by_kind[kind_of(check)][number] = check
     return concurrently(_session_of(tables), lambda kind: search(kind, by_kind[kind]), by_kind)
 
 
@@ -290,7 +326,7 @@ def _outcomes(spark: SparkSession, failures: Iterable[tuple[Check, int]]) -> Dat
 
 def find_offenders(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per failure of any check, with the offending row or value as JSON text in ``offender``."""
-    found = union_all(_per_kind(tables, checks, lambda kind, own: kind.find(tables, own)))
+    found = union_all(_per_kind(tables, checks, lambda kind, own: kind.find(tables, own), _finder_of))
     listed = [(number, *check.identity) for number, check in enumerate(checks)]
     catalogue = small_table(found.sparkSession, listed, f"{_CHECK} int, {_IDENTITY}")
     return found.join(F.broadcast(catalogue), _CHECK).select(*CHECK_IDENTITY, "offender")

@@ -125,6 +125,12 @@ def stored_bytes(rows: DataFrame) -> int:
     return size if size < _NO_ESTIMATE else 0
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows that come from files are so few that Spark broadcasts them in a join of its own accord."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return 0 < stored_bytes(rows) <= limit
+
+
 def gather(stored: DataFrame, task_bytes: int = 8 << 20) -> DataFrame:
     """Read a small stored table in few tasks. Spark would deal it out to all cores, for little but their start-up."""
     tasks = stored_bytes(stored) // task_bytes + 1

@@ -1,9 +1,13 @@
 """How often building and testing the model reads its tables. All rows here are made up, and damaged on purpose."""
 
+import pytest
+
 from fundnav.defaults import SNAPSHOT_DATE
 from fundnav.plans import build
-from fundnav.quality.checks import not_null, relationships, run_checks
+from fundnav.quality.checks import accepted_values, find_offenders, not_null, relationships, run_checks
+from fundnav.session import materialize
 from tests.compare import assert_matches_sql, values
+from tests.measure import recorded_scans
 
 
 def test_a_build_does_not_scan_the_facts_just_to_count_them(spark, messy_dir, warehouse_dir, monkeypatch):
@@ -35,3 +39,35 @@ def test_row_counts_from_foreign_keys_include_null_repeated_and_missing_keys(spa
     found = values(run_checks(tables, suite, with_row_count=True), "table_name", "failures", "row_count")
     assert found == [("empty", 0, 0), ("mixed", 3, 7), ("nulls", 0, 2), ("parent", 1, None)]
     assert values(run_checks(tables, suite[-1:], with_row_count=True), "row_count") == [None]
+
+
+@pytest.mark.parametrize(
+    ("broadcast_limit", "few_key_bytes", "passes"),
+    [("10m", 1 << 20, 2), ("10m", 0, 2), ("-1", 0, 3)],
+    ids=["few missing keys", "behind a filter", "too many to broadcast"],
+)
+def test_orphans_and_failing_rows_share_a_scan(spark, settings, monkeypatch, broadcast_limit, few_key_bytes, passes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    monkeypatch.setattr("fundnav.operators.membership.FEW_KEY_BYTES", few_key_bytes)
+    rows = [(7, "b"), (7, "b"), (None, "a"), (None, None), (8, "a"), *[(1, "a")] * 995]
+    fact = materialize(spark.createDataFrame(rows, "id long, kind string").coalesce(1))
+    tables = {"fact": fact, "parent": spark.createDataFrame([(1,), (1,), (None,)], "id long"), "empty": spark.range(0)}
+    suite = [
+        not_null("fact", "id"),
+        not_null("parent", "id"),
+        not_null("empty", "id"),
+        accepted_values("fact", "kind", ["a"]),
+        relationships("fact", "id", "parent", "id"),
+        relationships("empty", "id", "parent", "id"),
+    ]
+    with recorded_scans(spark) as scans:
+        found = values(find_offenders(tables, suite), "table_name", "check_name", "offender")
+    assert found == [
+        *[("fact", "accepted_values", '{"id":7,"kind":"b"}')] * 2,
+        ("fact", "not_null", '{"id":null,"kind":"a"}'),
+        ("fact", "not_null", '{"id":null,"kind":null}'),
+        *[("fact", "relationships", '{"id":7,"kind":"b"}')] * 2,
+        ("fact", "relationships", '{"id":8,"kind":"a"}'),
+        ("parent", "not_null", '{"id":null}'),
+    ]
+    assert sum(scan.rows for scan in scans) // len(rows) == passes
