Stop rescanning whole tables for hot funds in catalog_build

Symptom: catalog_build sampled the same holdings once per company NAV fact, and read whole tables again to pick out a few hot funds.
Evidence: on 6.0 million input rows the job read 97,659,292 rows in 32 scans; five scans of 4.8 million rows each kept under 4% of them, behind a hash filter that Parquet cannot use.
Fix: one sample serves both NAV facts and also notes up to 1,000 hot names, which the hot route pushes down to the scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2695 -> 2144 s, shuffle 5.63 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 3.35 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 13029 -> 9319 s, shuffle 34.83 -> 34.84 GB, spill 5.69 -> 5.79 GB, read 28.34 -> 23.32 GB, longest task 71 -> 59 s, peak JVM execution memory of a task 1812 -> 1812 MB; with hot keys, at 1 GB of input CPU 3306 -> 2688 s, shuffle 5.73 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 3.87 GB, longest task 135 -> 116 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -20,7 +20,7 @@ from fundnav.functions.nulls import known
 from fundnav.model.fund_nav import nav_by_fund_date
 from fundnav.model.transactions import HoldingScan, is_type
 from fundnav.operators.joins import SPAN, attach, join_in_place, with_span
-from fundnav.operators.skew import route_by_heat
+from fundnav.operators.skew import measure_heat, route_by_heat
 from fundnav.operators.timeline import total_as_of
 
 Holdings = DataFrame | HoldingScan
@@ -48,6 +48,11 @@ def _with_terms_in_place(holdings: DataFrame, terms: DataFrame) -> DataFrame:
     return join_in_place(holdings, terms, _FUND_SPAN, "report_date")
 
 
+def with_heat(scan: HoldingScan) -> HoldingScan:
+    """Sample the holdings now, so that both methods can go by the same sample."""
+    return scan._replace(heat=measure_heat(with_span(scan.rows, "report_date"), _FUND_SPAN))
+
+
 def _join_scan(scan: HoldingScan, terms: DataFrame, order: list[str], in_place: _Join, anywhere: _Join) -> DataFrame:
     """Gather some years of a fund in one task, choose their versions in this ``order``, and join them ``in_place``.
 
@@ -60,6 +65,7 @@ def _join_scan(scan: HoldingScan, terms: DataFrame, order: list[str], in_place:
         ordinary=lambda own, lookup: in_place(scan.current(own, keys), lookup).drop(SPAN),
         hot=lambda own, lookup: anywhere(scan.current(own.drop(SPAN), HOLDING_DATE), lookup.drop(SPAN)),
         lookups=[with_span(terms, "report_date")],
+        heat=scan.heat,
     )
 
 

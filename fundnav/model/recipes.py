@@ -5,7 +5,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from fundnav.model.company_nav import allocate_fund_nav, company_nav_fact, implied_nav_fact, scale_by_commitments
+from fundnav.model.company_nav import (
+    allocate_fund_nav,
+    company_nav_fact,
+    implied_nav_fact,
+    scale_by_commitments,
+    with_heat,
+)
 from fundnav.model.dimensions import company_dimension, date_dimension, fund_dimension
 from fundnav.model.fund_nav import fund_nav_fact, roll_forward
 from fundnav.model.staging import stage_companies, stage_funds
@@ -26,17 +32,21 @@ def holdings_of(valuations: DataFrame) -> DataFrame:
     return holding_versions(current_versions(valuations), "company_name", amount="gross_holding_value")
 
 
+def as_parent(table: str, rows: DataFrame) -> DataFrame | HoldingScan:
+    """A table as the recipes take it. Of the valuations, both company NAV facts take the same sampled holdings."""
+    return with_heat(HoldingScan(holdings_of(rows))) if table == "fct_company_valuations" else rows
+
+
 def _fund_nav(transactions: DataFrame) -> DataFrame:
     return fund_nav_fact(roll_forward(current_versions(transactions)))
 
 
-def _company_nav(valuations: DataFrame, transactions: DataFrame, funds: DataFrame) -> DataFrame:
-    holdings = HoldingScan(holdings_of(valuations))
+def _company_nav(holdings: HoldingScan, transactions: DataFrame, funds: DataFrame) -> DataFrame:
     return company_nav_fact(scale_by_commitments(holdings, current_versions(transactions), funds))
 
 
-def _implied_nav(valuations: DataFrame, fund_nav: DataFrame) -> DataFrame:
-    return implied_nav_fact(allocate_fund_nav(HoldingScan(holdings_of(valuations)), fund_nav))
+def _implied_nav(holdings: HoldingScan, fund_nav: DataFrame) -> DataFrame:
+    return implied_nav_fact(allocate_fund_nav(holdings, fund_nav))
 
 
 # Every table comes after its parents. Those of the staging tables are the two raw tables.
@@ -74,5 +84,5 @@ def unstored_model(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The ten tables as plans over the two raw ones."""
     tables = dict(raw)
     for name, (parents, make) in RECIPES.items():
-        tables[name] = make(*[tables[parent] for parent in parents])
+        tables[name] = make(*[as_parent(parent, tables[parent]) for parent in parents])
     return tables

@@ -25,7 +25,7 @@ from fundnav.domain import (
 from fundnav.functions.keys import surrogate_key
 from fundnav.functions.money import TOTAL, or_zero
 from fundnav.functions.nulls import known
-from fundnav.operators.skew import per_key
+from fundnav.operators.skew import Heat, per_key
 from fundnav.operators.timeline import in_order
 from fundnav.operators.versions import flag_best, highest, keep_best, lowest
 
@@ -132,11 +132,12 @@ def holding_versions(company_rows: DataFrame, *carry: str, amount: str = "transa
 class HoldingScan(NamedTuple):
     """Valuations straight from files, so that a step can sample them cheaply and then shuffle them as it needs.
 
-    Without a ``ranking`` of their versions, all are current.
+    Without a ``ranking`` of their versions, all are current. With their ``heat``, they are not sampled again.
     """
 
     rows: DataFrame
     ranking: list[Column] | None = None
+    heat: Heat | None = None
 
     def current(self, own: DataFrame, keys: list[str]) -> DataFrame:
         """The current ones of some of the rows, which ``keys`` group by fund, company and date."""

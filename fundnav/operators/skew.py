@@ -6,8 +6,9 @@ how many tasks share the rows; it never changes a result.
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -25,6 +26,46 @@ _SAMPLED_ROWS = 50
 # Hot keys are remembered by hash bucket, which bounds the list at this length.
 _BUCKETS = 65_536
 
+# Up to this many hot names are also listed in a filter. Unlike a hash, that lets Parquet skip what holds none of them.
+_MOST_NAMES = 1_000
+
+
+class Heat(NamedTuple):
+    """What a sample tells about some rows: roughly how many they are, and the buckets of their hot keys.
+
+    ``names`` are the values that the hot keys have in their first column, if that is text and they are few enough.
+    """
+
+    row_count: float
+    buckets: list[int]
+    names: list[str | None]
+
+
+def measure_heat(rows: DataFrame, keys: list[str], hot_rows: int = HOT_ROWS) -> Heat:
+    """Sample the keys, which takes a scan. Steps that route the same rows by the same keys can share the result."""
+    fraction = min(1.0, _SAMPLED_ROWS / hot_rows)
+    sample = rows.select(keys).sample(fraction=fraction, seed=0)
+    is_text = sample.dtypes[0][1] == "string"
+    name = F.col(keys[0]) if is_text else F.lit("")
+    # A null among the grouping keys would cost each task another page of memory.
+    sizes = sample.groupBy(
+        F.xxhash64(*keys).alias("hash"), F.coalesce(name, F.lit("")).alias("name"), name.isNull().alias("is_null")
+    ).count()
+    is_hot = F.col("count") >= min(_SAMPLED_ROWS, hot_rows) / 2
+    sampled, buckets, named = sizes.agg(
+        F.sum("count"),
+        F.collect_set(F.when(is_hot, F.pmod("hash", F.lit(_BUCKETS)))),
+        F.slice(F.collect_set(F.when(is_hot, F.struct("name", "is_null"))), 1, _MOST_NAMES + 1),
+    ).first()
+    names = [None if row.is_null else row.name for row in named] if is_text and len(named) <= _MOST_NAMES else []
+    return Heat((sampled or 0) / fraction, buckets, names)
+
+
+def _is_one_of(column: str, names: list[str | None]) -> Column:
+    """Never null, so that a row meets either this test or its opposite."""
+    is_listed = F.col(column).isNotNull() & F.col(column).isin([name for name in names if name is not None])
+    return is_listed | F.col(column).isNull() if None in names else is_listed
+
 
 def _clustered(rows: DataFrame, keys: list[str], row_count: float, in_ranges: bool) -> DataFrame:
     shuffle = rows.repartitionByRange if in_ranges else rows.repartition
@@ -42,25 +83,23 @@ def route_by_heat(
     hot_rows: int = HOT_ROWS,
     in_ranges: bool = False,
     lookups: Sequence[DataFrame] = (),
+    heat: Heat | None = None,
 ) -> DataFrame:
     """Send all rows of each key through one of two equivalent transforms, and stack the results.
 
     ``ordinary`` gets its rows already shuffled by ``keys``, into a number of tasks that grows with the rows. With
     ``in_ranges``, each task holds neighbouring keys. After its rows, a transform gets those of each of the ``lookups``
-    that belong to its keys, which must have the same types there.
+    that may belong to its keys, which must have the same types there. The ``heat`` is measured unless it is given.
     """
-    fraction = min(1.0, _SAMPLED_ROWS / hot_rows)
-    sample = rows.select(keys).sample(fraction=fraction, seed=0)
-    sizes = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hot_bucket = F.when(F.col("count") >= min(_SAMPLED_ROWS, hot_rows) / 2, F.pmod("hash", F.lit(_BUCKETS)))
-    buckets, sampled = sizes.agg(F.collect_set(hot_bucket), F.sum("count")).first()
-    row_count = (sampled or 0) / fraction
+    row_count, buckets, names = heat or measure_heat(rows, keys, hot_rows)
     if not buckets:
         return ordinary(_clustered(rows, keys, row_count, in_ranges), *lookups)
-    is_hot = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).isin(buckets)
+    in_hot_bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).isin(buckets)
+    is_hot = _is_one_of(keys[0], names) & in_hot_bucket if names else in_hot_bucket
     clustered = _clustered(rows.where(~is_hot), keys, row_count, in_ranges)
     results = ordinary(clustered, *[lookup.where(~is_hot) for lookup in lookups])
-    return results.unionByName(hot(*[table.where(is_hot) for table in (rows, *lookups)]))
+    # Lookups are not filtered by name, so that both routes still share the shuffles that compute them.
+    return results.unionByName(hot(rows.where(is_hot), *[lookup.where(in_hot_bucket) for lookup in lookups]))
 
 
 def per_key(rows: DataFrame, keys: list[str], aggregates: Transform, hot_rows: int = HOT_ROWS) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundnav.functions.money import or_zero
-from fundnav.model.recipes import RECIPES, with_dependants
+from fundnav.model.recipes import RECIPES, as_parent, with_dependants
+from fundnav.model.transactions import HoldingScan
 from fundnav.operators.joins import union_all
 from fundnav.plans.layers import MODEL_TABLES, layer_of, read_models, stored_name
 from fundnav.plans.lineage import Origin, RawTables, origin_of, record_origin
@@ -38,10 +39,11 @@ _REBUILT = "table_name string, rebuilt boolean"
 def build_tables(warehouse: Warehouse, tables: Sequence[str], raw: RawTables) -> None:
     """Replace the tables, which are listed parents first. Each is started as soon as its parents are stored.
 
-    A raw table is read only if its staging table is among them.
+    A raw table is read only if its staging table is among them. A parent is prepared once for all its children.
     """
     warehouse.require_writable(*map(stored_name, tables))
     builds: dict[str, Future] = {}
+    prepared: dict[str, Future] = {}
 
     def parent(name: str) -> tuple[Origin, DataFrame]:
         if name not in RECIPES:
@@ -49,15 +51,20 @@ def build_tables(warehouse: Warehouse, tables: Sequence[str], raw: RawTables) ->
         rows = builds[name].result() if name in builds else warehouse.read(stored_name(name))
         return origin_of(warehouse, name), rows
 
+    def prepare(name: str) -> tuple[Origin, DataFrame | HoldingScan]:
+        origin, rows = parent(name)
+        return origin, as_parent(name, rows)
+
     def build(table: str) -> DataFrame:
         parents, make = RECIPES[table]
-        origins, inputs = zip(*map(parent, parents))
+        origins, inputs = zip(*[prepared[name].result() for name in parents])
         stored = warehouse.replace(stored_name(table), make(*inputs))
         record_origin(warehouse, table, set().union(*origins))
         return stored
 
-    with job_pool(warehouse.spark, len(RECIPES)) as start:
+    with job_pool(warehouse.spark, 2 * len(RECIPES)) as start:
         for table in tables:
+            prepared |= {name: start(prepare, name) for name in RECIPES[table].parents if name not in prepared}
             builds[table] = start(build, table)
     for finished in builds.values():
         finished.result()
